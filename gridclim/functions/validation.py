@@ -1,0 +1,11 @@
+"""Ordered checks that name what is wrong with a row instead of failing the job."""
+
+from __future__ import annotations
+
+
+def first_failure(**checks: str) -> str:
+    """The name of the first condition that is false or null; null if all of them hold."""
+    cases = " ".join(
+        f"WHEN ({condition}) IS NOT TRUE THEN '{name}'" for name, condition in checks.items()
+    )
+    return f"CASE {cases} END"

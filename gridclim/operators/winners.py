@@ -1,0 +1,29 @@
+"""One whole row per key.
+
+These are aggregates, not windows: each task reduces its own rows first, so a key that is repeated
+a billion times sends one row per task through the shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from gridclim.functions.metrics import exprs
+
+
+def first_per_key(rows: DataFrame, keys: list[str], order: list[str], *also: str) -> DataFrame:
+    """Each key's first row in the given order, with any further aggregates in ``also``."""
+    return _pick("min_by", rows, keys, order, also)
+
+
+def last_per_key(rows: DataFrame, keys: list[str], order: list[str], *also: str) -> DataFrame:
+    """Each key's last row in the given order, with any further aggregates in ``also``."""
+    return _pick("max_by", rows, keys, order, also)
+
+
+def _pick(
+    function: str, rows: DataFrame, keys: list[str], order: list[str], also: tuple[str, ...]
+) -> DataFrame:
+    others = ", ".join(name for name in rows.columns if name not in keys)
+    winner = f"{function}(struct({others}), struct({', '.join(order)})) AS winner"
+    return rows.groupBy(*keys).agg(*exprs(winner, *also)).selectExpr("*", "winner.*").drop("winner")
