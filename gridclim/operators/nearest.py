@@ -3,9 +3,9 @@
 Nearest means the least squared distance in degrees; ties go to the lower latitude, then the lower
 longitude. There is no distance limit, and points are never paired with all locations.
 
-Up to ``BROADCAST_LIMIT`` locations, which is checked, every task gets them as a search tree and the
-points are not shuffled at all. More locations are cut into tiles of similar size. Then only the
-tiles' boxes are broadcast, and each distinct point visits the few tiles that can hold its match.
+Up to a checked number of locations, every task gets them as a search tree and the points are not
+shuffled at all. More locations are cut into tiles of similar size. Then only the tiles' boxes are
+broadcast, and each distinct point visits the few tiles that can hold its match.
 """
 
 from __future__ import annotations
@@ -25,11 +25,6 @@ from gridclim.operators.box_tree import build_tree, search
 from gridclim.runtime import checkpoint, with_computed
 from gridclim.schema import LOCATION
 
-# A tree over this many locations takes about 25 MB.
-BROADCAST_LIMIT = 250_000
-LOCATIONS_PER_TILE = 5_000
-POINTS_PER_TASK = 200_000
-
 # The quick search keeps one location per square of 1/32 degree, whose diagonal is 0.0442 degrees,
 # and settles for a match 1.125 times as far as the nearest of those.
 _SQUARES_PER_DEGREE = 32
@@ -38,6 +33,24 @@ _QUICK_SLACK = 1.125
 _LOCATION_TYPE = "struct<latitude: double, longitude: double>"
 
 
+@dataclass(frozen=True)
+class Limits:
+    """What one task may be given.
+
+    Attributes:
+        broadcast: the most locations, or tile boxes, in a broadcast tree; 250,000 take 25 MB.
+        tile: the number of locations that a tile is aimed at.
+        points_per_task: a tile that draws more points is searched by several tasks.
+    """
+
+    broadcast: int = 250_000
+    tile: int = 5_000
+    points_per_task: int = 200_000
+
+
+DEFAULT_LIMITS = Limits()
+
+
 def _coordinates(rows: pa.Table | pa.RecordBatch, names: list[str] = LOCATION) -> np.ndarray:
     return np.column_stack([rows[name].to_numpy(zero_copy_only=False) for name in names])
 
@@ -84,13 +97,13 @@ class TiledLocations:
 
     locations: DataFrame
     tiles: Broadcast
+    points_per_task: int
     slack: float = 1.0
-    points_per_task: int = POINTS_PER_TASK
 
     def match(self, points: DataFrame, name: str = "nearest") -> DataFrame:
         """Add the nearest location as a struct; null if the point is unusable."""
         visits = checkpoint(self._visits(points.where(is_placed()).select(*LOCATION).distinct()))
-        # A tile that draws many points is searched by several tasks, each with its own copy.
+        # One row per tile, so no larger than the tree that has already been broadcast.
         shards = visits.groupBy("tile").agg(
             *exprs(f"ceil(count(*) / {self.points_per_task}) AS n_shards")
         )
@@ -135,34 +148,29 @@ LocationIndex = BroadcastLocations | TiledLocations
 
 
 def index_locations(
-    table: DataFrame,
-    *,
-    slack: float = 1.0,
-    broadcast_limit: int | None = None,
-    locations_per_tile: int | None = None,
+    table: DataFrame, limits: Limits | None = None, slack: float = 1.0
 ) -> LocationIndex:
     """Prepare the distinct locations of a table for any number of ``match`` calls.
 
     A ``slack`` above 1 allows matches that many times as far as the nearest location.
     """
-    limit = broadcast_limit or BROADCAST_LIMIT
+    limits = limits or DEFAULT_LIMITS
     locations = table.select(*LOCATION).distinct()
-    few = locations.limit(limit + 1).toArrow()
-    if len(few) <= limit:
+    few = locations.limit(limits.broadcast + 1).toArrow()
+    if len(few) <= limits.broadcast:
         return BroadcastLocations(table.sparkSession.sparkContext.broadcast(_tree_of(few)), slack)
-    tile_size = locations_per_tile or LOCATIONS_PER_TILE
-    return _tile(checkpoint(locations), few.slice(0, 1), limit, tile_size, slack)
+    return _tile(checkpoint(locations), few.slice(0, 1), limits, slack)
 
 
 def _tile(
-    locations: DataFrame, any_location: pa.Table, max_tiles: int, tile_size: int, slack: float
+    locations: DataFrame, any_location: pa.Table, limits: Limits, slack: float
 ) -> TiledLocations:
-    """Gather locations around at most ``max_tiles`` of them, so tiles are small where they crowd."""
+    """Gather locations around a bounded draw of them, so tiles are small where locations crowd."""
     context = locations.sparkSession.sparkContext
-    one_in = max(tile_size, 2 * locations.count() // max_tiles)
+    one_in = max(limits.tile, 2 * locations.count() // limits.broadcast)
     drawn = locations.where(f"pmod(xxhash64(latitude, longitude), {one_in}) = 0")
     centres = pa.concat_tables(
-        [any_location, drawn.limit(max_tiles - 1).toArrow()], promote_options="default"
+        [any_location, drawn.limit(limits.broadcast - 1).toArrow()], promote_options="default"
     )
     tiled = checkpoint(
         BroadcastLocations(context.broadcast(_tree_of(centres)))
@@ -186,10 +194,11 @@ def _tile(
     tree = build_tree(
         _coordinates(boxes), _coordinates(boxes, ["latitude", "west", "north", "east"])
     )
-    return TiledLocations(tiled, context.broadcast((tree, boxes["tile"].to_numpy())), slack)
+    tiles = context.broadcast((tree, boxes["tile"].to_numpy()))
+    return TiledLocations(tiled, tiles, limits.points_per_task, slack)
 
 
-def quick_index(table: DataFrame) -> LocationIndex:
+def quick_index(table: DataFrame, limits: Limits | None = None) -> LocationIndex:
     """An index whose size depends on the area covered, not on how fine the grid is.
 
     A match is a stored location at most 1.125 times as far as the nearest, plus 0.05 degrees.
@@ -202,4 +211,4 @@ def quick_index(table: DataFrame) -> LocationIndex:
         .agg(*exprs("min(struct(latitude, longitude)) AS kept"))
         .selectExpr("kept.*")
     )
-    return index_locations(thinned, slack=_QUICK_SLACK)
+    return index_locations(thinned, limits, _QUICK_SLACK)

@@ -3,3 +3,46 @@
 A data folder holds each input as ``<table>.parquet``. It is never changed: a function that shows a
 job runs it on a copy of the tables in the shared scratch folder, and returns what it left there.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridclim.queries import (
+    accuracy,
+    fetching,
+    health,
+    ingest,
+    inventory,
+    modelling,
+    operations,
+    serving,
+    streams,
+    weekly,
+)
+
+_TOPICS = [
+    operations,
+    fetching,
+    ingest,
+    weekly,
+    health,
+    inventory,
+    serving,
+    modelling,
+    accuracy,
+    streams,
+]
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of all topics."""
+    return {
+        name: query
+        for topic in _TOPICS
+        for name, query in vars(topic).items()
+        if inspect.isfunction(query) and query.__module__ == topic.__name__ and name[0] != "_"
+    }

@@ -1,8 +1,13 @@
 """What the queries return with their default arguments, stated in plain DuckDB SQL.
 
-The statements are written for clarity, not for scale, and serve to test the Spark code. They read
-the input tables as views under their own names. ``${name}`` stands for the subquery in
-``shared/name.sql``, and ``${name:table}`` for the same applied to that table.
+The statements are brute force, written for clarity and not for scale, and serve to test the Spark
+code. They read the input tables as views under their own names. Two shorthands keep them short:
+
+* ``${name}`` is the subquery in ``shared/name.sql``; ``${name:rows}`` applies it to ``rows``.
+* ``<<avg(@) AS @>>`` repeats an expression for every metric, with ``@`` as the metric's name.
+
+Parquet statistics leave NaN out, and DuckDB drops tests that they seem to settle. So a value that
+may be NaN is cast to text and back before it is tested.
 """
 
 from __future__ import annotations
@@ -10,22 +15,29 @@ from __future__ import annotations
 import re
 from importlib.resources import files
 
-_INCLUDE = re.compile(r"\$\{(\w+)(?::(\w+))?\}")
+from gridclim.schema import METRICS
+
+_SUBQUERY = re.compile(r"\$\{(\w+)(?::(\w+))?\}")
+_PER_METRIC = re.compile(r"<<(.+?)>>", re.DOTALL)
+
+
+def expand(text: str) -> str:
+    """Write out both shorthands."""
 
+    def subquery(found: re.Match) -> str:
+        body = (files(__name__) / "shared" / f"{found[1]}.sql").read_text(encoding="utf-8")
+        return f"(\n{expand(body.replace('$rows', found[2] or ''))})"
 
-def _expand(text: str) -> str:
-    def subquery(include: re.Match) -> str:
-        name, table = include.groups()
-        body = (files(__name__) / "shared" / f"{name}.sql").read_text(encoding="utf-8")
-        return f"(\n{_expand(body.replace('$table', table or ''))})"
+    def per_metric(found: re.Match) -> str:
+        return ", ".join(found[1].replace("@", metric) for metric in METRICS)
 
-    return _INCLUDE.sub(subquery, text)
+    return _SUBQUERY.sub(subquery, _PER_METRIC.sub(per_metric, text))
 
 
 def statements() -> dict[str, str]:
     """Each complete statement under the name of its query."""
     return {
-        entry.name.removesuffix(".sql"): _expand(entry.read_text(encoding="utf-8"))
+        entry.name.removesuffix(".sql"): expand(entry.read_text(encoding="utf-8"))
         for entry in sorted(files(__name__).iterdir(), key=lambda entry: entry.name)
         if entry.name.endswith(".sql")
     }
