@@ -30,6 +30,18 @@ def clean_metrics(metrics: Iterable[str] = METRICS) -> list[str]:
     return [f"{nan_to_null(metric)} AS {metric}" for metric in metrics]
 
 
+def metric_mask(names: str) -> str:
+    """The metrics in an array of names as an integer with one bit each."""
+    return " + ".join(
+        f"IF(array_contains({names}, '{metric}'), {1 << place}, 0)"
+        for place, metric in enumerate(METRICS)
+    )
+
+
+def mask_has(mask: str, metric: str) -> str:
+    return f"({mask} & {1 << METRICS.index(metric)}) != 0"
+
+
 def row_per_metric(**templates: str) -> str:
     """A generator of one row per metric: its name in ``metric`` and one column per template.
 

@@ -154,6 +154,9 @@ class Repair:
     after: Health
     cells: DataFrame
 
+    def __str__(self) -> str:
+        return f"health check before repair {self.before}; after repair {self.after}"
+
 
 def repair_gaps(
     spark: SparkSession, archive_folder: str, store_folder: str, start: date, end: date
@@ -180,6 +183,6 @@ def repair_gaps(
             lambda: change.append(DAILY_HISTORY, cells.drop("payload_id")),
             lambda: change.replace(REPAIR_PLAN, repair_requests(repaired, start, end)),
         )
-    after = Health(before.n_locations, before.n_missing - n_filled)
-    logger.info("health check %s; after filling %d cells it %s", before, n_filled, after)
-    return Repair(before, after, cells)
+    repair = Repair(before, Health(before.n_locations, before.n_missing - n_filled), cells)
+    logger.info("%s", repair)
+    return repair

@@ -28,7 +28,7 @@ def plan_archives(configs: DataFrame, store_folder: str) -> int:
 def plan_forecasts(configs: DataFrame, store_folder: str) -> int:
     """Write the forecast requests of all usable configs, and return how many there are."""
     with Store(configs.sparkSession, store_folder).transaction() as change:
-        return change.replace(FORECAST_PLAN, forecast_plan(usable_configs(configs)))
+        return change.replace(FORECAST_PLAN, forecast_plan(usable_configs(configs)).drop("asked"))
 
 
 def plan_repairs(spark: SparkSession, store_folder: str, start: date, end: date) -> int:

@@ -17,7 +17,7 @@ from gridclim.functions.dates import (
     week_number,
     week_text,
 )
-from gridclim.functions.metrics import METRIC_NAMES
+from gridclim.functions.metrics import METRIC_NAMES, mask_has, metric_mask
 from gridclim.runtime import with_computed
 from gridclim.schema import (
     DAILY_FORECAST,
@@ -109,7 +109,7 @@ ENDPOINTS = {endpoint.name: endpoint for endpoint in (DAILY, WEEKLY)}
 
 def if_asked(metric: str, value: str) -> str:
     """The metric's column: the value if the request's ``asked`` mask names it, else null."""
-    return f"IF((asked & {1 << METRICS.index(metric)}) != 0, {value}, NULL) AS {metric}"
+    return f"IF({mask_has('asked', metric)}, {value}, NULL) AS {metric}"
 
 
 def _for_endpoint(value_of: Callable[[Endpoint], str]) -> str:
@@ -128,16 +128,12 @@ def parse_requests(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
         .distinct()
     )
     parsed = with_computed(once, "periods", endpoint.periods)
-    mask = " + ".join(
-        f"IF(array_contains(names, '{metric}'), {1 << place}, 0)"
-        for place, metric in enumerate(METRICS)
-    )
     return with_computed(parsed, "names", _ASKED_METRICS).selectExpr(
         "request_id",
         *LOCATION,
         f"{_FORM} AS form",
         "IF(contains(time_spec, ','), array_distinct(periods), periods) AS periods",
-        f"{mask} AS asked",
+        f"{metric_mask('names')} AS asked",
     )
 
 

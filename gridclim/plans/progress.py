@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from gridclim.functions.dates import utc_day
 from gridclim.functions.day_bits import WORDS_PER_YEAR, bits_between, first_day_in
 from gridclim.functions.geo import distance_to
 from gridclim.functions.metrics import exprs
@@ -22,7 +23,7 @@ def _days_in_word(word: int) -> str:
 
 def _by_day_of_year(ranges: DataFrame) -> DataFrame:
     return ranges.selectExpr(
-        *REQUEST,
+        "*",
         "trunc(start_date, 'year') AS new_year",
         "dayofyear(start_date) - 1 AS first_no",
         "dayofyear(end_date) - 1 AS last_no",
@@ -35,6 +36,7 @@ def landing_progress(requests: DataFrame, archive_payloads: DataFrame) -> DataFr
     However many payloads a point has, its landed days fold into one bit mask per year, so every
     request meets at most one row.
     """
+    given = requests.columns
     covered = sound_archives(archive_payloads).selectExpr(
         "asked_latitude AS latitude",
         "asked_longitude AS longitude",
@@ -50,7 +52,7 @@ def landing_progress(requests: DataFrame, archive_payloads: DataFrame) -> DataFr
         _by_day_of_year(requests)
         .join(landed, [*LOCATION, "new_year"], "left")
         .selectExpr(
-            *REQUEST,
+            *given,
             "new_year",
             "last_no - first_no + 1 AS n_days",
             *(f"{_days_in_word(w)} & ~coalesce(landed_{w}, 0) AS lacking_{w}" for w in _WORDS),
@@ -59,11 +61,11 @@ def landing_progress(requests: DataFrame, archive_payloads: DataFrame) -> DataFr
     n_lacking = " + ".join(f"bit_count(lacking_{word})" for word in _WORDS)
     first_lacking = ", ".join(first_day_in(f"lacking_{word}", word) for word in _WORDS)
     return lacking.selectExpr(
-        *REQUEST,
+        *given,
         f"n_days - ({n_lacking}) AS n_landed",
         f"date_add(new_year, coalesce({first_lacking})) AS resume_from",
     ).selectExpr(
-        *REQUEST,
+        *given,
         "n_landed",
         "CASE WHEN resume_from IS NULL THEN 'done' WHEN n_landed = 0 THEN 'open'"
         " ELSE 'started' END AS state",
@@ -71,6 +73,27 @@ def landing_progress(requests: DataFrame, archive_payloads: DataFrame) -> DataFr
     )
 
 
+def unanswered_forecasts(requests: DataFrame, forecast_payloads: DataFrame) -> DataFrame:
+    """The forecast requests that no sound payload from their run day or later has answered."""
+    answered = (
+        sound_forecasts(forecast_payloads)
+        .groupBy(
+            *exprs(
+                "asked_latitude AS latitude",
+                "asked_longitude AS longitude",
+                "array_min(days.date) AS start_date",
+                "array_max(days.date) AS end_date",
+            )
+        )
+        .agg(*exprs(f"max({utc_day('fetched_at')}) AS answered_on"))
+    )
+    return (
+        requests.join(answered, REQUEST, "left")
+        .where("(answered_on >= as_of) IS NOT TRUE")
+        .drop("answered_on")
+    )
+
+
 def answered_locations(archive_payloads: DataFrame, forecast_payloads: DataFrame) -> DataFrame:
     """Each point asked for with the locations that the provider answered with, and how far off."""
     link = ["asked_latitude", "asked_longitude", *LOCATION]

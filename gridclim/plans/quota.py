@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from gridclim.plans.requests import REQUEST
 # The provider's price in units for one location-year of archive and for one location's forecast.
 ARCHIVE_COST = 31.3
 FORECAST_COST = 1.2
+# The seconds to wait for a quota to start afresh: its period and one to spare.
+QUOTA_WAITS = {"minutely": 61, "hourly": 3601, "daily": 86401}
 
 
 @dataclass(frozen=True)
@@ -30,6 +33,19 @@ class Quota:
         per_hour = min(int(self.hour // cost), 60 * per_minute)
         return per_minute, per_hour, min(int(self.day // cost), 24 * per_hour)
 
+    def bursts(self, n_requests: int, cost: float) -> Iterator[tuple[str, range]]:
+        """The request numbers to send in each used minute, behind the quota that must renew first."""
+        per_minute, per_hour, per_day = self.requests_allowed(cost)
+        for day in _pieces(range(n_requests), per_day):
+            for hour in _pieces(day, per_hour):
+                for minute in _pieces(hour, per_minute):
+                    renewed = "hourly" if minute.start == hour.start else "minutely"
+                    yield "daily" if minute.start == day.start else renewed, minute
+
+
+def _pieces(numbers: range, size: int) -> Iterator[range]:
+    return (numbers[start : start + size] for start in range(0, len(numbers), size))
+
 
 def estimate_costs(usable: DataFrame) -> DataFrame:
     """Per config, the requests and units it needs, worked out without expanding its grid."""
@@ -55,7 +71,7 @@ def assign_minutes(requests: DataFrame, quota: Quota = Quota()) -> DataFrame:
     All requests cost the same, so a request's day, hour and minute follow from its number alone.
     """
     per_minute, per_hour, per_day = quota.requests_allowed(ARCHIVE_COST)
-    numbered = number_rows(requests, [], REQUEST, "position", "n_requests")
+    numbered = number_rows(requests.select(*REQUEST), [], REQUEST, "position", "n_requests")
     return numbered.selectExpr(*REQUEST, "position - 1 AS seq_no").selectExpr(
         "*",
         f"seq_no DIV {per_day} AS day_no",

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from gridclim.functions.metrics import exprs
+from gridclim.functions.metrics import exprs, metric_mask
 from gridclim.operators.gaps import cut_at_new_year, missing_runs
 from gridclim.plans.configs import GRID, expand_grids
 from gridclim.schema import LOCATION, LOCATION_COLUMNS, Table
@@ -24,6 +24,8 @@ FORECAST_PLAN = Table(
 REPAIR_PLAN = Table("repair_plan", {**LOCATION_COLUMNS, **_DATES, "n_days": "int"})
 
 _HISTORY_RANGE = ["history_start AS start_date", "history_end AS end_date"]
+_ASKED = f"{metric_mask('metrics')} AS asked"
+_ASKED_BY_ANY = "bit_or(asked) AS asked"
 
 
 def archive_plan(usable: DataFrame) -> DataFrame:
@@ -33,20 +35,28 @@ def archive_plan(usable: DataFrame) -> DataFrame:
 
 
 def distinct_archive_requests(usable: DataFrame) -> DataFrame:
-    """The archive requests of all configs, each once. Equal grids merge before they expand."""
-    years = cut_at_new_year(usable.selectExpr(*GRID, *_HISTORY_RANGE))
-    grids = years.select(*GRID, *_DATES).distinct()
-    return expand_grids(grids).select(*REQUEST).distinct()
+    """The archive requests of all configs, each once, with a mask of the metrics ``asked`` by any.
+
+    Equal grids merge before they expand.
+    """
+    years = cut_at_new_year(usable.selectExpr(*GRID, *_HISTORY_RANGE, _ASKED))
+    grids = years.groupBy(*GRID, *_DATES).agg(*exprs(_ASKED_BY_ANY))
+    return expand_grids(grids).groupBy(*REQUEST).agg(*exprs(_ASKED_BY_ANY))
 
 
 def forecast_plan(usable: DataFrame) -> DataFrame:
-    """One request per run day and point, wide enough for all configs that ask for it."""
-    points = expand_grids(usable.select("as_of", "forecast_start", "forecast_end", *GRID))
-    return points.groupBy("as_of", *LOCATION).agg(
-        *exprs(
-            "min(forecast_start) AS start_date",
-            "max(forecast_end) AS end_date",
-            "count(*) AS n_configs",
+    """One request per run day and point, with the dates and metrics of all configs that want it."""
+    grids = usable.selectExpr("as_of", "forecast_start", "forecast_end", _ASKED, *GRID)
+    return (
+        expand_grids(grids)
+        .groupBy("as_of", *LOCATION)
+        .agg(
+            *exprs(
+                "min(forecast_start) AS start_date",
+                "max(forecast_end) AS end_date",
+                "count(*) AS n_configs",
+                _ASKED_BY_ANY,
+            )
         )
     )
 

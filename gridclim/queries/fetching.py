@@ -48,7 +48,7 @@ def fetch_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_plan_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each planned archive request as 'done', 'started' or 'open', with the day to resume from."""
-    requests = distinct_archive_requests(_usable(spark, data_dir))
+    requests = distinct_archive_requests(_usable(spark, data_dir)).drop("asked")
     return landing_progress(requests, load(spark, data_dir, ARCHIVE_PAYLOADS))
 
 

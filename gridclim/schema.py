@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # The daily metrics in their stored order, each with the aggregate that turns days into a week.
 WEEKLY_AGGREGATES = {
@@ -53,6 +53,9 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        return self.conform(spark.range(1).where("false").drop("id"))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Fit rows to this table: cast columns, fill absent ones with null, refuse unknown ones."""
         given = rows.columns

@@ -21,9 +21,13 @@ class Folder:
         """The full address, which does not depend on the working directory."""
         return self._files.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def names(self, pattern: str) -> list[str]:
-        """The entries that match a glob pattern, in order."""
-        return [entry.getPath().getName() for entry in self._matching(pattern)]
+        """The entries that match a glob pattern, in order and relative to this folder."""
+        prefix = f"{self.uri}/"
+        return [entry.getPath().toString().removeprefix(prefix) for entry in self._matching(pattern)]
 
     def last_name(self, pattern: str) -> str | None:
         """The last entry that matches a glob pattern, if any does."""

@@ -39,7 +39,7 @@ _FAILED_CHECK = first_failure(
 )
 
 
-def _checked(payloads: DataFrame) -> DataFrame:
+def parse_bodies(payloads: DataFrame) -> DataFrame:
     """The payloads with their parsed ``answer``, its ``dates`` and the first ``failed_check``."""
     # The parser stops after the first value and ignores what follows. The body is exactly one
     # object only if a marker placed behind it comes back as the second element of a list.
@@ -51,19 +51,19 @@ def _checked(payloads: DataFrame) -> DataFrame:
     parsed = with_computed(
         parsed, "dates", f"transform(answer.daily.time, text -> {parse_date('text')})"
     )
-    return parsed.selectExpr("*", f"{_FAILED_CHECK} AS failed_check")
+    return parsed.selectExpr("* EXCEPT (sealed)", f"{_FAILED_CHECK} AS failed_check")
 
 
 def unsound_forecasts(payloads: DataFrame) -> DataFrame:
     """The payloads that cannot be decoded, unchanged, with the first ``failed_check``."""
-    return _checked(payloads).where("failed_check IS NOT NULL").drop("sealed", "answer", "dates")
+    return parse_bodies(payloads).where("failed_check IS NOT NULL").drop("answer", "dates")
 
 
 def sound_forecasts(payloads: DataFrame) -> DataFrame:
     """The payloads that can be decoded: the answered location and an array of ``days``."""
     envelope = ["payload_id", "fetched_at", "asked_latitude", "asked_longitude"]
     return (
-        _checked(payloads)
+        parse_bodies(payloads)
         .where("failed_check IS NULL")
         .selectExpr(
             *envelope,

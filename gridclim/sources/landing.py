@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridclim.schema import Table
+from gridclim.sources.files import Folder
 
 
 class EmptySourceError(RuntimeError):
@@ -16,6 +17,11 @@ def read_landed(spark: SparkSession, table: Table, path: str) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(path)
 
 
+def read_landed_so_far(spark: SparkSession, table: Table, folder: str) -> DataFrame:
+    """The rows of a landing folder; none if nothing has landed there yet."""
+    return read_landed(spark, table, folder) if Folder(spark, folder).exists() else table.empty(spark)
+
+
 def stream_landed(
     spark: SparkSession, table: Table, path: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -108,8 +109,7 @@ class Snapshot:
             rows = rows if years is None else rows.where(_among(year, years))
             parts.append(rows.selectExpr("*", "0 AS version"))
         if not parts:
-            nothing = table.conform(self.spark.range(1).where("false").drop("id"))
-            parts.append(nothing.selectExpr("*", "0 AS version"))
+            parts.append(table.empty(self.spark).selectExpr("*", "0 AS version"))
         columns = [*table.columns, "version"] if with_version else table.columns
         return union_all(part.selectExpr(*columns) for part in parts)
 
@@ -196,6 +196,16 @@ class Transaction(Snapshot):
         elif years:
             self.replace_years(table, years, merged)
 
+    def repack(self, table: Table) -> None:
+        """Rewrite what several appends have scattered over small files. No row changes."""
+        folders = self.tables[table.name].folders
+        if table.by_year:
+            writes = Counter(int(folder.rpartition("=")[2]) for folder in folders)
+            if years := [year for year, n_writes in writes.items() if n_writes > 1]:
+                self.replace_years(table, years, self.read(table, years))
+        elif len(folders) > 1:
+            self.replace(table, self.read(table))
+
     def _last_idx(self, table: Table) -> int:
         if "idx" not in table.columns:
             return 0
@@ -263,6 +273,19 @@ class Store:
         """A table's rows as of the newest commit."""
         return self.snapshot().read(table)
 
+    def unused_folders(self) -> list[str]:
+        """The written folders that the newest commit does not need.
+
+        The store never removes them. An operator may, while no job is reading or writing.
+        """
+        in_use = {
+            f"{self.root}/{name}/{folder.partition('/year=')[0]}"
+            for name, contents in self.snapshot().tables.items()
+            for folder in contents.folders
+        }
+        written = Folder(self.spark, self.root).names("*/version=*/write=*")
+        return [path for name in written if (path := f"{self.root}/{name}") not in in_use]
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Change tables in a ``with`` block; they are committed together unless it raises."""
