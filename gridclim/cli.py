@@ -1,197 +1,268 @@
-"""The command line: one subcommand per job. A command's parameters are its options."""
+"""The command line: one subcommand per job."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import UTC, date, datetime, timedelta
+from http import HTTPStatus
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from gridclim import queries
 from gridclim.functions.dates import HISTORY_START, last_observed_day
-from gridclim.jobs import bootstrap, deployment, history, maintenance, modelling, planning, weeks
-from gridclim.jobs.fetching import fetch
-from gridclim.jobs.serving import serve
+from gridclim.jobs import (
+    bootstrap,
+    deployment,
+    history,
+    maintenance,
+    modelling,
+    planning,
+    repair,
+    serving,
+    tables,
+    weeks,
+)
+from gridclim.jobs.fetching import Fetcher
 from gridclim.operators import catalog
 from gridclim.operators.gaps import Health, check_health
-from gridclim.operators.requests import ENDPOINTS
-from gridclim.plans.configs import read_config_files
+from gridclim.operators.requests import ENDPOINTS, Endpoint
+from gridclim.operators.responses import as_responses
+from gridclim.plans.configs import read_configs
 from gridclim.runtime import session_builder
-from gridclim.schema import DAILY_HISTORY, FETCH_CONFIGS, LOOKUP_REQUESTS, WEATHER_TABLES
-from gridclim.sources.history_files import write_csv
+from gridclim.schema import DAILY_HISTORY, LOOKUP_REQUESTS, WEATHER_TABLES, Table
 from gridclim.sources.landing import read_landed
-from gridclim.sources.provider import Provider
+from gridclim.sources.provider import FREE_QUOTA, Provider, Quota
 from gridclim.sources.store import Store
 from gridclim.streaming import errors, gap_watch, ingest, lookups, rollup
-from gridclim.streaming.runner import Pace, wait_for
+from gridclim.streaming.runner import STATE_SETTINGS, Pace, wait_for
 
-_TABLES = {table.name: table for table in WEATHER_TABLES}
 _ASPECTS = {
     "locations": catalog.locations,
+    "periods": catalog.periods,
     "timespan": catalog.timespan,
     "metrics": catalog.metric_inventory,
 }
 
 
-def _configs(spark: SparkSession, path: str, as_of: date) -> DataFrame:
-    if path.endswith(".json"):
-        return read_config_files(spark, path, as_of)
-    return read_landed(spark, FETCH_CONFIGS, path)
+def _path(description: str) -> dict:
+    return {"required": True, "metavar": "PATH", "help": description}
+
+
+def _day(description: str, default: date | None = None) -> dict:
+    settings = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": description}
+    return settings | {"default": default, "required": default is None}
+
+
+def _one_of(named: Mapping[str, Any]) -> dict:
+    def look_up(name: str) -> Any:
+        if name not in named:
+            raise argparse.ArgumentTypeError(f"choose from {', '.join(named)}")
+        return named[name]
+
+    return {"type": look_up, "required": True, "help": ", ".join(named)}
+
+
+def _quota(units: str) -> Quota:
+    minute, hour, day = map(float, units.split(","))
+    return Quota(minute, hour, day)
+
+
+def _hours(number: str) -> timedelta:
+    return timedelta(hours=float(number))
+
+
+def _options() -> dict[str, dict]:
+    """The ``add_argument`` settings of every option, under the name of the parameter it fills."""
+    today = datetime.now(UTC).date()
+    return {
+        "store_folder": _path("the store with the four weather tables"),
+        "model_folder": _path("the store with the trained models"),
+        "archive_folder": _path("where archive payloads land"),
+        "forecast_folder": _path("where forecast payloads land"),
+        "feed_folder": _path("where readings land"),
+        "request_folder": _path("where lookup requests land"),
+        "answer_folder": _path("the store that receives the answers"),
+        "history_folder": _path("the history to load"),
+        "configs": _path("fetch configs: a Parquet table, or files named *.json"),
+        "path": _path("the files to read, or the new folder to write"),
+        "data_dir": _path("a folder that holds each input as <table>.parquet"),
+        "output": {"metavar": "PATH", "help": "write all result rows to this new Parquet folder"},
+        "as_of": _day("the run day (default: today in UTC)", today),
+        "first_day": _day("the first day"),
+        "last_day": _day("the last day"),
+        "history_start": _day("the first day of history (default: %(default)s)", HISTORY_START),
+        "start": _day("the first day to check (default: %(default)s)", HISTORY_START),
+        "end": _day("the last day to check (default: %(default)s)", last_observed_day(today)),
+        "mode": {"choices": bootstrap.MODES, "default": "csv", "help": "the form of the history"},
+        "table": _one_of({table.name: table for table in WEATHER_TABLES}),
+        "aspect": _one_of(_ASPECTS),
+        "endpoint": _one_of(ENDPOINTS),
+        "report": _one_of(queries.by_name()),
+        "year": {"type": int, "required": True},
+        "week": {"type": int, "required": True},
+        "last_year": {"type": int, "help": "train on the years up to this one only"},
+        "min_new_weeks": {"type": int, "default": modelling.MIN_NEW_WEEKS},
+        "horizon": {"type": int, "default": modelling.HORIZON_WEEKS, "help": "weeks to forecast"},
+        "time_spec": {"required": True, "help": "a date or week, a list a,b,c or a range a:b"},
+        "latitude": {"type": float, "required": True},
+        "longitude": {"type": float, "required": True},
+        "metrics": {"default": "all", "help": "names separated by commas (default: all)"},
+        "as_json": {"action": "store_true", "help": "give status codes and JSON bodies"},
+        "archive_url": {"required": True, "help": "the provider's address for past days"},
+        "forecast_url": {"required": True, "help": "the provider's address for forecasts"},
+        "quota": {"type": _quota, "default": FREE_QUOTA, "metavar": "MINUTE,HOUR,DAY"},
+        "one_day": {"action": "store_true", "help": "stop when the day's quota is used up"},
+        "interval": {"help": "keep running, and look for new files this often: '5 minutes'"},
+        "files_per_batch": {"type": int, "help": "the most files to take into one batch"},
+        "landing_delay": {"type": _hours, "metavar": "HOURS", "help": "how late files may land"},
+    }
 
 
 def _plan(spark: SparkSession, configs: str, store_folder: str, as_of: date) -> dict[str, int]:
-    """Write the archive and forecast plans for configs given as Parquet or as *.json files."""
-    rows = _configs(spark, configs, as_of)
+    """Write the archive and forecast requests that the configs call for as tables."""
+    rows = read_configs(spark, configs, as_of)
     return {
         "archive": planning.plan_archives(rows, store_folder),
         "forecast": planning.plan_forecasts(rows, store_folder),
     }
 
 
-def _fetch(
-    spark: SparkSession,
-    configs: str,
-    archive_url: str,
-    forecast_url: str,
-    archive_folder: str,
-    forecast_folder: str,
-    as_of: date,
-    one_day: bool = False,
-) -> dict[str, int]:
+def _fetcher(archive_url: str, forecast_url: str, quota: Quota, **landing: Any) -> Fetcher:
+    return Fetcher(Provider(archive_url, forecast_url, quota), **landing)
+
+
+def _fetch(spark: SparkSession, configs: str, as_of: date, **settings: Any) -> dict[str, int]:
     """Fetch and land what the configs call for, within the provider's quotas."""
-    rows, provider = _configs(spark, configs, as_of), Provider(archive_url, forecast_url)
-    return fetch(rows, provider, archive_folder, forecast_folder, one_day=one_day)
+    return _fetcher(**settings).fetch_configs(read_configs(spark, configs, as_of))
 
 
-def _status(spark: SparkSession, store_folder: str) -> DataFrame:
-    """Tell whether each table exists and holds rows, and whether a first load is needed."""
-    return bootstrap.table_states(Store(spark, store_folder).snapshot())
+def _fetch_repairs(spark: SparkSession, store_folder: str, **settings: Any) -> dict[str, int]:
+    """Fetch and land the days in the store's repair plan, for the next repair to fill in."""
+    return _fetcher(**settings).fetch_repairs(spark, store_folder)
 
 
-def _describe(spark: SparkSession, store_folder: str, table: str, aspect: str) -> DataFrame:
-    """List a table's locations, its time span or its metrics."""
-    return _ASPECTS[aspect](Store(spark, store_folder).read(_TABLES[table]))
+def _describe(spark: SparkSession, store_folder: str, table: Table, aspect: Callable) -> DataFrame:
+    """List a table's locations, its periods, its time span or its metrics."""
+    return aspect(Store(spark, store_folder).read(table))
 
 
-def _health(
-    spark: SparkSession, store_folder: str, as_of: date, start: date = HISTORY_START
-) -> Health:
+def _rows(
+    spark: SparkSession, store_folder: str, table: Table, latitude: float, longitude: float
+) -> DataFrame:
+    """List a table's rows at exactly one stored location."""
+    return catalog.at_location(Store(spark, store_folder).read(table), latitude, longitude)
+
+
+def _health(spark: SparkSession, store_folder: str, start: date, end: date) -> Health:
     """Count the cells that daily history lacks; the exit code is 1 if there are any."""
-    daily = Store(spark, store_folder).read(DAILY_HISTORY)
-    return check_health(daily, start, last_observed_day(as_of))
+    return check_health(Store(spark, store_folder).read(DAILY_HISTORY), start, end)
 
 
 def _serve(
-    spark: SparkSession, endpoint: str, request_folder: str, store_folder: str, as_of: date
+    spark: SparkSession,
+    endpoint: Endpoint,
+    request_folder: str,
+    store_folder: str,
+    as_of: date,
+    as_json: bool,
 ) -> DataFrame:
     """Answer a Parquet table of lookup requests."""
     requests = read_landed(spark, LOOKUP_REQUESTS, request_folder)
-    return serve(requests, ENDPOINTS[endpoint], store_folder, as_of)
+    answers = serving.serve(requests, endpoint, store_folder, as_of)
+    return as_responses(answers) if as_json else answers
 
 
-def _attach(spark: SparkSession, store_folder: str, table: str, path: str) -> None:
-    """Start a table from existing Parquet files without copying them."""
-    with Store(spark, store_folder).transaction() as change:
-        change.attach(_TABLES[table], path)
-
-
-def _export(spark: SparkSession, store_folder: str, csv_folder: str) -> None:
-    """Write daily history to a new folder of CSV files that a first load accepts."""
-    write_csv(Store(spark, store_folder).read(DAILY_HISTORY), csv_folder)
-
-
-def _repack(spark: SparkSession, store_folder: str) -> str:
-    """Merge the small files of many appends, and list the folders that are no longer in use."""
-    store = Store(spark, store_folder)
-    with store.transaction() as change:
-        for table in filter(change.exists, WEATHER_TABLES):
-            change.repack(table)
-    return "\n".join(store.unused_folders())
-
-
-def _query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+def _query(spark: SparkSession, report: Callable, data_dir: str) -> DataFrame:
     """Run one of the reports on a folder of Parquet tables."""
-    return queries.by_name()[name](spark, data_dir)
-
-
-COMMANDS: dict[str, Callable] = {
-    "plan": _plan,
-    "fetch": _fetch,
-    "bootstrap": bootstrap.bootstrap,
-    "deploy": deployment.deploy,
-    "daily": maintenance.run_daily,
-    "weekly": maintenance.run_weekly,
-    "catch-up": maintenance.catch_up,
-    "repair": maintenance.repair_gaps,
-    "append-readings": history.append_readings,
-    "append-batches": history.append_batches,
-    "merge-readings": history.merge_readings,
-    "backfill-weeks": weeks.backfill,
-    "refresh-weeks": weeks.refresh_revised,
-    "compact-weeks": weeks.compact_history,
-    "merge-outlook": weeks.merge_outlook,
-    "roll-over": weeks.roll_over,
-    "train": modelling.train,
-    "retrain": modelling.retrain,
-    "forecast": modelling.publish_forecast,
-    "serve": _serve,
-    "status": _status,
-    "describe": _describe,
-    "health": _health,
-    "attach": _attach,
-    "export": _export,
-    "repack": _repack,
-    "query": _query,
-    "stream-history": ingest.start_history_ingest,
-    "stream-forecast": ingest.start_forecast_refresh,
-    "stream-dedupe": ingest.start_feed_dedupe,
-    "stream-weeks": rollup.start_weekly_rollup,
-    "stream-gaps": gap_watch.start_gap_watch,
-    "stream-lookups": lookups.start_daily_lookups,
-    "stream-errors": errors.start_forecast_errors,
-}
-_CHOICES = {
-    "mode": bootstrap.MODES,
-    "endpoint": ENDPOINTS,
-    "table": _TABLES,
-    "aspect": _ASPECTS,
-    "name": queries.by_name(),
+    return report(spark, data_dir)
+
+
+@dataclass(frozen=True)
+class Command:
+    """A function of a session and of the options named, which are separated by spaces."""
+
+    run: Callable
+    options: str
+
+
+_LANDING = "archive_folder forecast_folder"
+_PROVIDER = f"archive_url forecast_url quota one_day {_LANDING}"
+_PACE = "interval files_per_batch"
+
+COMMANDS = {
+    "plan": Command(_plan, "configs store_folder as_of"),
+    "fetch": Command(_fetch, f"configs as_of {_PROVIDER}"),
+    "fetch-repairs": Command(_fetch_repairs, f"store_folder {_PROVIDER}"),
+    "bootstrap": Command(
+        bootstrap.bootstrap, "mode history_folder forecast_folder store_folder as_of history_start"
+    ),
+    "deploy": Command(deployment.deploy, "mode history_folder store_folder model_folder horizon"),
+    "daily": Command(maintenance.run_daily, f"{_LANDING} store_folder as_of"),
+    "weekly": Command(maintenance.run_weekly, "store_folder as_of"),
+    "catch-up": Command(maintenance.catch_up, f"{_LANDING} store_folder first_day last_day"),
+    "repair": Command(repair.repair_gaps, "archive_folder store_folder start end"),
+    "append-readings": Command(history.append_readings, "feed_folder store_folder"),
+    "append-batches": Command(history.append_batches, "feed_folder store_folder output"),
+    "merge-readings": Command(history.merge_readings, "feed_folder store_folder output"),
+    "backfill-weeks": Command(weeks.backfill, "store_folder output"),
+    "refresh-weeks": Command(weeks.refresh_revised, "feed_folder store_folder as_of output"),
+    "compact-weeks": Command(weeks.compact_history, "store_folder output"),
+    "merge-outlook": Command(weeks.merge_outlook, "store_folder output"),
+    "roll-over": Command(weeks.roll_over, "store_folder year week"),
+    "train": Command(modelling.train, "store_folder model_folder last_year"),
+    "retrain": Command(modelling.retrain, "store_folder model_folder min_new_weeks output"),
+    "forecast": Command(modelling.publish_forecast, "store_folder model_folder horizon"),
+    "serve": Command(_serve, "endpoint request_folder store_folder as_of as_json output"),
+    "lookup": Command(
+        serving.look_up, "endpoint store_folder as_of time_spec latitude longitude metrics"
+    ),
+    "status": Command(tables.table_states, "store_folder"),
+    "freshness": Command(tables.check_freshness, "store_folder as_of"),
+    "health": Command(_health, "store_folder start end"),
+    "describe": Command(_describe, "store_folder table aspect output"),
+    "rows": Command(_rows, "store_folder table latitude longitude output"),
+    "create": Command(tables.create_tables, "store_folder"),
+    "attach": Command(tables.attach_table, "store_folder table path"),
+    "import": Command(tables.import_table, "store_folder table path"),
+    "export": Command(tables.export_table, "store_folder table path"),
+    "repack": Command(tables.repack_tables, "store_folder"),
+    "quarantine": Command(tables.quarantine_payloads, f"{_LANDING} store_folder"),
+    "query": Command(_query, "report data_dir output"),
+    "stream-history": Command(ingest.start_history_ingest, f"archive_folder store_folder {_PACE}"),
+    "stream-forecast": Command(
+        ingest.start_forecast_refresh, f"forecast_folder store_folder {_PACE}"
+    ),
+    "stream-dedupe": Command(ingest.start_feed_dedupe, f"feed_folder store_folder {_PACE}"),
+    "stream-weeks": Command(
+        rollup.start_weekly_rollup, f"feed_folder store_folder landing_delay {_PACE}"
+    ),
+    "stream-gaps": Command(
+        gap_watch.start_gap_watch, f"feed_folder store_folder first_day {_PACE}"
+    ),
+    "stream-lookups": Command(
+        lookups.start_daily_lookups, f"request_folder store_folder answer_folder as_of {_PACE}"
+    ),
+    "stream-errors": Command(
+        errors.start_forecast_errors, f"forecast_folder feed_folder store_folder {_PACE}"
+    ),
 }
-_PARSERS = {"str": str, "int": int, "date": date.fromisoformat}
-
-
-def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = f"--{parameter.name.replace('_', '-')}"
-    kind = parameter.annotation.removesuffix(" | None")
-    if parameter.name == "as_of":
-        today = datetime.now(UTC).date()
-        parser.add_argument(flag, type=date.fromisoformat, default=today, help="default: today")
-    elif kind == "Pace":
-        parser.add_argument("--interval", help="keep running, and look this often: '5 minutes'")
-        parser.add_argument("--files-per-batch", type=int)
-    elif kind == "bool":
-        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
-    elif parameter.default is parameter.empty:
-        choices = _CHOICES.get(parameter.name)
-        parser.add_argument(flag, type=_PARSERS[kind], choices=choices, required=True)
-    else:
-        hint = f"default: {parameter.default}"
-        parser.add_argument(flag, type=_PARSERS[kind], default=parameter.default, help=hint)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gridclim", description="Gridded weather data on Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
+    options = _options()
     for name, command in COMMANDS.items():
-        text, signature = inspect.getdoc(command), inspect.signature(command)
-        subparser = subparsers.add_parser(name, help=text.splitlines()[0], description=text)
-        for parameter in list(signature.parameters.values())[1:]:
-            _add_option(subparser, parameter)
-        if signature.return_annotation == "DataFrame":
-            subparser.add_argument("--output", help="write all result rows to this new folder")
+        summary = inspect.getdoc(command.run).splitlines()[0].replace("``", "")
+        subparser = subparsers.add_parser(name, help=summary, description=summary)
+        for option in command.options.split():
+            subparser.add_argument(f"--{option.replace('_', '-')}", **options[option])
     return parser
 
 
@@ -201,18 +272,31 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     command, output = COMMANDS[options.pop("command")], options.pop("output", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = spark or session_builder().getOrCreate()
+    spark = spark or session_builder().config(map=STATE_SETTINGS).getOrCreate()
 
     if "interval" in options:
         pace = Pace(options.pop("interval"), options.pop("files_per_batch"))
-        started = command(spark, **options, pace=pace)
+        started = command.run(spark, **options, pace=pace)
         wait_for(*(started if isinstance(started, list) else [started]))
         return 0
-    result = command(spark, **options)
-    if output:
-        result.write.parquet(output)
-    elif isinstance(result, DataFrame):
-        result.show(truncate=False)
-    elif result is not None:
-        print(result)
-    return 1 if isinstance(result, Health) and not result.passed else 0
+    return _deliver(command.run(spark, **options), output)
+
+
+def _deliver(result: Any, output: str | None) -> int:
+    """Print or write what a command returned, and give the exit code."""
+    match result:
+        case DataFrame() if output:
+            result.write.parquet(output)
+        case DataFrame():
+            result.show(truncate=False)
+        case Row():
+            print(result.body)
+            return int(result.status_code != HTTPStatus.OK)
+        case Health():
+            print(result)
+            return int(not result.passed)
+        case None:
+            pass
+        case _:
+            print(json.dumps(result, default=str))
+    return 0

@@ -1,6 +1,4 @@
-"""Builders of Spark SQL expressions.
+"""Column expressions made of built-in functions.
 
-Each takes column names or expressions as text and returns text for ``selectExpr``, ``where`` or
-``functions.expr``. They use built-in functions only and give the same result in any session time
-zone, with ANSI mode on or off.
+They give the same result in any session time zone, with ANSI mode on or off.
 """

@@ -1,11 +1,19 @@
-"""Days, ISO weeks and the delay with which observations become final."""
+"""Days, ISO weeks, and the calendar by which history and forecast are kept."""
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from gridclim.functions.columns import ColumnOrName
+
 # The provider publishes a day's observations this many days later.
 OBSERVATION_DELAY_DAYS = 2
+# The daily forecast starts this many days before its run day, and covers this many days from it on.
+FORECAST_PAST_DAYS = 1
+FORECAST_DAYS = 16
 # Where history begins unless a job is told otherwise.
 HISTORY_START = date(2005, 1, 1)
 
@@ -18,53 +26,59 @@ def last_observed_day(as_of: date) -> date:
     return as_of - timedelta(days=OBSERVATION_DELAY_DAYS)
 
 
-def date_literal(day: date) -> str:
-    return f"DATE '{day.isoformat()}'"
+def last_observed_sunday(as_of: date) -> date:
+    """The end of the newest week that has been fully observed on ``as_of``."""
+    newest = last_observed_day(as_of)
+    return newest - timedelta(days=newest.isoweekday() % 7)
 
 
-def within(day: str, start: date, end: date) -> str:
-    """Whether the day lies in the range, both ends included."""
-    return f"{day} BETWEEN {date_literal(start)} AND {date_literal(end)}"
+def forecast_window(as_of: date) -> tuple[date, date]:
+    """The first and last day that the daily forecast of a run day covers."""
+    return as_of - timedelta(days=FORECAST_PAST_DAYS), as_of + timedelta(days=FORECAST_DAYS - 1)
 
 
-def parse_date(text: str) -> str:
+def parse_date(text: Column) -> Column:
     """The date of a year-month-day text, padded or not; null for any other text."""
-    return rf"CASE WHEN {text} RLIKE r'\A{DATE_PATTERN}\z' THEN try_cast({text} AS date) END"
+    return F.when(text.rlike(rf"\A{DATE_PATTERN}\z"), text.try_cast("date"))
 
 
-def epoch_day(seconds: str) -> str:
+def epoch_day(seconds: Column) -> Column:
     """The UTC date of a time in epoch seconds; null if no date can hold it."""
-    return f"date_from_unix_date(try_cast(floor({seconds} / {SECONDS_PER_DAY}) AS int))"
+    return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).try_cast("int"))
 
 
-def utc_day(timestamp: str) -> str:
-    return epoch_day(f"unix_seconds({timestamp})")
+def epoch_seconds(day: ColumnOrName) -> Column:
+    """The start of a UTC day in epoch seconds."""
+    return F.unix_date(day).cast("long") * SECONDS_PER_DAY
 
 
-def monday_of(day: str) -> str:
-    """The Monday that starts the day's week."""
-    return f"trunc({day}, 'week')"
+def utc_day(timestamp: ColumnOrName) -> Column:
+    return epoch_day(F.unix_seconds(timestamp))
 
 
-def monday_of_week(year: str = "year", week: str = "week") -> str:
-    """The Monday of an ISO year and week; week 53 of a 52-week year runs into the next year."""
-    return f"date_add({monday_of(f'make_date({year}, 1, 4)')}, 7 * ({week} - 1))"
+def utc_midnight(day: ColumnOrName) -> Column:
+    """The instant at which a UTC day starts."""
+    return F.timestamp_seconds(epoch_seconds(day))
 
 
-def iso_labels(day: str) -> list[str]:
-    """The columns ``year`` and ``week`` for the ISO week that holds the day."""
-    return [f"extract(YEAROFWEEK FROM {day}) AS year", f"weekofyear({day}) AS week"]
+def monday_of(day: ColumnOrName) -> Column:
+    """The Monday that starts the day's week."""
+    return F.trunc(day, "week")
+
 
+def monday_of_week() -> Column:
+    """The Monday of a row's ``year`` and ``week``.
 
-def has_week_53(year: str) -> str:
-    return f"weekofyear(make_date({year}, 12, 28)) = 53"
+    Week 53 of a 52-week year has the same Monday as week 1 of the next.
+    """
+    first_monday = monday_of(F.make_date("year", F.lit(1), F.lit(4)))
+    return F.date_add(first_monday, (F.col("week") - 1) * 7)
 
 
-def week_number(year: str = "year", week: str = "week") -> str:
-    """A week label as the integer YYYYWW, which sorts by year, then week."""
-    return f"({year} * 100 + {week})"
+def iso_labels(day: ColumnOrName) -> list[Column]:
+    """The columns ``year`` and ``week`` for the ISO week that holds the day."""
+    return [F.extract(F.lit("YEAROFWEEK"), day).alias("year"), F.weekofyear(day).alias("week")]
 
 
-def week_text(number: str) -> str:
-    """A YYYYWW integer as YYYY-WW."""
-    return f"concat({number} DIV 100, '-', lpad({number} % 100, 2, '0'))"
+def has_week_53(year: ColumnOrName) -> Column:
+    return F.weekofyear(F.make_date(year, F.lit(12), F.lit(28))) == 53

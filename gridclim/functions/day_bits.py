@@ -1,4 +1,4 @@
-"""Sets of days as bit masks, so that ``bit_or`` can merge any number of them in constant space.
+"""Sets of days as bit masks, so that ``bit_or`` can merge any number of them before a shuffle.
 
 Days are numbered from 0. Word ``w`` holds the days ``61 w`` to ``61 w + 60``: six words make a
 leap year, and no mask reaches the sign bit.
@@ -6,30 +6,57 @@ leap year, and no mask reaches the sign bit.
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from gridclim.functions.columns import div
+
 DAYS_PER_WORD = 61
 WORDS_PER_YEAR = 6
 
 
-def word_of(day_no: str) -> str:
-    return f"CAST({day_no} DIV {DAYS_PER_WORD} AS int)"
+def _bit(position: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+
 
+def word_of(day_no: Column) -> Column:
+    return div(day_no, DAYS_PER_WORD).cast("int")
 
-def bit_of(day_no: str) -> str:
+
+def bit_of(day_no: Column) -> Column:
     """The mask of one day within its word."""
-    return f"shiftleft(1L, {day_no} % {DAYS_PER_WORD})"
+    return _bit(day_no % DAYS_PER_WORD)
 
 
-def bits_between(first_no: str, last_no: str, word: int) -> str:
+def bits_between(first_no: Column, last_no: Column, word: int) -> Column:
     """The mask of those days from first to last that fall into the word."""
 
-    def bit_at(day_no: str) -> str:
-        position = f"least(greatest({day_no} - {word * DAYS_PER_WORD}, 0), {DAYS_PER_WORD})"
-        return f"shiftleft(1L, {position})"
+    def position(day_no: Column) -> Column:
+        return F.least(F.greatest(day_no - word * DAYS_PER_WORD, F.lit(0)), F.lit(DAYS_PER_WORD))
+
+    return _bit(position(last_no + 1)) - _bit(position(first_no))
 
-    return f"({bit_at(f'{last_no} + 1')} - {bit_at(first_no)})"
 
+def without(bits: Column, removed: Column) -> Column:
+    """The days of one mask that are not in another."""
+    return bits.bitwiseAND(F.bitwise_not(removed))
 
-def first_day_in(bits: str, word: int | str) -> str:
+
+def first_day_in(bits: Column, word: Column | int) -> Column:
     """The number of the earliest day in a word's mask; null if the mask is empty."""
-    trailing_zeros = f"bit_count(({bits} & -{bits}) - 1)"
-    return f"CASE WHEN {bits} != 0 THEN {word} * {DAYS_PER_WORD} + {trailing_zeros} END"
+    trailing_zeros = F.bit_count(without(bits - 1, bits))
+    return F.when(bits != 0, trailing_zeros + word * DAYS_PER_WORD)
+
+
+def runs_in(bits: Column, word: Column) -> Column:
+    """The unbroken runs of days in a word's mask, as structs of ``first_no`` and ``last_no``."""
+    offset = word * DAYS_PER_WORD
+
+    def days_in(mask: Column) -> Column:
+        days = F.sequence(offset, offset + (DAYS_PER_WORD - 1))
+        return F.filter(days, lambda _, position: F.bit_get(mask, position) == 1)
+
+    return F.arrays_zip(
+        days_in(without(bits, F.shiftleft(bits, 1))).alias("first_no"),
+        days_in(without(bits, F.shiftright(bits, 1))).alias("last_no"),
+    )

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import math
 
-def is_finite(number: str) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from gridclim.functions.columns import ColumnOrName
+
+
+def is_finite(number: ColumnOrName) -> Column:
     """False for null, NaN and the infinities. Spark ranks NaN above infinity."""
-    return f"({number} IS NOT NULL AND abs({number}) < double('Infinity'))"
+    return F.isnotnull(number) & (F.abs(number) < math.inf)
 
 
-def is_placed(latitude: str = "latitude", longitude: str = "longitude") -> str:
+def is_placed(latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude") -> Column:
     """Whether both coordinates are finite numbers."""
-    return f"({is_finite(latitude)} AND {is_finite(longitude)})"
+    return is_finite(latitude) & is_finite(longitude)
 
 
-def squared_distance_to(latitude: str, longitude: str) -> str:
+def squared_distance_to(latitude: str, longitude: str) -> Column:
     """The squared distance from the row's ``latitude`` and ``longitude`` to another point."""
-    north, east = f"(latitude - {latitude})", f"(longitude - {longitude})"
-    return f"({north} * {north} + {east} * {east})"
+    north, east = F.col("latitude") - F.col(latitude), F.col("longitude") - F.col(longitude)
+    return north * north + east * east
 
 
-def distance_to(latitude: str, longitude: str) -> str:
-    return f"sqrt({squared_distance_to(latitude, longitude)})"
+def distance_to(latitude: str, longitude: str) -> Column:
+    return F.sqrt(squared_distance_to(latitude, longitude))

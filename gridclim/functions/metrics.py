@@ -2,65 +2,61 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridclim.functions.columns import ColumnOrName, all_of
 from gridclim.schema import METRICS
 
-METRIC_NAMES = "array({})".format(", ".join(f"'{metric}'" for metric in METRICS))
-METRIC_VALUES = f"array({', '.join(METRICS)})"
-METRIC_STRUCT = f"struct({', '.join(METRICS)})"
-IS_COMPLETE = " AND ".join(f"{metric} IS NOT NULL" for metric in METRICS)
+# A set of metrics travels through shuffles as an integer with one bit per metric.
+METRIC_BITS = {metric: 1 << place for place, metric in enumerate(METRICS)}
+ALL_METRICS_MASK = sum(METRIC_BITS.values())
 
 
-def exprs(*expressions: str) -> list[Column]:
-    """SQL expressions as columns, for ``agg`` and ``groupBy``."""
-    return [F.expr(expression) for expression in expressions]
+def nan_to_null(rows: DataFrame, columns: Iterable[str] = METRICS) -> DataFrame:
+    """Put null in place of NaN, which would otherwise win every maximum and poison every mean."""
+    available = set(rows.columns)
+    present = [name for name in columns if name in available]
+    return rows.replace(math.nan, None, present) if present else rows
 
 
-def nan_to_null(value: str) -> str:
-    """Null in place of NaN, which would otherwise win every maximum and poison every mean."""
-    return f"nanvl({value}, NULL)"
+def is_complete() -> Column:
+    """Whether no metric of the row is null."""
+    return all_of(map(F.isnotnull, METRICS))
 
 
-def clean_metrics(metrics: Iterable[str] = METRICS) -> list[str]:
-    """The metric columns under their own names, with NaN as null."""
-    return [f"{nan_to_null(metric)} AS {metric}" for metric in metrics]
+def metric_mask(names: ColumnOrName) -> Column:
+    """The bits of the metrics in an array of names; other names are ignored."""
 
+    def add_name(mask: Column, name: Column) -> Column:
+        place_from_one = F.zeroifnull(F.array_position(F.lit(METRICS), name)).cast("int")
+        return mask.bitwiseOR(F.call_function("shiftleft", F.lit(1), place_from_one))
 
-def metric_mask(names: str) -> str:
-    """The metrics in an array of names as an integer with one bit each."""
-    return " + ".join(
-        f"IF(array_contains({names}, '{metric}'), {1 << place}, 0)"
-        for place, metric in enumerate(METRICS)
-    )
+    # Unknown names have place 0, and their bit is shifted out at the end.
+    return F.shiftright(F.aggregate(names, F.lit(0), add_name), 1)
 
 
-def mask_has(mask: str, metric: str) -> str:
-    return f"({mask} & {1 << METRICS.index(metric)}) != 0"
+def mask_has(mask: Column, metric: str) -> Column:
+    return mask.bitwiseAND(METRIC_BITS[metric]) != 0
 
 
-def row_per_metric(**templates: str) -> str:
-    """A generator of one row per metric: its name in ``metric`` and one column per template.
+def row_per_metric(**arrays: Column) -> Column:
+    """A generator of one row per metric, from arrays that hold a value for each in metric order.
 
-    In a template, ``{metric}`` stands for the metric's name and ``{place}`` for its position from
-    0, so ``value="{metric}"`` unpivots the metric columns.
+    The rows have the metric's name in ``metric``, and one column per array.
     """
-    cells = [
-        cell.format(metric=metric, place=place)
-        for place, metric in enumerate(METRICS)
-        for cell in ("'{metric}'", *templates.values())
-    ]
-    return f"stack({len(METRICS)}, {', '.join(cells)}) AS (metric, {', '.join(templates)})"
+    named = (values.alias(name) for name, values in arrays.items())
+    return F.inline(F.arrays_zip(F.lit(METRICS).alias("metric"), *named))
 
 
-def error_statistics(error: str) -> list[str]:
+def error_statistics(error: Column) -> list[Column]:
     """The aggregates ``n_cases``, ``bias``, ``mae`` and ``rmse`` over errors that are not null."""
     return [
-        f"count({error}) AS n_cases",
-        f"avg({error}) AS bias",
-        f"avg(abs({error})) AS mae",
-        f"sqrt(avg(({error}) * ({error}))) AS rmse",
+        F.count(error).alias("n_cases"),
+        F.avg(error).alias("bias"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
     ]

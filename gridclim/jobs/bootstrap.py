@@ -1,4 +1,4 @@
-"""The first load of a store, and the check whether one is needed."""
+"""The first load of a store."""
 
 from __future__ import annotations
 
@@ -8,26 +8,40 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gridclim.functions.dates import HISTORY_START, last_observed_day
-from gridclim.jobs.maintenance import current_forecast, observations
+from gridclim.jobs.maintenance import current_forecast
 from gridclim.operators.rollup import roll_up
-from gridclim.runtime import in_parallel, union_all
+from gridclim.runtime import checkpoint, in_parallel
 from gridclim.schema import (
     ARCHIVE_PAYLOADS,
     DAILY_FORECAST,
     DAILY_HISTORY,
     FORECAST_PAYLOADS,
+    HISTORY_LINES,
     WEATHER_TABLES,
     WEEKLY_HISTORY,
     Table,
 )
-from gridclim.sources.history_files import LINE_READERS, loaded_rows
+from gridclim.sources.archive import (
+    FETCH_ORDER,
+    archive_rows_between,
+    archives_for_days,
+    first_fetched,
+)
+from gridclim.sources.forecasts import fetched_between
+from gridclim.sources.history_files import loaded_rows, parse_lines, read_lines
 from gridclim.sources.landing import EmptySourceError, read_landed
 from gridclim.sources.quarantine import Quarantine
 from gridclim.sources.store import Snapshot, Store, Transaction
 
 logger = logging.getLogger(__name__)
 
-MODES = [*LINE_READERS, "archive"]
+LINE_MODES = ["csv", "lines"]
+MODES = [*LINE_MODES, "archive"]
+
+
+def needs_bootstrap(snapshot: Snapshot) -> bool:
+    """Whether any of the four tables is missing or empty."""
+    return not all(snapshot.has_rows(table) for table in WEATHER_TABLES)
 
 
 def bootstrap(
@@ -58,25 +72,22 @@ def bootstrap(
     if not needs_bootstrap(store.snapshot()):
         logger.info("%s is already loaded", store.root)
         return {}
-
     quarantine = Quarantine(store)
-    forecasts = read_landed(spark, FORECAST_PAYLOADS, forecast_folder)
-    if mode == "archive":
-        source = read_landed(spark, ARCHIVE_PAYLOADS, history_folder)
-        history = observations(source, history_start, last_observed_day(as_of))
-        set_aside = quarantine.archives
-    else:
-        source = LINE_READERS[mode](spark, history_folder)
-        history = loaded_rows(source)
-        set_aside = quarantine.lines
+
+    def load_history(change: Transaction) -> tuple[int, int]:
+        if mode == "archive":
+            days = history_start, last_observed_day(as_of)
+            n_days = _load_archives(change, quarantine, history_folder, *days)
+        else:
+            n_days = load_lines(change, quarantine, mode, history_folder)
+        return n_days, rebuild_weeks(change)
 
     with store.transaction() as change:
         change.clear(*WEATHER_TABLES)
-        (n_days, n_weeks), n_forecast, _ = in_parallel(
+        (n_days, n_weeks), n_forecast = in_parallel(
             spark,
-            lambda: (load(change, DAILY_HISTORY, history), rebuild_weeks(change)),
-            lambda: load(change, DAILY_FORECAST, current_forecast(forecasts, as_of, as_of)),
-            lambda: (set_aside(source), quarantine.forecasts(forecasts)),
+            lambda: load_history(change),
+            lambda: _load_forecast(change, quarantine, forecast_folder, as_of),
         )
     report = {
         DAILY_HISTORY.name: n_days,
@@ -87,11 +98,18 @@ def bootstrap(
     return report
 
 
-def load(change: Transaction, table: Table, rows: DataFrame) -> int:
-    """Make the rows the whole table, and fail if there are none."""
-    n_rows = change.replace(table, rows)
-    if not n_rows:
-        raise EmptySourceError(f"the source of {table.name} gave no rows")
+def load_lines(change: Transaction, quarantine: Quarantine, mode: str, folder: str) -> int:
+    """Make the good CSV lines of a folder the daily history, and quarantine the bad ones."""
+    if mode not in LINE_MODES:
+        raise ValueError(f"the mode must be one of {', '.join(LINE_MODES)}, not {mode!r}")
+    spark = change.spark
+    lines = read_lines(spark, folder) if mode == "csv" else read_landed(spark, HISTORY_LINES, folder)
+    parsed = checkpoint(parse_lines(lines))
+    n_rows, _ = in_parallel(
+        spark,
+        lambda: _fill(change, DAILY_HISTORY, loaded_rows(parsed)),
+        lambda: quarantine.add_lines(parsed),
+    )
     return n_rows
 
 
@@ -100,25 +118,27 @@ def rebuild_weeks(change: Transaction) -> int:
     return change.replace(WEEKLY_HISTORY, roll_up(change.read(DAILY_HISTORY)).drop("n_days"))
 
 
-def needs_bootstrap(snapshot: Snapshot) -> bool:
-    """Whether any of the four tables is missing or empty."""
-    return not all(snapshot.has_rows(table) for table in WEATHER_TABLES)
+def _load_archives(
+    change: Transaction, quarantine: Quarantine, folder: str, start: date, end: date
+) -> int:
+    payloads = read_landed(change.spark, ARCHIVE_PAYLOADS, folder)
+    rows = first_fetched(archive_rows_between(payloads, start, end)).drop(*FETCH_ORDER)
+    n_rows, _ = in_parallel(
+        change.spark,
+        lambda: _fill(change, DAILY_HISTORY, rows),
+        lambda: quarantine.add_archives(archives_for_days(payloads, start, end)),
+    )
+    return n_rows
 
 
-def table_states(snapshot: Snapshot) -> DataFrame:
-    """Each of the four tables as 'missing', 'empty' or 'filled', with its number of rows."""
-    counts = union_all(
-        snapshot.read(table).selectExpr(f"'{table.name}' AS table_name", "count(*) AS n_rows")
-        if snapshot.exists(table)
-        else snapshot.spark.sql(f"SELECT '{table.name}' AS table_name, bigint(NULL) AS n_rows")
-        for table in WEATHER_TABLES
-    )
-    return counts.selectExpr(
-        "collect_list(struct(table_name, n_rows)) AS tables",
-        "NOT every(coalesce(n_rows, 0) > 0) AS bootstrap_needed",
-    ).selectExpr("inline(tables)", "bootstrap_needed").selectExpr(
-        "table_name",
-        "CASE WHEN n_rows > 0 THEN 'filled' WHEN n_rows = 0 THEN 'empty' ELSE 'missing' END AS state",
-        "n_rows",
-        "bootstrap_needed",
-    )
+def _load_forecast(change: Transaction, quarantine: Quarantine, folder: str, as_of: date) -> int:
+    payloads = read_landed(change.spark, FORECAST_PAYLOADS, folder)
+    quarantine.add_forecasts(fetched_between(payloads, as_of, as_of))
+    return _fill(change, DAILY_FORECAST, current_forecast(payloads, as_of, as_of))
+
+
+def _fill(change: Transaction, table: Table, rows: DataFrame) -> int:
+    n_rows = change.replace(table, rows)
+    if not n_rows:
+        raise EmptySourceError(f"the source of {table.name} gave no rows")
+    return n_rows

@@ -6,12 +6,10 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from gridclim.jobs.bootstrap import load, rebuild_weeks
+from gridclim.jobs.bootstrap import load_lines, rebuild_weeks
 from gridclim.jobs.modelling import HORIZON_WEEKS, publish_forecast, train
 from gridclim.models.training import MODELS
-from gridclim.runtime import in_parallel
 from gridclim.schema import DAILY_HISTORY, WEEKLY_FORECAST, WEEKLY_HISTORY
-from gridclim.sources.history_files import LINE_READERS, loaded_rows
 from gridclim.sources.quarantine import Quarantine
 from gridclim.sources.store import Store
 
@@ -37,23 +35,24 @@ def deploy(
     store, model_store = Store(spark, store_folder), Store(spark, model_folder)
 
     def load_days() -> None:
-        lines = LINE_READERS[mode](spark, history_folder)
         with store.transaction() as change:
-            in_parallel(
-                spark,
-                lambda: load(change, DAILY_HISTORY, loaded_rows(lines)),
-                lambda: Quarantine(store).lines(lines),
-            )
+            load_lines(change, Quarantine(store), mode, history_folder)
 
     def roll_up_weeks() -> None:
         with store.transaction() as change:
             rebuild_weeks(change)
 
+    def fit_models() -> None:
+        train(spark, store_folder, model_folder)
+
+    def forecast_weeks() -> None:
+        publish_forecast(spark, store_folder, model_folder, horizon)
+
     stages = [
         (store, DAILY_HISTORY, load_days),
         (store, WEEKLY_HISTORY, roll_up_weeks),
-        (model_store, MODELS, lambda: train(spark, store_folder, model_folder)),
-        (store, WEEKLY_FORECAST, lambda: publish_forecast(spark, store.root, model_folder, horizon)),
+        (model_store, MODELS, fit_models),
+        (store, WEEKLY_FORECAST, forecast_weeks),
     ]
     built = []
     for home, table, build in stages:

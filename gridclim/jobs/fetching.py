@@ -1,4 +1,7 @@
-"""Fetch what the configs call for and has not landed yet, within the provider's quotas."""
+"""Fetch what is called for and has not landed yet, within the provider's quotas.
+
+What is outstanding is worked out from the landing folders, so a stopped run is simply run again.
+"""
 
 from __future__ import annotations
 
@@ -7,18 +10,33 @@ import math
 import time
 from collections import Counter
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridclim.frames import union_all
+from gridclim.functions.columns import div
+from gridclim.functions.metrics import ALL_METRICS_MASK
 from gridclim.operators.ordering import number_rows
 from gridclim.plans.configs import usable_configs
 from gridclim.plans.progress import landing_progress, unanswered_forecasts
-from gridclim.plans.quota import ARCHIVE_COST, FORECAST_COST, QUOTA_WAITS
-from gridclim.plans.requests import REQUEST, distinct_archive_requests, forecast_plan
-from gridclim.runtime import in_parallel, scratch_folder
+from gridclim.plans.quota import bursts
+from gridclim.plans.requests import REPAIR_PLAN, distinct_archive_requests, forecast_plan
+from gridclim.runtime import scratch_folder
 from gridclim.schema import ARCHIVE_PAYLOADS, FORECAST_PAYLOADS
 from gridclim.sources.landing import read_landed_so_far
-from gridclim.sources.provider import Provider, archive_payloads, forecast_payloads, send
+from gridclim.sources.provider import (
+    ARCHIVE_COST,
+    FORECAST_COST,
+    QUOTA_WAITS,
+    REQUEST,
+    Provider,
+    archive_payloads,
+    forecast_payloads,
+    send,
+)
+from gridclim.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
@@ -26,98 +44,102 @@ ATTEMPTS = 3
 
 # Quotas are shared out in turns that cost one archive request; this many forecasts make a turn.
 _FORECASTS_PER_TURN = int(ARCHIVE_COST // FORECAST_COST)
+_REQUEST_COLUMNS = ["kind", *REQUEST, "asked"]
 
 
 class QuotaExceededError(RuntimeError):
     """The provider kept refusing. What has landed stays, and the next run goes on from there."""
 
 
-def outstanding_requests(configs: DataFrame, archive_folder: str, forecast_folder: str) -> DataFrame:
-    """The requests of both ``kind``s that ask for a known metric and have not fully landed."""
-    spark, usable = configs.sparkSession, usable_configs(configs)
-    archives = landing_progress(
-        distinct_archive_requests(usable),
-        read_landed_so_far(spark, ARCHIVE_PAYLOADS, archive_folder),
-    )
-    forecasts = unanswered_forecasts(
-        forecast_plan(usable), read_landed_so_far(spark, FORECAST_PAYLOADS, forecast_folder)
-    )
-    return (
-        archives.where("state != 'done'")
-        .selectExpr("'archive' AS kind", *REQUEST, "asked")
-        .union(forecasts.selectExpr("'forecast'", *REQUEST, "asked"))
-        .where("asked != 0")
-    )
-
-
-def fetch(
-    configs: DataFrame,
-    provider: Provider,
-    archive_folder: str,
-    forecast_folder: str,
-    *,
-    one_day: bool = False,
-    sleep: Callable[[float], None] = time.sleep,
-) -> dict[str, int]:
-    """Send all outstanding requests, forecasts first, and land every answer as it comes.
-
-    Requests go out in bursts that fit a minute's quota. The waiting between them happens here and
-    holds no executor. With ``one_day`` the run ends with the day's quota instead of sleeping until
-    the next. Returns how many payloads of each kind have landed.
+@dataclass(frozen=True)
+class Fetcher:
+    """Sends requests in bursts that fit a minute's quota, and lands every answer as it comes.
+
+    The waiting between bursts holds no executor. Both ways to fetch return how many payloads of
+    each kind have landed.
+
+    Attributes:
+        one_day: end the run with the day's quota instead of sleeping until the next day.
+    """
+
+    provider: Provider
+    archive_folder: str
+    forecast_folder: str
+    one_day: bool = False
+    sleep: Callable[[float], None] = time.sleep
+
+    def fetch_configs(self, configs: DataFrame) -> dict[str, int]:
+        """Fetch the forecasts, then the history, of all usable configs that name a known metric."""
+        usable = usable_configs(configs)
+        landed = read_landed_so_far(configs.sparkSession, FORECAST_PAYLOADS, self.forecast_folder)
+        forecasts = unanswered_forecasts(forecast_plan(usable), landed)
+        archives = self._unfinished(distinct_archive_requests(usable))
+        requests = union_all([archives, forecasts.withColumn("kind", F.lit("forecast"))])
+        return self._fetch(requests.where(F.col("asked") != 0))
+
+    def fetch_repairs(self, spark: SparkSession, store_folder: str) -> dict[str, int]:
+        """Fetch all metrics for the runs of missing days in a store's repair plan."""
+        plan = Store(spark, store_folder).read(REPAIR_PLAN)
+        return self._fetch(self._unfinished(plan.withColumn("asked", F.lit(ALL_METRICS_MASK))))
+
+    def _unfinished(self, archive_requests: DataFrame) -> DataFrame:
+        spark = archive_requests.sparkSession
+        landed = read_landed_so_far(spark, ARCHIVE_PAYLOADS, self.archive_folder)
+        unfinished = landing_progress(archive_requests, landed).where(F.col("state") != "done")
+        return unfinished.withColumn("kind", F.lit("archive"))
+
+    def _fetch(self, requests: DataFrame) -> dict[str, int]:
+        queue, n_turns = _queued(requests.select(*_REQUEST_COLUMNS))
+        landed = Counter(archive=0, forecast=0)
+        for renewed_quota, turns in bursts(n_turns, self.provider.quota):
+            if turns.start:
+                if self.one_day and renewed_quota == "daily":
+                    break
+                self.sleep(QUOTA_WAITS[renewed_quota])
+            due = queue.where(F.col("turn").between(turns[0], turns[-1]))
+            landed.update(self._send_until_answered(due))
+        logger.info("landed %s", dict(landed))
+        return dict(landed)
+
+    def _send_until_answered(self, due: DataFrame) -> Counter:
+        landed = Counter()
+        for attempt in range(1, ATTEMPTS + 1):
+            answers = send(due.select(*_REQUEST_COLUMNS), self.provider)
+            landed.update(self._land(answers.where(F.isnull("wait_seconds"))))
+            wait = answers.agg(F.max("wait_seconds")).first()[0]
+            if wait is None:
+                return landed
+            due = answers.where(F.isnotnull("wait_seconds"))
+            if attempt < ATTEMPTS:
+                logger.warning("the provider reports a used-up quota; waiting %d seconds", wait)
+                self.sleep(wait)
+        raise QuotaExceededError(f"the provider refused requests {ATTEMPTS} times in a row")
+
+    def _land(self, answers: DataFrame) -> Counter:
+        counts = _count_kinds(answers)
+        if counts["archive"]:
+            archive_payloads(answers).write.parquet(self.archive_folder, mode="append")
+        if counts["forecast"]:
+            forecast_payloads(answers).write.parquet(self.forecast_folder, mode="append")
+        return counts
+
+
+def _count_kinds(rows: DataFrame) -> Counter:
+    return Counter(dict(rows.groupBy("kind").count().collect()))
+
+
+def _queued(requests: DataFrame) -> tuple[DataFrame, int]:
+    """The requests with their ``turn``, forecasts first, and the number of turns.
+
+    The queue is written as Parquet in order of turns, so each burst reads only its own part.
     """
-    spark = configs.sparkSession
-    requests = outstanding_requests(configs, archive_folder, forecast_folder)
+    spark = requests.sparkSession
     numbered = number_rows(requests, ["kind"], REQUEST, "position", "n_of_kind")
-    n_of_kind = Counter(dict(numbered.groupBy("kind").count().collect()))
-    forecast_turns = math.ceil(n_of_kind["forecast"] / _FORECASTS_PER_TURN)
-    turn = f"""IF(kind = 'forecast', (position - 1) DIV {_FORECASTS_PER_TURN},
-        {forecast_turns} + position - 1)"""
-    # As Parquet in order of turns, each burst reads only its own part of the queue.
-    queue_folder = scratch_folder(spark, "requests")
-    numbered.selectExpr(*requests.columns, f"{turn} AS turn").write.parquet(queue_folder)
-    queue = spark.read.parquet(queue_folder)
-
-    landed = Counter(archive=0, forecast=0)
-    for quota, turns in provider.quota.bursts(forecast_turns + n_of_kind["archive"], ARCHIVE_COST):
-        if turns.start:
-            if one_day and quota == "daily":
-                break
-            sleep(QUOTA_WAITS[quota])
-        due = queue.where(f"turn >= {turns.start} AND turn < {turns.stop}")
-        landed.update(_send_and_land(due, provider, archive_folder, forecast_folder, sleep))
-    logger.info("landed %s of %s requests", dict(landed), dict(n_of_kind))
-    return dict(landed)
-
-
-def _send_and_land(
-    due: DataFrame,
-    provider: Provider,
-    archive_folder: str,
-    forecast_folder: str,
-    sleep: Callable[[float], None],
-) -> Counter:
-    landed = Counter()
-    for attempt in range(1, ATTEMPTS + 1):
-        answers = send(due, provider)
-        _land(answers.where("wait_seconds IS NULL"), archive_folder, forecast_folder)
-        wait, n_archives, n_forecasts = answers.selectExpr(
-            "max(wait_seconds)",
-            "count_if(wait_seconds IS NULL AND kind = 'archive')",
-            "count_if(wait_seconds IS NULL AND kind = 'forecast')",
-        ).first()
-        landed.update(archive=n_archives, forecast=n_forecasts)
-        if wait is None:
-            return landed
-        due = answers.where("wait_seconds IS NOT NULL").select(*due.columns)
-        if attempt < ATTEMPTS:
-            logger.warning("the provider reports a used-up quota; waiting %d seconds", wait)
-            sleep(wait)
-    raise QuotaExceededError(f"the provider refused requests {ATTEMPTS} times in a row")
-
-
-def _land(answers: DataFrame, archive_folder: str, forecast_folder: str) -> None:
-    in_parallel(
-        answers.sparkSession,
-        lambda: archive_payloads(answers).write.parquet(archive_folder, mode="append"),
-        lambda: forecast_payloads(answers).write.parquet(forecast_folder, mode="append"),
-    )
+    counts = _count_kinds(numbered)
+    forecast_turns = math.ceil(counts["forecast"] / _FORECASTS_PER_TURN)
+    place = F.col("position") - 1
+    turn = F.when(F.col("kind") == "forecast", div(place, _FORECASTS_PER_TURN))
+    turn = turn.otherwise(place + forecast_turns)
+    folder = scratch_folder(spark, "requests")
+    numbered.select(*requests.columns, turn.alias("turn")).write.parquet(folder)
+    return spark.read.parquet(folder), forecast_turns + counts["archive"]

@@ -1,16 +1,18 @@
-"""Three ways to write the feed of readings into daily history."""
+"""Ways to write deliveries into daily history: the feed of readings, and CSV lines."""
 
 from __future__ import annotations
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridclim.operators.batches import judge_batches
+from gridclim.operators.batches import check_batches
 from gridclim.operators.changes import changed_cells, new_cells
 from gridclim.runtime import checkpoint, in_parallel
-from gridclim.schema import CELL, DAILY_FEED, DAILY_HISTORY, METRICS
-from gridclim.sources.feed import keyed_readings
+from gridclim.schema import CELL, DAILY_FEED, DAILY_HISTORY
+from gridclim.sources.feed import ARRIVAL_ORDER, keyed_readings
+from gridclim.sources.history_files import account_for_lines, loaded_rows, parse_lines
 from gridclim.sources.landing import read_landed
 from gridclim.sources.quarantine import Quarantine
 from gridclim.sources.store import Store
@@ -29,7 +31,7 @@ def append_readings(spark: SparkSession, feed_folder: str, store_folder: str) ->
             return change.append(DAILY_HISTORY, new_cells(feed, stored))
 
     n_added, n_keyed, n_unkeyed = in_parallel(
-        spark, append, keyed_readings(feed).count, lambda: Quarantine(store).readings(feed)
+        spark, append, keyed_readings(feed).count, lambda: Quarantine(store).add_readings(feed)
     )
     report = {"added": n_added, "skipped": n_keyed - n_added, "quarantined": n_unkeyed}
     logger.info("appended readings: %s", report)
@@ -50,15 +52,32 @@ def merge_readings(spark: SparkSession, feed_folder: str, store_folder: str) ->
             change.upsert(DAILY_HISTORY, changes.drop("action"), CELL)
         return changes
 
-    return in_parallel(spark, merge, lambda: Quarantine(store).readings(feed))[0]
+    changes, _ = in_parallel(spark, merge, lambda: Quarantine(store).add_readings(feed))
+    return changes
 
 
 def append_batches(spark: SparkSession, feed_folder: str, store_folder: str) -> DataFrame:
-    """Append each batch of readings whole or not at all, and return the verdict on every batch."""
+    """Append each batch of readings whole or not at all, and return the status of every batch."""
     feed = read_landed(spark, DAILY_FEED, feed_folder)
     with Store(spark, store_folder).transaction() as change:
-        verdicts = checkpoint(judge_batches(feed, change.read_around(DAILY_HISTORY, feed)))
-        rows = keyed_readings(feed).selectExpr("batch_id", *CELL, *METRICS).distinct()
-        accepted = rows.join(verdicts.where("status = 'accepted'"), "batch_id", "left_semi")
-        change.append(DAILY_HISTORY, accepted.drop("batch_id"))
-    return verdicts
+        batches = checkpoint(check_batches(feed, change.read_around(DAILY_HISTORY, feed)))
+        accepted = batches.where(F.col("status") == "accepted")
+        rows = keyed_readings(feed).join(accepted, "batch_id", "left_semi")
+        change.append(DAILY_HISTORY, rows.drop("batch_id", *ARRIVAL_ORDER).distinct())
+    return batches
+
+
+def reload_from_lines(lines: DataFrame, store_folder: str) -> DataFrame:
+    """Replace daily history by the good CSV lines, and return what became of every line.
+
+    Bad lines go to quarantine. If no line is good, the stored history stays.
+    """
+    store = Store(lines.sparkSession, store_folder)
+    parsed = checkpoint(parse_lines(lines))
+    with store.transaction() as change:
+        in_parallel(
+            store.spark,
+            lambda: change.replace(DAILY_HISTORY, loaded_rows(parsed), keep_if_empty=True),
+            lambda: Quarantine(store).add_lines(parsed),
+        )
+    return account_for_lines(parsed)

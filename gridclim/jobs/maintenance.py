@@ -1,20 +1,22 @@
-"""The routine jobs: every day, every Wednesday, after an outage, and to fill gaps."""
+"""The routine jobs: every day, every Wednesday, and after an outage."""
 
 from __future__ import annotations
 
 import logging
 from calendar import WEDNESDAY
-from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-
-from gridclim.functions.dates import date_literal, last_observed_day, utc_day, within
-from gridclim.operators.changes import absent_from
-from gridclim.operators.gaps import Health, check_health
+from pyspark.sql import functions as F
+
+from gridclim.frames import absent_from, last_per_key
+from gridclim.functions.dates import (
+    FORECAST_DAYS,
+    FORECAST_PAST_DAYS,
+    last_observed_day,
+    last_observed_sunday,
+)
 from gridclim.operators.rollup import iso_weeks
-from gridclim.operators.winners import first_per_key, last_per_key
-from gridclim.plans.requests import REPAIR_PLAN, repair_requests
 from gridclim.runtime import checkpoint, in_parallel
 from gridclim.schema import (
     ARCHIVE_PAYLOADS,
@@ -22,42 +24,22 @@ from gridclim.schema import (
     DAILY_FORECAST,
     DAILY_HISTORY,
     FORECAST_PAYLOADS,
-    LOCATION,
-    METRICS,
     WEEK_KEY,
     WEEKLY_HISTORY,
 )
-from gridclim.sources.archive import FETCH_ORDER, archive_rows
-from gridclim.sources.forecasts import forecast_rows
+from gridclim.sources.archive import (
+    FETCH_ORDER,
+    archive_rows_between,
+    archives_for_days,
+    first_fetched,
+)
+from gridclim.sources.forecasts import fetched_between, forecast_rows
 from gridclim.sources.landing import read_landed
 from gridclim.sources.quarantine import Quarantine
 from gridclim.sources.store import Store, Transaction
 
 logger = logging.getLogger(__name__)
 
-# The daily forecast runs from this many days before its run day, over this many days from it on.
-FORECAST_PAST_DAYS = 1
-FORECAST_DAYS = 16
-
-
-def observations(payloads: DataFrame, start: date, end: date) -> DataFrame:
-    """One daily row per cell from start to end, as it was first fetched."""
-    rows = archive_rows(payloads, (start, end))
-    return first_per_key(rows, CELL, FETCH_ORDER).drop(*FETCH_ORDER)
-
-
-def current_forecast(payloads: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The forecast of the last run day in a range that has one; per cell the last fetch wins."""
-    fetched = payloads.where(within(utc_day("fetched_at"), first_day, last_day))
-    rows = forecast_rows(fetched).where(
-        f"lead_days >= -{FORECAST_PAST_DAYS} AND lead_days < {FORECAST_DAYS}"
-    )
-    if first_day < last_day:
-        run_day = rows.selectExpr("max(run_date)").first()[0] or last_day
-        rows = rows.where(f"run_date = {date_literal(run_day)}")
-    rows = rows.selectExpr(*FETCH_ORDER, *CELL, *METRICS)
-    return last_per_key(rows, CELL, FETCH_ORDER).drop(*FETCH_ORDER)
-
 
 def run_daily(
     spark: SparkSession, archive_folder: str, forecast_folder: str, store_folder: str, as_of: date
@@ -92,37 +74,43 @@ def catch_up(
     """Leave the store as the daily and Wednesday runs from first to last day would have.
 
     The days are not replayed: each input is read for the whole range and each table written once.
+    Only the payloads that concern these runs are decoded, and quarantined if they are unsound.
     """
     if first_day > last_day:
         raise ValueError(f"the first run day, {first_day}, is after the last, {last_day}")
     store = Store(spark, store_folder)
-    quarantine = Quarantine(store)
     archives = read_landed(spark, ARCHIVE_PAYLOADS, archive_folder)
     forecasts = read_landed(spark, FORECAST_PAYLOADS, forecast_folder)
     days = last_observed_day(first_day), last_observed_day(last_day)
+    observed = archive_rows_between(archives, *days)
 
     def extend_history(change: Transaction) -> tuple[int, int]:
-        fresh = absent_from(
-            observations(archives, *days), change.read_days(DAILY_HISTORY, *days), CELL
-        )
-        n_days = change.append(DAILY_HISTORY, fresh)
+        landed = first_fetched(observed).drop(*FETCH_ORDER)
+        stored = change.read_days(DAILY_HISTORY, *days)
+        n_days = change.append(DAILY_HISTORY, absent_from(landed, stored, CELL))
         return n_days, _append_due_weeks(change, first_day, last_day) if with_weeks else 0
 
     def renew_forecast(change: Transaction) -> int:
         forecast = current_forecast(forecasts, first_day, last_day)
         return change.replace(DAILY_FORECAST, forecast, keep_if_empty=True)
 
+    def set_aside() -> int:
+        quarantine = Quarantine(store)
+        n_archives = quarantine.add_archives(archives_for_days(archives, *days))
+        n_forecasts = quarantine.add_forecasts(fetched_between(forecasts, first_day, last_day))
+        return n_archives + n_forecasts
+
     with store.transaction() as change:
-        (n_added, n_weeks), n_forecast, n_landed, n_unsound = in_parallel(
+        (n_added, n_weeks), n_forecast, n_observed, n_unsound = in_parallel(
             spark,
             lambda: extend_history(change),
             lambda: renew_forecast(change),
-            lambda: archive_rows(archives, days).count(),
-            lambda: quarantine.archives(archives) + quarantine.forecasts(forecasts),
+            observed.count,
+            set_aside,
         )
     report = {
         "history_added": n_added,
-        "history_skipped": n_landed - n_added,
+        "history_skipped": n_observed - n_added,
         "forecast_written": n_forecast,
         "weeks_added": n_weeks,
         "payloads_quarantined": n_unsound,
@@ -131,58 +119,25 @@ def catch_up(
     return report
 
 
+def current_forecast(payloads: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The forecast of the last run day in a range that has one; per cell the last fetch wins."""
+    rows = forecast_rows(fetched_between(payloads, first_day, last_day))
+    rows = rows.where(F.col("lead_days").between(-FORECAST_PAST_DAYS, FORECAST_DAYS - 1))
+    if first_day < last_day:
+        rows = checkpoint(rows)
+        newest_run = rows.agg(F.max("run_date")).first()[0]
+        rows = rows.where(F.col("run_date") == newest_run)
+    return last_per_key(rows.drop("run_date", "lead_days"), CELL, FETCH_ORDER).drop(*FETCH_ORDER)
+
+
 def _append_due_weeks(change: Transaction, first_day: date, last_day: date) -> int:
     """Roll up the week before each Wednesday in a range, where weekly history lacks it."""
     first_run = first_day + timedelta(days=(WEDNESDAY - first_day.weekday()) % 7)
-    last_run = last_day - timedelta(days=(last_day.weekday() - WEDNESDAY) % 7)
-    if first_run > last_run:
+    if first_run > last_day:
         return 0
-    monday = first_run - timedelta(days=WEDNESDAY + 7)
-    sunday = last_run - timedelta(days=WEDNESDAY + 1)
+    monday = last_observed_sunday(first_run) - timedelta(days=6)
+    sunday = last_observed_sunday(last_day)
     weeks = iso_weeks(change.read_days(DAILY_HISTORY, monday, sunday)).drop("n_days")
     years = range(monday.isocalendar().year, sunday.isocalendar().year + 1)
-    return change.append(
-        WEEKLY_HISTORY, absent_from(weeks, change.read(WEEKLY_HISTORY, years), WEEK_KEY)
-    )
-
-
-@dataclass(frozen=True)
-class Repair:
-    """The health of daily history around a repair, and the cells filled, with their payload."""
-
-    before: Health
-    after: Health
-    cells: DataFrame
-
-    def __str__(self) -> str:
-        return f"health check before repair {self.before}; after repair {self.after}"
-
-
-def repair_gaps(
-    spark: SparkSession, archive_folder: str, store_folder: str, start: date, end: date
-) -> Repair:
-    """Fill the cells that stored locations lack from start to end out of landed payloads.
-
-    The cells that are still missing go to the store's repair plan, as runs of days that the next
-    fetch can request.
-    """
-    archives = read_landed(spark, ARCHIVE_PAYLOADS, archive_folder)
-    with Store(spark, store_folder).transaction() as change:
-        history = change.read(DAILY_HISTORY)
-        landed = first_per_key(archive_rows(archives, (start, end)), CELL, FETCH_ORDER)
-        known = landed.join(history.select(*LOCATION).distinct(), LOCATION, "left_semi")
-        missing = absent_from(known, change.read_days(DAILY_HISTORY, start, end), CELL)
-        cells, before = in_parallel(
-            spark,
-            lambda: checkpoint(missing.selectExpr(*CELL, "payload_id", *METRICS)),
-            lambda: check_health(history, start, end),
-        )
-        repaired = history.select(*CELL).union(cells.select(*CELL))
-        n_filled, _ = in_parallel(
-            spark,
-            lambda: change.append(DAILY_HISTORY, cells.drop("payload_id")),
-            lambda: change.replace(REPAIR_PLAN, repair_requests(repaired, start, end)),
-        )
-    repair = Repair(before, Health(before.n_locations, before.n_missing - n_filled), cells)
-    logger.info("%s", repair)
-    return repair
+    stored = change.read(WEEKLY_HISTORY, years)
+    return change.append(WEEKLY_HISTORY, absent_from(weeks, stored, WEEK_KEY))

@@ -1,22 +1,43 @@
-"""Answer tables of lookup requests from a store."""
+"""Answer lookup requests from a store."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from gridclim.operators.lookups import Lookups
 from gridclim.operators.requests import Endpoint
+from gridclim.operators.responses import as_responses
+from gridclim.schema import LOOKUP_REQUESTS
 from gridclim.sources.store import Store
 
 
-def open_lookups(spark: SparkSession, endpoint: Endpoint, store_folder: str, as_of: date) -> Lookups:
+def open_lookups(
+    spark: SparkSession, endpoint: Endpoint, store_folder: str, as_of: date
+) -> Lookups:
     """An endpoint's history and forecast as one commit left them, ready to answer requests."""
     snapshot = Store(spark, store_folder).snapshot()
-    return Lookups(endpoint, snapshot.read(endpoint.history), snapshot.read(endpoint.forecast), as_of)
+    history, forecast = snapshot.read(endpoint.history), snapshot.read(endpoint.forecast)
+    return Lookups(endpoint, history, forecast, as_of)
 
 
 def serve(requests: DataFrame, endpoint: Endpoint, store_folder: str, as_of: date) -> DataFrame:
     """One answer for every request to the endpoint; a bad request gets a status, not an error."""
     return open_lookups(requests.sparkSession, endpoint, store_folder, as_of).answers(requests)
+
+
+def look_up(
+    spark: SparkSession,
+    endpoint: Endpoint,
+    store_folder: str,
+    as_of: date,
+    time_spec: str,
+    latitude: float,
+    longitude: float,
+    metrics: str = "all",
+) -> Row:
+    """Answer a single request with a ``status_code`` and a JSON ``body``."""
+    request = (0, None, endpoint.name, time_spec, float(latitude), float(longitude), metrics)
+    requests = spark.createDataFrame([request], LOOKUP_REQUESTS.schema)
+    return as_responses(serve(requests, endpoint, store_folder, as_of)).drop("request_id").first()

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridclim.functions.dates import date_literal, last_observed_day, monday_of
-from gridclim.functions.metrics import exprs
-from gridclim.operators.changes import absent_from, changed_cells
+from gridclim.frames import absent_from, union_all
+from gridclim.functions.dates import iso_labels, last_observed_sunday, monday_of
+from gridclim.operators.changes import changed_cells
 from gridclim.operators.rollup import iso_weeks, roll_up
 from gridclim.operators.week_keys import newest_per_week
-from gridclim.runtime import checkpoint, in_parallel, union_all
+from gridclim.runtime import checkpoint, in_parallel
 from gridclim.schema import (
     CELL,
     DAILY_FEED,
@@ -20,12 +21,13 @@ from gridclim.schema import (
     LOCATION,
     METRICS,
     PROVIDER_SOURCE,
+    WEEK_COLUMNS,
     WEEK_KEY,
     WEEKLY_FORECAST,
     WEEKLY_HISTORY,
 )
 from gridclim.sources.landing import read_landed
-from gridclim.sources.store import Store
+from gridclim.sources.store import Snapshot, Store
 
 
 def backfill(spark: SparkSession, store_folder: str) -> DataFrame:
@@ -34,7 +36,7 @@ def backfill(spark: SparkSession, store_folder: str) -> DataFrame:
         weeks = roll_up(change.read(DAILY_HISTORY))
         lacking = checkpoint(absent_from(weeks, change.read(WEEKLY_HISTORY), WEEK_KEY))
         change.append(WEEKLY_HISTORY, lacking.drop("n_days"))
-    return lacking
+    return lacking.select(*weeks.columns)
 
 
 def refresh_revised(
@@ -45,67 +47,73 @@ def refresh_revised(
     Days and weeks are committed together, so they never disagree. Returns the new weekly rows with
     their changed cells, all their cells and the stored rows that they replaced counted.
     """
-    newest = last_observed_day(as_of)
-    last_sunday = newest - timedelta(days=newest.isoweekday() % 7)
-    feed = read_landed(spark, DAILY_FEED, feed_folder).where(f"date <= {date_literal(last_sunday)}")
-    monday = f"{monday_of('date')} AS monday"
-    week_ends = feed.selectExpr(monday).selectExpr("explode(array(monday, monday + 6)) AS date")
-
+    feed = read_landed(spark, DAILY_FEED, feed_folder)
+    feed = feed.where(F.col("date") <= last_observed_sunday(as_of))
     with Store(spark, store_folder).transaction() as change:
-        history = change.read_around(DAILY_HISTORY, week_ends)
-        changes = checkpoint(changed_cells(feed, history))
-        touched = history.selectExpr("*", monday).join(
-            changes.selectExpr(monday, *LOCATION), ["monday", *LOCATION], "left_semi"
-        )
-        merged = union_all([changes, absent_from(touched, changes, CELL)])
-        stored = change.read(WEEKLY_HISTORY).groupBy(*WEEK_KEY).agg(*exprs("count(*) AS n_stored"))
-        weeks = checkpoint(
-            iso_weeks(merged, "int(count(action)) AS n_changed")
-            .join(stored, WEEK_KEY, "left")
-            .selectExpr(
-                *WEEK_KEY,
-                "n_changed",
-                "n_days",
-                "int(coalesce(n_stored, 0)) AS n_replaced",
-                *METRICS,
-            )
-        )
-        in_parallel(
-            spark,
-            lambda: change.upsert(DAILY_HISTORY, changes.drop("action"), CELL),
-            lambda: change.upsert(WEEKLY_HISTORY, weeks.selectExpr(*WEEK_KEY, *METRICS), WEEK_KEY),
+        changes = checkpoint(changed_cells(feed, change.read_around(DAILY_HISTORY, feed)))
+
+        def upsert_weeks() -> DataFrame:
+            weeks = checkpoint(_recomputed_weeks(change.before, changes))
+            change.upsert(WEEKLY_HISTORY, weeks.select(*WEEK_KEY, *METRICS), WEEK_KEY)
+            return weeks
+
+        weeks, _ = in_parallel(
+            spark, upsert_weeks, lambda: change.upsert(DAILY_HISTORY, changes.drop("action"), CELL)
         )
     return weeks
 
 
+def _recomputed_weeks(stored: Snapshot, changes: DataFrame) -> DataFrame:
+    """The weeks that hold a changed cell, rolled up from those cells and their stored neighbours."""
+    mondays = changes.select(*LOCATION, monday_of("date").alias("monday")).distinct()
+    week_days = F.array(*(F.date_add("monday", offset) for offset in range(7)))
+    all_cells = mondays.select(*LOCATION, F.explode(week_days).alias("date"))
+    unchanged = checkpoint(absent_from(all_cells, changes, CELL))
+    neighbours = stored.read_around(DAILY_HISTORY, unchanged).join(unchanged, CELL, "left_semi")
+    n_changed = F.count("action").cast("int").alias("n_changed")
+    weeks = iso_weeks(union_all([changes, neighbours]), n_changed)
+
+    years = changes.select(*iso_labels("date")).agg(F.collect_set("year")).first()[0]
+    stored_weeks = stored.read(WEEKLY_HISTORY, years).groupBy(*WEEK_KEY).count()
+    n_replaced = F.zeroifnull("count").cast("int").alias("n_replaced")
+    return weeks.join(stored_weeks, WEEK_KEY, "left").select(
+        *WEEK_COLUMNS, "n_changed", "n_days", n_replaced, *METRICS
+    )
+
+
 def merge_outlook(spark: SparkSession, store_folder: str) -> DataFrame:
     """Put the provider's daily forecast, as weeks, over the weekly forecast; return those weeks."""
     with Store(spark, store_folder).transaction() as change:
-        weeks = roll_up(change.read(DAILY_FORECAST))
-        outlook = checkpoint(weeks.selectExpr(*WEEK_KEY, f"'{PROVIDER_SOURCE}' AS source", *METRICS))
+        weeks = roll_up(change.read(DAILY_FORECAST)).drop("n_days")
+        outlook = checkpoint(weeks.withColumn("source", F.lit(PROVIDER_SOURCE)))
         change.upsert(WEEKLY_FORECAST, outlook, WEEK_KEY)
     return outlook
 
 
 def roll_over(spark: SparkSession, store_folder: str, year: int, week: int) -> int:
     """Move one week's rows from the forecast to history in one commit, and return how many."""
-    is_due = f"year = {year} AND week = {week}"
     with Store(spark, store_folder).transaction() as change:
-        forecast = change.read(WEEKLY_FORECAST, [year])
-        # Sorted, repeated rows get their new idx in the order in which they were written.
-        due = forecast.where(is_due).orderBy("idx").drop("idx", "source")
-        n_moved = change.append(WEEKLY_HISTORY, due)
-        if n_moved:
-            change.replace_years(WEEKLY_FORECAST, [year], forecast.where(f"NOT ({is_due})"))
+        forecast, is_due = change.read(WEEKLY_FORECAST, [year]), F.col("week") == week
+        first_idx = forecast.where(is_due).agg(F.min("idx")).first()[0]
+        if first_idx is None:
+            return 0
+        # Shifting the old numbers keeps repeated rows in the order in which they were written.
+        idx = F.col("idx") - first_idx + (change.last_idx(WEEKLY_HISTORY) + 1)
+        moved = forecast.where(is_due).drop("source").withColumn("idx", idx)
+        n_moved, _ = in_parallel(
+            spark,
+            lambda: change.append(WEEKLY_HISTORY, moved),
+            lambda: change.replace_partitions(WEEKLY_FORECAST, [year], forecast.where(~is_due)),
+        )
     return n_moved
 
 
 def compact_history(spark: SparkSession, store_folder: str) -> DataFrame:
     """Rewrite weekly history with one row per week and location.
 
-    Returns the keys that lost rows, with ``n_dropped``.
+    Returns the rows that it now holds, each with the ``n_dropped`` rows that it stands for.
     """
     with Store(spark, store_folder).transaction() as change:
         kept = checkpoint(newest_per_week(change.read(WEEKLY_HISTORY)))
         change.replace(WEEKLY_HISTORY, kept.drop("n_dropped"))
-    return kept.where("n_dropped > 0").select(*WEEK_KEY, "n_dropped")
+    return kept.select(*WEEK_COLUMNS, "n_dropped", *METRICS)

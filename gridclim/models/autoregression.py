@@ -8,6 +8,8 @@ Analysis (2005), chapters 2 to 4.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -17,28 +19,25 @@ K = len(METRICS)
 
 # The lag cap: three years of weeks at most, and one lag per K * K + K observations beyond 20.
 MAX_LAG = 156
-_SPARE_OBSERVATIONS = 20
-_OBSERVATIONS_PER_LAG = K * K + K
+SPARE_OBSERVATIONS = 20
+OBSERVATIONS_PER_LAG = K * K + K
 # With fewer, one lag leaves too few degrees of freedom for K independent residuals.
 MIN_OBSERVATIONS = 2 * K + 2
 
 # A row is a leading 1 for the constant, then the K differences.
 _WIDTH = K + 1
+# Below these, an eigenvalue of the correlations, or a column's size beside the others, is noise.
 _LEAST_EIGENVALUE = 1e-13
 _LEAST_SCALE = 1e-11
 
 
-class SingularSeries(ValueError):
+class SingularSeriesError(ValueError):
     """The series does not determine a model."""
 
 
 def lag_cap(n_obs: int) -> int:
-    return min(MAX_LAG, max(1, (n_obs - _SPARE_OBSERVATIONS) // _OBSERVATIONS_PER_LAG))
-
-
-def lag_cap_sql(n_obs: str) -> str:
-    affordable = f"({n_obs} - {_SPARE_OBSERVATIONS}) DIV {_OBSERVATIONS_PER_LAG}"
-    return f"int(least({MAX_LAG}, greatest(1, {affordable})))"
+    """The greatest lag order that is tried for a series with this many differences."""
+    return min(MAX_LAG, max(1, (n_obs - SPARE_OBSERVATIONS) // OBSERVATIONS_PER_LAG))
 
 
 def block_moments(values: np.ndarray, first_no: int, n_borrowed: int, n_obs: int) -> np.ndarray:
@@ -51,7 +50,8 @@ def block_moments(values: np.ndarray, first_no: int, n_borrowed: int, n_obs: int
     rows = np.zeros((cap - n_borrowed + len(values), _WIDTH))
     rows[cap - n_borrowed :] = np.column_stack([np.ones(len(values)), values])
     own = rows[cap:]
-    products = [own.T @ rows[cap - lag : len(rows) - lag] for lag in range(cap + 1)]
+    with np.errstate(invalid="ignore", over="ignore"):
+        products = [own.T @ rows[cap - lag : len(rows) - lag] for lag in range(cap + 1)]
     ends = np.zeros((2, cap, _WIDTH))
     from_start = first_no - 1 + n_borrowed + np.arange(len(own))
     for end, place in zip(ends, (from_start, from_start - (n_obs - cap))):
@@ -83,12 +83,12 @@ def _gram(moments: np.ndarray, cap: int, order: int) -> np.ndarray:
 def require_independent(gram: np.ndarray, squares: np.ndarray) -> None:
     """Raise unless the columns behind a Gram matrix, of the given sizes, are independent."""
     if not np.isfinite(gram).all():
-        raise SingularSeries("a value is infinite or too large to square")
+        raise SingularSeriesError("a value is infinite or too large to square")
     scale = np.sqrt(squares)
     if scale.min() <= _LEAST_SCALE * np.median(scale):
-        raise SingularSeries("a metric is constant")
+        raise SingularSeriesError("a metric is constant")
     if np.linalg.eigvalsh(gram / np.outer(scale, scale))[0] < _LEAST_EIGENVALUE:
-        raise SingularSeries("some metrics or their lags are linearly dependent")
+        raise SingularSeriesError("some metrics or their lags are linearly dependent")
 
 
 def fit(moments: np.ndarray, n_obs: int) -> dict:
@@ -125,8 +125,10 @@ def fit(moments: np.ndarray, n_obs: int) -> dict:
     }
 
 
-def _propagate(coefs: np.ndarray, state: np.ndarray, drift: np.ndarray | float, n_steps: int):
-    """Yield the next steps of m models of one order; ``state`` stacks earlier ones, latest first."""
+def _propagate(
+    coefs: np.ndarray, state: np.ndarray, drift: np.ndarray | float, n_steps: int
+) -> Iterator[np.ndarray]:
+    """The next steps of many models of one order; ``state`` stacks earlier ones, latest first."""
     n_models, order = coefs.shape[:2]
     side_by_side = coefs.transpose(0, 2, 1, 3).reshape(n_models, K, order * K)
     for _ in range(n_steps):

@@ -1,32 +1,48 @@
 """Each location's weekly rows as an ordered series, and the training sets made from it.
 
-Weekly keys are not unique, so nothing bounds the length of a series. The longest one is measured
-first. Normally it fits one task, and a single shuffle serves every window and the model fit. If it
-does not, all series are numbered by a range sort and cut into overlapping blocks, so that no task
-sees more than one block of a series. Both ways give the same rows.
+A series is in order of its rows' Mondays, then of writing. Repeated weeks stay, and gaps are not
+filled.
+
+Weekly keys are not unique, so nothing bounds the length of a series, and lengths are counted first.
+A series of ordinary length is handled whole, and a single shuffle serves all its windows. Any
+longer ones are set apart, numbered by a range sort and cut into overlapping blocks, so that no task
+sees more than a block of them. Both ways give the same rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from gridclim.frames import broadcast_if_few, union_all
+from gridclim.functions.columns import div
 from gridclim.functions.dates import monday_of_week
-from gridclim.functions.metrics import IS_COMPLETE, METRIC_VALUES, clean_metrics, exprs, nan_to_null
-from gridclim.models.autoregression import MIN_OBSERVATIONS, lag_cap, lag_cap_sql
+from gridclim.functions.metrics import is_complete, nan_to_null
+from gridclim.models import autoregression
 from gridclim.operators.ordering import number_rows, overlapping_blocks
-from gridclim.operators.winners import last_per_key
+from gridclim.runtime import checkpoint
 from gridclim.schema import LOCATION, METRICS
 
-BLOCK_ROWS = 100_000
+# Almost four centuries of weeks, so only a series with very many repeats is ever split.
+BLOCK_ROWS = 20_000
+
+SERIES_ORDER = ["week_start", "idx"]
+
 
-_ORDER = ["week_start", "idx"]
+def lag_cap_of(n_obs: str) -> Column:
+    """``autoregression.lag_cap`` as a column."""
+    spare = F.col(n_obs) - autoregression.SPARE_OBSERVATIONS
+    affordable = div(spare, autoregression.OBSERVATIONS_PER_LAG)
+    return F.least(F.greatest(affordable, F.lit(1)), F.lit(autoregression.MAX_LAG)).cast("int")
 
 
 @dataclass(frozen=True)
 class Series:
-    """Weekly rows in order of their Monday, then of writing. Repeats stay and gaps are not filled.
+    """Many series that are all handled whole, or all in blocks.
 
     Attributes:
         rows: the keys, ``year``, ``week_start``, ``idx`` and the metrics with NaN as null.
@@ -38,45 +54,17 @@ class Series:
     rows: DataFrame
     keys: list[str]
     longest: int
-    block_rows: int
-
-    @classmethod
-    def of(cls, weekly: DataFrame, block_rows: int | None = None) -> Series:
-        """One series per location of a weekly table."""
-        lengths = weekly.groupBy(*LOCATION).count()
-        longest = lengths.selectExpr("coalesce(max(count), 0)").first()[0]
-        rows = weekly.selectExpr(
-            "xxhash64(latitude, longitude) AS site",
-            *LOCATION,
-            "year",
-            f"{monday_of_week()} AS week_start",
-            "idx",
-            *clean_metrics(),
-        )
-        return cls(rows, ["site", *LOCATION], longest, block_rows or BLOCK_ROWS)
 
     @property
     def is_split(self) -> bool:
-        return self.longest > self.block_rows
-
-    def where(self, condition: str) -> Series:
-        return replace(self, rows=self.rows.where(condition))
-
-    def up_to_each_year(self, first: int, last: int) -> Series:
-        """A series per location and ``origin_year``, with the rows up to that year."""
-        rows = self._together(self.rows.where(f"year <= {last}")).selectExpr(
-            "*", f"explode(sequence(greatest(year, {first}), {last})) AS origin_year"
-        )
-        return replace(self, rows=rows, keys=[*self.keys, "origin_year"])
+        return self.longest > BLOCK_ROWS
 
     def hold_out(self, n_rows: int) -> tuple[Series, DataFrame]:
         """The series without their last rows, and those rows."""
-        numbered = self._numbered(self._together(self.rows), "row_no", "n_rows")
-        earlier, later = (
-            numbered.where(f"row_no {side} n_rows - {n_rows}").drop("row_no", "n_rows")
-            for side in ("<=", ">")
-        )
-        return replace(self, rows=earlier), later
+        numbered = self._numbered(self._together(), "row_no", "n_rows")
+        is_held_out = F.col("row_no") > F.col("n_rows") - n_rows
+        earlier = numbered.where(~is_held_out).drop("row_no", "n_rows")
+        return replace(self, rows=earlier), numbered.where(is_held_out)
 
     def differences(self) -> DataFrame:
         """The steps from row to row in which every metric is known.
@@ -84,32 +72,27 @@ class Series:
         ``obs_no`` numbers a series' ``n_obs`` differences from 1, and ``weeks_apart`` tells how
         far apart the two rows were.
         """
-        return self._numbered(self._steps().where(IS_COMPLETE), "obs_no", "n_obs")
+        return self._numbered(self._steps.dropna(subset=METRICS), "obs_no", "n_obs")
 
     def bases(self) -> DataFrame:
-        """Where forecasts start: the values and Monday of each series' last complete row."""
-        complete = self.rows.where(IS_COMPLETE).selectExpr(
-            *self.keys, "week_start AS base_week", "idx", f"{METRIC_VALUES} AS base"
-        )
-        return last_per_key(complete, self.keys, ["base_week", "idx"]).drop("idx")
+        """Where forecasts start: the values and Monday of each series' last complete row, if any."""
+        start = F.struct(F.col("week_start").alias("base_week"), F.array(*METRICS).alias("base"))
+        latest = F.max_by(start, F.when(is_complete(), F.struct(*SERIES_ORDER)))
+        return self.rows.groupBy(*self.keys).agg(latest.alias("end")).select(*self.keys, "end.*")
 
     def readiness(self) -> DataFrame:
         """Per series: its size, its greatest lag, whether it can be trained, and its base week."""
-        sizes = (
-            self._steps()
-            .groupBy(*self.keys)
-            .agg(
-                *exprs(
-                    "count(*) AS n_rows",
-                    f"count_if({IS_COMPLETE}) AS n_obs",
-                    "max(week_start) FILTER (WHERE was_complete) AS base_week",
-                )
-            )
+        sizes = self._steps.groupBy(*self.keys).agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(is_complete()).alias("n_obs"),
+            F.max("complete_week").alias("base_week"),
         )
-        return sizes.selectExpr(
-            "* EXCEPT (site, base_week)",
-            f"{lag_cap_sql('n_obs')} AS max_lag",
-            f"n_obs >= {MIN_OBSERVATIONS} AS long_enough",
+        return sizes.select(
+            *self.keys,
+            "n_rows",
+            "n_obs",
+            lag_cap_of("n_obs").alias("max_lag"),
+            (F.col("n_obs") >= autoregression.MIN_OBSERVATIONS).alias("long_enough"),
             "base_week",
         )
 
@@ -118,58 +101,103 @@ class Series:
 
         ``max_lag`` is ``depth``, or by default the greatest lag that the series' length allows.
         """
-        deepest = depth or lag_cap(self.longest)
-        vectors = self.differences().selectExpr(
-            *self.keys,
-            "obs_no",
-            f"{depth or lag_cap_sql('n_obs')} AS max_lag",
-            f"{METRIC_VALUES} AS target",
+        max_lag = F.lit(depth) if depth else lag_cap_of("n_obs")
+        vectors = self.differences().select(
+            *self.keys, "obs_no", max_lag.alias("max_lag"), F.array(*METRICS).alias("target")
         )
-        blocks, block_keys = self.in_blocks(vectors, "obs_no", "max_lag")
-        window = _window(block_keys, ["obs_no"], f"ROWS BETWEEN {deepest} PRECEDING AND 1 PRECEDING")
+        blocks, block_keys = self.in_blocks(vectors, "obs_no", F.col("max_lag"))
+        deepest = depth or autoregression.lag_cap(self.longest)
+        before = Window.partitionBy(*block_keys).orderBy("obs_no").rowsBetween(-deepest, -1)
+        lags = F.flatten(F.slice(F.reverse("earlier"), 1, F.col("max_lag")))
         return (
-            blocks.selectExpr("*", f"collect_list(target) {window} AS earlier")
-            .where("obs_no > max_lag AND NOT borrowed")
-            .selectExpr(*vectors.columns, "flatten(slice(reverse(earlier), 1, max_lag)) AS lags")
+            blocks.withColumn("earlier", F.collect_list("target").over(before))
+            .where((F.col("obs_no") > F.col("max_lag")) & ~F.col("borrowed"))
+            .select(*vectors.columns, lags.alias("lags"))
         )
 
-    def in_blocks(self, rows: DataFrame, position: str, overlap: str) -> tuple[DataFrame, list[str]]:
+    def in_blocks(
+        self, rows: DataFrame, position: str, overlap: Column | int
+    ) -> tuple[DataFrame, list[str]]:
         """Numbered rows in groups that fit a task, with ``borrowed`` marked, and the group keys."""
         if self.is_split:
-            blocks = overlapping_blocks(rows, position, self.block_rows, overlap)
-            return blocks, [*self.keys, "block"]
-        return rows.selectExpr("*", "false AS borrowed"), self.keys
-
-    def _together(self, rows: DataFrame) -> DataFrame:
-        return rows if self.is_split else rows.repartition("site")
-
-    def _numbered(self, rows: DataFrame, position: str, size: str) -> DataFrame:
-        if self.is_split:
-            return number_rows(rows, self.keys, _ORDER, position, size)
-        whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-        return rows.selectExpr(
-            "*",
-            f"row_number() {_window(self.keys, _ORDER)} AS {position}",
-            f"count(*) {_window(self.keys, _ORDER, whole)} AS {size}",
-        )
+            return overlapping_blocks(rows, position, BLOCK_ROWS, overlap), [*self.keys, "block"]
+        return rows.withColumn("borrowed", F.lit(False)), self.keys
 
+    @cached_property
     def _steps(self) -> DataFrame:
         """Every row with its metrics less those of the row before; null where either is unknown."""
-        rows = self._together(self.rows)
+        rows = self._numbered(self.rows, "row_no", "n_rows") if self.is_split else self._together()
+        blocks, block_keys = self.in_blocks(rows, "row_no", 1)
+        in_order = Window.partitionBy(*block_keys).orderBy(*SERIES_ORDER)
+        previous = F.lag(F.struct("week_start", *METRICS)).over(in_order)
+        weeks_apart = div(F.datediff("week_start", "previous.week_start"), 7).cast("int")
+        return nan_to_null(
+            blocks.withColumn("previous", previous)
+            .where(~F.col("borrowed"))
+            .select(
+                *self.keys,
+                *SERIES_ORDER,
+                F.when(is_complete(), F.col("week_start")).alias("complete_week"),
+                weeks_apart.alias("weeks_apart"),
+                *((F.col(name) - F.col(f"previous.{name}")).alias(name) for name in METRICS),
+            )
+        )
+
+    def _together(self) -> DataFrame:
+        return self.rows if self.is_split else self.rows.repartition("site")
+
+    def _numbered(self, rows: DataFrame, position: str, size: str) -> DataFrame:
         if self.is_split:
-            rows = self._numbered(rows, "row_no", "n_rows")
-        blocks, block_keys = self.in_blocks(rows, "row_no", "1")
-        window = _window(block_keys, _ORDER)
-        steps = blocks.selectExpr(
-            *self.keys,
-            *_ORDER,
-            "borrowed",
-            f"{IS_COMPLETE} AS was_complete",
-            f"int(datediff(week_start, lag(week_start) {window}) DIV 7) AS weeks_apart",
-            *(f"{nan_to_null(f'{name} - lag({name}) {window}')} AS {name}" for name in METRICS),
+            return number_rows(rows, self.keys, SERIES_ORDER, position, size)
+        in_order = Window.partitionBy(*self.keys).orderBy(*SERIES_ORDER)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return rows.withColumns(
+            {position: F.row_number().over(in_order), size: F.count("*").over(whole)}
         )
-        return steps.where("NOT borrowed").drop("borrowed")
 
 
-def _window(keys: list[str], order: list[str], frame: str = "") -> str:
-    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} {frame})"
+def for_all_series(weekly: DataFrame, operation: Callable[[Series], DataFrame]) -> DataFrame:
+    """The rows that an operation gives on the ordinary series and on any overlong ones."""
+    rows = nan_to_null(weekly).select(
+        F.xxhash64(*LOCATION).alias("site"),
+        *LOCATION,
+        "year",
+        monday_of_week().alias("week_start"),
+        "idx",
+        *METRICS,
+    )
+    lengths, length = weekly.groupBy(*LOCATION).count(), F.col("count")
+    n_overlong, longest, longest_ordinary = lengths.agg(
+        F.count_if(length > BLOCK_ROWS),
+        F.max(length),
+        F.zeroifnull(F.max(F.when(length <= BLOCK_ROWS, length))),
+    ).first()
+
+    keys = ["site", *LOCATION]
+    parts = [Series(rows, keys, longest_ordinary)]
+    if n_overlong:
+        overlong = checkpoint(lengths.where(length > BLOCK_ROWS).select(*LOCATION))
+        overlong = broadcast_if_few(overlong, n_overlong)
+        parts = [
+            Series(rows.join(overlong, LOCATION, "left_anti"), keys, longest_ordinary),
+            Series(rows.join(overlong, LOCATION, "left_semi"), keys, longest),
+        ]
+    return union_all(map(operation, parts)).drop("site")
+
+
+def training_set(weekly: DataFrame) -> DataFrame:
+    """Each location's complete week-to-week differences; see ``Series.differences``."""
+    obs_no = F.col("obs_no").cast("int")
+    differences = for_all_series(weekly, Series.differences)
+    return differences.select(*LOCATION, obs_no, "week_start", "weeks_apart", *METRICS)
+
+
+def training_readiness(weekly: DataFrame) -> DataFrame:
+    """One row per location; see ``Series.readiness``."""
+    return for_all_series(weekly, Series.readiness)
+
+
+def lagged_training_set(weekly: DataFrame, depth: int | None = None) -> DataFrame:
+    """The training set as regression input; see ``Series.lagged``."""
+    lagged = for_all_series(weekly, lambda series: series.lagged(depth))
+    return lagged.withColumn("obs_no", F.col("obs_no").cast("int"))

@@ -1,16 +1,16 @@
 """Zones of similar climate, by k-means over the locations' standardised mean weather.
 
 A bounded set of profiles, chosen by their values, supplies good first centres. Distributed passes
-over all profiles then move the centres until the grouping has settled. Nothing depends on how the
-input is partitioned, so the same rows always give the same zones.
+over all profiles then move the centres until the grouping has settled. Unlike with ``pyspark.ml``,
+nothing depends on how the input is partitioned, so the same rows always give the same zones.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from gridclim.functions.metrics import IS_COMPLETE, METRIC_VALUES, clean_metrics, exprs
 from gridclim.runtime import checkpoint
 from gridclim.schema import LOCATION, METRICS
 
@@ -20,53 +20,42 @@ SEED_PROFILES = 4096
 
 _SEED_PASSES = 100
 # Means of equal values differ in their last bits with the order of summation.
-_ROUNDING_NOISE = 1e-12
+_SUMMATION_NOISE = 1e-12
 _PROFILE_DECIMALS = 9
 
 
 def standardised_profiles(weekly: DataFrame) -> DataFrame:
-    """Per location, the means of its complete rows in standard deviations among locations."""
-    profiles = checkpoint(
-        weekly.selectExpr(*LOCATION, *clean_metrics())
-        .where(IS_COMPLETE)
+    """Per location, a ``profile``: the means of its complete rows as z-scores among locations."""
+    means = checkpoint(
+        weekly.dropna(subset=METRICS)
         .groupBy(*LOCATION)
-        .agg(*exprs("count(*) AS n_rows", *(f"avg({name}) AS {name}" for name in METRICS)))
+        .agg(F.count("*").alias("n_rows"), *(F.avg(name).alias(name) for name in METRICS))
     )
-    spreads = profiles.selectExpr(*(f"array(avg({m}), stddev_pop({m}))" for m in METRICS)).first()
-    scores = (
-        f"round(({name} - {mean!r}D) / {deviation!r}D, {_PROFILE_DECIMALS}) AS {name}"
-        if deviation and deviation > _ROUNDING_NOISE * abs(mean)
-        else f"0D AS {name}"
-        for name, (mean, deviation) in zip(METRICS, spreads)
-    )
-    return profiles.selectExpr(*LOCATION, "n_rows", *scores)
+    centres, deviations = means.agg(
+        F.array(*map(F.avg, METRICS)), F.array(*map(F.stddev_pop, METRICS))
+    ).first()
+
+    def z_score(metric: str, centre: float | None, deviation: float | None) -> Column:
+        if deviation and deviation > _SUMMATION_NOISE * abs(centre):
+            return F.round((F.col(metric) - centre) / deviation, _PROFILE_DECIMALS)
+        return F.lit(0.0)
+
+    profile = F.array(*map(z_score, METRICS, centres, deviations))
+    return means.select(*LOCATION, "n_rows", profile.alias("profile"))
 
 
 def assign_zones(weekly: DataFrame, n_zones: int, seed_profiles: int = SEED_PROFILES) -> DataFrame:
     """Each location's ``zone``, numbered from 1 in the order of the zones' first locations."""
     profiles = standardised_profiles(weekly)
-    seeds = profiles.selectExpr(f"{METRIC_VALUES} AS profile").distinct()
-    seeds = seeds.orderBy(*exprs("xxhash64(profile)")).limit(max(seed_profiles, n_zones)).collect()
+    by_hash = profiles.select("profile").distinct().orderBy(F.xxhash64("profile"))
+    seeds = [row.profile for row in by_hash.take(max(seed_profiles, n_zones))]
     if not seeds:
-        return profiles.selectExpr(*LOCATION, "n_rows", "1 AS zone")
-
-    centres = _first_centres(np.array([seed.profile for seed in seeds]), min(n_zones, len(seeds)))
-    groups = _groups(profiles, centres)
-    while True:
-        means = [group.mean for group in groups]
-        is_full = len(groups) == len(centres)
-        if not is_full:
-            means += [max(group.outlier for group in groups).profile] * (len(centres) - len(groups))
-        regrouped = _groups(profiles, means)
-        before = sum(group.scatter for group in groups)
-        if is_full and sum(group.distances for group in regrouped) >= before * (1 - SETTLED_GAIN):
-            break
-        centres, groups = means, regrouped
+        return profiles.select(*LOCATION, "n_rows", F.lit(1).alias("zone"))
 
-    in_order = ", ".join(str(group.centre) for group in sorted(groups, key=lambda g: g.first))
-    return _with_centre(profiles, centres).selectExpr(
-        *LOCATION, "n_rows", f"int(array_position(array({in_order}), centre)) AS zone"
-    )
+    centres, groups = _settle(profiles, _first_centres(np.array(seeds), min(n_zones, len(seeds))))
+    in_order = [group.centre for group in sorted(groups, key=lambda group: group.first_location)]
+    zone = F.array_position(F.lit(in_order), F.col("centre")).cast("int")
+    return _with_centre(profiles, centres).select(*LOCATION, "n_rows", zone.alias("zone"))
 
 
 def _first_centres(profiles: np.ndarray, n_centres: int) -> list[list[float]]:
@@ -91,26 +80,44 @@ def _first_centres(profiles: np.ndarray, n_centres: int) -> list[list[float]]:
     return centres.tolist()
 
 
+def _settle(profiles: DataFrame, centres: list[list[float]]) -> tuple[list[list[float]], list[Row]]:
+    """Move centres to their groups' means until that hardly helps; return them and the groups.
+
+    A centre that attracts nothing moves to the profile that lies farthest from its own centre.
+    """
+    groups = _groups(profiles, centres)
+    while True:
+        n_idle = len(centres) - len(groups)
+        farthest = max(group.outlier for group in groups).profile
+        means = [group.mean for group in groups] + [farthest] * n_idle
+        regrouped = _groups(profiles, means)
+        before = sum(group.scatter for group in groups)
+        after = sum(group.distances for group in regrouped)
+        if not n_idle and after >= before * (1 - SETTLED_GAIN):
+            return centres, groups
+        centres, groups = means, regrouped
+
+
 def _with_centre(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
     """The profiles with the number of their nearest ``centre`` and the squared ``distance``."""
-    distances = (
-        " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(METRICS, centre))
-        for centre in centres
-    )
-    return profiles.selectExpr("*", f"array({', '.join(distances)}) AS distances").selectExpr(
-        "* EXCEPT (distances)",
-        "array_position(distances, array_min(distances)) AS centre",
-        "array_min(distances) AS distance",
-    )
+
+    def distance_to(centre: Column, number: Column) -> Column:
+        squares = F.zip_with("profile", centre, lambda own, other: (own - other) * (own - other))
+        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+        return F.struct(distance.alias("distance"), number.alias("centre"))
+
+    nearest = F.array_min(F.transform(F.lit(centres), distance_to))
+    return profiles.withColumn("nearest", nearest).select(*profiles.columns, "nearest.*")
 
 
 def _groups(profiles: DataFrame, centres: list[list[float]]) -> list[Row]:
     """One pass over all profiles: a summary for each centre that attracts any."""
-    summaries = exprs(
-        f"array({', '.join(f'avg({name})' for name in METRICS)}) AS mean",
-        f"count(*) * ({' + '.join(f'var_pop({name})' for name in METRICS)}) AS scatter",
-        "sum(distance) AS distances",
-        f"max(struct(distance, {METRIC_VALUES} AS profile)) AS outlier",
-        "min(struct(latitude, longitude)) AS first",
+    scores = [F.get("profile", place) for place in range(len(METRICS))]
+    summaries = (
+        F.array(*map(F.avg, scores)).alias("mean"),
+        (F.count("*") * sum(map(F.var_pop, scores))).alias("scatter"),
+        F.sum("distance").alias("distances"),
+        F.max(F.struct("distance", "profile")).alias("outlier"),
+        F.min(F.struct(*LOCATION)).alias("first_location"),
     )
     return sorted(_with_centre(profiles, centres).groupBy("centre").agg(*summaries).collect())

@@ -2,61 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from gridclim.functions.metrics import exprs, nan_to_null
+from gridclim.frames import union_all
+from gridclim.functions.metrics import nan_to_null
 from gridclim.operators.rollup import fully_observed_weeks
-from gridclim.runtime import union_all
-from gridclim.schema import WEEK_KEY
-
-_SAME_WEEK = "PARTITION BY latitude, longitude, week ORDER BY year"
-_SO_FAR = f"OVER ({_SAME_WEEK} ROWS UNBOUNDED PRECEDING)"
-_EARLIER = f"OVER ({_SAME_WEEK} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+from gridclim.schema import LOCATION, WEEK_COLUMNS, WEEK_KEY
 
 
 def anomalies(daily: DataFrame, weekly: DataFrame, metric: str) -> DataFrame:
     """Each fully observed week of ``daily`` against that week's earlier years in ``weekly``.
 
-    Both sides are first reduced to one row per location, week and year, so the running baseline
-    is a window over years and repeated weeks cannot swell it.
+    ``normal`` is the mean of the ``n_baseline`` earlier values, ``anomaly`` the observed value less
+    the normal, and ``z_score`` the anomaly in sample standard deviations of the baseline.
     """
+    baselines = _with_baselines(_yearly_summaries(daily, weekly, metric))
+    n, total = F.col("n_baseline"), F.col("total")
+    normal = F.col("origin") + F.try_divide(total, n)
+    anomaly = F.col("observed") - normal
+    deviation = F.sqrt((F.col("squares") - total * total / n) / (n - 1))
+    return baselines.where(F.isnotnull("observed")).select(
+        *WEEK_COLUMNS,
+        "observed",
+        "n_baseline",
+        normal.alias("normal"),
+        anomaly.alias("anomaly"),
+        F.when(F.col("varies"), F.try_divide(anomaly, deviation)).alias("z_score"),
+    )
+
+
+def _yearly_summaries(daily: DataFrame, weekly: DataFrame, metric: str) -> DataFrame:
+    """One row per location, week and year, so that repeated weeks cannot swell a window."""
     observed = fully_observed_weeks(daily, [metric]).withColumnRenamed(metric, "observed")
-    stored = weekly.selectExpr(*WEEK_KEY, f"{nan_to_null(metric)} AS value")
-    years = (
-        union_all([observed.where("observed IS NOT NULL"), stored.where("value IS NOT NULL")])
+    stored = nan_to_null(weekly).select(*WEEK_KEY, F.col(metric).alias("stored"))
+    return (
+        union_all([observed.dropna(subset="observed"), stored.dropna(subset="stored")])
         .groupBy(*WEEK_KEY)
         .agg(
-            *exprs(
-                "max(observed) AS observed",
-                "count(value) AS n",
-                "avg(value) AS mean",
-                "var_pop(value) AS variance",
-                "min(value) AS lowest",
-                "max(value) AS highest",
-            )
-        )
-    )
-    # Sums of squares are taken around the first year's mean, which keeps them from cancelling.
-    baselines = (
-        years.selectExpr("*", f"first(mean, true) {_SO_FAR} AS origin")
-        .selectExpr(
-            *WEEK_KEY,
-            "observed",
-            "origin",
-            f"coalesce(sum(n) {_EARLIER}, 0) AS n_baseline",
-            f"sum(n * (mean - origin)) {_EARLIER} AS total",
-            f"sum(n * (variance + (mean - origin) * (mean - origin))) {_EARLIER} AS squares",
-            f"min(lowest) {_EARLIER} < max(highest) {_EARLIER} AS varies",
+            F.max("observed").alias("observed"),
+            F.count("stored").alias("n"),
+            F.avg("stored").alias("mean"),
+            F.var_pop("stored").alias("variance"),
+            F.min("stored").alias("lowest"),
+            F.max("stored").alias("highest"),
         )
-        .where("observed IS NOT NULL")
     )
-    normal = "(origin + try_divide(total, n_baseline))"
-    deviation = "sqrt((squares - total * total / n_baseline) / (n_baseline - 1))"
-    return baselines.selectExpr(
-        *WEEK_KEY,
-        "observed",
-        "n_baseline",
-        f"{normal} AS normal",
-        f"observed - {normal} AS anomaly",
-        f"IF(varies, try_divide(observed - {normal}, {deviation}), NULL) AS z_score",
+
+
+def _with_baselines(years: DataFrame) -> DataFrame:
+    """Each year with the count, sum and sum of squares of all earlier years' values.
+
+    The sums are taken around an ``origin``, the first year's mean, so that they do not cancel.
+    """
+    same_week = Window.partitionBy(*LOCATION, "week").orderBy("year")
+    so_far = same_week.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = same_week.rowsBetween(Window.unboundedPreceding, -1)
+    n, shift = F.col("n"), F.col("mean") - F.col("origin")
+    return years.withColumn("origin", F.first("mean", ignorenulls=True).over(so_far)).withColumns(
+        {
+            "n_baseline": F.zeroifnull(F.sum(n).over(earlier)),
+            "total": F.sum(n * shift).over(earlier),
+            "squares": F.sum(n * (F.col("variance") + shift * shift)).over(earlier),
+            "varies": F.min("lowest").over(earlier) < F.max("highest").over(earlier),
+        }
     )

@@ -2,28 +2,32 @@
 
 The outcome is that of trying the batches one by one in order of arrival. Most of it does not depend
 on order and is plain aggregation. Order only matters among faultless batches that share a cell,
-where a batch is accepted unless an earlier accepted one has taken one of its cells.
+where a batch is accepted unless an earlier accepted one has taken one of its cells. A *claim* is
+one such batch's wish for one cell.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridclim.functions.metrics import clean_metrics, exprs
-from gridclim.runtime import checkpoint, union_all
+from gridclim.frames import union_all
+from gridclim.functions.metrics import nan_to_null
+from gridclim.runtime import checkpoint
 from gridclim.schema import CELL, LOCATION, METRICS
-from gridclim.sources.feed import IS_KEYED
+from gridclim.sources.feed import is_keyed
 
 CLAIMS_PER_TASK = 500_000
 
 _TURN = ["opened_at", "batch_id"]
 
 
-def judge_batches(
+def check_batches(
     feed: DataFrame, history: DataFrame, claims_per_task: int = CLAIMS_PER_TASK
 ) -> DataFrame:
     """One row per batch with its number of different rows and its ``status``.
@@ -33,93 +37,99 @@ def judge_batches(
     accepted batch has a cell), else 'accepted'.
     """
     cells = checkpoint(_cells_of_batches(feed, history))
-    batches = cells.groupBy("batch_id").agg(
-        *exprs(
-            "sum(n_rows) AS n_rows",
-            "unix_micros(min(arrived_at)) AS opened_at",
-            f"""CASE WHEN NOT every({IS_KEYED}) THEN 'no_key'
-                     WHEN max(n_rows) > 1 THEN 'repeat'
-                     WHEN any(is_stored) THEN 'stored'
-                END AS fault""",
-        )
+    fault = (
+        F.when(~F.every(is_keyed()), "no_key")
+        .when(F.max("n_versions") > 1, "repeat")
+        .when(F.some("is_stored"), "stored")
     )
-    claims = cells.join(batches.where("fault IS NULL"), "batch_id").select(*_TURN, *CELL)
-    beaten = _beaten_batches(claims, claims_per_task).selectExpr("*", "'conflict' AS outcome")
-    return batches.join(beaten, "batch_id", "left").selectExpr(
-        "batch_id", "n_rows", "coalesce(fault, outcome, 'accepted') AS status"
+    batches = cells.groupBy("batch_id").agg(
+        F.sum("n_versions").alias("n_rows"),
+        F.min("arrived_at").alias("opened_at"),
+        fault.alias("fault"),
     )
+    claims = cells.join(batches.where(F.isnull("fault")), "batch_id").select(*_TURN, *CELL)
+    beaten = _beaten_batches(claims, claims_per_task).withColumn("outcome", F.lit("conflict"))
+    status = F.coalesce("fault", "outcome", F.lit("accepted")).alias("status")
+    return batches.join(beaten, "batch_id", "left").select("batch_id", "n_rows", status)
 
 
 def _cells_of_batches(feed: DataFrame, history: DataFrame) -> DataFrame:
-    rows = feed.selectExpr("batch_id", "arrived_at", "date", *clean_metrics(LOCATION + METRICS))
+    """Each batch's cells, with their number of different rows and whether history has them."""
+    first_arrival = F.min("arrived_at").alias("arrived_at")
     return (
-        rows.groupBy("batch_id", *CELL, *METRICS)
-        .agg(*exprs("min(arrived_at) AS arrived_at"))
+        nan_to_null(feed, LOCATION + METRICS)
+        .groupBy("batch_id", *CELL, *METRICS)
+        .agg(first_arrival)
         .groupBy("batch_id", *CELL)
-        .agg(*exprs("min(arrived_at) AS arrived_at", "count(*) AS n_rows"))
-        .join(history.selectExpr(*CELL, "true AS is_stored"), CELL, "left")
+        .agg(first_arrival, F.count("*").alias("n_versions"))
+        .join(history.select(*CELL, F.lit(True).alias("is_stored")), CELL, "left")
     )
 
 
 def _beaten_batches(claims: DataFrame, claims_per_task: int) -> DataFrame:
     """The batches that lose a cell to an earlier accepted batch.
 
-    Each pass accepts, all at once, the batches that come first on every cell they still contest,
-    and rejects their rivals. It also walks the oldest claims in order, which gets through a long
-    chain of overlaps a task-load at a time. When the claims left fit one task, the walk ends it.
+    Distributed passes settle batches until the claims still contested fit one task.
     """
     beaten = []
     contested = checkpoint(_contested(claims))
     while (n_claims := contested.count()) > claims_per_task:
-        leaders = (
-            contested.groupBy("batch_id")
-            .agg(*exprs("every(batch_id = first_claimant) AS leads"))
-            .where("leads")
-        )
-        oldest = contested.repartitionByRange(n_claims // claims_per_task + 1, *_TURN, *CELL)
-        walked = _walk(oldest.where("spark_partition_id() = 0"), skip_last=True).where("accepted")
-        accepted = union_all([leaders, walked]).select("batch_id")
-        taken = contested.join(accepted, "batch_id", "left_semi").selectExpr(
-            *CELL, "batch_id AS owner"
-        )
-        decided = checkpoint(
-            contested.join(taken, CELL).selectExpr("batch_id", "batch_id != owner AS lost").distinct()
+        winners = _sure_winners(contested, n_slices=n_claims // claims_per_task + 1)
+        taken = contested.join(winners, "batch_id", "left_semi")
+        owners = taken.select(*CELL, F.col("batch_id").alias("owner"))
+        settled = checkpoint(
+            contested.join(owners, CELL)
+            .select("batch_id", (F.col("batch_id") != F.col("owner")).alias("lost"))
+            .distinct()
         )
-        beaten.append(decided.where("lost"))
-        undecided = contested.join(decided, "batch_id", "left_anti")
-        contested = checkpoint(_contested(undecided.drop("first_claimant")))
-    beaten.append(_walk(contested, skip_last=False).where("NOT accepted"))
+        beaten.append(settled.where("lost"))
+        still_open = contested.join(settled, "batch_id", "left_anti")
+        contested = checkpoint(_contested(still_open.drop("first_claimant")))
+    beaten.append(_try_in_turn(contested, skip_last=False).where(~F.col("accepted")))
     return union_all(rows.select("batch_id") for rows in beaten)
 
 
 def _contested(claims: DataFrame) -> DataFrame:
     """The claims on cells that several batches want, with the cell's ``first_claimant``."""
-    rivalries = (
-        claims.groupBy(*CELL)
-        .agg(*exprs("count(*) AS n", "min(struct(opened_at, batch_id)).batch_id AS first_claimant"))
-        .where("n > 1")
+    cells = claims.groupBy(*CELL).agg(
+        F.count("*").alias("n_claims"),
+        F.min_by("batch_id", F.struct(*_TURN)).alias("first_claimant"),
+    )
+    return claims.join(cells.where(F.col("n_claims") > 1).drop("n_claims"), CELL)
+
+
+def _sure_winners(contested: DataFrame, n_slices: int) -> DataFrame:
+    """Batches that are accepted whatever becomes of the others; there is always one.
+
+    They are those that come first on every cell they contest, and those accepted in the oldest
+    slice of claims. The latter gets through a long chain of overlaps a task-load at a time.
+    """
+    leaders = contested.groupBy("batch_id").agg(
+        F.every(F.col("batch_id") == F.col("first_claimant")).alias("accepted")
     )
-    return claims.join(rivalries.drop("n"), CELL)
+    slices = contested.repartitionByRange(n_slices, *_TURN, *CELL)
+    oldest = _try_in_turn(slices.where(F.spark_partition_id() == 0), skip_last=True)
+    return leaders.unionByName(oldest).where("accepted").select("batch_id")
 
 
-def _walk(claims: DataFrame, *, skip_last: bool) -> DataFrame:
+def _try_in_turn(claims: DataFrame, *, skip_last: bool) -> DataFrame:
     """Try a bounded number of claims batch by batch; ``skip_last`` if the last may be cut off."""
 
-    def try_in_turn(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def outcomes_of(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for chunk in chunks for row in zip(*chunk.to_pydict().values()))
-        taken, verdicts = set(), []
-        for batch_id, own in groupby(rows, key=lambda row: row[0]):
-            cells = {row[1:] for row in own}
-            verdicts.append({"batch_id": batch_id, "accepted": taken.isdisjoint(cells)})
-            if verdicts[-1]["accepted"]:
+        taken, outcomes = set(), []
+        for batch_id, own_rows in groupby(rows, key=itemgetter(0)):
+            cells = {row[1:] for row in own_rows}
+            accepted = taken.isdisjoint(cells)
+            if accepted:
                 taken |= cells
-        verdicts = verdicts[:-1] if skip_last else verdicts
-        if verdicts:
-            yield pa.RecordBatch.from_pylist(verdicts)
+            outcomes.append({"batch_id": batch_id, "accepted": accepted})
+        if certain := outcomes[:-1] if skip_last else outcomes:
+            yield pa.RecordBatch.from_pylist(certain)
 
     return (
         claims.repartition(1)
         .sortWithinPartitions(*_TURN)
-        .selectExpr("batch_id", "unix_date(date) AS day_no", *LOCATION)
-        .mapInArrow(try_in_turn, "batch_id bigint, accepted boolean")
+        .select("batch_id", F.unix_date("date").alias("day_no"), *LOCATION)
+        .mapInArrow(outcomes_of, "batch_id bigint, accepted boolean")
     )

@@ -1,4 +1,4 @@
-"""The search that one task runs for a batch of points, vectorised with numpy.
+"""The nearest-neighbour search that one task runs for a batch of points, vectorised with numpy.
 
 The items are boxes, each with an anchor: its lowest location by latitude, then longitude. A single
 location is a box of no size. Items are numbered in the order of their anchors, so comparing item
@@ -8,13 +8,29 @@ broadcast.
 
 from __future__ import annotations
 
+from typing import TypedDict
+
 import numpy as np
 
+# Bounds a task's memory where little can be pruned, as for points in the middle of a ring.
 _MAX_OPEN_PAIRS = 1 << 18
 
 
-def build_tree(anchors: np.ndarray, boxes: np.ndarray | None = None) -> dict:
-    """Arrange items in a binary tree that halves them along their wider side at each level.
+class BoxTree(TypedDict):
+    """A complete binary tree, in which node ``n`` has the nodes ``2n`` and ``2n + 1`` below it.
+
+    Attributes:
+        latitude, longitude: the anchor of each item.
+        levels: from the root down, arrays of each node's lowest item, south, west, north and east.
+    """
+
+    latitude: np.ndarray
+    longitude: np.ndarray
+    levels: list[tuple[np.ndarray, ...]]
+
+
+def build_tree(anchors: np.ndarray, boxes: np.ndarray | None = None) -> BoxTree:
+    """Arrange items in a tree that halves them along their wider side at each level.
 
     Args:
         anchors: latitude and longitude of each item, shape (n, 2), sorted, with n >= 1.
@@ -23,6 +39,7 @@ def build_tree(anchors: np.ndarray, boxes: np.ndarray | None = None) -> dict:
     boxes = np.hstack([anchors, anchors]) if boxes is None else boxes
     latitude, longitude = np.ascontiguousarray(anchors.T)
     depth = (len(anchors) - 1).bit_length()
+    # Some items are repeated to fill the last level.
     leaves = np.resize(np.arange(len(anchors)), 1 << depth)
     for level in range(depth):
         nodes = leaves.reshape(1 << level, -1)
@@ -39,13 +56,13 @@ def build_tree(anchors: np.ndarray, boxes: np.ndarray | None = None) -> dict:
 
 
 def search(
-    tree: dict, latitude: np.ndarray, longitude: np.ndarray, slack: float = 1.0
+    tree: BoxTree, latitude: np.ndarray, longitude: np.ndarray, slack: float = 1.0
 ) -> tuple[np.ndarray, np.ndarray]:
     """Find each point's nearest anchor, and the boxes that could still hold something nearer.
 
     A branch is given up when even its box is no nearer than the best anchor so far, or with a
-    ``slack`` above 1, not nearer by that factor. Box and anchor distances round alike, so at slack
-    1 the answer is that of comparing with every item in doubles, also for huge coordinates.
+    ``slack`` above 1, not nearer by that factor. Box and anchor distances are computed alike, so at
+    slack 1 the answer is that of comparing with every item in doubles, also for huge coordinates.
 
     Returns:
         The item number for each point, and the open (point, item) pairs with shape (m, 2).

@@ -2,69 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gridclim.functions.metrics import exprs
-from gridclim.operators.range_join import ADD_TOTALS, mean_from_totals, totals_in_spans
+from gridclim.frames import spread
+from gridclim.operators.range_join import mean_from_totals, summed_totals, totals_in_spans
 from gridclim.schema import LOCATION, METRICS
 
-_BOX = ["south", "north", "west", "east"]
-_QUESTION = [*_BOX, "history_start", "history_end"]
+_BOX_AND_RANGE = ["south", "north", "west", "east", "history_start", "history_end"]
 # Squares have sides of 4 ** scale degrees, from 1/256 of a degree to 256 degrees.
 _FINEST_SCALE, _COARSEST_SCALE = -4, 4
 
 
-def _square_of(degrees: str) -> str:
-    return f"floor({degrees} / pow(4, scale))"
+def _square_of(degrees: str) -> Column:
+    return F.floor(F.col(degrees) / F.pow(4.0, "scale"))
 
 
 def locations_in_boxes(boxes: DataFrame, locations: DataFrame) -> DataFrame:
     """Each box with every location in it, edges included, as an equi-join on grid squares.
 
-    A box picks the scale at which about 5 by 5 squares or fewer cover it, and a location is filed
-    once under each scale. So boxes of any size only meet locations in or close to them.
+    A box picks the scale at which 5 by 5 squares or fewer cover it, and a location is filed once
+    under each scale. So boxes of any size only meet locations in or close to them.
     """
-    longest_side = "greatest(north - south, east - west)"
-    scale = f"least(greatest(floor(log(4, {longest_side})), {_FINEST_SCALE}), {_COARSEST_SCALE})"
+    finest, coarsest = F.lit(_FINEST_SCALE), F.lit(_COARSEST_SCALE)
+    longest_side = F.greatest(F.col("north") - F.col("south"), F.col("east") - F.col("west"))
+    scale = F.least(F.greatest(F.floor(F.log(4.0, longest_side)).cast("int"), finest), coarsest)
     covered = (
-        boxes.selectExpr("*", f"int({scale}) AS scale")
-        .selectExpr("*", f"explode(sequence({_square_of('south')}, {_square_of('north')})) AS y")
-        .selectExpr("*", f"explode(sequence({_square_of('west')}, {_square_of('east')})) AS x")
+        spread(boxes)
+        .withColumn("scale", scale)
+        .withColumn("y", F.explode(F.sequence(_square_of("south"), _square_of("north"))))
+        .withColumn("x", F.explode(F.sequence(_square_of("west"), _square_of("east"))))
+    )
+    filed = locations.withColumn("scale", F.explode(F.sequence(finest, coarsest))).withColumns(
+        {"y": _square_of("latitude"), "x": _square_of("longitude")}
     )
-    filed = locations.selectExpr(
-        *LOCATION, f"explode(sequence({_FINEST_SCALE}, {_COARSEST_SCALE})) AS scale"
-    ).selectExpr("*", f"{_square_of('latitude')} AS y", f"{_square_of('longitude')} AS x")
     return (
         covered.join(filed, ["scale", "y", "x"])
-        .where("latitude BETWEEN south AND north AND longitude BETWEEN west AND east")
+        .where(F.col("latitude").between(F.col("south"), F.col("north")))
+        .where(F.col("longitude").between(F.col("west"), F.col("east")))
         .drop("scale", "y", "x")
     )
 
 
 def summarise_boxes(configs: DataFrame, daily: DataFrame) -> DataFrame:
-    """Per resolved fetch config: the rows, locations and metric means in its box and range.
+    """Per usable fetch config: the rows, locations and listed metrics' means in its box and range.
 
     Configs that share a box and a range are worked out once.
     """
-    questions = configs.select(*_QUESTION).distinct()
-    spans = locations_in_boxes(questions, daily.select(*LOCATION).distinct()).selectExpr(
-        "*", "unix_date(history_start) AS first", "unix_date(history_end) AS last"
+    boxes = configs.select(*_BOX_AND_RANGE).distinct()
+    spans = locations_in_boxes(boxes, daily.select(*LOCATION).distinct()).withColumns(
+        {"first": F.unix_date("history_start"), "last": F.unix_date("history_end")}
     )
-    days = daily.selectExpr(*LOCATION, "unix_date(date) AS period", *METRICS)
+    days = daily.select(*LOCATION, F.unix_date("date").alias("period"), *METRICS)
+    sums = summed_totals()
     totals = (
-        totals_in_spans(spans, days, LOCATION)
-        .where("n_rows > 0")
-        .groupBy(*_QUESTION, *LOCATION)
-        .agg(*exprs(*ADD_TOTALS))
-        .groupBy(*_QUESTION)
-        .agg(*exprs("count(*) AS n_locations", *ADD_TOTALS))
+        totals_in_spans(spans, days)
+        .where(F.col("n_rows") > 0)
+        .groupBy(*_BOX_AND_RANGE, *LOCATION)
+        .agg(*sums)
+        .groupBy(*_BOX_AND_RANGE)
+        .agg(F.count("*").alias("n_locations"), *sums)
+    )
+    means = (
+        F.when(F.array_contains("metrics", metric), mean_from_totals(metric)).alias(metric)
+        for metric in METRICS
     )
-    return configs.join(totals, _QUESTION, "left").selectExpr(
+    return configs.join(totals, _BOX_AND_RANGE, "left").select(
         "config_id",
-        "coalesce(n_rows, 0) AS n_rows",
-        "coalesce(n_locations, 0) AS n_locations",
-        *(
-            f"IF(array_contains(metrics, '{metric}'), {mean_from_totals(metric)}, NULL) AS {metric}"
-            for metric in METRICS
-        ),
+        F.zeroifnull("n_rows").alias("n_rows"),
+        F.zeroifnull("n_locations").alias("n_locations"),
+        *means,
     )

@@ -1,17 +1,16 @@
-"""What tables hold: their locations, time spans, metrics and value ranges.
-
-Functions over several tables take them by name and label their rows with ``table_name``.
-"""
+"""What tables hold: their locations, periods, metrics and value ranges."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gridclim.functions.dates import week_number, week_text
-from gridclim.functions.metrics import clean_metrics, exprs, nan_to_null
-from gridclim.runtime import union_all
+from gridclim.frames import union_all
+from gridclim.functions.dates import monday_of_week
+from gridclim.functions.metrics import nan_to_null
 from gridclim.schema import LOCATION
 
 # Every other column of a stored table is a metric.
@@ -23,10 +22,14 @@ def for_each_table(
 ) -> DataFrame:
     """The rows of one report on each table, behind a ``table_name`` column."""
     return union_all(
-        report(rows).selectExpr(f"'{name}' AS table_name", "*") for name, rows in tables.items()
+        report(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
     )
 
 
+def is_daily(table: DataFrame) -> bool:
+    return "date" in table.columns
+
+
 def metrics_of(table: DataFrame) -> list[str]:
     return [name for name in table.columns if name not in _NOT_METRICS]
 
@@ -35,37 +38,72 @@ def project_metrics(table: DataFrame, asked: Iterable[str]) -> DataFrame:
     """The key columns and the asked metrics in the order asked; unknown names are passed over."""
     offered = metrics_of(table)
     keys = [name for name in table.columns if name not in offered and name != "idx"]
-    return table.selectExpr(*keys, *clean_metrics(m for m in dict.fromkeys(asked) if m in offered))
+    metrics = [name for name in dict.fromkeys(asked) if name in offered]
+    return nan_to_null(table.select(*keys, *metrics), metrics)
+
+
+def at_location(table: DataFrame, latitude: float, longitude: float) -> DataFrame:
+    """The rows of exactly one stored location."""
+    return table.where((F.col("latitude") == latitude) & (F.col("longitude") == longitude))
 
 
 def locations(table: DataFrame) -> DataFrame:
     """The stored locations with their number of rows."""
-    return table.groupBy(*LOCATION).agg(*exprs("count(*) AS n_rows"))
+    return table.groupBy(*LOCATION).agg(F.count("*").alias("n_rows"))
+
+
+def periods(table: DataFrame) -> DataFrame:
+    """The stored dates as YYYY-MM-DD, or weeks as YYYY-WW, with their number of rows."""
+    if is_daily(table):
+        keys, text = ["date"], F.col("date").cast("string")
+    else:
+        keys, text = ["year", "week"], F.format_string("%04d-%02d", "year", "week")
+    counted = table.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    return counted.select(text.alias("period"), "n_rows")
 
 
 def timespan(table: DataFrame) -> DataFrame:
-    """The first and last date or week as text, and how many different ones are stored."""
-    is_daily = "date" in table.columns
-    as_text = "string({})".format if is_daily else week_text
-    periods = table.selectExpr(f"{'date' if is_daily else week_number()} AS period").distinct()
-    return periods.selectExpr(
-        f"{as_text('min(period)')} AS span_start",
-        f"{as_text('max(period)')} AS span_end",
-        "count(*) AS n_periods",
+    """The first and last of the ``periods``, and how many there are."""
+    return periods(table).agg(
+        F.min("period").alias("span_start"),
+        F.max("period").alias("span_end"),
+        F.count("*").alias("n_periods"),
     )
 
 
-def metric_inventory(table: DataFrame) -> DataFrame:
-    """Per metric: how many values are null, NaN or usable, and their range. One pass, one row."""
-    summaries = (
-        f"""struct(
-            '{metric}' AS metric,
-            {number} AS metric_no,
-            count(*) - count({metric}) AS n_null,
-            count({metric}) - count({nan_to_null(metric)}) AS n_nan,
-            count({nan_to_null(metric)}) AS n_values,
-            min({nan_to_null(metric)}) AS min_value,
-            max({nan_to_null(metric)}) AS max_value)"""
-        for number, metric in enumerate(metrics_of(table), start=1)
+def freshness(table: DataFrame, due: date) -> DataFrame:
+    """How many locations' rows end before the day that the table is ``due`` to cover.
+
+    A weekly row covers the days up to its Sunday. An empty table is not ``fresh``.
+    """
+    covers_up_to = F.col("date") if is_daily(table) else F.date_add(monday_of_week(), 6)
+    ends = table.groupBy(*LOCATION).agg(F.max(covers_up_to).alias("end"))
+    return ends.agg(
+        F.lit(due).alias("due"),
+        F.min("end").alias("earliest_end"),
+        F.max("end").alias("latest_end"),
+        F.count("*").alias("n_locations"),
+        F.count_if(F.col("end") < due).alias("n_behind"),
+        (F.min("end") >= due).eqNullSafe(True).alias("fresh"),
     )
-    return table.selectExpr(f"array({', '.join(summaries)}) AS all").selectExpr("inline(all)")
+
+
+def metric_inventory(table: DataFrame) -> DataFrame:
+    """Per metric: how many values are null, NaN or usable, and their range. It takes one pass."""
+    n_rows, null = F.count("*"), F.lit(None)
+
+    def summary(number: int, metric: str) -> Column:
+        value = F.nanvl(metric, null)
+        n_filled, n_values = F.count(metric), F.count(value)
+        return F.struct(
+            F.lit(metric).alias("metric"),
+            F.lit(number).alias("metric_no"),
+            (n_rows - n_filled).alias("n_null"),
+            (n_filled - n_values).alias("n_nan"),
+            n_values.alias("n_values"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+        )
+
+    summaries = [summary(*numbered) for numbered in enumerate(metrics_of(table), start=1)]
+    return table.agg(F.array(*summaries).alias("metrics")).select(F.inline("metrics"))

@@ -3,37 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridclim.functions.metrics import METRIC_STRUCT, clean_metrics
-from gridclim.operators.winners import first_per_key, last_per_key
-from gridclim.runtime import union_all
+from gridclim.frames import absent_from, first_per_key, last_per_key, union_all
+from gridclim.functions.metrics import nan_to_null
 from gridclim.schema import CELL, METRICS
 from gridclim.sources.feed import ARRIVAL_ORDER, keyed_readings, unkeyed_readings
 
 
-def absent_from(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose key is not stored."""
-    return rows.join(stored.select(*keys), keys, "left_anti")
-
-
 def _stored_values(history: DataFrame) -> DataFrame:
-    return history.selectExpr(*CELL, f"struct({', '.join(clean_metrics())}) AS stored")
+    """Each cell's metrics in one struct, where nulls compare as equal."""
+    return nan_to_null(history).select(*CELL, F.struct(*METRICS).alias("stored"))
 
 
 def new_cells(feed: DataFrame, history: DataFrame) -> DataFrame:
     """The earliest reading of each cell that history lacks."""
-    readings = keyed_readings(feed).drop("batch_id")
-    earliest = first_per_key(readings, CELL, ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
-    return absent_from(earliest, history, CELL)
+    earliest = first_per_key(keyed_readings(feed).drop("batch_id"), CELL, ARRIVAL_ORDER)
+    return absent_from(earliest.drop(*ARRIVAL_ORDER), history, CELL)
 
 
 def changed_cells(feed: DataFrame, history: DataFrame) -> DataFrame:
     """The latest reading of each cell where it is news: ``action`` 'inserted' or 'updated'."""
     latest = last_per_key(keyed_readings(feed).drop("batch_id"), CELL, ARRIVAL_ORDER)
+    action = F.when(F.isnull("stored"), "inserted").otherwise("updated")
     return (
         latest.join(_stored_values(history), CELL, "left")
-        .where(f"NOT stored <=> {METRIC_STRUCT}")
-        .selectExpr(*CELL, "IF(stored IS NULL, 'inserted', 'updated') AS action", *METRICS)
+        .where(~F.col("stored").eqNullSafe(F.struct(*METRICS)))
+        .select(*CELL, action.alias("action"), *METRICS)
     )
 
 
@@ -43,26 +39,27 @@ def key_violations(feed: DataFrame, history: DataFrame) -> DataFrame:
     ``problem`` is 'no_key', 'stored' (history has the cell) or 'repeat' (an earlier reading has
     it). ``differs`` tells whether the values differ from those that hold the cell.
     """
-    readings = keyed_readings(feed).distinct()
-    values = readings.selectExpr(*CELL, *ARRIVAL_ORDER, f"{METRIC_STRUCT} AS earliest")
+    readings = keyed_readings(feed).withColumn("sent", F.struct(*METRICS)).drop(*METRICS)
+    # A cell is held by its stored row or else by its earliest reading, whose id is then noted.
     holders = (
-        first_per_key(values, CELL, ARRIVAL_ORDER)
+        first_per_key(readings.drop("batch_id"), CELL, ARRIVAL_ORDER)
         .join(_stored_values(history), CELL, "left")
-        .selectExpr(
+        .select(
             *CELL,
-            "IF(stored IS NULL, reading_id, NULL) AS holder_id",
-            "coalesce(stored, earliest) AS held",
+            F.when(F.isnull("stored"), F.col("reading_id")).alias("holder_id"),
+            F.coalesce("stored", "sent").alias("held"),
         )
     )
     clashes = (
         readings.join(holders, CELL)
-        .where("NOT reading_id <=> holder_id")
-        .selectExpr(
+        .where(~F.col("reading_id").eqNullSafe(F.col("holder_id")))
+        .select(
             "reading_id",
             "batch_id",
-            "IF(holder_id IS NULL, 'stored', 'repeat') AS problem",
-            f"held != {METRIC_STRUCT} AS differs",
+            F.when(F.isnull("holder_id"), "stored").otherwise("repeat").alias("problem"),
+            (F.col("sent") != F.col("held")).alias("differs"),
         )
     )
-    unkeyed = unkeyed_readings(feed).selectExpr("reading_id", "batch_id", "'no_key' AS problem")
-    return union_all([clashes, unkeyed.distinct()])
+    no_key = F.lit("no_key").alias("problem")
+    unkeyed = unkeyed_readings(feed).select("reading_id", "batch_id", no_key)
+    return union_all([clashes, unkeyed]).distinct()

@@ -1,8 +1,8 @@
 """Health checks: which days and weeks a table should hold and does not.
 
-Gaps are read off neighbouring stored rows, so the work follows what is stored and never the
-product of locations and dates. A location has one row per date, which bounds every window here by
-the calendar.
+Gaps are read off neighbouring runs of stored days, so the work follows what is stored and never the
+product of locations and dates. Dates are folded into bit masks before the shuffle, and every window
+holds at most one row per date, which bounds it by the calendar.
 """
 
 from __future__ import annotations
@@ -10,18 +10,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from gridclim.functions.dates import date_literal, monday_of_week, within
-from gridclim.functions.metrics import exprs
+from gridclim.frames import spread
+from gridclim.functions.columns import div
+from gridclim.functions.dates import monday_of_week
+from gridclim.functions.day_bits import bit_of, runs_in, word_of
 from gridclim.schema import LOCATION
 
-_BY_DATE = "OVER (PARTITION BY latitude, longitude ORDER BY date)"
-
 
 @dataclass(frozen=True)
 class Health:
-    """The verdict on a whole daily table."""
+    """The outcome of the health check for a whole daily table."""
 
     n_locations: int
     n_missing: int
@@ -31,85 +32,102 @@ class Health:
         return self.n_missing == 0
 
     def __str__(self) -> str:
-        verdict = "passed" if self.passed else "failed"
-        return f"{verdict}: {self.n_missing} cells missing at {self.n_locations} locations"
+        outcome = "passed" if self.passed else "failed"
+        return f"{outcome}: {self.n_missing} cells missing at {self.n_locations} locations"
+
+
+def _n_days(start: date, end: date) -> int:
+    if start > end:
+        raise ValueError(f"the range starts on {start}, after its end on {end}")
+    return (end - start).days + 1
 
 
 def check_health(daily: DataFrame, start: date, end: date) -> Health:
     """Count the cells missing from start to end without listing them."""
+    n_days = _n_days(start, end)
     n_locations, n_present = (
         daily.groupBy(*LOCATION)
-        .agg(*exprs(f"count_if({within('date', start, end)}) AS n_present"))
-        .selectExpr("count(*)", "coalesce(sum(n_present), 0)")
+        .agg(F.count_if(F.col("date").between(start, end)).alias("n_present"))
+        .agg(F.count("*"), F.zeroifnull(F.sum("n_present")))
         .first()
     )
-    return Health(n_locations, n_locations * _n_days(start, end) - n_present)
-
+    return Health(n_locations, n_locations * n_days - n_present)
 
-def _n_days(start: date, end: date) -> int:
-    if start > end:
-        raise ValueError(f"the range starts on {start}, after its end on {end}")
-    return (end - start).days + 1
 
+def _stored_runs(daily: DataFrame, start: date, end: date) -> DataFrame:
+    """Each location's runs of stored days, numbered from ``start``, beside the run before.
 
-def _dates_with_previous(daily: DataFrame, start: date, end: date) -> DataFrame:
-    """Stored dates beside the one before. Dates out of range are null but keep their location."""
-    dates = daily.selectExpr(*LOCATION, f"IF({within('date', start, end)}, date, NULL) AS date")
-    return dates.selectExpr(
-        "*", f"lag(date) {_BY_DATE} AS previous", f"lead(false, 1, true) {_BY_DATE} AS is_last"
+    Runs may touch. A location with rows outside the range also has a run of nulls, so that one
+    without any row inside it is not lost.
+    """
+    day_no = F.when(F.col("date").between(start, end), F.datediff("date", F.lit(start)))
+    in_order = Window.partitionBy(*LOCATION).orderBy("first_no")
+    return (
+        daily.groupBy(*LOCATION, word_of(day_no).alias("word"))
+        .agg(F.bit_or(bit_of(day_no)).alias("days"))
+        .select(*LOCATION, F.inline_outer(runs_in(F.col("days"), F.col("word"))))
+        .withColumns(
+            {
+                "previous_no": F.lag("last_no").over(in_order),
+                "is_last": F.lead(F.lit(False), default=True).over(in_order),
+            }
+        )
     )
 
 
 def missing_runs(daily: DataFrame, start: date, end: date) -> DataFrame:
     """Per stored location, each unbroken run of days from start to end that it lacks."""
-    first, last = date_literal(start), date_literal(end)
-    return (
-        _dates_with_previous(daily, start, end)
-        .selectExpr(
-            *LOCATION,
-            f"""stack(2,
-                coalesce(date_add(previous, 1), {first}), date_sub(date, 1),
-                coalesce(date_add(date, 1), {first}), IF(is_last, {last}, NULL)
-            ) AS (start_date, end_date)""",
+
+    def days_between(before_no: str, after_no: Column) -> Column:
+        first_no = F.zeroifnull(F.col(before_no) + 1)
+        return F.struct(
+            F.date_add(F.lit(start), first_no).alias("start_date"),
+            F.date_add(F.lit(start), after_no - 1).alias("end_date"),
         )
-        .where("start_date <= end_date")
+
+    before_run = days_between("previous_no", F.col("first_no"))
+    after_last_run = days_between("last_no", F.when(F.col("is_last"), _n_days(start, end)))
+    return (
+        _stored_runs(daily, start, end)
+        .select(*LOCATION, F.inline(F.array(before_run, after_last_run)))
+        .where(F.col("start_date") <= F.col("end_date"))
     )
 
 
 def cut_at_new_year(runs: DataFrame) -> DataFrame:
-    """Runs from ``start_date`` to ``end_date`` as one piece per calendar ``year``."""
-    pieces = runs.selectExpr("*", "explode(sequence(year(start_date), year(end_date))) AS year")
-    return pieces.selectExpr(
-        "* EXCEPT (start_date, end_date)",
-        "greatest(start_date, make_date(year, 1, 1)) AS start_date",
-        "least(end_date, make_date(year, 12, 31)) AS end_date",
-    ).selectExpr("*", "datediff(end_date, start_date) + 1 AS n_days")
+    """Runs from ``start_date`` to ``end_date`` as one piece of ``n_days`` per calendar ``year``."""
+    years = F.sequence(F.year("start_date"), F.year("end_date"))
+    clipped = {
+        "start_date": F.greatest("start_date", F.make_date("year", F.lit(1), F.lit(1))),
+        "end_date": F.least("end_date", F.make_date("year", F.lit(12), F.lit(31))),
+    }
+    pieces = runs.withColumn("year", F.explode(years)).withColumns(clipped)
+    return pieces.withColumn("n_days", F.datediff("end_date", "start_date") + 1)
 
 
 def cells_of(runs: DataFrame) -> DataFrame:
     """One row per day of each run."""
-    return runs.selectExpr(
-        "explode(sequence(unix_date(start_date), unix_date(end_date))) AS day_no", *LOCATION
-    ).selectExpr("date_from_unix_date(day_no) AS date", *LOCATION)
+    day_nos = F.sequence(F.unix_date("start_date"), F.unix_date("end_date"))
+    days = spread(runs).withColumn("day_no", F.explode(day_nos))
+    return days.select(F.date_from_unix_date("day_no").alias("date"), *LOCATION)
 
 
 def health_by_location(daily: DataFrame, start: date, end: date) -> DataFrame:
     """Per stored location: days present and missing, gaps between its own rows, pass or fail."""
-    n_days = _n_days(start, end)
-    gap = "datediff(date, previous) - 1"
+    n_present = F.zeroifnull(F.sum(F.col("last_no") - F.col("first_no") + 1)).cast("int")
+    n_missing = _n_days(start, end) - n_present
+    inner_gap = F.zeroifnull(F.col("first_no") - F.col("previous_no") - 1)
     return (
-        _dates_with_previous(daily, start, end)
+        _stored_runs(daily, start, end)
         .groupBy(*LOCATION)
         .agg(
-            *exprs(
-                "int(count(date)) AS n_present",
-                "min(date) AS first_date",
-                "max(date) AS last_date",
-                f"int({n_days} - count(date)) AS n_missing",
-                f"int(coalesce(sum({gap}), 0)) AS n_inner_missing",
-                f"coalesce(max({gap}), 0) AS longest_inner_gap",
-                f"count(date) = {n_days} AS passed",
-            )
+            n_present.alias("n_present"),
+            F.date_add(F.lit(start), F.min("first_no")).alias("first_date"),
+            F.date_add(F.lit(start), F.max("last_no")).alias("last_date"),
+            n_missing.alias("n_missing"),
+            F.sum(inner_gap).cast("int").alias("n_inner_missing"),
+            F.max(inner_gap).alias("longest_inner_gap"),
+            (n_missing == 0).alias("passed"),
         )
     )
 
@@ -119,36 +137,32 @@ def coverage_by_date(daily: DataFrame, start: date, end: date) -> DataFrame:
 
     ``range_covered`` tells whether every day of the range is stored somewhere.
     """
-    expected = daily.sparkSession.range(0, _n_days(start, end), numPartitions=1).selectExpr(
-        f"date_add({date_literal(start)}, int(id)) AS date", "0L AS n"
+    expected = daily.sparkSession.range(0, _n_days(start, end), numPartitions=1).select(
+        F.date_add(F.lit(start), F.col("id").cast("int")).alias("date"), F.lit(0).alias("n")
     )
-    stored = daily.where(within("date", start, end)).selectExpr("date", "1L AS n")
-    n_stored_locations = daily.select(*LOCATION).distinct().selectExpr("count(*)").scalar()
-    # The window holds one row per day of the range, however large the table is.
-    return (
-        expected.union(stored)
-        .groupBy("date")
-        .agg(*exprs("sum(n) AS n_locations"))
-        .withColumn("n_all", n_stored_locations)
-        .selectExpr(
-            "date",
-            "n_locations",
-            "n_all - n_locations AS n_absent",
-            "min(n_locations) OVER () > 0 AS range_covered",
-        )
+    stored = daily.where(F.col("date").between(start, end)).select("date", F.lit(1).alias("n"))
+    days = expected.unionByName(stored).groupBy("date").agg(F.sum("n").alias("n_locations"))
+    n_all_locations = daily.select(*LOCATION).distinct().agg(F.count("*")).scalar()
+    return days.withColumns(
+        {
+            "n_absent": n_all_locations - F.col("n_locations"),
+            "range_covered": days.agg(F.min("n_locations") > 0).scalar(),
+        }
     )
 
 
 def missing_weeks(weekly: DataFrame) -> DataFrame:
     """The runs of Mondays that a location lacks between its first and its last stored week."""
-    mondays = weekly.selectExpr(*LOCATION, f"{monday_of_week()} AS date").distinct()
+    previous = F.lag("monday").over(Window.partitionBy(*LOCATION).orderBy("monday"))
     return (
-        mondays.selectExpr("*", f"lag(date) {_BY_DATE} AS previous")
-        .where("datediff(date, previous) > 7")
-        .selectExpr(
+        weekly.select(*LOCATION, monday_of_week().alias("monday"))
+        .distinct()
+        .withColumn("previous", previous)
+        .select(
             *LOCATION,
-            "date_add(previous, 7) AS first_missing",
-            "date_sub(date, 7) AS last_missing",
-            "int(datediff(date, previous) DIV 7 - 1) AS n_weeks",
+            F.date_add("previous", 7).alias("first_missing"),
+            F.date_sub("monday", 7).alias("last_missing"),
+            (div(F.datediff("monday", "previous"), 7) - 1).cast("int").alias("n_weeks"),
         )
+        .where(F.col("n_weeks") > 0)
     )

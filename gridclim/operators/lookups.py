@@ -1,56 +1,47 @@
 """Answer whole tables of lookup requests from history and forecast.
 
 Periods up to the cutoff come from history and later ones from the forecast, each at that table's
-own location nearest to the requested point.
+own location nearest to the requested point. A request is first turned into *spans*: runs of periods
+at one stored location that lie on one side of the cutoff.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gridclim.functions.geo import is_placed
-from gridclim.functions.metrics import clean_metrics, exprs
+from gridclim.frames import fits_broadcast, union_all
+from gridclim.functions.dates import last_observed_day
+from gridclim.functions.metrics import mask_has, nan_to_null
 from gridclim.operators.nearest import index_locations
 from gridclim.operators.range_join import (
-    ADD_TOTALS,
     mean_from_totals,
     rows_in_spans,
+    summed_totals,
     totals_in_spans,
 )
-from gridclim.operators.requests import Endpoint, if_asked, parse_requests
-from gridclim.runtime import in_parallel
+from gridclim.operators.requests import Endpoint, bad_request_ids, form_of_request, valid_requests
+from gridclim.runtime import checkpoint, in_parallel
 from gridclim.schema import LOCATION, METRICS
 
-_TIER = "IF(is_forecast, 'forecast', 'history') AS tier"
-_SERIES = ["is_forecast", *LOCATION]
-_STATUS = """
-    CASE WHEN NOT is_valid THEN 'bad_request'
-         WHEN n_rows IS NULL THEN 'none'
-         WHEN n_rows = 1 THEN 'row'
-         WHEN is_single THEN 'ambiguous'
-         ELSE 'means'
-    END"""
-_IDLE_PERIODS = 1 << 20
-
 
 class Lookups:
     """The history and forecast of one endpoint, indexed once for any number of request tables."""
 
     def __init__(self, endpoint: Endpoint, history: DataFrame, forecast: DataFrame, as_of: date):
         self.endpoint = endpoint
-        self.cutoff = endpoint.cutoff(as_of)
-        period = endpoint.stored_period
-        columns = [*LOCATION, f"{period} AS period", *clean_metrics()]
-        past = history.where(f"{period} <= {self.cutoff}")
-        future = forecast.where(f"{period} > {self.cutoff}")
-        self._rows = past.selectExpr("false AS is_forecast", *columns).union(
-            future.selectExpr("true AS is_forecast", *columns)
-        )
+        self.cutoff = endpoint.period_of(last_observed_day(as_of))
+        is_past = endpoint.is_up_to(last_observed_day(as_of))
+        columns = [*LOCATION, endpoint.stored_period().alias("period"), *METRICS]
+        timeline = union_all([history.where(is_past), forecast.where(~is_past)])
+        self._rows = nan_to_null(timeline.select(*columns))
         self._history_index, self._forecast_index = in_parallel(
-            history.sparkSession, *(partial(index_locations, table) for table in (history, forecast))
+            history.sparkSession,
+            lambda: index_locations(history),
+            lambda: index_locations(forecast),
         )
 
     def answers(self, requests: DataFrame) -> DataFrame:
@@ -59,100 +50,109 @@ class Lookups:
         ``status`` is 'row', 'means', 'none', 'bad_request' (unusable point or time text), or
         'ambiguous' (one period was asked for, but it is stored more than once).
         """
-        # A bad request probes no location at an arbitrary period. So it needs no second pass over
-        # the requests, and many bad requests do not meet under one join key.
-        is_valid = f"form != 'invalid' AND {is_placed()}"
-        checked = parse_requests(requests, self.endpoint).selectExpr(
-            "request_id",
-            "asked",
-            f"{is_valid} AS is_valid",
-            "form = 'single' AS is_single",
-            f"IF({is_valid}, form, 'single') AS form",
-            f"IF({is_valid}, periods, array(pmod(hash(request_id), {_IDLE_PERIODS}))) AS periods",
-            *(f"IF({is_valid}, {name}, NULL) AS {name}" for name in LOCATION),
-        )
-        partial_totals = totals_in_spans(
-            self._spans(checked),
-            self._rows,
-            _SERIES,
-            repeated_periods=self.endpoint.repeated_periods,
+        spans, rows = self._spans_and_rows(requests)
+        found = totals_in_spans(spans, rows, repeated_periods=self.endpoint.repeated_periods)
+        n_rows = F.col("n_rows")
+        found_at = (
+            F.max(F.when(n_rows > 0, F.col(name))).alias(name) for name in ["period", *LOCATION]
         )
-        found_at = (f"max(IF(n_rows > 0, {name}, NULL)) AS {name}" for name in ["period", *LOCATION])
-        totals = (
-            partial_totals.groupBy("request_id", "asked", "is_valid", "is_single")
-            .agg(*exprs(*ADD_TOTALS, *found_at))
-            .selectExpr("*", f"{_STATUS} AS status")
+        is_single = (F.col("form") == "single").alias("is_single")
+        totals = found.groupBy("request_id", "asked", is_single).agg(*summed_totals(), *found_at)
+
+        is_ambiguous = F.col("is_single") & (n_rows > 1)
+        status = (
+            F.when(n_rows.isNull(), "none")
+            .when(n_rows == 1, "row")
+            .when(is_ambiguous, "ambiguous")
+            .otherwise("means")
         )
-        row_key = {**self.endpoint.labels, **dict(zip(LOCATION, LOCATION))}
-        return totals.selectExpr(
+        row_key = self.endpoint.labels(F.col("period")) | {name: F.col(name) for name in LOCATION}
+        answered = totals.select(
             "request_id",
-            "status",
-            "coalesce(n_rows, 0) AS n_rows",
-            *(f"IF(n_rows = 1, {value}, NULL) AS {name}" for name, value in row_key.items()),
-            *(
-                if_asked(metric, f"IF(status = 'ambiguous', NULL, {mean_from_totals(metric)})")
-                for metric in METRICS
-            ),
+            status.alias("status"),
+            F.zeroifnull(n_rows).alias("n_rows"),
+            *(F.when(n_rows == 1, value).alias(name) for name, value in row_key.items()),
+            *_asked_metrics(F.when(~is_ambiguous, F.col("asked")), mean_from_totals),
         )
+        refused = bad_request_ids(requests, self.endpoint).withColumns(
+            {"status": F.lit("bad_request"), "n_rows": F.lit(0)}
+        )
+        return union_all([answered, refused])
 
     def rows_behind(self, requests: DataFrame) -> DataFrame:
         """The stored rows that each list or range request covers, in place of their means."""
-        earliest, latest = self._rows.selectExpr(
-            "coalesce(min(period), 0)", "coalesce(max(period), 0)"
-        ).first()
-        spans = (
-            self._spans(self._placed(requests, "form IN ('list', 'range')"))
-            .selectExpr(
-                "* EXCEPT (first, last)",
-                f"greatest(first, {earliest}) AS first",
-                f"least(last, {latest}) AS last",
-            )
-            .where("first <= last")
+        spans, rows = self._spans_and_rows(requests.where(form_of_request() != "single"))
+        earliest, latest = rows.agg(F.min("period"), F.max("period")).first()
+        clipped = spans.withColumns(
+            {
+                "first": F.greatest("first", F.lit(earliest or 0)),
+                "last": F.least("last", F.lit(latest or 0)),
+            }
+        ).where(F.col("first") <= F.col("last"))
+        return rows_in_spans(clipped, rows).select(
+            "request_id", *self._labels(), self._tier(), *LOCATION, *_asked_metrics(F.col("asked"))
         )
-        return rows_in_spans(spans, self._rows, _SERIES).selectExpr(
+
+    def single_answers(self, requests: DataFrame) -> DataFrame:
+        """Each request for one period with where it was looked up and whether it was ``found``."""
+        singles, keys = requests.where(form_of_request() == "single"), [*LOCATION, "period"]
+        asked, rows = self._spans(singles).withColumnRenamed("first", "period"), self._rows
+        if fits_broadcast(singles.count()):
+            asked, rows = self._narrowed(asked, keys)
+        return asked.join(rows.withColumn("found", F.lit(True)), keys, "left").select(
             "request_id",
+            self._tier(),
             *self._labels(),
-            _TIER,
             *LOCATION,
-            *(if_asked(metric, metric) for metric in METRICS),
+            F.isnotnull("found").alias("found"),
+            *_asked_metrics(F.col("asked")),
         )
 
-    def single_answers(self, requests: DataFrame) -> DataFrame:
-        """Each request for one period with where it was looked up and whether it was ``found``."""
-        asked = self._spans(self._placed(requests, "form = 'single'"))
-        stored = self._rows.selectExpr("*", "true AS found")
-        return (
-            asked.withColumnRenamed("first", "period")
-            .join(stored, [*_SERIES, "period"], "left")
-            .selectExpr(
-                "request_id",
-                _TIER,
-                *self._labels(),
-                *LOCATION,
-                "found IS NOT NULL AS found",
-                *(if_asked(metric, metric) for metric in METRICS),
-            )
+    def _labels(self) -> list[Column]:
+        return [value.alias(name) for name, value in self.endpoint.labels(F.col("period")).items()]
+
+    def _tier(self) -> Column:
+        return F.when(F.col("period") <= self.cutoff, "history").otherwise("forecast").alias("tier")
+
+    def _spans_and_rows(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The spans of the valid requests, and stored rows that include all those within them.
+
+        With fewer requests than locations, the rows are first narrowed to the locations in
+        question, of which a request has two at most.
+        """
+        spans, n_requests = self._spans(requests), requests.count()
+        if n_requests < self._history_index.size and fits_broadcast(2 * n_requests):
+            return self._narrowed(spans, LOCATION)
+        return spans, self._rows
+
+    def _narrowed(self, wanted: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+        """Broadcast a counted few keys as a filter, so that other stored rows are never shuffled."""
+        wanted = checkpoint(wanted)
+        wanted_keys = F.broadcast(wanted.select(*keys).distinct())
+        return wanted, self._rows.join(wanted_keys, keys, "left_semi")
+
+    def _spans(self, requests: DataFrame) -> DataFrame:
+        def span(location: str, first: Column, last: Column) -> Column:
+            coordinates = (F.col(location)[name].alias(name) for name in LOCATION)
+            return F.struct(*coordinates, first.alias("first"), last.alias("last"))
+
+        valid = valid_requests(requests, self.endpoint)
+        matched = self._forecast_index.match(self._history_index.match(valid, "past"), "future")
+        # A range is one run from its first period to its second; other periods are runs of one.
+        is_range = F.col("form") == "range"
+        starts = F.when(is_range, F.slice("periods", 1, 1)).otherwise(F.col("periods"))
+        runs = matched.withColumn("range_end", F.when(is_range, F.get("periods", 1))).withColumn(
+            "start", F.explode(starts)
         )
+        start, end = F.col("start"), F.coalesce("range_end", "start")
+        halves = F.array(
+            span("past", start, F.least(end, F.lit(self.cutoff))),
+            span("future", F.greatest(start, F.lit(self.cutoff + 1)), end),
+        )
+        spans = runs.select("request_id", "form", "asked", F.inline(halves))
+        return spans.where(F.col("first") <= F.col("last"))
+
 
-    def _labels(self) -> list[str]:
-        return [f"{value} AS {name}" for name, value in self.endpoint.labels.items()]
-
-    def _placed(self, requests: DataFrame, forms: str) -> DataFrame:
-        return parse_requests(requests.where(is_placed()), self.endpoint).where(forms)
-
-    def _spans(self, parsed: DataFrame) -> DataFrame:
-        """The runs of periods that requests ask of each table, at its nearest location."""
-        matched = self._forecast_index.match(self._history_index.match(parsed, "past"), "future")
-        runs = matched.selectExpr(
-            "* EXCEPT (latitude, longitude, form, periods)",
-            "IF(form = 'range', get(periods, 1), NULL) AS range_end",
-            "IF(form = 'range', slice(periods, 1, 1), periods) AS starts",
-        ).selectExpr("* EXCEPT (starts)", "explode(starts) AS start")
-        end = "coalesce(range_end, start)"
-        return runs.selectExpr(
-            "* EXCEPT (past, future, start, range_end)",
-            f"""stack(2,
-                false, past.latitude, past.longitude, start, least({end}, {self.cutoff}),
-                true, future.latitude, future.longitude, greatest(start, {self.cutoff + 1}), {end}
-            ) AS (is_forecast, latitude, longitude, first, last)""",
-        ).where("first <= last")
+def _asked_metrics(mask: Column, value_of: Callable[[str], Column] = F.col) -> list[Column]:
+    """All metric columns, which are null unless the mask names them."""
+    return [F.when(mask_has(mask, metric), value_of(metric)).alias(metric) for metric in METRICS]

@@ -16,13 +16,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridclim.frames import with_column_once
 from gridclim.functions.geo import is_placed, squared_distance_to
-from gridclim.functions.metrics import exprs
-from gridclim.operators.box_tree import build_tree, search
-from gridclim.runtime import checkpoint, with_computed
+from gridclim.operators.box_tree import BoxTree, build_tree, search
+from gridclim.runtime import checkpoint
 from gridclim.schema import LOCATION
 
 # The quick search keeps one location per square of 1/32 degree, whose diagonal is 0.0442 degrees,
@@ -55,12 +55,12 @@ def _coordinates(rows: pa.Table | pa.RecordBatch, names: list[str] = LOCATION) -
     return np.column_stack([rows[name].to_numpy(zero_copy_only=False) for name in names])
 
 
-def _tree_of(locations: pa.Table) -> dict | None:
+def _tree_of(locations: pa.Table) -> BoxTree | None:
     return build_tree(np.unique(_coordinates(locations), axis=0)) if len(locations) else None
 
 
 def _nearest_in(
-    tree: dict | None, latitude: np.ndarray, longitude: np.ndarray, slack: float
+    tree: BoxTree | None, latitude: np.ndarray, longitude: np.ndarray, slack: float
 ) -> pa.StructArray:
     """The match of each point, null for points that are not finite. Equal points search once."""
     matches = np.zeros((2, len(latitude)))
@@ -74,10 +74,15 @@ def _nearest_in(
 
 @dataclass(frozen=True)
 class BroadcastLocations:
-    """Locations that are few enough for every task to hold."""
+    """A number of locations, ``size``, that is small enough for every task to hold."""
 
     tree: Broadcast
-    slack: float = 1.0
+    size: int
+    slack: float
+
+    @classmethod
+    def of(cls, spark: SparkSession, locations: pa.Table, slack: float = 1.0) -> BroadcastLocations:
+        return cls(spark.sparkContext.broadcast(_tree_of(locations)), len(locations), slack)
 
     def match(self, points: DataFrame, name: str = "nearest") -> DataFrame:
         """Add the nearest location as a struct; null if the point is unusable or there is none."""
@@ -88,7 +93,7 @@ class BroadcastLocations:
             y, x = (side.to_numpy(zero_copy_only=False) for side in (latitude, longitude))
             return _nearest_in(tree.value, y, x, slack)
 
-        return with_computed(points, name, nearest_location(*LOCATION))
+        return with_column_once(points, name, nearest_location(*LOCATION))
 
 
 @dataclass(frozen=True)
@@ -97,22 +102,47 @@ class TiledLocations:
 
     locations: DataFrame
     tiles: Broadcast
+    size: int
     points_per_task: int
-    slack: float = 1.0
+    slack: float
+
+    @classmethod
+    def of(cls, locations: DataFrame, limits: Limits, slack: float) -> TiledLocations:
+        """Gather distinct locations around some of them, so tiles are small where they crowd."""
+        spark = locations.sparkSession
+        locations = checkpoint(locations)
+        size = locations.count()
+        n_tiles = min(size // limits.tile + 1, limits.broadcast)
+        centres = BroadcastLocations.of(spark, _draw(locations, size, n_tiles))
+        tiled = checkpoint(
+            centres.match(locations, "centre").select(F.xxhash64("centre").alias("tile"), *LOCATION)
+        )
+        boxes = (
+            tiled.groupBy("tile")
+            .agg(
+                F.min(F.struct(*LOCATION)).alias("anchor"),
+                F.min("longitude").alias("west"),
+                F.max("latitude").alias("north"),
+                F.max("longitude").alias("east"),
+            )
+            .select("tile", "anchor.*", "west", "north", "east")
+            .toArrow()
+            .sort_by([(name, "ascending") for name in LOCATION])
+        )
+        edges = _coordinates(boxes, ["latitude", "west", "north", "east"])
+        tiles = build_tree(_coordinates(boxes), edges), boxes["tile"].to_numpy()
+        return cls(tiled, spark.sparkContext.broadcast(tiles), size, limits.points_per_task, slack)
 
     def match(self, points: DataFrame, name: str = "nearest") -> DataFrame:
         """Add the nearest location as a struct; null if the point is unusable."""
         visits = checkpoint(self._visits(points.where(is_placed()).select(*LOCATION).distinct()))
-        # One row per tile, so no larger than the tree that has already been broadcast.
-        shards = visits.groupBy("tile").agg(
-            *exprs(f"ceil(count(*) / {self.points_per_task}) AS n_shards")
-        )
-        visitors = visits.join(F.broadcast(shards), "tile").selectExpr(
-            "tile", "pmod(xxhash64(latitude, longitude), n_shards) AS shard", *LOCATION
-        )
-        residents = self.locations.join(F.broadcast(shards), "tile").selectExpr(
-            "tile", "explode(sequence(0L, n_shards - 1)) AS shard", *LOCATION
-        )
+        # A busy tile is salted into shards. There is one row per tile, which the limits bound.
+        n_shards = F.ceil(F.count("*") / self.points_per_task).alias("n_shards")
+        shards = F.broadcast(visits.groupBy("tile").agg(n_shards))
+        own_shard = F.pmod(F.xxhash64(*LOCATION), "n_shards").alias("shard")
+        every_shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
+        visitors = visits.join(shards, "tile").select("tile", own_shard, *LOCATION)
+        residents = self.locations.join(shards, "tile").select("tile", every_shard, *LOCATION)
         slack = self.slack
 
         def search_tile(asked: pa.Table, stored: pa.Table) -> pa.Table:
@@ -125,7 +155,7 @@ class TiledLocations:
             .cogroup(residents.groupBy("tile", "shard"))
             .applyInArrow(search_tile, f"latitude double, longitude double, found {_LOCATION_TYPE}")
             .groupBy(*LOCATION)
-            .agg(*exprs(f"min_by(found, struct({distance}, found)) AS {name}"))
+            .agg(F.min_by("found", F.struct(distance, "found")).alias(name))
         )
         return points.join(matches, LOCATION, "left")
 
@@ -144,6 +174,16 @@ class TiledLocations:
         return points.mapInArrow(route, "latitude double, longitude double, tile bigint")
 
 
+def _draw(locations: DataFrame, size: int, n_wanted: int) -> pa.Table:
+    """The wanted number of locations with the lowest hashes: evenly drawn, and repeatably.
+
+    Only hashes low enough to have a chance are ranked, which are about ``2 * n_wanted + 64``.
+    """
+    lots = locations.withColumn("lot", F.pmod(F.xxhash64(*LOCATION), F.lit(size)))
+    ranked = lots.where(F.col("lot") < 2 * n_wanted + 64).orderBy("lot", *LOCATION)
+    return ranked.limit(n_wanted).toArrow()
+
+
 LocationIndex = BroadcastLocations | TiledLocations
 
 
@@ -156,46 +196,11 @@ def index_locations(
     """
     limits = limits or DEFAULT_LIMITS
     locations = table.select(*LOCATION).distinct()
+    # One location more than fits is enough to tell that they must stay distributed.
     few = locations.limit(limits.broadcast + 1).toArrow()
     if len(few) <= limits.broadcast:
-        return BroadcastLocations(table.sparkSession.sparkContext.broadcast(_tree_of(few)), slack)
-    return _tile(checkpoint(locations), few.slice(0, 1), limits, slack)
-
-
-def _tile(
-    locations: DataFrame, any_location: pa.Table, limits: Limits, slack: float
-) -> TiledLocations:
-    """Gather locations around a bounded draw of them, so tiles are small where locations crowd."""
-    context = locations.sparkSession.sparkContext
-    one_in = max(limits.tile, 2 * locations.count() // limits.broadcast)
-    drawn = locations.where(f"pmod(xxhash64(latitude, longitude), {one_in}) = 0")
-    centres = pa.concat_tables(
-        [any_location, drawn.limit(limits.broadcast - 1).toArrow()], promote_options="default"
-    )
-    tiled = checkpoint(
-        BroadcastLocations(context.broadcast(_tree_of(centres)))
-        .match(locations, "centre")
-        .selectExpr("xxhash64(centre) AS tile", *LOCATION)
-    )
-    boxes = (
-        tiled.groupBy("tile")
-        .agg(
-            *exprs(
-                "min(struct(latitude, longitude)) AS anchor",
-                "min(longitude) AS west",
-                "max(latitude) AS north",
-                "max(longitude) AS east",
-            )
-        )
-        .selectExpr("tile", "anchor.*", "west", "north", "east")
-        .toArrow()
-        .sort_by([(name, "ascending") for name in LOCATION])
-    )
-    tree = build_tree(
-        _coordinates(boxes), _coordinates(boxes, ["latitude", "west", "north", "east"])
-    )
-    tiles = context.broadcast((tree, boxes["tile"].to_numpy()))
-    return TiledLocations(tiled, tiles, limits.points_per_task, slack)
+        return BroadcastLocations.of(table.sparkSession, few, slack)
+    return TiledLocations.of(locations, limits, slack)
 
 
 def quick_index(table: DataFrame, limits: Limits | None = None) -> LocationIndex:
@@ -203,12 +208,7 @@ def quick_index(table: DataFrame, limits: Limits | None = None) -> LocationIndex
 
     A match is a stored location at most 1.125 times as far as the nearest, plus 0.05 degrees.
     """
-    squares = exprs(*(f"rint({name} * {_SQUARES_PER_DEGREE}) AS {name}_no" for name in LOCATION))
-    thinned = (
-        table.select(*LOCATION)
-        .distinct()
-        .groupBy(*squares)
-        .agg(*exprs("min(struct(latitude, longitude)) AS kept"))
-        .selectExpr("kept.*")
-    )
-    return index_locations(thinned, limits, _QUICK_SLACK)
+    squares = (F.rint(F.col(name) * _SQUARES_PER_DEGREE) for name in LOCATION)
+    locations = table.select(*LOCATION).distinct()
+    thinned = locations.groupBy(*squares).agg(F.min(F.struct(*LOCATION)).alias("kept"))
+    return index_locations(thinned.select("kept.*"), limits, _QUICK_SLACK)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridclim.functions.metrics import exprs
+from gridclim.functions.columns import div
 from gridclim.runtime import checkpoint
 
 
@@ -19,37 +19,40 @@ def number_rows(
     stretches are summed in order, and a group has at most as many as there are partitions. Keys
     must not be null.
     """
+    # The checkpoint fixes partitions and ticks, which a recomputation could assign differently.
     in_order = checkpoint(
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
-        .selectExpr("*", "spark_partition_id() AS stretch", "monotonically_increasing_id() AS tick")
+        .withColumns({"stretch": F.spark_partition_id(), "tick": F.monotonically_increasing_id()})
     )
-    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    group = Window.partitionBy(*keys)
+    last_position = F.sum("length").over(group.orderBy("stretch"))
     stretches = (
         in_order.groupBy(*keys, "stretch")
-        .agg(*exprs("count(*) AS length", "max(tick) AS last_tick"))
-        .selectExpr(
+        .agg(F.count("*").alias("length"), F.max("tick").alias("last_tick"))
+        .select(
             *keys,
             "stretch",
-            f"sum(length) OVER ({group} ORDER BY stretch) - last_tick AS shift",
-            f"sum(length) OVER ({group}) AS {size}",
+            (last_position - F.col("last_tick")).alias("shift"),
+            F.sum("length").over(group).alias(size),
         )
     )
     return (
-        in_order.join(stretches, [*keys, "stretch"])
-        .withColumn(position, F.expr("tick + shift"))
+        in_order.join(stretches, [*keys, "stretch"], "left")
+        .withColumn(position, F.col("tick") + F.col("shift"))
         .drop("stretch", "tick", "shift")
     )
 
 
-def overlapping_blocks(rows: DataFrame, position: str, block_rows: int, overlap: str) -> DataFrame:
+def overlapping_blocks(
+    rows: DataFrame, position: str, block_rows: int, overlap: Column | int
+) -> DataFrame:
     """Cut numbered groups into ``block``s that can each look back ``overlap`` rows on their own.
 
     A row belongs to one block and is repeated, marked ``borrowed``, in the later ones that start
     at most ``overlap`` rows after it.
     """
-    own = f"({position} - 1) DIV {block_rows}"
-    last = f"({position} - 1 + {overlap}) DIV {block_rows}"
-    return rows.selectExpr("*", f"explode(sequence({own}, {last})) AS block").selectExpr(
-        "*", f"block > {own} AS borrowed"
-    )
+    offset = F.col(position) - 1
+    own_block, last_block = div(offset, block_rows), div(offset + overlap, block_rows)
+    blocks = rows.withColumn("block", F.explode(F.sequence(own_block, last_block)))
+    return blocks.withColumn("borrowed", F.col("block") > own_block)

@@ -5,25 +5,31 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from gridclim.frames import union_all
 from gridclim.functions.geo import distance_to, is_placed
-from gridclim.functions.metrics import exprs
 from gridclim.operators.nearest import LocationIndex, index_locations
-from gridclim.runtime import checkpoint, in_parallel, union_all
+from gridclim.runtime import checkpoint, in_parallel
 from gridclim.schema import LOCATION
 
-_DISTANCE = distance_to("nearest.latitude", "nearest.longitude")
-
 
 def _placed_once(requests: DataFrame) -> DataFrame:
     return requests.where(is_placed()).select("request_id", *LOCATION).distinct()
 
 
+def snap(points: DataFrame, index: LocationIndex) -> DataFrame:
+    """Move each point to its match and add the ``distance``; points without one are left out."""
+    moved = {name: F.col("nearest")[name] for name in LOCATION}
+    distance = distance_to("nearest.latitude", "nearest.longitude")
+    matched = index.match(points).where(F.isnotnull("nearest"))
+    return matched.withColumns({**moved, "distance": distance}).select(*points.columns, "distance")
+
+
 def match_requests(requests: DataFrame, index: LocationIndex) -> DataFrame:
     """Each request that has a usable point, with its matched location and the distance to it."""
-    matched = index.match(_placed_once(requests)).where("nearest IS NOT NULL")
-    return matched.selectExpr("request_id", "nearest.*", f"{_DISTANCE} AS distance")
+    return snap(_placed_once(requests), index)
 
 
 def crosswalk(origin: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
@@ -36,56 +42,43 @@ def crosswalk(origin: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
         origin.sparkSession,
         *(partial(index_locations, table) for table in [locations, *others.values()]),
     )
+    starts = locations.withColumn("origin", F.struct(*LOCATION))
     links = union_all(
-        index.match(locations)
-        .where("nearest IS NOT NULL")
-        .selectExpr(
-            f"'{name}' AS table_name",
-            "struct(latitude, longitude) AS origin",
-            "nearest.*",
-            f"{_DISTANCE} AS distance",
-        )
+        snap(starts, index).withColumn("table_name", F.lit(name))
         for name, index in zip(others, indexes)
     )
-    return origin_index.match(links, "way_back").selectExpr(
+    return origin_index.match(links, "way_back").select(
         "table_name",
         "origin.*",
-        "latitude AS match_latitude",
-        "longitude AS match_longitude",
+        F.col("latitude").alias("match_latitude"),
+        F.col("longitude").alias("match_longitude"),
         "distance",
-        "way_back = origin AS mutual",
+        (F.col("way_back") == F.col("origin")).alias("mutual"),
     )
 
 
 def demand(requests: DataFrame, table: DataFrame) -> DataFrame:
     """How many requests each location of a table serves and from how far, ranked by requests."""
     locations = checkpoint(table.select(*LOCATION).distinct())
-    points = _placed_once(requests).groupBy(*LOCATION).agg(*exprs("count(*) AS n"))
-    served = (
-        index_locations(locations)
-        .match(points)
-        .where("nearest IS NOT NULL")
-        .selectExpr("nearest.*", "n", f"{_DISTANCE} AS distance")
-    )
+    points = _placed_once(requests).groupBy(*LOCATION).agg(F.count("*").alias("n"))
+    served = snap(points, index_locations(locations))
     per_location = checkpoint(
         union_all([served, locations])
         .groupBy(*LOCATION)
         .agg(
-            *exprs(
-                "coalesce(sum(n), 0) AS n_requests",
-                "count(n) AS n_points",
-                "sum(n * distance) / sum(n) AS mean_distance",
-                "max(distance) AS max_distance",
-            )
+            F.zeroifnull(F.sum("n")).alias("n_requests"),
+            F.count("n").alias("n_points"),
+            (F.sum(F.col("n") * F.col("distance")) / F.sum("n")).alias("mean_distance"),
+            F.max("distance").alias("max_distance"),
         )
     )
     # Only the different request counts are ranked. It takes k * (k - 1) / 2 requests to make k of
     # them, so even 10^12 requests put under 1.5 million narrow rows into the window.
+    n_as_busy = F.sum("n_tied").over(Window.orderBy(F.desc("n_requests")))
     ranks = (
         per_location.groupBy("n_requests")
-        .agg(*exprs("count(*) AS n_tied"))
-        .selectExpr(
-            "n_requests", "sum(n_tied) OVER (ORDER BY n_requests DESC) - n_tied + 1 AS demand_rank"
-        )
+        .agg(F.count("*").alias("n_tied"))
+        .select("n_requests", (n_as_busy - F.col("n_tied") + 1).alias("demand_rank"))
     )
-    return per_location.join(ranks, "n_requests").select(*per_location.columns, "demand_rank")
+    ranked = per_location.join(ranks, "n_requests", "left")
+    return ranked.select(*per_location.columns, "demand_rank")

@@ -1,96 +1,106 @@
 """Join spans of periods at a location to a table's rows there, at a bounded cost per span.
 
-A period is an integer: a day number or a week label. A span has ``first`` and ``last``. Joining on
-the location alone would pair every span with every row there. Instead periods are grouped into
-blocks of 32, and the block is part of the join key. That also spreads a popular location over
-many keys; a key that is still hot is split by adaptive execution.
+A period is an integer: a day number or a week label. A span has a location, ``first`` and ``last``.
+Joining on the location alone would pair every span with every row there. Instead periods are
+grouped into blocks of 32, and the block is part of the join key. That also spreads a popular
+location over many keys; a key that is still hot is split by adaptive execution.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridclim.functions.metrics import exprs, nan_to_null
-from gridclim.schema import METRICS
+from gridclim.functions.columns import ColumnOrName, all_of
+from gridclim.functions.metrics import nan_to_null
+from gridclim.schema import LOCATION, METRICS
 
 _BLOCK_BITS = 5
-_BLOCK_END = (1 << _BLOCK_BITS) - 1
-# The join key under which a location's block totals are found. No period falls into this block.
+_BLOCK_SIZE = 1 << _BLOCK_BITS
+# The block number under which a location's block totals are filed. No period falls into it.
 _WHOLE_BLOCKS = -(1 << 30)
 
-TOTALS = ["n_rows", *(f"{metric}_{part}" for metric in METRICS for part in ("total", "count"))]
-ADD_TOTALS = [f"sum({name}) AS {name}" for name in TOTALS]
+_JOIN_KEY = [*LOCATION, "block"]
+_TOTALS = ["n_rows", *(f"{metric}_{part}" for metric in METRICS for part in ("total", "count"))]
 
 
-def mean_from_totals(metric: str) -> str:
-    return f"try_divide({metric}_total, {metric}_count)"
+def summed_totals() -> list[Column]:
+    """The aggregates that add partial totals up, under their own names."""
+    return [F.sum(name).alias(name) for name in _TOTALS]
 
 
-def _block_of(period: str) -> str:
-    return f"shiftright({period}, {_BLOCK_BITS})"
+def mean_from_totals(metric: str) -> Column:
+    return F.try_divide(f"{metric}_total", f"{metric}_count")
 
 
-def _join(probes: DataFrame, stored: DataFrame, keys: list[str], how: str) -> DataFrame:
-    renamed = {name: f"stored_{name}" for name in [*keys, "block"]}
-    same_keys = " AND ".join(f"{name} = {other}" for name, other in renamed.items())
-    return probes.join(
-        stored.withColumnsRenamed(renamed),
-        F.expr(f"{same_keys} AND period BETWEEN first AND last"),
-        how,
-    ).drop("first", "last", "block", *renamed.values())
-
-
-def rows_in_spans(spans: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Each span with every row that has its keys and a ``period`` within it.
+def rows_in_spans(spans: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each span with every row that has its location and a ``period`` within it.
 
     A span costs one probe per block, so it should be clipped to the periods that exist.
     """
-    probes = spans.selectExpr(
-        "*", f"explode(sequence({_block_of('first')}, {_block_of('last')})) AS block"
-    )
-    return _join(probes, rows.selectExpr("*", f"{_block_of('period')} AS block"), keys, "inner")
+    probes = spans.withColumn("block", F.explode(F.sequence(_block_of("first"), _block_of("last"))))
+    return _join(probes, rows.withColumn("block", _block_of("period")), "inner")
 
 
 def totals_in_spans(
-    spans: DataFrame, rows: DataFrame, keys: list[str], *, repeated_periods: bool = False
+    spans: DataFrame, rows: DataFrame, *, repeated_periods: bool = False
 ) -> DataFrame:
-    """Each span with partial ``TOTALS`` that add up to those of the rows within it.
+    """Each span with partial totals that add up to those of the rows within it.
 
     A span of any length makes at most three probes: one for the rows of the broken block at either
     end, and one for ready-made totals of the whole blocks between. Totals are only ever added, so
     a huge value outside a span cannot disturb its mean. Every partial total has the ``period`` of
     one of its rows. A probe that finds nothing is kept, with nulls.
 
-    With ``repeated_periods``, rows of one period are summed before they meet any span.
+    Args:
+        repeated_periods: a location may have any number of rows for a period, so they are summed
+            before they meet any span.
     """
-    values = [nan_to_null(metric) for metric in METRICS]
-    periods = rows.selectExpr(
-        *keys,
-        f"{_block_of('period')} AS block",
-        "period",
-        "1L AS n_rows",
-        *(f"{value} AS {metric}_total" for metric, value in zip(METRICS, values)),
-        *(f"bigint({value} IS NOT NULL) AS {metric}_count" for metric, value in zip(METRICS, values)),
+    periods = _as_totals(rows)
+    sums = summed_totals()
+    blocks = periods.groupBy(*_JOIN_KEY).agg(F.min("period").alias("period"), *sums)
+    if repeated_periods:
+        periods = periods.groupBy(*_JOIN_KEY, "period").agg(*sums)
+    stored = periods.unionByName(blocks.withColumn("block", F.lit(_WHOLE_BLOCKS)))
+    return _join(_three_probes(spans), stored, "left")
+
+
+def _block_of(period: ColumnOrName) -> Column:
+    return F.shiftright(period, _BLOCK_BITS)
+
+
+def _start_of_block(period: Column) -> Column:
+    return F.shiftleft(_block_of(period), _BLOCK_BITS)
+
+
+def _as_totals(rows: DataFrame) -> DataFrame:
+    counts = {f"{metric}_count": F.isnotnull(metric).cast("long") for metric in METRICS}
+    return (
+        nan_to_null(rows)
+        .withColumns({"block": _block_of("period"), "n_rows": F.lit(1).cast("long"), **counts})
+        .withColumnsRenamed({metric: f"{metric}_total" for metric in METRICS})
     )
-    blocks = (
-        periods.groupBy(*keys, "block")
-        .agg(*exprs("min(period) AS period", *ADD_TOTALS))
-        .withColumn("block", F.lit(_WHOLE_BLOCKS))
+
+
+def _three_probes(spans: DataFrame) -> DataFrame:
+    def probe(block: Column, start: Column, end: Column) -> Column:
+        return F.struct(block.alias("block"), start.alias("first"), end.alias("last"))
+
+    first, last = F.col("first"), F.col("last")
+    middle_start = _start_of_block(first + (_BLOCK_SIZE - 1))
+    tail_start = F.greatest(_start_of_block(last + 1), middle_start)
+    probes = F.array(
+        probe(_block_of(first), first, F.least(last, middle_start - 1)),
+        probe(F.lit(_WHOLE_BLOCKS), middle_start, tail_start - 1),
+        probe(_block_of(last), tail_start, last),
     )
-    if repeated_periods:
-        periods = periods.groupBy(*keys, "block", "period").agg(*exprs(*ADD_TOTALS))
-
-    whole_from = f"((first + {_BLOCK_END}) & ~{_BLOCK_END})"
-    tail_from = f"greatest((last + 1) & ~{_BLOCK_END}, {whole_from})"
-    probes = (
-        spans.selectExpr(
-            "* EXCEPT (first, last)",
-            f"""stack(3,
-                {_block_of("first")}, first, least(last, {whole_from} - 1),
-                {_WHOLE_BLOCKS}, {whole_from}, {tail_from} - 1,
-                {_block_of("last")}, {tail_from}, last
-            ) AS (block, first, last)""",
-        )
-    ).where("first <= last")
-    return _join(probes, periods.unionByName(blocks), keys, "left")
+    others = [name for name in spans.columns if name not in ("first", "last")]
+    return spans.select(*others, F.inline(probes)).where(first <= last)
+
+
+def _join(probes: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    renamed = {name: f"stored_{name}" for name in _JOIN_KEY}
+    same_key = all_of(F.col(name) == F.col(other) for name, other in renamed.items())
+    within = F.col("period").between(F.col("first"), F.col("last"))
+    joined = probes.join(stored.withColumnsRenamed(renamed), same_key & within, how)
+    return joined.drop("first", "last", "block", *renamed.values())

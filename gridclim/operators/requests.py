@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-import string
+from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gridclim.functions.dates import (
-    DATE_PATTERN,
-    OBSERVATION_DELAY_DAYS,
-    last_observed_day,
-    utc_day,
-    week_number,
-    week_text,
-)
-from gridclim.functions.metrics import METRIC_NAMES, mask_has, metric_mask
-from gridclim.runtime import with_computed
+from gridclim.frames import with_column_once
+from gridclim.functions.columns import div
+from gridclim.functions.dates import DATE_PATTERN, OBSERVATION_DELAY_DAYS, utc_day
+from gridclim.functions.geo import is_placed
+from gridclim.functions.metrics import ALL_METRICS_MASK, metric_mask
 from gridclim.schema import (
     DAILY_FORECAST,
     DAILY_HISTORY,
@@ -35,149 +30,198 @@ _DAY = rf"\s*+{DATE_PATTERN}\s*+"
 _WEEK = "(?:19|20)[0-9]{2}-(?:0[1-9]|[1-4][0-9]|5[0-3])"
 _DAILY_SPEC = rf"\A{_DAY}(?::{_DAY}|(?:,{_DAY})*+)\z"
 _WEEKLY_SPEC = rf"\A{_WEEK}(?:\s*+:\s*+{_WEEK}|(?:,\s*+{_WEEK})*+)\z"
+# A comma and the one word that makes up the item behind it.
+_LISTED_NAME = r",\s*+(\w++)\s*+(?![^,])"
 
-_FORM = """
-    CASE WHEN get(periods, 0) IS NULL THEN 'invalid'
-         WHEN contains(time_spec, ':') THEN 'range'
-         WHEN contains(time_spec, ',') THEN 'list'
-         ELSE 'single'
-    END"""
-_ASKED_METRICS = f"""
-    IF(metrics = 'all', {METRIC_NAMES}, array_intersect(
-        transform(split(coalesce(metrics, ''), ','), item -> btrim(item, '{string.whitespace}')),
-        {METRIC_NAMES}))"""
-
-
-@dataclass(frozen=True)
-class Endpoint:
-    """What differs between daily and weekly lookups. Both number their periods with integers.
-
-    Attributes:
-        periods: SQL for the sorted periods that ``time_spec`` names; it is null or starts with a
-            null if the text is malformed.
-        stored_period: SQL for the period of a stored row.
-        labels: SQL that turns ``period`` back into the table's own time columns.
-        text: SQL that spells ``period`` as a request would.
-        period_of: the period that holds a day.
-    """
+
+class Endpoint(ABC):
+    """What differs between daily and weekly lookups. Both number their periods with integers."""
 
     name: str
     history: Table
     forecast: Table
     repeated_periods: bool
-    periods: str
-    stored_period: str
-    labels: dict[str, str]
-    text: str
-    period_of: Callable[[date], int]
-
-    def cutoff(self, as_of: date) -> int:
-        """The last period that is answered from history on a given day."""
-        return self.period_of(last_observed_day(as_of))
-
-
-DAILY = Endpoint(
-    name="daily",
-    history=DAILY_HISTORY,
-    forecast=DAILY_FORECAST,
-    repeated_periods=False,
-    periods=f"""
-        CASE WHEN time_spec RLIKE r'{_DAILY_SPEC}' THEN sort_array(
-            transform(split(replace(time_spec, ':', ','), ','), d -> unix_date(try_cast(d AS date)))
-        ) END""",
-    stored_period="unix_date(date)",
-    labels={"date": "date_from_unix_date(period)"},
-    text="string(date_from_unix_date(period))",
-    period_of=lambda day: (day - date(1970, 1, 1)).days,
-)
-WEEKLY = Endpoint(
-    name="weekly",
-    history=WEEKLY_HISTORY,
-    forecast=WEEKLY_FORECAST,
-    repeated_periods=True,
-    periods=f"""
-        CASE WHEN time_spec RLIKE r'{_WEEKLY_SPEC}' THEN sort_array(
-            try_cast(split(translate(time_spec, ':-', ','), ',') AS array<int>)
-        ) END""",
-    stored_period=week_number(),
-    labels={"year": "int(period DIV 100)", "week": "period % 100"},
-    text=week_text("period"),
-    period_of=lambda day: day.isocalendar().year * 100 + day.isocalendar().week,
-)
+
+    @abstractmethod
+    def parse(self, time_spec: Column) -> Column:
+        """The sorted periods that a text names; null, or starting with null, if it is malformed."""
+
+    @abstractmethod
+    def spell(self, period: Column) -> Column:
+        """A period as a request would name it."""
+
+    @abstractmethod
+    def labels(self, period: Column) -> dict[str, Column]:
+        """A period as the time columns of the endpoint's tables."""
+
+    @abstractmethod
+    def stored_period(self) -> Column:
+        """The period of a stored row."""
+
+    @abstractmethod
+    def period_of(self, day: date) -> int:
+        """The period that holds a day."""
+
+    @abstractmethod
+    def is_up_to(self, day: date) -> Column:
+        """Whether a stored row's period is that of the day or earlier, in a form scans can use."""
+
+
+class DailyEndpoint(Endpoint):
+    """A period is the number of days since 1970."""
+
+    name = "daily"
+    history = DAILY_HISTORY
+    forecast = DAILY_FORECAST
+    repeated_periods = False
+
+    def parse(self, time_spec: Column) -> Column:
+        days = F.transform(_items(time_spec), lambda item: F.unix_date(item.try_cast("date")))
+        return F.when(time_spec.rlike(_DAILY_SPEC), F.sort_array(days))
+
+    def spell(self, period: Column) -> Column:
+        return F.date_from_unix_date(period).cast("string")
+
+    def labels(self, period: Column) -> dict[str, Column]:
+        return {"date": F.date_from_unix_date(period)}
+
+    def stored_period(self) -> Column:
+        return F.unix_date("date")
+
+    def period_of(self, day: date) -> int:
+        return (day - date(1970, 1, 1)).days
+
+    def is_up_to(self, day: date) -> Column:
+        return F.col("date") <= day
+
+
+class WeeklyEndpoint(Endpoint):
+    """A period is the number YYYYWW, so weeks compare as stored: by year, then week."""
+
+    name = "weekly"
+    history = WEEKLY_HISTORY
+    forecast = WEEKLY_FORECAST
+    repeated_periods = True
+
+    def parse(self, time_spec: Column) -> Column:
+        weeks = _items(F.replace(time_spec, F.lit("-"))).try_cast("array<int>")
+        return F.when(time_spec.rlike(_WEEKLY_SPEC), F.sort_array(weeks))
+
+    def spell(self, period: Column) -> Column:
+        return F.overlay(period.cast("string"), F.lit("-"), pos=5, len=0)
+
+    def labels(self, period: Column) -> dict[str, Column]:
+        return {"year": div(period, 100).cast("int"), "week": period % 100}
+
+    def stored_period(self) -> Column:
+        return F.col("year") * 100 + F.col("week")
+
+    def period_of(self, day: date) -> int:
+        year, week, _ = day.isocalendar()
+        return year * 100 + week
+
+    def is_up_to(self, day: date) -> Column:
+        year, week, _ = day.isocalendar()
+        return (F.col("year") < year) | ((F.col("year") == year) & (F.col("week") <= week))
+
+
+DAILY = DailyEndpoint()
+WEEKLY = WeeklyEndpoint()
 ENDPOINTS = {endpoint.name: endpoint for endpoint in (DAILY, WEEKLY)}
 
 
-def if_asked(metric: str, value: str) -> str:
-    """The metric's column: the value if the request's ``asked`` mask names it, else null."""
-    return f"IF({mask_has('asked', metric)}, {value}, NULL) AS {metric}"
+def _items(time_spec: Column) -> Column:
+    return F.split(F.replace(time_spec, F.lit(":"), F.lit(",")), ",")
 
 
-def _for_endpoint(value_of: Callable[[Endpoint], str]) -> str:
-    cases = " ".join(f"WHEN '{name}' THEN {value_of(one)}" for name, one in ENDPOINTS.items())
-    return f"CASE endpoint {cases} END"
+def form_of_request() -> Column:
+    """'range', 'list' or 'single', by the separators of ``time_spec`` alone."""
+    spec = F.col("time_spec")
+    return F.when(spec.contains(":"), "range").when(spec.contains(","), "list").otherwise("single")
 
 
-def parse_requests(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """Each request to an endpoint once: its point, ``form``, ``periods`` and ``asked`` mask.
+def _with_periods(requests: DataFrame, parsed: Column) -> DataFrame:
+    """Add ``periods``: a range's two ends, or else the distinct periods; null if malformed."""
+    items = F.col("periods")
+    periods = F.when(form_of_request() == "list", F.array_distinct(items)).otherwise(items)
+    return with_column_once(requests, "periods", parsed).withColumn(
+        "periods", F.when(F.get(items, 0).isNotNull(), periods)
+    )
 
-    ``periods`` holds the two ends of a range, or else the distinct periods, in rising order.
-    """
+
+def _listed_names() -> Column:
+    return F.regexp_extract_all(F.concat_ws(",", F.lit(""), "metrics"), F.lit(_LISTED_NAME))
+
+
+def valid_requests(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """Each answerable request to an endpoint once, with ``form``, ``periods`` and ``asked`` mask."""
     once = (
-        requests.where(f"endpoint = '{endpoint.name}'")
-        .selectExpr("request_id", "time_spec", *LOCATION, "metrics")
+        requests.where((F.col("endpoint") == endpoint.name) & is_placed())
+        .select("request_id", "time_spec", *LOCATION, "metrics")
         .distinct()
     )
-    parsed = with_computed(once, "periods", endpoint.periods)
-    return with_computed(parsed, "names", _ASKED_METRICS).selectExpr(
-        "request_id",
-        *LOCATION,
-        f"{_FORM} AS form",
-        "IF(contains(time_spec, ','), array_distinct(periods), periods) AS periods",
-        f"{metric_mask('names')} AS asked",
+    asked = F.when(F.col("metrics") == "all", ALL_METRICS_MASK).otherwise(
+        metric_mask(_listed_names())
+    )
+    return (
+        _with_periods(once, endpoint.parse(F.col("time_spec")))
+        .where(F.isnotnull("periods"))
+        .withColumns({"form": form_of_request(), "asked": asked})
+        .drop("time_spec", "metrics")
     )
 
 
+def bad_request_ids(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """The id of each request to an endpoint that has no usable point or a malformed time text."""
+    is_malformed = F.get(endpoint.parse(F.col("time_spec")), 0).isNull()
+    bad = requests.where((F.col("endpoint") == endpoint.name) & (~is_placed() | is_malformed))
+    return bad.select("request_id").distinct()
+
+
 def describe_requests(requests: DataFrame) -> DataFrame:
-    """How every request is understood: its ``form``, ``periods`` as text and ``metric_names``."""
-    once = requests.selectExpr("request_id", "endpoint", "time_spec", "metrics").distinct()
-    parsed = with_computed(once, "periods", _for_endpoint(lambda endpoint: endpoint.periods))
-    return parsed.selectExpr("*", f"{_FORM} AS form").selectExpr(
+    """How every request is understood: its ``form``, ``periods`` as text and ``metric_names``.
+
+    The form is 'invalid' for an unknown endpoint or a malformed time text.
+    """
+
+    def by_endpoint(value_for: Callable[[Endpoint], Column]) -> Column:
+        named = F.col("endpoint")
+        return F.coalesce(*(F.when(named == name, value_for(e)) for name, e in ENDPOINTS.items()))
+
+    once = requests.select("request_id", "endpoint", "time_spec", "metrics").distinct()
+    parsed = _with_periods(once, by_endpoint(lambda endpoint: endpoint.parse(F.col("time_spec"))))
+    texts = F.transform("periods", lambda one: by_endpoint(lambda endpoint: endpoint.spell(one)))
+    all_names = F.lit(METRICS)
+    names = F.when(F.col("metrics") == "all", all_names).otherwise(
+        F.array_intersect(_listed_names(), all_names)
+    )
+    return parsed.select(
         "request_id",
-        "form",
-        f"""transform(
-            CASE form WHEN 'invalid' THEN NULL WHEN 'list' THEN array_distinct(periods)
-                ELSE periods END,
-            period -> {_for_endpoint(lambda endpoint: endpoint.text)}) AS periods""",
-        f"{_ASKED_METRICS} AS metric_names",
+        F.when(F.isnull("periods"), "invalid").otherwise(form_of_request()).alias("form"),
+        texts.alias("periods"),
+        names.alias("metric_names"),
     )
 
 
 def route_date_ranges(requests: DataFrame) -> DataFrame:
-    """Each daily range cut into its history and forecast halves by the day it was requested on."""
+    """Each daily range cut into its history and forecast halves by the day it was requested on.
+
+    A half without days has null at both ends.
+    """
+    cutoff_day = F.date_sub(utc_day("requested_at"), OBSERVATION_DELAY_DAYS)
     ranges = (
-        requests.where(f"endpoint = '{DAILY.name}' AND contains(time_spec, ':')")
-        .selectExpr(
-            "request_id",
-            "time_spec",
-            f"date_sub({utc_day('requested_at')}, {OBSERVATION_DELAY_DAYS}) AS cutoff",
-        )
+        requests.where((F.col("endpoint") == DAILY.name) & (form_of_request() == "range"))
+        .select("request_id", "time_spec", cutoff_day.alias("cutoff"))
         .distinct()
     )
-    ends = (
-        with_computed(ranges, "periods", DAILY.periods)
-        .where(f"{_FORM} = 'range'")
-        .selectExpr(
-            "request_id",
-            "cutoff",
-            "date_from_unix_date(periods[0]) AS first",
-            "date_from_unix_date(periods[1]) AS last",
-        )
-    )
-    return ends.selectExpr(
+    parsed = _with_periods(ranges, DAILY.parse(F.col("time_spec"))).where(F.isnotnull("periods"))
+    first, last = (F.date_from_unix_date(F.get("periods", end)) for end in (0, 1))
+    cutoff = F.col("cutoff")
+    return parsed.select(
         "request_id",
         "cutoff",
-        "IF(first <= cutoff, first, NULL) AS history_start",
-        "IF(first <= cutoff, least(last, cutoff), NULL) AS history_end",
-        "IF(last > cutoff, greatest(first, date_add(cutoff, 1)), NULL) AS forecast_start",
-        "IF(last > cutoff, last, NULL) AS forecast_end",
+        F.when(first <= cutoff, first).alias("history_start"),
+        F.when(first <= cutoff, F.least(last, cutoff)).alias("history_end"),
+        F.when(last > cutoff, F.greatest(first, F.date_add(cutoff, 1))).alias("forecast_start"),
+        F.when(last > cutoff, last).alias("forecast_end"),
     )

@@ -2,44 +2,47 @@
 
 from __future__ import annotations
 
+from calendar import MONDAY, SUNDAY
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gridclim.functions.dates import iso_labels, monday_of
-from gridclim.functions.metrics import clean_metrics, exprs, nan_to_null
-from gridclim.schema import CELL, LOCATION, WEEKLY_AGGREGATES
+from gridclim.functions.metrics import nan_to_null
+from gridclim.schema import LOCATION, METRICS, WEEKLY_AGGREGATES
 
-_MONDAY, _SUNDAY = 0, 6
-
-
-def weekly_aggregate(metric: str, function: str) -> str:
-    """A metric's aggregate over the values that are present; a sum of none is 0."""
-    value = f"{function}({nan_to_null(metric)})"
-    return f"coalesce({value}, 0D)" if function == "sum" else value
+# Absent values are skipped. A sum of none is 0; the other aggregates of none are null.
+_AGGREGATE_FUNCTIONS = {
+    "mean": F.avg,
+    "max": F.max,
+    "min": F.min,
+    "sum": lambda metric: F.zeroifnull(F.sum(metric)),
+}
 
 
 def _aggregate(
-    daily: DataFrame, label: str, aggregates: Mapping[str, str], also: tuple[str, ...] = ()
+    daily: DataFrame, label: Column, aggregates: Mapping[str, str], *also: Column
 ) -> DataFrame:
-    return daily.groupBy(*exprs(f"{label} AS label", *LOCATION)).agg(
-        *exprs(
-            *also,
-            "int(count(*)) AS n_days",
-            *(f"{weekly_aggregate(name, how)} AS {name}" for name, how in aggregates.items()),
-        )
+    values = (_AGGREGATE_FUNCTIONS[how](name).alias(name) for name, how in aggregates.items())
+    return (
+        nan_to_null(daily, aggregates)
+        .groupBy(label.alias("label"), *LOCATION)
+        .agg(*also, F.count("*").cast("int").alias("n_days"), *values)
     )
 
 
 def iso_weeks(
-    daily: DataFrame, *also: str, aggregates: Mapping[str, str] = WEEKLY_AGGREGATES
+    daily: DataFrame, *also: Column, aggregates: Mapping[str, str] = WEEKLY_AGGREGATES
 ) -> DataFrame:
     """One row per location and Monday-to-Sunday week with rows, labelled by ISO year and week.
 
-    ``n_days`` counts the week's rows, and ``also`` names further aggregates over them.
+    Args:
+        also: further aggregates over a week's rows, beside their number in ``n_days``.
+        aggregates: for each column to roll up, 'mean', 'max', 'min' or 'sum'.
     """
-    weeks = _aggregate(daily, monday_of("date"), aggregates, also)
-    return weeks.selectExpr(*iso_labels("label"), "* EXCEPT (label)")
+    weeks = _aggregate(daily, monday_of("date"), aggregates, *also)
+    return weeks.select(*iso_labels("label"), "*").drop("label")
 
 
 def next_sunday_weeks(daily: DataFrame) -> DataFrame:
@@ -48,56 +51,46 @@ def next_sunday_weeks(daily: DataFrame) -> DataFrame:
     The ``label`` is the Sunday after the week. ``year`` is its calendar year but ``week`` its ISO
     week, so around new year two labels can share both.
     """
-    weeks = _aggregate(daily, "next_day(date, 'SUN')", WEEKLY_AGGREGATES)
-    return weeks.selectExpr(
-        "label",
-        *LOCATION,
-        "year(label) AS year",
-        "weekofyear(label) AS week",
-        "n_days",
-        *WEEKLY_AGGREGATES,
-    )
+    weeks = _aggregate(daily, F.next_day("date", "SUN"), WEEKLY_AGGREGATES)
+    year, week = F.year("label").alias("year"), F.weekofyear("label").alias("week")
+    return weeks.select("label", *LOCATION, year, week, "n_days", *METRICS)
 
 
 def fully_observed_weeks(daily: DataFrame, metrics: list[str]) -> DataFrame:
     """ISO weeks in which a metric is null unless all seven days have a value for it."""
-    weeks = daily.groupBy(*exprs(f"{monday_of('date')} AS monday", *LOCATION)).agg(
-        *exprs(
-            *(
-                f"IF(count({nan_to_null(name)}) = 7,"
-                f" {weekly_aggregate(name, WEEKLY_AGGREGATES[name])}, NULL) AS {name}"
-                for name in metrics
-            )
-        )
+    values = (
+        F.when(F.count(name) == 7, _AGGREGATE_FUNCTIONS[WEEKLY_AGGREGATES[name]](name)).alias(name)
+        for name in metrics
     )
-    return weeks.selectExpr(*iso_labels("monday"), *LOCATION, *metrics)
+    weeks = nan_to_null(daily).groupBy(monday_of("date").alias("monday"), *LOCATION).agg(*values)
+    return weeks.select(*iso_labels("monday"), *LOCATION, *metrics)
 
 
-def _week_bounds(daily: DataFrame) -> tuple[str, str]:
-    """The earliest Monday and the latest Sunday among all dates, as SQL constants.
+def _week_bounds(daily: DataFrame) -> tuple[Column, Column]:
+    """The earliest Monday and the latest Sunday among all dates; null where there is none.
 
     Finding them reads the date column alone, and as constants they reach the Parquet scan.
     """
-    bounds = daily.selectExpr(
-        f"unix_date(min(date) FILTER (WHERE weekday(date) = {_MONDAY}))",
-        f"unix_date(max(date) FILTER (WHERE weekday(date) = {_SUNDAY}))",
+    weekday, day_no = F.weekday("date"), F.unix_date("date")
+    monday, sunday = daily.agg(
+        F.min(F.when(weekday == MONDAY.value, day_no)),
+        F.max(F.when(weekday == SUNDAY.value, day_no)),
     ).first()
-    monday, sunday = (f"date_from_unix_date({'NULL' if day is None else day})" for day in bounds)
-    return monday, sunday
+    return F.date_from_unix_date(F.lit(monday)), F.date_from_unix_date(F.lit(sunday))
 
 
 def trim_to_whole_weeks(daily: DataFrame) -> DataFrame:
     """The rows from the table's earliest Monday to its latest Sunday; none if either is lacking."""
-    monday, sunday = _week_bounds(daily)
-    return daily.where(f"date BETWEEN {monday} AND {sunday}")
+    return daily.where(F.col("date").between(*_week_bounds(daily)))
 
 
 def partial_days(daily: DataFrame) -> DataFrame:
     """The rows that trimming leaves out, with ``piece`` 'head' or 'tail'."""
     monday, sunday = _week_bounds(daily)
-    return daily.where(f"(date BETWEEN {monday} AND {sunday}) IS NOT TRUE").selectExpr(
-        *CELL, f"IF(date >= {monday}, 'tail', 'head') AS piece", *clean_metrics()
-    )
+    is_head = monday.isNull() | (F.col("date") < monday)
+    is_tail = sunday.isNull() | (F.col("date") > sunday)
+    piece = F.when(is_head, "head").otherwise("tail").alias("piece")
+    return nan_to_null(daily.where(is_head | is_tail).select("date", *LOCATION, piece, *METRICS))
 
 
 def roll_up(daily: DataFrame) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gridclim.functions.geo import is_placed
-from gridclim.functions.metrics import exprs, nan_to_null, row_per_metric
-from gridclim.schema import METRICS
+from gridclim.functions.metrics import nan_to_null
+from gridclim.operators.catalog import is_daily
+from gridclim.schema import LOCATION, METRICS
+
+QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 # 2 ** 14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -14,39 +18,45 @@ _REGISTER_BITS = 14
 _RANK_ACCURACY = 400
 # A count is off by at most 3.5 / this many of all rows.
 _TRACKED_POINTS = 10_000
-# Adding zero turns -0.0 into 0.0, so that equal points hash and print alike.
-_POINT = "latitude + 0D, longitude + 0D"
+
+
+def _point() -> list[Column]:
+    # Adding zero turns -0.0 into 0.0, so that equal points hash and print alike.
+    return [F.col(name) + 0.0 for name in LOCATION]
 
 
 def yearly_profile(table: DataFrame) -> DataFrame:
     """Per year: the exact number of rows and estimates of the distinct locations and keys."""
-    year, period = ("year(date)", "date") if "date" in table.columns else ("year", "week")
+    year, period = (F.year("date"), "date") if is_daily(table) else (F.col("year"), "week")
 
-    def distinct(values: str) -> str:
-        return f"hll_sketch_estimate(hll_sketch_agg(xxhash64({values}), {_REGISTER_BITS}))"
+    def n_distinct(*columns: Column | str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), _REGISTER_BITS))
 
-    return table.groupBy(*exprs(f"{year} AS year")).agg(
-        *exprs(
-            "count(*) AS n_rows",
-            f"{distinct(_POINT)} AS approx_locations",
-            f"{distinct(f'{period}, {_POINT}')} AS approx_keys",
-        )
+    return table.groupBy(year.alias("year")).agg(
+        F.count("*").alias("n_rows"),
+        n_distinct(*_point()).alias("approx_locations"),
+        n_distinct(period, *_point()).alias("approx_keys"),
     )
 
 
 def monthly_quantiles(daily: DataFrame) -> DataFrame:
-    """Per calendar month and metric with values: their number and 5%, 50% and 95% quantiles."""
+    """Per calendar month and metric with values: their number and their ``QUANTILES``."""
+    shares = F.lit(list(QUANTILES.values()))
     summaries = (
-        f"struct(count({nan_to_null(metric)}) AS n_values, percentile_approx("
-        f"{nan_to_null(metric)}, array(0.05, 0.5, 0.95), {_RANK_ACCURACY}) AS at) AS {metric}"
+        F.struct(
+            F.count(metric).alias("n_values"),
+            F.percentile_approx(metric, shares, _RANK_ACCURACY).alias("quantiles"),
+        ).alias(metric)
         for metric in METRICS
     )
+    quantiles = (F.get("summary.quantiles", no).alias(name) for no, name in enumerate(QUANTILES))
     return (
-        daily.groupBy(*exprs("month(date) AS month"))
-        .agg(*exprs(*summaries))
-        .selectExpr("month", row_per_metric(n_values="{metric}.n_values", at="{metric}.at"))
-        .where("n_values > 0")
-        .selectExpr("month", "metric", "n_values", "at[0] AS p05", "at[1] AS p50", "at[2] AS p95")
+        nan_to_null(daily)
+        .groupBy(F.month("date").alias("month"))
+        .agg(*summaries)
+        .unpivot("month", METRICS, "metric", "summary")
+        .select("month", "metric", "summary.n_values", *quantiles)
+        .where(F.col("n_values") > 0)
     )
 
 
@@ -55,16 +65,15 @@ def frequent_points(points: DataFrame, share: float = 0.0015) -> DataFrame:
 
     Estimates are within 0.04% of all rows, so only points that close to the share are in doubt.
     """
-    sketch = points.where(is_placed()).selectExpr(
-        "count(*) AS n_rows",
-        f"approx_top_k(concat_ws(' ', {_POINT}), {int(2 / share)}, {_TRACKED_POINTS}) AS top",
+    # No more than 1 / share points can reach the share; asking for twice that leaves room for error.
+    top = F.call_function(
+        "approx_top_k", F.concat_ws(" ", *_point()), F.lit(int(2 / share)), F.lit(_TRACKED_POINTS)
     )
+    coordinates = F.split("point", " ").cast("array<double>")
     return (
-        sketch.selectExpr("n_rows", "inline(top) AS (point, approx_rows)")
-        .where(f"approx_rows >= {share} * n_rows")
-        .selectExpr(
-            "double(split_part(point, ' ', 1)) AS latitude",
-            "double(split_part(point, ' ', 2)) AS longitude",
-            "approx_rows",
-        )
+        points.where(is_placed())
+        .agg(F.count("*").alias("n_rows"), top.alias("top"))
+        .select("n_rows", F.inline("top").alias("point", "approx_rows"))
+        .where(F.col("approx_rows") >= F.col("n_rows") * share)
+        .select(coordinates[0].alias("latitude"), coordinates[1].alias("longitude"), "approx_rows")
     )

@@ -3,43 +3,62 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridclim.functions.metrics import error_statistics, exprs, nan_to_null, row_per_metric
+from gridclim.functions.metrics import error_statistics, nan_to_null
 from gridclim.operators.nearest import index_locations
 from gridclim.operators.rollup import fully_observed_weeks
-from gridclim.schema import LOCATION, METRICS, WEEK_KEY
+from gridclim.runtime import checkpoint, in_parallel
+from gridclim.schema import CELL, LOCATION, METRICS, WEEK_KEY
 
-_OBSERVED = [f"{nan_to_null(metric)} AS observed_{metric}" for metric in METRICS]
+_AS_OBSERVED = {name: f"observed_{name}" for name in METRICS}
 
 
-def _errors_by(pairs: DataFrame, *groups: str) -> DataFrame:
-    errors = row_per_metric(error=f"{nan_to_null('{metric}')} - observed_{{metric}}")
+def _errors_by(pairs: DataFrame, groups: list[str]) -> DataFrame:
+    errors = {name: F.col(name) - F.col(observed) for name, observed in _AS_OBSERVED.items()}
     return (
-        pairs.selectExpr(*groups, errors)
-        .where("error IS NOT NULL")
+        pairs.withColumns(errors)
+        .unpivot(groups, METRICS, "metric", "error")
+        .where(F.isnotnull("error"))
         .groupBy(*groups, "metric")
-        .agg(*exprs(*error_statistics("error")))
+        .agg(*error_statistics(F.col("error")))
     )
 
 
 def _with_observations(forecasts: DataFrame, history: DataFrame) -> DataFrame:
-    """Forecast rows beside the history row of their date at the nearest history location."""
-    observations = history.selectExpr("date", "latitude AS y", "longitude AS x", *_OBSERVED)
-    matched = index_locations(history).match(forecasts)
-    return matched.selectExpr("*", "nearest.latitude AS y", "nearest.longitude AS x").join(
-        observations, ["date", "y", "x"]
+    """Forecast rows beside the history row of their date at the nearest history location.
+
+    Only the forecasts' range of dates is read from history.
+    """
+    forecasts, index = in_parallel(
+        history.sparkSession, lambda: checkpoint(forecasts), lambda: index_locations(history)
+    )
+    day_no = F.unix_date("date")
+    ends = forecasts.agg(F.min(day_no), F.max(day_no)).first()
+    in_range = F.col("date").between(*(F.date_from_unix_date(F.lit(end)) for end in ends))
+    matched_at = {name: f"observed_{name}" for name in LOCATION}
+    observed = nan_to_null(history.where(in_range)).withColumnsRenamed(matched_at | _AS_OBSERVED)
+    return (
+        index.match(forecasts)
+        .withColumns({matched: F.col("nearest")[name] for name, matched in matched_at.items()})
+        .join(observed, [*matched_at.values(), "date"])
     )
 
 
 def skill_by_lead(forecasts: DataFrame, history: DataFrame) -> DataFrame:
     """The errors of decoded daily forecasts per lead time and metric."""
-    return _errors_by(_with_observations(forecasts, history), "lead_days")
+    forecasts = forecasts.select(*CELL, "lead_days", *METRICS)
+    return _errors_by(_with_observations(forecasts, history), ["lead_days"])
 
 
 def skill_by_source(weekly_forecast: DataFrame, history: DataFrame) -> DataFrame:
     """The errors of the weekly forecast per source, week and metric, on fully observed weeks."""
-    observed = fully_observed_weeks(history, METRICS).selectExpr(*WEEK_KEY, *_OBSERVED)
-    return _errors_by(weekly_forecast.join(observed, WEEK_KEY), "source", "year", "week")
+    # No week of an ISO year starts before 29 December of the year before.
+    first_year = weekly_forecast.agg(F.min("year")).first()[0]
+    earliest = F.make_date(F.lit(first_year).cast("int") - 1, F.lit(12), F.lit(29))
+    observed = fully_observed_weeks(history.where(F.col("date") >= earliest), METRICS)
+    pairs = nan_to_null(weekly_forecast).join(observed.withColumnsRenamed(_AS_OBSERVED), WEEK_KEY)
+    return _errors_by(pairs, ["source", "year", "week"])
 
 
 def correction_lines(forecasts: DataFrame, history: DataFrame, metric: str) -> DataFrame:
@@ -47,29 +66,29 @@ def correction_lines(forecasts: DataFrame, history: DataFrame, metric: str) -> D
 
     Rows about past days are left out, as are locations whose forecasts never vary.
     """
-    pairs = (
-        _with_observations(forecasts.where("lead_days >= 0"), history)
-        .selectExpr(*LOCATION, f"{metric} AS forecast", f"observed_{metric} AS observed")
-        .where("forecast IS NOT NULL AND observed IS NOT NULL")
-    )
+    ahead = forecasts.where(F.col("lead_days") >= 0).select(*CELL, metric)
     # Regressing the miss, not the observation, leaves little to cancel when forecasts are good.
-    miss = "(observed - forecast)"
-    lines = pairs.groupBy(*LOCATION).agg(
-        *exprs(
-            "count(*) AS n_pairs",
-            "min(forecast) < max(forecast) AS varies",
-            f"regr_slope({miss}, forecast) AS tilt",
-            f"regr_intercept({miss}, forecast) AS intercept",
-            f"sqrt(avg({miss} * {miss})) AS rmse_before",
-            f"var_pop({miss}) AS scatter",
-            f"covar_pop({miss}, forecast) AS covariance",
+    miss = F.col(_AS_OBSERVED[metric]) - F.col(metric)
+    lines = (
+        _with_observations(ahead, history)
+        .where(miss.isNotNull())
+        .groupBy(*LOCATION)
+        .agg(
+            F.count("*").alias("n_pairs"),
+            (F.min(metric) < F.max(metric)).alias("varies"),
+            F.regr_slope(miss, metric).alias("tilt"),
+            F.regr_intercept(miss, metric).alias("intercept"),
+            F.sqrt(F.avg(miss * miss)).alias("rmse_before"),
+            F.var_pop(miss).alias("variance"),
+            F.covar_pop(miss, metric).alias("covariance"),
         )
     )
-    return lines.where("varies").selectExpr(
+    unexplained = F.greatest(F.col("variance") - F.col("tilt") * F.col("covariance"), F.lit(0.0))
+    return lines.where("varies").select(
         *LOCATION,
         "n_pairs",
-        "1 + tilt AS slope",
+        (F.col("tilt") + 1).alias("slope"),
         "intercept",
         "rmse_before",
-        "least(sqrt(greatest(scatter - tilt * covariance, 0)), rmse_before) AS rmse_after",
+        F.least(F.sqrt(unexplained), "rmse_before").alias("rmse_after"),
     )

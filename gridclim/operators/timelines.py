@@ -5,35 +5,34 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridclim.functions.dates import date_literal, last_observed_day, monday_of_week, week_number
-from gridclim.functions.metrics import clean_metrics
+from gridclim.frames import union_all
+from gridclim.functions.dates import last_observed_day, monday_of_week
+from gridclim.functions.metrics import nan_to_null
 from gridclim.operators.nearest import index_locations
-from gridclim.operators.requests import WEEKLY
-from gridclim.schema import CELL, LOCATION, METRICS, WEEK_KEY
+from gridclim.operators.requests import DAILY, WEEKLY
+from gridclim.schema import CELL_COLUMNS, LOCATION, METRICS, WEEK_COLUMNS
+
+
+def _in_tiers(past: DataFrame, future: DataFrame) -> DataFrame:
+    tiers = {"history": past, "forecast": future}
+    tagged = (rows.withColumn("tier", F.lit(tier)) for tier, rows in tiers.items())
+    return nan_to_null(union_all(tagged))
 
 
 def splice_daily(history: DataFrame, forecast: DataFrame, as_of: date) -> DataFrame:
     """Per history location: its own days up to the cutoff, then those of the nearest forecast."""
-    cutoff = date_literal(last_observed_day(as_of))
+    is_past = DAILY.is_up_to(last_observed_day(as_of))
     links = index_locations(forecast).match(history.select(*LOCATION).distinct())
-    future = forecast.where(f"date > {cutoff}").selectExpr(
-        "struct(latitude, longitude) AS nearest", "date", *METRICS
-    )
-    past = history.where(f"date <= {cutoff}")
-    return past.selectExpr(*CELL, "'history' AS tier", *clean_metrics()).union(
-        links.join(future, "nearest").selectExpr(*CELL, "'forecast' AS tier", *clean_metrics())
-    )
+    ahead = forecast.where(~is_past).select(F.struct(*LOCATION).alias("nearest"), "date", *METRICS)
+    timeline = _in_tiers(history.where(is_past), links.join(ahead, "nearest"))
+    return timeline.select(*CELL_COLUMNS, "tier", *METRICS)
 
 
 def splice_weekly(history: DataFrame, forecast: DataFrame, as_of: date) -> DataFrame:
     """History up to the cutoff week and forecast after it, each row at its own location."""
-    cutoff = WEEKLY.cutoff(as_of)
-    key = [*WEEK_KEY, f"{monday_of_week()} AS week_start"]
-    past = history.where(f"{week_number()} <= {cutoff}").selectExpr(
-        *key, "'history' AS tier", "string(NULL) AS source", *clean_metrics()
-    )
-    future = forecast.where(f"{week_number()} > {cutoff}").selectExpr(
-        *key, "'forecast' AS tier", "source", *clean_metrics()
-    )
-    return past.union(future)
+    is_past = WEEKLY.is_up_to(last_observed_day(as_of))
+    timeline = _in_tiers(history.where(is_past), forecast.where(~is_past))
+    week_start = monday_of_week().alias("week_start")
+    return timeline.select(*WEEK_COLUMNS, week_start, "tier", "source", *METRICS)

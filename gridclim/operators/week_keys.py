@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from gridclim.frames import last_per_key
 from gridclim.functions.dates import has_week_53
-from gridclim.functions.metrics import clean_metrics, exprs
-from gridclim.operators.winners import last_per_key
-from gridclim.schema import LOCATION, METRICS, WEEK_KEY
+from gridclim.functions.metrics import nan_to_null
+from gridclim.schema import METRICS, WEEK_KEY
 
-_IMPOSSIBLE = f"(week = 53 AND NOT {has_week_53('year')})"
+
+def _is_impossible() -> Column:
+    return (F.col("week") == 53) & ~has_week_53("year")
 
 
 def audit_keys(weekly: DataFrame) -> DataFrame:
@@ -18,13 +21,13 @@ def audit_keys(weekly: DataFrame) -> DataFrame:
     ``n_versions`` counts the different sets of values among a key's rows.
     """
     return (
-        weekly.selectExpr(*WEEK_KEY, *clean_metrics())
+        nan_to_null(weekly)
         .groupBy(*WEEK_KEY, *METRICS)
-        .agg(*exprs("count(*) AS n_copies"))
-        .groupBy(*WEEK_KEY)
-        .agg(*exprs("sum(n_copies) AS n_rows", "count(*) AS n_versions"))
-        .selectExpr("*", f"{_IMPOSSIBLE} AS impossible")
-        .where("n_rows > 1 OR impossible")
+        .agg(F.count("*").alias("n_copies"))
+        .groupBy("year", "week", "latitude", "longitude")
+        .agg(F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_versions"))
+        .withColumn("impossible", _is_impossible())
+        .where((F.col("n_rows") > 1) | F.col("impossible"))
     )
 
 
@@ -33,6 +36,8 @@ def newest_per_week(weekly: DataFrame) -> DataFrame:
 
     A week 53 that was filed under the year in which it ends first moves back to its ISO year.
     """
-    year = f"IF({_IMPOSSIBLE} AND {has_week_53('year - 1')}, year - 1, year) AS year"
-    mended = weekly.selectExpr("idx", year, "week", *LOCATION, *clean_metrics())
-    return last_per_key(mended, WEEK_KEY, ["idx"], "count(*) - 1 AS n_dropped")
+    year = F.col("year")
+    mended = F.when(_is_impossible() & has_week_53(year - 1), year - 1).otherwise(year)
+    n_dropped = (F.count("*") - 1).alias("n_dropped")
+    rows = nan_to_null(weekly).withColumn("year", mended)
+    return last_per_key(rows, WEEK_KEY, ["idx"], n_dropped)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridclim.functions.dates import OBSERVATION_DELAY_DAYS, date_literal, parse_date
+from gridclim.frames import spread
+from gridclim.functions.columns import div, first_failure
+from gridclim.functions.dates import OBSERVATION_DELAY_DAYS, parse_date
 from gridclim.functions.geo import is_finite
-from gridclim.functions.validation import first_failure
-from gridclim.runtime import spread
 from gridclim.schema import FETCH_CONFIGS
+from gridclim.sources.landing import read_landed
 
 # The grid spacing in degrees where a config names none, and the provider's forecast limits.
 DEFAULT_STEP = 2.0
@@ -20,75 +22,87 @@ MAX_PAST_DAYS = 5
 GRID = ["south", "west", "step", "n_latitudes", "n_longitudes"]
 
 _POINTS_PER_CHUNK = 4096
-_RANGES = {
-    "history_start": parse_date("history_start_date"),
-    "history_end": f"IF(history_end_date = 'latest', date_sub(as_of, {OBSERVATION_DELAY_DAYS}),"
-    f" {parse_date('history_end_date')})",
-    "forecast_start": "date_sub(as_of, forecast_past_days)",
-    "forecast_end": "date_add(as_of, forecast_days - 1)",
-}
-
-
-def _ordered_within(low: str, high: str, limit: int) -> str:
-    low, high = f"bounding_box.{low}", f"bounding_box.{high}"
-    return f"-{limit} <= {low} AND {low} <= {high} AND {high} <= {limit}"
-
-
-_FAILED_CHECK = first_failure(
-    dates=f"{_RANGES['history_start']} <= {_RANGES['history_end']}",
-    forecast_days=f"forecast_days BETWEEN 1 AND {MAX_FORECAST_DAYS}",
-    past_days=f"forecast_past_days BETWEEN 1 AND {MAX_PAST_DAYS}",
-    box=f"{_ordered_within('south', 'north', 90)} AND {_ordered_within('west', 'east', 180)}",
-    step=f"step IS NULL OR ({is_finite('step')} AND step > 0)",
-    metrics="array_size(metrics) > 0",
-)
-
-
-def read_config_files(spark: SparkSession, path: str, as_of: date) -> DataFrame:
-    """Configs from JSON files that hold one each; the id and the run day may be left out."""
-    configs = spark.read.json(path, schema=FETCH_CONFIGS.ddl, multiLine=True)
-    return configs.selectExpr(
-        "coalesce(config_id, xxhash64(_metadata.file_path)) AS config_id",
-        f"coalesce(as_of, {date_literal(as_of)}) AS as_of",
-        "* EXCEPT (config_id, as_of)",
+
+
+def read_configs(spark: SparkSession, path: str, as_of: date) -> DataFrame:
+    """Configs from a Parquet table, or from ``*.json`` files that hold one each.
+
+    A file may leave out its id, and its run day, which is then ``as_of``.
+    """
+    if not path.endswith(".json"):
+        return read_landed(spark, FETCH_CONFIGS, path)
+    return spark.read.json(path, schema=FETCH_CONFIGS.ddl, multiLine=True).withColumns(
+        {
+            "config_id": F.coalesce("config_id", F.xxhash64("_metadata.file_path")),
+            "as_of": F.coalesce("as_of", F.lit(as_of)),
+        }
+    )
+
+
+def _date_ranges() -> dict[str, Column]:
+    end_text = F.col("history_end_date")
+    latest = F.date_sub("as_of", OBSERVATION_DELAY_DAYS)
+    return {
+        "history_start": parse_date(F.col("history_start_date")),
+        "history_end": F.when(end_text == "latest", latest).otherwise(parse_date(end_text)),
+        "forecast_start": F.date_sub("as_of", "forecast_past_days"),
+        "forecast_end": F.date_add("as_of", F.col("forecast_days") - 1),
+    }
+
+
+def _failed_check(dates: dict[str, Column]) -> Column:
+    def in_order(low: str, high: str, limit: int) -> Column:
+        box = F.col("bounding_box")
+        return box[low].between(-limit, box[high]) & (box[high] <= limit)
+
+    return first_failure(
+        dates=dates["history_start"] <= dates["history_end"],
+        forecast_days=F.col("forecast_days").between(1, MAX_FORECAST_DAYS),
+        past_days=F.col("forecast_past_days").between(1, MAX_PAST_DAYS),
+        box=in_order("south", "north", 90) & in_order("west", "east", 180),
+        step=F.isnull("step") | (is_finite("step") & (F.col("step") > 0)),
+        metrics=F.array_size("metrics") > 0,
     )
 
 
 def check_configs(configs: DataFrame) -> DataFrame:
     """Every config with its first ``failed_check``, or else its history and forecast dates."""
-    return configs.selectExpr("*", f"{_FAILED_CHECK} AS failed_check").selectExpr(
+    dates = _date_ranges()
+    return configs.withColumn("failed_check", _failed_check(dates)).select(
         "config_id",
         "failed_check",
-        *(f"IF(failed_check IS NULL, {day}, NULL) AS {name}" for name, day in _RANGES.items()),
+        *(F.when(F.isnull("failed_check"), day).alias(name) for name, day in dates.items()),
     )
 
 
-def _n_steps(low: str, high: str) -> str:
+def _n_steps(low_edge: str, high_edge: str) -> Column:
     """How many of low, low + step, ... lie below high in doubles; 1 if low equals high.
 
-    The quotient can round to either side of a whole number, so its neighbours are tried.
+    The quotient can fall on either side of a whole number, so its neighbours are tried.
     """
-    guess = f"ceil(({high} - {low}) / step)"
-    return f"""greatest(1, CASE
-        WHEN {low} + ({guess} - 1) * step >= {high} THEN {guess} - 1
-        WHEN {low} + {guess} * step < {high} THEN {guess} + 1
-        ELSE {guess} END)"""
+    low, high, step = F.col(low_edge), F.col(high_edge), F.col("step")
+    guess = F.ceil((high - low) / step)
+    n_steps = (
+        F.when(low + (guess - 1) * step >= high, guess - 1)
+        .when(low + guess * step < high, guess + 1)
+        .otherwise(guess)
+    )
+    return F.greatest(n_steps, F.lit(1))
 
 
 def usable_configs(configs: DataFrame) -> DataFrame:
     """The configs that pass all checks, with their dates, box edges and ``GRID`` resolved."""
-    resolved = configs.where(f"{_FAILED_CHECK} IS NULL").selectExpr(
+    dates = _date_ranges()
+    resolved = configs.where(_failed_check(dates).isNull()).select(
         "config_id",
         "as_of",
-        *(f"{day} AS {name}" for name, day in _RANGES.items()),
+        *(day.alias(name) for name, day in dates.items()),
         "bounding_box.*",
-        f"coalesce(step, {DEFAULT_STEP}D) AS step",
+        F.coalesce("step", F.lit(DEFAULT_STEP)).alias("step"),
         "metrics",
     )
-    return resolved.selectExpr(
-        "*",
-        f"{_n_steps('south', 'north')} AS n_latitudes",
-        f"{_n_steps('west', 'east')} AS n_longitudes",
+    return resolved.withColumns(
+        {"n_latitudes": _n_steps("south", "north"), "n_longitudes": _n_steps("west", "east")}
     )
 
 
@@ -97,17 +111,17 @@ def expand_grids(grids: DataFrame) -> DataFrame:
 
     Grids are dealt out in chunks, so one very fine grid is shared among all tasks.
     """
-    last_point = "(n_latitudes * n_longitudes - 1)"
-    chunks = grids.selectExpr(
-        "*", f"explode(sequence(0L, {last_point}, {_POINTS_PER_CHUNK}L)) AS chunk_start"
-    )
-    chunk_end = f"least(chunk_start + {_POINTS_PER_CHUNK - 1}, {last_point})"
+    width, step, point_no = F.col("n_longitudes"), F.col("step"), F.col("point_no")
+    last_point = F.col("n_latitudes") * width - 1
+    chunk_starts = F.sequence(F.lit(0), last_point, F.lit(_POINTS_PER_CHUNK))
+    chunk_end = F.least(F.col("chunk_start") + (_POINTS_PER_CHUNK - 1), last_point)
+    coordinates = {
+        "latitude": F.col("south") + div(point_no, width) * step,
+        "longitude": F.col("west") + (point_no % width) * step,
+    }
     return (
-        spread(chunks)
-        .selectExpr("*", f"explode(sequence(chunk_start, {chunk_end})) AS point_no")
-        .selectExpr(
-            f"* EXCEPT (chunk_start, {', '.join(GRID)})",
-            "south + (point_no DIV n_longitudes) * step AS latitude",
-            "west + (point_no % n_longitudes) * step AS longitude",
-        )
+        spread(grids.withColumn("chunk_start", F.explode(chunk_starts)))
+        .withColumn("point_no", F.explode(F.sequence("chunk_start", chunk_end)))
+        .withColumns(coordinates)
+        .drop("chunk_start", *GRID)
     )

@@ -2,74 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from gridclim.frames import union_all
 from gridclim.functions.dates import utc_day
-from gridclim.functions.day_bits import WORDS_PER_YEAR, bits_between, first_day_in
+from gridclim.functions.day_bits import WORDS_PER_YEAR, bits_between, first_day_in, without
 from gridclim.functions.geo import distance_to
-from gridclim.functions.metrics import exprs
 from gridclim.operators.gaps import cut_at_new_year
-from gridclim.plans.requests import REQUEST
 from gridclim.schema import LOCATION
 from gridclim.sources.archive import sound_archives
 from gridclim.sources.forecasts import sound_forecasts
+from gridclim.sources.provider import REQUEST
 
+_ASKED_POINT = ["asked_latitude", "asked_longitude"]
 _WORDS = range(WORDS_PER_YEAR)
 
 
-def _days_in_word(word: int) -> str:
-    return bits_between("first_no", "last_no", word)
+def _by_day_of_year(ranges: DataFrame) -> DataFrame:
+    return ranges.withColumns(
+        {
+            "new_year": F.trunc("start_date", "year"),
+            "first_no": F.dayofyear("start_date") - 1,
+            "last_no": F.dayofyear("end_date") - 1,
+        }
+    )
 
 
-def _by_day_of_year(ranges: DataFrame) -> DataFrame:
-    return ranges.selectExpr(
-        "*",
-        "trunc(start_date, 'year') AS new_year",
-        "dayofyear(start_date) - 1 AS first_no",
-        "dayofyear(end_date) - 1 AS last_no",
+def _landed_days(archive_payloads: DataFrame, masks: list[Column]) -> DataFrame:
+    covered = sound_archives(archive_payloads).select(*_ASKED_POINT, "first_date", "last_date")
+    return (
+        _by_day_of_year(cut_at_new_year(covered.toDF(*REQUEST)))
+        .groupBy(*LOCATION, "new_year")
+        .agg(*(F.bit_or(masks[word]).alias(f"landed_{word}") for word in _WORDS))
     )
 
 
 def landing_progress(requests: DataFrame, archive_payloads: DataFrame) -> DataFrame:
-    """How much of each archive request has landed, and from which day to resume it.
+    """Each archive request with ``n_landed`` days, its ``state`` and the day to ``resume_from``.
 
-    However many payloads a point has, its landed days fold into one bit mask per year, so every
-    request meets at most one row.
+    A request lies within one year. However many payloads a point has, its landed days fold into
+    one set of bit masks per year, so every request meets at most one row.
     """
-    given = requests.columns
-    covered = sound_archives(archive_payloads).selectExpr(
-        "asked_latitude AS latitude",
-        "asked_longitude AS longitude",
-        "first_date AS start_date",
-        "last_date AS end_date",
-    )
-    landed = (
-        _by_day_of_year(cut_at_new_year(covered))
-        .groupBy(*LOCATION, "new_year")
-        .agg(*exprs(*(f"bit_or({_days_in_word(word)}) AS landed_{word}" for word in _WORDS)))
-    )
-    lacking = (
+    first_no, last_no = F.col("first_no"), F.col("last_no")
+    masks = [bits_between(first_no, last_no, word) for word in _WORDS]
+    lacking = {f"lacking_{w}": without(masks[w], F.zeroifnull(f"landed_{w}")) for w in _WORDS}
+    compared = (
         _by_day_of_year(requests)
-        .join(landed, [*LOCATION, "new_year"], "left")
-        .selectExpr(
-            *given,
-            "new_year",
-            "last_no - first_no + 1 AS n_days",
-            *(f"{_days_in_word(w)} & ~coalesce(landed_{w}, 0) AS lacking_{w}" for w in _WORDS),
-        )
+        .join(_landed_days(archive_payloads, masks), [*LOCATION, "new_year"], "left")
+        .withColumns(lacking)
+    )
+    first_lacking = F.coalesce(*(first_day_in(F.col(name), w) for w, name in enumerate(lacking)))
+    progress = {
+        "n_landed": last_no - first_no + 1 - sum(map(F.bit_count, lacking)),
+        "resume_from": F.date_add("new_year", first_lacking),
+    }
+    state = (
+        F.when(F.isnull("resume_from"), "done")
+        .when(F.col("n_landed") == 0, "open")
+        .otherwise("started")
     )
-    n_lacking = " + ".join(f"bit_count(lacking_{word})" for word in _WORDS)
-    first_lacking = ", ".join(first_day_in(f"lacking_{word}", word) for word in _WORDS)
-    return lacking.selectExpr(
-        *given,
-        f"n_days - ({n_lacking}) AS n_landed",
-        f"date_add(new_year, coalesce({first_lacking})) AS resume_from",
-    ).selectExpr(
-        *given,
-        "n_landed",
-        "CASE WHEN resume_from IS NULL THEN 'done' WHEN n_landed = 0 THEN 'open'"
-        " ELSE 'started' END AS state",
-        "resume_from",
+    return compared.withColumns(progress).select(
+        *requests.columns, "n_landed", state.alias("state"), "resume_from"
     )
 
 
@@ -77,31 +71,24 @@ def unanswered_forecasts(requests: DataFrame, forecast_payloads: DataFrame) -> D
     """The forecast requests that no sound payload from their run day or later has answered."""
     answered = (
         sound_forecasts(forecast_payloads)
-        .groupBy(
-            *exprs(
-                "asked_latitude AS latitude",
-                "asked_longitude AS longitude",
-                "array_min(days.date) AS start_date",
-                "array_max(days.date) AS end_date",
-            )
-        )
-        .agg(*exprs(f"max({utc_day('fetched_at')}) AS answered_on"))
-    )
-    return (
-        requests.join(answered, REQUEST, "left")
-        .where("(answered_on >= as_of) IS NOT TRUE")
-        .drop("answered_on")
+        .groupBy(*_ASKED_POINT, F.array_min("days.date"), F.array_max("days.date"))
+        .agg(F.max(utc_day("fetched_at")))
+        .toDF(*REQUEST, "answered_on")
     )
+    is_open = F.isnull("answered_on") | (F.col("answered_on") < F.col("as_of"))
+    return requests.join(answered, REQUEST, "left").where(is_open).drop("answered_on")
 
 
 def answered_locations(archive_payloads: DataFrame, forecast_payloads: DataFrame) -> DataFrame:
     """Each point asked for with the locations that the provider answered with, and how far off."""
-    link = ["asked_latitude", "asked_longitude", *LOCATION]
-    archives = sound_archives(archive_payloads).selectExpr("'archive' AS kind", *link, "payload_id")
-    forecasts = sound_forecasts(forecast_payloads).selectExpr("'forecast'", *link, "payload_id")
+    kinds = {
+        "archive": sound_archives(archive_payloads),
+        "forecast": sound_forecasts(forecast_payloads),
+    }
+    link = ["kind", *_ASKED_POINT, *LOCATION]
     return (
-        archives.union(forecasts)
-        .groupBy("kind", *link)
-        .agg(*exprs("count(DISTINCT payload_id) AS n_payloads"))
-        .selectExpr("*", f"{distance_to('asked_latitude', 'asked_longitude')} AS distance")
+        union_all(payloads.withColumn("kind", F.lit(kind)) for kind, payloads in kinds.items())
+        .groupBy(*link)
+        .agg(F.count_distinct("payload_id").alias("n_payloads"))
+        .withColumn("distance", distance_to(*_ASKED_POINT))
     )

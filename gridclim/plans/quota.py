@@ -3,78 +3,63 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gridclim.functions.columns import div
 from gridclim.operators.ordering import number_rows
-from gridclim.plans.requests import REQUEST
-
-# The provider's price in units for one location-year of archive and for one location's forecast.
-ARCHIVE_COST = 31.3
-FORECAST_COST = 1.2
-# The seconds to wait for a quota to start afresh: its period and one to spare.
-QUOTA_WAITS = {"minutely": 61, "hourly": 3601, "daily": 86401}
-
-
-@dataclass(frozen=True)
-class Quota:
-    """The units that the provider allows in a minute, an hour and a day."""
-
-    minute: float = 600
-    hour: float = 5_000
-    day: float = 10_000
-
-    def requests_allowed(self, cost: float) -> tuple[int, int, int]:
-        """How many requests of one cost fit into a minute, an hour and a day."""
-        if cost > min(self.minute, self.hour, self.day):
-            raise ValueError(f"a request of {cost} units never fits {self}")
-        per_minute = int(self.minute // cost)
-        per_hour = min(int(self.hour // cost), 60 * per_minute)
-        return per_minute, per_hour, min(int(self.day // cost), 24 * per_hour)
-
-    def bursts(self, n_requests: int, cost: float) -> Iterator[tuple[str, range]]:
-        """The request numbers to send in each used minute, behind the quota that must renew first."""
-        per_minute, per_hour, per_day = self.requests_allowed(cost)
-        for day in _pieces(range(n_requests), per_day):
-            for hour in _pieces(day, per_hour):
-                for minute in _pieces(hour, per_minute):
-                    renewed = "hourly" if minute.start == hour.start else "minutely"
-                    yield "daily" if minute.start == day.start else renewed, minute
-
-
-def _pieces(numbers: range, size: int) -> Iterator[range]:
-    return (numbers[start : start + size] for start in range(0, len(numbers), size))
+from gridclim.sources.provider import ARCHIVE_COST, FORECAST_COST, FREE_QUOTA, REQUEST, Quota
 
 
 def estimate_costs(usable: DataFrame) -> DataFrame:
     """Per config, the requests and units it needs, worked out without expanding its grid."""
-    sizes = usable.selectExpr(
+    n_points = F.try_multiply("n_latitudes", "n_longitudes")
+    n_years = F.year("history_end") - F.year("history_start") + 1
+    n_requests = F.try_multiply(n_points, n_years)
+    archive_cost, forecast_cost = n_requests * ARCHIVE_COST, n_points * FORECAST_COST
+    return usable.select(
         "config_id",
-        "try_multiply(n_latitudes, n_longitudes) AS n_points",
-        "year(history_end) - year(history_start) + 1 AS n_years",
-    )
-    return (
-        sizes.selectExpr("*", "try_multiply(n_points, n_years) AS archive_requests")
-        .selectExpr(
-            "*",
-            f"archive_requests * {ARCHIVE_COST}D AS archive_cost",
-            f"n_points * {FORECAST_COST}D AS forecast_cost",
-        )
-        .selectExpr("*", "archive_cost + forecast_cost AS total_cost")
+        n_points.alias("n_points"),
+        n_years.alias("n_years"),
+        n_requests.alias("archive_requests"),
+        archive_cost.alias("archive_cost"),
+        forecast_cost.alias("forecast_cost"),
+        (archive_cost + forecast_cost).alias("total_cost"),
     )
 
 
-def assign_minutes(requests: DataFrame, quota: Quota = Quota()) -> DataFrame:
+def assign_minutes(requests: DataFrame, quota: Quota = FREE_QUOTA) -> DataFrame:
     """Number archive requests in order and give each the earliest minute that the quotas allow.
 
     All requests cost the same, so a request's day, hour and minute follow from its number alone.
     """
     per_minute, per_hour, per_day = quota.requests_allowed(ARCHIVE_COST)
     numbered = number_rows(requests.select(*REQUEST), [], REQUEST, "position", "n_requests")
-    return numbered.selectExpr(*REQUEST, "position - 1 AS seq_no").selectExpr(
-        "*",
-        f"seq_no DIV {per_day} AS day_no",
-        f"int(seq_no % {per_day} DIV {per_hour}) AS hour_no",
-        f"int(seq_no % {per_day} % {per_hour} DIV {per_minute}) AS minute_no",
+    seq_no = F.col("position") - 1
+    return numbered.select(
+        *REQUEST,
+        seq_no.alias("seq_no"),
+        div(seq_no, per_day).alias("day_no"),
+        div(seq_no % per_day, per_hour).cast("int").alias("hour_no"),
+        div(seq_no % per_day % per_hour, per_minute).cast("int").alias("minute_no"),
     )
+
+
+def bursts(n_requests: int, quota: Quota) -> Iterator[tuple[str, range]]:
+    """The numbers of the archive requests that ``assign_minutes`` puts into each minute, in order.
+
+    Each range comes behind the name of the longest quota that has to start afresh before it.
+    """
+
+    def pieces(numbers: range, size: int) -> Iterator[range]:
+        return (numbers[start : start + size] for start in range(0, len(numbers), size))
+
+    per_minute, per_hour, per_day = quota.requests_allowed(ARCHIVE_COST)
+    for day in pieces(range(n_requests), per_day):
+        for hour in pieces(day, per_hour):
+            for minute in pieces(hour, per_minute):
+                if minute.start == day.start:
+                    yield "daily", minute
+                else:
+                    yield "hourly" if minute.start == hour.start else "minutely", minute

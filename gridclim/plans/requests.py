@@ -5,13 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gridclim.functions.metrics import exprs, metric_mask
+from gridclim.functions.metrics import metric_mask
 from gridclim.operators.gaps import cut_at_new_year, missing_runs
 from gridclim.plans.configs import GRID, expand_grids
 from gridclim.schema import LOCATION, LOCATION_COLUMNS, Table
-
-REQUEST = [*LOCATION, "start_date", "end_date"]
+from gridclim.sources.provider import REQUEST
 
 _DATES = {"start_date": "date", "end_date": "date"}
 ARCHIVE_PLAN = Table(
@@ -23,15 +23,13 @@ FORECAST_PLAN = Table(
 )
 REPAIR_PLAN = Table("repair_plan", {**LOCATION_COLUMNS, **_DATES, "n_days": "int"})
 
-_HISTORY_RANGE = ["history_start AS start_date", "history_end AS end_date"]
-_ASKED = f"{metric_mask('metrics')} AS asked"
-_ASKED_BY_ANY = "bit_or(asked) AS asked"
+_HISTORY_RANGE = {"history_start": "start_date", "history_end": "end_date"}
 
 
 def archive_plan(usable: DataFrame) -> DataFrame:
     """One request per config, grid point and calendar year, clipped to the history range."""
-    points = expand_grids(usable.selectExpr("config_id", *GRID, *_HISTORY_RANGE))
-    return cut_at_new_year(points).select(*ARCHIVE_PLAN.columns)
+    grids = usable.withColumnsRenamed(_HISTORY_RANGE).select("config_id", *GRID, *_DATES)
+    return cut_at_new_year(expand_grids(grids)).select(*ARCHIVE_PLAN.columns)
 
 
 def distinct_archive_requests(usable: DataFrame) -> DataFrame:
@@ -39,26 +37,28 @@ def distinct_archive_requests(usable: DataFrame) -> DataFrame:
 
     Equal grids merge before they expand.
     """
-    years = cut_at_new_year(usable.selectExpr(*GRID, *_HISTORY_RANGE, _ASKED))
-    grids = years.groupBy(*GRID, *_DATES).agg(*exprs(_ASKED_BY_ANY))
-    return expand_grids(grids).groupBy(*REQUEST).agg(*exprs(_ASKED_BY_ANY))
+    configs = usable.withColumnsRenamed(_HISTORY_RANGE).withColumn("asked", metric_mask("metrics"))
+    asked_by_any = F.bit_or("asked").alias("asked")
+    grids = cut_at_new_year(configs).groupBy(*GRID, *_DATES).agg(asked_by_any)
+    return expand_grids(grids).groupBy(*REQUEST).agg(asked_by_any)
 
 
 def forecast_plan(usable: DataFrame) -> DataFrame:
-    """One request per run day and point, with the dates and metrics of all configs that want it."""
-    grids = usable.selectExpr("as_of", "forecast_start", "forecast_end", _ASKED, *GRID)
-    return (
-        expand_grids(grids)
-        .groupBy("as_of", *LOCATION)
-        .agg(
-            *exprs(
-                "min(forecast_start) AS start_date",
-                "max(forecast_end) AS end_date",
-                "count(*) AS n_configs",
-                _ASKED_BY_ANY,
-            )
-        )
-    )
+    """One request per run day and point, with the dates and metrics of all configs that want it.
+
+    Equal grids merge before they expand.
+    """
+    configs = usable.withColumnsRenamed(
+        {"forecast_start": "start_date", "forecast_end": "end_date"}
+    ).withColumns({"n_configs": F.lit(1), "asked": metric_mask("metrics")})
+    merged = [
+        F.min("start_date").alias("start_date"),
+        F.max("end_date").alias("end_date"),
+        F.sum("n_configs").alias("n_configs"),
+        F.bit_or("asked").alias("asked"),
+    ]
+    grids = configs.groupBy("as_of", *GRID).agg(*merged)
+    return expand_grids(grids).groupBy("as_of", *LOCATION).agg(*merged)
 
 
 def repair_requests(daily: DataFrame, start: date, end: date) -> DataFrame:

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import logging
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridclim.functions.dates import HISTORY_START, last_observed_day
-from gridclim.jobs.maintenance import FORECAST_DAYS, FORECAST_PAST_DAYS
+from gridclim.functions.dates import HISTORY_START, forecast_window, last_observed_day
 from gridclim.jobs.planning import plan_repairs
+from gridclim.jobs.repair import report_health
 from gridclim.operators import gaps
 from gridclim.operators.catalog import for_each_table
 from gridclim.plans.requests import REPAIR_PLAN
 from gridclim.queries.data_folder import AS_OF, load, store_copy
 from gridclim.schema import DAILY_FORECAST, DAILY_HISTORY, WEEKLY_HISTORY
 
-logger = logging.getLogger(__name__)
-
 
 def _history_days(as_of: date) -> tuple[date, date]:
     return HISTORY_START, last_observed_day(as_of)
@@ -30,20 +27,14 @@ def missing_cells(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
 
 
 def health_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The health of daily history per location. The verdict on the whole table is logged."""
-    history = load(spark, data_dir, DAILY_HISTORY)
-    health = gaps.check_health(history, *_history_days(as_of))
-    logger.log(logging.INFO if health.passed else logging.WARNING, "health check %s", health)
-    return gaps.health_by_location(history, *_history_days(as_of))
+    """The health of daily history per location. Pass or fail of the whole table is logged."""
+    _, locations = report_health(load(spark, data_dir, DAILY_HISTORY), *_history_days(as_of))
+    return locations
 
 
 def date_coverage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """For every date that a daily table should hold, how many of its locations have it."""
-    forecast_days = (
-        as_of - timedelta(days=FORECAST_PAST_DAYS),
-        as_of + timedelta(days=FORECAST_DAYS - 1),
-    )
-    expected = [(DAILY_HISTORY, _history_days(as_of)), (DAILY_FORECAST, forecast_days)]
+    expected = [(DAILY_HISTORY, _history_days(as_of)), (DAILY_FORECAST, forecast_window(as_of))]
     return for_each_table(
         {
             table.name: gaps.coverage_by_date(load(spark, data_dir, table), *days)

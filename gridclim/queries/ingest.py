@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridclim.frames import union_all
 from gridclim.functions.dates import utc_day
-from gridclim.functions.metrics import clean_metrics
-from gridclim.jobs.history import append_batches, append_readings, merge_readings
+from gridclim.functions.metrics import nan_to_null
+from gridclim.jobs.history import append_batches, append_readings, merge_readings, reload_from_lines
+from gridclim.jobs.tables import export_table, quarantine_payloads
 from gridclim.operators.changes import key_violations
 from gridclim.queries.data_folder import load, path_of, scratch_store, store_copy
-from gridclim.runtime import checkpoint, in_parallel, scratch_folder, union_all
+from gridclim.runtime import scratch_folder
 from gridclim.schema import (
     ARCHIVE_PAYLOADS,
     CELL,
+    CELL_COLUMNS,
     DAILY_FEED,
     DAILY_HISTORY,
     FORECAST_PAYLOADS,
@@ -20,32 +24,22 @@ from gridclim.schema import (
     LOCATION,
     METRICS,
 )
-from gridclim.sources.archive import UNSOUND_ARCHIVES, distinct_archive_rows
-from gridclim.sources.forecasts import UNSOUND_FORECASTS, forecast_rows
-from gridclim.sources.history_files import account_for_lines, read_csv, write_csv
-from gridclim.sources.quarantine import Quarantine
+from gridclim.sources.archive import distinct_archive_rows
+from gridclim.sources.forecasts import forecast_rows
+from gridclim.sources.quarantine import UNSOUND_ARCHIVES, UNSOUND_FORECASTS, Quarantine
+from gridclim.sources.table_files import read_csv
 
 
 def csv_line_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV lines into a new daily history, and tell what became of every line."""
-    store = scratch_store(spark)
-    lines = load(spark, data_dir, HISTORY_LINES)
-
-    def load_good_lines() -> DataFrame:
-        accounted = checkpoint(account_for_lines(lines))
-        loaded = accounted.where("status = 'loaded'").drop("line_id", "status")
-        with store.transaction() as change:
-            change.replace(DAILY_HISTORY, loaded)
-        return accounted
-
-    return in_parallel(spark, load_good_lines, lambda: Quarantine(store).lines(lines))[0]
+    return reload_from_lines(load(spark, data_dir, HISTORY_LINES), scratch_store(spark).root)
 
 
 def history_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily history as read back from the CSV files that it was exported to."""
-    folder = scratch_folder(spark, "export")
-    write_csv(load(spark, data_dir, DAILY_HISTORY), folder)
-    return read_csv(spark, folder)
+    store, folder = store_copy(spark, data_dir, DAILY_HISTORY), scratch_folder(spark, "export")
+    export_table(spark, store.root, DAILY_HISTORY, folder)
+    return read_csv(spark, DAILY_HISTORY, folder)
 
 
 def archive_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,22 +50,23 @@ def archive_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rows of every forecast run, with their lead time."""
     rows = forecast_rows(load(spark, data_dir, FORECAST_PAYLOADS).distinct())
-    return rows.selectExpr("payload_id", "date", "run_date", "lead_days", *LOCATION, *METRICS)
+    return rows.select("payload_id", "date", "run_date", "lead_days", *LOCATION, *METRICS)
 
 
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payloads that end up in quarantine, with the reason and the point to fetch again."""
-    quarantine = Quarantine(scratch_store(spark))
-    quarantine.archives(load(spark, data_dir, ARCHIVE_PAYLOADS))
-    quarantine.forecasts(load(spark, data_dir, FORECAST_PAYLOADS))
+    store = scratch_store(spark)
+    landing = path_of(data_dir, ARCHIVE_PAYLOADS), path_of(data_dir, FORECAST_PAYLOADS)
+    quarantine_payloads(spark, *landing, store.root)
+    quarantined = Quarantine(store).snapshot()
     return union_all(
-        quarantine.read(table).selectExpr(
-            f"'{kind}' AS kind",
+        quarantined.read(table).select(
+            F.lit(kind).alias("kind"),
             "payload_id",
             "failed_check",
             "asked_latitude",
             "asked_longitude",
-            f"{utc_day('fetched_at')} AS fetched_on",
+            utc_day("fetched_at").alias("fetched_on"),
         )
         for kind, table in [("archive", UNSOUND_ARCHIVES), ("forecast", UNSOUND_FORECASTS)]
     )
@@ -86,12 +81,12 @@ def history_append_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily history after appending the feed's new cells, with those ``added`` marked."""
     store = store_copy(spark, data_dir, DAILY_HISTORY)
     append_readings(spark, path_of(data_dir, DAILY_FEED), store.root)
-    history = store.snapshot().read(DAILY_HISTORY, with_version=True)
-    return history.selectExpr(*CELL, "version > 0 AS added", *clean_metrics())
+    history = nan_to_null(store.snapshot().read(DAILY_HISTORY, mark_written=True))
+    return history.select(*CELL_COLUMNS, F.col("written").alias("added"), *METRICS)
 
 
 def history_append_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on each batch of the feed when batches are appended whole or not at all."""
+    """The status of each batch of the feed when batches are appended whole or not at all."""
     store = store_copy(spark, data_dir, DAILY_HISTORY)
     return append_batches(spark, path_of(data_dir, DAILY_FEED), store.root)
 
@@ -100,8 +95,7 @@ def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily history after merging the feed, each cell 'inserted', 'updated' or 'kept'."""
     store = store_copy(spark, data_dir, DAILY_HISTORY)
     changes = merge_readings(spark, path_of(data_dir, DAILY_FEED), store.root)
-    return (
-        store.read(DAILY_HISTORY)
-        .join(changes.select(*CELL, "action"), CELL, "left")
-        .selectExpr(*CELL, "coalesce(action, 'kept') AS action", *clean_metrics())
-    )
+    history = nan_to_null(store.snapshot().read(DAILY_HISTORY, mark_written=True))
+    rewritten = history.where("written").join(changes.select(*CELL, "action"), CELL, "left")
+    labelled = union_all([rewritten, history.where(~F.col("written"))]).fillna({"action": "kept"})
+    return labelled.select(*CELL_COLUMNS, "action", *METRICS)

@@ -7,11 +7,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridclim.jobs.tables import check_freshness
 from gridclim.operators import catalog, sketches
 from gridclim.operators.boxes import summarise_boxes
 from gridclim.operators.catalog import for_each_table
 from gridclim.plans.configs import usable_configs
-from gridclim.queries.data_folder import load, load_each, scratch_store
+from gridclim.queries.data_folder import AS_OF, load, load_each, scratch_store, store_copy
 from gridclim.schema import DAILY_FEED, DAILY_HISTORY, FETCH_CONFIGS, WEATHER_TABLES
 from gridclim.sources.feed import keyed_readings
 
@@ -21,11 +22,21 @@ def table_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_table(load_each(spark, data_dir, WEATHER_TABLES), catalog.locations)
 
 
+def table_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates or weeks that each of the four tables holds, with their number of rows."""
+    return for_each_table(load_each(spark, data_dir, WEATHER_TABLES), catalog.periods)
+
+
 def table_timespans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last date or week of each of the four tables."""
     return for_each_table(load_each(spark, data_dir, WEATHER_TABLES), catalog.timespan)
 
 
+def table_freshness(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """For each of the four tables, how many of its locations the routine jobs have left behind."""
+    return check_freshness(spark, store_copy(spark, data_dir, *WEATHER_TABLES).root, as_of)
+
+
 def table_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of each of the four tables, with how many values they hold and lack."""
     return for_each_table(load_each(spark, data_dir, WEATHER_TABLES), catalog.metric_inventory)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from gridclim.functions.dates import monday_of_week
 from gridclim.jobs.deployment import deploy
 from gridclim.jobs.modelling import HORIZON_WEEKS, publish_forecast, retrain, train
-from gridclim.models.forecasting import fresh_starts, intervals, seasonal_baseline
-from gridclim.models.series import Series
-from gridclim.models.training import MODELS, fit_each_metric, fit_pooled
+from gridclim.models.baselines import fit_each_metric, fit_pooled, seasonal_baseline
+from gridclim.models.forecasting import intervals, usable
+from gridclim.models.series import lagged_training_set, training_readiness, training_set
+from gridclim.models.training import MODELS, fit_models
 from gridclim.models.zones import assign_zones
 from gridclim.queries.data_folder import load, path_of, scratch_store, store_copy
 from gridclim.schema import (
@@ -22,34 +23,26 @@ from gridclim.schema import (
 )
 
 
-def _series(spark: SparkSession, data_dir: str) -> Series:
-    return Series.of(load(spark, data_dir, WEEKLY_HISTORY))
-
-
 def weekly_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training set: each location's complete week-to-week differences, numbered."""
-    differences = _series(spark, data_dir).differences()
-    return differences.selectExpr(
-        *LOCATION, "int(obs_no) AS obs_no", "week_start", "weeks_apart", *METRICS
-    )
+    return training_set(load(spark, data_dir, WEEKLY_HISTORY))
 
 
 def lag_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location: whether it can be trained, with how many lags, and where forecasts start."""
-    return _series(spark, data_dir).readiness()
+    return training_readiness(load(spark, data_dir, WEEKLY_HISTORY))
 
 
 def lag_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each difference beside its lags, as input for any regression."""
-    lagged = _series(spark, data_dir).lagged()
-    return lagged.selectExpr(*LOCATION, "int(obs_no) AS obs_no", "max_lag", "target", "lags")
+    return lagged_training_set(load(spark, data_dir, WEEKLY_HISTORY))
 
 
 def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model of every location, or the status that says why it has none."""
     store, models = store_copy(spark, data_dir, WEEKLY_HISTORY), scratch_store(spark)
     train(spark, store.root, models.root)
-    return models.read(MODELS).selectExpr(
+    return models.read(MODELS).select(
         *LOCATION, "status", "n_obs", "lag_order", "bic", "intercept", "coefs"
     )
 
@@ -62,27 +55,19 @@ def retrain_changed_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         models.read(MODELS)
         .join(growth, LOCATION, "left")
-        .selectExpr(
-            *LOCATION,
-            "coalesce(n_new, 0) AS n_new",
-            "retrained IS TRUE AS retrained",
-            "status",
-            "n_obs",
-            "lag_order",
-            "intercept",
-            "coefs",
-        )
+        .fillna({"n_new": 0, "retrained": False})
+        .select(*growth.columns, "status", "n_obs", "lag_order", "intercept", "coefs")
     )
 
 
 def single_metric_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-lag autoregression per location and metric, as a simple check on the joint models."""
-    return fit_each_metric(_series(spark, data_dir))
+    return fit_each_metric(load(spark, data_dir, WEEKLY_HISTORY))
 
 
 def pooled_model(spark: SparkSession, data_dir: str, lag_order: int = 2) -> DataFrame:
     """One model over all locations, as a fallback for those too short for their own."""
-    return fit_pooled(_series(spark, data_dir), lag_order)
+    return fit_pooled(load(spark, data_dir, WEEKLY_HISTORY), lag_order)
 
 
 def climate_zones(spark: SparkSession, data_dir: str, n_zones: int = 4) -> DataFrame:
@@ -106,10 +91,9 @@ def forecast_from_saved_models(
     store, models = store_copy(spark, data_dir, WEEKLY_HISTORY), scratch_store(spark)
     train(spark, store.root, models.root, trained_up_to)
     publish_forecast(spark, store.root, models.root, horizon)
-    ahead = f"row_number() OVER (PARTITION BY latitude, longitude ORDER BY {monday_of_week()})"
-    return store.read(WEEKLY_FORECAST).selectExpr(
-        *LOCATION, f"{ahead} AS weeks_ahead", "year", "week", *METRICS
-    )
+    ahead = F.row_number().over(Window.partitionBy(*LOCATION).orderBy("year", "week"))
+    weeks = store.read(WEEKLY_FORECAST)
+    return weeks.select(*LOCATION, ahead.alias("weeks_ahead"), "year", "week", *METRICS)
 
 
 def file_to_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON_WEEKS) -> DataFrame:
@@ -121,9 +105,9 @@ def file_to_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZON_
 
 def forecast_intervals(spark: SparkSession, data_dir: str, horizon: int = 52) -> DataFrame:
     """Each forecast value with its standard error and 95% interval."""
-    return intervals(fresh_starts(_series(spark, data_dir)), horizon)
+    return intervals(usable(fit_models(load(spark, data_dir, WEEKLY_HISTORY))), horizon)
 
 
 def undifference_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """A year's forecast that replays last year's differences from the latest level."""
-    return seasonal_baseline(_series(spark, data_dir))
+    return seasonal_baseline(load(spark, data_dir, WEEKLY_HISTORY))

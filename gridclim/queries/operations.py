@@ -7,25 +7,28 @@ from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridclim.frames import union_all
 from gridclim.functions.dates import HISTORY_START, last_observed_day, monday_of_week
-from gridclim.functions.metrics import clean_metrics
+from gridclim.functions.metrics import nan_to_null
 from gridclim.jobs import maintenance
-from gridclim.jobs.bootstrap import bootstrap, table_states
-from gridclim.operators.catalog import for_each_table
+from gridclim.jobs.bootstrap import bootstrap
+from gridclim.jobs.repair import repair_gaps
+from gridclim.jobs.tables import create_tables, table_states
+from gridclim.operators.catalog import for_each_table, is_daily
 from gridclim.queries.data_folder import AS_OF, load, path_of, scratch_store, store_copy
-from gridclim.runtime import in_parallel, union_all
+from gridclim.runtime import in_parallel
 from gridclim.schema import (
     ARCHIVE_PAYLOADS,
-    CELL,
+    CELL_COLUMNS,
     DAILY_FORECAST,
     DAILY_HISTORY,
     FORECAST_PAYLOADS,
     HISTORY_LINES,
-    LOCATION,
     METRICS,
     WEATHER_TABLES,
-    WEEK_KEY,
+    WEEK_COLUMNS,
     WEEKLY_HISTORY,
     Table,
 )
@@ -35,11 +38,10 @@ def _side_by_side(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Daily and weekly tables in one layout, where a week's date is its Monday."""
 
     def dated(rows: DataFrame) -> DataFrame:
-        if "date" in rows.columns:
-            return rows.selectExpr(*CELL, "int(NULL) AS year", "int(NULL) AS week", *METRICS)
-        return rows.selectExpr(f"{monday_of_week()} AS date", *LOCATION, "year", "week", *METRICS)
+        return rows if is_daily(rows) else rows.withColumn("date", monday_of_week())
 
-    return for_each_table(tables, dated)
+    rows = for_each_table(tables, dated)
+    return rows.select("table_name", *CELL_COLUMNS, "year", "week", *METRICS)
 
 
 def _landing(data_dir: str, history: Table = ARCHIVE_PAYLOADS) -> tuple[str, str]:
@@ -71,16 +73,15 @@ def daily_maintenance(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     store = store_copy(spark, data_dir, *tables)
     maintenance.run_daily(spark, *_landing(data_dir), store.root, as_of)
     after = store.snapshot()
-    rows = for_each_table({table.name: after.read(table) for table in tables})
-    return rows.selectExpr("table_name", *CELL, *clean_metrics())
+    return nan_to_null(for_each_table({table.name: after.read(table) for table in tables}))
 
 
 def weekly_maintenance(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Weekly history after the Wednesday run, with the rows that it ``added`` marked."""
     store = store_copy(spark, data_dir, DAILY_HISTORY, WEEKLY_HISTORY)
     maintenance.run_weekly(spark, store.root, as_of)
-    weeks = store.snapshot().read(WEEKLY_HISTORY, with_version=True)
-    return weeks.selectExpr(*WEEK_KEY, "version > 0 AS added", *clean_metrics())
+    weeks = nan_to_null(store.snapshot().read(WEEKLY_HISTORY, mark_written=True))
+    return weeks.select(*WEEK_COLUMNS, F.col("written").alias("added"), *METRICS)
 
 
 def maintenance_catch_up(
@@ -93,7 +94,7 @@ def maintenance_catch_up(
     maintenance.catch_up(spark, *_landing(data_dir), store.root, as_of, last_day)
     after = store.snapshot()
     return _side_by_side(
-        {table.name: after.read(table, with_version=True).where("version > 0") for table in tables}
+        {table.name: after.read(table, mark_written=True).where("written") for table in tables}
     )
 
 
@@ -102,21 +103,19 @@ def gap_repair(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataF
     store = store_copy(spark, data_dir, DAILY_HISTORY)
     archives = path_of(data_dir, ARCHIVE_PAYLOADS)
     days = HISTORY_START, last_observed_day(as_of)
-    return maintenance.repair_gaps(spark, archives, store.root, *days).cells
+    return repair_gaps(spark, archives, store.root, *days).cells
 
 
 def store_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of a store's tables when it is 'new', once 'created' and once 'loaded'."""
     store = scratch_store(spark)
-    stages = {"new": store.snapshot()}
-    with store.transaction() as change:
-        change.create(*WEATHER_TABLES)
-    stages["created"] = store.snapshot()
+    stages = {"new": table_states(spark, store.root)}
+    create_tables(spark, store.root)
+    stages["created"] = table_states(spark, store.root)
     with store.transaction() as change:
         copies = (partial(change.append, t, load(spark, data_dir, t)) for t in WEATHER_TABLES)
         in_parallel(spark, *copies)
-    stages["loaded"] = store.snapshot()
+    stages["loaded"] = table_states(spark, store.root)
     return union_all(
-        table_states(snapshot).selectExpr(f"'{stage}' AS stage", "*")
-        for stage, snapshot in stages.items()
+        states.select(F.lit(stage).alias("stage"), "*") for stage, states in stages.items()
     )

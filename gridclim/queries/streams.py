@@ -11,6 +11,7 @@ from gridclim.queries.serving import REQUEST_DAY
 from gridclim.schema import (
     ARCHIVE_PAYLOADS,
     CELL,
+    CELL_COLUMNS,
     DAILY_FEED,
     DAILY_FORECAST,
     DAILY_HISTORY,
@@ -32,9 +33,9 @@ def stream_history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store = store_copy(spark, data_dir, DAILY_HISTORY)
     wait_for(ingest.start_history_ingest(spark, path_of(data_dir, ARCHIVE_PAYLOADS), store.root))
     after = store.snapshot()
-    written = after.read(DAILY_HISTORY, with_version=True).where("version > 0")
+    written = after.read(DAILY_HISTORY, mark_written=True).where("written")
     added = written.join(after.read(ingest.CELL_ORIGINS), CELL)
-    return added.selectExpr(*CELL, "payload_id", *METRICS)
+    return added.select(*CELL_COLUMNS, "payload_id", *METRICS)
 
 
 def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     wait_for(ingest.start_forecast_refresh(spark, path_of(data_dir, FORECAST_PAYLOADS), store.root))
     after = store.snapshot()
     forecast = after.read(DAILY_FORECAST).join(after.read(ingest.FORECAST_ORIGINS), LOCATION)
-    return forecast.selectExpr(*CELL, "payload_id", *METRICS)
+    return forecast.select(*CELL_COLUMNS, "payload_id", *METRICS)
 
 
 def stream_feed_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

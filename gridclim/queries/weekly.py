@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridclim.functions.metrics import clean_metrics
+from gridclim.functions.metrics import nan_to_null
 from gridclim.jobs import weeks
 from gridclim.operators.anomalies import anomalies
 from gridclim.operators.catalog import for_each_table
@@ -18,6 +19,7 @@ from gridclim.schema import (
     DAILY_FORECAST,
     DAILY_HISTORY,
     METRICS,
+    WEEK_COLUMNS,
     WEEK_KEY,
     WEEKLY_FORECAST,
     WEEKLY_HISTORY,
@@ -53,11 +55,11 @@ def weekly_refresh_revised(spark: SparkSession, data_dir: str, as_of: date = AS_
 def weekly_outlook_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly forecast after merging the provider's weeks, with those ``added`` marked."""
     store = store_copy(spark, data_dir, DAILY_FORECAST, WEEKLY_FORECAST)
-    outlook = weeks.merge_outlook(spark, store.root).selectExpr(*WEEK_KEY, "true AS added")
+    outlook = weeks.merge_outlook(spark, store.root).select(*WEEK_KEY, F.lit(True).alias("added"))
     return (
-        store.read(WEEKLY_FORECAST)
+        nan_to_null(store.read(WEEKLY_FORECAST))
         .join(outlook, WEEK_KEY, "left")
-        .selectExpr(*WEEK_KEY, "source", "added IS NOT NULL AS added", *clean_metrics())
+        .select(*WEEK_COLUMNS, "source", F.isnotnull("added").alias("added"), *METRICS)
     )
 
 
@@ -68,13 +70,12 @@ def weekly_rollover(
     store = store_copy(spark, data_dir, WEEKLY_HISTORY, WEEKLY_FORECAST)
     weeks.roll_over(spark, store.root, year, week)
     after = store.snapshot()
-    history = after.read(WEEKLY_HISTORY, with_version=True)
+    history = after.read(WEEKLY_HISTORY, mark_written=True)
     both = for_each_table(
         {WEEKLY_HISTORY.name: history, WEEKLY_FORECAST.name: after.read(WEEKLY_FORECAST)}
     )
-    return both.selectExpr(
-        "table_name", *WEEK_KEY, "source", "(version > 0) IS TRUE AS moved", *clean_metrics()
-    )
+    moved = F.col("written").eqNullSafe(True).alias("moved")
+    return nan_to_null(both).select("table_name", *WEEK_COLUMNS, "source", moved, *METRICS)
 
 
 def weekly_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,13 +85,7 @@ def weekly_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_history_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly history rewritten to one row per key, with how many rows each key lost."""
-    store = store_copy(spark, data_dir, WEEKLY_HISTORY)
-    dropped = weeks.compact_history(spark, store.root)
-    return (
-        store.read(WEEKLY_HISTORY)
-        .join(dropped, WEEK_KEY, "left")
-        .selectExpr(*WEEK_KEY, "coalesce(n_dropped, 0) AS n_dropped", *METRICS)
-    )
+    return weeks.compact_history(spark, store_copy(spark, data_dir, WEEKLY_HISTORY).root)
 
 
 def weekly_anomalies(

@@ -1,39 +1,40 @@
-"""The session, the shared scratch folder and small helpers that shape how a job runs."""
+"""The Spark session, the shared scratch folder, and running independent actions side by side."""
 
 from __future__ import annotations
 
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Joins on a hot key rely on adaptive execution to split the oversized partition.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows down building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _shared_folder_lock = threading.Lock()
 
 
 def session_builder(app_name: str = "gridclim") -> SparkSession.Builder:
-    """A session builder with the settings that the jobs are tuned for.
+    """A session builder with the recommended settings. Results do not depend on them.
 
     Master, memory and shuffle partitions are left to the caller or to ``spark-submit``.
     """
-    return SparkSession.builder.appName(app_name).config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.sql.adaptive.enabled": "true",
-            "spark.sql.adaptive.skewJoin.enabled": "true",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        }
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,14 +43,15 @@ def shared_folder(spark: SparkSession) -> str:
     A session on a single machine gets a temporary folder if the setting is absent. On a cluster
     that would lose data along with an executor, so there the setting is required.
     """
+    context = spark.sparkContext
     with _shared_folder_lock:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if not spark.sparkContext.master.startswith("local"):
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="gridclim-")
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(folder)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
         return folder.rstrip("/")
 
 
@@ -69,26 +71,3 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores ahead of a step that multiplies them.
-
-    Spark sizes tasks by their input, so a few rows that explode into many would share one task.
-    """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-
-
-def with_computed(rows: DataFrame, name: str, value: Column | str) -> DataFrame:
-    """Add a costly column that is evaluated once per row.
-
-    Spark pushes a filter on a plain new column below its projection, with a fresh copy of the
-    expression for every mention. It cannot do so with the output of a generator.
-    """
-    column = F.expr(value) if isinstance(value, str) else value
-    return rows.withColumn(name, F.explode(F.array(column)))
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, matched by column name; a column that one lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

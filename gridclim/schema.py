@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # The daily metrics in their stored order, each with the aggregate that turns days into a week.
 WEEKLY_AGGREGATES = {
@@ -24,50 +26,73 @@ WEEKLY_AGGREGATES = {
 }
 METRICS = list(WEEKLY_AGGREGATES)
 
+# Keys start with the location because stored files are sorted that way, which makes the sorts
+# behind joins and aggregates cheap.
 LOCATION = ["latitude", "longitude"]
-CELL = ["date", *LOCATION]
-WEEK_KEY = ["year", "week", *LOCATION]
+CELL = [*LOCATION, "date"]
+WEEK_KEY = [*LOCATION, "year", "week"]
 
 # The two origins that a weekly forecast row may name.
 PROVIDER_SOURCE = "Provider"
 MODEL_SOURCE = "WeeklyForecastModel"
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """How a stored table is divided: into folders ``<column>=<value of a SQL expression>``."""
+
+    column: str
+    expression: str
+
+
+BY_YEAR = Partitioning("year", "year")
+BY_YEAR_OF_DATE = Partitioning("year", "year(date)")
+BY_WEEK = Partitioning("year_week", "year * 100 + week")
+
+
 @dataclass(frozen=True)
 class Table:
-    """A table's name and layout.
+    """A table's name, columns and constraints.
 
     Attributes:
         columns: SQL type by column name, in order. A column called ``idx`` rises in write order
             and is filled in by the store.
-        by_year: whether the store divides the files by ``year``, or by the year of ``date``.
-        constraint: a SQL condition that every written row must meet.
+        not_null: the columns that every written row must fill.
+        check: a further SQL condition that every written row must meet.
     """
 
     name: str
     columns: Mapping[str, str]
-    by_year: bool = False
-    constraint: str | None = None
+    partitioning: Partitioning | None = None
+    not_null: Sequence[str] = ()
+    check: str | None = None
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
 
+    @cached_property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.ddl)
+
+    @property
+    def constraint(self) -> str:
+        """All rules for a written row as one SQL condition."""
+        rules = [f"{name} IS NOT NULL" for name in self.not_null]
+        return " AND ".join([*rules, self.check] if self.check else rules) or "true"
+
     def empty(self, spark: SparkSession) -> DataFrame:
-        return self.conform(spark.range(1).where("false").drop("id"))
+        return spark.range(1).limit(0).drop("id").to(self.schema)
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Fit rows to this table: cast columns, fill absent ones with null, refuse unknown ones."""
-        given = rows.columns
-        unknown = [name for name in given if name not in self.columns]
-        if unknown:
+        """Fit rows to this table: order and cast the columns, and fill absent ones with null.
+
+        Raises:
+            ValueError: the rows have a column that the table lacks.
+        """
+        if unknown := [name for name in rows.columns if name not in self.columns]:
             raise ValueError(f"{self.name} has no column {', '.join(unknown)}")
-        return rows.selectExpr(
-            *(
-                f"CAST({name if name in given else 'NULL'} AS {sql_type}) AS {name}"
-                for name, sql_type in self.columns.items()
-            )
-        )
+        return rows.to(self.schema)
 
 
 METRIC_COLUMNS = dict.fromkeys(METRICS, "double")
@@ -75,49 +100,45 @@ LOCATION_COLUMNS = dict.fromkeys(LOCATION, "double")
 CELL_COLUMNS = {"date": "date", **LOCATION_COLUMNS}
 DAILY_COLUMNS = {**CELL_COLUMNS, **METRIC_COLUMNS}
 WEEK_COLUMNS = {"year": "int", "week": "int", **LOCATION_COLUMNS}
-_FETCH_COLUMNS = {
-    "payload_id": "bigint",
-    "fetched_at": "timestamp_ltz",
-    "asked_latitude": "double",
-    "asked_longitude": "double",
-}
-
 
-def _filled(columns: list[str]) -> str:
-    return " AND ".join(f"{name} IS NOT NULL" for name in columns)
-
-
-DAILY_HISTORY = Table("daily_history", DAILY_COLUMNS, by_year=True, constraint=_filled(CELL))
-DAILY_FORECAST = Table("daily_forecast", DAILY_COLUMNS, constraint=_filled(CELL))
+DAILY_HISTORY = Table("daily_history", DAILY_COLUMNS, BY_YEAR_OF_DATE, not_null=CELL)
+DAILY_FORECAST = Table("daily_forecast", DAILY_COLUMNS, not_null=CELL)
 WEEKLY_HISTORY = Table(
     "weekly_history",
     {"idx": "bigint", **WEEK_COLUMNS, **METRIC_COLUMNS},
-    by_year=True,
-    constraint=_filled(WEEK_KEY),
+    BY_YEAR,
+    not_null=WEEK_KEY,
 )
 WEEKLY_FORECAST = Table(
     "weekly_forecast",
     {"idx": "bigint", **WEEK_COLUMNS, "source": "string", **METRIC_COLUMNS},
-    by_year=True,
-    constraint=f"{_filled(WEEK_KEY)} AND source IN ('{PROVIDER_SOURCE}', '{MODEL_SOURCE}')",
+    BY_YEAR,
+    not_null=WEEK_KEY,
+    check=f"source IN ('{PROVIDER_SOURCE}', '{MODEL_SOURCE}')",
 )
 WEATHER_TABLES = [DAILY_HISTORY, DAILY_FORECAST, WEEKLY_HISTORY, WEEKLY_FORECAST]
 
-DAILY_FEED = Table(
-    "daily_feed",
-    {"reading_id": "bigint", "batch_id": "bigint", "arrived_at": "timestamp_ltz", **DAILY_COLUMNS},
-)
+PAYLOAD_COLUMNS = {
+    "payload_id": "bigint",
+    "fetched_at": "timestamp_ltz",
+    "asked_latitude": "double",
+    "asked_longitude": "double",
+}
 ARCHIVE_PAYLOADS = Table(
     "archive_payloads",
     {
-        **_FETCH_COLUMNS,
+        **PAYLOAD_COLUMNS,
         **LOCATION_COLUMNS,
         "metrics": "array<string>",
         "daily": "struct<time_start: bigint, time_end: bigint, step_seconds: int,"
         " variables: array<array<double>>>",
     },
 )
-FORECAST_PAYLOADS = Table("forecast_payloads", {**_FETCH_COLUMNS, "body": "string"})
+FORECAST_PAYLOADS = Table("forecast_payloads", {**PAYLOAD_COLUMNS, "body": "string"})
+DAILY_FEED = Table(
+    "daily_feed",
+    {"reading_id": "bigint", "batch_id": "bigint", "arrived_at": "timestamp_ltz", **DAILY_COLUMNS},
+)
 HISTORY_LINES = Table(
     "history_csv", {"line_id": "bigint", "file_name": "string", "line_text": "string"}
 )

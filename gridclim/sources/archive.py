@@ -2,79 +2,113 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gridclim.functions.dates import SECONDS_PER_DAY, date_literal, epoch_day, within
+from gridclim.frames import first_per_key
+from gridclim.functions.columns import first_failure
+from gridclim.functions.dates import SECONDS_PER_DAY, epoch_day, epoch_seconds
 from gridclim.functions.geo import is_placed
-from gridclim.functions.metrics import METRIC_NAMES, clean_metrics
-from gridclim.functions.validation import first_failure
-from gridclim.schema import ARCHIVE_PAYLOADS, CELL, LOCATION, METRICS, Table
+from gridclim.functions.metrics import nan_to_null
+from gridclim.schema import CELL, LOCATION, METRICS
 from gridclim.sources.landing import EmptySourceError
 
-UNSOUND_ARCHIVES = Table(
-    "quarantined_archive_payloads", {**ARCHIVE_PAYLOADS.columns, "failed_check": "string"}
-)
 FETCH_ORDER = ["fetched_at", "payload_id"]
 
-_FIRST_DATE = epoch_day("daily.time_start")
-_N_DAYS = f"ceil(try_subtract(daily.time_end, daily.time_start) / {SECONDS_PER_DAY})"
-_FAILED_CHECK = first_failure(
-    data="daily IS NOT NULL",
-    location=is_placed(),
-    axis=f"daily.step_seconds = {SECONDS_PER_DAY} AND daily.time_start < daily.time_end"
-    f" AND {_FIRST_DATE} IS NOT NULL",
-    metrics="array_size(metrics) > 0"
-    f" AND array_size(array_intersect(metrics, {METRIC_NAMES})) = array_size(metrics)",
-    values="array_size(daily.variables) = array_size(metrics)"
-    f" AND forall(daily.variables, series -> array_size(series) = {_N_DAYS})",
-)
+
+def archives_for_days(payloads: DataFrame, start: date, end: date) -> DataFrame:
+    """The payloads whose time axis overlaps the days from start to end, or is missing.
+
+    The filter reaches the Parquet scan, so the values of other payloads need not be read.
+    """
+    opens, closes = (epoch_seconds(F.lit(day)) for day in (start, end + timedelta(days=1)))
+    time_start, time_end = F.col("daily.time_start"), F.col("daily.time_end")
+    return payloads.where(
+        (time_start.isNull() | (time_start < closes)) & (time_end.isNull() | (time_end > opens))
+    )
+
+
+def _first_date() -> Column:
+    return epoch_day(F.col("daily.time_start"))
+
+
+def _n_days() -> Column:
+    return F.ceil(F.try_subtract("daily.time_end", "daily.time_start") / SECONDS_PER_DAY)
+
+
+def _failed_check() -> Column:
+    n_names = F.array_size("metrics")
+    n_known_names = F.array_size(F.array_intersect("metrics", F.lit(METRICS)))
+    return first_failure(
+        data=F.isnotnull("daily"),
+        location=is_placed(),
+        axis=(F.col("daily.step_seconds") == SECONDS_PER_DAY)
+        & (F.col("daily.time_start") < F.col("daily.time_end"))
+        & _first_date().isNotNull(),
+        metrics=(n_names > 0) & (n_known_names == n_names),
+        values=(F.array_size("daily.variables") == n_names)
+        & F.forall("daily.variables", lambda series: F.array_size(series) == _n_days()),
+    )
 
 
 def unsound_archives(payloads: DataFrame) -> DataFrame:
-    """The payloads that cannot be decoded, unchanged, with the first ``failed_check``."""
-    checked = payloads.selectExpr("*", f"{_FAILED_CHECK} AS failed_check")
-    return checked.where("failed_check IS NOT NULL")
+    """The payloads that cannot be decoded, unchanged, with the first ``failed_check``.
+
+    The checks are 'data' (there is a ``daily``), 'location' (finite coordinates), 'axis' (one or
+    more steps of a day), 'metrics' (known names, none twice) and 'values' (a full list per name).
+    """
+    return payloads.withColumn("failed_check", _failed_check()).where(F.isnotnull("failed_check"))
 
 
 def sound_archives(payloads: DataFrame) -> DataFrame:
     """The payloads that can be decoded, with the ``first_date`` and ``last_date`` they cover."""
-    return payloads.where(f"{_FAILED_CHECK} IS NULL").selectExpr(
-        "*",
-        f"{_FIRST_DATE} AS first_date",
-        f"date_add({_FIRST_DATE}, try_cast({_N_DAYS} - 1 AS int)) AS last_date",
-    )
+    first_date = _first_date()
+    last_date = F.date_add(first_date, (_n_days() - 1).try_cast("int"))
+    sound = payloads.where(_failed_check().isNull())
+    return sound.withColumns({"first_date": first_date, "last_date": last_date})
 
 
-def archive_rows(payloads: DataFrame, days: tuple[date, date] | None = None) -> DataFrame:
+def archive_rows(payloads: DataFrame) -> DataFrame:
     """One daily row per sound payload and day, with the payload's id and fetch time.
 
-    Rows lie at the location that the provider answered with, not at the point asked for. With
-    ``days``, a first and last day, payloads outside that range are dropped before decoding.
+    Rows lie at the location that the provider answered with, not at the point asked for. A metric
+    that the payload does not list is null.
     """
-    sound = sound_archives(payloads)
-    if days:
-        start, end = map(date_literal, days)
-        sound = sound.where(f"first_date <= {end} AND last_date >= {start}")
-    series = sound.selectExpr(
+    by_name = sound_archives(payloads).select(
         *FETCH_ORDER,
         *LOCATION,
-        "sequence(unix_date(first_date), unix_date(last_date)) AS day_no",
-        *(
-            f"coalesce(get(daily.variables, int(array_position(metrics, '{metric}')) - 1), array())"
-            f" AS {metric}"
-            for metric in METRICS
-        ),
+        F.sequence(F.unix_date("first_date"), F.unix_date("last_date")).alias("day_no"),
+        F.map_from_arrays("metrics", "daily.variables").alias("series"),
     )
-    rows = series.selectExpr(
-        *FETCH_ORDER, *LOCATION, f"inline(arrays_zip(day_no, {', '.join(METRICS)}))"
-    ).selectExpr(*FETCH_ORDER, "date_from_unix_date(day_no) AS date", *LOCATION, *clean_metrics())
-    return rows.where(within("date", *days)) if days else rows
+    series, no_values = F.col("series"), F.array()
+    values = (F.coalesce(series[metric], no_values).alias(metric) for metric in METRICS)
+    rows = by_name.select(*FETCH_ORDER, *LOCATION, F.inline(F.arrays_zip("day_no", *values)))
+    return nan_to_null(
+        rows.select(
+            *FETCH_ORDER, F.date_from_unix_date("day_no").alias("date"), *LOCATION, *METRICS
+        )
+    )
+
+
+def archive_rows_between(payloads: DataFrame, start: date, end: date) -> DataFrame:
+    """The ``archive_rows`` from start to end; payloads about other days are not decoded."""
+    rows = archive_rows(archives_for_days(payloads, start, end))
+    return rows.where(F.col("date").between(start, end))
+
+
+def first_fetched(rows: DataFrame) -> DataFrame:
+    """One of the ``archive_rows`` per cell: the one that was fetched first."""
+    return first_per_key(rows, CELL, FETCH_ORDER)
 
 
 def distinct_archive_rows(payloads: DataFrame) -> DataFrame:
-    """The different daily rows among all sound payloads; fails if there is none."""
+    """The different daily rows among all sound payloads.
+
+    Raises:
+        EmptySourceError: no payload is sound.
+    """
     if sound_archives(payloads).isEmpty():
         raise EmptySourceError("no archive payload holds a daily row")
-    return archive_rows(payloads).select(*CELL, *METRICS).distinct()
+    return archive_rows(payloads).drop(*FETCH_ORDER).distinct()

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gridclim.functions.geo import is_placed
-from gridclim.functions.metrics import clean_metrics
-from gridclim.schema import CELL, DAILY_FEED, Table
+from gridclim.functions.metrics import nan_to_null
 
-UNKEYED_READINGS = Table("quarantined_readings", DAILY_FEED.columns)
 ARRIVAL_ORDER = ["arrived_at", "reading_id"]
-IS_KEYED = f"(date IS NOT NULL AND {is_placed()})"
+
+
+def is_keyed() -> Column:
+    """Whether a reading names a date and a location."""
+    return F.isnotnull("date") & is_placed()
 
 
 def keyed_readings(feed: DataFrame) -> DataFrame:
     """The readings that name a date and a location, with NaN metrics as null."""
-    return feed.where(IS_KEYED).selectExpr(*ARRIVAL_ORDER, "batch_id", *CELL, *clean_metrics())
+    return nan_to_null(feed.where(is_keyed()))
 
 
 def unkeyed_readings(feed: DataFrame) -> DataFrame:
     """The readings that no table can take because their date or a coordinate is unusable."""
-    return feed.where(f"NOT {IS_KEYED}")
+    return feed.where(~is_keyed())

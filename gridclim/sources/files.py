@@ -13,7 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._path_of(path)
+        self._path = self._path_of(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -27,7 +27,8 @@ class Folder:
     def names(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, in order and relative to this folder."""
         prefix = f"{self.uri}/"
-        return [entry.getPath().toString().removeprefix(prefix) for entry in self._matching(pattern)]
+        paths = (entry.getPath().toString() for entry in self._matching(pattern))
+        return [path.removeprefix(prefix) for path in paths]
 
     def last_name(self, pattern: str) -> str | None:
         """The last entry that matches a glob pattern, if any does."""

@@ -2,77 +2,92 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridclim.functions.dates import parse_date, utc_day
+from gridclim.frames import with_column_once
+from gridclim.functions.columns import all_of, first_failure
+from gridclim.functions.dates import parse_date, utc_day, utc_midnight
 from gridclim.functions.geo import is_placed
-from gridclim.functions.validation import first_failure
-from gridclim.runtime import with_computed
-from gridclim.schema import FORECAST_PAYLOADS, LOCATION, METRICS, Table
-
-UNSOUND_FORECASTS = Table(
-    "quarantined_forecast_payloads", {**FORECAST_PAYLOADS.columns, "failed_check": "string"}
-)
+from gridclim.schema import LOCATION, METRICS, PAYLOAD_COLUMNS
 
 # A field of the wrong type is read as null, and the parser notes that in ``_mistyped``.
-BODY_SCHEMA = (
-    "latitude double, longitude double, daily struct<time: array<string>, {}>, _mistyped string"
-).format(", ".join(f"{metric}: array<double>" for metric in METRICS))
+BODY_SCHEMA = f"""
+    latitude double,
+    longitude double,
+    daily struct<time: array<string>, {", ".join(f"{name}: array<double>" for name in METRICS)}>,
+    _mistyped string"""
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_mistyped",
 }
 
-_FAILED_CHECK = first_failure(
-    json="array_size(sealed) = 2 AND get(sealed, 0) IS NOT NULL"
-    " AND get(sealed, 1).seal = string(xxhash64(body))",
-    data="answer.daily IS NOT NULL",
-    location=is_placed("answer.latitude", "answer.longitude"),
-    axis="array_size(dates) > 0"
-    " AND array_size(array_except(dates, array(date(NULL)))) = array_size(dates)",
-    values=" AND ".join(
-        ["answer._mistyped IS NULL"]
-        + [f"(array_size(answer.daily.{m}) = array_size(dates)) IS NOT FALSE" for m in METRICS]
-    ),
-)
 
+def fetched_between(payloads: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The payloads fetched on a range of UTC days. The filter reaches the Parquet scan."""
+    opens, closes = (utc_midnight(F.lit(day)) for day in (first_day, last_day + timedelta(days=1)))
+    return payloads.where((F.col("fetched_at") >= opens) & (F.col("fetched_at") < closes))
 
-def parse_bodies(payloads: DataFrame) -> DataFrame:
-    """The payloads with their parsed ``answer``, its ``dates`` and the first ``failed_check``."""
-    # The parser stops after the first value and ignores what follows. The body is exactly one
+
+def _is_one_json_object(text: Column) -> Column:
+    # The parser stops after the first value and ignores what follows. The text is exactly one
     # object only if a marker placed behind it comes back as the second element of a list.
-    sealed = F.expr("""concat('[', body, ',{"seal":"', xxhash64(body), '"}]')""")
-    parsed = with_computed(
-        payloads, "sealed", F.from_json(sealed, "array<struct<seal: string>>", _STRICT_JSON)
+    marker = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(',{"marker":"'), marker, F.lit('"}]'))
+    items = F.from_json(listed, "array<struct<marker: string>>", _STRICT_JSON)
+    is_marker = F.transform(
+        items, lambda item: F.when(item.isNotNull(), item["marker"].eqNullSafe(marker))
     )
-    parsed = with_computed(parsed, "answer", F.from_json("body", BODY_SCHEMA, _STRICT_JSON))
-    parsed = with_computed(
-        parsed, "dates", f"transform(answer.daily.time, text -> {parse_date('text')})"
+    return is_marker == F.lit([False, True])
+
+
+def _failed_check() -> Column:
+    n_dates = F.array_size("dates")
+    n_different_dates = F.array_size(F.array_distinct(F.array_compact("dates")))
+    lengths = (F.array_size(f"answer.daily.{metric}") for metric in METRICS)
+    return first_failure(
+        json=_is_one_json_object(F.col("body")),
+        data=F.isnotnull("answer.daily"),
+        location=is_placed("answer.latitude", "answer.longitude"),
+        axis=(n_dates > 0) & (n_different_dates == n_dates),
+        values=F.isnull("answer._mistyped")
+        & all_of(F.coalesce(length, n_dates) == n_dates for length in lengths),
     )
-    return parsed.selectExpr("* EXCEPT (sealed)", f"{_FAILED_CHECK} AS failed_check")
+
+
+def parse_bodies(payloads: DataFrame) -> DataFrame:
+    """The payloads with their parsed ``answer``, its ``dates`` and the first ``failed_check``.
+
+    The checks are 'json' (one complete object), 'data' (it has a ``daily`` object), 'location'
+    (numeric coordinates), 'axis' (one or more dates, none twice) and 'values' (every metric is
+    absent or lists a number or null for each date).
+    """
+    parsed = with_column_once(payloads, "answer", F.from_json("body", BODY_SCHEMA, _STRICT_JSON))
+    parsed = with_column_once(parsed, "dates", F.transform("answer.daily.time", parse_date))
+    return with_column_once(parsed, "failed_check", _failed_check())
 
 
 def unsound_forecasts(payloads: DataFrame) -> DataFrame:
     """The payloads that cannot be decoded, unchanged, with the first ``failed_check``."""
-    return parse_bodies(payloads).where("failed_check IS NOT NULL").drop("answer", "dates")
+    return parse_bodies(payloads).where(F.isnotnull("failed_check")).drop("answer", "dates")
 
 
 def sound_forecasts(payloads: DataFrame) -> DataFrame:
     """The payloads that can be decoded: the answered location and an array of ``days``."""
-    envelope = ["payload_id", "fetched_at", "asked_latitude", "asked_longitude"]
+    no_values = F.array()
+    values = (F.coalesce(f"answer.daily.{name}", no_values).alias(name) for name in METRICS)
     return (
         parse_bodies(payloads)
-        .where("failed_check IS NULL")
-        .selectExpr(
-            *envelope,
+        .where(F.isnull("failed_check"))
+        .select(
+            *PAYLOAD_COLUMNS,
             "answer.latitude",
             "answer.longitude",
-            "dates AS date",
-            *(f"coalesce(answer.daily.{metric}, array()) AS {metric}" for metric in METRICS),
+            F.arrays_zip(F.col("dates").alias("date"), *values).alias("days"),
         )
-        .selectExpr(*envelope, *LOCATION, f"arrays_zip(date, {', '.join(METRICS)}) AS days")
     )
 
 
@@ -81,14 +96,11 @@ def forecast_rows(payloads: DataFrame) -> DataFrame:
 
     ``run_date`` is the UTC day of the fetch and ``lead_days`` how far the row looks ahead of it.
     """
-    return (
-        sound_forecasts(payloads)
-        .selectExpr(
-            "payload_id",
-            "fetched_at",
-            f"{utc_day('fetched_at')} AS run_date",
-            *LOCATION,
-            "inline(days)",
-        )
-        .selectExpr("*", "datediff(date, run_date) AS lead_days")
+    rows = sound_forecasts(payloads).select(
+        "payload_id",
+        "fetched_at",
+        utc_day("fetched_at").alias("run_date"),
+        *LOCATION,
+        F.inline("days"),
     )
+    return rows.withColumn("lead_days", F.datediff("date", "run_date"))

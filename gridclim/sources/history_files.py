@@ -1,48 +1,41 @@
-"""Daily history as CSV: a strict line-by-line load, and an export that such a load accepts."""
+"""Daily history as CSV: a strict line-by-line load that never fails on a bad line."""
 
 from __future__ import annotations
 
+import math
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-
-from gridclim.functions.dates import parse_date
-from gridclim.functions.geo import is_finite
-from gridclim.functions.metrics import clean_metrics, exprs
-from gridclim.functions.validation import first_failure
-from gridclim.operators.winners import first_per_key
-from gridclim.runtime import with_computed
-from gridclim.schema import CELL, DAILY_HISTORY, HISTORY_LINES, LOCATION, METRICS, Table
-from gridclim.sources.landing import read_landed
-
-BAD_LINES = Table("quarantined_lines", {**HISTORY_LINES.columns, "status": "string"})
-HEADER = [*CELL, *METRICS]
-
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-# A comma and the field behind it. A field in double quotes may hold commas and doubled quotes.
-_FIELD = r',("(?:[^"]|"")*+"(?=,|\z)|[^,]*+)'
-_FIELDS = rf"""
-    CASE WHEN contains(line_text, '"')
-        THEN transform(
-            regexp_extract_all(concat(',', line_text), r'{_FIELD}'),
-            field -> regexp_replace(field, r'(?s)\A"(.*)"\z', '$1'))
-        ELSE split(line_text, ',')
-    END"""
-# An empty field reads as NaN like the word itself, which leaves null to mark unreadable fields.
-_NUMBERS = f"""
-    transform(slice(fields, 2, {len(HEADER) - 1}), field ->
-        CASE WHEN field RLIKE r'{_NUMBER}' THEN try_cast(field AS double)
-             WHEN field IN ('', 'NaN') THEN double('NaN')
-        END)"""
-_VALUE_OF = {name: f"get(numbers, {place})" for place, name in enumerate(HEADER[1:])}
-_FAULT = first_failure(
-    blank="line_text != ''",
-    header=f"fields != split('{','.join(HEADER)}', ',')",
-    bad_shape=f"array_size(fields) = {len(HEADER)}",
-    bad_key=" AND ".join(["date IS NOT NULL", *(is_finite(_VALUE_OF[name]) for name in LOCATION)]),
-    bad_value=" AND ".join(f"abs({_VALUE_OF[name]}) != double('Infinity')" for name in METRICS),
-)
-
-_FILE_OFFSET_BITS = 40
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridclim.frames import first_per_key, with_column_once
+from gridclim.functions.columns import first_failure
+from gridclim.functions.dates import DATE_PATTERN
+from gridclim.functions.geo import is_placed
+from gridclim.functions.metrics import nan_to_null
+from gridclim.schema import CELL, DAILY_COLUMNS, HISTORY_LINES, LOCATION, METRICS
+
+HEADER = list(DAILY_COLUMNS)
+BAD_STATUSES = ["bad_shape", "bad_key", "bad_value"]
+
+_LINE_SCHEMA = ", ".join(["date string", *(f"{name} double" for name in LOCATION + METRICS)])
+
+
+def _maybe_quoted(pattern: str) -> str:
+    return f'(?:"(?:{pattern})"|{pattern})'
+
+
+# Spark's CSV parser also takes "1d", "0x1p3" or " 47" for numbers, so these patterns decide first.
+_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_KEY_FIELDS = rf"\A{_maybe_quoted(DATE_PATTERN)}(?:,{_maybe_quoted(_NUMBER)}){{2}}(?=,)"
+_WELL_FORMED_LINE = rf"{_KEY_FIELDS}(?:,{_maybe_quoted(f'{_NUMBER}|NaN|')}){{{len(METRICS)}}}\z"
+_HEADER_LINE = rf"\A{','.join(map(_maybe_quoted, HEADER))}\z"
+# A field in double quotes may hold commas and doubled quotes.
+_ANY_FIELD = r'(?>"(?:[^"]|"")*+"(?=,|\z)|[^,]*+)'
+_RIGHT_FIELD_COUNT = rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD}){{{len(HEADER) - 1}}}\z"
+
+_PLACE_BITS = 40
+# monotonically_increasing_id() counts a task's rows in its lowest 33 bits.
 _ROW_IN_TASK_MASK = (1 << 33) - 1
 
 
@@ -53,92 +46,79 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     line's place in it keeps the order without counting the lines before.
     """
     text = spark.read.text(path)
-    names = sorted(text.inputFiles())
-    files = spark.createDataFrame(
-        pa.table(
-            {
-                "file_name": pa.array(names, pa.string()),
-                "file_no": pa.array(range(len(names)), pa.int64()),
-            }
-        )
+    names = pa.array(sorted(text.inputFiles()), pa.string())
+    numbers = pa.array(range(len(names)), pa.int64())
+    files = spark.createDataFrame(pa.table({"file_name": names, "file_no": numbers}))
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
+    lines = text.select(
+        F.input_file_name().alias("file_name"),
+        (F.input_file_block_start() + row_in_task).alias("place"),
+        F.col("value").alias("line_text"),
     )
-    lines = text.selectExpr(
-        "input_file_name() AS file_name",
-        f"input_file_block_start() + (monotonically_increasing_id() & {_ROW_IN_TASK_MASK}) AS place",
-        "value AS line_text",
+    line_id = F.shiftleft("file_no", _PLACE_BITS) + F.col("place")
+    return lines.join(files, "file_name").select(line_id.alias("line_id"), "file_name", "line_text")
+
+
+def _fault() -> Column:
+    text, well_formed = F.col("line_text"), F.col("well_formed")
+    values = F.array(*(f"fields.{metric}" for metric in METRICS))
+    overflows = F.arrays_overlap(values, F.lit([math.inf, -math.inf])).eqNullSafe(True)
+    return first_failure(
+        blank=text != "",
+        header=well_formed | ~text.rlike(_HEADER_LINE),
+        bad_shape=well_formed | text.rlike(_RIGHT_FIELD_COUNT),
+        bad_key=F.col("fields.date").try_cast("date").isNotNull()
+        & is_placed("fields.latitude", "fields.longitude"),
+        bad_value=well_formed & ~overflows,
     )
-    return lines.join(files, "file_name").selectExpr(
-        f"shiftleft(file_no, {_FILE_OFFSET_BITS}) + place AS line_id", "file_name", "line_text"
-    )
-
 
-def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines that have already been numbered and landed as Parquet."""
-    return read_landed(spark, HISTORY_LINES, path)
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Each line with its daily columns if it is good, or else with its ``fault`` and its text.
 
-LINE_READERS = {"csv": read_lines, "lines": read_landed_lines}
-
-
-def _parsed(lines: DataFrame) -> DataFrame:
-    """The lines with their daily columns and a ``fault``, which is null for a good line."""
-    parsed = with_computed(lines, "fields", _FIELDS)
-    parsed = with_computed(parsed, "numbers", _NUMBERS)
-    parsed = with_computed(parsed, "date", parse_date("get(fields, 0)"))
-    return with_computed(parsed, "fault", _FAULT).selectExpr(
-        *HISTORY_LINES.columns,
-        "fault",
-        "IF(fault IS NULL, date, NULL) AS date",
-        *(
-            f"IF(fault IS NULL, nanvl({value}, NULL), NULL) AS {name}"
-            for name, value in _VALUE_OF.items()
-        ),
+    The fault is the first that applies of 'blank', 'header', 'bad_shape' (wrong number of fields),
+    'bad_key' (no real date, or a coordinate that is no number) and 'bad_value' (a metric that is
+    neither a number, empty nor NaN).
+    """
+    text = F.col("line_text")
+    # Of other lines only the key is parsed, to tell a bad key from a bad value.
+    readable = F.when(F.col("well_formed"), text).otherwise(F.regexp_extract(text, _KEY_FIELDS, 0))
+    parsed = with_column_once(lines, "well_formed", text.rlike(_WELL_FORMED_LINE))
+    parsed = with_column_once(parsed, "fields", F.from_csv(readable, _LINE_SCHEMA))
+    parsed = with_column_once(parsed, "fault", _fault())
+
+    is_good = F.isnull("fault")
+    either = {"line_text": F.when(~is_good, text), "fields": F.when(is_good, F.col("fields"))}
+    return nan_to_null(
+        parsed.withColumns(either)
+        .select(*HISTORY_LINES.columns, "fault", "fields.*")
+        .withColumn("date", F.col("date").try_cast("date"))
     )
 
 
-def loaded_rows(lines: DataFrame) -> DataFrame:
+def loaded_rows(parsed: DataFrame) -> DataFrame:
     """One daily row per cell that a good line has; the earliest line wins."""
-    good = _parsed(lines).where("fault IS NULL").select("line_id", *HEADER)
+    good = parsed.where(F.isnull("fault")).select("line_id", *HEADER)
     return first_per_key(good, CELL, ["line_id"]).drop("line_id")
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
+def bad_lines(parsed: DataFrame) -> DataFrame:
     """The lines that hold something other than a header or a daily row, with their ``status``."""
-    return (
-        _parsed(lines)
-        .where("fault NOT IN ('blank', 'header')")
-        .selectExpr(*HISTORY_LINES.columns, "fault AS status")
-    )
+    bad = parsed.where(F.col("fault").isin(BAD_STATUSES))
+    return bad.select(*HISTORY_LINES.columns, F.col("fault").alias("status"))
 
 
-def account_for_lines(lines: DataFrame) -> DataFrame:
+def account_for_lines(parsed: DataFrame) -> DataFrame:
     """Every line with what became of it, and with its values if it is a good one.
 
-    ``status`` is 'loaded', 'repeat' (an earlier good line has the cell), 'blank', 'header',
-    'bad_shape' (wrong number of fields), 'bad_key' or 'bad_value'.
+    ``status`` is the line's fault, 'repeat' if an earlier good line has its cell, or 'loaded'.
     """
-    parsed = _parsed(lines)
     # Joining back on the line, not on the cell, keeps an often repeated cell out of one task.
     earliest = (
-        parsed.where("fault IS NULL")
+        parsed.where(F.isnull("fault"))
         .groupBy(*CELL)
-        .agg(*exprs("min(line_id) AS line_id"))
-        .selectExpr("line_id", "'loaded' AS outcome")
-    )
-    return parsed.join(earliest, "line_id", "left").selectExpr(
-        "line_id", "coalesce(fault, outcome, 'repeat') AS status", *HEADER
-    )
-
-
-def write_csv(daily: DataFrame, folder: str) -> None:
-    """Write daily rows into a new folder of CSV files with headers, without losing a digit."""
-    daily.selectExpr(*CELL, *clean_metrics()).write.csv(
-        folder, header=True, dateFormat="yyyy-MM-dd"
-    )
-
-
-def read_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read CSV files that are known to be clean, such as an export; a bad line fails the read."""
-    return spark.read.csv(
-        folder, schema=DAILY_HISTORY.ddl, header=True, enforceSchema=False, mode="FAILFAST"
+        .agg(F.min("line_id").alias("line_id"))
+        .select("line_id", F.lit("loaded").alias("outcome"))
     )
+    status = F.coalesce("fault", "outcome", F.lit("repeat")).alias("status")
+    return parsed.join(earliest, "line_id", "left").select("line_id", status, *HEADER)

@@ -19,7 +19,9 @@ def read_landed(spark: SparkSession, table: Table, path: str) -> DataFrame:
 
 def read_landed_so_far(spark: SparkSession, table: Table, folder: str) -> DataFrame:
     """The rows of a landing folder; none if nothing has landed there yet."""
-    return read_landed(spark, table, folder) if Folder(spark, folder).exists() else table.empty(spark)
+    if not Folder(spark, folder).exists():
+        return table.empty(spark)
+    return read_landed(spark, table, folder)
 
 
 def stream_landed(

@@ -1,4 +1,4 @@
-"""The weather provider's HTTP interface, called from tasks."""
+"""The weather provider's HTTP interface: its prices and quotas, and calling it from tasks."""
 
 from __future__ import annotations
 
@@ -11,17 +11,25 @@ from urllib.error import HTTPError
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from gridclim.functions.dates import SECONDS_PER_DAY
+from gridclim.functions.dates import SECONDS_PER_DAY, epoch_seconds
 from gridclim.functions.metrics import mask_has
-from gridclim.plans.quota import QUOTA_WAITS, Quota
 from gridclim.runtime import checkpoint
-from gridclim.schema import METRICS
+from gridclim.schema import LOCATION, METRICS, PAYLOAD_COLUMNS
 from gridclim.sources.forecasts import parse_bodies
 
-# The seconds to wait when the provider reports a limit without naming it.
-UNNAMED_LIMIT_WAIT = 300
+# The provider's price in units for one location-year of archive and for one location's forecast.
+ARCHIVE_COST = 31.3
+FORECAST_COST = 1.2
+# The seconds to wait for a quota to start afresh, and when the provider does not say which it is.
+QUOTA_WAITS = {"minutely": 61, "hourly": 3601, "daily": 86401}
+UNNAMED_QUOTA_WAIT = 300
+
+REQUEST = [*LOCATION, "start_date", "end_date"]
 
 _TIMEOUT_SECONDS = 60
 _ANSWERS_PER_BATCH = 100
@@ -30,6 +38,26 @@ _ANSWER = pa.schema(
 )
 
 
+@dataclass(frozen=True)
+class Quota:
+    """The units that the provider allows in a minute, an hour and a day."""
+
+    minute: float = 600
+    hour: float = 5_000
+    day: float = 10_000
+
+    def requests_allowed(self, cost: float) -> tuple[int, int, int]:
+        """How many requests of one cost fit into a minute, an hour and a day."""
+        if cost > min(self.minute, self.hour, self.day):
+            raise ValueError(f"a request of {cost} units never fits {self}")
+        per_minute = int(self.minute // cost)
+        per_hour = min(int(self.hour // cost), 60 * per_minute)
+        return per_minute, per_hour, min(int(self.day // cost), 24 * per_hour)
+
+
+FREE_QUOTA = Quota()
+
+
 def http_get(url: str) -> str:
     """The body of an answer, also that of a refusal. Raises where trying again could help."""
     try:
@@ -56,24 +84,34 @@ class Provider:
 
     archive_url: str
     forecast_url: str
-    quota: Quota = Quota()
+    quota: Quota = FREE_QUOTA
     connections: int = 8
     retry_waits: tuple[float, ...] = (2, 4, 8, 16, 32)
     get: Callable[[str], str] = http_get
 
-    def ask(self, kind: str, parameters: str) -> str | None:
+    def ask(self, url: str) -> str | None:
         """The answer to one request, or None if the provider cannot be reached."""
-        base = self.archive_url if kind == "archive" else self.forecast_url
         for wait in (*self.retry_waits, 0):
             try:
-                return self.get(f"{base}{'&' if '?' in base else '?'}{parameters}")
+                return self.get(url)
             except (OSError, HTTPException):
                 time.sleep(wait)
         return None
 
+    def request_url(self) -> Column:
+        """The address of a row with a ``kind``, the ``REQUEST`` columns and an ``asked`` mask."""
+        archive, forecast = (
+            base + ("&" if "?" in base else "?") for base in (self.archive_url, self.forecast_url)
+        )
+        metrics = F.concat_ws(",", *(F.when(mask_has(F.col("asked"), m), m) for m in METRICS))
+        values = {name: F.col(name).cast("string") for name in REQUEST} | {"daily": metrics}
+        parameters = (F.concat(F.lit(f"{name}="), value) for name, value in values.items())
+        base = F.when(F.col("kind") == "archive", archive).otherwise(forecast)
+        return F.concat(base, F.concat_ws("&", *parameters))
+
 
 def send(requests: DataFrame, provider: Provider) -> DataFrame:
-    """Send each request once, and return it with a ``body`` and ``fetched_at``.
+    """Send each request, and return it with a ``body`` and ``fetched_at``.
 
     A task that runs into a quota stops asking, and its unanswered requests get ``wait_seconds``.
     The answers are checkpointed, so nothing that reads them can cause a request to be sent again.
@@ -84,22 +122,19 @@ def send(requests: DataFrame, provider: Provider) -> DataFrame:
         for batch in batches:
             for offset in range(0, len(batch), _ANSWERS_PER_BATCH):
                 chunk, answers = batch.slice(offset, _ANSWERS_PER_BATCH), []
-                for request in chunk.select(["kind", "parameters"]).to_pylist():
-                    body = None if wait else provider.ask(**request)
+                for url in chunk["url"].to_pylist():
+                    body = None if wait else provider.ask(url)
                     wait = wait or _wait_demanded_by(body)
-                    answers.append(dict(zip(_ANSWER.names, (body, datetime.now(UTC), wait))))
-                columns = chunk.columns + pa.RecordBatch.from_pylist(answers, _ANSWER).columns
-                yield pa.record_batch(columns, names=chunk.schema.names + _ANSWER.names)
-
-    names = ", ".join(f"IF({mask_has('asked', name)}, '{name}', NULL)" for name in METRICS)
-    addressed = requests.repartition(provider.connections).selectExpr(
-        "*",
-        "concat('latitude=', latitude, '&longitude=', longitude, '&start_date=', start_date,"
-        f" '&end_date=', end_date, '&daily=', concat_ws(',', {names})) AS parameters",
-    )
-    given = ", ".join(f"{name} {kind}" for name, kind in addressed.dtypes)
-    schema = f"{given}, body string, fetched_at timestamp_ltz, wait_seconds int"
-    return checkpoint(addressed.mapInArrow(ask_all, schema).drop("parameters"))
+                    answers.append(
+                        {"body": body, "fetched_at": datetime.now(UTC), "wait_seconds": wait}
+                    )
+                asked = chunk.drop_columns("url")
+                columns = asked.columns + pa.RecordBatch.from_pylist(answers, _ANSWER).columns
+                yield pa.record_batch(columns, names=asked.schema.names + _ANSWER.names)
+
+    addressed = requests.repartition(provider.connections).withColumn("url", provider.request_url())
+    schema = StructType([*requests.schema, *from_arrow_schema(_ANSWER)])
+    return checkpoint(addressed.mapInArrow(ask_all, schema))
 
 
 def _wait_demanded_by(body: str | None) -> int | None:
@@ -107,15 +142,15 @@ def _wait_demanded_by(body: str | None) -> int | None:
     if body is None or '"time"' in body or "limit" not in body.lower():
         return None
     named = (seconds for quota, seconds in QUOTA_WAITS.items() if quota in body.lower())
-    return next(named, UNNAMED_LIMIT_WAIT)
+    return next(named, UNNAMED_QUOTA_WAIT)
 
 
 def _payloads(answers: DataFrame, kind: str) -> DataFrame:
-    return answers.where(f"kind = '{kind}'").selectExpr(
-        "xxhash64(fetched_at, latitude, longitude, start_date, end_date) AS payload_id",
+    return answers.where(F.col("kind") == kind).select(
+        F.xxhash64("fetched_at", *REQUEST).alias("payload_id"),
         "fetched_at",
-        "latitude AS asked_latitude",
-        "longitude AS asked_longitude",
+        F.col("latitude").alias("asked_latitude"),
+        F.col("longitude").alias("asked_longitude"),
         "body",
     )
 
@@ -130,19 +165,20 @@ def archive_payloads(answers: DataFrame) -> DataFrame:
 
     An answer that is not a sound, unbroken run of days lands without ``daily``.
     """
-    names = ", ".join(f"IF(answer.daily.{name} IS NULL, NULL, '{name}')" for name in METRICS)
-    series = ", ".join(f"answer.daily.{name}" for name in METRICS)
-    return parse_bodies(_payloads(answers, "archive")).selectExpr(
-        "* EXCEPT (body, answer, dates, failed_check)",
+    series = {metric: F.col(f"answer.daily.{metric}") for metric in METRICS}
+    names = F.array(*(F.when(values.isNotNull(), name) for name, values in series.items()))
+    first_date = F.get("dates", 0)
+    unbroken_run = F.transform("dates", lambda _, place: F.date_add(first_date, place))
+    daily = F.struct(
+        epoch_seconds(first_date).alias("time_start"),
+        epoch_seconds(F.date_add(first_date, F.array_size("dates"))).alias("time_end"),
+        F.lit(SECONDS_PER_DAY).alias("step_seconds"),
+        F.array_compact(F.array(*series.values())).alias("variables"),
+    )
+    return parse_bodies(_payloads(answers, "archive")).select(
+        *PAYLOAD_COLUMNS,
         "answer.latitude",
         "answer.longitude",
-        f"array_compact(array({names})) AS metrics",
-        f"""CASE WHEN failed_check IS NULL
-                AND dates = transform(dates, (day, place) -> date_add(dates[0], place))
-            THEN struct(
-                unix_date(dates[0]) * {SECONDS_PER_DAY}L AS time_start,
-                (unix_date(dates[0]) + array_size(dates)) * {SECONDS_PER_DAY}L AS time_end,
-                {SECONDS_PER_DAY} AS step_seconds,
-                array_compact(array({series})) AS variables)
-        END AS daily""",
+        F.array_compact(names).alias("metrics"),
+        F.when(F.isnull("failed_check") & (F.col("dates") == unbroken_run), daily).alias("daily"),
     )

@@ -2,39 +2,49 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame
 
-from gridclim.schema import Table
-from gridclim.sources.archive import UNSOUND_ARCHIVES, unsound_archives
-from gridclim.sources.feed import UNKEYED_READINGS, unkeyed_readings
-from gridclim.sources.forecasts import UNSOUND_FORECASTS, unsound_forecasts
-from gridclim.sources.history_files import BAD_LINES, bad_lines
+from gridclim.schema import ARCHIVE_PAYLOADS, DAILY_FEED, FORECAST_PAYLOADS, HISTORY_LINES, Table
+from gridclim.sources.archive import unsound_archives
+from gridclim.sources.feed import unkeyed_readings
+from gridclim.sources.forecasts import unsound_forecasts
+from gridclim.sources.history_files import bad_lines
 from gridclim.sources.store import Store
 
+UNSOUND_ARCHIVES = Table("archive_payloads", {**ARCHIVE_PAYLOADS.columns, "failed_check": "string"})
+UNSOUND_FORECASTS = Table(
+    "forecast_payloads", {**FORECAST_PAYLOADS.columns, "failed_check": "string"}
+)
+UNKEYED_READINGS = Table("readings", DAILY_FEED.columns)
+BAD_LINES = Table("lines", {**HISTORY_LINES.columns, "status": "string"})
+
 
 class Quarantine(Store):
     """A store of its own in a store's ``quarantine`` folder.
 
     It commits by itself, so the evidence is there even when the job fails for lack of good rows.
     Each method takes a whole input, keeps the unusable part of it that it has not seen before,
-    and returns how many rows that was.
+    and returns how many rows that was. The methods may be called from different threads.
     """
 
     def __init__(self, store: Store):
         super().__init__(store.spark, f"{store.root}/quarantine")
+        self._one_writer = threading.Lock()
 
-    def archives(self, payloads: DataFrame) -> int:
-        return self._keep(UNSOUND_ARCHIVES, unsound_archives(payloads), ["payload_id"])
+    def add_archives(self, payloads: DataFrame) -> int:
+        return self._add(UNSOUND_ARCHIVES, unsound_archives(payloads), ["payload_id"])
 
-    def forecasts(self, payloads: DataFrame) -> int:
-        return self._keep(UNSOUND_FORECASTS, unsound_forecasts(payloads), ["payload_id"])
+    def add_forecasts(self, payloads: DataFrame) -> int:
+        return self._add(UNSOUND_FORECASTS, unsound_forecasts(payloads), ["payload_id"])
 
-    def readings(self, feed: DataFrame) -> int:
-        return self._keep(UNKEYED_READINGS, unkeyed_readings(feed), ["reading_id"])
+    def add_readings(self, feed: DataFrame) -> int:
+        return self._add(UNKEYED_READINGS, unkeyed_readings(feed), ["reading_id"])
 
-    def lines(self, lines: DataFrame) -> int:
-        return self._keep(BAD_LINES, bad_lines(lines), ["file_name", "line_id", "line_text"])
+    def add_lines(self, parsed_lines: DataFrame) -> int:
+        return self._add(BAD_LINES, bad_lines(parsed_lines), list(BAD_LINES.columns))
 
-    def _keep(self, table: Table, rows: DataFrame, keys: list[str]) -> int:
-        with self.transaction() as change:
+    def _add(self, table: Table, rows: DataFrame, keys: list[str]) -> int:
+        with self._one_writer, self.transaction() as change:
             return change.append_new(table, rows, keys)

@@ -1,11 +1,14 @@
-"""A folder of Parquet tables that jobs change all at once or not at all.
+"""A folder of Parquet tables that a job changes all at once or not at all.
 
-Every write goes to a new folder. A small JSON commit file then lists the folders that make up
-each table, and readers follow the newest commit. So a job that stops half way leaves nothing
-visible, several tables can change together, and no file is ever rewritten or removed.
+Spark's own overwrite deletes a table before it writes the new one, and its append can stop half
+way. Here every write goes to a new folder instead. A small JSON commit file then lists the folders
+that make up each table, and readers follow the newest commit:
 
     <root>/_commits/0000000007.json
-    <root>/daily_history/version=7/write=5f0c…/year=2021/part-….parquet
+    <root>/daily_history/version=7/write=w5f0c.../year=2021/part-....parquet
+
+So a job that stops leaves nothing visible, several tables can change together, and no file is ever
+rewritten or removed.
 """
 
 from __future__ import annotations
@@ -18,22 +21,25 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gridclim.functions.dates import within
-from gridclim.functions.metrics import exprs, nan_to_null
-from gridclim.runtime import union_all
-from gridclim.schema import METRICS, Table
+from gridclim.frames import absent_from, broadcast_if_few, fits_broadcast, union_all
+from gridclim.functions.metrics import nan_to_null
+from gridclim.schema import CELL, LOCATION, Table
 from gridclim.sources.files import Folder
 
-_SORT_COLUMNS = ["year", "latitude", "longitude", "date", "week"]
+_FILE_ORDER = [*LOCATION, "date", "week"]
 
 
 class MissingTableError(LookupError):
     """The store has no such table."""
 
 
+class ConstraintError(ValueError):
+    """Rows break a table's constraints. The transaction that wrote them is not committed."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job committed first. Nothing was changed, and the job can simply run again."""
 
@@ -45,28 +51,22 @@ class Contents:
     Attributes:
         folders: what the store wrote, relative to the table's folder.
         attached: Parquet files outside the store that the table started from.
-        superseded_years: years for which the attached files no longer count.
+        superseded: the partitions for which the attached files no longer count.
         last_idx: the highest ``idx`` given out; None while the attached files are unexamined.
     """
 
     folders: list[str] = field(default_factory=list)
     attached: str | None = None
-    superseded_years: list[int] = field(default_factory=list)
+    superseded: list[int] = field(default_factory=list)
     last_idx: int | None = 0
 
 
-def years_of(rows: DataFrame) -> list[int]:
-    """The years that daily or weekly rows touch, to read no more of a table than those."""
-    years = rows.selectExpr(f"collect_set({_year_of(rows.columns)})").first()[0]
-    return sorted(years)
-
-
-def _year_of(columns: Collection[str]) -> str:
-    return "year" if "year" in columns else "year(date)"
+def _partition_of_rows(table: Table) -> Column:
+    return F.expr(table.partitioning.expression) if table.partitioning else F.lit(0)
 
 
-def _among(year: str, years: Collection[int]) -> str:
-    return f"{year} IN ({', '.join(map(str, years))})" if years else "false"
+def _partition_of_folder(table: Table, folder: str) -> int:
+    return int(folder.rpartition("=")[2]) if table.partitioning else 0
 
 
 class Snapshot:
@@ -86,53 +86,72 @@ class Snapshot:
         return self.exists(table) and not self.read(table).isEmpty()
 
     def read(
-        self, table: Table, years: Collection[int] | None = None, *, with_version: bool = False
+        self, table: Table, partitions: Collection[int] | None = None, *, mark_written: bool = False
     ) -> DataFrame:
-        """A table's rows, or those of some years only.
+        """A table's rows, or those of some partitions only.
 
-        ``with_version`` adds the ``version`` of the commit that wrote each row's file, which is 0
-        for attached files.
+        Args:
+            mark_written: add a column ``written`` that is false for the rows of attached files.
         """
         if not self.exists(table):
             raise MissingTableError(f"no table {table.name} in {self.root}")
-        contents = self.tables[table.name]
-        parts = []
-        if contents.folders:
-            base = f"{self.root}/{table.name}"
-            reader = self.spark.read.schema(table.ddl).option("basePath", base)
-            rows = reader.parquet(*(f"{base}/{folder}" for folder in contents.folders))
-            parts.append(rows if years is None else rows.where(_among("year", years)))
+        contents, parts = self.tables[table.name], []
+        base = f"{self.root}/{table.name}"
+        paths = [
+            f"{base}/{folder}"
+            for folder in contents.folders
+            if partitions is None or _partition_of_folder(table, folder) in partitions
+        ]
+        if paths:
+            rows = self.spark.read.schema(table.ddl).option("basePath", base).parquet(*paths)
+            parts.append((rows.to(table.schema), True))
         if contents.attached:
-            year = _year_of(table.columns)
             rows = self.spark.read.schema(table.ddl).parquet(contents.attached)
-            rows = rows.where(f"NOT {_among(year, contents.superseded_years)}")
-            rows = rows if years is None else rows.where(_among(year, years))
-            parts.append(rows.selectExpr("*", "0 AS version"))
-        if not parts:
-            parts.append(table.empty(self.spark).selectExpr("*", "0 AS version"))
-        columns = [*table.columns, "version"] if with_version else table.columns
-        return union_all(part.selectExpr(*columns) for part in parts)
+            if contents.superseded:
+                rows = rows.where(~_partition_of_rows(table).isin(contents.superseded))
+            if partitions is not None:
+                rows = rows.where(_partition_of_rows(table).isin(list(partitions)))
+            parts.append((rows, False))
+        return union_all(
+            rows.withColumn("written", F.lit(is_written)) if mark_written else rows
+            for rows, is_written in parts or [(table.empty(self.spark), False)]
+        )
 
     def read_days(self, table: Table, start: date, end: date) -> DataFrame:
         """The rows of a daily table from start to end; other years' files are not opened."""
-        years = range(start.year, end.year + 1) if table.by_year else None
-        return self.read(table, years).where(within("date", start, end))
+        years = range(start.year, end.year + 1) if table.partitioning else None
+        return self.read(table, years).where(F.col("date").between(start, end))
+
+    def read_around(self, table: Table, cells: DataFrame) -> DataFrame:
+        """A part of a daily table that includes every row with one of the given cells.
 
-    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
-        """As much of a daily table as could share a date with the given rows."""
-        years, first, last = rows.selectExpr(
-            "collect_set(year(date))", "unix_date(min(date))", "unix_date(max(date))"
+        Only the cells' years and range of dates are scanned. If the cells are few they are also
+        broadcast as a filter, so that joining a small delivery does not shuffle the table.
+        """
+        day_no = F.unix_date("date")
+        n_cells, first, last, partitions = cells.agg(
+            F.count("date"), F.min(day_no), F.max(day_no), F.collect_set(_partition_of_rows(table))
         ).first()
-        dates = f"date BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
-        return self.read(table, years if table.by_year else None).where(dates if years else "false")
+        first_date, last_date = (F.date_from_unix_date(F.lit(day)) for day in (first, last))
+        rows = self.read(table, partitions).where(F.col("date").between(first_date, last_date))
+        if fits_broadcast(n_cells):
+            return rows.join(F.broadcast(cells.select(*CELL)), CELL, "left_semi")
+        return rows
 
 
 class Transaction(Snapshot):
     """A snapshot under change. It reads its own writes; others see them once it commits.
 
     Different tables may be written from different threads.
+
+    Attributes:
+        before: the committed state that the transaction started from.
     """
 
+    def __init__(self, before: Snapshot):
+        super().__init__(before.spark, before.root, before.version + 1, dict(before.tables))
+        self.before = before
+
     def create(self, *tables: Table) -> None:
         """Add those of the tables that are absent, without rows."""
         for table in tables:
@@ -144,13 +163,12 @@ class Transaction(Snapshot):
             self.tables[table.name] = Contents()
 
     def attach(self, table: Table, path: str) -> None:
-        """Start a table as a copy of existing Parquet files, which are neither moved nor changed."""
+        """Start a table from existing Parquet files, which are neither copied nor changed."""
         self.tables[table.name] = Contents(attached=Folder(self.spark, path).uri, last_idx=None)
 
     def replace(self, table: Table, rows: DataFrame, *, keep_if_empty: bool = False) -> int:
         """Make the rows the whole table and return how many there are."""
-        last_idx = self._last_idx(table) if "idx" in rows.columns and self.exists(table) else 0
-        contents, n_rows = self._write(table, rows, Contents(last_idx=last_idx))
+        contents, n_rows = self._write(table, rows, Contents())
         if n_rows or not keep_if_empty:
             self.tables[table.name] = contents
         return n_rows
@@ -158,7 +176,7 @@ class Transaction(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows, creating the table if need be, and return how many."""
         self.create(table)
-        kept = replace(self.tables[table.name], last_idx=self._last_idx(table))
+        kept = replace(self.tables[table.name], last_idx=self.last_idx(table))
         contents, n_rows = self._write(table, rows, kept)
         if n_rows:
             self.tables[table.name] = contents
@@ -167,93 +185,98 @@ class Transaction(Snapshot):
     def append_new(self, table: Table, rows: DataFrame, keys: list[str]) -> int:
         """Add one row for each key that the table lacks, so that doing it again adds nothing."""
         self.create(table)
-        unseen = rows.dropDuplicates(keys).join(self.read(table), keys, "left_anti")
-        return self.append(table, unseen)
+        return self.append(table, absent_from(rows.dropDuplicates(keys), self.read(table), keys))
 
-    def replace_years(self, table: Table, years: Collection[int], rows: DataFrame) -> None:
-        """Put the rows in place of everything in those years; other years are not rewritten."""
-        contents = self.tables[table.name]
-        suffixes = tuple(f"/year={year}" for year in years)
+    def replace_partitions(
+        self, table: Table, partitions: Collection[int], rows: DataFrame
+    ) -> None:
+        """Put the rows in place of everything in some partitions; the others are not rewritten."""
+        old = self.tables[table.name]
         kept = Contents(
-            [folder for folder in contents.folders if not folder.endswith(suffixes)],
-            contents.attached,
-            sorted({*contents.superseded_years, *years}) if contents.attached else [],
-            self._last_idx(table),
+            [name for name in old.folders if _partition_of_folder(table, name) not in partitions],
+            old.attached,
+            sorted({*old.superseded, *partitions}) if old.attached else [],
+            self.last_idx(table),
         )
         self.tables[table.name], _ = self._write(table, rows, kept)
 
     def upsert(self, table: Table, rows: DataFrame, keys: list[str]) -> None:
         """Put the rows in place of all stored rows that have one of their keys.
 
-        The rows are read more than once, so costly ones should be checkpointed.
+        The partitions that the rows fall into are rewritten, so the keys must determine the
+        partition. The rows are read three times; costly ones should be checkpointed.
         """
         self.create(table)
-        years = years_of(rows) if table.by_year else None
-        untouched = self.read(table, years).join(rows.select(*keys), keys, "left_anti")
-        merged = union_all([untouched, rows])
-        if years is None:
-            self.replace(table, merged)
-        elif years:
-            self.replace_years(table, years, merged)
+        n_rows, partitions = rows.agg(
+            F.count("*"), F.collect_set(_partition_of_rows(table))
+        ).first()
+        if n_rows:
+            replaced = broadcast_if_few(rows.select(*keys), n_rows)
+            untouched = self.read(table, partitions).join(replaced, keys, "left_anti")
+            self.replace_partitions(table, partitions, union_all([untouched, rows]))
 
     def repack(self, table: Table) -> None:
-        """Rewrite what several appends have scattered over small files. No row changes."""
+        """Rewrite the partitions that appends have scattered over many files. No row changes."""
         folders = self.tables[table.name].folders
-        if table.by_year:
-            writes = Counter(int(folder.rpartition("=")[2]) for folder in folders)
-            if years := [year for year, n_writes in writes.items() if n_writes > 1]:
-                self.replace_years(table, years, self.read(table, years))
-        elif len(folders) > 1:
-            self.replace(table, self.read(table))
-
-    def _last_idx(self, table: Table) -> int:
-        if "idx" not in table.columns:
-            return 0
+        n_writes = Counter(_partition_of_folder(table, folder) for folder in folders)
+        if scattered := [partition for partition, n in n_writes.items() if n > 1]:
+            self.replace_partitions(table, scattered, self.read(table, scattered))
+
+    def last_idx(self, table: Table) -> int:
+        """A number that no stored ``idx`` of the table exceeds."""
         known = self.tables[table.name].last_idx
-        if known is None:
-            return self.read(table).selectExpr("coalesce(max(idx), 0)").first()[0]
-        return known
+        if known is None and "idx" in table.columns:
+            known = self.read(table).agg(F.max("idx")).first()[0]
+        return known or 0
 
     def _write(self, table: Table, rows: DataFrame, kept: Contents) -> tuple[Contents, int]:
         """Write rows to a new folder; return ``kept`` with that folder added, and the row count."""
-        values = {name: nan_to_null(name) if name in METRICS else name for name in table.columns}
-        summary = ["count(1) AS n_rows"]
-        if "idx" in values:
-            values["idx"] = f"coalesce(idx, {kept.last_idx + 1} + monotonically_increasing_id())"
-            summary.append(f"greatest(max(idx), {kept.last_idx}) AS last_idx")
-        if table.by_year:
-            values["year"] = _year_of(table.columns)
-
-        rows = table.conform(rows)
-        if table.by_year:
-            rows = rows.withColumn("year", F.expr(values["year"])).hint("rebalance", "year")
-        rows = rows.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
-        if table.constraint:
-            summary.append(f"count_if(({table.constraint}) IS NOT TRUE) AS n_refused")
-        if table.by_year:
-            rows = rows.sortWithinPartitions(*(name for name in _SORT_COLUMNS if name in values))
+        rows = _arranged(table, nan_to_null(table.conform(rows)))
+        summary = [
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(F.expr(table.constraint)).alias("n_admitted"),
+        ]
+        if "idx" in table.columns:
+            new_idx = F.monotonically_increasing_id() + (kept.last_idx + 1)
+            rows = rows.withColumn("idx", F.coalesce("idx", new_idx))
+            summary.append(F.greatest(F.max("idx"), F.lit(kept.last_idx)).alias("last_idx"))
 
         folder = f"version={self.version}/write=w{uuid.uuid4().hex}"
         target = f"{self.root}/{table.name}/{folder}"
+        partition_column = table.partitioning and table.partitioning.column
         observation = Observation()
-        rows.observe(observation, *exprs(*summary)).write.parquet(
-            target, partitionBy="year" if table.by_year else None
-        )
+        rows.observe(observation, *summary).write.parquet(target, partitionBy=partition_column)
         written = observation.get
-        if written.get("n_refused"):
-            raise ValueError(
-                f"{written['n_refused']} rows for {table.name} break: {table.constraint}"
-            )
-        if table.by_year:
-            added = [f"{folder}/{name}" for name in Folder(self.spark, target).names("year=*")]
+        if n_refused := written["n_rows"] - written["n_admitted"]:
+            raise ConstraintError(f"{n_refused} rows for {table.name} break: {table.constraint}")
+
+        if partition_column:
+            names = Folder(self.spark, target).names(f"{partition_column}=*")
+            added = [f"{folder}/{name}" for name in names]
         else:
             added = [folder] if written["n_rows"] else []
         last_idx = written.get("last_idx", kept.last_idx)
         return replace(kept, folders=kept.folders + added, last_idx=last_idx), written["n_rows"]
 
 
+def _arranged(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows grouped into few, sorted files per partition. A large partition gets many tasks."""
+    if not table.partitioning:
+        return rows
+    column = table.partitioning.column
+    return (
+        rows.withColumn(column, _partition_of_rows(table))
+        .hint("rebalance", column)
+        .sortWithinPartitions(column, *(name for name in _FILE_ORDER if name in table.columns))
+    )
+
+
 class Store:
-    """The tables under one root folder, on any file system that Spark can reach."""
+    """The tables under one root folder, on any file system that Spark can reach.
+
+    Of two jobs that change a store at the same time, the later one fails to commit. That rests on
+    a rename that refuses to overwrite, as on HDFS; elsewhere, run one writer per store at a time.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -273,27 +296,26 @@ class Store:
         """A table's rows as of the newest commit."""
         return self.snapshot().read(table)
 
+    @contextmanager
+    def transaction(self) -> Iterator[Transaction]:
+        """Change tables in a ``with`` block; they are committed together unless it raises."""
+        change = Transaction(self.snapshot())
+        yield change
+        if change.tables == change.before.tables:
+            return
+        listed = {name: asdict(contents) for name, contents in sorted(change.tables.items())}
+        if not self._commits.publish(f"{change.version:010d}.json", json.dumps(listed, indent=1)):
+            raise ConcurrentWriteError(f"version {change.version} of {self.root} already exists")
+
     def unused_folders(self) -> list[str]:
         """The written folders that the newest commit does not need.
 
         The store never removes them. An operator may, while no job is reading or writing.
         """
         in_use = {
-            f"{self.root}/{name}/{folder.partition('/year=')[0]}"
+            "/".join([name, *folder.split("/")[:2]])
             for name, contents in self.snapshot().tables.items()
             for folder in contents.folders
         }
         written = Folder(self.spark, self.root).names("*/version=*/write=*")
-        return [path for name in written if (path := f"{self.root}/{name}") not in in_use]
-
-    @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Change tables in a ``with`` block; they are committed together unless it raises."""
-        before = self.snapshot()
-        change = Transaction(self.spark, self.root, before.version + 1, dict(before.tables))
-        yield change
-        if change.tables == before.tables:
-            return
-        listed = {name: asdict(contents) for name, contents in sorted(change.tables.items())}
-        if not self._commits.publish(f"{change.version:010d}.json", json.dumps(listed, indent=1)):
-            raise ConcurrentWriteError(f"version {change.version} of {self.root} already exists")
+        return [f"{self.root}/{name}" for name in written if name not in in_use]

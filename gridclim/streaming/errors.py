@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridclim.functions.dates import SECONDS_PER_DAY, utc_day
-from gridclim.operators.changes import absent_from
+from gridclim.frames import absent_from
+from gridclim.functions.dates import utc_day
 from gridclim.runtime import checkpoint, in_parallel
-from gridclim.schema import CELL, CELL_COLUMNS, DAILY_FEED, FORECAST_PAYLOADS, Table
+from gridclim.schema import (
+    BY_YEAR_OF_DATE,
+    CELL,
+    CELL_COLUMNS,
+    DAILY_FEED,
+    FORECAST_PAYLOADS,
+    Table,
+)
 from gridclim.sources.feed import keyed_readings
 from gridclim.sources.forecasts import forecast_rows
 from gridclim.sources.store import Store
-from gridclim.streaming.runner import Pace
+from gridclim.streaming.runner import ALL_LANDED, Pace
 
-MATCH_WITHIN_DAYS = 30
+MATCH_WITHIN = timedelta(days=30)
 
 FORECAST_ERRORS = Table(
     "forecast_errors",
@@ -25,7 +35,7 @@ FORECAST_ERRORS = Table(
         "lead_days": "int",
         "temperature_error": "double",
     },
-    by_year=True,
+    BY_YEAR_OF_DATE,
 )
 # Every forecast and observed temperature seen so far, under its payload's or reading's id.
 SEEN_TEMPERATURES = Table(
@@ -37,7 +47,7 @@ SEEN_TEMPERATURES = Table(
         "came_at": "timestamp_ltz",
         "temperature": "double",
     },
-    by_year=True,
+    BY_YEAR_OF_DATE,
 )
 
 
@@ -46,28 +56,38 @@ def start_forecast_errors(
     forecast_folder: str,
     feed_folder: str,
     store_folder: str,
-    pace: Pace = Pace(),
+    pace: Pace = ALL_LANDED,
 ) -> StreamingQuery:
     """Append the temperature error of each forecast and reading once both have been seen.
 
     They pair if they have the same cell and the reading arrived within 30 days after the fetch,
     whichever of the two the stream reads first.
     """
-    forecasts = forecast_rows(pace.read(spark, FORECAST_PAYLOADS, forecast_folder)).selectExpr(
-        *CELL, "true", "payload_id", "fetched_at", "temperature_2m_mean"
+    forecasts = forecast_rows(pace.read(spark, FORECAST_PAYLOADS, forecast_folder))
+    readings = keyed_readings(pace.read(spark, DAILY_FEED, feed_folder))
+    both = _temperatures(forecasts, "payload_id", "fetched_at", is_forecast=True).unionByName(
+        _temperatures(readings, "reading_id", "arrived_at", is_forecast=False)
     )
-    readings = keyed_readings(pace.read(spark, DAILY_FEED, feed_folder)).selectExpr(
-        *CELL, "false", "reading_id", "arrived_at", "temperature_2m_mean"
+    return pace.start("forecast_errors", both, store_folder, _write_errors)
+
+
+def _temperatures(rows: DataFrame, id_name: str, time_name: str, *, is_forecast: bool) -> DataFrame:
+    return rows.where(F.isnotnull("temperature_2m_mean")).select(
+        *CELL,
+        F.lit(is_forecast).alias("is_forecast"),
+        F.col(id_name).alias("id"),
+        F.col(time_name).alias("came_at"),
+        F.col("temperature_2m_mean").alias("temperature"),
     )
-    both = forecasts.union(readings).toDF(*SEEN_TEMPERATURES.columns)
-    return pace.start("forecast_errors", both.where("temperature IS NOT NULL"), store_folder, _write)
 
 
-def _write(batch: DataFrame, store: Store) -> None:
+def _write_errors(batch: DataFrame, store: Store) -> None:
+    arrivals = checkpoint(batch.distinct())
     with store.transaction() as change:
         change.create(SEEN_TEMPERATURES, FORECAST_ERRORS)
-        old = change.read_around(SEEN_TEMPERATURES, batch)
-        new = checkpoint(absent_from(batch.distinct(), old, [*CELL, "is_forecast", "id"]))
+        old = change.read_around(SEEN_TEMPERATURES, arrivals)
+        new = absent_from(arrivals, old, [*CELL, "is_forecast", "id"])
+        # A pair is written by the batch that brings the later of its two rows.
         errors = _pairs(new, old.unionByName(new)).union(_pairs(old, new))
         in_parallel(
             store.spark,
@@ -77,21 +97,31 @@ def _write(batch: DataFrame, store: Store) -> None:
 
 
 def _pairs(forecast_side: DataFrame, reading_side: DataFrame) -> DataFrame:
-    forecasts = forecast_side.where("is_forecast").selectExpr(
-        *CELL, "id AS payload_id", "came_at AS fetched_at", "temperature AS predicted"
+    """Join on the cell and a 30-day slot, so that rows far apart in time never meet."""
+    slot = F.floor(F.unix_seconds("came_at") / MATCH_WITHIN.total_seconds())
+    forecasts = forecast_side.where("is_forecast").select(
+        *CELL,
+        F.explode(F.array(slot, slot + 1)).alias("slot"),
+        F.col("id").alias("payload_id"),
+        F.col("came_at").alias("fetched_at"),
+        F.col("temperature").alias("predicted"),
     )
-    readings = reading_side.where("NOT is_forecast").selectExpr(
-        *CELL, "id AS reading_id", "came_at AS arrived_at", "temperature AS observed"
+    readings = reading_side.where(~F.col("is_forecast")).select(
+        *CELL,
+        slot.alias("slot"),
+        F.col("id").alias("reading_id"),
+        F.col("came_at").alias("arrived_at"),
+        F.col("temperature").alias("observed"),
     )
-    longest_wait = MATCH_WITHIN_DAYS * SECONDS_PER_DAY * 1_000_000
+    microseconds_between = F.unix_micros("arrived_at") - F.unix_micros("fetched_at")
     return (
-        forecasts.join(readings, CELL)
-        .where(f"unix_micros(arrived_at) - unix_micros(fetched_at) BETWEEN 0 AND {longest_wait}")
-        .selectExpr(
+        forecasts.join(readings, [*CELL, "slot"])
+        .where(microseconds_between.between(0, MATCH_WITHIN // timedelta(microseconds=1)))
+        .select(
             "payload_id",
             "reading_id",
             *CELL,
-            f"datediff(date, {utc_day('fetched_at')}) AS lead_days",
-            "predicted - observed AS temperature_error",
+            F.datediff("date", utc_day("fetched_at")).alias("lead_days"),
+            (F.col("predicted") - F.col("observed")).alias("temperature_error"),
         )
     )

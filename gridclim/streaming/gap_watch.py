@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridclim.functions.dates import date_literal
 from gridclim.functions.day_bits import DAYS_PER_WORD, bit_of, first_day_in, word_of
-from gridclim.functions.metrics import exprs
 from gridclim.runtime import checkpoint
-from gridclim.schema import CELL, DAILY_FEED, LOCATION, LOCATION_COLUMNS, Table
+from gridclim.schema import DAILY_FEED, LOCATION, LOCATION_COLUMNS, Table
 from gridclim.sources.feed import keyed_readings
 from gridclim.sources.store import Store
-from gridclim.streaming.runner import Pace
+from gridclim.streaming.runner import ALL_LANDED, Pace
 
 FEED_STATUS = Table(
     "feed_status",
@@ -30,52 +29,53 @@ FEED_STATUS = Table(
 
 
 def start_gap_watch(
-    spark: SparkSession, feed_folder: str, store_folder: str, first_day: date, pace: Pace = Pace()
+    spark: SparkSession,
+    feed_folder: str,
+    store_folder: str,
+    first_day: date,
+    pace: Pace = ALL_LANDED,
 ) -> StreamingQuery:
     """Keep a table of each location's missing days since ``first_day`` and how far it lags.
 
     The state is one bit per location and day, so a reading closes its gap however late it comes.
     """
-    watched = (
+    day_no = F.datediff("date", F.lit(first_day))
+    seen = (
         keyed_readings(pace.read(spark, DAILY_FEED, feed_folder))
-        .selectExpr(*CELL, f"datediff(date, {date_literal(first_day)}) AS day_no")
-        .where("day_no >= 0")
-    )
-    seen = watched.groupBy(*exprs(*LOCATION, f"{word_of('day_no')} AS word")).agg(
-        *exprs(f"bit_or({bit_of('day_no')}) AS days", "max(date) AS last_date")
+        .where(F.col("date") >= first_day)
+        .groupBy(*LOCATION, word_of(day_no).alias("word"))
+        .agg(F.bit_or(bit_of(day_no)).alias("days"), F.max("date").alias("last_date"))
     )
 
-    def write(state: DataFrame, store: Store) -> None:
+    def write_status(state: DataFrame, store: Store) -> None:
         with store.transaction() as change:
             change.replace(FEED_STATUS, _status(checkpoint(state), first_day))
 
-    return pace.start("gap_watch", seen, store_folder, write, "complete")
+    # A newer date anywhere changes how far every location lags, so the whole state is passed on.
+    return pace.start("gap_watch", seen, store_folder, write_status, "complete")
 
 
 def _status(seen: DataFrame, first_day: date) -> DataFrame:
-    start = date_literal(first_day)
-    earlier = (
-        "OVER (PARTITION BY latitude, longitude ORDER BY word"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
-    # The first gap lies in the last word that has no gap before it.
-    words = seen.selectExpr(
-        "*",
-        f"coalesce(sum(bit_count(days)) {earlier}, 0) = word * {DAYS_PER_WORD} AS unbroken_so_far",
-        f"{first_day_in('(~days)', 'word')} AS first_unseen",
-    )
-    locations = words.groupBy(*LOCATION).agg(
-        *exprs(
-            "max(last_date) AS last_date",
-            "int(sum(bit_count(days))) AS n_days",
-            f"date_add({start}, max(IF(unbroken_so_far, first_unseen, 0))) AS first_unseen",
+    start, word = F.lit(first_day), F.col("word")
+    earlier = Window.partitionBy(*LOCATION).orderBy(word).rowsBetween(Window.unboundedPreceding, -1)
+    # The first unseen day lies in the last word that has no unseen day before it.
+    unbroken_so_far = F.zeroifnull(F.sum(F.bit_count("days")).over(earlier)) == word * DAYS_PER_WORD
+    unseen_no = F.when(unbroken_so_far, first_day_in(F.bitwise_not("days"), word)).otherwise(0)
+    locations = (
+        seen.withColumn("unseen_no", unseen_no)
+        .groupBy(*LOCATION)
+        .agg(
+            F.max("last_date").alias("last_date"),
+            F.sum(F.bit_count("days")).cast("int").alias("n_days"),
+            F.date_add(start, F.max("unseen_no")).alias("first_unseen"),
         )
     )
-    return locations.withColumn("newest", seen.selectExpr("max(last_date)").scalar()).selectExpr(
+    first_unseen, newest_date = F.col("first_unseen"), seen.agg(F.max("last_date")).scalar()
+    return locations.select(
         *LOCATION,
         "last_date",
         "n_days",
-        f"datediff(last_date, {start}) + 1 - n_days AS n_missing",
-        "IF(first_unseen < last_date, first_unseen, NULL) AS first_missing",
-        "datediff(newest, last_date) AS days_behind",
+        (F.datediff("last_date", start) + 1 - F.col("n_days")).alias("n_missing"),
+        F.when(first_unseen < F.col("last_date"), first_unseen).alias("first_missing"),
+        F.datediff(newest_date, "last_date").alias("days_behind"),
     )

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridclim.functions.metrics import METRIC_STRUCT
-from gridclim.operators.changes import absent_from
-from gridclim.operators.winners import first_per_key, last_per_key
+from gridclim.frames import absent_from, last_per_key
 from gridclim.runtime import checkpoint, in_parallel
 from gridclim.schema import (
     ARCHIVE_PAYLOADS,
+    BY_YEAR_OF_DATE,
     CELL,
     CELL_COLUMNS,
     DAILY_COLUMNS,
@@ -23,24 +25,22 @@ from gridclim.schema import (
     METRICS,
     Table,
 )
-from gridclim.sources.archive import FETCH_ORDER, archive_rows
+from gridclim.sources.archive import FETCH_ORDER, archive_rows, first_fetched
 from gridclim.sources.feed import keyed_readings
 from gridclim.sources.forecasts import sound_forecasts
 from gridclim.sources.quarantine import Quarantine
 from gridclim.sources.store import Store
-from gridclim.streaming.runner import Pace
+from gridclim.streaming.runner import ALL_LANDED, BatchWriter, Pace
 
 _FETCH_COLUMNS = {"fetched_at": "timestamp_ltz", "payload_id": "bigint"}
 # Which payload each streamed history cell, and each location's forecast, came from.
-CELL_ORIGINS = Table("cell_origins", {**CELL_COLUMNS, **_FETCH_COLUMNS}, by_year=True)
+CELL_ORIGINS = Table("cell_origins", {**CELL_COLUMNS, **_FETCH_COLUMNS}, BY_YEAR_OF_DATE)
 FORECAST_ORIGINS = Table("forecast_origins", {**LOCATION_COLUMNS, **_FETCH_COLUMNS})
-DISTINCT_READINGS = Table("distinct_readings", DAILY_COLUMNS, by_year=True)
-
-_FETCH = "struct(fetched_at, payload_id)"
+DISTINCT_READINGS = Table("distinct_readings", DAILY_COLUMNS, BY_YEAR_OF_DATE)
 
 
 def start_history_ingest(
-    spark: SparkSession, archive_folder: str, store_folder: str, pace: Pace = Pace()
+    spark: SparkSession, archive_folder: str, store_folder: str, pace: Pace = ALL_LANDED
 ) -> StreamingQuery:
     """Add the cells of landing archive payloads to daily history, each as it was first fetched.
 
@@ -48,65 +48,72 @@ def start_history_ingest(
     an earlier fetch of it lands late.
     """
     payloads = pace.read(spark, ARCHIVE_PAYLOADS, archive_folder)
+    write = _with_quarantine(_merge_cells, Quarantine.add_archives)
+    return pace.start("history_ingest", payloads, store_folder, write)
+
+
+def start_forecast_refresh(
+    spark: SparkSession, forecast_folder: str, store_folder: str, pace: Pace = ALL_LANDED
+) -> StreamingQuery:
+    """Keep the daily forecast at each location's newest run; runs are never mixed."""
+    payloads = pace.read(spark, FORECAST_PAYLOADS, forecast_folder)
+    write = _with_quarantine(_merge_runs, Quarantine.add_forecasts)
+    return pace.start("forecast_refresh", payloads, store_folder, write)
+
 
-    def write(batch: DataFrame, store: Store) -> None:
+def start_feed_dedupe(
+    spark: SparkSession, feed_folder: str, store_folder: str, pace: Pace = ALL_LANDED
+) -> StreamingQuery:
+    """Append each different observation once, however much later its copies come."""
+    feed = pace.read(spark, DAILY_FEED, feed_folder)
+    write = _with_quarantine(_pass_on_unseen, Quarantine.add_readings)
+    return pace.start("feed_dedupe", feed, store_folder, write)
+
+
+def _with_quarantine(
+    write: BatchWriter, set_aside: Callable[[Quarantine, DataFrame], int]
+) -> BatchWriter:
+    def write_both(batch: DataFrame, store: Store) -> None:
         in_parallel(
-            store.spark, lambda: _merge_cells(batch, store), lambda: Quarantine(store).archives(batch)
+            store.spark, lambda: write(batch, store), lambda: set_aside(Quarantine(store), batch)
         )
 
-    return pace.start("history_ingest", payloads, store_folder, write)
+    return write_both
 
 
 def _merge_cells(payloads: DataFrame, store: Store) -> None:
-    rows = archive_rows(payloads)
+    cells, fetch = checkpoint(first_fetched(archive_rows(payloads))), F.struct(*FETCH_ORDER)
     with store.transaction() as change:
         change.create(DAILY_HISTORY, CELL_ORIGINS)
-        stored = change.read_around(DAILY_HISTORY, rows).selectExpr(*CELL, "true AS is_stored")
-        origins = change.read_around(CELL_ORIGINS, rows).selectExpr(*CELL, f"{_FETCH} AS origin")
-        winners = checkpoint(
-            first_per_key(rows, CELL, FETCH_ORDER)
-            .join(stored, CELL, "left")
-            .join(origins, CELL, "left")
-            .where(f"is_stored IS NULL OR {_FETCH} < origin")
-        )
-        corrections, additions = winners.where("is_stored"), winners.where("is_stored IS NULL")
-        has_corrections = not corrections.isEmpty()
 
-        def write(table: Table) -> None:
-            if has_corrections:
-                change.upsert(table, corrections.selectExpr(*table.columns), CELL)
-            change.append(table, additions.selectExpr(*table.columns))
+        def find_additions() -> DataFrame:
+            return checkpoint(absent_from(cells, change.read_around(DAILY_HISTORY, cells), CELL))
 
-        in_parallel(store.spark, lambda: write(DAILY_HISTORY), lambda: write(CELL_ORIGINS))
+        def find_corrections() -> DataFrame:
+            origins = change.read_around(CELL_ORIGINS, cells).select(*CELL, fetch.alias("origin"))
+            return checkpoint(cells.join(origins, CELL).where(fetch < F.col("origin")))
 
+        additions, corrections = in_parallel(store.spark, find_additions, find_corrections)
 
-def start_forecast_refresh(
-    spark: SparkSession, forecast_folder: str, store_folder: str, pace: Pace = Pace()
-) -> StreamingQuery:
-    """Keep the daily forecast at each location's newest run; runs are never mixed."""
-    payloads = pace.read(spark, FORECAST_PAYLOADS, forecast_folder)
-
-    def write(batch: DataFrame, store: Store) -> None:
-        in_parallel(
-            store.spark, lambda: _merge_runs(batch, store), lambda: Quarantine(store).forecasts(batch)
-        )
+        def write(table: Table) -> None:
+            change.upsert(table, corrections.select(*table.columns), CELL)
+            change.append(table, additions.select(*table.columns))
 
-    return pace.start("forecast_refresh", payloads, store_folder, write)
+        in_parallel(store.spark, lambda: write(DAILY_HISTORY), lambda: write(CELL_ORIGINS))
 
 
 def _merge_runs(payloads: DataFrame, store: Store) -> None:
-    runs = sound_forecasts(payloads).selectExpr(*LOCATION, *FETCH_ORDER, "days")
+    runs = sound_forecasts(payloads).select(*LOCATION, *FETCH_ORDER, "days")
+    fetch = F.struct(*FETCH_ORDER)
     with store.transaction() as change:
         change.create(DAILY_FORECAST, FORECAST_ORIGINS)
-        origins = change.read(FORECAST_ORIGINS).selectExpr(*LOCATION, f"{_FETCH} AS origin")
+        origins = change.read(FORECAST_ORIGINS).select(*LOCATION, fetch.alias("origin"))
         newer = checkpoint(
             last_per_key(runs, LOCATION, FETCH_ORDER)
             .join(origins, LOCATION, "left")
-            .where(f"origin IS NULL OR {_FETCH} > origin")
+            .where(F.isnull("origin") | (fetch > F.col("origin")))
         )
-        if newer.isEmpty():
-            return
-        rows = newer.selectExpr(*LOCATION, "inline(days)")
+        rows = newer.select(*LOCATION, F.inline("days"))
         in_parallel(
             store.spark,
             lambda: change.upsert(DAILY_FORECAST, rows, LOCATION),
@@ -114,26 +121,12 @@ def _merge_runs(payloads: DataFrame, store: Store) -> None:
         )
 
 
-def start_feed_dedupe(
-    spark: SparkSession, feed_folder: str, store_folder: str, pace: Pace = Pace()
-) -> StreamingQuery:
-    """Append each different observation once, however much later its copies come."""
-    feed = pace.read(spark, DAILY_FEED, feed_folder)
-
-    def write(batch: DataFrame, store: Store) -> None:
-        in_parallel(
-            store.spark, lambda: _pass_on(batch, store), lambda: Quarantine(store).readings(batch)
-        )
-
-    return pace.start("feed_dedupe", feed, store_folder, write)
-
-
-def _pass_on(feed: DataFrame, store: Store) -> None:
-    rows = keyed_readings(feed).selectExpr(*CELL, *METRICS)
+def _pass_on_unseen(feed: DataFrame, store: Store) -> None:
+    rows = keyed_readings(feed).select(*CELL, *METRICS)
     # Inside a struct, null metrics compare as equal.
-    packed = [*CELL, f"{METRIC_STRUCT} AS reading"]
+    packed = [*CELL, F.struct(*METRICS).alias("reading")]
     with store.transaction() as change:
         change.create(DISTINCT_READINGS)
-        seen = change.read_around(DISTINCT_READINGS, rows).selectExpr(*packed)
-        unseen = absent_from(rows.distinct().selectExpr(*packed), seen, [*CELL, "reading"])
-        change.append(DISTINCT_READINGS, unseen.selectExpr(*CELL, "reading.*"))
+        seen = change.read_around(DISTINCT_READINGS, rows).select(*packed)
+        unseen = absent_from(rows.distinct().select(*packed), seen, [*CELL, "reading"])
+        change.append(DISTINCT_READINGS, unseen.select(*CELL, "reading.*"))

@@ -5,18 +5,25 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridclim.frames import absent_from
 from gridclim.jobs.serving import open_lookups
-from gridclim.operators.changes import absent_from
 from gridclim.operators.requests import DAILY
 from gridclim.schema import CELL_COLUMNS, LOOKUP_REQUESTS, METRIC_COLUMNS, Table
 from gridclim.sources.store import Store
-from gridclim.streaming.runner import Pace
+from gridclim.streaming.runner import ALL_LANDED, Pace
 
 ANSWERS = Table(
     "daily_answers",
-    {"request_id": "bigint", "tier": "string", **CELL_COLUMNS, "found": "boolean", **METRIC_COLUMNS},
+    {
+        "request_id": "bigint",
+        "tier": "string",
+        **CELL_COLUMNS,
+        "found": "boolean",
+        **METRIC_COLUMNS,
+    },
 )
 
 
@@ -26,21 +33,19 @@ def start_daily_lookups(
     store_folder: str,
     answer_folder: str,
     as_of: date,
-    pace: Pace = Pace(),
+    pace: Pace = ALL_LANDED,
 ) -> StreamingQuery:
     """Answer each request once, from the store as it stands when the stream starts."""
     lookups = open_lookups(spark, DAILY, store_folder, as_of)
 
-    def write(batch: DataFrame, answers: Store) -> None:
-        lowest, highest = batch.selectExpr(
-            "coalesce(min(request_id), 0)", "coalesce(max(request_id), 0)"
-        ).first()
+    def write_answers(batch: DataFrame, answers: Store) -> None:
+        # Ids mostly rise with time, so file statistics skip nearly all earlier answers.
+        id_range = batch.agg(F.min("request_id"), F.max("request_id")).first()
         with answers.transaction() as change:
             change.create(ANSWERS)
-            answered = change.read(ANSWERS).where(f"request_id BETWEEN {lowest} AND {highest}")
-            change.append(
-                ANSWERS, absent_from(lookups.single_answers(batch), answered, ["request_id"])
-            )
+            answered = change.read(ANSWERS).where(F.col("request_id").between(*id_range))
+            fresh = absent_from(lookups.single_answers(batch), answered, ["request_id"])
+            change.append(ANSWERS, fresh)
 
     requests = pace.read(spark, LOOKUP_REQUESTS, request_folder)
-    return pace.start("daily_lookups", requests, answer_folder, write)
+    return pace.start("daily_lookups", requests, answer_folder, write_answers)

@@ -2,28 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridclim.functions.dates import OBSERVATION_DELAY_DAYS, SECONDS_PER_DAY, monday_of
-from gridclim.functions.metrics import METRIC_STRUCT, exprs
+from gridclim.functions.dates import OBSERVATION_DELAY_DAYS, monday_of, utc_day, utc_midnight
 from gridclim.operators.rollup import iso_weeks
 from gridclim.runtime import checkpoint, in_parallel
-from gridclim.schema import DAILY_FEED, LOCATION, METRIC_COLUMNS, WEEK_COLUMNS, WEEK_KEY, Table
-from gridclim.sources.feed import keyed_readings
+from gridclim.schema import (
+    BY_WEEK,
+    DAILY_FEED,
+    LOCATION,
+    METRIC_COLUMNS,
+    METRICS,
+    WEEK_COLUMNS,
+    WEEK_KEY,
+    Table,
+)
+from gridclim.sources.feed import ARRIVAL_ORDER, keyed_readings
 from gridclim.sources.quarantine import Quarantine
 from gridclim.sources.store import Store
-from gridclim.streaming.runner import Pace
+from gridclim.streaming.runner import ALL_LANDED, Pace
 
-FEED_WEEKS = Table("feed_weeks", {**WEEK_COLUMNS, "n_days": "int", **METRIC_COLUMNS}, by_year=True)
+# Divided by week, so that a batch rewrites the open weeks and no others.
+FEED_WEEKS = Table("feed_weeks", {**WEEK_COLUMNS, "n_days": "int", **METRIC_COLUMNS}, BY_WEEK)
 LATE_READINGS = Table("late_readings", DAILY_FEED.columns)
 
-_CLOSING_DAY = f"unix_date({monday_of('date')}) + {7 + OBSERVATION_DELAY_DAYS}L"
-_CLOSES_AT = f"timestamp_seconds(({_CLOSING_DAY}) * {SECONDS_PER_DAY})"
-
 
 def late_folder(store_folder: str) -> str:
-    """The side store that receives the readings that came after their week had closed."""
+    """The side store that receives the readings that missed their week."""
     return f"{store_folder}/late"
 
 
@@ -31,8 +40,8 @@ def start_weekly_rollup(
     spark: SparkSession,
     feed_folder: str,
     store_folder: str,
-    pace: Pace = Pace(),
-    landing_delay: str | None = None,
+    pace: Pace = ALL_LANDED,
+    landing_delay: timedelta | None = None,
 ) -> list[StreamingQuery]:
     """Keep a table of weeks current, and set late readings aside. Returns the two streams.
 
@@ -41,43 +50,46 @@ def start_weekly_rollup(
     the first reading of each of its seven days, however many copies and revisions arrive.
 
     Args:
-        landing_delay: a promise that files land at most this far out of arrival order, such as
-            '1 day'. It lets the stream forget closed weeks. Without it any order gives the same
-            result, and all weeks stay in the state store.
+        landing_delay: a promise that files land at most this far out of arrival order. It sets a
+            watermark, behind which closed weeks are forgotten. Readings dated after their own
+            arrival are then set aside too, since one of them could push the watermark ahead.
+            Without the promise any order gives the same result, and all weeks stay in the state.
     """
     feed = pace.read(spark, DAILY_FEED, feed_folder)
-    on_time = (
-        keyed_readings(feed)
-        .where(f"arrived_at < {_CLOSES_AT}")
-        .selectExpr("*", f"{monday_of('date')} AS monday", f"{_CLOSES_AT} AS closes_at")
-    )
-    if landing_delay:
-        # A reading that arrives on a week's first day shows a closing time nine days ahead.
-        lead = f"{7 + OBSERVATION_DELAY_DAYS} days"
-        on_time = on_time.withWatermark("closes_at", f"{lead} {landing_delay}")
-    first_of_each_day = ", ".join(
-        f"min_by({METRIC_STRUCT}, IF(weekday(date) = {day}, struct(arrived_at, reading_id), NULL))"
-        for day in range(7)
-    )
-    weeks = on_time.groupBy("closes_at", "monday", *LOCATION).agg(
-        *exprs(f"array_compact(array({first_of_each_day})) AS days")
-    )
+    is_on_time = _is_on_time(allow_early=landing_delay is None)
+    readings = keyed_readings(feed).where(is_on_time).withColumn("day", utc_midnight("date"))
+    if landing_delay is not None:
+        delay = timedelta(days=OBSERVATION_DELAY_DAYS) + landing_delay
+        readings = readings.withWatermark("day", f"{delay.total_seconds():.0f} seconds")
+
+    # 1970 began on a Thursday, so windows that start four days later start on Mondays.
+    week = F.window("day", "7 days", startTime="4 days")
+    values, arrival = F.struct(*METRICS), F.struct(*ARRIVAL_ORDER)
+    firsts = (F.min_by(values, F.when(F.weekday("date") == day, arrival)) for day in range(7))
+    weeks = readings.groupBy(week, *LOCATION).agg(F.array_compact(F.array(*firsts)).alias("days"))
+
+    def set_aside(batch: DataFrame, store: Store) -> None:
+        late = keyed_readings(batch).where(~is_on_time)
+        with Store(store.spark, late_folder(store.root)).transaction() as change:
+            in_parallel(
+                store.spark,
+                lambda: change.append_new(LATE_READINGS, late, ["reading_id"]),
+                lambda: Quarantine(store).add_readings(batch),
+            )
+
     return [
         pace.start("weekly_rollup", weeks, store_folder, _write_weeks, "update"),
-        pace.start("late_readings", feed, store_folder, _set_aside),
+        pace.start("late_readings", feed, store_folder, set_aside),
     ]
 
 
-def _write_weeks(changed: DataFrame, store: Store) -> None:
-    weeks = checkpoint(iso_weeks(changed.selectExpr("monday AS date", *LOCATION, "inline(days)")))
-    with store.transaction() as change:
-        change.upsert(FEED_WEEKS, weeks, WEEK_KEY)
-
+def _is_on_time(*, allow_early: bool) -> Column:
+    arrival_day = utc_day("arrived_at")
+    before_closing = arrival_day < F.date_add(monday_of("date"), 7 + OBSERVATION_DELAY_DAYS)
+    return before_closing if allow_early else before_closing & (arrival_day >= F.col("date"))
 
-def _set_aside(feed: DataFrame, store: Store) -> None:
-    def keep_late() -> None:
-        late = keyed_readings(feed).where(f"arrived_at >= {_CLOSES_AT}")
-        with Store(store.spark, late_folder(store.root)).transaction() as change:
-            change.append_new(LATE_READINGS, late, ["reading_id"])
 
-    in_parallel(store.spark, keep_late, lambda: Quarantine(store).readings(feed))
+def _write_weeks(changed: DataFrame, store: Store) -> None:
+    days = changed.select(utc_day("window.start").alias("date"), *LOCATION, F.inline("days"))
+    with store.transaction() as change:
+        change.upsert(FEED_WEEKS, checkpoint(iso_weeks(days)), WEEK_KEY)

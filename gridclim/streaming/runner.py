@@ -12,6 +12,16 @@ from gridclim.schema import Table
 from gridclim.sources.landing import stream_landed
 from gridclim.sources.store import Store
 
+# Keeps the state of running aggregates on the executors' disks instead of in their heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+BatchWriter = Callable[[DataFrame, Store], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -33,7 +43,7 @@ class Pace:
         name: str,
         stream: DataFrame,
         store_folder: str,
-        write: Callable[[DataFrame, Store], object],
+        write: BatchWriter,
         output_mode: str = "append",
     ) -> StreamingQuery:
         """Hand each batch to ``write``, which must cope with being given a batch twice."""
@@ -51,6 +61,9 @@ class Pace:
         )
 
 
+ALL_LANDED = Pace()
+
+
 def wait_for(*streams: StreamingQuery) -> None:
     """Block until all streams have ended. If one fails, the others are stopped too."""
     try:

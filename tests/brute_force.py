@@ -130,14 +130,14 @@ def nearest(point: tuple, locations: list[tuple]) -> tuple:
     return min(locations, key=rank)
 
 
-def batch_verdicts(feed: list[dict], history: list[dict]) -> list[dict]:
+def batch_outcomes(feed: list[dict], history: list[dict]) -> list[dict]:
     """Try the batches one after the other against a set of cells."""
     names = ["date", "latitude", "longitude", *METRICS]
     stored = {tuple(row[name] for name in names[:3]) for row in history}
     batches = defaultdict(set)
     for row in sorted(feed, key=lambda row: (row["arrived_at"], row["batch_id"])):
         batches[row["batch_id"]].add(tuple(row[n] if row[n] == row[n] else None for n in names))
-    taken, verdicts = set(), []
+    taken, outcomes = set(), []
     for batch_id, rows in batches.items():
         cells = {row[:3] for row in rows}
         if any(None in cell or not np.isfinite(cell[1:]).all() for cell in cells):
@@ -151,5 +151,5 @@ def batch_verdicts(feed: list[dict], history: list[dict]) -> list[dict]:
         else:
             status = "accepted"
             taken |= cells
-        verdicts.append({"batch_id": batch_id, "n_rows": len(rows), "status": status})
-    return verdicts
+        outcomes.append({"batch_id": batch_id, "n_rows": len(rows), "status": status})
+    return outcomes

@@ -6,10 +6,10 @@ from datetime import timedelta
 import pytest
 
 from gridclim.jobs.history import append_batches
-from gridclim.operators.batches import judge_batches
+from gridclim.operators.batches import check_batches
 from gridclim.queries.ingest import history_append_atomic
 from gridclim.schema import DAILY_FEED, DAILY_HISTORY
-from tests.brute_force import batch_verdicts, rows_of
+from tests.brute_force import batch_outcomes, rows_of
 from tests.building import daily, day, filled_store, frame, land, reading, values_of
 from tests.comparing import assert_same_rows
 
@@ -36,8 +36,8 @@ FEEDS = {
 }
 
 
-def test_verdicts_on_a_data_folder(spark, data_dir):
-    expected = batch_verdicts(rows_of(data_dir, "daily_feed"), rows_of(data_dir, "daily_history"))
+def test_outcomes_on_a_data_folder(spark, data_dir):
+    expected = batch_outcomes(rows_of(data_dir, "daily_feed"), rows_of(data_dir, "daily_history"))
     assert_same_rows(history_append_atomic(spark, data_dir), expected)
 
 
@@ -45,10 +45,10 @@ def test_verdicts_on_a_data_folder(spark, data_dir):
 @pytest.mark.parametrize("claims_per_task", [25, 1000])
 def test_overlapping_batches(spark, shape, claims_per_task):
     feed, history = feed_of(FEEDS[shape]), [daily("2021-01-01")]
-    verdicts = judge_batches(
+    outcomes = check_batches(
         frame(spark, DAILY_FEED, feed), frame(spark, DAILY_HISTORY, history), claims_per_task
     )
-    assert_same_rows(verdicts, batch_verdicts(feed, history))
+    assert_same_rows(outcomes, batch_outcomes(feed, history))
 
 
 def test_only_accepted_batches_are_written_and_only_once(spark, tmp_path):
@@ -56,6 +56,6 @@ def test_only_accepted_batches_are_written_and_only_once(spark, tmp_path):
     batches = [(1, 1, [0, 1]), (2, 2, [1, 2, 2]), (3, 3, [2, 3]), (4, 4, [3, 5])]
     feed = land(tmp_path, DAILY_FEED, feed_of(batches))
     for statuses in (["stored", "accepted", "conflict", "accepted"], ["stored"] * 4):
-        verdicts = append_batches(spark, feed, store.root)
-        assert values_of(verdicts, "batch_id", "status") == list(enumerate(statuses, start=1))
+        outcomes = append_batches(spark, feed, store.root)
+        assert values_of(outcomes, "batch_id", "status") == list(enumerate(statuses, start=1))
         assert values_of(store.read(DAILY_HISTORY), "day(date)") == [1, 2, 3, 4, 6]

@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 
 from gridclim.models import series as series_module
-from gridclim.models.forecasting import forecast, fresh_starts
-from gridclim.models.series import Series
-from gridclim.models.training import fit_models, fit_pooled
+from gridclim.models.baselines import fit_pooled
+from gridclim.models.forecasting import forecast
+from gridclim.models.training import fit_models
 from gridclim.queries import accuracy, by_name, modelling
 from gridclim.schema import METRICS, MODEL_SOURCE, WEEKLY_HISTORY
 from tests import brute_force
@@ -61,8 +61,8 @@ def scores(errors, naive_errors):
     }
 
 
-def series_of(spark, rows, **options):
-    return Series.of(frame(spark, WEEKLY_HISTORY, in_write_order(rows)), **options)
+def weekly_table(spark, rows):
+    return frame(spark, WEEKLY_HISTORY, in_write_order(rows))
 
 
 def test_saved_models(spark, data_dir):
@@ -224,16 +224,17 @@ def test_cutting_series_into_blocks_changes_nothing(spark, odd_data, monkeypatch
     assert_same_rows(by_name()[name](spark, odd_data), whole, TOLERANCE)
 
 
-def test_blocks_may_be_shorter_than_the_lag_cap(spark):
+def test_blocks_may_be_shorter_than_the_lag_cap(spark, monkeypatch):
+    monkeypatch.setattr(series_module, "BLOCK_ROWS", 3)
     rows = random_walk(HERE, 700, seed=5, pull=(-0.9, -0.6))
     expected = [at(HERE) | brute_force.fit(rows).columns()]
-    models = fit_models(series_of(spark, rows, block_rows=3))
+    models = fit_models(weekly_table(spark, rows))
     assert_same_rows(models.select(*expected[0]), expected, TOLERANCE)
 
 
 def test_known_dynamics_are_recovered(spark):
     rows = random_walk(HERE, 4000, seed=6, pull=(0.5, -0.3)) + random_walk(THERE, 900, 7, pull=())
-    two_lags, drift = fit_models(series_of(spark, rows)).orderBy("latitude").collect()
+    two_lags, drift = fit_models(weekly_table(spark, rows)).orderBy("latitude").collect()
     own_weights = np.reshape(two_lags.coefs, (-1, 12, 12)).diagonal(axis1=1, axis2=2)
     np.testing.assert_allclose(own_weights, [[0.5] * 12, [-0.3] * 12], atol=0.06)
     assert (drift.lag_order, drift.coefs) == (0, [])
@@ -242,7 +243,7 @@ def test_known_dynamics_are_recovered(spark):
 def test_lag_order_zero_forecasts_the_mean_drift(spark):
     rows = random_walk(HERE, 200, seed=7, pull=())
     first, last = rows[0][METRICS[0]], rows[-1][METRICS[0]]
-    weeks = forecast(fresh_starts(series_of(spark, rows)), 3)
+    weeks = forecast(fit_models(weekly_table(spark, rows)), 3)
     expected = [(ahead, last + ahead * (last - first) / 199) for ahead in (1, 2, 3)]
     np.testing.assert_allclose(values_of(weeks, "weeks_ahead", METRICS[0]), expected)
 
@@ -262,10 +263,10 @@ def test_unusable_series_get_a_status_and_stop_nothing(spark):
         *random_walk((7.0, 0.0), 26, seed=7),
         *random_walk((8.0, 0.0), 27, seed=8),
     ]
-    statuses = values_of(fit_models(series_of(spark, rows)), "latitude", "status")
+    statuses = values_of(fit_models(weekly_table(spark, rows)), "latitude", "status")
     assert [status for _, status in statuses] == ["singular"] * 6 + ["too_short", "ok"]
 
 
 def test_pooled_coefficients_are_null_for_dependent_regressors(spark):
     rows = [row | {METRICS[0]: row[METRICS[1]]} for row in random_walk(HERE, 100, seed=9)]
-    assert set(values_of(fit_pooled(series_of(spark, rows)), "coefficient", "n_obs")) == {(None, 97)}
+    assert set(values_of(fit_pooled(weekly_table(spark, rows)), "coefficient", "n_obs")) == {(None, 97)}
