@@ -18,7 +18,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose key does not occur in ``stored``."""
+    """The rows whose key does not occur in ``stored``, where no key should come very often."""
     return rows.join(stored.select(*keys), keys, "left_anti")
 
 

@@ -26,9 +26,9 @@ def last_observed_day(as_of: date) -> date:
     return as_of - timedelta(days=OBSERVATION_DELAY_DAYS)
 
 
-def last_observed_sunday(as_of: date) -> date:
-    """The end of the newest week that has been fully observed on ``as_of``."""
-    newest = last_observed_day(as_of)
+def last_closed_sunday(as_of: date) -> date:
+    """The end of the newest closed week. A week closes on the Wednesday after it."""
+    newest = last_observed_day(as_of) - timedelta(days=1)
     return newest - timedelta(days=newest.isoweekday() % 7)
 
 

@@ -49,14 +49,20 @@ def first_day_in(bits: Column, word: Column | int) -> Column:
 
 
 def runs_in(bits: Column, word: Column) -> Column:
-    """The unbroken runs of days in a word's mask, as structs of ``first_no`` and ``last_no``."""
-    offset = word * DAYS_PER_WORD
-
-    def days_in(mask: Column) -> Column:
-        days = F.sequence(offset, offset + (DAYS_PER_WORD - 1))
-        return F.filter(days, lambda _, position: F.bit_get(mask, position) == 1)
-
-    return F.arrays_zip(
-        days_in(without(bits, F.shiftleft(bits, 1))).alias("first_no"),
-        days_in(without(bits, F.shiftright(bits, 1))).alias("last_no"),
+    """The unbroken runs of days in a mask that is not empty, as ``first_no`` and ``last_no``."""
+    firsts, lasts = without(bits, F.shiftleft(bits, 1)), without(bits, F.shiftright(bits, 1))
+
+    def nth_day_in(mask: Column, n: Column) -> Column:
+        return F.aggregate(
+            F.array_repeat(F.lit(0), n),
+            mask,
+            lambda rest, _: rest.bitwiseAND(rest - 1),
+            lambda rest: first_day_in(rest, word),
+        )
+
+    return F.transform(
+        F.sequence(F.lit(0), F.bit_count(firsts) - 1),
+        lambda n: F.struct(
+            nth_day_in(firsts, n).alias("first_no"), nth_day_in(lasts, n).alias("last_no")
+        ),
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +17,8 @@ ALL_METRICS_MASK = sum(METRIC_BITS.values())
 
 def nan_to_null(rows: DataFrame, columns: Iterable[str] = METRICS) -> DataFrame:
     """Put null in place of NaN, which would otherwise win every maximum and poison every mean."""
-    available = set(rows.columns)
-    present = [name for name in columns if name in available]
-    return rows.replace(math.nan, None, present) if present else rows
+    present, null = set(rows.columns), F.lit(None)
+    return rows.withColumns({name: F.nanvl(name, null) for name in columns if name in present})
 
 
 def is_complete() -> Column:

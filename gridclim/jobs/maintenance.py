@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from calendar import WEDNESDAY
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +12,11 @@ from gridclim.frames import absent_from, last_per_key
 from gridclim.functions.dates import (
     FORECAST_DAYS,
     FORECAST_PAST_DAYS,
+    last_closed_sunday,
     last_observed_day,
-    last_observed_sunday,
 )
 from gridclim.operators.rollup import iso_weeks
+from gridclim.operators.week_keys import unstored_weeks
 from gridclim.runtime import checkpoint, in_parallel
 from gridclim.schema import (
     ARCHIVE_PAYLOADS,
@@ -132,12 +132,10 @@ def current_forecast(payloads: DataFrame, first_day: date, last_day: date) -> Da
 
 def _append_due_weeks(change: Transaction, first_day: date, last_day: date) -> int:
     """Roll up the week before each Wednesday in a range, where weekly history lacks it."""
-    first_run = first_day + timedelta(days=(WEDNESDAY - first_day.weekday()) % 7)
-    if first_run > last_day:
+    one_day = timedelta(days=1)
+    monday, sunday = last_closed_sunday(first_day - one_day) + one_day, last_closed_sunday(last_day)
+    if monday > sunday:
         return 0
-    monday = last_observed_sunday(first_run) - timedelta(days=6)
-    sunday = last_observed_sunday(last_day)
     weeks = iso_weeks(change.read_days(DAILY_HISTORY, monday, sunday)).drop("n_days")
     years = range(monday.isocalendar().year, sunday.isocalendar().year + 1)
-    stored = change.read(WEEKLY_HISTORY, years)
-    return change.append(WEEKLY_HISTORY, absent_from(weeks, stored, WEEK_KEY))
+    return change.append(WEEKLY_HISTORY, unstored_weeks(weeks, change.read(WEEKLY_HISTORY, years)))

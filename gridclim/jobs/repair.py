@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridclim.frames import absent_from
+from gridclim.frames import absent_from, broadcast_if_few
 from gridclim.operators.gaps import Health, check_health, health_by_location
 from gridclim.plans.requests import REPAIR_PLAN, repair_requests
 from gridclim.runtime import checkpoint, in_parallel
@@ -52,14 +52,12 @@ def repair_gaps(
     archives = read_landed(spark, ARCHIVE_PAYLOADS, archive_folder)
     with Store(spark, store_folder).transaction() as change:
         history = change.read(DAILY_HISTORY)
-        known = archives.join(history.select(*LOCATION).distinct(), LOCATION, "left_semi")
-        landed = first_fetched(archive_rows_between(known, start, end))
+        before = check_health(history, start, end)
+        locations = broadcast_if_few(history.select(*LOCATION).distinct(), before.n_locations)
+        relevant = archives.join(locations, LOCATION, "left_semi")
+        landed = first_fetched(archive_rows_between(relevant, start, end))
         missing = absent_from(landed, change.read_days(DAILY_HISTORY, start, end), CELL)
-        cells, before = in_parallel(
-            spark,
-            lambda: checkpoint(missing.select(*CELL_COLUMNS, "payload_id", *METRICS)),
-            lambda: check_health(history, start, end),
-        )
+        cells = checkpoint(missing.select(*CELL_COLUMNS, "payload_id", *METRICS))
         repaired = history.select(*CELL).union(cells.select(*CELL))
         n_filled, _ = in_parallel(
             spark,

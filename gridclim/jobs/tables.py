@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridclim.functions.dates import forecast_window, last_observed_day, last_observed_sunday
+from gridclim.functions.dates import forecast_window, last_closed_sunday, last_observed_day
 from gridclim.operators import catalog
 from gridclim.runtime import in_parallel
 from gridclim.schema import (
@@ -77,7 +77,7 @@ def check_freshness(spark: SparkSession, store_folder: str, as_of: date) -> Data
     due_days = [
         (DAILY_HISTORY, last_observed_day(as_of)),
         (DAILY_FORECAST, forecast_end),
-        (WEEKLY_HISTORY, last_observed_sunday(as_of)),
+        (WEEKLY_HISTORY, last_closed_sunday(as_of)),
         (WEEKLY_FORECAST, forecast_end + timedelta(days=1)),
     ]
     return catalog.for_each_table(

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridclim.frames import absent_from, union_all
-from gridclim.functions.dates import iso_labels, last_observed_sunday, monday_of
+from gridclim.functions.dates import iso_labels, last_closed_sunday, monday_of
 from gridclim.operators.changes import changed_cells
 from gridclim.operators.rollup import iso_weeks, roll_up
-from gridclim.operators.week_keys import newest_per_week
+from gridclim.operators.week_keys import newest_per_week, unstored_weeks
 from gridclim.runtime import checkpoint, in_parallel
 from gridclim.schema import (
     CELL,
@@ -34,9 +34,9 @@ def backfill(spark: SparkSession, store_folder: str) -> DataFrame:
     """Append every week that daily history has and weekly history lacks, and return those."""
     with Store(spark, store_folder).transaction() as change:
         weeks = roll_up(change.read(DAILY_HISTORY))
-        lacking = checkpoint(absent_from(weeks, change.read(WEEKLY_HISTORY), WEEK_KEY))
+        lacking = checkpoint(unstored_weeks(weeks, change.read(WEEKLY_HISTORY)))
         change.append(WEEKLY_HISTORY, lacking.drop("n_days"))
-    return lacking.select(*weeks.columns)
+    return lacking
 
 
 def refresh_revised(
@@ -48,7 +48,7 @@ def refresh_revised(
     their changed cells, all their cells and the stored rows that they replaced counted.
     """
     feed = read_landed(spark, DAILY_FEED, feed_folder)
-    feed = feed.where(F.col("date") <= last_observed_sunday(as_of))
+    feed = feed.where(F.col("date") <= last_closed_sunday(as_of))
     with Store(spark, store_folder).transaction() as change:
         changes = checkpoint(changed_cells(feed, change.read_around(DAILY_HISTORY, feed)))
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridclim.frames import union_all
+from gridclim.frames import broadcast_if_few, union_all
 from gridclim.functions.metrics import nan_to_null
 from gridclim.runtime import checkpoint
 from gridclim.schema import CELL, LOCATION, METRICS
@@ -42,12 +42,17 @@ def check_batches(
         .when(F.max("n_versions") > 1, "repeat")
         .when(F.some("is_stored"), "stored")
     )
-    batches = cells.groupBy("batch_id").agg(
-        F.sum("n_versions").alias("n_rows"),
-        F.min("arrived_at").alias("opened_at"),
-        fault.alias("fault"),
+    # Joined straight from its aggregate, a huge batch could not be split by adaptive execution.
+    batches = checkpoint(
+        cells.groupBy("batch_id").agg(
+            F.sum("n_versions").alias("n_rows"),
+            F.min("arrived_at").alias("opened_at"),
+            fault.alias("fault"),
+        )
     )
-    claims = cells.join(batches.where(F.isnull("fault")), "batch_id").select(*_TURN, *CELL)
+    faultless = batches.where(F.isnull("fault")).select(*_TURN)
+    faultless = broadcast_if_few(faultless, faultless.count())
+    claims = cells.join(faultless, "batch_id").select(*_TURN, *CELL)
     beaten = _beaten_batches(claims, claims_per_task).withColumn("outcome", F.lit("conflict"))
     status = F.coalesce("fault", "outcome", F.lit("accepted")).alias("status")
     return batches.join(beaten, "batch_id", "left").select("batch_id", "n_rows", status)

@@ -10,6 +10,8 @@ from gridclim.functions.metrics import nan_to_null
 from gridclim.schema import CELL, METRICS
 from gridclim.sources.feed import ARRIVAL_ORDER, keyed_readings, unkeyed_readings
 
+_SALTS = 1024
+
 
 def _stored_values(history: DataFrame) -> DataFrame:
     """Each cell's metrics in one struct, where nulls compare as equal."""
@@ -39,19 +41,21 @@ def key_violations(feed: DataFrame, history: DataFrame) -> DataFrame:
     ``problem`` is 'no_key', 'stored' (history has the cell) or 'repeat' (an earlier reading has
     it). ``differs`` tells whether the values differ from those that hold the cell.
     """
-    readings = keyed_readings(feed).withColumn("sent", F.struct(*METRICS)).drop(*METRICS)
-    # A cell is held by its stored row or else by its earliest reading, whose id is then noted.
-    holders = (
-        first_per_key(readings.drop("batch_id"), CELL, ARRIVAL_ORDER)
-        .join(_stored_values(history), CELL, "left")
-        .select(
-            *CELL,
-            F.when(F.isnull("stored"), F.col("reading_id")).alias("holder_id"),
-            F.coalesce("stored", "sent").alias("held"),
-        )
+    # One cell may have any number of readings. They are salted by their id, and what holds the
+    # cell is repeated for each salt that occurs among them.
+    packed = {"sent": F.struct(*METRICS), "salt": F.pmod(F.hash("reading_id"), F.lit(_SALTS))}
+    readings = keyed_readings(feed).distinct().withColumns(packed).drop(*METRICS)
+    earliest = first_per_key(
+        readings.drop("batch_id"), CELL, ARRIVAL_ORDER, F.collect_set("salt").alias("salts")
+    )
+    holders = earliest.join(_stored_values(history), CELL, "left").select(
+        *CELL,
+        F.explode("salts").alias("salt"),
+        F.when(F.isnull("stored"), F.col("reading_id")).alias("holder_id"),
+        F.coalesce("stored", "sent").alias("held"),
     )
     clashes = (
-        readings.join(holders, CELL)
+        readings.join(holders, [*CELL, "salt"])
         .where(~F.col("reading_id").eqNullSafe(F.col("holder_id")))
         .select(
             "reading_id",
@@ -60,6 +64,5 @@ def key_violations(feed: DataFrame, history: DataFrame) -> DataFrame:
             (F.col("sent") != F.col("held")).alias("differs"),
         )
     )
-    no_key = F.lit("no_key").alias("problem")
-    unkeyed = unkeyed_readings(feed).select("reading_id", "batch_id", no_key)
-    return union_all([clashes, unkeyed]).distinct()
+    unkeyed = unkeyed_readings(feed).select("reading_id", "batch_id").distinct()
+    return union_all([clashes, unkeyed.withColumn("problem", F.lit("no_key"))])

@@ -18,6 +18,7 @@ from gridclim.functions.dates import last_observed_day
 from gridclim.functions.metrics import mask_has, nan_to_null
 from gridclim.operators.nearest import index_locations
 from gridclim.operators.range_join import (
+    clip_to_stored,
     mean_from_totals,
     rows_in_spans,
     summed_totals,
@@ -82,13 +83,8 @@ class Lookups:
     def rows_behind(self, requests: DataFrame) -> DataFrame:
         """The stored rows that each list or range request covers, in place of their means."""
         spans, rows = self._spans_and_rows(requests.where(form_of_request() != "single"))
-        earliest, latest = rows.agg(F.min("period"), F.max("period")).first()
-        clipped = spans.withColumns(
-            {
-                "first": F.greatest("first", F.lit(earliest or 0)),
-                "last": F.least("last", F.lit(latest or 0)),
-            }
-        ).where(F.col("first") <= F.col("last"))
+        n_locations = self._history_index.size + self._forecast_index.size
+        clipped = clip_to_stored(spans, rows, n_locations)
         return rows_in_spans(clipped, rows).select(
             "request_id", *self._labels(), self._tier(), *LOCATION, *_asked_metrics(F.col("asked"))
         )

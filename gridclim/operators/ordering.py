@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridclim.frames import broadcast_if_few
 from gridclim.functions.columns import div
 from gridclim.runtime import checkpoint
 
@@ -27,7 +28,7 @@ def number_rows(
     )
     group = Window.partitionBy(*keys)
     last_position = F.sum("length").over(group.orderBy("stretch"))
-    stretches = (
+    stretches = checkpoint(
         in_order.groupBy(*keys, "stretch")
         .agg(F.count("*").alias("length"), F.max("tick").alias("last_tick"))
         .select(
@@ -38,7 +39,7 @@ def number_rows(
         )
     )
     return (
-        in_order.join(stretches, [*keys, "stretch"], "left")
+        in_order.join(broadcast_if_few(stretches, stretches.count()), [*keys, "stretch"], "left")
         .withColumn(position, F.col("tick") + F.col("shift"))
         .drop("stretch", "tick", "shift")
     )

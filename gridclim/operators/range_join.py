@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridclim.frames import broadcast_if_few
 from gridclim.functions.columns import ColumnOrName, all_of
 from gridclim.functions.metrics import nan_to_null
 from gridclim.schema import LOCATION, METRICS
@@ -33,10 +34,27 @@ def mean_from_totals(metric: str) -> Column:
     return F.try_divide(f"{metric}_total", f"{metric}_count")
 
 
+def clip_to_stored(spans: DataFrame, rows: DataFrame, n_locations: int) -> DataFrame:
+    """What is left of each span between the first and last row of its location.
+
+    Args:
+        n_locations: the rows have at most this many locations.
+    """
+    extents = rows.groupBy(*LOCATION).agg(
+        F.min("period").alias("earliest"), F.max("period").alias("latest")
+    )
+    return (
+        spans.join(broadcast_if_few(extents, n_locations), LOCATION)
+        .withColumns({"first": F.greatest("first", "earliest"), "last": F.least("last", "latest")})
+        .where(F.col("first") <= F.col("last"))
+        .drop("earliest", "latest")
+    )
+
+
 def rows_in_spans(spans: DataFrame, rows: DataFrame) -> DataFrame:
     """Each span with every row that has its location and a ``period`` within it.
 
-    A span costs one probe per block, so it should be clipped to the periods that exist.
+    A span costs one probe per block, so long ones should go through ``clip_to_stored`` first.
     """
     probes = spans.withColumn("block", F.explode(F.sequence(_block_of("first"), _block_of("last"))))
     return _join(probes, rows.withColumn("block", _block_of("period")), "inner")

@@ -1,11 +1,11 @@
-"""Find and mend repeated or impossible keys in the weekly tables, which do not enforce any."""
+"""The keys of the weekly tables, which may be repeated or impossible since none is enforced."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridclim.frames import last_per_key
+from gridclim.frames import absent_from, last_per_key
 from gridclim.functions.dates import has_week_53
 from gridclim.functions.metrics import nan_to_null
 from gridclim.schema import METRICS, WEEK_KEY
@@ -15,6 +15,14 @@ def _is_impossible() -> Column:
     return (F.col("week") == 53) & ~has_week_53("year")
 
 
+def unstored_weeks(weeks: DataFrame, weekly: DataFrame) -> DataFrame:
+    """The weeks whose key a weekly table lacks.
+
+    Stored repeats are merged first, because Spark cannot split a hot key on that side of the join.
+    """
+    return absent_from(weeks, weekly.select(*WEEK_KEY).distinct(), WEEK_KEY).select(*weeks.columns)
+
+
 def audit_keys(weekly: DataFrame) -> DataFrame:
     """The keys that are stored more than once or name week 53 of a 52-week year.
 

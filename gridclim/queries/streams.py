@@ -10,15 +10,11 @@ from gridclim.queries.data_folder import path_of, scratch_store, store_copy
 from gridclim.queries.serving import REQUEST_DAY
 from gridclim.schema import (
     ARCHIVE_PAYLOADS,
-    CELL,
-    CELL_COLUMNS,
     DAILY_FEED,
     DAILY_FORECAST,
     DAILY_HISTORY,
     FORECAST_PAYLOADS,
-    LOCATION,
     LOOKUP_REQUESTS,
-    METRICS,
 )
 from gridclim.streaming import ingest
 from gridclim.streaming.errors import FORECAST_ERRORS, start_forecast_errors
@@ -32,19 +28,14 @@ def stream_history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that the archive stream adds to daily history, each with its payload."""
     store = store_copy(spark, data_dir, DAILY_HISTORY)
     wait_for(ingest.start_history_ingest(spark, path_of(data_dir, ARCHIVE_PAYLOADS), store.root))
-    after = store.snapshot()
-    written = after.read(DAILY_HISTORY, mark_written=True).where("written")
-    added = written.join(after.read(ingest.CELL_ORIGINS), CELL)
-    return added.select(*CELL_COLUMNS, "payload_id", *METRICS)
+    return ingest.streamed_cells(store.snapshot())
 
 
 def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily forecast that the forecast stream leaves: each location's newest run."""
     store = scratch_store(spark)
     wait_for(ingest.start_forecast_refresh(spark, path_of(data_dir, FORECAST_PAYLOADS), store.root))
-    after = store.snapshot()
-    forecast = after.read(DAILY_FORECAST).join(after.read(ingest.FORECAST_ORIGINS), LOCATION)
-    return forecast.select(*CELL_COLUMNS, "payload_id", *METRICS)
+    return ingest.streamed_forecast(store.snapshot())
 
 
 def stream_feed_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from gridclim.sources.archive import FETCH_ORDER, archive_rows, first_fetched
 from gridclim.sources.feed import keyed_readings
 from gridclim.sources.forecasts import sound_forecasts
 from gridclim.sources.quarantine import Quarantine
-from gridclim.sources.store import Store
+from gridclim.sources.store import Snapshot, Store
 from gridclim.streaming.runner import ALL_LANDED, BatchWriter, Pace
 
 _FETCH_COLUMNS = {"fetched_at": "timestamp_ltz", "payload_id": "bigint"}
@@ -70,6 +70,19 @@ def start_feed_dedupe(
     return pace.start("feed_dedupe", feed, store_folder, write)
 
 
+def streamed_cells(snapshot: Snapshot) -> DataFrame:
+    """The cells that the history stream has written, each with the payload that it came from."""
+    written = snapshot.read(DAILY_HISTORY, mark_written=True).where("written")
+    cells = written.join(snapshot.read(CELL_ORIGINS), CELL)
+    return cells.select(*CELL_COLUMNS, "payload_id", *METRICS)
+
+
+def streamed_forecast(snapshot: Snapshot) -> DataFrame:
+    """The rows that the forecast stream has written, each with the payload that it came from."""
+    rows = snapshot.read(DAILY_FORECAST).join(snapshot.read(FORECAST_ORIGINS), LOCATION)
+    return rows.select(*CELL_COLUMNS, "payload_id", *METRICS)
+
+
 def _with_quarantine(
     write: BatchWriter, set_aside: Callable[[Quarantine, DataFrame], int]
 ) -> BatchWriter:
