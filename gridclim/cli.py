@@ -211,6 +211,7 @@ COMMANDS = {
     "append-batches": Command(history.append_batches, "feed_folder store_folder output"),
     "merge-readings": Command(history.merge_readings, "feed_folder store_folder output"),
     "backfill-weeks": Command(weeks.backfill, "store_folder output"),
+    "reconcile-weeks": Command(weeks.reconcile, "store_folder output"),
     "refresh-weeks": Command(weeks.refresh_revised, "feed_folder store_folder as_of output"),
     "compact-weeks": Command(weeks.compact_history, "store_folder output"),
     "merge-outlook": Command(weeks.merge_outlook, "store_folder output"),

@@ -35,8 +35,7 @@ from gridclim.sources.store import Snapshot, Store, Transaction
 
 logger = logging.getLogger(__name__)
 
-LINE_MODES = ["csv", "lines"]
-MODES = [*LINE_MODES, "archive"]
+MODES = ["csv", "lines", "archive"]
 
 
 def needs_bootstrap(snapshot: Snapshot) -> bool:
@@ -100,13 +99,15 @@ def bootstrap(
 
 def load_lines(change: Transaction, quarantine: Quarantine, mode: str, folder: str) -> int:
     """Make the good CSV lines of a folder the daily history, and quarantine the bad ones."""
-    if mode not in LINE_MODES:
-        raise ValueError(f"the mode must be one of {', '.join(LINE_MODES)}, not {mode!r}")
-    spark = change.spark
-    lines = read_lines(spark, folder) if mode == "csv" else read_landed(spark, HISTORY_LINES, folder)
+    if mode == "csv":
+        lines = read_lines(change.spark, folder)
+    elif mode == "lines":
+        lines = read_landed(change.spark, HISTORY_LINES, folder)
+    else:
+        raise ValueError(f"the mode must be csv or lines, not {mode!r}")
     parsed = checkpoint(parse_lines(lines))
     n_rows, _ = in_parallel(
-        spark,
+        change.spark,
         lambda: _fill(change, DAILY_HISTORY, loaded_rows(parsed)),
         lambda: quarantine.add_lines(parsed),
     )

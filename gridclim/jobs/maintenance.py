@@ -24,7 +24,6 @@ from gridclim.schema import (
     DAILY_FORECAST,
     DAILY_HISTORY,
     FORECAST_PAYLOADS,
-    WEEK_KEY,
     WEEKLY_HISTORY,
 )
 from gridclim.sources.archive import (

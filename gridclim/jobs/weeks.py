@@ -11,7 +11,7 @@ from gridclim.frames import absent_from, union_all
 from gridclim.functions.dates import iso_labels, last_closed_sunday, monday_of
 from gridclim.operators.changes import changed_cells
 from gridclim.operators.rollup import iso_weeks, roll_up
-from gridclim.operators.week_keys import newest_per_week, unstored_weeks
+from gridclim.operators.week_keys import newest_per_week, stale_weeks, unstored_weeks
 from gridclim.runtime import checkpoint, in_parallel
 from gridclim.schema import (
     CELL,
@@ -29,6 +29,9 @@ from gridclim.schema import (
 from gridclim.sources.landing import read_landed
 from gridclim.sources.store import Snapshot, Store
 
+# Values that were once kept in single precision are off by less than this.
+AGREEMENT_TOLERANCE = 0.01
+
 
 def backfill(spark: SparkSession, store_folder: str) -> DataFrame:
     """Append every week that daily history has and weekly history lacks, and return those."""
@@ -39,6 +42,18 @@ def backfill(spark: SparkSession, store_folder: str) -> DataFrame:
     return lacking
 
 
+def reconcile(spark: SparkSession, store_folder: str) -> DataFrame:
+    """Replace the stored weeks that disagree with their seven stored days, and return the new rows.
+
+    A week that was rolled up while days were missing stays wrong after a repair has filled them.
+    """
+    with Store(spark, store_folder).transaction() as change:
+        complete = iso_weeks(change.read(DAILY_HISTORY)).where(F.col("n_days") == 7)
+        stale = checkpoint(stale_weeks(complete, change.read(WEEKLY_HISTORY), AGREEMENT_TOLERANCE))
+        change.upsert(WEEKLY_HISTORY, stale.drop("n_disagreeing"), WEEK_KEY)
+    return stale
+
+
 def refresh_revised(
     spark: SparkSession, feed_folder: str, store_folder: str, as_of: date
 ) -> DataFrame:
@@ -64,7 +79,7 @@ def refresh_revised(
 
 
 def _recomputed_weeks(stored: Snapshot, changes: DataFrame) -> DataFrame:
-    """The weeks that hold a changed cell, rolled up from those cells and their stored neighbours."""
+    """The weeks that hold a changed cell, rolled up from such cells and the stored others."""
     mondays = changes.select(*LOCATION, monday_of("date").alias("monday")).distinct()
     week_days = F.array(*(F.date_add("monday", offset) for offset in range(7)))
     all_cells = mondays.select(*LOCATION, F.explode(week_days).alias("date"))

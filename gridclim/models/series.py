@@ -72,10 +72,10 @@ class Series:
         ``obs_no`` numbers a series' ``n_obs`` differences from 1, and ``weeks_apart`` tells how
         far apart the two rows were.
         """
-        return self._numbered(self._steps.dropna(subset=METRICS), "obs_no", "n_obs")
+        return self._numbered(self._steps.where(is_complete()), "obs_no", "n_obs")
 
     def bases(self) -> DataFrame:
-        """Where forecasts start: the values and Monday of each series' last complete row, if any."""
+        """Where forecasts start: the values and Monday of the last complete row; null if none."""
         start = F.struct(F.col("week_start").alias("base_week"), F.array(*METRICS).alias("base"))
         latest = F.max_by(start, F.when(is_complete(), F.struct(*SERIES_ORDER)))
         return self.rows.groupBy(*self.keys).agg(latest.alias("end")).select(*self.keys, "end.*")

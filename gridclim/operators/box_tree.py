@@ -15,18 +15,21 @@ import numpy as np
 # Bounds a task's memory where little can be pruned, as for points in the middle of a ring.
 _MAX_OPEN_PAIRS = 1 << 18
 
+# The nodes of one level, as arrays of their lowest item and of their south, west, north and east.
+Level = tuple[np.ndarray, ...]
+
 
 class BoxTree(TypedDict):
     """A complete binary tree, in which node ``n`` has the nodes ``2n`` and ``2n + 1`` below it.
 
     Attributes:
         latitude, longitude: the anchor of each item.
-        levels: from the root down, arrays of each node's lowest item, south, west, north and east.
+        levels: from the root down to the leaves, each of which is one item.
     """
 
     latitude: np.ndarray
     longitude: np.ndarray
-    levels: list[tuple[np.ndarray, ...]]
+    levels: list[Level]
 
 
 def build_tree(anchors: np.ndarray, boxes: np.ndarray | None = None) -> BoxTree:
@@ -68,31 +71,58 @@ def search(
         The item number for each point, and the open (point, item) pairs with shape (m, 2).
     """
     levels = tree["levels"]
+    leaf, passed_by = _descend(levels, latitude, longitude)
+    best_item = levels[-1][0][leaf]
+    best = _to_anchor(tree, best_item, latitude, longitude)
+    pending = []
+    for level, (node, to_box) in enumerate(passed_by, start=1):
+        point = np.flatnonzero(to_box <= best / slack**2)
+        pending.append((level, point, node[point]))
+    pending.append((len(levels) - 1, np.arange(len(leaf)), leaf))
+
     no_item = len(tree["latitude"])
-    best_item = np.full(len(latitude), no_item)
-    best = np.full(len(latitude), np.inf)
-    still_open = [np.empty((0, 2), np.int64)]
-    pending = [(0, np.arange(len(latitude)), np.zeros(len(latitude), np.int64))]
+    still_open = []
     while pending:
         level, point, node = pending.pop()
-        item, south, west, north, east = (column[node] for column in levels[level])
-        y, x = latitude[point], longitude[point]
-        with np.errstate(over="ignore"):
-            to_anchor = (y - tree["latitude"][item]) ** 2 + (x - tree["longitude"][item]) ** 2
-            to_box = ((y - y.clip(south, north)) ** 2 + (x - x.clip(west, east)) ** 2) * slack**2
-
+        item, y, x = levels[level][0][node], latitude[point], longitude[point]
+        to_anchor = _to_anchor(tree, item, y, x)
         best_item[point[to_anchor < best[point]]] = no_item
         np.minimum.at(best, point, to_anchor)
-        bound = best[point]
-        np.minimum.at(best_item, point, np.where(to_anchor == bound, item, no_item))
+        np.minimum.at(best_item, point, np.where(to_anchor == best[point], item, no_item))
 
+        to_box, bound = _to_box(levels[level], node, y, x), best[point] / slack**2
         promising = (to_box < bound) | ((to_box == bound) & (item < best_item[point]))
         point, node = point[promising], node[promising]
         if level + 1 == len(levels):
             still_open.append(np.column_stack([point, item[promising]]))
             continue
-        point, node = point.repeat(2), (2 * node[:, None] + [0, 1]).ravel()
+        point, node = np.tile(point, 2), np.concatenate([2 * node, 2 * node + 1])
         for start in range(0, len(point), _MAX_OPEN_PAIRS):
             piece = slice(start, start + _MAX_OPEN_PAIRS)
             pending.append((level + 1, point[piece], node[piece]))
     return best_item, np.concatenate(still_open)
+
+
+def _descend(
+    levels: list[Level], y: np.ndarray, x: np.ndarray
+) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Follow the nearer box down to a leaf; also give each level's other node and its distance."""
+    node, passed_by = np.zeros(len(y), np.int64), []
+    for level in levels[1:]:
+        to_first, to_second = _to_box(level, 2 * node, y, x), _to_box(level, 2 * node + 1, y, x)
+        node = 2 * node + (to_second < to_first)
+        passed_by.append((node ^ 1, np.maximum(to_first, to_second)))
+    return node, passed_by
+
+
+def _to_anchor(tree: BoxTree, item: np.ndarray, y: np.ndarray, x: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return (y - tree["latitude"][item]) ** 2 + (x - tree["longitude"][item]) ** 2
+
+
+def _to_box(level: Level, node: np.ndarray, y: np.ndarray, x: np.ndarray) -> np.ndarray:
+    south, west, north, east = (edges[node] for edges in level[1:])
+    nearest_y = np.minimum(np.maximum(y, south), north)
+    nearest_x = np.minimum(np.maximum(x, west), east)
+    with np.errstate(over="ignore"):
+        return (y - nearest_y) ** 2 + (x - nearest_x) ** 2

@@ -122,7 +122,7 @@ class Lookups:
         return spans, self._rows
 
     def _narrowed(self, wanted: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-        """Broadcast a counted few keys as a filter, so that other stored rows are never shuffled."""
+        """Broadcast keys known to be few as a filter, so that other rows are never shuffled."""
         wanted = checkpoint(wanted)
         wanted_keys = F.broadcast(wanted.select(*keys).distinct())
         return wanted, self._rows.join(wanted_keys, keys, "left_semi")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from gridclim.frames import with_column_once
 from gridclim.functions.geo import is_placed, squared_distance_to
 from gridclim.operators.box_tree import BoxTree, build_tree, search
+from gridclim.operators.salting import salted_left_join
 from gridclim.runtime import checkpoint
 from gridclim.schema import LOCATION
 
@@ -40,7 +41,8 @@ class Limits:
     Attributes:
         broadcast: the most locations, or tile boxes, in a broadcast tree; 250,000 take 25 MB.
         tile: the number of locations that a tile is aimed at.
-        points_per_task: a tile that draws more points is searched by several tasks.
+        points_per_task: a tile that draws more points, or a point that comes more often, is
+            shared among several tasks.
     """
 
     broadcast: int = 250_000
@@ -157,7 +159,7 @@ class TiledLocations:
             .groupBy(*LOCATION)
             .agg(F.min_by("found", F.struct(distance, "found")).alias(name))
         )
-        return points.join(matches, LOCATION, "left")
+        return salted_left_join(points, checkpoint(matches), LOCATION, self.points_per_task)
 
     def _visits(self, points: DataFrame) -> DataFrame:
         """Each point once for every tile that could hold its nearest location."""

@@ -154,7 +154,7 @@ def _listed_names() -> Column:
 
 
 def valid_requests(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """Each answerable request to an endpoint once, with ``form``, ``periods`` and ``asked`` mask."""
+    """Each valid request to an endpoint once, with ``form``, ``periods`` and ``asked`` mask."""
     once = (
         requests.where((F.col("endpoint") == endpoint.name) & is_placed())
         .select("request_id", "time_spec", *LOCATION, "metrics")

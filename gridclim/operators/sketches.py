@@ -65,7 +65,7 @@ def frequent_points(points: DataFrame, share: float = 0.0015) -> DataFrame:
 
     Estimates are within 0.04% of all rows, so only points that close to the share are in doubt.
     """
-    # No more than 1 / share points can reach the share; asking for twice that leaves room for error.
+    # At most 1 / share points can reach the share; asking for twice that leaves room for error.
     top = F.call_function(
         "approx_top_k", F.concat_ws(" ", *_point()), F.lit(int(2 / share)), F.lit(_TRACKED_POINTS)
     )

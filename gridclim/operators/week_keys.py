@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridclim.frames import absent_from, last_per_key
 from gridclim.functions.dates import has_week_53
 from gridclim.functions.metrics import nan_to_null
-from gridclim.schema import METRICS, WEEK_KEY
+from gridclim.schema import METRICS, WEEK_COLUMNS, WEEK_KEY
 
 
 def _is_impossible() -> Column:
@@ -23,6 +23,22 @@ def unstored_weeks(weeks: DataFrame, weekly: DataFrame) -> DataFrame:
     return absent_from(weeks, weekly.select(*WEEK_KEY).distinct(), WEEK_KEY).select(*weeks.columns)
 
 
+def stale_weeks(weeks: DataFrame, weekly: DataFrame, tolerance: float) -> DataFrame:
+    """The weeks that a weekly table holds with other values, in ``n_disagreeing`` of its rows."""
+
+    def agree(rolled_up: Column, stored: Column) -> Column:
+        return rolled_up.eqNullSafe(stored) | (F.abs(rolled_up - stored) <= tolerance)
+
+    stored_rows = nan_to_null(weekly).select(*WEEK_KEY, F.array(*METRICS).alias("stored"))
+    agreements = F.zip_with(F.array(*METRICS), "stored", agree)
+    return (
+        weeks.join(stored_rows, WEEK_KEY)
+        .where(~F.forall(agreements, lambda agrees: agrees.eqNullSafe(True)))
+        .groupBy(*WEEK_COLUMNS)
+        .agg(F.count("*").alias("n_disagreeing"), *(F.first(m).alias(m) for m in METRICS))
+    )
+
+
 def audit_keys(weekly: DataFrame) -> DataFrame:
     """The keys that are stored more than once or name week 53 of a 52-week year.
 
@@ -32,7 +48,7 @@ def audit_keys(weekly: DataFrame) -> DataFrame:
         nan_to_null(weekly)
         .groupBy(*WEEK_KEY, *METRICS)
         .agg(F.count("*").alias("n_copies"))
-        .groupBy("year", "week", "latitude", "longitude")
+        .groupBy(*WEEK_COLUMNS)
         .agg(F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_versions"))
         .withColumn("impossible", _is_impossible())
         .where((F.col("n_rows") > 1) | F.col("impossible"))

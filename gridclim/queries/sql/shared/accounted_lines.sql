@@ -11,7 +11,7 @@ WITH split AS (
             WHEN regexp_full_match(field, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                 AND isfinite(try_cast(field AS DOUBLE)) THEN try_cast(field AS DOUBLE) END) AS numbers
     FROM split
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN coalesce(line_text, '') = '' THEN 'blank'
         WHEN fields = ['date', 'latitude', 'longitude', <<'@'>>] THEN 'header'
@@ -28,6 +28,6 @@ SELECT line_id,
         WHEN 1 THEN 'loaded' ELSE 'repeat' END AS status,
     date, numbers[2] AS latitude, numbers[3] AS longitude,
     <<numbers[3 + list_position(names, '@')] AS @>>
-FROM (SELECT *, [<<'@'>>] AS names FROM judged WHERE fault IS NULL)
+FROM (SELECT *, [<<'@'>>] AS names FROM checked WHERE fault IS NULL)
 UNION ALL BY NAME
-SELECT line_id, fault AS status FROM judged WHERE fault IS NOT NULL
+SELECT line_id, fault AS status FROM checked WHERE fault IS NOT NULL

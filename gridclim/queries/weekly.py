@@ -46,6 +46,11 @@ def weekly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return weeks.backfill(spark, store_copy(spark, data_dir, DAILY_HISTORY, WEEKLY_HISTORY).root)
 
 
+def weekly_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks rewritten because what was stored disagreed with their seven days."""
+    return weeks.reconcile(spark, store_copy(spark, data_dir, DAILY_HISTORY, WEEKLY_HISTORY).root)
+
+
 def weekly_refresh_revised(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The weeks recomputed because the feed brought late or revised days for them."""
     store = store_copy(spark, data_dir, DAILY_HISTORY, WEEKLY_HISTORY)

@@ -92,7 +92,8 @@ class Model:
             variance = variance + sum(responses) @ noise @ sum(responses).T
             errors.append(np.sqrt(variance.diagonal()))
             lags = range(1, min(ahead, self.order) + 1)
-            responses.append(sum(responses[ahead - j] @ self.matrices[j - 1] for j in lags) + 0 * noise)
+            terms = (responses[ahead - lag] @ self.matrices[lag - 1] for lag in lags)
+            responses.append(sum(terms, np.zeros((K, K))))
         return errors
 
     def spectral_radius(self) -> float:

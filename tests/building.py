@@ -83,7 +83,8 @@ def archive(
         "step_seconds": 86400,
         "variables": [values] * len(names or []),
     }
-    return _envelope(payload_id, fetched) | at(location) | {"metrics": names, "daily": series | changed}
+    answer = {**at(location), "metrics": names, "daily": series | changed}
+    return _envelope(payload_id, fetched) | answer
 
 
 def forecast_body(dates: list, values: list, location: tuple = HERE, **changed) -> str:

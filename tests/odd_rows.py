@@ -1,4 +1,4 @@
-"""A data folder of edge cases. Every row, the corrupted texts included, is made up for the tests."""
+"""A data folder of edge cases. All rows, corrupted texts included, are made up for the tests."""
 
 from __future__ import annotations
 
@@ -151,6 +151,7 @@ def forecast_payloads() -> list[dict]:
     fetched = "2021-01-06T01:00"
     window = days("2021-01-03", "2021-01-23")
     good = forecast_body(["2021-01-07"], [1.5])
+    year_end = forecast_body(days("2020-12-27", "2020-12-31"), [3, 1, 4, 1, 5])
     faulty = [
         None,
         "",
@@ -193,7 +194,7 @@ def forecast_payloads() -> list[dict]:
         forecast(1, fetched, forecast_body(window, list(range(len(window))))),
         forecast(2, fetched, forecast_body(["2021-1-7", "2021-01-05"], [None, 2e1], snow=["x"])),
         forecast(3, "2021-01-05T23:59", forecast_body(window[:3], [1, 2, 3], THERE)),
-        forecast(4, "2020-12-28T05:00", forecast_body(days("2020-12-27", "2020-12-31"), [3, 1, 4, 1, 5])),
+        forecast(4, "2020-12-28T05:00", year_end),
         forecast(5, "2021-01-09T05:00", forecast_body(window[7:8], [1], NEW, cloud_cover_max=None)),
         forecast(6, "2021-01-13T05:00", forecast_body(window[:1], [1], NEW)),
         forecast(
@@ -245,13 +246,14 @@ def lookup_requests() -> list[dict]:
         *("2020-12-01:2020-12-02:2020-12-03", "2020-12-01,2020-12-02:2020-12-03"),
         ",".join(map(str, days("2015-01-01", "2020-01-01") * 2)),
         *("2020-53", "2021-01", "2021-53", "2016-53", "2020-54", "2020-00", "1899-01", "2020-1"),
-        *(" 2020-10", "2020-10\n", "2020-10 ,2020-11", "2020-10,\t 2020-11,2020-10", "2020-53,2020-53"),
+        *(" 2020-10", "2020-10\n", "2020-10 ,2020-11"),
+        *("2020-10,\t 2020-11,2020-10", "2020-53,2020-53"),
         *("2021-02\x0c:\r2019-50", "1900-01:2099-53", "2020-53:2020-53", "2020-01:2020-02,2020-03"),
     ]
     points = [HERE, (48.0, 5.0), (48.1, 5.0), (-0.0, 0.0), (-40.0, -400.0), (1e200, 1e18)]
     points += [(1e18, 1e18), (NAN, 5.0), (47.0, None), (INF, 5.0), (49.0, 5.0)]
-    asked = ["all", None, "all", "", " all", "precipitation_sum ,x,\tcloud_cover_min,precipitation_sum"]
-    asked += ["all"]
+    untidy_list = "precipitation_sum ,x,\tcloud_cover_min,precipitation_sum"
+    asked = ["all", None, "all", "", " all", untidy_list, "all"]
     cases = product(["daily", "weekly"], specs, points)
     rows = [request(no, *case, asked[no % len(asked)]) for no, case in enumerate(cases)]
     rows += [request(-1, "Daily", "2021-01-03"), request(-2, None, "2021-01-03")]

@@ -17,15 +17,18 @@ from tests.comparing import assert_same_rows
 def feed_of(batches):
     """Readings for batches given as id, minute of arrival and day numbers."""
     cells = [(batch_id, minute, no) for batch_id, minute, day_nos in batches for no in day_nos]
+    new_year = day("2021-01-01")
     return [
-        reading(place, f"2021-02-01T00:{minute:02d}", day("2021-01-01") + timedelta(no), batch_id=of)
+        reading(place, f"2021-02-01T00:{minute:02d}", new_year + timedelta(no), batch_id=of)
         for place, (of, minute, no) in enumerate(cells)
     ]
 
 
 def tangle():
     draws = random.Random(4)
-    return [(no, draws.randrange(9), draws.sample(range(70), draws.randint(1, 3))) for no in range(90)]
+    return [
+        (no, draws.randrange(9), draws.sample(range(70), draws.randint(1, 3))) for no in range(90)
+    ]
 
 
 FEEDS = {

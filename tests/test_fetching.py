@@ -132,7 +132,8 @@ def test_requests_take_the_earliest_minute_with_room(spark, quota):
     periods = [(1, quota.minute), (60, quota.hour), (1440, quota.day)]
 
     def has_room(length, units):
-        return (sum(used // length == now // length for used in minutes) + 1) * ARCHIVE_COST <= units
+        n_sent = sum(minute // length == now // length for minute in minutes)
+        return (n_sent + 1) * ARCHIVE_COST <= units
 
     while len(minutes) < 700:
         if all(has_room(*period) for period in periods):

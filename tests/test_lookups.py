@@ -11,7 +11,19 @@ from gridclim.operators.range_join import rows_in_spans, summed_totals, totals_i
 from gridclim.operators.requests import DAILY, WEEKLY
 from gridclim.operators.responses import as_responses
 from gridclim.schema import DAILY_HISTORY, LOOKUP_REQUESTS, METRICS
-from tests.building import HERE, THERE, at, daily, day, days, frame, metrics, request, values_of, weekly
+from tests.building import (
+    HERE,
+    THERE,
+    at,
+    daily,
+    day,
+    days,
+    frame,
+    metrics,
+    request,
+    values_of,
+    weekly,
+)
 
 VALUE = METRICS[0]
 AS_OF = day("2024-03-10")
@@ -25,9 +37,10 @@ def answers_to(spark, endpoint, history, forecast, *asked):
 
 def test_each_side_of_the_cutoff_is_read_at_its_own_nearest_location(spark):
     march = days("2024-03-01", "2024-03-31")
-    places = {HERE: 1.0, THERE: 50.0, (80.0, 5.0): 50.0}
-    history = [daily(when, *place) for when in march for place in places.items()]
-    forecast = [daily(when, *place) for when in march for place in [(HERE, 70.0), ((48.2, 5.0), 3.0)]]
+    observed = {HERE: 1.0, THERE: 50.0, (80.0, 5.0): 50.0}
+    predicted = {HERE: 70.0, (48.2, 5.0): 3.0}
+    history = [daily(when, *place) for when in march for place in observed.items()]
+    forecast = [daily(when, *place) for when in march for place in predicted.items()]
     answers = answers_to(spark, DAILY, history, forecast, ("2024-03-12:2024-03-05", (47.9, 5.0)))
     assert values_of(answers, "status", "n_rows", VALUE) == [("means", 8, 2.0)]
 

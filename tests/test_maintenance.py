@@ -56,8 +56,8 @@ def test_the_daily_run_writes_both_tables_or_neither(spark, tmp_path):
         archive(2, fetched, "2021-01-04", [3.0], THERE),
         archive(3, fetched, "2021-01-04", [4.0], names=["snowfall"]),
     ]
-    predicted = [forecast(1, fetched, forecast_body(["2021-01-07"], [9.0])), forecast(2, fetched, "")]
-    landing = land(tmp_path, ARCHIVE_PAYLOADS, observed), land(tmp_path, FORECAST_PAYLOADS, predicted)
+    ahead = [forecast(1, fetched, forecast_body(["2021-01-07"], [9.0])), forecast(2, fetched, "")]
+    landing = land(tmp_path, ARCHIVE_PAYLOADS, observed), land(tmp_path, FORECAST_PAYLOADS, ahead)
 
     def stored_values():
         return [values_of(store.read(table), VALUE) for table in (DAILY_HISTORY, DAILY_FORECAST)]
@@ -153,9 +153,9 @@ def test_merging_readings_takes_the_latest(spark, tmp_path, feed):
 
 
 def test_revised_days_and_their_weeks_change_together(spark, tmp_path, feed):
-    stale_weeks = in_write_order([weekly(2020, 52), weekly(2020, 53), weekly(2020, 53)])
-    stored_days = [daily("2020-12-28", value=9.0), daily("2021-01-02")]
-    store = filled_store(spark, tmp_path, (DAILY_HISTORY, stored_days), (WEEKLY_HISTORY, stale_weeks))
+    old_weeks = in_write_order([weekly(2020, 52), weekly(2020, 53), weekly(2020, 53)])
+    old_days = [daily("2020-12-28", value=9.0), daily("2021-01-02")]
+    store = filled_store(spark, tmp_path, (DAILY_HISTORY, old_days), (WEEKLY_HISTORY, old_weeks))
     with stopped_after_writing(WEEKLY_HISTORY):
         weeks.refresh_revised(spark, feed, store.root, WEDNESDAY)
     for counts in ([(2, 3, 2)], []):
@@ -182,10 +182,11 @@ def test_rolling_over_loses_and_doubles_nothing_and_keeps_the_write_order(spark,
     ("job", "table"),
     [
         (weeks.backfill, WEEKLY_HISTORY),
+        (weeks.reconcile, WEEKLY_HISTORY),
         (weeks.compact_history, WEEKLY_HISTORY),
         (weeks.merge_outlook, WEEKLY_FORECAST),
     ],
-    ids=["backfill", "compact_history", "merge_outlook"],
+    ids=["backfill", "reconcile", "compact_history", "merge_outlook"],
 )
 def test_a_weekly_job_stores_what_it_returns_and_is_done_after_one_run(spark, odd_data, job, table):
     store = store_copy(spark, odd_data, *WEATHER_TABLES)

@@ -173,9 +173,8 @@ def test_holdout_backtest(spark, data_dir):
         training, held_out = rows[:-52], rows[-52:]
         predicted = brute_force.fit(training).forecast(training, 260)
         for place, metric in enumerate(METRICS if predicted else []):
-            cases = [
-                row for row in held_out if monday(row) in predicted and ~np.isnan(values(row)[place])
-            ]
+            known = (row for row in held_out if not np.isnan(values(row)[place]))
+            cases = [row for row in known if monday(row) in predicted]
             errors = [predicted[monday(row)][place] - row[metric] for row in cases]
             base = base_row(training)[metric]
             naive_errors = [base - row[metric] for row in cases]
@@ -269,4 +268,5 @@ def test_unusable_series_get_a_status_and_stop_nothing(spark):
 
 def test_pooled_coefficients_are_null_for_dependent_regressors(spark):
     rows = [row | {METRICS[0]: row[METRICS[1]]} for row in random_walk(HERE, 100, seed=9)]
-    assert set(values_of(fit_pooled(weekly_table(spark, rows)), "coefficient", "n_obs")) == {(None, 97)}
+    pooled = fit_pooled(weekly_table(spark, rows))
+    assert set(values_of(pooled, "coefficient", "n_obs")) == {(None, 97)}

@@ -28,8 +28,10 @@ point_lists = st.lists(st.tuples(coordinates, coordinates), min_size=1, max_size
 @given(point_lists, point_lists)
 def test_tree_search_is_exact(locations, points):
     locations = sorted(set(locations))
-    items, still_open = box_tree.search(box_tree.build_tree(np.array(locations)), *np.array(points).T)
-    assert [locations[item] for item in items] == [brute_force.nearest(p, locations) for p in points]
+    tree = box_tree.build_tree(np.array(locations))
+    items, still_open = box_tree.search(tree, *np.array(points).T)
+    expected = [brute_force.nearest(point, locations) for point in points]
+    assert [locations[item] for item in items] == expected
     assert not len(still_open)
 
 

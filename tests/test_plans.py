@@ -1,4 +1,4 @@
-"""The shape of the plans: what reaches the scans, what is broadcast, and what happens to hot keys."""
+"""The shape of the plans: what reaches the scans, what is broadcast, and how hot keys split."""
 
 import re
 
@@ -82,7 +82,9 @@ def test_a_daily_run_skips_other_days_payloads_at_the_scan(spark, odd_data, plan
     assert "LessThan(fetched_at," in pushed_filters(plan_of(forecast_rows(forecasts)))
 
 
-@pytest.mark.parametrize("name", ["missing_cells", "date_coverage", "weekly_gaps", "table_freshness"])
+@pytest.mark.parametrize(
+    "name", ["missing_cells", "date_coverage", "weekly_gaps", "table_freshness"]
+)
 def test_health_checks_read_no_metric(spark, odd_data, plan_of, name):
     assert "temperature" not in plan_of(by_name()[name](spark, odd_data))
 

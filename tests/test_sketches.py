@@ -27,7 +27,8 @@ def test_table_profile(spark, data_dir):
     estimated = approx_table_profile(spark, data_dir).orderBy("table_name", "year").toArrow()
     assert_same_rows(estimated.select(range(3)), exact.select(range(3)))
     for name in ("approx_locations", "approx_keys"):
-        assert estimated[name].to_pylist() == pytest.approx(exact[name].to_pylist(), rel=0.04, abs=1)
+        close_to_exact = pytest.approx(exact[name].to_pylist(), rel=0.04, abs=1)
+        assert estimated[name].to_pylist() == close_to_exact
 
 
 def test_profile_of_many_keys(spark):
@@ -41,9 +42,11 @@ def test_profile_of_many_keys(spark):
 
 def test_quantiles(spark, data_dir):
     groups = run_sql(
-        data_dir, "SELECT month(date), metric, list(value) FROM ${values:daily_history} GROUP BY ALL"
+        data_dir,
+        "SELECT month(date), metric, list(value) FROM ${values:daily_history} GROUP BY ALL",
     )
-    exact = {(month, name): np.array(all_) for month, name, all_ in zip(*groups.to_pydict().values())}
+    rows = zip(*groups.to_pydict().values())
+    exact = {(month, name): np.array(values) for month, name, values in rows}
     estimates = approx_metric_quantiles(spark, data_dir).collect()
     assert sorted((row.month, row.metric) for row in estimates) == sorted(exact)
     for row in estimates:

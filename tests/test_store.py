@@ -17,7 +17,18 @@ from gridclim.schema import (
     WEEKLY_HISTORY,
 )
 from gridclim.sources.store import ConcurrentWriteError, ConstraintError, MissingTableError, Store
-from tests.building import HERE, NAN, THERE, daily, day, filled_store, frame, land, values_of, weekly
+from tests.building import (
+    HERE,
+    NAN,
+    THERE,
+    daily,
+    day,
+    filled_store,
+    frame,
+    land,
+    values_of,
+    weekly,
+)
 
 VALUE = METRICS[0]
 TWO_YEARS = [daily("2019-12-31"), daily("2020-01-01"), daily("2020-01-02")]

@@ -19,7 +19,8 @@ def table_of(spark, dates, **changed):
 def test_iso_labels_and_their_mondays_around_every_new_year(spark):
     dates = [date(year, 12, 26) + timedelta(no) for year in range(1995, 2035) for no in range(12)]
     labelled = table_of(spark, dates).select("date", *iso_labels("date"))
-    found = values_of(labelled.withColumn("start", monday_of_week()), "date", "year", "week", "start")
+    labelled = labelled.withColumn("monday", monday_of_week())
+    found = values_of(labelled, "date", "year", "week", "monday")
     assert found == [(d, *d.isocalendar()[:2], d - timedelta(d.weekday())) for d in dates]
 
 
@@ -61,7 +62,8 @@ def test_any_column_can_be_rolled_up_and_only_a_sum_of_nothing_is_zero(spark):
 def test_gaps_of_any_density_are_found_and_runs_never_touch(spark):
     draws, checked = random.Random(3), days("2020-01-01", "2020-07-01")
     around = days("2019-12-20", "2020-07-10")
-    stored = {share: [d for d in around if draws.random() < share] for share in (0.03, 0.5, 0.97, 1)}
+    shares = [0.03, 0.5, 0.97, 1]
+    stored = {share: [d for d in around if draws.random() < share] for share in shares}
     stored |= {2: around[::2], 3: around[:3], 4: checked[60:122]}
     table = frame(
         spark, DAILY_HISTORY, [daily(d, (place, 0)) for place, own in stored.items() for d in own]

@@ -17,7 +17,7 @@ def assert_settled(assigned, weekly_rows, n_zones=4):
     assert [row[:3] for row in found] == [(*place, len(rows)) for place, rows in series.items()]
     if not found:
         return
-    profiles = np.array([np.mean([values(row) for row in rows], axis=0) for rows in series.values()])
+    profiles = np.array([np.mean(list(map(values, rows)), axis=0) for rows in series.values()])
     profiles = (profiles - profiles.mean(axis=0)) / profiles.std(axis=0)
     zone = np.array([row[3] for row in found])
     assert list(dict.fromkeys(zone)) == list(range(1, min(n_zones, len(series)) + 1))
@@ -51,6 +51,7 @@ def test_a_centre_that_attracts_nothing_is_replaced(spark, scattered, monkeypatc
 
 def test_equal_climates_share_a_zone_despite_rounding(spark):
     rows = [weekly(2020, week, (n, 0.0), 0.1) for n in (1, 3, 7) for week in range(1, n + 1)]
-    rows += [weekly(2020, 1, (2.0, 0.0), 0.1, cloud_cover_max=9.0), weekly(2020, 1, (9.0, 0.0), NAN)]
+    rows.append(weekly(2020, 1, (2.0, 0.0), 0.1, cloud_cover_max=9.0))
+    rows.append(weekly(2020, 1, (9.0, 0.0), NAN))
     assigned = zones.assign_zones(frame(spark, WEEKLY_HISTORY, rows), 4)
     assert values_of(assigned, "latitude", "zone") == [(1, 1), (2, 2), (3, 1), (7, 1)]
