@@ -1,5 +1,5 @@
 """The entry points that change a store.
 
-A job takes folders and dates, never the clock. It commits all its tables at once, so after a stop
-it is simply run again, and a second complete run changes no value.
+A job takes its folders and its run day as arguments. It commits related tables together, so after a
+stop it is simply run again, and a second complete run changes no value.
 """
