@@ -15,7 +15,7 @@ from gridclim.sources.feed import ARRIVAL_ORDER, keyed_readings
 from gridclim.sources.history_files import account_for_lines, loaded_rows, parse_lines
 from gridclim.sources.landing import read_landed
 from gridclim.sources.quarantine import Quarantine
-from gridclim.sources.store import Store
+from gridclim.sources.store import Store, Transaction
 
 logger = logging.getLogger(__name__)
 
@@ -39,23 +39,27 @@ def append_readings(spark: SparkSession, feed_folder: str, store_folder: str) ->
 
 
 def merge_readings(spark: SparkSession, feed_folder: str, store_folder: str) -> DataFrame:
-    """Make each cell hold its latest reading, and return the cells that this changed.
-
-    Only the years with a changed cell are rewritten.
-    """
+    """Make each cell hold its latest reading, and return the cells that this changed."""
     store = Store(spark, store_folder)
     feed = read_landed(spark, DAILY_FEED, feed_folder)
 
     def merge() -> DataFrame:
         with store.transaction() as change:
             changes = checkpoint(changed_cells(feed, change.read_around(DAILY_HISTORY, feed)))
-            change.upsert(DAILY_HISTORY, changes.drop("action"), CELL)
+            write_changes(change, changes)
         return changes
 
     changes, _ = in_parallel(spark, merge, lambda: Quarantine(store).add_readings(feed))
     return changes
 
 
+def write_changes(change: Transaction, changes: DataFrame) -> None:
+    """Write checkpointed ``changed_cells``. Only the years with an updated cell are rewritten."""
+    is_update = F.col("action") == "updated"
+    change.upsert(DAILY_HISTORY, changes.where(is_update).drop("action"), CELL)
+    change.append(DAILY_HISTORY, changes.where(~is_update).drop("action"))
+
+
 def append_batches(spark: SparkSession, feed_folder: str, store_folder: str) -> DataFrame:
     """Append each batch of readings whole or not at all, and return the status of every batch."""
     feed = read_landed(spark, DAILY_FEED, feed_folder)

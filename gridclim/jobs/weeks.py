@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridclim.frames import absent_from, union_all
 from gridclim.functions.dates import iso_labels, last_closed_sunday, monday_of
+from gridclim.jobs.history import write_changes
 from gridclim.operators.changes import changed_cells
 from gridclim.operators.rollup import iso_weeks, roll_up
 from gridclim.operators.week_keys import newest_per_week, stale_weeks, unstored_weeks
@@ -72,9 +73,7 @@ def refresh_revised(
             change.upsert(WEEKLY_HISTORY, weeks.select(*WEEK_KEY, *METRICS), WEEK_KEY)
             return weeks
 
-        weeks, _ = in_parallel(
-            spark, upsert_weeks, lambda: change.upsert(DAILY_HISTORY, changes.drop("action"), CELL)
-        )
+        weeks, _ = in_parallel(spark, upsert_weeks, lambda: write_changes(change, changes))
     return weeks
 
 

@@ -52,21 +52,25 @@ def locations(table: DataFrame) -> DataFrame:
     return table.groupBy(*LOCATION).agg(F.count("*").alias("n_rows"))
 
 
-def periods(table: DataFrame) -> DataFrame:
-    """The stored dates as YYYY-MM-DD, or weeks as YYYY-WW, with their number of rows."""
+def _counted_periods(table: DataFrame) -> DataFrame:
     if is_daily(table):
         keys, text = ["date"], F.col("date").cast("string")
     else:
         keys, text = ["year", "week"], F.format_string("%04d-%02d", "year", "week")
     counted = table.groupBy(*keys).agg(F.count("*").alias("n_rows"))
-    return counted.select(text.alias("period"), "n_rows")
+    return counted.select(text.alias("period"), "n_rows", F.struct(*keys).alias("order"))
+
+
+def periods(table: DataFrame) -> DataFrame:
+    """The stored dates as YYYY-MM-DD, or weeks as YYYY-WW, with their number of rows."""
+    return _counted_periods(table).drop("order")
 
 
 def timespan(table: DataFrame) -> DataFrame:
     """The first and last of the ``periods``, and how many there are."""
-    return periods(table).agg(
-        F.min("period").alias("span_start"),
-        F.max("period").alias("span_end"),
+    return _counted_periods(table).agg(
+        F.min_by("period", "order").alias("span_start"),
+        F.max_by("period", "order").alias("span_end"),
         F.count("*").alias("n_periods"),
     )
 

@@ -48,6 +48,9 @@ class Partitioning:
 BY_YEAR = Partitioning("year", "year")
 BY_YEAR_OF_DATE = Partitioning("year", "year(date)")
 BY_WEEK = Partitioning("year_week", "year * 100 + week")
+# For tables that are replaced location by location. Requests go out in order of latitude, so the
+# answers that land together fall into few bands.
+BY_LATITUDE = Partitioning("latitude_band", "int(floor(least(greatest(latitude, -90), 90)))")
 
 
 @dataclass(frozen=True)
@@ -102,7 +105,7 @@ DAILY_COLUMNS = {**CELL_COLUMNS, **METRIC_COLUMNS}
 WEEK_COLUMNS = {"year": "int", "week": "int", **LOCATION_COLUMNS}
 
 DAILY_HISTORY = Table("daily_history", DAILY_COLUMNS, BY_YEAR_OF_DATE, not_null=CELL)
-DAILY_FORECAST = Table("daily_forecast", DAILY_COLUMNS, not_null=CELL)
+DAILY_FORECAST = Table("daily_forecast", DAILY_COLUMNS, BY_LATITUDE, not_null=CELL)
 WEEKLY_HISTORY = Table(
     "weekly_history",
     {"idx": "bigint", **WEEK_COLUMNS, **METRIC_COLUMNS},

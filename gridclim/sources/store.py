@@ -14,6 +14,7 @@ rewritten or removed.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Collection, Iterator
@@ -26,9 +27,11 @@ from pyspark.sql import functions as F
 
 from gridclim.frames import absent_from, broadcast_if_few, fits_broadcast, union_all
 from gridclim.functions.metrics import nan_to_null
-from gridclim.schema import CELL, LOCATION, Table
+from gridclim.schema import BY_YEAR_OF_DATE, CELL, LOCATION, Table
 from gridclim.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 _FILE_ORDER = [*LOCATION, "date", "week"]
 
 
@@ -119,7 +122,8 @@ class Snapshot:
 
     def read_days(self, table: Table, start: date, end: date) -> DataFrame:
         """The rows of a daily table from start to end; other years' files are not opened."""
-        years = range(start.year, end.year + 1) if table.partitioning else None
+        by_year = table.partitioning == BY_YEAR_OF_DATE
+        years = range(start.year, end.year + 1) if by_year else None
         return self.read(table, years).where(F.col("date").between(start, end))
 
     def read_around(self, table: Table, cells: DataFrame) -> DataFrame:
@@ -301,11 +305,14 @@ class Store:
         """Change tables in a ``with`` block; they are committed together unless it raises."""
         change = Transaction(self.snapshot())
         yield change
-        if change.tables == change.before.tables:
+        old = change.before.tables
+        changed = [name for name, contents in change.tables.items() if contents != old.get(name)]
+        if not changed:
             return
         listed = {name: asdict(contents) for name, contents in sorted(change.tables.items())}
         if not self._commits.publish(f"{change.version:010d}.json", json.dumps(listed, indent=1)):
             raise ConcurrentWriteError(f"version {change.version} of {self.root} already exists")
+        logger.info("committed version %d of %s: %s", change.version, self.root, ", ".join(changed))
 
     def unused_folders(self) -> list[str]:
         """The written folders that the newest commit does not need.

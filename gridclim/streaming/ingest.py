@@ -12,6 +12,7 @@ from gridclim.frames import absent_from, last_per_key
 from gridclim.runtime import checkpoint, in_parallel
 from gridclim.schema import (
     ARCHIVE_PAYLOADS,
+    BY_LATITUDE,
     BY_YEAR_OF_DATE,
     CELL,
     CELL_COLUMNS,
@@ -35,7 +36,7 @@ from gridclim.streaming.runner import ALL_LANDED, BatchWriter, Pace
 _FETCH_COLUMNS = {"fetched_at": "timestamp_ltz", "payload_id": "bigint"}
 # Which payload each streamed history cell, and each location's forecast, came from.
 CELL_ORIGINS = Table("cell_origins", {**CELL_COLUMNS, **_FETCH_COLUMNS}, BY_YEAR_OF_DATE)
-FORECAST_ORIGINS = Table("forecast_origins", {**LOCATION_COLUMNS, **_FETCH_COLUMNS})
+FORECAST_ORIGINS = Table("forecast_origins", {**LOCATION_COLUMNS, **_FETCH_COLUMNS}, BY_LATITUDE)
 DISTINCT_READINGS = Table("distinct_readings", DAILY_COLUMNS, BY_YEAR_OF_DATE)
 
 
@@ -55,7 +56,10 @@ def start_history_ingest(
 def start_forecast_refresh(
     spark: SparkSession, forecast_folder: str, store_folder: str, pace: Pace = ALL_LANDED
 ) -> StreamingQuery:
-    """Keep the daily forecast at each location's newest run; runs are never mixed."""
+    """Keep the daily forecast at each location's newest run; runs are never mixed.
+
+    A batch rewrites only the bands of latitude in which it brings a newer run.
+    """
     payloads = pace.read(spark, FORECAST_PAYLOADS, forecast_folder)
     write = _with_quarantine(_merge_runs, Quarantine.add_forecasts)
     return pace.start("forecast_refresh", payloads, store_folder, write)

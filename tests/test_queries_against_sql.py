@@ -1,9 +1,12 @@
 """Every query that SQL can state returns what its brute-force statement returns."""
 
+from functools import partial
+
 import pytest
 
 from gridclim import queries
 from gridclim.queries.sql import statements
+from gridclim.runtime import in_parallel
 from gridclim.sources.landing import EmptySourceError
 from tests.comparing import assert_same_rows, run_sql
 
@@ -12,10 +15,20 @@ NEED_ROWS = ["archive_decode", "bootstrap_from_archive", "bootstrap_from_file"]
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, empty_data, name):
+def test_query_matches_its_statement(spark, medium_data, odd_data, empty_data, name):
     query = queries.by_name()[name]
-    if data_dir == empty_data and name in NEED_ROWS:
-        with pytest.raises(EmptySourceError):
-            query(spark, data_dir)
-    else:
-        assert_same_rows(query(spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
+    folders = [medium_data, odd_data] if name in NEED_ROWS else [medium_data, odd_data, empty_data]
+
+    def result_on(folder):
+        return query(spark, folder).toArrow()
+
+    results = in_parallel(spark, *(partial(result_on, folder) for folder in folders))
+    for folder, result in zip(folders, results):
+        print(f"comparing on {folder}")
+        assert_same_rows(result, run_sql(folder, STATEMENTS[name]))
+
+
+@pytest.mark.parametrize("name", [*NEED_ROWS, "file_to_forecast"])
+def test_a_load_fails_without_rows(spark, empty_data, name):
+    with pytest.raises(EmptySourceError):
+        queries.by_name()[name](spark, empty_data)
