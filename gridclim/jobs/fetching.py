@@ -83,10 +83,16 @@ class Fetcher:
         return self._fetch(self._unfinished(plan.withColumn("asked", F.lit(ALL_METRICS_MASK))))
 
     def _unfinished(self, archive_requests: DataFrame) -> DataFrame:
+        """What is left of each request, from its first day that has not landed."""
         spark = archive_requests.sparkSession
         landed = read_landed_so_far(spark, ARCHIVE_PAYLOADS, self.archive_folder)
-        unfinished = landing_progress(archive_requests, landed).where(F.col("state") != "done")
-        return unfinished.withColumn("kind", F.lit("archive"))
+        return (
+            landing_progress(archive_requests, landed)
+            .where(F.col("state") != "done")
+            .withColumns({"kind": F.lit("archive"), "start_date": F.col("resume_from")})
+            .groupBy("kind", *REQUEST)
+            .agg(F.bit_or("asked").alias("asked"))
+        )
 
     def _fetch(self, requests: DataFrame) -> dict[str, int]:
         queue, n_turns = _queued(requests.select(*_REQUEST_COLUMNS))

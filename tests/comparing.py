@@ -16,6 +16,8 @@ from gridclim.queries.sql import expand
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a statement over the tables of a data folder."""
     with duckdb.connect() as database:
+        # Parquet statistics leave NaN out, so trusting them would skip tests for NaN.
+        database.execute("SET disabled_optimizers = 'statistics_propagation'")
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")

@@ -67,6 +67,15 @@ def test_what_lands_decodes_to_the_asked_days_and_is_not_fetched_again(spark, tm
         assert values_of(rows, *columns) == [(when, 1.5, 1.5, None) for when in days(*ends)]
 
 
+def test_the_next_day_fetches_only_the_new_day_and_a_new_forecast(spark, tmp_path):
+    fetcher = fetcher_for(tmp_path, answering())
+    for as_of in days("2021-01-06", "2021-01-07"):
+        landed = fetcher.fetch_configs(configs_of(spark, config(1, ONE_POINT, as_of=as_of)))
+    assert landed == {"archive": 1, "forecast": 1}
+    rows = archive_rows(read_landed(spark, ARCHIVE_PAYLOADS, fetcher.archive_folder))
+    assert values_of(rows, "date") == days("2020-12-20", "2021-01-05")
+
+
 def test_bursts_wait_for_the_quotas_and_a_run_may_end_with_the_day(spark, tmp_path):
     configs = configs_of(spark, config(1, ONE_POINT, history_start_date="2015-06-01"))
     waits = []
