@@ -30,7 +30,7 @@ from gridclim.jobs import (
 )
 from gridclim.jobs.fetching import Fetcher
 from gridclim.operators import catalog
-from gridclim.operators.gaps import Health, check_health
+from gridclim.operators.gaps import Health, StoredDays
 from gridclim.operators.requests import ENDPOINTS, Endpoint
 from gridclim.operators.responses import as_responses
 from gridclim.plans.configs import read_configs
@@ -161,7 +161,7 @@ def _rows(
 
 def _health(spark: SparkSession, store_folder: str, start: date, end: date) -> Health:
     """Count the cells that daily history lacks; the exit code is 1 if there are any."""
-    return check_health(Store(spark, store_folder).read(DAILY_HISTORY), start, end)
+    return StoredDays.of(Store(spark, store_folder).read(DAILY_HISTORY), start, end).health()
 
 
 def _serve(

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridclim.operators.gaps import StoredDays
 from gridclim.plans.configs import usable_configs
 from gridclim.plans.requests import (
     ARCHIVE_PLAN,
@@ -34,4 +35,5 @@ def plan_forecasts(configs: DataFrame, store_folder: str) -> int:
 def plan_repairs(spark: SparkSession, store_folder: str, start: date, end: date) -> int:
     """Write the requests that would close all gaps in daily history, and return how many."""
     with Store(spark, store_folder).transaction() as change:
-        return change.replace(REPAIR_PLAN, repair_requests(change.read(DAILY_HISTORY), start, end))
+        stored = StoredDays.of(change.read(DAILY_HISTORY), start, end)
+        return change.replace(REPAIR_PLAN, repair_requests(stored))

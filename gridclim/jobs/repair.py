@@ -9,11 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridclim.frames import absent_from, broadcast_if_few
-from gridclim.operators.gaps import Health, check_health, health_by_location
+from gridclim.frames import broadcast_if_few
+from gridclim.operators.gaps import Health, StoredDays
 from gridclim.plans.requests import REPAIR_PLAN, repair_requests
 from gridclim.runtime import checkpoint, in_parallel
-from gridclim.schema import ARCHIVE_PAYLOADS, CELL, CELL_COLUMNS, DAILY_HISTORY, LOCATION, METRICS
+from gridclim.schema import ARCHIVE_PAYLOADS, CELL_COLUMNS, DAILY_HISTORY, LOCATION, METRICS
 from gridclim.sources.archive import archive_rows_between, first_fetched
 from gridclim.sources.landing import read_landed
 from gridclim.sources.store import Store
@@ -35,7 +35,7 @@ class Repair:
 
 def report_health(history: DataFrame, start: date, end: date) -> tuple[Health, DataFrame]:
     """Log and return the health of a daily table, with that of each of its locations."""
-    locations = checkpoint(health_by_location(history, start, end))
+    locations = checkpoint(StoredDays.of(history, start, end).health_by_location())
     health = Health(*locations.agg(F.count("*"), F.zeroifnull(F.sum("n_missing"))).first())
     logger.log(logging.INFO if health.passed else logging.WARNING, "health check %s", health)
     return health, locations
@@ -47,22 +47,20 @@ def repair_gaps(
     """Fill the cells that stored locations lack from start to end out of landed payloads.
 
     The cells that are still missing go to the store's repair plan, as runs of days that the next
-    fetch can request.
+    fetch can request. History is scanned once, and its rows are not shuffled.
     """
     archives = read_landed(spark, ARCHIVE_PAYLOADS, archive_folder)
     with Store(spark, store_folder).transaction() as change:
-        history = change.read(DAILY_HISTORY)
-        before = check_health(history, start, end)
-        locations = broadcast_if_few(history.select(*LOCATION).distinct(), before.n_locations)
+        stored = StoredDays.of(change.read(DAILY_HISTORY), start, end).checkpointed()
+        before = stored.health()
+        locations = broadcast_if_few(stored.locations(), before.n_locations)
         relevant = archives.join(locations, LOCATION, "left_semi")
         landed = first_fetched(archive_rows_between(relevant, start, end))
-        missing = absent_from(landed, change.read_days(DAILY_HISTORY, start, end), CELL)
-        cells = checkpoint(missing.select(*CELL_COLUMNS, "payload_id", *METRICS))
-        repaired = history.select(*CELL).union(cells.select(*CELL))
+        cells = checkpoint(stored.lacking(landed).select(*CELL_COLUMNS, "payload_id", *METRICS))
         n_filled, _ = in_parallel(
             spark,
             lambda: change.append(DAILY_HISTORY, cells.drop("payload_id")),
-            lambda: change.replace(REPAIR_PLAN, repair_requests(repaired, start, end)),
+            lambda: change.replace(REPAIR_PLAN, repair_requests(stored.including(cells))),
         )
     repair = Repair(before, Health(before.n_locations, before.n_missing - n_filled), cells)
     logger.info("%s", repair)

@@ -41,33 +41,43 @@ def lag_cap(n_obs: int) -> int:
 
 
 def block_moments(values: np.ndarray, first_no: int, n_borrowed: int, n_obs: int) -> np.ndarray:
-    """One block's share of a series' moments, as a flat vector.
+    """One block's share of the moments of a series of ``n_obs`` differences, as a flat vector.
 
     ``values`` holds successive differences from number ``first_no`` on. The first ``n_borrowed``
     belong to earlier blocks and only serve as lags.
     """
     cap = lag_cap(n_obs)
+    # Rows of zeros stand in for the lags that lie before the start of the series.
     rows = np.zeros((cap - n_borrowed + len(values), _WIDTH))
     rows[cap - n_borrowed :] = np.column_stack([np.ones(len(values)), values])
     own = rows[cap:]
+
+    moments = np.zeros(2 * cap * _WIDTH + (cap + 1) * _WIDTH * _WIDTH)
+    head, tail, products = _parts_of(moments, cap)
     with np.errstate(invalid="ignore", over="ignore"):
-        products = [own.T @ rows[cap - lag : len(rows) - lag] for lag in range(cap + 1)]
-    ends = np.zeros((2, cap, _WIDTH))
+        for lag in range(cap + 1):
+            products[lag] = own.T @ rows[cap - lag : len(rows) - lag]
     from_start = first_no - 1 + n_borrowed + np.arange(len(own))
-    for end, place in zip(ends, (from_start, from_start - (n_obs - cap))):
+    for end, place in [(head, from_start), (tail, from_start - (n_obs - cap))]:
         inside = (place >= 0) & (place < cap)
         end[place[inside]] = own[inside]
-    return np.concatenate([ends.ravel(), np.ravel(products)])
+    return moments
+
 
+def _parts_of(moments: np.ndarray, cap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Views of the series' first and last ``cap`` rows, and of its products for lags 0 to cap."""
+    ends, products = np.split(moments, [2 * cap * _WIDTH])
+    head, tail = ends.reshape(2, cap, _WIDTH)
+    return head, tail, products.reshape(cap + 1, _WIDTH, _WIDTH)
 
-def _gram(moments: np.ndarray, cap: int, order: int) -> np.ndarray:
+
+def gram_matrix(moments: np.ndarray, cap: int, order: int) -> np.ndarray:
     """Cross-products of [1, lag 1, ..., lag ``order``, target] over all rows that have those lags.
 
     Padded with zeros, a series has the same products for all pairs of lags equally far apart. What
     the rows that reach into the padding contribute is then taken off again.
     """
-    head, tail = moments[: 2 * cap * _WIDTH].reshape(2, cap, _WIDTH)
-    products = moments[2 * cap * _WIDTH :].reshape(cap + 1, _WIDTH, _WIDTH)
+    head, tail, products = _parts_of(moments, cap)
     by_distance = np.concatenate([products[:0:-1].transpose(0, 2, 1), products])
     lags = np.arange(order + 1)
     size = (order + 1) * _WIDTH
@@ -76,12 +86,15 @@ def _gram(moments: np.ndarray, cap: int, order: int) -> np.ndarray:
         seam = np.vstack([tail[cap - order :], np.zeros((order, _WIDTH)), head[:order]])
         overhang = sliding_window_view(seam, (order + 1, _WIDTH))[:, 0, ::-1].reshape(-1, size)
         gram = gram - overhang.T @ overhang
-    wanted = np.append(0, np.roll(lags, -1)[:, None] * _WIDTH + np.arange(1, _WIDTH))
-    return gram[np.ix_(wanted, wanted)]
+
+    # So far every lag has a constant of its own, and the target, which is lag 0, comes first.
+    value_columns = np.arange(size).reshape(order + 1, _WIDTH)[:, 1:]
+    wanted = np.concatenate([[0], value_columns[1:].ravel(), value_columns[0]])
+    return gram[wanted][:, wanted]
 
 
 def require_independent(gram: np.ndarray, squares: np.ndarray) -> None:
-    """Raise unless the columns behind a Gram matrix, of the given sizes, are independent."""
+    """Raise unless the columns behind a Gram matrix are independent, given their whole squares."""
     if not np.isfinite(gram).all():
         raise SingularSeriesError("a value is infinite or too large to square")
     scale = np.sqrt(squares)
@@ -91,36 +104,46 @@ def require_independent(gram: np.ndarray, squares: np.ndarray) -> None:
         raise SingularSeriesError("some metrics or their lags are linearly dependent")
 
 
-def fit(moments: np.ndarray, n_obs: int) -> dict:
-    """Choose the lag order by BIC on a common sample, then refit it on all rows that it can use."""
-    cap = lag_cap(n_obs)
-    with np.errstate(invalid="ignore", over="ignore"):
-        common = _gram(moments, cap, cap)
-        squares = _gram(moments, cap, 0).diagonal()
-    require_independent(common, np.append(n_obs, np.tile(squares[1:], cap + 1)))
+def _score_orders(common: np.ndarray, cap: int, n_rows: int) -> list[float]:
+    """The BIC of the orders 0 to cap, from the Gram matrix of the rows that all of them can use.
 
-    # One factorisation scores all orders: what order p leaves unexplained is the part of the
-    # target's rows that lies beyond the columns of its regressors.
-    n_common = n_obs - cap
+    One factorisation serves them all: what an order leaves unexplained is the part of the target's
+    rows that lies beyond the columns of its regressors.
+    """
     target_rows = np.linalg.cholesky(common)[-K:]
     scores = []
     for order in range(cap + 1):
         unexplained = target_rows[:, 1 + K * order :]
-        misfit = np.linalg.slogdet(unexplained @ unexplained.T / n_common).logabsdet
-        scores.append(misfit + (K * K * order + K) * np.log(n_common) / n_common)
+        misfit = np.linalg.slogdet(unexplained @ unexplained.T / n_rows).logabsdet
+        scores.append(misfit + (K * K * order + K) * np.log(n_rows) / n_rows)
+    return scores
+
+
+def fit(moments: np.ndarray, n_obs: int) -> dict:
+    """Choose the lag order by BIC on a common sample, then refit it on all rows that it can use.
+
+    Returns:
+        The model's values under the names of their columns in the table of models.
+    """
+    cap = lag_cap(n_obs)
+    _, tail, products = _parts_of(moments, cap)
+    with np.errstate(invalid="ignore", over="ignore"):
+        common = gram_matrix(moments, cap, cap)
+    require_independent(common, np.append(n_obs, np.tile(products[0].diagonal()[1:], cap + 1)))
+    scores = _score_orders(common, cap, n_obs - cap)
     order = int(np.argmin(scores))
 
-    gram = _gram(moments, cap, order)
-    weights = np.linalg.solve(gram[:-K, :-K], gram[:-K, -K:])
-    tail = moments[cap * _WIDTH : 2 * cap * _WIDTH].reshape(cap, _WIDTH)
+    gram = gram_matrix(moments, cap, order)
+    regressors, mixed, targets = gram[:-K, :-K], gram[:-K, -K:], gram[-K:, -K:]
+    weights = np.linalg.solve(regressors, mixed)
     return {
         "lag_order": order,
         "bic": scores[order],
         "bic_by_order": scores,
         "intercept": weights[0],
         "coefs": weights[1:].reshape(order, K, K).transpose(0, 2, 1).ravel(),
-        "residual_products": (gram[-K:, -K:] - gram[-K:, :-K] @ weights).ravel(),
-        "variation": gram.diagonal()[-K:] - gram[0, -K:] ** 2 / gram[0, 0],
+        "residual_products": (targets - mixed.T @ weights).ravel(),
+        "variation": targets.diagonal() - mixed[0] ** 2 / (n_obs - order),
         "recent": tail[::-1][:order, 1:].ravel(),
     }
 

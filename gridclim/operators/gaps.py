@@ -7,7 +7,7 @@ holds at most one row per date, which bounds it by the calendar.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +17,7 @@ from gridclim.frames import spread
 from gridclim.functions.columns import div
 from gridclim.functions.dates import monday_of_week
 from gridclim.functions.day_bits import bit_of, runs_in, word_of
+from gridclim.runtime import checkpoint
 from gridclim.schema import LOCATION
 
 
@@ -42,56 +43,100 @@ def _n_days(start: date, end: date) -> int:
     return (end - start).days + 1
 
 
-def check_health(daily: DataFrame, start: date, end: date) -> Health:
-    """Count the cells missing from start to end without listing them."""
-    n_days = _n_days(start, end)
-    n_locations, n_present = (
-        daily.groupBy(*LOCATION)
-        .agg(F.count_if(F.col("date").between(start, end)).alias("n_present"))
-        .agg(F.count("*"), F.zeroifnull(F.sum("n_present")))
-        .first()
-    )
-    return Health(n_locations, n_locations * n_days - n_present)
+@dataclass(frozen=True)
+class StoredDays:
+    """Which days from ``start`` to ``end`` each location of a daily table has.
 
+    Attributes:
+        masks: per location and ``word``, the bits of its ``days``, numbered from ``start``. Rows
+            outside the range give a null word, so a location with only such rows is not lost.
+    """
 
-def _stored_runs(daily: DataFrame, start: date, end: date) -> DataFrame:
-    """Each location's runs of stored days, numbered from ``start``, beside the run before.
+    masks: DataFrame
+    start: date
+    end: date
+
+    @classmethod
+    def of(cls, daily: DataFrame, start: date, end: date) -> StoredDays:
+        day_no = F.datediff("date", F.lit(start))
+        day_no = F.when(day_no.between(0, _n_days(start, end) - 1), day_no)
+        words = daily.groupBy(*LOCATION, word_of(day_no).alias("word"))
+        return cls(words.agg(F.bit_or(bit_of(day_no)).alias("days")), start, end)
+
+    def checkpointed(self) -> StoredDays:
+        """The same days, ready to answer several questions from one scan of the table."""
+        return replace(self, masks=checkpoint(self.masks))
+
+    def including(self, rows: DataFrame) -> StoredDays:
+        """The days that the table would have with these rows added."""
+        both = self.masks.unionByName(StoredDays.of(rows, self.start, self.end).masks)
+        merged = both.groupBy(*LOCATION, "word").agg(F.bit_or("days").alias("days"))
+        return replace(self, masks=merged)
+
+    def locations(self) -> DataFrame:
+        return self.masks.select(*LOCATION).distinct()
+
+    def health(self) -> Health:
+        """Count the missing cells without listing them."""
+        n_locations, n_present = self.masks.agg(
+            F.count_distinct(*LOCATION), F.zeroifnull(F.sum(F.bit_count("days")))
+        ).first()
+        return Health(n_locations, n_locations * _n_days(self.start, self.end) - n_present)
+
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """Of some daily rows within the range, those whose cell is not stored."""
+        day_no = F.datediff("date", F.lit(self.start))
+        return (
+            rows.withColumn("word", word_of(day_no))
+            .join(self.masks, [*LOCATION, "word"], "left")
+            .where(F.zeroifnull("days").bitwiseAND(bit_of(day_no)) == 0)
+            .select(*rows.columns)
+        )
 
-    Runs may touch. A location with rows outside the range also has a run of nulls, so that one
-    without any row inside it is not lost.
-    """
-    day_no = F.when(F.col("date").between(start, end), F.datediff("date", F.lit(start)))
-    in_order = Window.partitionBy(*LOCATION).orderBy("first_no")
-    return (
-        daily.groupBy(*LOCATION, word_of(day_no).alias("word"))
-        .agg(F.bit_or(bit_of(day_no)).alias("days"))
-        .select(*LOCATION, F.inline_outer(runs_in(F.col("days"), F.col("word"))))
-        .withColumns(
+    def missing_runs(self) -> DataFrame:
+        """Per location, the ``start_date`` and ``end_date`` of each unbroken run that it lacks."""
+
+        def days_between(before_no: str, after_no: Column) -> Column:
+            return F.struct(
+                self._date(F.zeroifnull(F.col(before_no) + 1)).alias("start_date"),
+                self._date(after_no - 1).alias("end_date"),
+            )
+
+        beyond_end = F.when(F.col("is_last"), _n_days(self.start, self.end))
+        gap_before = days_between("previous_no", F.col("first_no"))
+        gap_after = days_between("last_no", beyond_end)
+        gaps = self._stored_runs().select(*LOCATION, F.inline(F.array(gap_before, gap_after)))
+        return gaps.where(F.col("start_date") <= F.col("end_date"))
+
+    def health_by_location(self) -> DataFrame:
+        """Per location: days present and missing, the gaps between its own rows, pass or fail."""
+        n_present = F.zeroifnull(F.sum(F.col("last_no") - F.col("first_no") + 1)).cast("int")
+        n_missing = _n_days(self.start, self.end) - n_present
+        inner_gap = F.zeroifnull(F.col("first_no") - F.col("previous_no") - 1)
+        locations = self._stored_runs().groupBy(*LOCATION)
+        return locations.agg(
+            n_present.alias("n_present"),
+            self._date(F.min("first_no")).alias("first_date"),
+            self._date(F.max("last_no")).alias("last_date"),
+            n_missing.alias("n_missing"),
+            F.sum(inner_gap).cast("int").alias("n_inner_missing"),
+            F.max(inner_gap).alias("longest_inner_gap"),
+            (n_missing == 0).alias("passed"),
+        )
+
+    def _date(self, day_no: Column) -> Column:
+        return F.date_add(F.lit(self.start), day_no)
+
+    def _stored_runs(self) -> DataFrame:
+        """Each run of stored days beside the end of the one before. Runs touch where words do."""
+        runs = self.masks.select(*LOCATION, F.inline_outer(runs_in(F.col("days"), F.col("word"))))
+        in_order = Window.partitionBy(*LOCATION).orderBy("first_no")
+        return runs.withColumns(
             {
                 "previous_no": F.lag("last_no").over(in_order),
                 "is_last": F.lead(F.lit(False), default=True).over(in_order),
             }
         )
-    )
-
-
-def missing_runs(daily: DataFrame, start: date, end: date) -> DataFrame:
-    """Per stored location, each unbroken run of days from start to end that it lacks."""
-
-    def days_between(before_no: str, after_no: Column) -> Column:
-        first_no = F.zeroifnull(F.col(before_no) + 1)
-        return F.struct(
-            F.date_add(F.lit(start), first_no).alias("start_date"),
-            F.date_add(F.lit(start), after_no - 1).alias("end_date"),
-        )
-
-    before_run = days_between("previous_no", F.col("first_no"))
-    after_last_run = days_between("last_no", F.when(F.col("is_last"), _n_days(start, end)))
-    return (
-        _stored_runs(daily, start, end)
-        .select(*LOCATION, F.inline(F.array(before_run, after_last_run)))
-        .where(F.col("start_date") <= F.col("end_date"))
-    )
 
 
 def cut_at_new_year(runs: DataFrame) -> DataFrame:
@@ -112,26 +157,6 @@ def cells_of(runs: DataFrame) -> DataFrame:
     return days.select(F.date_from_unix_date("day_no").alias("date"), *LOCATION)
 
 
-def health_by_location(daily: DataFrame, start: date, end: date) -> DataFrame:
-    """Per stored location: days present and missing, gaps between its own rows, pass or fail."""
-    n_present = F.zeroifnull(F.sum(F.col("last_no") - F.col("first_no") + 1)).cast("int")
-    n_missing = _n_days(start, end) - n_present
-    inner_gap = F.zeroifnull(F.col("first_no") - F.col("previous_no") - 1)
-    return (
-        _stored_runs(daily, start, end)
-        .groupBy(*LOCATION)
-        .agg(
-            n_present.alias("n_present"),
-            F.date_add(F.lit(start), F.min("first_no")).alias("first_date"),
-            F.date_add(F.lit(start), F.max("last_no")).alias("last_date"),
-            n_missing.alias("n_missing"),
-            F.sum(inner_gap).cast("int").alias("n_inner_missing"),
-            F.max(inner_gap).alias("longest_inner_gap"),
-            (n_missing == 0).alias("passed"),
-        )
-    )
-
-
 def coverage_by_date(daily: DataFrame, start: date, end: date) -> DataFrame:
     """Per day from start to end: how many of the table's locations have it and how many lack it.
 

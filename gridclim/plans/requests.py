@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridclim.functions.metrics import metric_mask
-from gridclim.operators.gaps import cut_at_new_year, missing_runs
+from gridclim.operators.gaps import StoredDays, cut_at_new_year
 from gridclim.plans.configs import GRID, expand_grids
 from gridclim.schema import LOCATION, LOCATION_COLUMNS, Table
 from gridclim.sources.provider import REQUEST
@@ -61,6 +59,6 @@ def forecast_plan(usable: DataFrame) -> DataFrame:
     return expand_grids(grids).groupBy("as_of", *LOCATION).agg(*merged)
 
 
-def repair_requests(daily: DataFrame, start: date, end: date) -> DataFrame:
+def repair_requests(stored: StoredDays) -> DataFrame:
     """Every missing cell exactly once, as one request per run of days and calendar year."""
-    return cut_at_new_year(missing_runs(daily, start, end)).select(*REPAIR_PLAN.columns)
+    return cut_at_new_year(stored.missing_runs()).select(*REPAIR_PLAN.columns)

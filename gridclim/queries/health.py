@@ -23,7 +23,7 @@ def _history_days(as_of: date) -> tuple[date, date]:
 def missing_cells(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every day since history began that a stored location lacks."""
     history = load(spark, data_dir, DAILY_HISTORY)
-    return gaps.cells_of(gaps.missing_runs(history, *_history_days(as_of)))
+    return gaps.cells_of(gaps.StoredDays.of(history, *_history_days(as_of)).missing_runs())
 
 
 def health_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -69,13 +69,14 @@ def test_gaps_of_any_density_are_found_and_runs_never_touch(spark):
         spark, DAILY_HISTORY, [daily(d, (place, 0)) for place, own in stored.items() for d in own]
     )
     missing = [(place, d) for place, own in stored.items() for d in checked if d not in own]
-    runs = gaps.missing_runs(table, checked[0], checked[-1])
+    stored_days = gaps.StoredDays.of(table, checked[0], checked[-1])
+    runs = stored_days.missing_runs()
     assert values_of(gaps.cells_of(runs), "latitude", "date") == missing
     starts = [(place, d) for place, d in missing if (place, d - timedelta(1)) not in missing]
     assert values_of(runs, "latitude", "start_date") == starts
-    assert gaps.check_health(table, checked[0], checked[-1]) == gaps.Health(7, len(missing))
+    assert stored_days.health() == gaps.Health(7, len(missing))
 
 
 def test_a_reversed_range_is_refused(spark):
     with pytest.raises(ValueError, match="after its end"):
-        gaps.check_health(table_of(spark, []), day("2021-01-02"), day("2021-01-01"))
+        gaps.StoredDays.of(table_of(spark, []), day("2021-01-02"), day("2021-01-01"))
