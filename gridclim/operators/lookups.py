@@ -17,6 +17,7 @@ from gridclim.frames import fits_broadcast, union_all
 from gridclim.functions.dates import last_observed_day
 from gridclim.functions.metrics import mask_has, nan_to_null
 from gridclim.operators.nearest import index_locations
+from gridclim.operators.proximity import snap
 from gridclim.operators.range_join import (
     clip_to_stored,
     mean_from_totals,
@@ -25,9 +26,14 @@ from gridclim.operators.range_join import (
     totals_in_spans,
 )
 from gridclim.operators.requests import Endpoint, bad_request_ids, form_of_request, valid_requests
+from gridclim.operators.salting import Salts
 from gridclim.runtime import checkpoint, in_parallel
 from gridclim.schema import LOCATION, METRICS
 
+REQUESTS_PER_SALT = 200_000
+
+_SERIES = [*LOCATION, "salt"]
+
 
 class Lookups:
     """The history and forecast of one endpoint, indexed once for any number of request tables."""
@@ -51,8 +57,9 @@ class Lookups:
         ``status`` is 'row', 'means', 'none', 'bad_request' (unusable point or time text), or
         'ambiguous' (one period was asked for, but it is stored more than once).
         """
-        spans, rows = self._spans_and_rows(requests)
-        found = totals_in_spans(spans, rows, repeated_periods=self.endpoint.repeated_periods)
+        spans, rows = self._join_sides(requests)
+        repeated = self.endpoint.repeated_periods
+        found = totals_in_spans(spans, rows, _SERIES, repeated_periods=repeated)
         n_rows = F.col("n_rows")
         found_at = (
             F.max(F.when(n_rows > 0, F.col(name))).alias(name) for name in ["period", *LOCATION]
@@ -82,20 +89,20 @@ class Lookups:
 
     def rows_behind(self, requests: DataFrame) -> DataFrame:
         """The stored rows that each list or range request covers, in place of their means."""
-        spans, rows = self._spans_and_rows(requests.where(form_of_request() != "single"))
+        spans, rows = self._join_sides(requests.where(form_of_request() != "single"))
         n_locations = self._history_index.size + self._forecast_index.size
         clipped = clip_to_stored(spans, rows, n_locations)
-        return rows_in_spans(clipped, rows).select(
+        return rows_in_spans(clipped, rows, _SERIES).select(
             "request_id", *self._labels(), self._tier(), *LOCATION, *_asked_metrics(F.col("asked"))
         )
 
     def single_answers(self, requests: DataFrame) -> DataFrame:
         """Each request for one period with where it was looked up and whether it was ``found``."""
-        singles, keys = requests.where(form_of_request() == "single"), [*LOCATION, "period"]
-        asked, rows = self._spans(singles).withColumnRenamed("first", "period"), self._rows
-        if fits_broadcast(singles.count()):
-            asked, rows = self._narrowed(asked, keys)
-        return asked.join(rows.withColumn("found", F.lit(True)), keys, "left").select(
+        singles = requests.where(form_of_request() == "single")
+        spans, rows = self._join_sides(singles, all_single=True)
+        asked = spans.withColumnRenamed("first", "period")
+        stored = rows.withColumn("found", F.lit(True))
+        return asked.join(stored, [*_SERIES, "period"], "left").select(
             "request_id",
             self._tier(),
             *self._labels(),
@@ -110,22 +117,38 @@ class Lookups:
     def _tier(self) -> Column:
         return F.when(F.col("period") <= self.cutoff, "history").otherwise("forecast").alias("tier")
 
-    def _spans_and_rows(self, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The spans of the valid requests, and stored rows that include all those within them.
+    def _join_sides(
+        self, requests: DataFrame, *, all_single: bool = False
+    ) -> tuple[DataFrame, DataFrame]:
+        """The spans of the valid requests and the stored rows to join them to, both salted.
 
-        With fewer requests than locations, the rows are first narrowed to the locations in
-        question, of which a request has two at most.
+        If the requests are few enough to broadcast, and can need only a part of the tables, then
+        the other rows are filtered out before they are shuffled.
+        """
+        requests = requests.where(F.col("endpoint") == self.endpoint.name)
+        spans, rows, n_requests = self._spans(requests), self._rows, requests.count()
+        # A request has two locations at most, one for history and one for the forecast.
+        if fits_broadcast(2 * n_requests) and (all_single or n_requests < self._history_index.size):
+            spans = checkpoint(spans)
+            keys = [*LOCATION, "period"] if all_single else LOCATION
+            needed = spans.withColumnRenamed("first", "period").select(*keys).distinct()
+            rows = rows.join(F.broadcast(needed), keys, "left_semi")
+        salts = self._salts(requests) if n_requests > REQUESTS_PER_SALT else Salts(LOCATION)
+        return salts.scatter(spans), salts.repeat(rows)
+
+    def _salts(self, requests: DataFrame) -> Salts:
+        """Salts for the locations that serve very popular points.
+
+        A location that is hot through many different points is left to adaptive execution.
         """
-        spans, n_requests = self._spans(requests), requests.count()
-        if n_requests < self._history_index.size and fits_broadcast(2 * n_requests):
-            return self._narrowed(spans, LOCATION)
-        return spans, self._rows
-
-    def _narrowed(self, wanted: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-        """Broadcast keys known to be few as a filter, so that other rows are never shuffled."""
-        wanted = checkpoint(wanted)
-        wanted_keys = F.broadcast(wanted.select(*keys).distinct())
-        return wanted, self._rows.join(wanted_keys, keys, "left_semi")
+        points = requests.groupBy(*LOCATION).count()
+        popular = checkpoint(points.where(F.col("count") > REQUESTS_PER_SALT))
+        if popular.isEmpty():
+            return Salts(LOCATION)
+        indexes = self._history_index, self._forecast_index
+        served = union_all(snap(popular, index) for index in indexes)
+        counts = served.groupBy(*LOCATION).agg(F.sum("count").alias("count"))
+        return Salts.for_counts(counts, LOCATION, REQUESTS_PER_SALT)
 
     def _spans(self, requests: DataFrame) -> DataFrame:
         def span(location: str, first: Column, last: Column) -> Column:

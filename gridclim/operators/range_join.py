@@ -1,9 +1,9 @@
-"""Join spans of periods at a location to a table's rows there, at a bounded cost per span.
+"""Join spans of periods to the rows of a time series, at a bounded cost per span.
 
-A period is an integer: a day number or a week label. A span has a location, ``first`` and ``last``.
-Joining on the location alone would pair every span with every row there. Instead periods are
-grouped into blocks of 32, and the block is part of the join key. That also spreads a popular
-location over many keys; a key that is still hot is split by adaptive execution.
+A period is an integer: a day number or a week label. A span has the keys of a series, such as a
+location, and a ``first`` and ``last`` period. Joining on the keys alone would pair every span with
+every row of its series. Instead periods are grouped into blocks of 32, and the block is part of the
+join key.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ _BLOCK_SIZE = 1 << _BLOCK_BITS
 # The block number under which a location's block totals are filed. No period falls into it.
 _WHOLE_BLOCKS = -(1 << 30)
 
-_JOIN_KEY = [*LOCATION, "block"]
 _TOTALS = ["n_rows", *(f"{metric}_{part}" for metric in METRICS for part in ("total", "count"))]
 
 
@@ -51,17 +50,17 @@ def clip_to_stored(spans: DataFrame, rows: DataFrame, n_locations: int) -> DataF
     )
 
 
-def rows_in_spans(spans: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each span with every row that has its location and a ``period`` within it.
+def rows_in_spans(spans: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Each span with every row that has its keys and a ``period`` within it.
 
     A span costs one probe per block, so long ones should go through ``clip_to_stored`` first.
     """
     probes = spans.withColumn("block", F.explode(F.sequence(_block_of("first"), _block_of("last"))))
-    return _join(probes, rows.withColumn("block", _block_of("period")), "inner")
+    return _join(probes, rows.withColumn("block", _block_of("period")), keys, "inner")
 
 
 def totals_in_spans(
-    spans: DataFrame, rows: DataFrame, *, repeated_periods: bool = False
+    spans: DataFrame, rows: DataFrame, keys: list[str], *, repeated_periods: bool = False
 ) -> DataFrame:
     """Each span with partial totals that add up to those of the rows within it.
 
@@ -76,11 +75,11 @@ def totals_in_spans(
     """
     periods = _as_totals(rows)
     sums = summed_totals()
-    blocks = periods.groupBy(*_JOIN_KEY).agg(F.min("period").alias("period"), *sums)
+    blocks = periods.groupBy(*keys, "block").agg(F.min("period").alias("period"), *sums)
     if repeated_periods:
-        periods = periods.groupBy(*_JOIN_KEY, "period").agg(*sums)
+        periods = periods.groupBy(*keys, "block", "period").agg(*sums)
     stored = periods.unionByName(blocks.withColumn("block", F.lit(_WHOLE_BLOCKS)))
-    return _join(_three_probes(spans), stored, "left")
+    return _join(_three_probes(spans), stored, keys, "left")
 
 
 def _block_of(period: ColumnOrName) -> Column:
@@ -116,8 +115,8 @@ def _three_probes(spans: DataFrame) -> DataFrame:
     return spans.select(*others, F.inline(probes)).where(first <= last)
 
 
-def _join(probes: DataFrame, stored: DataFrame, how: str) -> DataFrame:
-    renamed = {name: f"stored_{name}" for name in _JOIN_KEY}
+def _join(probes: DataFrame, stored: DataFrame, keys: list[str], how: str) -> DataFrame:
+    renamed = {name: f"stored_{name}" for name in [*keys, "block"]}
     same_key = all_of(F.col(name) == F.col(other) for name, other in renamed.items())
     within = F.col("period").between(F.col("first"), F.col("last"))
     joined = probes.join(stored.withColumnsRenamed(renamed), same_key & within, how)

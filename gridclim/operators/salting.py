@@ -1,32 +1,58 @@
-"""A many-to-one join that spreads hot keys by itself, wherever it stands in a plan."""
+"""Split the hot keys of a join over many tasks.
+
+Both sides get a column ``salt`` to join on beside their keys. On the side with many rows, each row
+of a hot key draws one of the key's salts. The other side repeats its rows of that key for each of
+them. Every other key has salt 0. Unlike adaptive execution, this works wherever the join stands in
+a plan.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridclim.frames import broadcast_if_few
 from gridclim.runtime import checkpoint
 
 
+@dataclass(frozen=True)
+class Salts:
+    """The ``hot`` values of some key columns, each with its ``n_salts``; None if there are none."""
+
+    keys: list[str]
+    hot: DataFrame | None = None
+
+    @classmethod
+    def for_counts(cls, counts: DataFrame, keys: list[str], rows_per_salt: int) -> Salts:
+        """Enough salts for keys that have ``count`` rows each."""
+        n_salts = F.ceil(F.col("count") / rows_per_salt).alias("n_salts")
+        hot = checkpoint(counts.where(F.col("count") > rows_per_salt).select(*keys, n_salts))
+        n_hot = hot.count()
+        return cls(keys, broadcast_if_few(hot, n_hot) if n_hot else None)
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Give each row one salt of its key, by a hash of the whole row."""
+        return self._with_salt(rows, F.pmod(F.xxhash64(*rows.columns), _n_salts()))
+
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every salt of its key."""
+        return self._with_salt(rows, F.explode(F.sequence(F.lit(0), _n_salts() - 1)))
+
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+        if self.hot is None:
+            return rows.withColumn("salt", F.lit(0))
+        return rows.join(self.hot, self.keys, "left").withColumn("salt", salt).drop("n_salts")
+
+
+def _n_salts() -> Column:
+    return F.coalesce("n_salts", F.lit(1))
+
+
 def salted_left_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], rows_per_salt: int
 ) -> DataFrame:
-    """Join rows to a table that has one row per key, with about ``rows_per_salt`` per join key.
-
-    The rows of each key are counted first. A key with more is split by a hash of the whole row,
-    and only its lookup row is repeated. Unlike adaptive execution, this also works for a join that
-    directly follows another on the same keys.
-    """
-    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("n_salts"))
-    hot = checkpoint(counts.where(F.col("n_salts") > 1))
-    n_hot = hot.count()
-    if not n_hot:
-        return rows.join(lookup, keys, "left")
-
-    hot, n_salts = broadcast_if_few(hot, n_hot), F.coalesce("n_salts", F.lit(1))
-    own_salt = F.pmod(F.xxhash64(*rows.columns), n_salts)
-    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    salted = rows.join(hot, keys, "left").withColumn("salt", own_salt).drop("n_salts")
-    repeated = lookup.join(hot, keys, "left").withColumn("salt", every_salt).drop("n_salts")
-    return salted.join(repeated, [*keys, "salt"], "left").drop("salt")
+    """Join rows to a table with one row per key, after counting which keys are hot among them."""
+    salts = Salts.for_counts(rows.groupBy(*keys).count(), keys, rows_per_salt)
+    return salts.scatter(rows).join(salts.repeat(lookup), [*keys, "salt"], "left").drop("salt")

@@ -10,7 +10,7 @@ from gridclim.operators.lookups import Lookups
 from gridclim.operators.range_join import rows_in_spans, summed_totals, totals_in_spans
 from gridclim.operators.requests import DAILY, WEEKLY
 from gridclim.operators.responses import as_responses
-from gridclim.schema import DAILY_HISTORY, LOOKUP_REQUESTS, METRICS
+from gridclim.schema import DAILY_HISTORY, LOCATION, LOOKUP_REQUESTS, METRICS
 from tests.building import (
     HERE,
     THERE,
@@ -82,9 +82,9 @@ def test_spans_find_exactly_their_rows_wherever_they_cut_the_blocks(spark, repea
     )
     within = [(no, [one for one in periods if a <= one <= b]) for no, (a, b) in enumerate(ends)]
 
-    partial = totals_in_spans(spans, rows.drop("date"), repeated_periods=repeated_periods)
+    partial = totals_in_spans(spans, rows.drop("date"), LOCATION, repeated_periods=repeated_periods)
     totals = partial.groupBy("span").agg(*summed_totals()).fillna(0)
     expected = [(no, len(found), sum(one * one for one in found)) for no, found in within]
     assert values_of(totals, "span", "n_rows", f"{VALUE}_total") == expected
     pairs = sorted((no, one) for no, found in within for one in found)
-    assert values_of(rows_in_spans(spans, rows), "span", "period") == pairs
+    assert values_of(rows_in_spans(spans, rows, LOCATION), "span", "period") == pairs

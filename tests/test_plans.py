@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridclim import frames
+from gridclim.operators import lookups
 from gridclim.operators.changes import key_violations
 from gridclim.operators.lookups import Lookups
 from gridclim.operators.requests import DAILY, WEEKLY
@@ -121,6 +122,28 @@ def test_the_readings_of_a_hot_cell_are_checked_by_all_tasks(spark, odd_data, co
     assert max(task_sizes) < sum(task_sizes) / 5
 
 
+def test_the_requests_for_a_popular_point_are_answered_by_all_tasks(
+    spark, odd_data, configure, monkeypatch
+):
+    configure(NO_AUTOMATIC_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(lookups, "REQUESTS_PER_SALT", 100)
+    popular = request(0, "daily", "2020-12-30")
+    requests = with_hot_key(spark, odd_data, LOOKUP_REQUESTS, popular, "request_id")
+    tiers = (load(spark, odd_data, table) for table in (DAILY.history, DAILY.forecast))
+    answers = Lookups(DAILY, *tiers, day("2021-01-05")).single_answers(requests)
+    task_sizes = values_of(answers.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(task_sizes) < sum(task_sizes) / 5
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["serve_daily_requests", "serve_weekly_requests", "daily_request_rows", "stream_daily_lookups"],
+)
+def test_salting_changes_no_answer(spark, odd_data, monkeypatch, name):
+    monkeypatch.setattr(lookups, "REQUESTS_PER_SALT", 10)
+    assert_same_rows(by_name()[name](spark, odd_data), run_sql(odd_data, statements()[name]))
+
+
 class TestHotKeysAreSplit:
     """Adaptive execution splits a join only if both its sides come straight out of a shuffle."""
 
