@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gridclim import schema
 from gridclim.schema import METRICS, Table
 from gridclim.sources.store import Store
 
@@ -165,6 +166,16 @@ def land(folder: Path, table: Table, rows: list[dict] | pa.Table) -> str:
     return str(target)
 
 
+def write_data_folder(folder: Path, rows_of: Callable[[Table], list[dict]]) -> str:
+    """A folder with all ten input tables. As in the sample data, the daily ones have an ``idx``."""
+    landing = schema.DAILY_FEED, schema.ARCHIVE_PAYLOADS, schema.FORECAST_PAYLOADS
+    others = schema.HISTORY_LINES, schema.LOOKUP_REQUESTS, schema.FETCH_CONFIGS
+    for table in [*schema.WEATHER_TABLES, *landing, *others]:
+        with_idx = table in (schema.DAILY_HISTORY, schema.DAILY_FORECAST)
+        land(folder, table, to_arrow(table, in_write_order(rows_of(table)), with_idx))
+    return str(folder)
+
+
 def filled_store(spark: SparkSession, folder: Path, *contents: tuple[Table, list[dict]]) -> Store:
     store = Store(spark, str(folder / "store"))
     with store.transaction() as change:

@@ -4,7 +4,9 @@ from pathlib import Path
 import pytest
 
 from gridclim.runtime import CHECKPOINT_SETTING, session_builder
-from tests.odd_rows import write_data_folder
+from tests.building import write_data_folder
+from tests.odd_rows import write_odd_folder
+from tests.random_rows import write_random_folder
 
 
 @pytest.fixture(scope="session")
@@ -55,15 +57,21 @@ def medium_data() -> str:
 
 @pytest.fixture(scope="session")
 def odd_data(spark, tmp_path_factory) -> str:
-    return write_data_folder(tmp_path_factory.mktemp("odd"))
+    return write_odd_folder(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def random_data(spark, tmp_path_factory) -> str:
+    seed = int(os.environ.get("TEST_SEED", "1"))
+    return write_random_folder(tmp_path_factory.mktemp("random"), seed)
 
 
 @pytest.fixture(scope="session")
 def empty_data(spark, tmp_path_factory) -> str:
-    return write_data_folder(tmp_path_factory.mktemp("empty"), with_rows=False)
+    return write_data_folder(tmp_path_factory.mktemp("empty"), lambda table: [])
 
 
-@pytest.fixture(params=["medium_data", "odd_data", "empty_data"])
+@pytest.fixture(params=["medium_data", "odd_data", "random_data", "empty_data"])
 def data_dir(request) -> str:
-    """In turn a realistic data folder, one of edge cases, and one whose tables have no rows."""
+    """In turn a data folder of realistic rows, of edge cases, of random rows, and of no rows."""
     return request.getfixturevalue(request.param)

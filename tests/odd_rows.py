@@ -5,7 +5,6 @@ from __future__ import annotations
 from itertools import product
 from pathlib import Path
 
-from gridclim import schema
 from gridclim.schema import METRICS, MODEL_SOURCE, PROVIDER_SOURCE
 from gridclim.sources.history_files import HEADER
 from tests.building import (
@@ -20,14 +19,12 @@ from tests.building import (
     days,
     forecast,
     forecast_body,
-    in_write_order,
-    land,
     numbered_lines,
     random_walk,
     reading,
     request,
-    to_arrow,
     weekly,
+    write_data_folder,
 )
 
 ORIGIN, SOUTH, NEW = (0.0, 0.0), (-33.5, -70.25), (51.0, 7.0)
@@ -283,23 +280,19 @@ def fetch_configs() -> list[dict]:
     return [config(no, **changed) for no, changed in enumerate(changes)]
 
 
-ODD_ROWS = [
-    (schema.DAILY_HISTORY, daily_history),
-    (schema.DAILY_FORECAST, daily_forecast),
-    (schema.WEEKLY_HISTORY, weekly_history),
-    (schema.WEEKLY_FORECAST, weekly_forecast),
-    (schema.DAILY_FEED, daily_feed),
-    (schema.ARCHIVE_PAYLOADS, archive_payloads),
-    (schema.FORECAST_PAYLOADS, forecast_payloads),
-    (schema.HISTORY_LINES, history_lines),
-    (schema.LOOKUP_REQUESTS, lookup_requests),
-    (schema.FETCH_CONFIGS, fetch_configs),
-]
+ODD_ROWS = {
+    "daily_history": daily_history,
+    "daily_forecast": daily_forecast,
+    "weekly_history": weekly_history,
+    "weekly_forecast": weekly_forecast,
+    "daily_feed": daily_feed,
+    "archive_payloads": archive_payloads,
+    "forecast_payloads": forecast_payloads,
+    "history_csv": history_lines,
+    "lookup_requests": lookup_requests,
+    "fetch_configs": fetch_configs,
+}
 
 
-def write_data_folder(folder: Path, *, with_rows: bool = True) -> str:
-    for table, build in ODD_ROWS:
-        rows = in_write_order(build()) if with_rows else []
-        with_idx = table in (schema.DAILY_HISTORY, schema.DAILY_FORECAST)
-        land(folder, table, to_arrow(table, rows, with_idx))
-    return str(folder)
+def write_odd_folder(folder: Path) -> str:
+    return write_data_folder(folder, lambda table: ODD_ROWS[table.name]())

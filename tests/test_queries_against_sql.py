@@ -15,9 +15,9 @@ NEED_ROWS = ["archive_decode", "bootstrap_from_archive", "bootstrap_from_file"]
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, medium_data, odd_data, empty_data, name):
+def test_query_matches_its_statement(spark, medium_data, odd_data, random_data, empty_data, name):
     query = queries.by_name()[name]
-    folders = [medium_data, odd_data] if name in NEED_ROWS else [medium_data, odd_data, empty_data]
+    folders = [medium_data, odd_data, random_data] + ([] if name in NEED_ROWS else [empty_data])
 
     def result_on(folder):
         return query(spark, folder).toArrow()

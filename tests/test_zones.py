@@ -20,7 +20,8 @@ def assert_settled(assigned, weekly_rows, n_zones=4):
     profiles = np.array([np.mean(list(map(values, rows)), axis=0) for rows in series.values()])
     profiles = (profiles - profiles.mean(axis=0)) / profiles.std(axis=0)
     zone = np.array([row[3] for row in found])
-    assert list(dict.fromkeys(zone)) == list(range(1, min(n_zones, len(series)) + 1))
+    n_distinct = len(np.unique(profiles, axis=0))
+    assert list(dict.fromkeys(zone)) == list(range(1, min(n_zones, n_distinct) + 1))
     means = np.array([profiles[zone == one].mean(axis=0) for one in np.unique(zone)])
     distances = ((profiles[:, None] - means) ** 2).sum(axis=2)
     assert distances.min(axis=1).sum() >= 0.999 * distances[np.arange(len(zone)), zone - 1].sum()
