@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from gridclim import queries
-from gridclim.functions.dates import HISTORY_START, last_observed_day
+from gridclim.functions.dates import FORECAST_PAST_DAYS, HISTORY_START, last_observed_day
 from gridclim.jobs import (
     bootstrap,
     deployment,
@@ -99,6 +99,7 @@ def _options() -> dict[str, dict]:
         "history_start": _day("the first day of history (default: %(default)s)", HISTORY_START),
         "start": _day("the first day to check (default: %(default)s)", HISTORY_START),
         "end": _day("the last day to check (default: %(default)s)", last_observed_day(today)),
+        "past_days": {"type": int, "default": FORECAST_PAST_DAYS, "help": "kept in the forecast"},
         "mode": {"choices": bootstrap.MODES, "default": "csv", "help": "the form of the history"},
         "table": _one_of({table.name: table for table in WEATHER_TABLES}),
         "aspect": _one_of(_ASPECTS),
@@ -117,6 +118,7 @@ def _options() -> dict[str, dict]:
         "archive_url": {"required": True, "help": "the provider's address for past days"},
         "forecast_url": {"required": True, "help": "the provider's address for forecasts"},
         "quota": {"type": _quota, "default": FREE_QUOTA, "metavar": "MINUTE,HOUR,DAY"},
+        "newest_only": {"action": "store_true", "help": "of history, fetch only the newest day"},
         "one_day": {"action": "store_true", "help": "stop when the day's quota is used up"},
         "interval": {"help": "keep running, and look for new files this often: '5 minutes'"},
         "files_per_batch": {"type": int, "help": "the most files to take into one batch"},
@@ -137,9 +139,12 @@ def _fetcher(archive_url: str, forecast_url: str, quota: Quota, **landing: Any)
     return Fetcher(Provider(archive_url, forecast_url, quota), **landing)
 
 
-def _fetch(spark: SparkSession, configs: str, as_of: date, **settings: Any) -> dict[str, int]:
+def _fetch(
+    spark: SparkSession, configs: str, as_of: date, newest_only: bool, **settings: Any
+) -> dict[str, int]:
     """Fetch and land what the configs call for, within the provider's quotas."""
-    return _fetcher(**settings).fetch_configs(read_configs(spark, configs, as_of))
+    since = last_observed_day(as_of) if newest_only else None
+    return _fetcher(**settings).fetch_configs(read_configs(spark, configs, as_of), since)
 
 
 def _fetch_repairs(spark: SparkSession, store_folder: str, **settings: Any) -> dict[str, int]:
@@ -197,15 +202,18 @@ _PACE = "interval files_per_batch"
 
 COMMANDS = {
     "plan": Command(_plan, "configs store_folder as_of"),
-    "fetch": Command(_fetch, f"configs as_of {_PROVIDER}"),
+    "fetch": Command(_fetch, f"configs as_of newest_only {_PROVIDER}"),
     "fetch-repairs": Command(_fetch_repairs, f"store_folder {_PROVIDER}"),
     "bootstrap": Command(
-        bootstrap.bootstrap, "mode history_folder forecast_folder store_folder as_of history_start"
+        bootstrap.bootstrap,
+        "mode history_folder forecast_folder store_folder as_of history_start past_days",
     ),
     "deploy": Command(deployment.deploy, "mode history_folder store_folder model_folder horizon"),
-    "daily": Command(maintenance.run_daily, f"{_LANDING} store_folder as_of"),
+    "daily": Command(maintenance.run_daily, f"{_LANDING} store_folder as_of past_days"),
     "weekly": Command(maintenance.run_weekly, "store_folder as_of"),
-    "catch-up": Command(maintenance.catch_up, f"{_LANDING} store_folder first_day last_day"),
+    "catch-up": Command(
+        maintenance.catch_up, f"{_LANDING} store_folder first_day last_day past_days"
+    ),
     "repair": Command(repair.repair_gaps, "archive_folder store_folder start end"),
     "append-readings": Command(history.append_readings, "feed_folder store_folder"),
     "append-batches": Command(history.append_batches, "feed_folder store_folder output"),

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridclim.functions.dates import HISTORY_START, last_observed_day
+from gridclim.functions.dates import FORECAST_PAST_DAYS, HISTORY_START, last_observed_day
 from gridclim.jobs.maintenance import current_forecast
 from gridclim.operators.rollup import roll_up
 from gridclim.runtime import checkpoint, in_parallel
@@ -51,6 +51,7 @@ def bootstrap(
     store_folder: str,
     as_of: date,
     history_start: date = HISTORY_START,
+    past_days: int = FORECAST_PAST_DAYS,
 ) -> dict[str, int]:
     """Fill a store that is not yet complete, and return the rows written per table.
 
@@ -61,6 +62,7 @@ def bootstrap(
     Args:
         mode: what ``history_folder`` holds: 'csv' files, their 'lines' landed as Parquet, or
             'archive' payloads, of which the days from ``history_start`` on are loaded.
+        past_days: how many days before the run day the stored forecast begins.
 
     Raises:
         EmptySourceError: history or forecast gave no row; the store is then unchanged.
@@ -86,7 +88,7 @@ def bootstrap(
         (n_days, n_weeks), n_forecast = in_parallel(
             spark,
             lambda: load_history(change),
-            lambda: _load_forecast(change, quarantine, forecast_folder, as_of),
+            lambda: _load_forecast(change, quarantine, forecast_folder, as_of, past_days),
         )
     report = {
         DAILY_HISTORY.name: n_days,
@@ -132,10 +134,12 @@ def _load_archives(
     return n_rows
 
 
-def _load_forecast(change: Transaction, quarantine: Quarantine, folder: str, as_of: date) -> int:
+def _load_forecast(
+    change: Transaction, quarantine: Quarantine, folder: str, as_of: date, past_days: int
+) -> int:
     payloads = read_landed(change.spark, FORECAST_PAYLOADS, folder)
     quarantine.add_forecasts(fetched_between(payloads, as_of, as_of))
-    return _fill(change, DAILY_FORECAST, current_forecast(payloads, as_of, as_of))
+    return _fill(change, DAILY_FORECAST, current_forecast(payloads, as_of, as_of, past_days))
 
 
 def _fill(change: Transaction, table: Table, rows: DataFrame) -> int:

@@ -11,6 +11,7 @@ import time
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ _REQUEST_COLUMNS = ["kind", *REQUEST, "asked"]
 
 
 class QuotaExceededError(RuntimeError):
-    """The provider kept refusing. What has landed stays, and the next run goes on from there."""
+    """The provider refuses requests. What has landed stays, and the next run goes on from there."""
 
 
 @dataclass(frozen=True)
@@ -68,12 +69,18 @@ class Fetcher:
     one_day: bool = False
     sleep: Callable[[float], None] = time.sleep
 
-    def fetch_configs(self, configs: DataFrame) -> dict[str, int]:
-        """Fetch the forecasts, then the history, of all usable configs that name a known metric."""
+    def fetch_configs(self, configs: DataFrame, since: date | None = None) -> dict[str, int]:
+        """Fetch the forecasts, then the history, of all usable configs that name a known metric.
+
+        Args:
+            since: ask for no earlier history, as where the store got that from files.
+        """
         usable = usable_configs(configs)
         landed = read_landed_so_far(configs.sparkSession, FORECAST_PAYLOADS, self.forecast_folder)
         forecasts = unanswered_forecasts(forecast_plan(usable), landed)
-        archives = self._unfinished(distinct_archive_requests(usable))
+        history = usable.withColumn("history_start", F.greatest("history_start", F.lit(since)))
+        history = history.where(F.col("history_start") <= F.col("history_end"))
+        archives = self._unfinished(distinct_archive_requests(history))
         requests = union_all([archives, forecasts.withColumn("kind", F.lit("forecast"))])
         return self._fetch(requests.where(F.col("asked") != 0))
 
@@ -115,6 +122,8 @@ class Fetcher:
             wait = answers.agg(F.max("wait_seconds")).first()[0]
             if wait is None:
                 return landed
+            if self.one_day and wait == QUOTA_WAITS["daily"]:
+                raise QuotaExceededError("other runs have used up the day's quota")
             due = answers.where(F.isnotnull("wait_seconds"))
             if attempt < ATTEMPTS:
                 logger.warning("the provider reports a used-up quota; waiting %d seconds", wait)

@@ -41,15 +41,23 @@ logger = logging.getLogger(__name__)
 
 
 def run_daily(
-    spark: SparkSession, archive_folder: str, forecast_folder: str, store_folder: str, as_of: date
+    spark: SparkSession,
+    archive_folder: str,
+    forecast_folder: str,
+    store_folder: str,
+    as_of: date,
+    past_days: int = FORECAST_PAST_DAYS,
 ) -> dict[str, int]:
     """Append the newest observed day to history and replace the daily forecast.
 
     Stored cells keep their values, and the old forecast stays only if no new one has landed.
     Returns how many rows were added, skipped, written and quarantined.
+
+    Args:
+        past_days: how many days before the run day the stored forecast begins.
     """
     folders = archive_folder, forecast_folder, store_folder
-    return catch_up(spark, *folders, as_of, as_of, with_weeks=False)
+    return catch_up(spark, *folders, as_of, as_of, past_days, with_weeks=False)
 
 
 def run_weekly(spark: SparkSession, store_folder: str, as_of: date) -> int:
@@ -67,6 +75,7 @@ def catch_up(
     store_folder: str,
     first_day: date,
     last_day: date,
+    past_days: int = FORECAST_PAST_DAYS,
     *,
     with_weeks: bool = True,
 ) -> dict[str, int]:
@@ -90,7 +99,7 @@ def catch_up(
         return n_days, _append_due_weeks(change, first_day, last_day) if with_weeks else 0
 
     def renew_forecast(change: Transaction) -> int:
-        forecast = current_forecast(forecasts, first_day, last_day)
+        forecast = current_forecast(forecasts, first_day, last_day, past_days)
         return change.replace(DAILY_FORECAST, forecast, keep_if_empty=True)
 
     def set_aside() -> int:
@@ -118,10 +127,12 @@ def catch_up(
     return report
 
 
-def current_forecast(payloads: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def current_forecast(
+    payloads: DataFrame, first_day: date, last_day: date, past_days: int
+) -> DataFrame:
     """The forecast of the last run day in a range that has one; per cell the last fetch wins."""
     rows = forecast_rows(fetched_between(payloads, first_day, last_day))
-    rows = rows.where(F.col("lead_days").between(-FORECAST_PAST_DAYS, FORECAST_DAYS - 1))
+    rows = rows.where(F.col("lead_days").between(-past_days, FORECAST_DAYS - 1))
     if first_day < last_day:
         rows = checkpoint(rows)
         newest_run = rows.agg(F.max("run_date")).first()[0]

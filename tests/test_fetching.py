@@ -76,6 +76,15 @@ def test_the_next_day_fetches_only_the_new_day_and_a_new_forecast(spark, tmp_pat
     assert values_of(rows, "date") == days("2020-12-20", "2021-01-05")
 
 
+def test_history_before_a_given_day_is_not_asked_for(spark, tmp_path):
+    ended = config(2, (49.0, 49.0, 5.0, 5.0), history_end_date="2021-01-02")
+    fetcher = fetcher_for(tmp_path, answering())
+    configs = configs_of(spark, config(1, ONE_POINT), ended)
+    assert fetcher.fetch_configs(configs, since=day("2021-01-04")) == {"archive": 1, "forecast": 2}
+    rows = archive_rows(read_landed(spark, ARCHIVE_PAYLOADS, fetcher.archive_folder))
+    assert values_of(rows, "date") == [day("2021-01-04")]
+
+
 def test_bursts_wait_for_the_quotas_and_a_run_may_end_with_the_day(spark, tmp_path):
     configs = configs_of(spark, config(1, ONE_POINT, history_start_date="2015-06-01"))
     waits = []
@@ -94,12 +103,14 @@ def test_a_refused_request_is_sent_again_after_the_named_quota_has_renewed(spark
     assert (landed, waited.read_text()) == ({"archive": 2, "forecast": 1}, "3601")
 
 
-def test_a_provider_that_keeps_refusing_fails_the_run(spark, tmp_path):
+@pytest.mark.parametrize(("reason", "expected"), [("Some limit", [300, 300]), ("Daily limit", [])])
+def test_a_provider_that_keeps_refusing_fails_the_run(spark, tmp_path, reason, expected):
     waits = []
-    get = answering(lambda asked: '{"reason": "over the limit"}')
+    get = answering(lambda asked: json.dumps({"reason": reason}))
+    fetcher = fetcher_for(tmp_path, get, one_day=True, sleep=waits.append)
     with pytest.raises(QuotaExceededError):
-        fetcher_for(tmp_path, get, sleep=waits.append).fetch_configs(configs_of(spark, config(1)))
-    assert waits == [300, 300]
+        fetcher.fetch_configs(configs_of(spark, config(1)))
+    assert waits == expected
 
 
 def test_failed_requests_land_as_unsound_and_the_next_run_repeats_only_those(spark, tmp_path):

@@ -76,6 +76,15 @@ def test_the_daily_run_writes_both_tables_or_neither(spark, tmp_path):
     assert stored_values() == [[1.0, 3.0], [9.0]]
 
 
+def test_the_stored_forecast_can_reach_further_back(spark, tmp_path):
+    store = filled_store(spark, tmp_path, (DAILY_HISTORY, []))
+    january = forecast_body(days("2021-01-01", "2021-01-31"), [1.0] * 31)
+    forecasts = land(tmp_path, FORECAST_PAYLOADS, [forecast(1, "2021-01-06T04:00", january)])
+    archives = land(tmp_path, ARCHIVE_PAYLOADS, [])
+    maintenance.run_daily(spark, archives, forecasts, store.root, WEDNESDAY, past_days=3)
+    assert values_of(store.read(DAILY_FORECAST), "date") == days("2021-01-03", "2021-01-21")
+
+
 def test_the_weekly_run_appends_last_week_on_wednesdays_only_and_once(spark, tmp_path):
     fortnight = [daily(when) for when in days("2020-12-21", "2021-01-04")]
     store = filled_store(spark, tmp_path, (DAILY_HISTORY, fortnight), (WEEKLY_HISTORY, []))
