@@ -1,6 +1,6 @@
 """Zones of similar climate, by k-means over the locations' standardised mean weather.
 
-A bounded set of profiles, chosen by their values, supplies good first centres. Distributed passes
+A bounded set of profiles, drawn by their locations, supplies good first centres. Distributed passes
 over all profiles then move the centres until the grouping has settled. Unlike with ``pyspark.ml``,
 nothing depends on how the input is partitioned, so the same rows always give the same zones.
 """
@@ -47,8 +47,8 @@ def standardised_profiles(weekly: DataFrame) -> DataFrame:
 def assign_zones(weekly: DataFrame, n_zones: int, seed_profiles: int = SEED_PROFILES) -> DataFrame:
     """Each location's ``zone``, numbered from 1 in the order of the zones' first locations."""
     profiles = standardised_profiles(weekly)
-    by_hash = profiles.select("profile").distinct().orderBy(F.xxhash64("profile"))
-    seeds = [row.profile for row in by_hash.take(max(seed_profiles, n_zones))]
+    distinct = profiles.groupBy("profile").agg(F.min(F.xxhash64(*LOCATION)).alias("lot"))
+    seeds = [row.profile for row in distinct.orderBy("lot").take(max(seed_profiles, n_zones))]
     if not seeds:
         return profiles.select(*LOCATION, "n_rows", F.lit(1).alias("zone"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gridclim.frames import fits_broadcast, union_all
 from gridclim.functions.dates import last_observed_day
 from gridclim.functions.metrics import mask_has, nan_to_null
-from gridclim.operators.nearest import index_locations
+from gridclim.operators.nearest import index_locations, match_each
 from gridclim.operators.proximity import snap
 from gridclim.operators.range_join import (
     clip_to_stored,
@@ -45,11 +45,13 @@ class Lookups:
         columns = [*LOCATION, endpoint.stored_period().alias("period"), *METRICS]
         timeline = union_all([history.where(is_past), forecast.where(~is_past)])
         self._rows = nan_to_null(timeline.select(*columns))
-        self._history_index, self._forecast_index = in_parallel(
+        past, future = in_parallel(
             history.sparkSession,
             lambda: index_locations(history),
             lambda: index_locations(forecast),
         )
+        self._indexes = {"past": past, "future": future}
+        self._n_locations = past.size + future.size
 
     def answers(self, requests: DataFrame) -> DataFrame:
         """One answer per request: the row that was found, or the means if there are several.
@@ -90,8 +92,7 @@ class Lookups:
     def rows_behind(self, requests: DataFrame) -> DataFrame:
         """The stored rows that each list or range request covers, in place of their means."""
         spans, rows = self._join_sides(requests.where(form_of_request() != "single"))
-        n_locations = self._history_index.size + self._forecast_index.size
-        clipped = clip_to_stored(spans, rows, n_locations)
+        clipped = clip_to_stored(spans, rows, self._n_locations)
         return rows_in_spans(clipped, rows, _SERIES).select(
             "request_id", *self._labels(), self._tier(), *LOCATION, *_asked_metrics(F.col("asked"))
         )
@@ -128,7 +129,8 @@ class Lookups:
         requests = requests.where(F.col("endpoint") == self.endpoint.name)
         spans, rows, n_requests = self._spans(requests), self._rows, requests.count()
         # A request has two locations at most, one for history and one for the forecast.
-        if fits_broadcast(2 * n_requests) and (all_single or n_requests < self._history_index.size):
+        n_keys = 2 * n_requests
+        if fits_broadcast(n_keys) and (all_single or n_keys < self._n_locations):
             spans = checkpoint(spans)
             keys = [*LOCATION, "period"] if all_single else LOCATION
             needed = spans.withColumnRenamed("first", "period").select(*keys).distinct()
@@ -145,8 +147,7 @@ class Lookups:
         popular = checkpoint(points.where(F.col("count") > REQUESTS_PER_SALT))
         if popular.isEmpty():
             return Salts(LOCATION)
-        indexes = self._history_index, self._forecast_index
-        served = union_all(snap(popular, index) for index in indexes)
+        served = union_all(snap(popular, index) for index in self._indexes.values())
         counts = served.groupBy(*LOCATION).agg(F.sum("count").alias("count"))
         return Salts.for_counts(counts, LOCATION, REQUESTS_PER_SALT)
 
@@ -155,8 +156,7 @@ class Lookups:
             coordinates = (F.col(location)[name].alias(name) for name in LOCATION)
             return F.struct(*coordinates, first.alias("first"), last.alias("last"))
 
-        valid = valid_requests(requests, self.endpoint)
-        matched = self._forecast_index.match(self._history_index.match(valid, "past"), "future")
+        matched = match_each(valid_requests(requests, self.endpoint), self._indexes, requests)
         # A range is one run from its first period to its second; other periods are runs of one.
         is_range = F.col("form") == "range"
         starts = F.when(is_range, F.slice("periods", 1, 1)).otherwise(F.col("periods"))

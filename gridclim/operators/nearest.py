@@ -10,8 +10,9 @@ broadcast, and each distinct point visits the few tiles that can hold its match.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from gridclim.frames import with_column_once
 from gridclim.functions.geo import is_placed, squared_distance_to
 from gridclim.operators.box_tree import BoxTree, build_tree, search
-from gridclim.operators.salting import salted_left_join
+from gridclim.operators.salting import Salts
 from gridclim.runtime import checkpoint
 from gridclim.schema import LOCATION
 
@@ -137,7 +138,11 @@ class TiledLocations:
 
     def match(self, points: DataFrame, name: str = "nearest") -> DataFrame:
         """Add the nearest location as a struct; null if the point is unusable."""
-        visits = checkpoint(self._visits(points.where(is_placed()).select(*LOCATION).distinct()))
+        return match_each(points, {name: self})
+
+    def nearest_to(self, distinct_points: DataFrame, name: str) -> DataFrame:
+        """Each usable point's coordinates and its nearest location."""
+        visits = checkpoint(self._visits(distinct_points.where(is_placed()).select(*LOCATION)))
         # A busy tile is salted into shards. There is one row per tile, which the limits bound.
         n_shards = F.ceil(F.count("*") / self.points_per_task).alias("n_shards")
         shards = F.broadcast(visits.groupBy("tile").agg(n_shards))
@@ -152,14 +157,13 @@ class TiledLocations:
             return asked.select(LOCATION).append_column("found", found)
 
         distance = squared_distance_to("found.latitude", "found.longitude")
-        matches = (
+        return (
             visitors.groupBy("tile", "shard")
             .cogroup(residents.groupBy("tile", "shard"))
             .applyInArrow(search_tile, f"latitude double, longitude double, found {_LOCATION_TYPE}")
             .groupBy(*LOCATION)
             .agg(F.min_by("found", F.struct(distance, "found")).alias(name))
         )
-        return salted_left_join(points, checkpoint(matches), LOCATION, self.points_per_task)
 
     def _visits(self, points: DataFrame) -> DataFrame:
         """Each point once for every tile that could hold its nearest location."""
@@ -189,6 +193,27 @@ def _draw(locations: DataFrame, size: int, n_wanted: int) -> pa.Table:
 LocationIndex = BroadcastLocations | TiledLocations
 
 
+def match_each(
+    rows: DataFrame, indexes: Mapping[str, LocationIndex], points: DataFrame | None = None
+) -> DataFrame:
+    """Add each row's nearest location in several indexes, with one join at most.
+
+    Args:
+        points: rows that include the same points about as often, but are cheaper to read.
+    """
+    tiled = {name: index for name, index in indexes.items() if isinstance(index, TiledLocations)}
+    if tiled:
+        counts = checkpoint((rows if points is None else points).groupBy(*LOCATION).count())
+        found = (index.nearest_to(counts, name) for name, index in tiled.items())
+        matches = reduce(lambda left, right: left.join(right, LOCATION), found)
+        rows_per_salt = min(index.points_per_task for index in tiled.values())
+        rows = Salts.for_counts(counts, LOCATION, rows_per_salt).left_join(rows, matches)
+    for name, index in indexes.items():
+        if name not in tiled:
+            rows = index.match(rows, name)
+    return rows
+
+
 def index_locations(
     table: DataFrame, limits: Limits | None = None, slack: float = 1.0
 ) -> LocationIndex:

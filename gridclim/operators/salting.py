@@ -40,6 +40,11 @@ class Salts:
         """Each row once for every salt of its key."""
         return self._with_salt(rows, F.explode(F.sequence(F.lit(0), _n_salts() - 1)))
 
+    def left_join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
+        """Join rows to a table that has one row per key."""
+        joined = self.scatter(rows).join(self.repeat(lookup), [*self.keys, "salt"], "left")
+        return joined.drop("salt")
+
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
         if self.hot is None:
             return rows.withColumn("salt", F.lit(0))
@@ -48,11 +53,3 @@ class Salts:
 
 def _n_salts() -> Column:
     return F.coalesce("n_salts", F.lit(1))
-
-
-def salted_left_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], rows_per_salt: int
-) -> DataFrame:
-    """Join rows to a table with one row per key, after counting which keys are hot among them."""
-    salts = Salts.for_counts(rows.groupBy(*keys).count(), keys, rows_per_salt)
-    return salts.scatter(rows).join(salts.repeat(lookup), [*keys, "salt"], "left").drop("salt")

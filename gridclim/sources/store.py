@@ -49,15 +49,17 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Contents:
-    """Where a table's rows are.
+    """What a commit says about one table.
 
     Attributes:
+        schema: its columns as DDL, so that other tools can read it, even while it is empty.
         folders: what the store wrote, relative to the table's folder.
         attached: Parquet files outside the store that the table started from.
         superseded: the partitions for which the attached files no longer count.
         last_idx: the highest ``idx`` given out; None while the attached files are unexamined.
     """
 
+    schema: str
     folders: list[str] = field(default_factory=list)
     attached: str | None = None
     superseded: list[int] = field(default_factory=list)
@@ -134,7 +136,7 @@ class Snapshot:
         """
         day_no = F.unix_date("date")
         n_cells, first, last, partitions = cells.agg(
-            F.count("date"), F.min(day_no), F.max(day_no), F.collect_set(_partition_of_rows(table))
+            F.count("*"), F.min(day_no), F.max(day_no), F.collect_set(_partition_of_rows(table))
         ).first()
         first_date, last_date = (F.date_from_unix_date(F.lit(day)) for day in (first, last))
         rows = self.read(table, partitions).where(F.col("date").between(first_date, last_date))
@@ -159,20 +161,21 @@ class Transaction(Snapshot):
     def create(self, *tables: Table) -> None:
         """Add those of the tables that are absent, without rows."""
         for table in tables:
-            self.tables.setdefault(table.name, Contents())
+            self.tables.setdefault(table.name, Contents(table.ddl))
 
     def clear(self, *tables: Table) -> None:
         """Make the tables exist and hold no rows."""
         for table in tables:
-            self.tables[table.name] = Contents()
+            self.tables[table.name] = Contents(table.ddl)
 
     def attach(self, table: Table, path: str) -> None:
         """Start a table from existing Parquet files, which are neither copied nor changed."""
-        self.tables[table.name] = Contents(attached=Folder(self.spark, path).uri, last_idx=None)
+        uri = Folder(self.spark, path).uri
+        self.tables[table.name] = Contents(table.ddl, attached=uri, last_idx=None)
 
     def replace(self, table: Table, rows: DataFrame, *, keep_if_empty: bool = False) -> int:
         """Make the rows the whole table and return how many there are."""
-        contents, n_rows = self._write(table, rows, Contents())
+        contents, n_rows = self._write(table, rows, Contents(table.ddl))
         if n_rows or not keep_if_empty:
             self.tables[table.name] = contents
         return n_rows
@@ -197,6 +200,7 @@ class Transaction(Snapshot):
         """Put the rows in place of everything in some partitions; the others are not rewritten."""
         old = self.tables[table.name]
         kept = Contents(
+            table.ddl,
             [name for name in old.folders if _partition_of_folder(table, name) not in partitions],
             old.attached,
             sorted({*old.superseded, *partitions}) if old.attached else [],

@@ -93,17 +93,18 @@ def test_quick_matches_of_a_data_folder(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "name",
+    ("name", "limit"),
     [
-        "nearest_location",
-        "location_crosswalk",
-        "location_demand",
-        "daily_timeline",
-        "serve_daily_requests",
-        "daily_forecast_skill",
-        "stream_daily_lookups",
+        ("nearest_location", 2),
+        ("location_crosswalk", 2),
+        ("location_demand", 2),
+        ("daily_timeline", 2),
+        ("serve_daily_requests", 2),
+        pytest.param("serve_daily_requests", 3, id="history_tiled_but_forecast_broadcast"),
+        ("daily_forecast_skill", 2),
+        ("stream_daily_lookups", 2),
     ],
 )
-def test_queries_do_not_depend_on_broadcasting_locations(spark, odd_data, monkeypatch, name):
-    monkeypatch.setattr(nearest, "DEFAULT_LIMITS", nearest.Limits(2, 1, points_per_task=2))
+def test_queries_do_not_depend_on_broadcasting_locations(spark, odd_data, monkeypatch, name, limit):
+    monkeypatch.setattr(nearest, "DEFAULT_LIMITS", nearest.Limits(limit, 1, points_per_task=2))
     assert_same_rows(by_name()[name](spark, odd_data), run_sql(odd_data, statements()[name]))

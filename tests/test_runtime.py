@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gridclim.operators.ordering import number_rows
-from gridclim.operators.salting import salted_left_join
+from gridclim.operators.salting import Salts
 from gridclim.runtime import CHECKPOINT_SETTING, checkpoint, in_parallel, shared_folder
 from tests.building import values_of
 from tests.comparing import assert_same_rows
@@ -50,6 +50,7 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = spark.range(3000).selectExpr("IF(id % 3 > 0, 7, nullif(id % 50, 0)) AS key", "id")
     lookup = spark.range(40).selectExpr("id AS key", "id * 2 AS value")
-    joined = salted_left_join(rows, lookup, ["key"], rows_per_salt=50)
+    salts = Salts.for_counts(rows.groupBy("key").count(), ["key"], rows_per_salt=50)
+    joined = salts.left_join(rows, lookup)
     assert_same_rows(joined, rows.join(lookup, "key", "left"))
     assert max(values_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < 750
