@@ -129,19 +129,16 @@ class Series:
         rows = self._numbered(self.rows, "row_no", "n_rows") if self.is_split else self._together()
         blocks, block_keys = self.in_blocks(rows, "row_no", 1)
         in_order = Window.partitionBy(*block_keys).orderBy(*SERIES_ORDER)
-        previous = F.lag(F.struct("week_start", *METRICS)).over(in_order)
-        weeks_apart = div(F.datediff("week_start", "previous.week_start"), 7).cast("int")
-        return nan_to_null(
-            blocks.withColumn("previous", previous)
-            .where(~F.col("borrowed"))
-            .select(
-                *self.keys,
-                *SERIES_ORDER,
-                F.when(is_complete(), F.col("week_start")).alias("complete_week"),
-                weeks_apart.alias("weeks_apart"),
-                *((F.col(name) - F.col(f"previous.{name}")).alias(name) for name in METRICS),
-            )
+        weeks_apart = div(F.datediff("week_start", F.lag("week_start").over(in_order)), 7)
+        steps = blocks.select(
+            *self.keys,
+            *SERIES_ORDER,
+            "borrowed",
+            F.when(is_complete(), F.col("week_start")).alias("complete_week"),
+            weeks_apart.cast("int").alias("weeks_apart"),
+            *((F.col(name) - F.lag(name).over(in_order)).alias(name) for name in METRICS),
         )
+        return nan_to_null(steps.where(~F.col("borrowed")).drop("borrowed"))
 
     def _together(self) -> DataFrame:
         return self.rows if self.is_split else self.rows.repartition("site")

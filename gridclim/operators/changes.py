@@ -44,7 +44,7 @@ def key_violations(feed: DataFrame, history: DataFrame) -> DataFrame:
     # One cell may have any number of readings. They are salted by their id, and what holds the
     # cell is repeated for each salt that occurs among them.
     packed = {"sent": F.struct(*METRICS), "salt": F.pmod(F.hash("reading_id"), F.lit(_SALTS))}
-    readings = keyed_readings(feed).distinct().withColumns(packed).drop(*METRICS)
+    readings = keyed_readings(feed).withColumns(packed).drop(*METRICS)
     earliest = first_per_key(
         readings.drop("batch_id"), CELL, ARRIVAL_ORDER, F.collect_set("salt").alias("salts")
     )
@@ -55,7 +55,9 @@ def key_violations(feed: DataFrame, history: DataFrame) -> DataFrame:
         F.coalesce("stored", "sent").alias("held"),
     )
     clashes = (
-        readings.join(holders, [*CELL, "salt"])
+        readings.drop("arrived_at")
+        .distinct()
+        .join(holders, [*CELL, "salt"])
         .where(~F.col("reading_id").eqNullSafe(F.col("holder_id")))
         .select(
             "reading_id",
