@@ -48,7 +48,7 @@ class Thresholds:
     share ``paraphrase`` and the share ``answer`` of the answer's words stand nearby.
     """
 
-    cosine: float = 0.42
+    cosine: float = 0.38
     copy: float = 0.8
     paraphrase: float = 0.5
     answer: float = 0.6

@@ -29,7 +29,10 @@ _ROWS_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class Blocks:
-    """Texts cut into rows of equally many ``terms``; each row has its ``text`` and its ``place``."""
+    """Texts cut into rows of equally many ``terms``; each row has its ``text`` and its ``place``.
+
+    A term counts once in a row, so that one word said ten times cannot drown out its neighbours.
+    """
 
     terms: np.ndarray
     text: np.ndarray
@@ -42,7 +45,9 @@ class Blocks:
         shift = (bounds_of(n_rows) * width - bounds_of(counts))[:-1].repeat(counts)
         terms = np.full(n_rows.sum() * width, N_TERMS, np.int32)
         terms[np.arange(len(hashes)) + shift] = hashes & np.uint64(N_TERMS - 1)
-        return cls(terms.reshape(-1, width), *unroll(n_rows))
+        terms = np.sort(terms.reshape(-1, width), axis=1)
+        terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = N_TERMS
+        return cls(terms, *unroll(n_rows))
 
     def project(self, term_vectors: np.ndarray) -> np.ndarray:
         """The sum of each row's term vectors."""
@@ -116,7 +121,7 @@ def _passages(batches: Batches) -> Iterator[tuple[np.ndarray, Blocks]]:
 
 
 def _add_sketch(total: np.ndarray, batches: Batches) -> None:
-    """Add every passage's term counts, with a random sign, to a random one of the first columns.
+    """Add every passage's terms, with a random sign, to a random one of the first columns.
 
     The last column counts the passages that have each term, and all of them for the padding term.
     """
@@ -126,10 +131,8 @@ def _add_sketch(total: np.ndarray, batches: Batches) -> None:
         column, sign = (draw >> 1) % (n_columns - 1), 2 * (draw & 1) - 1
         cells = passages.terms * n_columns + column[:, None]
         np.add.at(total.reshape(-1), cells.ravel(), sign.repeat(PASSAGE_WORDS))
-        terms = np.sort(passages.terms, axis=1)
-        terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = N_TERMS
-        frequency = np.bincount(terms.ravel(), minlength=N_TERMS + 1)
-        frequency[N_TERMS] = len(terms)
+        frequency = np.bincount(passages.terms.ravel(), minlength=N_TERMS + 1)
+        frequency[N_TERMS] = len(passages.terms)
         total[:, -1] += frequency
 
 
