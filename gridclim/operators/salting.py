@@ -13,8 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridclim.frames import broadcast_if_few
-from gridclim.runtime import checkpoint
+from gridclim.frames import broadcast_if_few, fits_broadcast
+from gridclim.runtime import counted_checkpoint
+
+ROWS_PER_SALT = 100_000
 
 
 @dataclass(frozen=True)
@@ -28,8 +30,8 @@ class Salts:
     def for_counts(cls, counts: DataFrame, keys: list[str], rows_per_salt: int) -> Salts:
         """Enough salts for keys that have ``count`` rows each."""
         n_salts = F.ceil(F.col("count") / rows_per_salt).alias("n_salts")
-        hot = checkpoint(counts.where(F.col("count") > rows_per_salt).select(*keys, n_salts))
-        n_hot = hot.count()
+        hot = counts.where(F.col("count") > rows_per_salt).select(*keys, n_salts)
+        hot, n_hot = counted_checkpoint(hot)
         return cls(keys, broadcast_if_few(hot, n_hot) if n_hot else None)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
@@ -51,5 +53,16 @@ class Salts:
         return rows.join(self.hot, self.keys, "left").withColumn("salt", salt).drop("n_salts")
 
 
+def look_up(rows: DataFrame, lookup: DataFrame, n_keys: int, key: str) -> DataFrame:
+    """Left join to a ``counted_checkpoint`` of one narrow row per key, with its ``count`` of rows.
+
+    A table of few keys is broadcast. Otherwise the rows of each hot key are spread over many tasks.
+    """
+    values = lookup.drop("count")
+    if fits_broadcast(n_keys):
+        return rows.join(F.broadcast(values), key, "left")
+    return Salts.for_counts(lookup, [key], ROWS_PER_SALT).left_join(rows, values)
+
+
 def _n_salts() -> Column:
     return F.coalesce("n_salts", F.lit(1))

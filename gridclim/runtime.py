@@ -10,7 +10,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -23,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing, without a sort, wherever the measured partitions of one side are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Listing a folder per month is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A stream runs the same plans for every batch, and they need more than the default 100 classes.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -70,6 +73,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """A checkpoint of the rows, and aggregates over them that are taken while it is written."""
+    observation = Observation()
+    named = (value.alias(name) for name, value in aggregates.items())
+    return checkpoint(rows.observe(observation, *named)), observation.get
+
+
+def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    saved, found = checkpoint_with(rows, n_rows=F.count(F.lit(1)))
+    return saved, found["n_rows"]
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

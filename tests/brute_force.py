@@ -154,3 +154,12 @@ def batch_outcomes(feed: list[dict], history: list[dict]) -> list[dict]:
             taken |= cells
         outcomes.append({"batch_id": batch_id, "n_rows": len(rows), "status": status})
     return outcomes
+
+
+def roots_of(nodes, links):
+    """The least node that each node is connected to."""
+    group = {node: {node} for node in nodes}
+    for a, b in links:
+        if group[a] is not group[b]:
+            group.update(dict.fromkeys(merged := group[a] | group[b], merged))
+    return {node: min(members) for node, members in group.items()}
