@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gridclim.frames import broadcast_if_few, spread
 from gridclim.llm.tasks import Batches, sum_arrays
-from gridclim.runtime import checkpoint
+from gridclim.runtime import counted_checkpoint
 
 _BITS = 64
 
@@ -51,8 +51,8 @@ def spanning_links(fingerprints: DataFrame, distance: int, max_bucket: int = 512
     probes = values.mapInArrow(plan.probes, "part int, key long, fingerprint long")
 
     bucket = ["part", "key"]
-    crowded = checkpoint(index.groupBy(*bucket).count().where(F.col("count") > max_bucket))
-    n_crowded = crowded.count()
+    sizes = index.groupBy(*bucket).count()
+    crowded, n_crowded = counted_checkpoint(sizes.where(F.col("count") > max_bucket))
     if not n_crowded:
         return _verify(probes, index, distance)
     crowded = broadcast_if_few(crowded, n_crowded)

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from gridclim.llm.arrays import sum_runs
 from gridclim.llm.labels import usable_labels
-from gridclim.llm.tables import look_up
 from gridclim.llm.tasks import map_text
 from gridclim.llm.words import Words, repeated_windows, utf8
-from gridclim.runtime import checkpoint
+from gridclim.operators.salting import look_up
+from gridclim.runtime import checkpoint, counted_checkpoint
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 SYMBOLS = b"#*$%&|<>"
@@ -98,11 +98,11 @@ def apply_rules(
     )
     labelled = measured.where(~F.col("base_failed")).join(usable_labels(labels), "doc_id")
     cutoffs = calibrate(checkpoint(labelled.drop("doc_id").distinct()), limit)
-    strata = checkpoint(cutoffs.join(measured.groupBy("stratum").count(), "stratum", "right"))
+    strata = cutoffs.join(measured.groupBy("stratum").count(), "stratum", "right")
 
     exceeded = [F.when(_share(rule) > F.get("cutoffs", at), rule) for at, rule in enumerate(RULES)]
     failed_rule = F.coalesce(F.when(F.col("base_failed"), "base"), *exceeded)
-    return look_up(measured, strata, "stratum").select(
+    return look_up(measured, *counted_checkpoint(strata), "stratum").select(
         "doc_id",
         *COUNTS,
         "base_failed",

@@ -37,6 +37,23 @@ URL_RULES = [
     ("net", "/fr/", "block"),
 ]
 
+# What ``url_verdicts`` returns, as DuckDB SQL that tries every rule on every URL.
+URL_VERDICTS_SQL = f"""
+    WITH urls AS (
+        SELECT page_id,
+            translate(coalesce(regexp_extract(url, '://([^/?#]*)', 1), ''),
+                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+            coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
+        FROM pages
+    ), rules (rule_host, rule_path, rule_verdict) AS (VALUES {", ".join(map(repr, URL_RULES))})
+    SELECT page_id, host, path,
+        arg_max(rule_host || rule_path, length(rule_host || rule_path)) AS rule,
+        coalesce(arg_max(rule_verdict, length(rule_host || rule_path)), 'allow') AS verdict
+    FROM urls
+    LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+    GROUP BY page_id, host, path
+"""
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{table}.parquet")

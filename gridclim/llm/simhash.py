@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from gridclim.frames import broadcast_if_few
 from gridclim.llm.arrays import bounds_of, unroll
-from gridclim.llm.components import connected_components
 from gridclim.llm.hamming import spanning_links
-from gridclim.llm.tables import look_up, without_ids
+from gridclim.llm.tables import without_ids
 from gridclim.llm.tasks import map_text
 from gridclim.llm.words import SPACE, Words
-from gridclim.runtime import checkpoint
+from gridclim.operators.components import connected_components
+from gridclim.operators.salting import look_up
+from gridclim.runtime import checkpoint, counted_checkpoint
 
 SEED = 42
 
@@ -61,8 +62,8 @@ def near_duplicate_groups(
         .withColumn("root", F.coalesce("root", "fingerprint"))
     )
     smallest = shared.groupBy("root").agg(F.min("first").alias("least"), F.count("*").alias("count"))
-    named = look_up(shared, checkpoint(smallest), "root").select("fingerprint", "least", "count")
-    return look_up(signed, checkpoint(named), "fingerprint").select(
+    named = look_up(shared, *counted_checkpoint(smallest), "root")["fingerprint", "least", "count"]
+    return look_up(signed, *counted_checkpoint(named), "fingerprint").select(
         "doc_id", "fingerprint", F.coalesce("least", "doc_id").alias("component_id")
     )
 

@@ -1,15 +1,12 @@
-"""DataFrame steps that several operators share: saving, sampling and joins on hot keys."""
+"""DataFrame steps that several operators share: saving, sampling and dropping documents."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridclim.frames import broadcast_if_few, fits_broadcast
-from gridclim.operators.salting import Salts
-from gridclim.runtime import checkpoint, scratch_folder
-
-ROWS_PER_SALT = 100_000
+from gridclim.frames import broadcast_if_few
+from gridclim.runtime import counted_checkpoint, scratch_folder
 
 
 def written(rows: DataFrame, purpose: str) -> DataFrame:
@@ -30,19 +27,7 @@ def bounded_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
     return rows.where(draw <= share * 2.0**63).orderBy(draw).limit(size)
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Left join to a saved table that has one narrow row per key, with the key's ``count`` of rows.
-
-    A table of few keys is broadcast. Otherwise the rows of each hot key are spread over many tasks.
-    """
-    values = lookup.drop("count")
-    if fits_broadcast(lookup.count()):
-        return rows.join(F.broadcast(values), key, "left")
-    return Salts.for_counts(lookup, [key], ROWS_PER_SALT).left_join(rows, values)
-
-
 def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``unwanted``. If those are few, no text moves."""
-    ids = checkpoint(unwanted.select("doc_id"))
-    few = broadcast_if_few(ids, ids.count()).withColumnRenamed("doc_id", "unwanted_id")
-    return documents.join(few, documents["doc_id"] == few["unwanted_id"], "left_anti")
+    ids = broadcast_if_few(*counted_checkpoint(unwanted.select("doc_id").toDF("unwanted_id")))
+    return documents.join(ids, documents["doc_id"] == ids["unwanted_id"], "left_anti")

@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gridclim.llm.tables import look_up
 from gridclim.llm.tasks import Batches
 from gridclim.llm.warc_writer import PAGE_ID_FIELD, base32
-from gridclim.runtime import checkpoint
+from gridclim.operators.salting import look_up
+from gridclim.runtime import checkpoint, counted_checkpoint
 from gridclim.sources.files import Folder
 
 INDEX_SUFFIX = ".index.jsonl"
@@ -148,7 +148,8 @@ def summarise(records: DataFrame) -> DataFrame:
     targets = seen.where(is_revisit).groupBy("target").count()
     responses = seen.groupBy(F.col("record_id").alias("target")).agg(F.min("own").alias("original"))
     full = F.when(is_revisit, F.col("original")).otherwise(F.col("own"))
-    return look_up(seen, checkpoint(targets.join(responses, "target", "left")), "target").select(
+    originals = counted_checkpoint(targets.join(responses, "target", "left"))
+    return look_up(seen, *originals, "target").select(
         "own.page_id",
         full["size"].alias("payload_bytes"),
         full["digest"].alias("payload_digest"),

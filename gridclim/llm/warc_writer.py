@@ -8,9 +8,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridclim.llm.tables import look_up
 from gridclim.llm.tasks import clean_text
-from gridclim.runtime import checkpoint
+from gridclim.operators.salting import look_up
+from gridclim.runtime import counted_checkpoint
 
 PAGE_ID_FIELD = "WARC-Page-ID"
 
@@ -40,7 +40,7 @@ def write_archives(
         .agg(F.min("page_id").alias("first_page"), F.count("*").alias("count"))
         .where(F.col("count") > 1)
     )
-    records = look_up(payloads, checkpoint(repeated), "sha1").select(_record(captured_at))
+    records = look_up(payloads, *counted_checkpoint(repeated), "sha1").select(_record(captured_at))
     options = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "lineSep": _LINE_END * 2}
     records.write.options(**options).text(folder)
 

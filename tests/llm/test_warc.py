@@ -11,8 +11,9 @@ import pyarrow as pa
 import pytest
 
 from gridclim import frames
-from gridclim.llm import tables, warc
+from gridclim.llm import warc
 from gridclim.llm.warc_writer import write_archives
+from gridclim.operators import salting
 from tests.building import values_of
 from tests.llm.building import ODD_TEXTS, prose, with_clashes
 
@@ -76,7 +77,7 @@ def test_every_record_becomes_a_member_that_the_index_finds(spark, tmp_path):
 
 def test_payloads_come_back_and_copies_revisit_the_first_page(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_KEYS", 0)
-    monkeypatch.setattr(tables, "ROWS_PER_SALT", 5)
+    monkeypatch.setattr(salting, "ROWS_PER_SALT", 5)
     htmls = [*ODD_TEXTS, *[LOOKS_LIKE_A_RECORD] * 20]
     urls = [None, "", "http://a.invalid/\r\nWARC-Type: x"] + ["http://a.invalid/"] * (len(htmls) - 3)
     records = round_trip(spark, tmp_path, range(len(htmls)), urls, htmls)
