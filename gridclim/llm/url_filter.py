@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridclim.frames import broadcast_if_few
-from gridclim.runtime import checkpoint
+from gridclim.operators.salting import ROWS_PER_SALT, Salts
+from gridclim.runtime import checkpoint, checkpoint_with
 
 VERDICTS = ("allow", "block")
 
@@ -91,10 +92,11 @@ def sweep(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     events = points.unionByName(opening, allowMissingColumns=True)
     order = [F.col("key"), F.col("opened").isNull()]
     # The checkpoint fixes stretches and ticks, which a recomputation could assign differently.
-    in_order = checkpoint(
+    in_order, found = checkpoint_with(
         events.repartitionByRange(*order, F.xxhash64(*points.columns)).withColumns(
             {"stretch": F.spark_partition_id(), "tick": F.monotonically_increasing_id()}
-        )
+        ),
+        n_stretches=F.zeroifnull(F.max("stretch")) + 1,
     )
     earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -109,7 +111,7 @@ def sweep(points: DataFrame, prefixes: DataFrame) -> DataFrame:
         return F.col("key").startswith(F.left("top.key", entry["size"]))
 
     return (
-        in_order.join(broadcast_if_few(carried, in_order.rdd.getNumPartitions()), "stretch")
+        in_order.join(broadcast_if_few(carried, found["n_stretches"]), "stretch")
         .withColumn("top", top)
         .where(F.col("opened").isNull())
         .select(*points.columns, "tick", F.filter("top.stack", still_open).alias("stack"))
@@ -121,8 +123,10 @@ def _with_own_stacks(prefixes: DataFrame) -> DataFrame:
     heads = prefixes.select(
         "key", F.explode(F.sequence(F.lit(1), F.length("key"))).alias("size")
     ).withColumn("head", F.left("key", "size"))
+    salts = Salts.for_counts(heads.groupBy("head").count(), ["head"], ROWS_PER_SALT)
     return (
-        heads.join(prefixes.withColumnRenamed("key", "head"), "head")
+        salts.left_join(heads, prefixes.withColumnRenamed("key", "head"))
+        .where(F.col("value").isNotNull())
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct("size", "value"))).alias("stack"))
     )
