@@ -53,7 +53,9 @@ class GatedAttention(NamedTuple):
         probability = sigmoid(pooled @ self.head + self.bias)
         return Pass(hidden, content, gate, attention, pooled, probability)
 
-    def gradient(self, members: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> GatedAttention:
+    def gradient(
+        self, members: np.ndarray, sizes: np.ndarray, labels: np.ndarray
+    ) -> GatedAttention:
         """The gradient of the bags' mean cross-entropy for each parameter."""
         seen = self.forward(members, sizes)
         by_logit = (seen.probability - labels) / len(labels)

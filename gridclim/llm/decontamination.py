@@ -162,7 +162,7 @@ class ItemIndex:
     def candidates(
         self, hashes: np.ndarray, counts: np.ndarray, cosine: float
     ) -> Iterator[tuple[int, int, int, int]]:
-        """(text, item, first word, width) for all windows that are so close to an item's passage."""
+        """(text, item, first word, width) of all windows that are so close to an item's passage."""
         for width, (vectors, items) in self.passages.items():
             for texts, firsts, windows in self.space.windows(hashes, counts, width):
                 for done in range(0, len(items), _PASSAGES_AT_ONCE):
@@ -192,7 +192,9 @@ def _leaks(
     """Fit the latent space, and return the column of the documents' leaks."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(
-        F.col("item_id").cast("long"), clean_text().alias("text"), clean_text(answer).alias("answer")
+        F.col("item_id").cast("long"),
+        clean_text().alias("text"),
+        clean_text(answer).alias("answer"),
     )
     # The items join the corpus, so that the space knows their words even if no document does.
     space = LatentSpace.fit(id_and_text(documents).union(items.select("item_id", "text")))

@@ -1,4 +1,4 @@
-"""Labels (``doc_id``, ``label``), their held-out fold, and the samples that classifiers learn from."""
+"""Labels (``doc_id``, ``label``), their held-out fold, and the samples that models learn from."""
 
 from __future__ import annotations
 

@@ -152,7 +152,7 @@ def _ids_of_texts(
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int) -> pa.RecordBatch:
-    """Cut documents, whose ``bounds`` do not count their end ids, into parts that fit a sequence."""
+    """Cut documents, whose ``bounds`` leave out their end ids, into parts that fit a sequence."""
     doc_tokens = np.diff(bounds) + 1
     document, part = unroll(-(-doc_tokens // capacity))
     start = part * capacity

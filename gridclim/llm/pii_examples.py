@@ -26,7 +26,8 @@ _WORDS = {
     "López Martin Martínez Miller Moreau Müller Nguyen Patel Pérez Schmidt Smith Taylor Wilson",
     "place": "Baker Church Elm High Lake Main Maple Market Mill Oak Park Station Victoria",
     "way": "Avenue Ave Boulevard Drive Lane Rd Road St Street",
-    "month": "January February March April May June July August September October November December",
+    "month": "January February March April May June July August September October November "
+    "December",
 }
 
 # In a form, # is a digit, ^ a capital or digit, ~ a hexadecimal digit and ? a letter or digit.
@@ -62,7 +63,11 @@ _TEMPLATES = [
         ["(###) ###-####", "###-###-####", "###.###.####", "0### #######", "0# ## ## ## ##"],
         ["%s", "call %s", "Tel: %s", "phone %s", "mobile: %s"],
     ),
-    ("birthdate", _DATES, ["born %s", "born on %s", "DOB: %s", "date of birth: %s", "geboren am %s"]),
+    (
+        "birthdate",
+        _DATES,
+        ["born %s", "born on %s", "DOB: %s", "date of birth: %s", "geboren am %s"],
+    ),
     ("ssn", ["###-##-####"], ["%s", "SSN %s", "SSN: %s", "social security number %s"]),
     ("secret", ["AKIA" + "^" * 16], ["%s", "%s", "key %s"]),
     (
@@ -74,7 +79,8 @@ _TEMPLATES = [
     (None, _DATES, ["%s", "published on %s", "updated %s", "Date: %s"]),
     (
         None,
-        ["#", "##", "19##", "20##", "#.#", "#.##.#", "##,###", "##:##", "######", "#" * 10, "#" * 16]
+        ["#", "##", "19##", "20##", "#.#", "#.##.#", "##,###", "##:##"]
+        + ["#" * size for size in (6, 10, 16)]
         + ["3##.###.#.##", "##-##", "#### #### ####"],
         ["%s", "%s", "version %s", "order %s", "page %s", "$%s", "Chapter %s", "ISBN %s", "(%s)"],
     ),
@@ -104,7 +110,8 @@ def planted_sentences(documents: DataFrame, size: int = 5000) -> list[Sentence]:
 
     Excerpts that might hold real personal data are not used, since they would lack their spans.
     """
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1)))
+    n_starts = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(1))
+    start = F.pmod(F.xxhash64("doc_id"), n_starts)
     excerpt = F.substring("text", start.cast("int") + 1, _EXCERPT_CHARACTERS).alias("excerpt")
     sample = bounded_sample(id_and_text(documents).select("doc_id", excerpt), F.col("doc_id"), size)
     found = (row.excerpt for row in sample.collect() if not re.search(_SUSPICIOUS, row.excerpt))

@@ -33,7 +33,7 @@ def pattern_spans(text: bytes) -> list[Span]:
     if _digits(text):
         checks = ("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)
         for kind, pattern, passes in checks:
-            spans += [Span(kind, *found.span()) for found in pattern.finditer(text) if passes(found[0])]
+            spans += [Span(kind, *one.span()) for one in pattern.finditer(text) if passes(one[0])]
     return spans
 
 

@@ -74,7 +74,7 @@ def text_counts(text: Column | str) -> Column:
 def apply_rules(
     documents: DataFrame, labels: DataFrame, stratum: str, limit: RiskLimit = RiskLimit()
 ) -> DataFrame:
-    """Every row's ``doc_id``, ``COUNTS``, ``base_failed``, ``kept``, ``failed_rule``, ``risk_bound``.
+    """Per row: ``doc_id``, ``COUNTS``, ``base_failed``, ``kept``, ``failed_rule``, ``risk_bound``.
 
     The fixed base rules fail a text with under 20 words or over 30% repeated words, so null and
     empty texts too. The others are held against the cutoffs of their value of the column

@@ -68,7 +68,7 @@ def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFram
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Where each piece of a document lies in the packed sequences, with a checksum of its ids."""
     documents = load(spark, data_dir, "documents")
     pieces = pack(documents, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
@@ -123,7 +123,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rule that decides each page's URL, and its verdict. URLs that no rule fits are allowed."""
+    """The rule that decides each page's URL, and its verdict. Without one, a URL is allowed."""
     return judge_urls(load(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
 
 

@@ -1,6 +1,6 @@
 """A semi-Markov conditional random field (Sarawagi and Cohen, NIPS 2004).
 
-A sequence of tokens is cut into segments, each an entity of some kind or a single token outside any.
+A sequence of tokens is cut into segments, each an entity of some kind or one token outside any.
 An entity scores the weights of its whole-span features and of the step from the segment before it;
 outside tokens score 0. Dynamic programming picks boundaries and kinds together.
 """
@@ -67,7 +67,8 @@ class SemiCrf:
         n_batches = sequence.max(initial=-1) // batch_sequences + 1
         batches = [np.flatnonzero(sequence % n_batches == batch) for batch in range(n_batches)]
         for batch in filter(len, batches * epochs):
-            lattice = Lattice(sequence[batch] // n_batches, segments.first[batch], segments.end[batch])
+            within_batch = sequence[batch] // n_batches
+            lattice = Lattice(within_batch, segments.first[batch], segments.end[batch])
             by_score, by_step = lattice.gradient(weights[rows[:, batch]].sum(0), steps, gold[batch])
             touched, places = np.unique(rows[:, batch], return_inverse=True)
             by_weight = np.zeros((len(touched), n_kinds))
@@ -143,7 +144,7 @@ class Lattice:
         spans = np.full((n_tokens, longest, n_sequences, n_kinds), _IMPOSSIBLE)
         spans[self.first, self.end - self.first - 1, self.sequence] = scores
 
-        # Log-sums over all ways to cut the tokens before, or from, a position, by the kind before it.
+        # Log-sums over all ways to cut the tokens on either side of a position, by the kind there.
         before = np.full((n_tokens + 1, n_sequences, n_kinds + 1), _IMPOSSIBLE)
         before[0, :, OUTSIDE] = 0
         entering = np.empty((n_tokens, n_sequences, n_kinds))

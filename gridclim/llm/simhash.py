@@ -52,8 +52,9 @@ def near_duplicate_groups(
     signed = checkpoint(
         documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     )
+    count = F.count("*").alias("count")
     distinct = checkpoint(
-        signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("count"))
+        signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), count)
     )
     roots = connected_components(spanning_links(distinct, max_distance))
     shared = checkpoint(
@@ -61,7 +62,7 @@ def near_duplicate_groups(
         .where(F.col("root").isNotNull() | (F.col("count") > 1))
         .withColumn("root", F.coalesce("root", "fingerprint"))
     )
-    smallest = shared.groupBy("root").agg(F.min("first").alias("least"), F.count("*").alias("count"))
+    smallest = shared.groupBy("root").agg(F.min("first").alias("least"), count)
     named = look_up(shared, *counted_checkpoint(smallest), "root")["fingerprint", "least", "count"]
     return look_up(signed, *counted_checkpoint(named), "fingerprint").select(
         "doc_id", "fingerprint", F.coalesce("least", "doc_id").alias("component_id")

@@ -88,7 +88,8 @@ def sum_arrays(
 
     # A task takes several input splits, so that it reads much more than the array that it sends.
     n_splits = max(rows.rdd.getNumPartitions(), 1)
-    n_tasks = min(max(rows.sparkSession.sparkContext.defaultParallelism, n_splits // _FAN_IN), n_splits)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(max(n_cores, n_splits // _FAN_IN), n_splits)
     partials = rows.coalesce(n_tasks).mapInArrow(partial_sum, "total binary").rdd
     depth = max(1, math.ceil(math.log(n_tasks, _FAN_IN)))
     arrays = partials.map(lambda row: np.frombuffer(row.total, dtype).reshape(shape))

@@ -112,7 +112,8 @@ def _uses_of_slice(
 ) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "pre_token", "frequency", "n_bytes"]
     owners = pc.list_parent_indices(found.of_texts).to_numpy()
-    pairs, frequency = np.unique(owners << 32 | found.of_texts.values.to_numpy(), return_counts=True)
+    occurrences = owners << 32 | found.of_texts.values.to_numpy()
+    pairs, frequency = np.unique(occurrences, return_counts=True)
     owner, pre_token = pairs >> 32, pairs & 0xFFFFFFFF
 
     known = frequent["n_pieces"].take(pc.index_in(found.distinct, frequent["pre_token"]))

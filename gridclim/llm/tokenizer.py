@@ -58,7 +58,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 @dataclass(frozen=True)
 class SharedTokenizer:
-    """The text of a ``tokenizers`` JSON file, sent to the executors, which need not see the file."""
+    """The text of a ``tokenizers`` JSON file, broadcast so that executors need not see the file."""
 
     definition: Broadcast
     wordwise: bool
@@ -74,7 +74,7 @@ class SharedTokenizer:
         wordwise = (
             (config["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
             and (config["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_SPLITTERS
-            and all(re.fullmatch(r"<\|\w+\|>", added["content"]) for added in config["added_tokens"])
+            and all(re.fullmatch(r"<\|\w+\|>", one["content"]) for one in config["added_tokens"])
         )
         n_ids = len(config["model"]["vocab"]) + len(config["added_tokens"])
         return cls(spark.sparkContext.broadcast(definition), wordwise, np.min_scalar_type(n_ids))

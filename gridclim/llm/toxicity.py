@@ -136,6 +136,7 @@ def _common_features(texts: DataFrame, limit: int) -> np.ndarray:
                 _, firsts = np.unique(mix(hashes, owners.astype(np.uint64)), return_index=True)
                 yield pa.record_batch([hashes[firsts].view(np.int64)], ["feature"])
 
-    counts = texts.select("text").mapInArrow(once_per_text, "feature long").groupBy("feature").count()
+    features = texts.select("text").mapInArrow(once_per_text, "feature long")
+    counts = features.groupBy("feature").count()
     common = counts.where(F.col("count") >= 2).orderBy(F.desc("count"), "feature").limit(limit)
     return np.sort(common.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))

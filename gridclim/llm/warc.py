@@ -33,7 +33,9 @@ from gridclim.sources.files import Folder
 
 INDEX_SUFFIX = ".index.jsonl"
 
-_INDEX = "archive string, offset long, length long, record_type string, record_id string, url string"
+_INDEX = (
+    "archive string, offset long, length long, record_type string, record_id string, url string"
+)
 _REPORT = pa.schema({"archive": pa.string(), "n_records": pa.int64(), "error": pa.string()})
 _RECORDS = pa.schema(
     {
@@ -131,7 +133,7 @@ def summarise(records: DataFrame) -> DataFrame:
     """``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to``.
 
     Size and digest are computed from the payload that was read. A revisit has none of its own and
-    takes them, and the page id in ``refers_to``, from its response; they are null if that is absent.
+    takes them, and the page id in ``refers_to``, from its response, or null if that is absent.
     """
     fields = F.col("fields")
     page_id = fields[PAGE_ID_FIELD.lower()].try_cast("long").alias("page_id")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu ä ñe".split()
-VOCABULARY = [a + b + c for a in _SYLLABLES for b in ["", *_SYLLABLES] for c in ["", "l", "ns", "rt"]]
+_ENDINGS = ["", "l", "ns", "rt"]
+VOCABULARY = [a + b + c for a in _SYLLABLES for b in ["", *_SYLLABLES] for c in _ENDINGS]
 random.Random(0).shuffle(VOCABULARY)
 _ZIPF = [1 / (rank + 5) for rank in range(len(VOCABULARY))]
 
@@ -50,7 +51,7 @@ def junk(n_words: int, seed: int) -> str:
 
 
 def documents_of(spark: SparkSession, texts: Iterable, ids: Iterable | None = None) -> DataFrame:
-    """Documents numbered from 0 unless ``ids`` are given, with further columns of clashing names."""
+    """Documents numbered from 0 unless ``ids`` are given, and columns with clashing names."""
     texts = pa.array(texts, pa.string())
     ids = pa.array(range(len(texts)) if ids is None else ids, pa.int64())
     return with_clashes(spark.createDataFrame(pa.table({"doc_id": ids, "text": texts})))

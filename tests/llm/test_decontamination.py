@@ -1,4 +1,4 @@
-"""Leaks that are planted in made-up documents, and recall against checking every item everywhere."""
+"""Leaks planted in made-up documents, and recall against checking every item everywhere."""
 
 import random
 
@@ -26,7 +26,8 @@ ITEMS = [prose(n_words, 1000 + n_words) for n_words in (8, 11, 15, 20, 31, 33, 4
 
 def benchmark_of(spark, texts, **columns):
     ids = pa.array(range(len(texts)), pa.int64())
-    return spark.createDataFrame(pa.table({"item_id": ids, "text": pa.array(texts, "string"), **columns}))
+    columns |= {"item_id": ids, "text": pa.array(texts, "string")}
+    return spark.createDataFrame(pa.table(columns))
 
 
 def around(passage, seed):
@@ -57,7 +58,10 @@ def test_copies_are_found_at_any_offset_and_clean_texts_are_left(spark, block_by
 def test_recall_of_paraphrases_against_verifying_every_pair(spark, medium_data):
     items = [row["text"] for row in rows_of(medium_data, "benchmark")]
     hosts = list(texts_of(medium_data).values())
-    texts = [f"{host[:900]} {reworded(items[at % len(items)], at)} {host[900:]}" for at, host in enumerate(hosts[:200])]
+    texts = [
+        f"{host[:900]} {reworded(items[at % len(items)], at)} {host[900:]}"
+        for at, host in enumerate(hosts[:200])
+    ]
     documents, benchmark = documents_of(spark, texts + hosts[200:]), benchmark_of(spark, items)
     rows = benchmark.toArrow().append_column("answer", pa.array([""] * len(items)))
     index = ItemIndex.build(LatentSpace.fit(id_and_text(documents)), rows)

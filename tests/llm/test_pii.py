@@ -31,7 +31,7 @@ PLAIN_PATTERNS = {
     "card": (r"[0-9]([ -]?[0-9])+", passes_luhn),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
 }
-FRAGMENTS = ["a", "@", ".", "-", " ", "+", "(", "1", "0255", "256", "1.2.", "b.c", "4111 1111", "1" * 4]
+FRAGMENTS = [*"a@.- +(1", "0255", "256", "1.2.", "b.c", "4111 1111", "1111"]
 
 
 def plain_spans(text):
@@ -60,7 +60,7 @@ def test_pattern_spans_are_those_of_the_plain_expressions(text):
 
 
 def test_very_long_words_and_numbers_take_linear_time():
-    assert pattern_spans(b"a" * 10**6 + b" @x.y " + b"1" * 10**6 + b".1.1.1" + b" @a.b" * 10**5) == []
+    assert not pattern_spans(b"a" * 10**6 + b" @x.y " + b"1" * 10**6 + b".1.1.1" + b" @a.b" * 10**5)
 
 
 def segmentations(first, end, n_kinds, start=0):
@@ -105,7 +105,8 @@ def test_unseen_entities_are_redacted_and_look_alikes_stay(spark, model):
         "1.2.3.4@mail.example": "[EMAIL]",
     }
     cases |= {text: text for text in ["published on 1971-04-12", "version 3.11.2", "page 714"]}
-    texts, expected = ([f"{prose(20, 1)} {one} {prose(20, 2).lower()}" for one in side] for side in zip(*cases.items()))
+    in_context = f"{prose(20, 1)} {{}} {prose(20, 2).lower()}".format
+    texts, expected = list(map(in_context, cases)), list(map(in_context, cases.values()))
     assert applied(spark, model.redact(), texts) == expected
 
 
@@ -131,6 +132,7 @@ def test_spans_of_the_sample_corpus(spark, medium_data):
         assert list(row[1:5]) == [sum(span[0] == kind for span in spans) for kind in KINDS]
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row.spans.startswith(listed)
-        assert ("secret" in row.spans) == bool(re.search("password=|token = |AKIA", texts[row.doc_id]))
+        has_secret = bool(re.search("password=|token = |AKIA", texts[row.doc_id]))
+        assert ("secret" in row.spans) == has_secret
         n_with_more += row.spans != listed
     assert n_with_more < 0.04 * len(rows)

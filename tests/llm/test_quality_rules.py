@@ -71,6 +71,7 @@ def test_repeated_rows_and_empty_tables(spark):
 @pytest.mark.parametrize(("failures", "trials"), [(0, 59), (3, 100), (40, 45)])
 def test_the_bound_is_the_exact_binomial_one(failures, trials):
     rate = upper_bound(failures, trials, 0.05)
-    chances = (math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in range(failures + 1))
+    few = range(failures + 1)
+    chances = (math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in few)
     assert sum(chances) == pytest.approx(0.05)
     assert upper_bound(trials, trials, 0.05) == 1

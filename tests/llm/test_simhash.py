@@ -31,7 +31,8 @@ def apart(a, b):
 
 def groups_of(texts):
     prints = {doc_id: simhash(text) for doc_id, text in texts.items()}
-    roots = roots_of(prints, (p for p in combinations(prints, 2) if apart(*map(prints.get, p)) <= 2))
+    close = ((a, b) for a, b in combinations(prints, 2) if apart(prints[a], prints[b]) <= 2)
+    roots = roots_of(prints, close)
     return sorted((doc_id, f"{prints[doc_id]:016x}", roots[doc_id]) for doc_id in prints)
 
 
@@ -66,7 +67,8 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, max_bucket)
     draw = random.Random(distance)
     values = [draw.getrandbits(64) for _ in range(25)]
     for _ in range(400):
-        values.append(draw.choice(values) ^ sum(1 << b for b in draw.sample(range(64), draw.randint(1, 4))))
+        flipped = draw.sample(range(64), draw.randint(1, 4))
+        values.append(draw.choice(values) ^ sum(1 << bit for bit in flipped))
     values = sorted({value - 2**63 for value in values})
     links = spanning_links(fingerprints_of(spark, values), distance, max_bucket).collect()
     close = [pair for pair in combinations(values, 2) if apart(*pair) <= distance]
@@ -78,7 +80,8 @@ def test_the_allocation_is_the_cheapest_of_all_valid_ones():
     costs = np.random.default_rng(0).exponential(size=(3, 5, 50)).cumsum(axis=1)
     valid = [shares for shares in product(range(5), repeat=3) if sum(shares) == 4]
     for at, thresholds in enumerate(allocate(costs).T):
-        assert tuple(thresholds + 1) == min(valid, key=lambda shares: costs[range(3), shares, at].sum())
+        cheapest = min(valid, key=lambda shares: costs[range(3), shares, at].sum())
+        assert tuple(thresholds + 1) == cheapest
 
 
 def test_correlated_bits_share_a_part():

@@ -24,7 +24,8 @@ def test_words_are_found_and_hash_alike_only_if_equal(texts):
 
 
 def test_normalised_words_ignore_case_and_punctuation():
-    assert Words.normalised(pa.array(["«Été»—it’s。OK_2"])).data.decode().split() == "été it s ok 2".split()
+    words = Words.normalised(pa.array(["«Été»—it’s。OK_2"]))
+    assert words.data.decode().split() == ["été", "it", "s", "ok", "2"]
 
 
 @quick
@@ -51,4 +52,5 @@ def test_arrays_are_summed_over_all_tasks(spark):
         for rows in batches:
             total += np.bincount(rows["id"].to_numpy() % 4, minlength=4)
 
-    assert list(sum_arrays(spark.range(0, 402, 1, 90), add_remainders, (4,), int)) == [101, 101, 100, 100]
+    totals = sum_arrays(spark.range(0, 402, 1, 90), add_remainders, (4,), int)
+    assert list(totals) == [101, 101, 100, 100]

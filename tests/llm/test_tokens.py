@@ -43,7 +43,11 @@ def test_the_ids_of_the_pre_tokens_are_those_of_the_text(texts):
     assert joined == list(map(ids_of, texts))
 
 
-@pytest.mark.parametrize(("path", "max_broadcast"), [(WORDWISE, 0), (WORDWISE, 50), (BYTEWISE, 999)])
+@pytest.mark.parametrize(
+    ("path", "max_broadcast"),
+    [(WORDWISE, 0), (WORDWISE, 50), (BYTEWISE, 999)],
+    ids=["none", "some", "byte_level"],
+)
 def test_counts_are_exact_however_much_is_broadcast(spark, path, max_broadcast):
     counts = count_tokens(documents_of(spark, TEXTS), path, max_broadcast)
     expected = [(at, len((t or "").encode()), len(ids_of(t, path))) for at, t in enumerate(TEXTS)]
@@ -119,7 +123,8 @@ def test_each_item_goes_to_the_cheapest_sequence_with_room(lengths):
     for item, start, length, sequence, offset in balance(lengths, 20, cost):
         fitting = [at for at in range(n_sequences) if room[at] >= lengths[item] - start]
         if fitting:
-            assert (sequence, start + length) == (min(fitting, key=spent.__getitem__), lengths[item])
+            assert sequence == min(fitting, key=spent.__getitem__)
+            assert start + length == lengths[item]
         else:
             assert length == room[sequence] == max(room)
         assert offset == 20 - room[sequence]

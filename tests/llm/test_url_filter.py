@@ -30,7 +30,8 @@ ODD_URLS = [
 
 def pages_of(spark, urls, ids=None):
     ids = pa.array(ids or range(len(urls)), pa.int64())
-    return with_clashes(spark.createDataFrame(pa.table({"page_id": ids, "url": pa.array(urls, "string")})))
+    pages = pa.table({"page_id": ids, "url": pa.array(urls, "string")})
+    return with_clashes(spark.createDataFrame(pages))
 
 
 def judged(url, rules):
@@ -64,7 +65,8 @@ def test_nested_rules_are_found_wherever_the_stretches_are_cut(spark, configure,
 
 def test_repeated_pages_odd_rules_and_empty_tables(spark):
     pages = pages_of(spark, ["http://a.b/x"] * 3, [1, 1, None])
-    rules = [("A.B", None, "block"), (None, "/", "allow"), ("a.b", "/x", "maybe"), ("", "", "block")]
+    ignored = [(None, "/", "allow"), ("a.b", "/x", "maybe"), ("", "", "block")]
+    rules = [("A.B", None, "block"), *ignored]
     verdicts = values_of(judge_urls(pages, rule_table(spark, rules)), "page_id", "rule")
     assert verdicts == [(None, "a.b"), (1, "a.b"), (1, "a.b")]
     assert values_of(judge_urls(pages, rule_table(spark, [])), "verdict") == ["allow"] * 3

@@ -22,19 +22,23 @@ LOOKS_LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"
 
 
 def record(number, block):
-    header = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x:{number}>\r\nNote: one\r\n two\r\n"
+    header = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x:{number}>\r\n"
+    header += "Note: one\r\n two\r\n"
     return f"{header}content-length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
 RECORDS = [
     record(number, block)
-    for number, block in enumerate([b"", bytes(range(256)), LOOKS_LIKE_A_RECORD.encode(), prose(10**5, 1).encode()])
+    for number, block in enumerate(
+        [b"", bytes(range(256)), LOOKS_LIKE_A_RECORD.encode(), prose(10**5, 1).encode()]
+    )
 ]
 
 
 def round_trip(spark, tmp_path, ids, urls, htmls, **options):
-    columns = {"page_id": pa.array(ids, "int64"), "url": pa.array(urls, "string"), "html": pa.array(htmls, "string")}
-    pages, folder = with_clashes(spark.createDataFrame(pa.table(columns))), str(tmp_path / "two words")
+    schema = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
+    pages = with_clashes(spark.createDataFrame(pa.table([list(ids), urls, htmls], schema=schema)))
+    folder = str(tmp_path / "two words")
     write_archives(pages, str(tmp_path / "whole"), NOON, **options)
     assert not any(values_of(warc.normalise(spark, str(tmp_path / "whole"), folder), "error"))
     return warc.read_records(warc.read_index(spark, folder), folder)
@@ -62,7 +66,8 @@ def test_every_record_becomes_a_member_that_the_index_finds(spark, tmp_path):
     assert values_of(report, "archive", "n_records", "error IS NOT NULL") == expected
     assert len(list(target.iterdir())) == 2 * len(archives)
     for name, (original, count) in archives.items():
-        data, index = (target / name).read_bytes(), (target / f"{name}{warc.INDEX_SUFFIX}").read_text()
+        data = (target / name).read_bytes()
+        index = (target / f"{name}{warc.INDEX_SUFFIX}").read_text()
         entries = map(json.loads, index.splitlines())
         members = [data[entry["offset"] : entry["offset"] + entry["length"]] for entry in entries]
         assert (b"".join(members), list(map(gzip.decompress, members))) == (data, RECORDS[:count])
@@ -79,7 +84,8 @@ def test_payloads_come_back_and_copies_revisit_the_first_page(spark, tmp_path, m
     monkeypatch.setattr(frames, "BROADCAST_KEYS", 0)
     monkeypatch.setattr(salting, "ROWS_PER_SALT", 5)
     htmls = [*ODD_TEXTS, *[LOOKS_LIKE_A_RECORD] * 20]
-    urls = [None, "", "http://a.invalid/\r\nWARC-Type: x"] + ["http://a.invalid/"] * (len(htmls) - 3)
+    urls = [None, "", "http://a.invalid/\r\nWARC-Type: x"]
+    urls += ["http://a.invalid/"] * (len(htmls) - len(urls))
     records = round_trip(spark, tmp_path, range(len(htmls)), urls, htmls)
     payloads, expected = [(html or "").encode() for html in htmls], []
     for at, payload in enumerate(payloads):
@@ -93,7 +99,8 @@ def test_payloads_come_back_and_copies_revisit_the_first_page(spark, tmp_path, m
 
 def test_small_payloads_and_repeated_rows_are_written_in_full(spark, tmp_path):
     ids, htmls = [1, 1, 2, None, 3, 4], ["long"] * 4 + ["abc"] * 2
-    summary = warc.summarise(round_trip(spark, tmp_path, ids, [None] * 6, htmls, min_revisit_bytes=4))
+    records = round_trip(spark, tmp_path, ids, [None] * 6, htmls, min_revisit_bytes=4)
+    summary = warc.summarise(records)
     expected = [(None, 1), (1, None), (1, None), (2, 1), (3, None), (4, None)]
     assert values_of(summary, "page_id", "refers_to") == expected
 
@@ -104,5 +111,6 @@ def test_no_pages_give_no_records(spark, tmp_path):
 
 @pytest.mark.parametrize("length", ["", "-1", "9" * 15])
 def test_a_wrong_length_is_damage(length):
+    stream = io.BytesIO(f"WARC/1.1\r\nContent-Length: {length}\r\n\r\nx".encode())
     with pytest.raises(warc.MalformedRecord):
-        list(warc.parse_records(io.BytesIO(f"WARC/1.1\r\nContent-Length: {length}\r\n\r\nx".encode())))
+        list(warc.parse_records(stream))
