@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences: filter, deduplicate, decontaminate, redact, pack.
+"""From raw documents to training sequences: filter, deduplicate, decontaminate, redact and pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder, where
 it finds labels and the benchmark. All but the last return the columns that they were given.
@@ -6,17 +6,20 @@ it finds labels and the benchmark. All but the last return the columns that they
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridclim.llm import queries
 from gridclim.llm.decontamination import decontaminate
-from gridclim.llm.packing import pack
+from gridclim.llm.packing import assemble, pack
 from gridclim.llm.pii import PiiModel
 from gridclim.llm.quality_classifier import QualityModel
 from gridclim.llm.simhash import drop_near_duplicates
 from gridclim.llm.tables import written
 from gridclim.llm.tokenizer import tokenizer_file
+from gridclim.runtime import session_builder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +76,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder for the sequences, one per row")
+    options = parser.parse_args()
+    spark = session_builder("corpus-pipeline").getOrCreate()
+    assemble(run(spark, options.data_dir)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
