@@ -54,7 +54,7 @@ def merge_readings(spark: SparkSession, feed_folder: str, store_folder: str) ->
 
 
 def write_changes(change: Transaction, changes: DataFrame) -> None:
-    """Write checkpointed ``changed_cells``. Only the years with an updated cell are rewritten."""
+    """Write checkpointed ``changed_cells``. Only partitions with an updated cell are rewritten."""
     is_update = F.col("action") == "updated"
     change.upsert(DAILY_HISTORY, changes.where(is_update).drop("action"), CELL)
     change.append(DAILY_HISTORY, changes.where(~is_update).drop("action"))

@@ -26,6 +26,7 @@ from gridclim.schema import (
     WEEK_KEY,
     WEEKLY_FORECAST,
     WEEKLY_HISTORY,
+    in_all_bands,
 )
 from gridclim.sources.landing import read_landed
 from gridclim.sources.store import Snapshot, Store
@@ -107,7 +108,8 @@ def merge_outlook(spark: SparkSession, store_folder: str) -> DataFrame:
 def roll_over(spark: SparkSession, store_folder: str, year: int, week: int) -> int:
     """Move one week's rows from the forecast to history in one commit, and return how many."""
     with Store(spark, store_folder).transaction() as change:
-        forecast, is_due = change.read(WEEKLY_FORECAST, [year]), F.col("week") == week
+        partitions = in_all_bands(year, year)
+        forecast, is_due = change.read(WEEKLY_FORECAST, partitions), F.col("week") == week
         first_idx = forecast.where(is_due).agg(F.min("idx")).first()[0]
         if first_idx is None:
             return 0
@@ -117,7 +119,7 @@ def roll_over(spark: SparkSession, store_folder: str, year: int, week: int) -> i
         n_moved, _ = in_parallel(
             spark,
             lambda: change.append(WEEKLY_HISTORY, moved),
-            lambda: change.replace_partitions(WEEKLY_FORECAST, [year], forecast.where(~is_due)),
+            lambda: change.replace_partitions(WEEKLY_FORECAST, partitions, forecast.where(~is_due)),
         )
     return n_moved
 

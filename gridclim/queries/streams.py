@@ -18,7 +18,7 @@ from gridclim.schema import (
 )
 from gridclim.streaming import ingest
 from gridclim.streaming.errors import FORECAST_ERRORS, start_forecast_errors
-from gridclim.streaming.gap_watch import FEED_STATUS, start_gap_watch
+from gridclim.streaming.gap_watch import feed_status, start_gap_watch
 from gridclim.streaming.lookups import ANSWERS, start_daily_lookups
 from gridclim.streaming.rollup import FEED_WEEKS, start_weekly_rollup
 from gridclim.streaming.runner import wait_for
@@ -48,7 +48,7 @@ def stream_feed_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as weeks, from the readings that arrived before their week closed."""
     store = scratch_store(spark)
-    wait_for(*start_weekly_rollup(spark, path_of(data_dir, DAILY_FEED), store.root))
+    wait_for(start_weekly_rollup(spark, path_of(data_dir, DAILY_FEED), store.root))
     return store.read(FEED_WEEKS)
 
 
@@ -58,7 +58,7 @@ def stream_gap_watch(
     """Each feed location's missing days since the watch began, and how far it has fallen behind."""
     store = scratch_store(spark)
     wait_for(start_gap_watch(spark, path_of(data_dir, DAILY_FEED), store.root, first_day))
-    return store.read(FEED_STATUS)
+    return feed_status(store.snapshot())
 
 
 def stream_daily_lookups(

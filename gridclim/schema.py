@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,18 +40,47 @@ MODEL_SOURCE = "WeeklyForecastModel"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How a stored table is divided: into folders ``<column>=<value of a SQL expression>``."""
+    """How a stored table is divided: into folders ``<column>=<value of a SQL expression>``.
+
+    Attributes:
+        year: the expression of the ``year`` folders that hold those folders, if there are such.
+    """
 
     column: str
     expression: str
+    year: str | None = None
+
+    @property
+    def levels(self) -> dict[str, str]:
+        """The expression behind each level of folders, from the top."""
+        return ({"year": self.year} if self.year else {}) | {self.column: self.expression}
+
+
+# Requests go out in order of latitude, so the answers that land together fall into few bands.
+_LATITUDE = "least(greatest(latitude, -90), 90)"
+_BAND_DEGREES = 15
+
+
+def by_period_and_band(name: str, period: str, year: str | None = None) -> Partitioning:
+    """Partitions numbered by a period, with a broad band of latitude as the last two digits."""
+    band = f"floor(({_LATITUDE} + 90) / {_BAND_DEGREES})"
+    return Partitioning(f"{name}_band", f"({period}) * 100L + {band}", year)
+
+
+def in_all_bands(first_period: int, last_period: int) -> range:
+    """The partitions that ``by_period_and_band`` makes of a run of periods."""
+    return range(first_period * 100, (last_period + 1) * 100)
+
+
+def month_no(day: date) -> int:
+    return day.year * 100 + day.month
 
 
 BY_YEAR = Partitioning("year", "year")
-BY_YEAR_OF_DATE = Partitioning("year", "year(date)")
-BY_WEEK = Partitioning("year_week", "year * 100 + week")
-# For tables that are replaced location by location. Requests go out in order of latitude, so the
-# answers that land together fall into few bands.
-BY_LATITUDE = Partitioning("latitude_band", "int(floor(least(greatest(latitude, -90), 90)))")
+BY_YEAR_AND_BAND = by_period_and_band("year", "year", "year")
+BY_MONTH_AND_BAND = by_period_and_band("month", "year(date) * 100 + month(date)", "year(date)")
+# For tables that are replaced location by location.
+BY_LATITUDE = Partitioning("latitude_band", f"int(floor({_LATITUDE}))")
 
 
 @dataclass(frozen=True)
@@ -104,7 +134,7 @@ CELL_COLUMNS = {"date": "date", **LOCATION_COLUMNS}
 DAILY_COLUMNS = {**CELL_COLUMNS, **METRIC_COLUMNS}
 WEEK_COLUMNS = {"year": "int", "week": "int", **LOCATION_COLUMNS}
 
-DAILY_HISTORY = Table("daily_history", DAILY_COLUMNS, BY_YEAR_OF_DATE, not_null=CELL)
+DAILY_HISTORY = Table("daily_history", DAILY_COLUMNS, BY_MONTH_AND_BAND, not_null=CELL)
 DAILY_FORECAST = Table("daily_forecast", DAILY_COLUMNS, BY_LATITUDE, not_null=CELL)
 WEEKLY_HISTORY = Table(
     "weekly_history",
@@ -115,7 +145,7 @@ WEEKLY_HISTORY = Table(
 WEEKLY_FORECAST = Table(
     "weekly_forecast",
     {"idx": "bigint", **WEEK_COLUMNS, "source": "string", **METRIC_COLUMNS},
-    BY_YEAR,
+    BY_YEAR_AND_BAND,
     not_null=WEEK_KEY,
     check=f"source IN ('{PROVIDER_SOURCE}', '{MODEL_SOURCE}')",
 )
@@ -138,6 +168,21 @@ ARCHIVE_PAYLOADS = Table(
     },
 )
 FORECAST_PAYLOADS = Table("forecast_payloads", {**PAYLOAD_COLUMNS, "body": "string"})
+PROVIDER_ANSWERS = Table(
+    "provider_answers",
+    {
+        "answer_id": "bigint",
+        "kind": "string",
+        "asked_latitude": "double",
+        "asked_longitude": "double",
+        "start_date": "date",
+        "end_date": "date",
+        "status": "int",
+        "reason": "string",
+        **{name: ARCHIVE_PAYLOADS.columns[name] for name in [*LOCATION, "metrics", "daily"]},
+        "body": "string",
+    },
+)
 DAILY_FEED = Table(
     "daily_feed",
     {"reading_id": "bigint", "batch_id": "bigint", "arrived_at": "timestamp_ltz", **DAILY_COLUMNS},

@@ -5,7 +5,7 @@ way. Here every write goes to a new folder instead. A small JSON commit file the
 that make up each table, and readers follow the newest commit:
 
     <root>/_commits/0000000007.json
-    <root>/daily_history/version=7/write=w5f0c.../year=2021/part-....parquet
+    <root>/daily_history/version=7/write=w5f0c.../year=2021/month_band=20210109/part-....parquet
 
 So a job that stops leaves nothing visible, several tables can change together, and no file is ever
 rewritten or removed.
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from gridclim.frames import absent_from, broadcast_if_few, fits_broadcast, union_all
 from gridclim.functions.metrics import nan_to_null
-from gridclim.schema import BY_YEAR_OF_DATE, CELL, LOCATION, Table
+from gridclim.schema import BY_MONTH_AND_BAND, CELL, LOCATION, Table, in_all_bands, month_no
 from gridclim.sources.files import Folder
 
 logger = logging.getLogger(__name__)
@@ -43,6 +43,10 @@ class ConstraintError(ValueError):
     """Rows break a table's constraints. The transaction that wrote them is not committed."""
 
 
+class LayoutError(RuntimeError):
+    """A table was written with another partitioning. ``Transaction.repack`` converts it."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job committed first. Nothing was changed, and the job can simply run again."""
 
@@ -66,11 +70,23 @@ class Contents:
     last_idx: int | None = 0
 
 
-def _partition_of_rows(table: Table) -> Column:
+def partition_of_rows(table: Table) -> Column:
     return F.expr(table.partitioning.expression) if table.partitioning else F.lit(0)
 
 
+def _is_in(table: Table, partitions: Collection[int]) -> Column:
+    if isinstance(partitions, range):
+        return partition_of_rows(table).between(partitions.start, partitions.stop - 1)
+    return partition_of_rows(table).isin(list(partitions))
+
+
+def _has_layout(table: Table, folder: str) -> bool:
+    return not table.partitioning or f"/{table.partitioning.column}=" in folder
+
+
 def _partition_of_folder(table: Table, folder: str) -> int:
+    if not _has_layout(table, folder):
+        raise LayoutError(f"{table.name}/{folder} is divided in an older way; repack the store")
     return int(folder.rpartition("=")[2]) if table.partitioning else 0
 
 
@@ -91,16 +107,23 @@ class Snapshot:
         return self.exists(table) and not self.read(table).isEmpty()
 
     def read(
-        self, table: Table, partitions: Collection[int] | None = None, *, mark_written: bool = False
+        self,
+        table: Table,
+        partitions: Collection[int] | None = None,
+        *,
+        mark_written: bool = False,
+        with_year: bool = False,
     ) -> DataFrame:
         """A table's rows, or those of some partitions only.
 
         Args:
             mark_written: add a column ``written`` that is false for the rows of attached files.
+            with_year: give a table by month a column ``year``, on which a filter skips folders.
         """
         if not self.exists(table):
             raise MissingTableError(f"no table {table.name} in {self.root}")
         contents, parts = self.tables[table.name], []
+        with_year = with_year and table.partitioning == BY_MONTH_AND_BAND
         base = f"{self.root}/{table.name}"
         paths = [
             f"{base}/{folder}"
@@ -109,34 +132,34 @@ class Snapshot:
         ]
         if paths:
             rows = self.spark.read.schema(table.ddl).option("basePath", base).parquet(*paths)
-            parts.append((rows.to(table.schema), True))
+            parts.append((rows.select(*table.columns, *(["year"] if with_year else [])), True))
         if contents.attached:
             rows = self.spark.read.schema(table.ddl).parquet(contents.attached)
             if contents.superseded:
-                rows = rows.where(~_partition_of_rows(table).isin(contents.superseded))
+                rows = rows.where(~_is_in(table, contents.superseded))
             if partitions is not None:
-                rows = rows.where(_partition_of_rows(table).isin(list(partitions)))
-            parts.append((rows, False))
+                rows = rows.where(_is_in(table, partitions))
+            parts.append((rows.withColumn("year", F.year("date")) if with_year else rows, False))
         return union_all(
             rows.withColumn("written", F.lit(is_written)) if mark_written else rows
             for rows, is_written in parts or [(table.empty(self.spark), False)]
         )
 
     def read_days(self, table: Table, start: date, end: date) -> DataFrame:
-        """The rows of a daily table from start to end; other years' files are not opened."""
-        by_year = table.partitioning == BY_YEAR_OF_DATE
-        years = range(start.year, end.year + 1) if by_year else None
-        return self.read(table, years).where(F.col("date").between(start, end))
+        """The rows of a daily table from start to end; other months' files are not opened."""
+        by_month = table.partitioning == BY_MONTH_AND_BAND
+        months = in_all_bands(month_no(start), month_no(end)) if by_month else None
+        return self.read(table, months).where(F.col("date").between(start, end))
 
     def read_around(self, table: Table, cells: DataFrame) -> DataFrame:
         """A part of a daily table that includes every row with one of the given cells.
 
-        Only the cells' years and range of dates are scanned. If the cells are few they are also
+        Only the cells' partitions and range of dates are scanned. If the cells are few they are
         broadcast as a filter, so that joining a small delivery does not shuffle the table.
         """
         day_no = F.unix_date("date")
         n_cells, first, last, partitions = cells.agg(
-            F.count("*"), F.min(day_no), F.max(day_no), F.collect_set(_partition_of_rows(table))
+            F.count("*"), F.min(day_no), F.max(day_no), F.collect_set(partition_of_rows(table))
         ).first()
         first_date, last_date = (F.date_from_unix_date(F.lit(day)) for day in (first, last))
         rows = self.read(table, partitions).where(F.col("date").between(first_date, last_date))
@@ -215,17 +238,26 @@ class Transaction(Snapshot):
         partition. The rows are read three times; costly ones should be checkpointed.
         """
         self.create(table)
-        n_rows, partitions = rows.agg(
-            F.count("*"), F.collect_set(_partition_of_rows(table))
-        ).first()
-        if n_rows:
-            replaced = broadcast_if_few(rows.select(*keys), n_rows)
-            untouched = self.read(table, partitions).join(replaced, keys, "left_anti")
+        n_rows, partitions = rows.agg(F.count("*"), F.collect_set(partition_of_rows(table))).first()
+        self.replace_keys(table, partitions, broadcast_if_few(rows.select(*keys), n_rows), rows)
+
+    def replace_keys(
+        self, table: Table, partitions: Collection[int], keys: DataFrame, rows: DataFrame
+    ) -> None:
+        """Rewrite some partitions with ``rows`` in place of all that match a row of ``keys``."""
+        if partitions:
+            untouched = self.read(table, partitions).join(keys, keys.columns, "left_anti")
             self.replace_partitions(table, partitions, union_all([untouched, rows]))
 
     def repack(self, table: Table) -> None:
-        """Rewrite the partitions that appends have scattered over many files. No row changes."""
+        """Rewrite the partitions that appends have scattered over many files. No row changes.
+
+        A table that was written with another partitioning is rewritten as a whole.
+        """
         folders = self.tables[table.name].folders
+        if not all(_has_layout(table, folder) for folder in folders):
+            self.replace(table, self.read(table))
+            return
         n_writes = Counter(_partition_of_folder(table, folder) for folder in folders)
         if scattered := [partition for partition, n in n_writes.items() if n > 1]:
             self.replace_partitions(table, scattered, self.read(table, scattered))
@@ -251,15 +283,15 @@ class Transaction(Snapshot):
 
         folder = f"version={self.version}/write=w{uuid.uuid4().hex}"
         target = f"{self.root}/{table.name}/{folder}"
-        partition_column = table.partitioning and table.partitioning.column
+        levels = list(table.partitioning.levels) if table.partitioning else []
         observation = Observation()
-        rows.observe(observation, *summary).write.parquet(target, partitionBy=partition_column)
+        rows.observe(observation, *summary).write.parquet(target, partitionBy=levels)
         written = observation.get
         if n_refused := written["n_rows"] - written["n_admitted"]:
             raise ConstraintError(f"{n_refused} rows for {table.name} break: {table.constraint}")
 
-        if partition_column:
-            names = Folder(self.spark, target).names(f"{partition_column}=*")
+        if levels:
+            names = Folder(self.spark, target).names("/".join(f"{level}=*" for level in levels))
             added = [f"{folder}/{name}" for name in names]
         else:
             added = [folder] if written["n_rows"] else []
@@ -271,11 +303,11 @@ def _arranged(table: Table, rows: DataFrame) -> DataFrame:
     """Rows grouped into few, sorted files per partition. A large partition gets many tasks."""
     if not table.partitioning:
         return rows
-    column = table.partitioning.column
+    levels = table.partitioning.levels
     return (
-        rows.withColumn(column, _partition_of_rows(table))
-        .hint("rebalance", column)
-        .sortWithinPartitions(column, *(name for name in _FILE_ORDER if name in table.columns))
+        rows.withColumns({name: F.expr(value) for name, value in levels.items()})
+        .hint("rebalance", table.partitioning.column)
+        .sortWithinPartitions(*levels, *(name for name in _FILE_ORDER if name in table.columns))
     )
 
 

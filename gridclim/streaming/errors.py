@@ -12,7 +12,7 @@ from gridclim.frames import absent_from
 from gridclim.functions.dates import utc_day
 from gridclim.runtime import checkpoint, in_parallel
 from gridclim.schema import (
-    BY_YEAR_OF_DATE,
+    BY_MONTH_AND_BAND,
     CELL,
     CELL_COLUMNS,
     DAILY_FEED,
@@ -35,7 +35,7 @@ FORECAST_ERRORS = Table(
         "lead_days": "int",
         "temperature_error": "double",
     },
-    BY_YEAR_OF_DATE,
+    BY_MONTH_AND_BAND,
 )
 # Every forecast and observed temperature seen so far, under its payload's or reading's id.
 SEEN_TEMPERATURES = Table(
@@ -47,7 +47,7 @@ SEEN_TEMPERATURES = Table(
         "came_at": "timestamp_ltz",
         "temperature": "double",
     },
-    BY_YEAR_OF_DATE,
+    BY_MONTH_AND_BAND,
 )
 
 

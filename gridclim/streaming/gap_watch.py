@@ -8,13 +8,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridclim.frames import broadcast_if_few
 from gridclim.functions.day_bits import DAYS_PER_WORD, bit_of, first_day_in, word_of
-from gridclim.runtime import checkpoint
-from gridclim.schema import DAILY_FEED, LOCATION, LOCATION_COLUMNS, Table
+from gridclim.runtime import checkpoint, checkpoint_with, in_parallel
+from gridclim.schema import BY_LATITUDE, DAILY_FEED, LOCATION, LOCATION_COLUMNS, Table
 from gridclim.sources.feed import keyed_readings
-from gridclim.sources.store import Store
+from gridclim.sources.store import Snapshot, Store, partition_of_rows
 from gridclim.streaming.runner import ALL_LANDED, Pace
 
+# One bit for each day on which a location has a reading, in words counted from the first day.
+SEEN_DAYS = Table(
+    "seen_days",
+    {**LOCATION_COLUMNS, "word": "int", "days": "bigint", "last_date": "date"},
+    BY_LATITUDE,
+)
 FEED_STATUS = Table(
     "feed_status",
     {
@@ -23,9 +30,11 @@ FEED_STATUS = Table(
         "n_days": "int",
         "n_missing": "int",
         "first_missing": "date",
-        "days_behind": "int",
     },
+    BY_LATITUDE,
 )
+# One row with the newest date of any location. Kept apart, it can move on without a rewrite of all.
+FEED_HEAD = Table("feed_head", {"last_date": "date"})
 
 
 def start_gap_watch(
@@ -37,22 +46,47 @@ def start_gap_watch(
 ) -> StreamingQuery:
     """Keep a table of each location's missing days since ``first_day`` and how far it lags.
 
-    The state is one bit per location and day, so a reading closes its gap however late it comes.
+    A reading closes its gap however late it comes. The stream holds no state: a batch recomputes
+    the locations that it touches, and rewrites their degrees of latitude. See ``feed_status``.
     """
-    day_no = F.datediff("date", F.lit(first_day))
-    seen = (
-        keyed_readings(pace.read(spark, DAILY_FEED, feed_folder))
-        .where(F.col("date") >= first_day)
-        .groupBy(*LOCATION, word_of(day_no).alias("word"))
-        .agg(F.bit_or(bit_of(day_no)).alias("days"), F.max("date").alias("last_date"))
-    )
 
-    def write_status(state: DataFrame, store: Store) -> None:
+    def merge(batch: DataFrame, store: Store) -> None:
+        day_no = F.datediff("date", F.lit(first_day))
+        days = keyed_readings(batch).where(day_no >= 0)
+        words = days.select(*LOCATION, word_of(day_no), bit_of(day_no), "date")
+        arrived, found = checkpoint_with(
+            _merged(words.toDF(*SEEN_DAYS.columns)),
+            n_words=F.count("word"),
+            bands=F.collect_set(partition_of_rows(SEEN_DAYS)),
+        )
+        bands, touched = found["bands"], broadcast_if_few(arrived[LOCATION], found["n_words"])
         with store.transaction() as change:
-            change.replace(FEED_STATUS, _status(checkpoint(state), first_day))
+            if not change.exists(SEEN_DAYS):
+                change.clear(SEEN_DAYS, FEED_STATUS, FEED_HEAD)
+            known = change.read(SEEN_DAYS, bands).join(touched, LOCATION, "left_semi")
+            seen = checkpoint(_merged(known.unionByName(arrived)))
+            dates = change.read(FEED_HEAD).union(arrived.select("last_date"))
+            in_parallel(
+                store.spark,
+                lambda: change.replace_keys(SEEN_DAYS, bands, touched, seen),
+                lambda: change.replace_keys(FEED_STATUS, bands, touched, _status(seen, first_day)),
+                lambda: change.replace(FEED_HEAD, dates.agg(F.max("last_date").alias("last_date"))),
+            )
+
+    return pace.start("feed_gaps", pace.read(spark, DAILY_FEED, feed_folder), store_folder, merge)
 
-    # A newer date anywhere changes how far every location lags, so the whole state is passed on.
-    return pace.start("gap_watch", seen, store_folder, write_status, "complete")
+
+def feed_status(snapshot: Snapshot) -> DataFrame:
+    """The status table, with the ``days_behind`` of each location against the newest of all."""
+    newest_date = snapshot.read(FEED_HEAD).agg(F.max("last_date")).scalar()
+    days_behind = F.datediff(newest_date, "last_date")
+    return snapshot.read(FEED_STATUS).withColumn("days_behind", days_behind)
+
+
+def _merged(words: DataFrame) -> DataFrame:
+    return words.groupBy(*LOCATION, "word").agg(
+        F.bit_or("days").alias("days"), F.max("last_date").alias("last_date")
+    )
 
 
 def _status(seen: DataFrame, first_day: date) -> DataFrame:
@@ -70,12 +104,11 @@ def _status(seen: DataFrame, first_day: date) -> DataFrame:
             F.date_add(start, F.max("unseen_no")).alias("first_unseen"),
         )
     )
-    first_unseen, newest_date = F.col("first_unseen"), seen.agg(F.max("last_date")).scalar()
+    first_unseen = F.col("first_unseen")
     return locations.select(
         *LOCATION,
         "last_date",
         "n_days",
         (F.datediff("last_date", start) + 1 - F.col("n_days")).alias("n_missing"),
         F.when(first_unseen < F.col("last_date"), first_unseen).alias("first_missing"),
-        F.datediff(newest_date, "last_date").alias("days_behind"),
     )

@@ -13,7 +13,7 @@ from gridclim.runtime import checkpoint, in_parallel
 from gridclim.schema import (
     ARCHIVE_PAYLOADS,
     BY_LATITUDE,
-    BY_YEAR_OF_DATE,
+    BY_MONTH_AND_BAND,
     CELL,
     CELL_COLUMNS,
     DAILY_COLUMNS,
@@ -35,9 +35,9 @@ from gridclim.streaming.runner import ALL_LANDED, BatchWriter, Pace
 
 _FETCH_COLUMNS = {"fetched_at": "timestamp_ltz", "payload_id": "bigint"}
 # Which payload each streamed history cell, and each location's forecast, came from.
-CELL_ORIGINS = Table("cell_origins", {**CELL_COLUMNS, **_FETCH_COLUMNS}, BY_YEAR_OF_DATE)
+CELL_ORIGINS = Table("cell_origins", {**CELL_COLUMNS, **_FETCH_COLUMNS}, BY_MONTH_AND_BAND)
 FORECAST_ORIGINS = Table("forecast_origins", {**LOCATION_COLUMNS, **_FETCH_COLUMNS}, BY_LATITUDE)
-DISTINCT_READINGS = Table("distinct_readings", DAILY_COLUMNS, BY_YEAR_OF_DATE)
+DISTINCT_READINGS = Table("distinct_readings", DAILY_COLUMNS, BY_MONTH_AND_BAND)
 
 
 def start_history_ingest(

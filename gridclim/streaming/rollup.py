@@ -2,32 +2,33 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridclim.functions.dates import OBSERVATION_DELAY_DAYS, monday_of, utc_day, utc_midnight
+from gridclim.frames import broadcast_if_few, first_per_key
+from gridclim.functions.dates import OBSERVATION_DELAY_DAYS, iso_labels, monday_of, utc_day
 from gridclim.operators.rollup import iso_weeks
-from gridclim.runtime import checkpoint, in_parallel
+from gridclim.runtime import checkpoint, checkpoint_with, in_parallel
 from gridclim.schema import (
-    BY_WEEK,
+    CELL,
     DAILY_FEED,
-    LOCATION,
     METRIC_COLUMNS,
-    METRICS,
     WEEK_COLUMNS,
     WEEK_KEY,
     Table,
+    by_period_and_band,
 )
 from gridclim.sources.feed import ARRIVAL_ORDER, keyed_readings
 from gridclim.sources.quarantine import Quarantine
-from gridclim.sources.store import Store
+from gridclim.sources.store import Store, partition_of_rows
 from gridclim.streaming.runner import ALL_LANDED, Pace
 
-# Divided by week, so that a batch rewrites the open weeks and no others.
-FEED_WEEKS = Table("feed_weeks", {**WEEK_COLUMNS, "n_days": "int", **METRIC_COLUMNS}, BY_WEEK)
+_BY_WEEK = by_period_and_band("week", "year * 100 + week")
+
+FEED_WEEKS = Table("feed_weeks", {**WEEK_COLUMNS, "n_days": "int", **METRIC_COLUMNS}, _BY_WEEK)
+# The reading that counts for each cell so far. An earlier one may still land at any time.
+FIRST_READINGS = Table("first_readings", {**DAILY_FEED.columns, **WEEK_COLUMNS}, _BY_WEEK)
 LATE_READINGS = Table("late_readings", DAILY_FEED.columns)
 
 
@@ -37,59 +38,51 @@ def late_folder(store_folder: str) -> str:
 
 
 def start_weekly_rollup(
-    spark: SparkSession,
-    feed_folder: str,
-    store_folder: str,
-    pace: Pace = ALL_LANDED,
-    landing_delay: timedelta | None = None,
-) -> list[StreamingQuery]:
-    """Keep a table of weeks current, and set late readings aside. Returns the two streams.
+    spark: SparkSession, feed_folder: str, store_folder: str, pace: Pace = ALL_LANDED
+) -> StreamingQuery:
+    """Keep a table of weeks current, and set late readings aside.
 
     A week closes at 00:00 UTC on the Wednesday after it. Whether a reading is late follows from
-    its own ``arrived_at``, not from when the stream reads it. The state of a week and location is
-    the first reading of each of its seven days, however many copies and revisions arrive.
-
-    Args:
-        landing_delay: a promise that files land at most this far out of arrival order. It sets a
-            watermark, behind which closed weeks are forgotten. Readings dated after their own
-            arrival are then set aside too, since one of them could push the watermark ahead.
-            Without the promise any order gives the same result, and all weeks stay in the state.
+    its own ``arrived_at``, not from when the stream reads it, so any order gives the same result.
+    The stream holds no state: a batch reads and rewrites only the weeks and bands that it touches.
     """
-    feed = pace.read(spark, DAILY_FEED, feed_folder)
-    is_on_time = _is_on_time(allow_early=landing_delay is None)
-    readings = keyed_readings(feed).where(is_on_time).withColumn("day", utc_midnight("date"))
-    if landing_delay is not None:
-        delay = timedelta(days=OBSERVATION_DELAY_DAYS) + landing_delay
-        readings = readings.withWatermark("day", f"{delay.total_seconds():.0f} seconds")
-
-    # 1970 began on a Thursday, so windows that start four days later start on Mondays.
-    week = F.window("day", "7 days", startTime="4 days")
-    values, arrival = F.struct(*METRICS), F.struct(*ARRIVAL_ORDER)
-    firsts = (F.min_by(values, F.when(F.weekday("date") == day, arrival)) for day in range(7))
-    weeks = readings.groupBy(week, *LOCATION).agg(F.array_compact(F.array(*firsts)).alias("days"))
-
-    def set_aside(batch: DataFrame, store: Store) -> None:
-        late = keyed_readings(batch).where(~is_on_time)
-        with Store(store.spark, late_folder(store.root)).transaction() as change:
-            in_parallel(
-                store.spark,
-                lambda: change.append_new(LATE_READINGS, late, ["reading_id"]),
-                lambda: Quarantine(store).add_readings(batch),
-            )
+    return pace.start("feed_weeks", pace.read(spark, DAILY_FEED, feed_folder), store_folder, _write)
 
-    return [
-        pace.start("weekly_rollup", weeks, store_folder, _write_weeks, "update"),
-        pace.start("late_readings", feed, store_folder, set_aside),
-    ]
 
+def _is_on_time() -> Column:
+    return utc_day("arrived_at") < F.date_add(monday_of("date"), 7 + OBSERVATION_DELAY_DAYS)
 
-def _is_on_time(*, allow_early: bool) -> Column:
-    arrival_day = utc_day("arrived_at")
-    before_closing = arrival_day < F.date_add(monday_of("date"), 7 + OBSERVATION_DELAY_DAYS)
-    return before_closing if allow_early else before_closing & (arrival_day >= F.col("date"))
 
+def _write(batch: DataFrame, store: Store) -> None:
+    readings = keyed_readings(batch)
 
-def _write_weeks(changed: DataFrame, store: Store) -> None:
-    days = changed.select(utc_day("window.start").alias("date"), *LOCATION, F.inline("days"))
+    def set_late_ones_aside() -> None:
+        with Store(store.spark, late_folder(store.root)).transaction() as change:
+            change.append_new(LATE_READINGS, readings.where(~_is_on_time()), ["reading_id"])
+
+    in_parallel(
+        store.spark,
+        lambda: _merge_weeks(readings.where(_is_on_time()), store),
+        set_late_ones_aside,
+        lambda: Quarantine(store).add_readings(batch),
+    )
+
+
+def _merge_weeks(readings: DataFrame, store: Store) -> None:
+    firsts, found = checkpoint_with(
+        first_per_key(readings, CELL, ARRIVAL_ORDER).select("*", *iso_labels("date")),
+        n_cells=F.count("date"),
+        partitions=F.collect_set(partition_of_rows(FIRST_READINGS)),
+    )
+    partitions, weeks = found["partitions"], broadcast_if_few(firsts[WEEK_KEY], found["n_cells"])
     with store.transaction() as change:
-        change.upsert(FEED_WEEKS, checkpoint(iso_weeks(days)), WEEK_KEY)
+        if change.exists(FIRST_READINGS):
+            known = change.read(FIRST_READINGS, partitions).join(weeks, WEEK_KEY, "left_semi")
+            firsts = checkpoint(first_per_key(known.unionByName(firsts), CELL, ARRIVAL_ORDER))
+        else:
+            change.clear(FIRST_READINGS, FEED_WEEKS)
+        in_parallel(
+            store.spark,
+            lambda: change.replace_keys(FIRST_READINGS, partitions, weeks, firsts),
+            lambda: change.replace_keys(FEED_WEEKS, partitions, weeks, iso_weeks(firsts)),
+        )

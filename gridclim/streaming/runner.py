@@ -12,14 +12,6 @@ from gridclim.schema import Table
 from gridclim.sources.landing import stream_landed
 from gridclim.sources.store import Store
 
-# Keeps the state of running aggregates on the executors' disks instead of in their heaps.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 BatchWriter = Callable[[DataFrame, Store], None]
 
 
@@ -39,12 +31,7 @@ class Pace:
         return stream_landed(spark, table, folder, self.files_per_batch)
 
     def start(
-        self,
-        name: str,
-        stream: DataFrame,
-        store_folder: str,
-        write: BatchWriter,
-        output_mode: str = "append",
+        self, name: str, stream: DataFrame, store_folder: str, write: BatchWriter
     ) -> StreamingQuery:
         """Hand each batch to ``write``, which must cope with being given a batch twice."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -54,7 +41,6 @@ class Pace:
 
         return (
             stream.writeStream.foreachBatch(write_batch)
-            .outputMode(output_mode)
             .option("checkpointLocation", f"{store_folder}/_streams/{name}")
             .trigger(**trigger)
             .start()

@@ -1,5 +1,6 @@
 """Tables change all at once or not at all, and no file is ever rewritten or removed."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -15,14 +16,23 @@ from gridclim.schema import (
     WEEK_KEY,
     WEEKLY_FORECAST,
     WEEKLY_HISTORY,
+    Partitioning,
+    in_all_bands,
+)
+from gridclim.sources.store import (
+    ConcurrentWriteError,
+    ConstraintError,
+    LayoutError,
+    MissingTableError,
+    Store,
 )
-from gridclim.sources.store import ConcurrentWriteError, ConstraintError, MissingTableError, Store
 from tests.building import (
     HERE,
     NAN,
     THERE,
     daily,
     day,
+    days,
     filled_store,
     frame,
     land,
@@ -83,17 +93,43 @@ def test_the_later_of_two_writers_fails(store):
     assert store.snapshot().has_rows(DAILY_HISTORY)
 
 
-def test_upsert_rewrites_only_the_years_it_touches(spark, tmp_path, store):
-    before, other_year = files_under(tmp_path), store.snapshot().read(DAILY_HISTORY, [2019])
+def test_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path, store):
+    def files_of_december():
+        return store.snapshot().read(DAILY_HISTORY, in_all_bands(201912, 201912)).inputFiles()
+
+    before, untouched = files_under(tmp_path), files_of_december()
     revised = [daily("2020-01-02", value=5.0), daily("2021-01-03", value=NAN)]
     with store.transaction() as change:
         change.upsert(DAILY_HISTORY, frame(spark, DAILY_HISTORY, revised), CELL)
     stored = values_of(store.read(DAILY_HISTORY), "day(date)", VALUE)
     assert stored == [(1, 1.0), (2, 5.0), (3, None), (31, 1.0)]
-    assert store.snapshot().read(DAILY_HISTORY, [2019]).inputFiles() == other_year.inputFiles()
+    assert files_of_december() == untouched != []
     assert files_under(tmp_path).items() >= before.items()
 
 
+def test_one_revised_cell_rewrites_one_month_of_one_band(spark, tmp_path):
+    places = HERE, (-33.0, 5.0)
+    year = [daily(when, place) for when in days("2020-01-01", "2020-12-31") for place in places]
+    store = filled_store(spark, tmp_path, (DAILY_HISTORY, year))
+    before = set(store.read(DAILY_HISTORY).inputFiles())
+    with store.transaction() as change:
+        change.upsert(DAILY_HISTORY, frame(spark, DAILY_HISTORY, [daily("2020-02-10")]), CELL)
+    (rewritten,) = set(store.read(DAILY_HISTORY).inputFiles()) - before
+    assert "/year=2020/month_band=20200209/" in rewritten
+    assert (spark.read.parquet(rewritten).count(), store.read(DAILY_HISTORY).count()) == (29, 732)
+
+
+def test_a_table_in_an_older_layout_is_converted_by_repacking(spark, tmp_path):
+    by_year = replace(DAILY_HISTORY, partitioning=Partitioning("year", "year(date)"))
+    store = filled_store(spark, tmp_path, (by_year, TWO_YEARS))
+    january = day("2020-01-01"), day("2020-01-31")
+    with pytest.raises(LayoutError):
+        store.snapshot().read_days(DAILY_HISTORY, *january)
+    with store.transaction() as change:
+        change.repack(DAILY_HISTORY)
+    assert store.snapshot().read_days(DAILY_HISTORY, *january).count() == 2
+
+
 @pytest.mark.parametrize(("limit", "expected"), [(100, [1]), (0, [1, 2])])
 def test_reading_around_cells_filters_exactly_only_if_they_are_few(
     spark, store, monkeypatch, limit, expected
@@ -104,11 +140,11 @@ def test_reading_around_cells_filters_exactly_only_if_they_are_few(
     assert values_of(found, "day(date)") == expected
 
 
-def test_reading_days_opens_only_their_years(spark, tmp_path):
+def test_reading_days_opens_only_their_months(spark, tmp_path):
     store = filled_store(spark, tmp_path, (DAILY_HISTORY, TWO_YEARS))
     rows = store.snapshot().read_days(DAILY_HISTORY, day("2020-01-02"), day("2020-03-01"))
     assert values_of(rows, "date") == [day("2020-01-02")]
-    assert {path.split("/")[-2] for path in rows.inputFiles()} == {"year=2020"}
+    assert {path.split("/")[-2] for path in rows.inputFiles()} == {"month_band=20200109"}
 
 
 @pytest.mark.parametrize(

@@ -3,7 +3,6 @@
 import random
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,8 +23,18 @@ from gridclim.schema import (
 from gridclim.sources.quarantine import UNKEYED_READINGS, Quarantine
 from gridclim.sources.store import Store
 from gridclim.streaming import errors, gap_watch, ingest, lookups, rollup
-from gridclim.streaming.runner import STATE_SETTINGS, Pace, wait_for
-from tests.building import HERE, archive, day, forecast, forecast_body, land, reading, values_of
+from gridclim.streaming.runner import Pace, wait_for
+from tests.building import (
+    HERE,
+    THERE,
+    archive,
+    day,
+    forecast,
+    forecast_body,
+    land,
+    reading,
+    values_of,
+)
 from tests.comparing import assert_same_rows, run_sql
 from tests.stopping import StoppedError
 
@@ -35,12 +44,12 @@ VALUE = METRICS[0]
 class StopAfterWriting(Pace):
     """Stops between writing a batch and noting it as done, so a restart gets the batch again."""
 
-    def start(self, name, stream, store_folder, write, output_mode="append"):
+    def start(self, name, stream, store_folder, write):
         def write_then_stop(batch, store):
             write(batch, store)
             raise StoppedError(name)
 
-        return super().start(name, stream, store_folder, write_then_stop, output_mode)
+        return super().start(name, stream, store_folder, write_then_stop)
 
 
 @dataclass
@@ -68,7 +77,7 @@ STREAMS = {
     ),
     "stream_feed_dedupe": Stream([DAILY_FEED], ingest.start_feed_dedupe, ingest.DISTINCT_READINGS),
     "stream_weekly_rollup": Stream([DAILY_FEED], rollup.start_weekly_rollup, rollup.FEED_WEEKS),
-    "stream_gap_watch": Stream([DAILY_FEED], start_gap_watch, gap_watch.FEED_STATUS),
+    "stream_gap_watch": Stream([DAILY_FEED], start_gap_watch, gap_watch.feed_status),
     "stream_daily_lookups": Stream(
         [LOOKUP_REQUESTS], start_lookups, lookups.ANSWERS, (DAILY_HISTORY, DAILY_FORECAST)
     ),
@@ -78,6 +87,13 @@ STREAMS = {
 }
 
 
+def rewritten_last(store, table):
+    """The partitions of a table that the newest commit wrote."""
+    snapshot = store.snapshot()
+    folders = (folder.split("/") for folder in snapshot.tables[table.name].folders)
+    return [parts[-1] for parts in folders if parts[0] == f"version={snapshot.version}"]
+
+
 def halves_of(data_dir, table):
     rows = pq.read_table(path_of(data_dir, table))
     order = random.Random(1).sample(range(len(rows)), len(rows))
@@ -93,8 +109,7 @@ def test_shuffled_batches_and_a_replay_give_the_batch_result(spark, tmp_path, od
         return [land(tmp_path, table, halves_of(odd_data, table)[half]) for table in stream.inputs]
 
     def run(folders, pace):
-        started = stream.start(spark, *folders, store.root, pace)
-        wait_for(*(started if isinstance(started, list) else [started]))
+        wait_for(stream.start(spark, *folders, store.root, pace))
 
     with pytest.raises(StreamingQueryException, match="StoppedError"):
         run(land_half(0), StopAfterWriting())
@@ -124,30 +139,41 @@ def test_a_newer_run_replaces_all_of_a_location_and_an_older_one_nothing(spark,
     assert values_of(store.read(DAILY_FORECAST), "day(date)") == [6]
 
 
-def test_a_landing_delay_lets_the_rollup_forget_closed_weeks(spark, tmp_path, configure):
-    configure(STATE_SETTINGS | {"spark.sql.shuffle.partitions": "2"})
+def test_a_batch_rewrites_only_its_weeks_and_late_readings_are_set_aside(spark, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     deliveries = [
         [
-            reading(1, "2020-12-30T06:00", "2020-12-28", HERE, 1.0),
-            reading(2, "2020-12-30T06:00", "2030-12-28"),
+            reading(1, "2020-12-30T06:00", "2020-12-28", HERE, 9.0),
             reading(3, "2021-01-06T06:00", "2021-01-06"),
             reading(4, "2021-01-06T06:00", None),
+            reading(7, "2021-02-03T06:00", "2021-02-01"),
         ],
         [
+            reading(2, "2020-12-30T05:00", "2020-12-28", HERE, 1.0),
             reading(5, "2021-01-05T23:00", "2021-01-03", HERE, 2.0),
             reading(6, "2021-01-06T00:00", "2021-01-02"),
-            reading(7, "2021-02-03T06:00", "2021-02-01"),
         ],
     ]
     for readings in deliveries:
-        feed = land(tmp_path, DAILY_FEED, readings)
-        streams = rollup.start_weekly_rollup(spark, feed, store.root, landing_delay=timedelta(1))
-        wait_for(*streams)
+        stream = rollup.start_weekly_rollup(spark, land(tmp_path, DAILY_FEED, readings), store.root)
+        wait_for(stream)
 
     weeks = values_of(store.read(rollup.FEED_WEEKS), "week", "n_days", VALUE)
     assert weeks == [(1, 1, 1.0), (5, 1, 1.0), (53, 2, 1.5)]
-    assert streams[0].lastProgress.stateOperators[0].numRowsTotal == 1
+    assert not stream.lastProgress.stateOperators
+    assert rewritten_last(store, rollup.FIRST_READINGS) == ["week_band=20205309"]
     late = Store(spark, rollup.late_folder(store.root)).read(rollup.LATE_READINGS)
-    assert values_of(late, "reading_id") == [2, 6]
+    assert values_of(late, "reading_id") == [6]
     assert values_of(Quarantine(store).read(UNKEYED_READINGS), "reading_id") == [4]
+
+
+def test_a_silent_location_falls_behind_without_being_rewritten(spark, tmp_path):
+    store, arrived = Store(spark, str(tmp_path / "store")), "2021-01-01T00:00"
+    first = [reading(1, arrived, "2020-11-18", HERE), reading(2, arrived, "2020-11-18", THERE)]
+    for readings in (first, [reading(3, arrived, "2020-11-21", THERE)]):
+        stream = start_gap_watch(spark, land(tmp_path, DAILY_FEED, readings), store.root, Pace())
+        wait_for(stream)
+    status = gap_watch.feed_status(store.snapshot())
+    assert values_of(status, "latitude", "n_missing", "days_behind") == [(47, 0, 3), (49, 2, 0)]
+    assert rewritten_last(store, gap_watch.FEED_STATUS) == ["latitude_band=49"]
+    assert not stream.lastProgress.stateOperators
