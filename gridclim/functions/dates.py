@@ -32,9 +32,17 @@ def last_closed_sunday(as_of: date) -> date:
     return newest - timedelta(days=newest.isoweekday() % 7)
 
 
-def forecast_window(as_of: date) -> tuple[date, date]:
+def forecast_leads(past_days: int, forecast_days: int) -> tuple[int, int]:
+    """The first and last day of a daily forecast, counted from its run day."""
+    if past_days < 0 or not 1 <= forecast_days <= FORECAST_DAYS:
+        raise ValueError(f"a forecast has 0 or more past days and 1 to {FORECAST_DAYS} days ahead")
+    return -past_days, forecast_days - 1
+
+
+def forecast_window(as_of: date, forecast_days: int = FORECAST_DAYS) -> tuple[date, date]:
     """The first and last day that the daily forecast of a run day covers."""
-    return as_of - timedelta(days=FORECAST_PAST_DAYS), as_of + timedelta(days=FORECAST_DAYS - 1)
+    first, last = forecast_leads(FORECAST_PAST_DAYS, forecast_days)
+    return as_of + timedelta(days=first), as_of + timedelta(days=last)
 
 
 def parse_date(text: Column) -> Column:

@@ -7,7 +7,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridclim.functions.dates import FORECAST_PAST_DAYS, HISTORY_START, last_observed_day
+from gridclim.functions.dates import (
+    FORECAST_DAYS,
+    FORECAST_PAST_DAYS,
+    HISTORY_START,
+    forecast_leads,
+    last_observed_day,
+)
 from gridclim.jobs.maintenance import current_forecast
 from gridclim.operators.rollup import roll_up
 from gridclim.runtime import checkpoint, in_parallel
@@ -21,13 +27,7 @@ from gridclim.schema import (
     WEEKLY_HISTORY,
     Table,
 )
-from gridclim.sources.archive import (
-    FETCH_ORDER,
-    archive_rows_between,
-    archives_for_days,
-    first_fetched,
-)
-from gridclim.sources.forecasts import fetched_between
+from gridclim.sources.archive import FETCH_ORDER, archive_rows_between, first_fetched
 from gridclim.sources.history_files import loaded_rows, parse_lines, read_lines
 from gridclim.sources.landing import EmptySourceError, read_landed
 from gridclim.sources.quarantine import Quarantine
@@ -52,6 +52,7 @@ def bootstrap(
     as_of: date,
     history_start: date = HISTORY_START,
     past_days: int = FORECAST_PAST_DAYS,
+    forecast_days: int = FORECAST_DAYS,
 ) -> dict[str, int]:
     """Fill a store that is not yet complete, and return the rows written per table.
 
@@ -63,12 +64,14 @@ def bootstrap(
         mode: what ``history_folder`` holds: 'csv' files, their 'lines' landed as Parquet, or
             'archive' payloads, of which the days from ``history_start`` on are loaded.
         past_days: how many days before the run day the stored forecast begins.
+        forecast_days: how many days it covers from the run day on.
 
     Raises:
         EmptySourceError: history or forecast gave no row; the store is then unchanged.
     """
     if mode not in MODES:
         raise ValueError(f"the mode must be one of {', '.join(MODES)}, not {mode!r}")
+    leads = forecast_leads(past_days, forecast_days)
     store = Store(spark, store_folder)
     if not needs_bootstrap(store.snapshot()):
         logger.info("%s is already loaded", store.root)
@@ -88,7 +91,7 @@ def bootstrap(
         (n_days, n_weeks), n_forecast = in_parallel(
             spark,
             lambda: load_history(change),
-            lambda: _load_forecast(change, quarantine, forecast_folder, as_of, past_days),
+            lambda: _load_forecast(change, quarantine, forecast_folder, as_of, leads),
         )
     report = {
         DAILY_HISTORY.name: n_days,
@@ -129,17 +132,17 @@ def _load_archives(
     n_rows, _ = in_parallel(
         change.spark,
         lambda: _fill(change, DAILY_HISTORY, rows),
-        lambda: quarantine.add_archives(archives_for_days(payloads, start, end)),
+        lambda: quarantine.add_landed(archive=folder),
     )
     return n_rows
 
 
 def _load_forecast(
-    change: Transaction, quarantine: Quarantine, folder: str, as_of: date, past_days: int
+    change: Transaction, quarantine: Quarantine, folder: str, as_of: date, leads: tuple[int, int]
 ) -> int:
     payloads = read_landed(change.spark, FORECAST_PAYLOADS, folder)
-    quarantine.add_forecasts(fetched_between(payloads, as_of, as_of))
-    return _fill(change, DAILY_FORECAST, current_forecast(payloads, as_of, as_of, past_days))
+    quarantine.add_landed(forecast=folder)
+    return _fill(change, DAILY_FORECAST, current_forecast(payloads, as_of, as_of, leads))
 
 
 def _fill(change: Transaction, table: Table, rows: DataFrame) -> int:

@@ -12,6 +12,7 @@ from gridclim.frames import absent_from, last_per_key
 from gridclim.functions.dates import (
     FORECAST_DAYS,
     FORECAST_PAST_DAYS,
+    forecast_leads,
     last_closed_sunday,
     last_observed_day,
 )
@@ -26,12 +27,7 @@ from gridclim.schema import (
     FORECAST_PAYLOADS,
     WEEKLY_HISTORY,
 )
-from gridclim.sources.archive import (
-    FETCH_ORDER,
-    archive_rows_between,
-    archives_for_days,
-    first_fetched,
-)
+from gridclim.sources.archive import FETCH_ORDER, archive_rows_between, first_fetched
 from gridclim.sources.forecasts import fetched_between, forecast_rows
 from gridclim.sources.landing import read_landed
 from gridclim.sources.quarantine import Quarantine
@@ -47,6 +43,7 @@ def run_daily(
     store_folder: str,
     as_of: date,
     past_days: int = FORECAST_PAST_DAYS,
+    forecast_days: int = FORECAST_DAYS,
 ) -> dict[str, int]:
     """Append the newest observed day to history and replace the daily forecast.
 
@@ -55,9 +52,10 @@ def run_daily(
 
     Args:
         past_days: how many days before the run day the stored forecast begins.
+        forecast_days: how many days it covers from the run day on.
     """
     folders = archive_folder, forecast_folder, store_folder
-    return catch_up(spark, *folders, as_of, as_of, past_days, with_weeks=False)
+    return catch_up(spark, *folders, as_of, as_of, past_days, forecast_days, with_weeks=False)
 
 
 def run_weekly(spark: SparkSession, store_folder: str, as_of: date) -> int:
@@ -76,16 +74,19 @@ def catch_up(
     first_day: date,
     last_day: date,
     past_days: int = FORECAST_PAST_DAYS,
+    forecast_days: int = FORECAST_DAYS,
     *,
     with_weeks: bool = True,
 ) -> dict[str, int]:
     """Leave the store as the daily and Wednesday runs from first to last day would have.
 
     The days are not replayed: each input is read for the whole range and each table written once.
-    Only the payloads that concern these runs are decoded, and quarantined if they are unsound.
+    Only the payloads that concern these runs are decoded, but all that have landed since the last
+    run are checked, and quarantined if they are unsound.
     """
     if first_day > last_day:
         raise ValueError(f"the first run day, {first_day}, is after the last, {last_day}")
+    leads = forecast_leads(past_days, forecast_days)
     store = Store(spark, store_folder)
     archives = read_landed(spark, ARCHIVE_PAYLOADS, archive_folder)
     forecasts = read_landed(spark, FORECAST_PAYLOADS, forecast_folder)
@@ -99,40 +100,34 @@ def catch_up(
         return n_days, _append_due_weeks(change, first_day, last_day) if with_weeks else 0
 
     def renew_forecast(change: Transaction) -> int:
-        forecast = current_forecast(forecasts, first_day, last_day, past_days)
+        forecast = current_forecast(forecasts, first_day, last_day, leads)
         return change.replace(DAILY_FORECAST, forecast, keep_if_empty=True)
 
-    def set_aside() -> int:
-        quarantine = Quarantine(store)
-        n_archives = quarantine.add_archives(archives_for_days(archives, *days))
-        n_forecasts = quarantine.add_forecasts(fetched_between(forecasts, first_day, last_day))
-        return n_archives + n_forecasts
-
     with store.transaction() as change:
         (n_added, n_weeks), n_forecast, n_observed, n_unsound = in_parallel(
             spark,
             lambda: extend_history(change),
             lambda: renew_forecast(change),
             observed.count,
-            set_aside,
+            lambda: Quarantine(store).add_landed(archive=archive_folder, forecast=forecast_folder),
         )
     report = {
         "history_added": n_added,
         "history_skipped": n_observed - n_added,
         "forecast_written": n_forecast,
         "weeks_added": n_weeks,
-        "payloads_quarantined": n_unsound,
+        "payloads_quarantined": sum(n_unsound.values()),
     }
     logger.info("runs of %s to %s: %s", first_day, last_day, report)
     return report
 
 
 def current_forecast(
-    payloads: DataFrame, first_day: date, last_day: date, past_days: int
+    payloads: DataFrame, first_day: date, last_day: date, leads: tuple[int, int]
 ) -> DataFrame:
     """The forecast of the last run day in a range that has one; per cell the last fetch wins."""
     rows = forecast_rows(fetched_between(payloads, first_day, last_day))
-    rows = rows.where(F.col("lead_days").between(-past_days, FORECAST_DAYS - 1))
+    rows = rows.where(F.col("lead_days").between(*leads))
     if first_day < last_day:
         rows = checkpoint(rows)
         newest_run = rows.agg(F.max("run_date")).first()[0]

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridclim.frames import broadcast_if_few
+from gridclim.functions.dates import epoch_day
 from gridclim.operators.gaps import Health, StoredDays
 from gridclim.plans.requests import REPAIR_PLAN, repair_requests
-from gridclim.runtime import checkpoint, in_parallel
+from gridclim.runtime import checkpoint, counted_checkpoint, in_parallel
 from gridclim.schema import ARCHIVE_PAYLOADS, CELL_COLUMNS, DAILY_HISTORY, LOCATION, METRICS
 from gridclim.sources.archive import archive_rows_between, first_fetched
 from gridclim.sources.landing import read_landed
@@ -47,16 +48,16 @@ def repair_gaps(
     """Fill the cells that stored locations lack from start to end out of landed payloads.
 
     The cells that are still missing go to the store's repair plan, as runs of days that the next
-    fetch can request. History is scanned once, and its rows are not shuffled.
+    fetch can request. History is scanned once and not shuffled, and only the payloads that reach
+    into a gap are decoded.
     """
     archives = read_landed(spark, ARCHIVE_PAYLOADS, archive_folder)
     with Store(spark, store_folder).transaction() as change:
         stored = StoredDays.of(change.read(DAILY_HISTORY), start, end).checkpointed()
         before = stored.health()
-        locations = broadcast_if_few(stored.locations(), before.n_locations)
-        relevant = archives.join(locations, LOCATION, "left_semi")
-        landed = first_fetched(archive_rows_between(relevant, start, end))
-        cells = checkpoint(stored.lacking(landed).select(*CELL_COLUMNS, "payload_id", *METRICS))
+        landed = archive_rows_between(payloads_for_gaps(archives, stored), start, end)
+        cells = first_fetched(stored.lacking(landed))
+        cells = checkpoint(cells.select(*CELL_COLUMNS, "payload_id", *METRICS))
         n_filled, _ = in_parallel(
             spark,
             lambda: change.append(DAILY_HISTORY, cells.drop("payload_id")),
@@ -65,3 +66,23 @@ def repair_gaps(
     repair = Repair(before, Health(before.n_locations, before.n_missing - n_filled), cells)
     logger.info("%s", repair)
     return repair
+
+
+def payloads_for_gaps(archives: DataFrame, stored: StoredDays) -> DataFrame:
+    """The payloads whose time axis reaches into a gap at their location.
+
+    They are picked by id, location and axis alone, so no values meet the gaps in a shuffle.
+    """
+    axes = archives.select(
+        "payload_id",
+        *LOCATION,
+        epoch_day(F.col("daily.time_start")).alias("first_date"),
+        epoch_day(F.try_subtract("daily.time_end", F.lit(1))).alias("last_date"),
+    )
+    reaching = axes.join(stored.missing_runs(), LOCATION).where(
+        (F.col("first_date") <= F.col("end_date")) & (F.col("start_date") <= F.col("last_date"))
+    )
+    ids, n_ids = counted_checkpoint(reaching.select("payload_id").distinct())
+    if not n_ids:
+        return archives.limit(0)
+    return archives.join(broadcast_if_few(ids, n_ids), "payload_id", "left_semi")

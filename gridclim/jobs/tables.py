@@ -12,15 +12,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridclim.functions.dates import forecast_window, last_closed_sunday, last_observed_day
+from gridclim.functions.dates import (
+    FORECAST_DAYS,
+    forecast_window,
+    last_closed_sunday,
+    last_observed_day,
+)
 from gridclim.operators import catalog
 from gridclim.runtime import in_parallel
 from gridclim.schema import (
-    ARCHIVE_PAYLOADS,
     CELL,
     DAILY_FORECAST,
     DAILY_HISTORY,
-    FORECAST_PAYLOADS,
     MODEL_SOURCE,
     PROVIDER_SOURCE,
     WEATHER_TABLES,
@@ -28,7 +31,6 @@ from gridclim.schema import (
     WEEKLY_HISTORY,
     Table,
 )
-from gridclim.sources.landing import read_landed
 from gridclim.sources.quarantine import Quarantine
 from gridclim.sources.store import ConstraintError, Snapshot, Store
 from gridclim.sources.table_files import read_csv, write_csv
@@ -70,10 +72,12 @@ def _state_of(snapshot: Snapshot, table: Table) -> tuple[str, int | None]:
     return "filled" if n_rows else "empty", n_rows
 
 
-def check_freshness(spark: SparkSession, store_folder: str, as_of: date) -> DataFrame:
+def check_freshness(
+    spark: SparkSession, store_folder: str, as_of: date, forecast_days: int = FORECAST_DAYS
+) -> DataFrame:
     """Tell per table how many locations end before the day that the routine jobs should reach."""
     snapshot = Store(spark, store_folder).snapshot()
-    _, forecast_end = forecast_window(as_of)
+    _, forecast_end = forecast_window(as_of, forecast_days)
     due_days = [
         (DAILY_HISTORY, last_observed_day(as_of)),
         (DAILY_FORECAST, forecast_end),
@@ -130,9 +134,4 @@ def quarantine_payloads(
 ) -> dict[str, int]:
     """Check all landed payloads, and return how many unsound ones were new to the quarantine."""
     quarantine = Quarantine(Store(spark, store_folder))
-    archives = read_landed(spark, ARCHIVE_PAYLOADS, archive_folder)
-    forecasts = read_landed(spark, FORECAST_PAYLOADS, forecast_folder)
-    return {
-        "archive": quarantine.add_archives(archives),
-        "forecast": quarantine.add_forecasts(forecasts),
-    }
+    return quarantine.add_landed(archive=archive_folder, forecast=forecast_folder)

@@ -73,9 +73,6 @@ class StoredDays:
         merged = both.groupBy(*LOCATION, "word").agg(F.bit_or("days").alias("days"))
         return replace(self, masks=merged)
 
-    def locations(self) -> DataFrame:
-        return self.masks.select(*LOCATION).distinct()
-
     def health(self) -> Health:
         """Count the missing cells without listing them."""
         n_locations, n_present = self.masks.agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ def archives_for_days(payloads: DataFrame, start: date, end: date) -> DataFrame:
 
     The filter reaches the Parquet scan, so the values of other payloads need not be read.
     """
-    opens, closes = (epoch_seconds(F.lit(day)) for day in (start, end + timedelta(days=1)))
+    opens, closes = epoch_seconds(F.lit(start)), epoch_seconds(F.lit(end)) + SECONDS_PER_DAY
     time_start, time_end = F.col("daily.time_start"), F.col("daily.time_end")
     return payloads.where(
         (time_start.isNull() | (time_start < closes)) & (time_end.isNull() | (time_end > opens))

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import re
 import threading
+from functools import partial
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gridclim.runtime import in_parallel
 from gridclim.schema import ARCHIVE_PAYLOADS, DAILY_FEED, FORECAST_PAYLOADS, HISTORY_LINES, Table
 from gridclim.sources.archive import unsound_archives
 from gridclim.sources.feed import unkeyed_readings
 from gridclim.sources.forecasts import unsound_forecasts
 from gridclim.sources.history_files import bad_lines
-from gridclim.sources.store import Store
+from gridclim.sources.landing import read_landed
+from gridclim.sources.store import Store, Transaction
 
 UNSOUND_ARCHIVES = Table("archive_payloads", {**ARCHIVE_PAYLOADS.columns, "failed_check": "string"})
 UNSOUND_FORECASTS = Table(
@@ -20,6 +26,11 @@ UNSOUND_FORECASTS = Table(
 UNKEYED_READINGS = Table("readings", DAILY_FEED.columns)
 BAD_LINES = Table("lines", {**HISTORY_LINES.columns, "status": "string"})
 
+_PAYLOAD_KINDS = {
+    "archive": (ARCHIVE_PAYLOADS, unsound_archives, UNSOUND_ARCHIVES),
+    "forecast": (FORECAST_PAYLOADS, unsound_forecasts, UNSOUND_FORECASTS),
+}
+
 
 class Quarantine(Store):
     """A store of its own in a store's ``quarantine`` folder.
@@ -33,6 +44,16 @@ class Quarantine(Store):
         super().__init__(store.spark, f"{store.root}/quarantine")
         self._one_writer = threading.Lock()
 
+    def add_landed(self, **folders: str) -> dict[str, int]:
+        """Check every payload in the ``archive`` and ``forecast`` landing folders that are given.
+
+        Landed files never change, so each is checked once and its name is noted with the result.
+        Nothing that a payload says about itself decides whether it is checked.
+        """
+        with self._one_writer, self.transaction() as change:
+            checks = (partial(_check_new_files, change, *landing) for landing in folders.items())
+            return dict(zip(folders, in_parallel(self.spark, *checks)))
+
     def add_archives(self, payloads: DataFrame) -> int:
         return self._add(UNSOUND_ARCHIVES, unsound_archives(payloads), ["payload_id"])
 
@@ -48,3 +69,22 @@ class Quarantine(Store):
     def _add(self, table: Table, rows: DataFrame, keys: list[str]) -> int:
         with self._one_writer, self.transaction() as change:
             return change.append_new(table, rows, keys)
+
+
+def _check_new_files(change: Transaction, kind: str, folder: str) -> int:
+    spark, (landed, find_unsound, unsound) = change.spark, _PAYLOAD_KINDS[kind]
+    checked = Table(f"checked_{kind}_files", {"file": "string"})
+    known = change.read(checked).toArrow()["file"].to_pylist() if change.exists(checked) else []
+    files = read_landed(spark, landed, folder).inputFiles()
+    change.create(unsound)
+    if not (new_files := sorted(set(files).difference(known))):
+        return 0
+    literal_paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in new_files)
+    payloads = spark.read.schema(landed.ddl).parquet(*literal_paths)
+    all_files = spark.createDataFrame(pa.table({"file": files}))
+    n_added, _ = in_parallel(
+        spark,
+        lambda: change.append_new(unsound, find_unsound(payloads), ["payload_id"]),
+        lambda: change.replace(checked, all_files.coalesce(1)),
+    )
+    return n_added

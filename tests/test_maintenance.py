@@ -3,8 +3,9 @@
 import pytest
 
 from gridclim.jobs import history, maintenance, weeks
-from gridclim.jobs.repair import repair_gaps
-from gridclim.operators.gaps import Health
+from gridclim.jobs.bootstrap import bootstrap
+from gridclim.jobs.repair import payloads_for_gaps, repair_gaps
+from gridclim.operators.gaps import Health, StoredDays
 from gridclim.plans.requests import REPAIR_PLAN
 from gridclim.queries.data_folder import path_of, store_copy
 from gridclim.schema import (
@@ -19,7 +20,12 @@ from gridclim.schema import (
     WEEKLY_FORECAST,
     WEEKLY_HISTORY,
 )
-from gridclim.sources.quarantine import UNKEYED_READINGS, Quarantine
+from gridclim.sources.quarantine import (
+    UNKEYED_READINGS,
+    UNSOUND_ARCHIVES,
+    UNSOUND_FORECASTS,
+    Quarantine,
+)
 from tests.building import (
     HERE,
     THERE,
@@ -30,6 +36,7 @@ from tests.building import (
     filled_store,
     forecast,
     forecast_body,
+    frame,
     in_write_order,
     land,
     reading,
@@ -76,13 +83,72 @@ def test_the_daily_run_writes_both_tables_or_neither(spark, tmp_path):
     assert stored_values() == [[1.0, 3.0], [9.0]]
 
 
-def test_the_stored_forecast_can_reach_further_back(spark, tmp_path):
+def test_the_stored_forecast_can_cover_other_days(spark, tmp_path):
     store = filled_store(spark, tmp_path, (DAILY_HISTORY, []))
     january = forecast_body(days("2021-01-01", "2021-01-31"), [1.0] * 31)
     forecasts = land(tmp_path, FORECAST_PAYLOADS, [forecast(1, "2021-01-06T04:00", january)])
     archives = land(tmp_path, ARCHIVE_PAYLOADS, [])
     maintenance.run_daily(spark, archives, forecasts, store.root, WEDNESDAY, past_days=3)
     assert values_of(store.read(DAILY_FORECAST), "date") == days("2021-01-03", "2021-01-21")
+    maintenance.run_daily(spark, archives, forecasts, store.root, WEDNESDAY, forecast_days=7)
+    assert values_of(store.read(DAILY_FORECAST), "date") == days("2021-01-05", "2021-01-12")
+    with pytest.raises(ValueError, match="1 to 16"):
+        maintenance.run_daily(spark, archives, forecasts, store.root, WEDNESDAY, forecast_days=17)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda spark, *folders: bootstrap(spark, "archive", *folders, WEDNESDAY),
+        lambda spark, *folders: maintenance.run_daily(spark, *folders, WEDNESDAY),
+        lambda spark, *folders: maintenance.catch_up(spark, *folders, WEDNESDAY, WEDNESDAY),
+    ],
+    ids=["bootstrap", "daily", "catch_up"],
+)
+def test_every_unsound_payload_is_quarantined_whatever_days_it_names(spark, tmp_path, job):
+    store = filled_store(spark, tmp_path, (DAILY_HISTORY, []), (WEEKLY_HISTORY, []))
+    now, long_ago, landing = "2021-01-06T04:00", "1999-01-01T00:00", tmp_path / "just landed"
+    observed = [
+        archive(1, now, "2021-01-04", [1.0]),
+        archive(2, now, "2021-01-04", []),
+        archive(3, long_ago, "1990-01-01", [1.0], names=["snowfall"]),
+    ]
+    ahead = [forecast(1, now, forecast_body(["2021-01-07"], [9.0])), forecast(2, long_ago, "")]
+    folders = land(landing, ARCHIVE_PAYLOADS, observed), land(landing, FORECAST_PAYLOADS, ahead)
+    job(spark, *folders, store.root)
+    land(landing, ARCHIVE_PAYLOADS, [archive(4, long_ago, "2030-01-01", [])])
+    job(spark, *folders, store.root)
+    assert values_of(Quarantine(store).read(UNSOUND_ARCHIVES), "payload_id") == [2, 3, 4]
+    assert values_of(Quarantine(store).read(UNSOUND_FORECASTS), "payload_id") == [2]
+
+
+def test_a_landed_file_is_checked_only_once(spark, tmp_path):
+    quarantine = Quarantine(filled_store(spark, tmp_path))
+    folder = land(tmp_path, FORECAST_PAYLOADS, [forecast(1, "2021-01-06T04:00", "")])
+    assert quarantine.add_landed(forecast=folder) == {"forecast": 1}
+    # Damaged on purpose, so that reading it again would fail.
+    next(tmp_path.glob("forecast_payloads.parquet/*")).write_bytes(b"damaged")
+    land(tmp_path, FORECAST_PAYLOADS, [forecast(2, "2021-01-06T04:00", "")])
+    assert quarantine.add_landed(forecast=folder) == {"forecast": 1}
+
+
+def test_the_weekly_run_opens_only_the_month_of_its_week(spark, tmp_path):
+    spring = [daily(when) for when in days("2020-03-01", "2020-05-31")]
+    store = filled_store(spark, tmp_path, (DAILY_HISTORY, spring), (WEEKLY_HISTORY, []))
+    # The other months are damaged on purpose, so that opening one of them would fail.
+    for file in tmp_path.rglob("month_band=20200[35]*/*.parquet"):
+        file.write_bytes(b"damaged")
+    assert maintenance.run_weekly(spark, store.root, day("2020-04-15")) == 1
+
+
+def test_repair_decodes_only_the_payloads_that_reach_into_a_gap(spark):
+    january, fetched = days("2021-01-01", "2021-01-09"), "2021-01-12T04:00"
+    payloads = [archive(no, fetched, f"2021-01-0{no}", [1.0, 1.0]) for no in range(1, 9)]
+    archives = frame(spark, ARCHIVE_PAYLOADS, payloads)
+    for lost, decoded in [(None, []), (day("2021-01-05"), [4, 5])]:
+        rows = frame(spark, DAILY_HISTORY, [daily(when) for when in january if when != lost])
+        stored = StoredDays.of(rows, january[0], january[-1])
+        assert values_of(payloads_for_gaps(archives, stored), "payload_id") == decoded
 
 
 def test_the_weekly_run_appends_last_week_on_wednesdays_only_and_once(spark, tmp_path):
