@@ -1,13 +1,12 @@
 """Zones of similar climate, by k-means over the locations' standardised mean weather.
 
-A bounded set of profiles, drawn by their locations, supplies good first centres. Distributed passes
-over all profiles then move the centres until the grouping has settled. Unlike with ``pyspark.ml``,
-nothing depends on how the input is partitioned, so the same rows always give the same zones.
+Each first centre is drawn by an aggregate over all profiles, and further passes over all of them
+move the centres until the grouping has settled. Unlike with ``pyspark.ml``, nothing depends on how
+the input is partitioned, so the same rows always give the same zones.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -16,9 +15,7 @@ from gridclim.schema import LOCATION, METRICS
 
 # A grouping has settled when one more pass would lower its squared distances by less than this.
 SETTLED_GAIN = 0.0005
-SEED_PROFILES = 4096
 
-_SEED_PASSES = 100
 # Means of equal values differ in their last bits with the order of summation.
 _SUMMATION_NOISE = 1e-12
 _PROFILE_DECIMALS = 9
@@ -44,40 +41,36 @@ def standardised_profiles(weekly: DataFrame) -> DataFrame:
     return means.select(*LOCATION, "n_rows", profile.alias("profile"))
 
 
-def assign_zones(weekly: DataFrame, n_zones: int, seed_profiles: int = SEED_PROFILES) -> DataFrame:
+def assign_zones(weekly: DataFrame, n_zones: int) -> DataFrame:
     """Each location's ``zone``, numbered from 1 in the order of the zones' first locations."""
-    profiles = standardised_profiles(weekly)
-    distinct = profiles.groupBy("profile").agg(F.min(F.xxhash64(*LOCATION)).alias("lot"))
-    seeds = [row.profile for row in distinct.orderBy("lot").take(max(seed_profiles, n_zones))]
+    profiles = checkpoint(standardised_profiles(weekly))
+    seeds = _first_centres(profiles, n_zones)
     if not seeds:
         return profiles.select(*LOCATION, "n_rows", F.lit(1).alias("zone"))
 
-    centres, groups = _settle(profiles, _first_centres(np.array(seeds), min(n_zones, len(seeds))))
+    centres, groups = _settle(profiles, seeds)
     in_order = [group.centre for group in sorted(groups, key=lambda group: group.first_location)]
     zone = F.array_position(F.lit(in_order), F.col("centre")).cast("int")
     return _with_centre(profiles, centres).select(*LOCATION, "n_rows", zone.alias("zone"))
 
 
-def _first_centres(profiles: np.ndarray, n_centres: int) -> list[list[float]]:
-    """k-means++ with a fixed seed, then plain k-means, on a few distinct profiles."""
+def _first_centres(profiles: DataFrame, n_centres: int) -> list[list[float]]:
+    """k-means++: each profile is drawn with odds by its squared distance from the earlier centres.
 
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((profiles[:, None] - centres) ** 2).sum(axis=2)
-
-    draws = np.random.default_rng(0)
-    centres = profiles[:1].copy()
+    A draw is a race that the profile with the least exponential time wins, and a location's times
+    come from its hash. There are fewer centres only if there are fewer distinct profiles.
+    """
+    centres: list[list[float]] = []
     while len(centres) < n_centres:
-        weights = distances(centres).min(axis=1)
-        centres = np.vstack([centres, draws.choice(profiles, p=weights / weights.sum())])
-    previous = None
-    for _ in range(_SEED_PASSES):
-        nearest = distances(centres).argmin(axis=1)
-        if np.array_equal(nearest, previous):
+        runners = _with_centre(profiles, centres) if centres else profiles
+        odds = F.col("distance") if centres else F.lit(1.0)
+        uniform = (F.shiftrightunsigned(F.xxhash64(*LOCATION, F.lit(len(centres))), 11) + 1) / 2**53
+        entry = F.struct((-F.log(uniform) / odds).alias("time"), "profile")
+        winner = runners.where(odds > 0).agg(F.min(entry)).first()[0]
+        if winner is None:
             break
-        previous = nearest
-        for centre in np.unique(nearest):
-            centres[centre] = profiles[nearest == centre].mean(axis=0)
-    return centres.tolist()
+        centres.append(winner.profile)
+    return centres
 
 
 def _settle(profiles: DataFrame, centres: list[list[float]]) -> tuple[list[list[float]], list[Row]]:

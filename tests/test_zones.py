@@ -37,9 +37,9 @@ def test_zones_of_a_data_folder(spark, data_dir):
     assert_settled(climate_zones(spark, data_dir), rows_of(data_dir, "weekly_history"))
 
 
-def test_distributed_passes_settle_from_few_seeds_in_any_partitioning(spark, scattered):
+def test_distributed_passes_settle_alike_in_any_partitioning(spark, scattered):
     table = frame(spark, WEEKLY_HISTORY, scattered)
-    one, other = (zones.assign_zones(table.repartition(n), 4, seed_profiles=5) for n in (1, 7))
+    one, other = (zones.assign_zones(table.repartition(n), 4) for n in (1, 7))
     assert_settled(one, scattered)
     assert values_of(one, "latitude", "zone") == values_of(other, "latitude", "zone")
 
