@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from gridclim.frames import union_all
 from gridclim.operators.lookups import Lookups
-from gridclim.operators.requests import Endpoint
-from gridclim.operators.responses import as_responses
+from gridclim.operators.requests import ENDPOINTS, Endpoint
+from gridclim.operators.responses import as_responses, unknown_endpoints
+from gridclim.runtime import in_parallel
 from gridclim.schema import LOOKUP_REQUESTS
 from gridclim.sources.store import Store
 
@@ -18,8 +21,8 @@ def open_lookups(
 ) -> Lookups:
     """An endpoint's history and forecast as one commit left them, ready to answer requests."""
     snapshot = Store(spark, store_folder).snapshot()
-    history, forecast = snapshot.read(endpoint.history), snapshot.read(endpoint.forecast)
-    return Lookups(endpoint, history, forecast, as_of)
+    history = snapshot.read(endpoint.history, with_year=True)
+    return Lookups(endpoint, history, snapshot.read(endpoint.forecast), as_of)
 
 
 def serve(requests: DataFrame, endpoint: Endpoint, store_folder: str, as_of: date) -> DataFrame:
@@ -27,6 +30,16 @@ def serve(requests: DataFrame, endpoint: Endpoint, store_folder: str, as_of: dat
     return open_lookups(requests.sparkSession, endpoint, store_folder, as_of).answers(requests)
 
 
+def respond(requests: DataFrame, store_folder: str, as_of: date) -> DataFrame:
+    """A status code and a JSON document for every request, whichever endpoint it names."""
+
+    def responses_of(endpoint: Endpoint) -> DataFrame:
+        return as_responses(serve(requests, endpoint, store_folder, as_of))
+
+    steps = (partial(responses_of, endpoint) for endpoint in ENDPOINTS.values())
+    return union_all([*in_parallel(requests.sparkSession, *steps), unknown_endpoints(requests)])
+
+
 def look_up(
     spark: SparkSession,
     endpoint: Endpoint,

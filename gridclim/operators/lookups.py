@@ -8,6 +8,7 @@ at one stored location that lie on one side of the cutoff.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,34 +18,49 @@ from gridclim.frames import fits_broadcast, union_all
 from gridclim.functions.dates import last_observed_day
 from gridclim.functions.metrics import mask_has, nan_to_null
 from gridclim.operators.nearest import index_locations, match_each
-from gridclim.operators.proximity import snap
 from gridclim.operators.range_join import (
     clip_to_stored,
+    holds_whole_block,
     mean_from_totals,
     rows_in_spans,
+    stored_totals,
     summed_totals,
     totals_in_spans,
 )
-from gridclim.operators.requests import Endpoint, bad_request_ids, form_of_request, valid_requests
+from gridclim.operators.requests import Endpoint, form_of_request, parsed_requests
 from gridclim.operators.salting import Salts
-from gridclim.runtime import checkpoint, in_parallel
+from gridclim.runtime import checkpoint_with, in_parallel
 from gridclim.schema import LOCATION, METRICS
 
-REQUESTS_PER_SALT = 200_000
+SPANS_PER_SALT = 1_000_000
 
 _SERIES = [*LOCATION, "salt"]
+# Years beyond these count as one when a batch's years are gathered, which bounds their number.
+_EARLIEST_YEAR, _LATEST_YEAR = 1940, 2060
+
+
+@dataclass(frozen=True)
+class _Batch:
+    """A table of requests as ``spans`` and ``refused`` ones, with the stored rows they need."""
+
+    spans: DataFrame
+    refused: DataFrame
+    rows: DataFrame
+    rows_for_blocks: DataFrame
+    salts: Salts
 
 
 class Lookups:
-    """The history and forecast of one endpoint, indexed once for any number of request tables."""
+    """The history and forecast of one endpoint, indexed once for any number of request tables.
+
+    If a daily table has a partition column ``year``, years that nobody asks for are not opened.
+    """
 
     def __init__(self, endpoint: Endpoint, history: DataFrame, forecast: DataFrame, as_of: date):
         self.endpoint = endpoint
         self.cutoff = endpoint.period_of(last_observed_day(as_of))
         is_past = endpoint.is_up_to(last_observed_day(as_of))
-        columns = [*LOCATION, endpoint.stored_period().alias("period"), *METRICS]
-        timeline = union_all([history.where(is_past), forecast.where(~is_past)])
-        self._rows = nan_to_null(timeline.select(*columns))
+        self._tiers = history.where(is_past), forecast.where(~is_past)
         past, future = in_parallel(
             history.sparkSession,
             lambda: index_locations(history),
@@ -59,9 +75,8 @@ class Lookups:
         ``status`` is 'row', 'means', 'none', 'bad_request' (unusable point or time text), or
         'ambiguous' (one period was asked for, but it is stored more than once).
         """
-        spans, rows = self._join_sides(requests)
-        repeated = self.endpoint.repeated_periods
-        found = totals_in_spans(spans, rows, _SERIES, repeated_periods=repeated)
+        batch = self._prepare(requests)
+        found = totals_in_spans(batch.salts.scatter(batch.spans), self._totals(batch), _SERIES)
         n_rows = F.col("n_rows")
         found_at = (
             F.max(F.when(n_rows > 0, F.col(name))).alias(name) for name in ["period", *LOCATION]
@@ -84,25 +99,24 @@ class Lookups:
             *(F.when(n_rows == 1, value).alias(name) for name, value in row_key.items()),
             *_asked_metrics(F.when(~is_ambiguous, F.col("asked")), mean_from_totals),
         )
-        refused = bad_request_ids(requests, self.endpoint).withColumns(
+        refused = batch.refused.select("request_id").withColumns(
             {"status": F.lit("bad_request"), "n_rows": F.lit(0)}
         )
         return union_all([answered, refused])
 
     def rows_behind(self, requests: DataFrame) -> DataFrame:
         """The stored rows that each list or range request covers, in place of their means."""
-        spans, rows = self._join_sides(requests.where(form_of_request() != "single"))
-        clipped = clip_to_stored(spans, rows, self._n_locations)
-        return rows_in_spans(clipped, rows, _SERIES).select(
+        batch = self._prepare(requests.where(form_of_request() != "single"))
+        spans = batch.salts.scatter(clip_to_stored(batch.spans, batch.rows, self._n_locations))
+        return rows_in_spans(spans, batch.salts.repeat(batch.rows), _SERIES).select(
             "request_id", *self._labels(), self._tier(), *LOCATION, *_asked_metrics(F.col("asked"))
         )
 
     def single_answers(self, requests: DataFrame) -> DataFrame:
         """Each request for one period with where it was looked up and whether it was ``found``."""
-        singles = requests.where(form_of_request() == "single")
-        spans, rows = self._join_sides(singles, all_single=True)
-        asked = spans.withColumnRenamed("first", "period")
-        stored = rows.withColumn("found", F.lit(True))
+        batch = self._prepare(requests.where(form_of_request() == "single"))
+        asked = batch.salts.scatter(batch.spans).withColumnRenamed("first", "period")
+        stored = batch.salts.repeat(batch.rows).withColumn("found", F.lit(True))
         return asked.join(stored, [*_SERIES, "period"], "left").select(
             "request_id",
             self._tier(),
@@ -118,58 +132,89 @@ class Lookups:
     def _tier(self) -> Column:
         return F.when(F.col("period") <= self.cutoff, "history").otherwise("forecast").alias("tier")
 
-    def _join_sides(
-        self, requests: DataFrame, *, all_single: bool = False
-    ) -> tuple[DataFrame, DataFrame]:
-        """The spans of the valid requests and the stored rows to join them to, both salted.
+    def _totals(self, batch: _Batch) -> DataFrame:
+        """Salted last, so that a week that is stored many times is repeated as a single row."""
+        repeated, for_blocks = self.endpoint.repeated_periods, batch.rows_for_blocks
+        totals = stored_totals(
+            batch.rows, LOCATION, repeated_periods=repeated, for_blocks=for_blocks
+        )
+        return batch.salts.repeat(totals)
 
-        If the requests are few enough to broadcast, and can need only a part of the tables, then
-        the other rows are filtered out before they are shuffled.
-        """
-        requests = requests.where(F.col("endpoint") == self.endpoint.name)
-        spans, rows, n_requests = self._spans(requests), self._rows, requests.count()
-        # A request has two locations at most, one for history and one for the forecast.
-        n_keys = 2 * n_requests
-        if fits_broadcast(n_keys) and (all_single or n_keys < self._n_locations):
-            spans = checkpoint(spans)
-            keys = [*LOCATION, "period"] if all_single else LOCATION
-            needed = spans.withColumnRenamed("first", "period").select(*keys).distinct()
-            rows = rows.join(F.broadcast(needed), keys, "left_semi")
-        salts = self._salts(requests) if n_requests > REQUESTS_PER_SALT else Salts(LOCATION)
-        return salts.scatter(spans), salts.repeat(rows)
-
-    def _salts(self, requests: DataFrame) -> Salts:
-        """Salts for the locations that serve very popular points.
-
-        A location that is hot through many different points is left to adaptive execution.
+    def _prepare(self, requests: DataFrame) -> _Batch:
+        """Parse and match the requests once, and narrow the stored rows to what they can need.
+
+        The asked years and the outermost periods reach the scans. If the spans are few enough to
+        broadcast, the rows of other locations are also filtered out before any shuffle.
         """
-        points = requests.groupBy(*LOCATION).count()
-        popular = checkpoint(points.where(F.col("count") > REQUESTS_PER_SALT))
-        if popular.isEmpty():
-            return Salts(LOCATION)
-        served = union_all(snap(popular, index) for index in self._indexes.values())
-        counts = served.groupBy(*LOCATION).agg(F.sum("count").alias("count"))
-        return Salts.for_counts(counts, LOCATION, REQUESTS_PER_SALT)
+        first, last = F.col("first"), F.col("last")
+        years = F.array(*(_clipped(self.endpoint.year_of(end)) for end in (first, last)))
+        parsed, asked = checkpoint_with(
+            self._spans(requests),
+            n_spans=F.count(first),
+            n_runs=F.count_if(first < last),
+            n_long=F.count_if(holds_whole_block()),
+            first=F.zeroifnull(F.min(first)),
+            last=F.zeroifnull(F.max(last)),
+            years=F.collect_set(F.when(first.isNotNull(), years)),
+        )
+        spans = parsed.where(first.isNotNull())
+        asked_years = {year for low, high in asked["years"] for year in range(low, high + 1)}
+        rows = self._stored_rows(sorted(asked_years), asked["first"], asked["last"])
+
+        def at_locations_of(some: DataFrame, count: int) -> DataFrame:
+            if not count:
+                return rows.limit(0)
+            if count >= self._n_locations or not fits_broadcast(count):
+                return rows
+            return rows.join(F.broadcast(some.select(*LOCATION)), LOCATION, "left_semi")
+
+        if not asked["n_runs"] and fits_broadcast(asked["n_spans"]):
+            cells = spans.select(*LOCATION, first.alias("period"))
+            needed = rows.join(F.broadcast(cells), cells.columns, "left_semi")
+        else:
+            needed = at_locations_of(spans, asked["n_spans"])
+        salts = Salts(LOCATION)
+        if asked["n_spans"] > SPANS_PER_SALT:
+            salts = Salts.for_counts(spans.groupBy(*LOCATION).count(), LOCATION, SPANS_PER_SALT)
+        for_blocks = at_locations_of(spans.where(holds_whole_block()), asked["n_long"])
+        return _Batch(spans, parsed.where(first.isNull()), needed, for_blocks, salts)
+
+    def _stored_rows(self, years: list[int], first: int, last: int) -> DataFrame:
+        period = self.endpoint.stored_period()
+
+        def narrowed(tier: DataFrame) -> DataFrame:
+            year = F.col("year") if "year" in tier.columns else self.endpoint.year_of(period)
+            wanted = _clipped(year).isin(years) & self.endpoint.is_between(first, last)
+            return tier.where(wanted).select(*LOCATION, period.alias("period"), *METRICS)
+
+        return nan_to_null(union_all(map(narrowed, self._tiers)))
 
     def _spans(self, requests: DataFrame) -> DataFrame:
+        """The spans of the valid requests, and one row without periods for each of the others."""
+
         def span(location: str, first: Column, last: Column) -> Column:
             coordinates = (F.col(location)[name].alias(name) for name in LOCATION)
             return F.struct(*coordinates, first.alias("first"), last.alias("last"))
 
-        matched = match_each(valid_requests(requests, self.endpoint), self._indexes, requests)
+        matched = match_each(parsed_requests(requests, self.endpoint), self._indexes, requests)
         # A range is one run from its first period to its second; other periods are runs of one.
         is_range = F.col("form") == "range"
         starts = F.when(is_range, F.slice("periods", 1, 1)).otherwise(F.col("periods"))
         runs = matched.withColumn("range_end", F.when(is_range, F.get("periods", 1))).withColumn(
-            "start", F.explode(starts)
+            "start", F.explode_outer(starts)
         )
         start, end = F.col("start"), F.coalesce("range_end", "start")
         halves = F.array(
             span("past", start, F.least(end, F.lit(self.cutoff))),
             span("future", F.greatest(start, F.lit(self.cutoff + 1)), end),
         )
-        spans = runs.select("request_id", "form", "asked", F.inline(halves))
-        return spans.where(F.col("first") <= F.col("last"))
+        halves = F.when(start.isNotNull(), halves)
+        spans = runs.select("request_id", "form", "asked", F.inline_outer(halves))
+        return spans.where(F.isnull("first") | (F.col("first") <= F.col("last")))
+
+
+def _clipped(year: Column) -> Column:
+    return F.least(F.greatest(year, F.lit(_EARLIEST_YEAR)), F.lit(_LATEST_YEAR))
 
 
 def _asked_metrics(mask: Column, value_of: Callable[[str], Column] = F.col) -> list[Column]:

@@ -59,27 +59,41 @@ def rows_in_spans(spans: DataFrame, rows: DataFrame, keys: list[str]) -> DataFra
     return _join(probes, rows.withColumn("block", _block_of("period")), keys, "inner")
 
 
-def totals_in_spans(
-    spans: DataFrame, rows: DataFrame, keys: list[str], *, repeated_periods: bool = False
+def holds_whole_block() -> Column:
+    """Whether a span is answered with the help of block totals."""
+    return _start_of_block(F.col("first") + (_BLOCK_SIZE - 1)) < _start_of_block(F.col("last") + 1)
+
+
+def stored_totals(
+    rows: DataFrame,
+    keys: list[str],
+    *,
+    repeated_periods: bool = False,
+    for_blocks: DataFrame | None = None,
 ) -> DataFrame:
-    """Each span with partial totals that add up to those of the rows within it.
+    """What ``totals_in_spans`` looks up: one row of totals per period, and one per block.
+
+    Args:
+        repeated_periods: a series may have any number of rows for a period, so they are summed.
+        for_blocks: the rows of just those series in which some span ``holds_whole_block``.
+    """
+    periods, sums = _as_totals(rows), summed_totals()
+    in_blocks = periods if for_blocks is None else _as_totals(for_blocks)
+    blocks = in_blocks.groupBy(*keys, "block").agg(F.min("period").alias("period"), *sums)
+    if repeated_periods:
+        periods = periods.groupBy(*keys, "block", "period").agg(*sums)
+    return periods.unionByName(blocks.withColumn("block", F.lit(_WHOLE_BLOCKS)))
+
+
+def totals_in_spans(spans: DataFrame, totals: DataFrame, keys: list[str]) -> DataFrame:
+    """Each span with those ``stored_totals`` that add up to the totals of the rows within it.
 
     A span of any length makes at most three probes: one for the rows of the broken block at either
     end, and one for ready-made totals of the whole blocks between. Totals are only ever added, so
     a huge value outside a span cannot disturb its mean. Every partial total has the ``period`` of
     one of its rows. A probe that finds nothing is kept, with nulls.
-
-    Args:
-        repeated_periods: a location may have any number of rows for a period, so they are summed
-            before they meet any span.
     """
-    periods = _as_totals(rows)
-    sums = summed_totals()
-    blocks = periods.groupBy(*keys, "block").agg(F.min("period").alias("period"), *sums)
-    if repeated_periods:
-        periods = periods.groupBy(*keys, "block", "period").agg(*sums)
-    stored = periods.unionByName(blocks.withColumn("block", F.lit(_WHOLE_BLOCKS)))
-    return _join(_three_probes(spans), stored, keys, "left")
+    return _join(_three_probes(spans), totals, keys, "left")
 
 
 def _block_of(period: ColumnOrName) -> Column:

@@ -54,6 +54,14 @@ class Endpoint(ABC):
     def labels(self, period: Column) -> dict[str, Column]:
         """A period as the time columns of the endpoint's tables."""
 
+    @abstractmethod
+    def year_of(self, period: Column) -> Column:
+        """The year under which a period is stored."""
+
+    @abstractmethod
+    def is_between(self, first: int, last: int) -> Column:
+        """A condition that scans can use, and that all stored rows of these periods meet."""
+
     @abstractmethod
     def stored_period(self) -> Column:
         """The period of a stored row."""
@@ -85,6 +93,12 @@ class DailyEndpoint(Endpoint):
     def labels(self, period: Column) -> dict[str, Column]:
         return {"date": F.date_from_unix_date(period)}
 
+    def year_of(self, period: Column) -> Column:
+        return F.year(F.date_from_unix_date(period))
+
+    def is_between(self, first: int, last: int) -> Column:
+        return F.col("date").between(*(F.date_from_unix_date(F.lit(end)) for end in (first, last)))
+
     def stored_period(self) -> Column:
         return F.unix_date("date")
 
@@ -113,6 +127,12 @@ class WeeklyEndpoint(Endpoint):
     def labels(self, period: Column) -> dict[str, Column]:
         return {"year": div(period, 100).cast("int"), "week": period % 100}
 
+    def year_of(self, period: Column) -> Column:
+        return div(period, 100)
+
+    def is_between(self, first: int, last: int) -> Column:
+        return F.col("year").between(first // 100, last // 100)
+
     def stored_period(self) -> Column:
         return F.col("year") * 100 + F.col("week")
 
@@ -153,10 +173,13 @@ def _listed_names() -> Column:
     return F.regexp_extract_all(F.concat_ws(",", F.lit(""), "metrics"), F.lit(_LISTED_NAME))
 
 
-def valid_requests(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """Each valid request to an endpoint once, with ``form``, ``periods`` and ``asked`` mask."""
+def parsed_requests(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """Each request to an endpoint once, with ``form``, ``periods`` and ``asked`` mask.
+
+    A request with an unusable point or a malformed time text has null periods.
+    """
     once = (
-        requests.where((F.col("endpoint") == endpoint.name) & is_placed())
+        requests.where(F.col("endpoint") == endpoint.name)
         .select("request_id", "time_spec", *LOCATION, "metrics")
         .distinct()
     )
@@ -164,20 +187,12 @@ def valid_requests(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
         metric_mask(_listed_names())
     )
     return (
-        _with_periods(once, endpoint.parse(F.col("time_spec")))
-        .where(F.isnotnull("periods"))
+        _with_periods(once, F.when(is_placed(), endpoint.parse(F.col("time_spec"))))
         .withColumns({"form": form_of_request(), "asked": asked})
         .drop("time_spec", "metrics")
     )
 
 
-def bad_request_ids(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """The id of each request to an endpoint that has no usable point or a malformed time text."""
-    is_malformed = F.get(endpoint.parse(F.col("time_spec")), 0).isNull()
-    bad = requests.where((F.col("endpoint") == endpoint.name) & (~is_placed() | is_malformed))
-    return bad.select("request_id").distinct()
-
-
 def describe_requests(requests: DataFrame) -> DataFrame:
     """How every request is understood: its ``form``, ``periods`` as text and ``metric_names``.
 

@@ -7,32 +7,51 @@ from http import HTTPStatus
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridclim.functions.geo import is_finite
+from gridclim.operators.requests import ENDPOINTS
 from gridclim.schema import METRICS
 
+# The status code and the text that clients expect for each way in which a lookup can fail.
 _ERRORS = {
-    "bad_request": (HTTPStatus.BAD_REQUEST, "the point or the time text is not valid"),
-    "none": (HTTPStatus.NOT_FOUND, "nothing is stored for that time at the nearest location"),
-    "ambiguous": (HTTPStatus.CONFLICT, "that week is stored more than once"),
+    "bad_request": (HTTPStatus.BAD_REQUEST, "The point or the time text is not valid."),
+    "none": (HTTPStatus.INTERNAL_SERVER_ERROR, "Request did not produce any results."),
+    "ambiguous": (HTTPStatus.INTERNAL_SERVER_ERROR, "That week is stored more than once."),
 }
 
 
 def as_responses(answers: DataFrame) -> DataFrame:
-    """Each of ``Lookups.answers`` as an HTTP ``status_code`` and a JSON ``body``.
+    """Each of ``Lookups.answers`` as an HTTP ``status_code``, a ``shape`` and a JSON ``body``.
 
-    A single row lists its time, its location and all metrics, with null for those not asked for.
-    Several rows give ``{"means": {...}}`` with only the metrics that have a mean. Anything else
-    gives ``{"detail": "..."}``.
+    A 'row' lists its time, its location and all metrics, with null for those not asked for. 'means'
+    is ``{"means": {...}}`` with only the metrics that have a mean, and 'error' is
+    ``{"detail": "..."}``. JSON has no infinity, so a value that is not finite counts as null.
     """
-
-    def response(code: HTTPStatus, document: Column, *, keep_nulls: bool = False) -> Column:
-        body = F.to_json(document, {"ignoreNullFields": not keep_nulls})
-        return F.struct(F.lit(code.value).alias("status_code"), body.alias("body"))
-
     status = F.col("status")
     row = F.struct(*answers.drop("request_id", "status", "n_rows").columns)
     means = F.struct(F.struct(*METRICS).alias("means"))
-    chosen = F.when(status == "row", response(HTTPStatus.OK, row, keep_nulls=True))
-    chosen = chosen.when(status == "means", response(HTTPStatus.OK, means))
-    for name, (code, text) in _ERRORS.items():
-        chosen = chosen.when(status == name, response(code, F.struct(F.lit(text).alias("detail"))))
-    return answers.select("request_id", chosen.alias("response")).select("request_id", "response.*")
+    chosen = F.when(status == "row", _response(HTTPStatus.OK, "row", row))
+    chosen = chosen.when(status == "means", _response(HTTPStatus.OK, "means", means))
+    for name, error in _ERRORS.items():
+        chosen = chosen.when(status == name, _error(*error))
+    finite = answers.withColumns({name: F.when(is_finite(name), F.col(name)) for name in METRICS})
+    return _spelled_out(finite, chosen)
+
+
+def unknown_endpoints(requests: DataFrame) -> DataFrame:
+    """The response to each request that names none of the endpoints."""
+    lost = requests.where(~F.col("endpoint").isin(*ENDPOINTS).eqNullSafe(True))
+    error = _error(HTTPStatus.NOT_FOUND, "There is no such endpoint.")
+    return _spelled_out(lost.select("request_id").distinct(), error)
+
+
+def _response(code: HTTPStatus, shape: str, document: Column) -> Column:
+    body = F.to_json(document, {"ignoreNullFields": shape != "row"}).alias("body")
+    return F.struct(F.lit(code.value).alias("status_code"), F.lit(shape).alias("shape"), body)
+
+
+def _error(code: HTTPStatus, detail: str) -> Column:
+    return _response(code, "error", F.struct(F.lit(detail).alias("detail")))
+
+
+def _spelled_out(rows: DataFrame, response: Column) -> DataFrame:
+    return rows.select("request_id", response.alias("response")).select("request_id", "response.*")

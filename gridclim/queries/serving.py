@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridclim.jobs.serving import serve
+from gridclim.jobs.serving import respond, serve
 from gridclim.operators import proximity
 from gridclim.operators.lookups import Lookups
 from gridclim.operators.nearest import index_locations, quick_index
@@ -53,6 +53,12 @@ def serve_weekly_requests(
     return _served(spark, data_dir, WEEKLY, as_of)
 
 
+def lookup_responses(spark: SparkSession, data_dir: str, as_of: date = REQUEST_DAY) -> DataFrame:
+    """Every lookup's status code and JSON document: a row, means or an error."""
+    store = store_copy(spark, data_dir, *WEATHER_TABLES)
+    return respond(_requests(spark, data_dir), store.root, as_of)
+
+
 def daily_request_rows(spark: SparkSession, data_dir: str, as_of: date = REQUEST_DAY) -> DataFrame:
     """The single days behind every daily list and range lookup, for bulk download."""
     lookups = Lookups(DAILY, *_tiers(spark, data_dir, DAILY), as_of)

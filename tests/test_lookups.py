@@ -1,15 +1,23 @@
 """Lookups on small tables whose answers can be worked out by hand."""
 
 import json
+import math
 import random
 from datetime import timedelta
 
 import pytest
 
 from gridclim.operators.lookups import Lookups
-from gridclim.operators.range_join import rows_in_spans, summed_totals, totals_in_spans
+from gridclim.operators.range_join import (
+    rows_in_spans,
+    stored_totals,
+    summed_totals,
+    totals_in_spans,
+)
 from gridclim.operators.requests import DAILY, WEEKLY
 from gridclim.operators.responses import as_responses
+from gridclim.queries.serving import lookup_responses
+from gridclim.queries.sql import statements
 from gridclim.schema import DAILY_HISTORY, LOCATION, LOOKUP_REQUESTS, METRICS
 from tests.building import (
     HERE,
@@ -24,6 +32,7 @@ from tests.building import (
     values_of,
     weekly,
 )
+from tests.comparing import run_sql
 
 VALUE = METRICS[0]
 AS_OF = day("2024-03-10")
@@ -61,13 +70,38 @@ def test_answers_as_json_responses(spark):
     asked = [(spec, HERE, f"{VALUE},cloud_cover_min,snowfall") for spec in specs]
     responses = as_responses(answers_to(spark, WEEKLY, history, [], *asked))
     found = values_of(responses, "request_id", "status_code", "body")
-    assert [code for _, code, _ in found] == [200, 200, 409, 404, 400]
+    assert [code for _, code, _ in found] == [200, 200, 500, 500, 400]
     row, means, *errors = (json.loads(body) for _, _, body in found)
     assert row == {"year": 2024, "week": 1, **at(HERE), **metrics(None), VALUE: 1.0}
     assert means == {"means": {VALUE: 3.0}}
     assert [list(error) for error in errors] == [["detail"]] * 3
 
 
+def test_every_request_gets_the_document_of_its_answer(spark, odd_data):
+    everyone = run_sql(odd_data, "SELECT DISTINCT request_id FROM lookup_requests").to_pylist()
+    answers = {row["request_id"]: {"status": "lost"} for row in everyone}
+    for name in ("serve_daily_requests", "serve_weekly_requests"):
+        answers |= {a["request_id"]: a for a in run_sql(odd_data, statements()[name]).to_pylist()}
+    codes = dict(row=200, means=200, bad_request=400, lost=404, none=500, ambiguous=500)
+    responses = lookup_responses(spark, odd_data).collect()
+    assert sorted(response.request_id for response in responses) == sorted(answers)
+    for request_id, status_code, shape, body in responses:
+        answer, document = answers[request_id], json.loads(body)
+        status = answer["status"]
+        assert (status_code, shape) == (codes[status], status if status_code == 200 else "error")
+        values = {name: answer[name] for name in METRICS if answer.get(name) is not None}
+        values = {name: value for name, value in values.items() if math.isfinite(value)}
+        if shape == "means":
+            assert document == {"means": pytest.approx(values)}
+        elif shape == "row":
+            labels = {name: answer[name] for name in ["year", "week", *LOCATION] if name in answer}
+            labels |= {"date": str(answer["date"])} if "date" in answer else {}
+            assert document == pytest.approx(labels | metrics(None) | values)
+        else:
+            assert ("did not produce any results" in document.pop("detail")) == (status == "none")
+            assert not document
+
+
 @pytest.mark.parametrize("repeated_periods", [False, True])
 def test_spans_find_exactly_their_rows_wherever_they_cut_the_blocks(spark, repeated_periods):
     draws = random.Random(2)
@@ -82,7 +116,8 @@ def test_spans_find_exactly_their_rows_wherever_they_cut_the_blocks(spark, repea
     )
     within = [(no, [one for one in periods if a <= one <= b]) for no, (a, b) in enumerate(ends)]
 
-    partial = totals_in_spans(spans, rows.drop("date"), LOCATION, repeated_periods=repeated_periods)
+    stored = stored_totals(rows.drop("date"), LOCATION, repeated_periods=repeated_periods)
+    partial = totals_in_spans(spans, stored, LOCATION)
     totals = partial.groupBy("span").agg(*summed_totals()).fillna(0)
     expected = [(no, len(found), sum(one * one for one in found)) for no, found in within]
     assert values_of(totals, "span", "n_rows", f"{VALUE}_total") == expected

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridclim import frames
+from gridclim.jobs.serving import serve
 from gridclim.operators import lookups
 from gridclim.operators.changes import key_violations
 from gridclim.operators.lookups import Lookups
@@ -24,7 +25,7 @@ from gridclim.schema import (
 )
 from gridclim.sources.archive import archive_rows_between
 from gridclim.sources.forecasts import fetched_between, forecast_rows
-from tests.building import day, frame, reading, request, values_of, weekly
+from tests.building import daily, day, filled_store, frame, reading, request, values_of, weekly
 from tests.comparing import assert_same_rows, run_sql
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -126,7 +127,7 @@ def test_the_requests_for_a_popular_point_are_answered_by_all_tasks(
     spark, odd_data, configure, monkeypatch
 ):
     configure(NO_AUTOMATIC_BROADCAST | {"spark.sql.adaptive.enabled": "false"})
-    monkeypatch.setattr(lookups, "REQUESTS_PER_SALT", 100)
+    monkeypatch.setattr(lookups, "SPANS_PER_SALT", 100)
     popular = request(0, "daily", "2020-12-30")
     requests = with_hot_key(spark, odd_data, LOOKUP_REQUESTS, popular, "request_id")
     tiers = (load(spark, odd_data, table) for table in (DAILY.history, DAILY.forecast))
@@ -140,10 +141,31 @@ def test_the_requests_for_a_popular_point_are_answered_by_all_tasks(
     ["serve_daily_requests", "serve_weekly_requests", "daily_request_rows", "stream_daily_lookups"],
 )
 def test_salting_changes_no_answer(spark, odd_data, monkeypatch, name):
-    monkeypatch.setattr(lookups, "REQUESTS_PER_SALT", 10)
+    monkeypatch.setattr(lookups, "SPANS_PER_SALT", 10)
     assert_same_rows(by_name()[name](spark, odd_data), run_sql(odd_data, statements()[name]))
 
 
+def test_a_batch_reads_the_metrics_of_the_asked_years_only(spark, tmp_path, plan_of):
+    history = [daily(f"{year}-03-01", value=year) for year in range(2016, 2021)]
+    store = filled_store(spark, tmp_path, (DAILY.history, history), (DAILY.forecast, []))
+    asked = [request(1, "daily", "2017-03-01"), request(2, "daily", "2019-03-01")]
+    answers = serve(frame(spark, LOOKUP_REQUESTS, asked), DAILY, store.root, day("2021-01-05"))
+    # The other years are damaged on purpose, so that opening one of them would fail.
+    for year in (2016, 2018, 2020):
+        next(tmp_path.rglob(f"year={year}/*/*.parquet")).write_bytes(b"damaged")
+    assert values_of(answers, "precipitation_sum") == [2017, 2019]
+    assert "GreaterThanOrEqual(date,2017-03-01)" in pushed_filters(plan_of(answers))
+
+
+def test_a_hot_week_under_a_hot_point_is_one_stored_row_per_salt(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "SPANS_PER_SALT", 10)
+    history = frame(spark, WEEKLY.history, [weekly(2020, 10)] * 500)
+    weeks = Lookups(WEEKLY, history, frame(spark, WEEKLY.forecast, []), day("2021-01-05"))
+    requests = frame(spark, LOOKUP_REQUESTS, [request(no, "weekly", "2020-10") for no in range(70)])
+    totals = weeks._totals(weeks._prepare(requests))
+    assert values_of(totals, "salt", "n_rows") == [(salt, 500) for salt in range(7)]
+
+
 class TestHotKeysAreSplit:
     """Adaptive execution splits a join only if both its sides come straight out of a shuffle."""
 
