@@ -1,47 +1,92 @@
-"""Summaries of daily rows inside bounding boxes and date ranges."""
+"""Summaries and health checks of daily rows inside bounding boxes and date ranges.
+
+A box is not taken location by location. It is covered by *areas*: small grid squares whose
+locations all lie inside it, and single locations only where its edge cuts through a square. Rows
+are summed per area before they meet any box, so overlapping boxes share that work.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridclim.frames import spread
-from gridclim.operators.range_join import mean_from_totals, summed_totals, totals_in_spans
+from gridclim.frames import broadcast_if_few, spread
+from gridclim.functions.day_bits import bit_of, runs_in, word_of
+from gridclim.operators.range_join import (
+    mean_from_totals,
+    stored_totals,
+    summed_totals,
+    totals_in_spans,
+)
+from gridclim.runtime import checkpoint, counted_checkpoint
 from gridclim.schema import LOCATION, METRICS
 
-_BOX_AND_RANGE = ["south", "north", "west", "east", "history_start", "history_end"]
+# ``first`` and ``last`` are day numbers.
+_BOX_AND_RANGE = ["south", "north", "west", "east", "first", "last"]
+_AREA = ["scale", "area_y", "area_x"]
+
 # Squares have sides of 4 ** scale degrees, from 1/256 of a degree to 256 degrees.
 _FINEST_SCALE, _COARSEST_SCALE = -4, 4
+_AREAS_PER_SIDE = 8
+# The scale of an area that is a single location, which its coordinates then name.
+_SINGLE = 99
 
+# Day 0 of the bit masks lies so many days before 1970, and so before any stored date.
+_MASK_OFFSET = 1 << 30
 
-def _square_of(degrees: str) -> Column:
-    return F.floor(F.col(degrees) / F.pow(4.0, "scale"))
 
+@dataclass(frozen=True)
+class Cover:
+    """Each box with the areas that hold exactly its locations, and the locations of those areas."""
 
-def locations_in_boxes(boxes: DataFrame, locations: DataFrame) -> DataFrame:
-    """Each box with every location in it, edges included, as an equi-join on grid squares.
+    pieces: DataFrame
+    members: DataFrame
 
-    A box picks the scale at which 5 by 5 squares or fewer cover it, and a location is filed once
-    under each scale. So boxes of any size only meet locations in or close to them.
-    """
-    finest, coarsest = F.lit(_FINEST_SCALE), F.lit(_COARSEST_SCALE)
-    longest_side = F.greatest(F.col("north") - F.col("south"), F.col("east") - F.col("west"))
-    scale = F.least(F.greatest(F.floor(F.log(4.0, longest_side)).cast("int"), finest), coarsest)
-    covered = (
-        spread(boxes)
-        .withColumn("scale", scale)
-        .withColumn("y", F.explode(F.sequence(_square_of("south"), _square_of("north"))))
-        .withColumn("x", F.explode(F.sequence(_square_of("west"), _square_of("east"))))
-    )
-    filed = locations.withColumn("scale", F.explode(F.sequence(finest, coarsest))).withColumns(
-        {"y": _square_of("latitude"), "x": _square_of("longitude")}
-    )
-    return (
-        covered.join(filed, ["scale", "y", "x"])
-        .where(F.col("latitude").between(F.col("south"), F.col("north")))
-        .where(F.col("longitude").between(F.col("west"), F.col("east")))
-        .drop("scale", "y", "x")
-    )
+    @classmethod
+    def of(cls, boxes: DataFrame, locations: DataFrame) -> Cover:
+        """Cover boxes, edges included, by equi-joins on grid squares.
+
+        A box picks the scale at which 5 by 5 squares or fewer cover it, and a location is filed
+        once under each scale. So boxes of any size only meet areas in or close to them.
+        """
+        scales = F.sequence(F.lit(_FINEST_SCALE), F.lit(_COARSEST_SCALE))
+        filed = locations.withColumn("scale", F.explode(scales)).select(
+            "*",
+            *(_square_of(name).alias(axis) for name, axis in zip(LOCATION, "yx")),
+            *(_square_of(name, _AREAS_PER_SIDE).alias(to) for name, to in zip(LOCATION, _AREA[1:])),
+        )
+        extents = filed.groupBy("y", "x", *_AREA).agg(
+            *(F.min(name).alias(f"min_{name}") for name in LOCATION),
+            *(F.max(name).alias(f"max_{name}") for name in LOCATION),
+            F.count("*").alias("n_members"),
+        )
+        inside = _in_box("min_latitude", "min_longitude") & _in_box("max_latitude", "max_longitude")
+        met = checkpoint(
+            _with_squares(boxes)
+            .join(extents, ["scale", "y", "x"])
+            .where("min_latitude <= north AND max_latitude >= south")
+            .where("min_longitude <= east AND max_longitude >= west")
+            .select(*boxes.columns, *_AREA, (inside & (F.col("n_members") > 1)).alias("whole"))
+        )
+        single = F.lit(_SINGLE), *LOCATION
+        along_edges = met.where(~F.col("whole")).join(filed, _AREA).where(_in_box(*LOCATION))
+        pieces = checkpoint(
+            met.where("whole").drop("whole").union(along_edges.select(*boxes.columns, *single))
+        )
+        areas = filed.select(*LOCATION, *_AREA).union(locations.select(*LOCATION, *single))
+        members = areas.join(pieces.select(*_AREA).distinct(), _AREA, "left_semi")
+        return cls(pieces, broadcast_if_few(*counted_checkpoint(members)))
+
+    def with_runs(self, runs: DataFrame, condition: Column) -> DataFrame:
+        """Each box with the ``_stored_runs`` of its locations that meet the condition.
+
+        Neighbours mostly have the same runs, so these come once per area, with their ``count``.
+        """
+        shape = runs.drop(*LOCATION).columns
+        counted = runs.join(self.members, LOCATION).groupBy(*_AREA, *shape).count()
+        return self.pieces.join(counted, _AREA).where(condition)
 
 
 def summarise_boxes(configs: DataFrame, daily: DataFrame) -> DataFrame:
@@ -49,27 +94,122 @@ def summarise_boxes(configs: DataFrame, daily: DataFrame) -> DataFrame:
 
     Configs that share a box and a range are worked out once.
     """
-    boxes = configs.select(*_BOX_AND_RANGE).distinct()
-    spans = locations_in_boxes(boxes, daily.select(*LOCATION).distinct()).withColumns(
-        {"first": F.unix_date("history_start"), "last": F.unix_date("history_end")}
-    )
+    configs, runs, cover = _prepare(configs, "history", daily)
     days = daily.select(*LOCATION, F.unix_date("date").alias("period"), *METRICS)
-    sums = summed_totals()
+    by_area = days.join(cover.members, LOCATION).drop(*LOCATION)
+    spans = cover.pieces.select(F.struct(*_BOX_AND_RANGE).alias("box"), *_AREA, "first", "last")
     totals = (
-        totals_in_spans(spans, days, LOCATION)
-        .where(F.col("n_rows") > 0)
-        .groupBy(*_BOX_AND_RANGE, *LOCATION)
-        .agg(*sums)
-        .groupBy(*_BOX_AND_RANGE)
-        .agg(F.count("*").alias("n_locations"), *sums)
+        totals_in_spans(spans, stored_totals(by_area, _AREA, repeated_periods=True), _AREA)
+        .groupBy(*(F.col("box")[name].alias(name) for name in _BOX_AND_RANGE))
+        .agg(*summed_totals())
     )
+    # Of the runs that reach into a range, each location has exactly one that is its first there.
+    is_first_there = _overlaps_range() & F.expr("previous_end IS NULL OR previous_end < first")
+    present = cover.with_runs(runs, is_first_there).groupBy(*_BOX_AND_RANGE)
+    counted = totals.join(present.agg(F.sum("count").alias("n_locations")), _BOX_AND_RANGE)
     means = (
         F.when(F.array_contains("metrics", metric), mean_from_totals(metric)).alias(metric)
         for metric in METRICS
     )
-    return configs.join(totals, _BOX_AND_RANGE, "left").select(
+    return configs.join(counted, _BOX_AND_RANGE, "left").select(
         "config_id",
         F.zeroifnull("n_rows").alias("n_rows"),
         F.zeroifnull("n_locations").alias("n_locations"),
         *means,
     )
+
+
+def check_forecast_windows(configs: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Per usable fetch config: what the forecast locations in its box lack of its own window.
+
+    A config has ``passed`` if its box has locations and all of them have every day.
+    """
+    configs, runs, cover = _prepare(configs, "forecast", forecast)
+    first, last, start, end = map(F.col, ["first", "last", "run_start", "run_end"])
+
+    def locations_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+    is_earliest, has_first_day = F.isnull("previous_end"), first.between(start, end)
+    n_locations = locations_where(is_earliest)
+    n_covered = F.greatest(F.least(end, last) - F.greatest(start, first) + 1, F.lit(0))
+    n_present = F.sum(n_covered * F.col("count"))
+    first_missing = F.when(locations_where(has_first_day) < n_locations, first).otherwise(
+        F.min(F.when(has_first_day & (end < last), end + 1))
+    )
+    found = (
+        cover.with_runs(runs, is_earliest | _overlaps_range())
+        .groupBy(*_BOX_AND_RANGE)
+        .agg(
+            n_locations.alias("n_locations"),
+            (n_locations * (last - first + 1) - n_present).alias("n_missing"),
+            (n_locations - locations_where(has_first_day & (end >= last))).alias("n_incomplete"),
+            F.date_from_unix_date(first_missing).alias("first_missing"),
+        )
+    )
+    return configs.join(found, _BOX_AND_RANGE, "left").select(
+        "config_id",
+        "forecast_start",
+        "forecast_end",
+        *(F.zeroifnull(name).alias(name) for name in ("n_locations", "n_missing", "n_incomplete")),
+        "first_missing",
+        F.col("n_missing").eqNullSafe(0).alias("passed"),
+    )
+
+
+def _prepare(configs: DataFrame, days: str, daily: DataFrame) -> tuple[DataFrame, DataFrame, Cover]:
+    """The configs with their 'history' or 'forecast' days as numbers, the runs, and the cover."""
+    ends = {"first": F.unix_date(f"{days}_start"), "last": F.unix_date(f"{days}_end")}
+    configs, runs = configs.withColumns(ends), checkpoint(_stored_runs(daily))
+    locations = runs.where(F.isnull("previous_end")).select(*LOCATION)
+    return configs, runs, Cover.of(configs.select(*_BOX_AND_RANGE).distinct(), locations)
+
+
+def _stored_runs(daily: DataFrame) -> DataFrame:
+    """Each location's longest unbroken runs of days, with the end of the run before each."""
+    day_no = F.unix_date("date") + _MASK_OFFSET
+    in_order = Window.partitionBy(*LOCATION).orderBy("run_start")
+    start, previous_end = F.col("run_start"), F.col("previous_end")
+    return (
+        daily.groupBy(*LOCATION, word_of(day_no).alias("word"))
+        .agg(F.bit_or(bit_of(day_no)).alias("days"))
+        .select(*LOCATION, F.inline(runs_in(F.col("days"), F.col("word"))))
+        .withColumn("run_start", F.col("first_no") - _MASK_OFFSET)
+        .withColumn("run_end", F.col("last_no") - _MASK_OFFSET)
+        .withColumn("previous_end", F.lag("run_end").over(in_order))
+        .withColumn("run_no", F.count_if(previous_end + 1 < start).over(in_order))
+        .groupBy(*LOCATION, "run_no")
+        .agg(
+            F.min(start).alias("run_start"),
+            F.max("run_end").alias("run_end"),
+            F.min_by(previous_end, start).alias("previous_end"),
+        )
+        .drop("run_no")
+    )
+
+
+def _with_squares(boxes: DataFrame) -> DataFrame:
+    longest_side = F.greatest(F.col("north") - F.col("south"), F.col("east") - F.col("west"))
+    scale = F.greatest(F.floor(F.log(4.0, longest_side)).cast("int"), F.lit(_FINEST_SCALE))
+
+    def squares(low: str, high: str) -> Column:
+        return F.explode(F.sequence(_square_of(low), _square_of(high)))
+
+    return (
+        spread(boxes)
+        .withColumn("scale", F.least(scale, F.lit(_COARSEST_SCALE)))
+        .withColumn("y", squares("south", "north"))
+        .withColumn("x", squares("west", "east"))
+    )
+
+
+def _square_of(degrees: str, parts: int = 1) -> Column:
+    return F.floor(F.col(degrees) * parts / F.pow(4.0, "scale"))
+
+
+def _in_box(latitude: str, longitude: str) -> Column:
+    return F.expr(f"{latitude} BETWEEN south AND north AND {longitude} BETWEEN west AND east")
+
+
+def _overlaps_range() -> Column:
+    return (F.col("run_start") <= F.col("last")) & (F.col("run_end") >= F.col("first"))

@@ -8,9 +8,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridclim.frames import union_all
+from gridclim.frames import broadcast_if_few, union_all
 from gridclim.functions.dates import monday_of_week
+from gridclim.functions.geo import is_placed
 from gridclim.functions.metrics import nan_to_null
+from gridclim.runtime import counted_checkpoint
 from gridclim.schema import LOCATION
 
 # Every other column of a stored table is a metric.
@@ -47,6 +49,12 @@ def at_location(table: DataFrame, latitude: float, longitude: float) -> DataFram
     return table.where((F.col("latitude") == latitude) & (F.col("longitude") == longitude))
 
 
+def rows_at_locations(tables: Mapping[str, DataFrame], points: DataFrame) -> DataFrame:
+    """All that the tables hold at exactly the given points; a point that they lack gives no row."""
+    asked = broadcast_if_few(*counted_checkpoint(points.where(is_placed())[LOCATION].distinct()))
+    return nan_to_null(for_each_table(tables, lambda rows: rows.join(asked, LOCATION, "left_semi")))
+
+
 def locations(table: DataFrame) -> DataFrame:
     """The stored locations with their number of rows."""
     return table.groupBy(*LOCATION).agg(F.count("*").alias("n_rows"))

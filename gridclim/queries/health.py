@@ -6,14 +6,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridclim.functions.dates import HISTORY_START, forecast_window, last_observed_day
+from gridclim.functions.dates import (
+    FORECAST_DAYS,
+    HISTORY_START,
+    forecast_window,
+    last_observed_day,
+)
 from gridclim.jobs.planning import plan_repairs
 from gridclim.jobs.repair import report_health
 from gridclim.operators import gaps
+from gridclim.operators.boxes import check_forecast_windows
 from gridclim.operators.catalog import for_each_table
+from gridclim.plans.configs import usable_configs
 from gridclim.plans.requests import REPAIR_PLAN
 from gridclim.queries.data_folder import AS_OF, load, store_copy
-from gridclim.schema import DAILY_FORECAST, DAILY_HISTORY, WEEKLY_HISTORY
+from gridclim.schema import DAILY_FORECAST, DAILY_HISTORY, FETCH_CONFIGS, WEEKLY_HISTORY
 
 
 def _history_days(as_of: date) -> tuple[date, date]:
@@ -32,9 +39,12 @@ def health_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     return locations
 
 
-def date_coverage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def date_coverage(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, forecast_days: int = FORECAST_DAYS
+) -> DataFrame:
     """For every date that a daily table should hold, how many of its locations have it."""
-    expected = [(DAILY_HISTORY, _history_days(as_of)), (DAILY_FORECAST, forecast_window(as_of))]
+    ahead = forecast_window(as_of, forecast_days)
+    expected = [(DAILY_HISTORY, _history_days(as_of)), (DAILY_FORECAST, ahead)]
     return for_each_table(
         {
             table.name: gaps.coverage_by_date(load(spark, data_dir, table), *days)
@@ -43,6 +53,12 @@ def date_coverage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     )
 
 
+def forecast_window_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each usable fetch config, whether the daily forecast covers its own box and days."""
+    configs = usable_configs(load(spark, data_dir, FETCH_CONFIGS))
+    return check_forecast_windows(configs, load(spark, data_dir, DAILY_FORECAST))
+
+
 def repair_plan(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The written plan of the fewest one-year requests that cover just the missing cells."""
     store = store_copy(spark, data_dir, DAILY_HISTORY)

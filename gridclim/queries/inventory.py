@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridclim.functions.dates import FORECAST_DAYS
 from gridclim.jobs.tables import check_freshness
 from gridclim.operators import catalog, sketches
 from gridclim.operators.boxes import summarise_boxes
 from gridclim.operators.catalog import for_each_table
 from gridclim.plans.configs import usable_configs
 from gridclim.queries.data_folder import AS_OF, load, load_each, scratch_store, store_copy
-from gridclim.schema import DAILY_FEED, DAILY_HISTORY, FETCH_CONFIGS, WEATHER_TABLES
+from gridclim.schema import (
+    DAILY_FEED,
+    DAILY_HISTORY,
+    FETCH_CONFIGS,
+    LOCATION,
+    LOOKUP_REQUESTS,
+    METRICS,
+    WEATHER_TABLES,
+)
 from gridclim.sources.feed import keyed_readings
 
 
@@ -32,9 +42,12 @@ def table_timespans(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_table(load_each(spark, data_dir, WEATHER_TABLES), catalog.timespan)
 
 
-def table_freshness(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def table_freshness(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, forecast_days: int = FORECAST_DAYS
+) -> DataFrame:
     """For each of the four tables, how many of its locations the routine jobs have left behind."""
-    return check_freshness(spark, store_copy(spark, data_dir, *WEATHER_TABLES).root, as_of)
+    store = store_copy(spark, data_dir, *WEATHER_TABLES)
+    return check_freshness(spark, store.root, as_of, forecast_days)
 
 
 def table_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +55,14 @@ def table_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_table(load_each(spark, data_dir, WEATHER_TABLES), catalog.metric_inventory)
 
 
+def location_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the four tables that lies at exactly a point that some lookup named."""
+    numbered = (replace(t, columns={"idx": "bigint", **t.columns}) for t in WEATHER_TABLES)
+    points = load(spark, data_dir, LOOKUP_REQUESTS)
+    rows = catalog.rows_at_locations(load_each(spark, data_dir, numbered), points)
+    return rows.select("table_name", "idx", *LOCATION, "date", "year", "week", "source", *METRICS)
+
+
 def date_range_extract(
     spark: SparkSession,
     data_dir: str,
