@@ -9,6 +9,7 @@ one such batch's wish for one cell.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 
 from gridclim.frames import broadcast_if_few, union_all
 from gridclim.functions.metrics import nan_to_null
-from gridclim.runtime import checkpoint
+from gridclim.operators.components import connected_components
+from gridclim.operators.ordering import number_rows
+from gridclim.runtime import checkpoint, counted_checkpoint
 from gridclim.schema import CELL, LOCATION, METRICS
 from gridclim.sources.feed import is_keyed
 
@@ -74,13 +77,13 @@ def _cells_of_batches(feed: DataFrame, history: DataFrame) -> DataFrame:
 def _beaten_batches(claims: DataFrame, claims_per_task: int) -> DataFrame:
     """The batches that lose a cell to an earlier accepted batch.
 
-    Distributed passes settle batches until the claims still contested fit one task.
+    Batches that come first on all their cells are settled by aggregates alone, which mostly leaves
+    nothing. Whatever is still contested falls into groups that share no cell with each other.
     """
-    beaten = []
-    contested = checkpoint(_contested(claims))
-    while (n_claims := contested.count()) > claims_per_task:
-        winners = _sure_winners(contested, n_slices=n_claims // claims_per_task + 1)
-        taken = contested.join(winners, "batch_id", "left_semi")
+    contested, n_claims = counted_checkpoint(_contested(claims))
+    beaten, find_winners = [contested.limit(0)], _leaders
+    while n_claims:
+        taken = contested.join(find_winners(contested), "batch_id", "left_semi")
         owners = taken.select(*CELL, F.col("batch_id").alias("owner"))
         settled = checkpoint(
             contested.join(owners, CELL)
@@ -89,8 +92,8 @@ def _beaten_batches(claims: DataFrame, claims_per_task: int) -> DataFrame:
         )
         beaten.append(settled.where("lost"))
         still_open = contested.join(settled, "batch_id", "left_anti")
-        contested = checkpoint(_contested(still_open.drop("first_claimant")))
-    beaten.append(_try_in_turn(contested, skip_last=False).where(~F.col("accepted")))
+        contested, n_claims = counted_checkpoint(_contested(still_open.drop("first_claimant")))
+        find_winners = partial(winners_by_group, claims_per_task=claims_per_task)
     return union_all(rows.select("batch_id") for rows in beaten)
 
 
@@ -103,38 +106,47 @@ def _contested(claims: DataFrame) -> DataFrame:
     return claims.join(cells.where(F.col("n_claims") > 1).drop("n_claims"), CELL)
 
 
-def _sure_winners(contested: DataFrame, n_slices: int) -> DataFrame:
-    """Batches that are accepted whatever becomes of the others; there is always one.
+def _leaders(contested: DataFrame) -> DataFrame:
+    """The batches that come first on every cell that they contest; there is always one."""
+    leads = F.every(F.col("batch_id") == F.col("first_claimant")).alias("leads")
+    return contested.groupBy("batch_id").agg(leads).where("leads").select("batch_id")
 
-    They are those that come first on every cell they contest, and those accepted in the oldest
-    slice of claims. The latter gets through a long chain of overlaps a task-load at a time.
+
+def winners_by_group(contested: DataFrame, claims_per_task: int) -> DataFrame:
+    """Batches that are surely accepted, from trying each group of overlapping batches in turn.
+
+    Groups are tried side by side. Of a group that is too large for a task only the oldest batches
+    are, so a long chain of overlaps is got through a task-load at a time.
     """
-    leaders = contested.groupBy("batch_id").agg(
-        F.every(F.col("batch_id") == F.col("first_claimant")).alias("accepted")
-    )
-    slices = contested.repartitionByRange(n_slices, *_TURN, *CELL)
-    oldest = _try_in_turn(slices.where(F.spark_partition_id() == 0), skip_last=True)
-    return leaders.unionByName(oldest).where("accepted").select("batch_id")
+    links = contested.select(F.col("batch_id").alias("a"), F.col("first_claimant").alias("b"))
+    groups = counted_checkpoint(connected_components(links).toDF("batch_id", "group"))
+    grouped = contested.join(broadcast_if_few(*groups), "batch_id")
+    numbered = number_rows(grouped, ["group"], [*_TURN, *CELL], "position", "n_claims")
+    oldest = numbered.where(F.col("position") <= claims_per_task)
+    tried = _try_in_turn(oldest.withColumn("is_cut", F.col("n_claims") > claims_per_task))
+    return tried.union(_leaders(numbered.where(F.col("n_claims") > claims_per_task)))
 
 
-def _try_in_turn(claims: DataFrame, *, skip_last: bool) -> DataFrame:
-    """Try a bounded number of claims batch by batch; ``skip_last`` if the last may be cut off."""
+def _try_in_turn(claims: DataFrame) -> DataFrame:
+    """The accepted batches of each group, but for the last one of a group that ``is_cut``."""
 
-    def outcomes_of(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def accepted_of(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for chunk in chunks for row in zip(*chunk.to_pydict().values()))
-        taken, outcomes = set(), []
-        for batch_id, own_rows in groupby(rows, key=itemgetter(0)):
-            cells = {row[1:] for row in own_rows}
-            accepted = taken.isdisjoint(cells)
-            if accepted:
-                taken |= cells
-            outcomes.append({"batch_id": batch_id, "accepted": accepted})
-        if certain := outcomes[:-1] if skip_last else outcomes:
-            yield pa.RecordBatch.from_pylist(certain)
+        winners = []
+        for (_, is_cut), group_rows in groupby(rows, key=itemgetter(0, 1)):
+            taken = set()
+            for batch_id, own_rows in groupby(group_rows, key=itemgetter(2)):
+                cells = {row[3:] for row in own_rows}
+                if accepted := taken.isdisjoint(cells):
+                    taken |= cells
+                    winners.append(batch_id)
+            if accepted and is_cut:
+                winners.pop()
+        yield pa.record_batch({"batch_id": pa.array(winners, pa.int64())})
 
     return (
-        claims.repartition(1)
-        .sortWithinPartitions(*_TURN)
-        .select("batch_id", F.unix_date("date").alias("day_no"), *LOCATION)
-        .mapInArrow(outcomes_of, "batch_id bigint, accepted boolean")
+        claims.repartition("group")
+        .sortWithinPartitions("group", *_TURN)
+        .select("group", "is_cut", "batch_id", F.unix_date("date").alias("day_no"), *LOCATION)
+        .mapInArrow(accepted_of, "batch_id bigint")
     )

@@ -4,9 +4,10 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridclim.jobs.history import append_batches
-from gridclim.operators.batches import check_batches
+from gridclim.operators.batches import check_batches, winners_by_group
 from gridclim.queries.ingest import history_append_atomic
 from gridclim.schema import DAILY_FEED, DAILY_HISTORY
 from tests.brute_force import batch_outcomes, rows_of
@@ -54,6 +55,15 @@ def test_overlapping_batches(spark, shape, claims_per_task):
     assert_same_rows(outcomes, batch_outcomes(feed, history))
 
 
+def test_independent_groups_of_batches_are_tried_in_different_tasks(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    pairs = frame(spark, DAILY_FEED, feed_of([(no, 0, [no // 2]) for no in range(80)]))
+    claims = pairs.selectExpr("*", "arrived_at AS opened_at", "batch_id & -2 AS first_claimant")
+    winners = values_of(winners_by_group(claims, 10), "batch_id", "spark_partition_id()")
+    batch_ids, tasks = zip(*winners)
+    assert batch_ids == tuple(range(0, 80, 2)) and len(set(tasks)) > 4
+
+
 def test_only_accepted_batches_are_written_and_only_once(spark, tmp_path):
     store = filled_store(spark, tmp_path, (DAILY_HISTORY, [daily("2021-01-01")]))
     batches = [(1, 1, [0, 1]), (2, 2, [1, 2, 2]), (3, 3, [2, 3]), (4, 4, [3, 5])]
