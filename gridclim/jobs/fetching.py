@@ -6,26 +6,26 @@ What is outstanding is worked out from the landing folders, so a stopped run is
 from __future__ import annotations
 
 import logging
-import math
 import time
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridclim.frames import union_all
-from gridclim.functions.columns import div
+from gridclim.functions.dates import utc_midnight
 from gridclim.functions.metrics import ALL_METRICS_MASK
 from gridclim.operators.ordering import number_rows
 from gridclim.plans.configs import usable_configs
 from gridclim.plans.progress import landing_progress, unanswered_forecasts
-from gridclim.plans.quota import bursts
+from gridclim.plans.quota import Budget, forecast_turns, payload_usage, turn_of
 from gridclim.plans.requests import REPAIR_PLAN, distinct_archive_requests, forecast_plan
-from gridclim.runtime import scratch_folder
-from gridclim.schema import ARCHIVE_PAYLOADS, FORECAST_PAYLOADS
+from gridclim.runtime import checkpoint, checkpoint_with, scratch_folder
+from gridclim.schema import ARCHIVE_PAYLOADS, FORECAST_PAYLOADS, LOCATION_COLUMNS, Table
+from gridclim.sources.archive import archives_for_days
 from gridclim.sources.landing import read_landed_so_far
 from gridclim.sources.provider import (
     ARCHIVE_COST,
@@ -43,8 +43,14 @@ logger = logging.getLogger(__name__)
 
 ATTEMPTS = 3
 
-# Quotas are shared out in turns that cost one archive request; this many forecasts make a turn.
-_FORECASTS_PER_TURN = int(ARCHIVE_COST // FORECAST_COST)
+UNSENT_REQUESTS = Table(
+    "unsent_requests",
+    {"kind": "string", **LOCATION_COLUMNS, "start_date": "date", "end_date": "date"}
+    | {"reason": "string"},
+)
+# The units that were spent on tries from which no payload landed.
+WASTED_UNITS = Table("wasted_units", {"second": "bigint", "units": "double"})
+
 _REQUEST_COLUMNS = ["kind", *REQUEST, "asked"]
 
 
@@ -56,8 +62,8 @@ class QuotaExceededError(RuntimeError):
 class Fetcher:
     """Sends requests in bursts that fit a minute's quota, and lands every answer as it comes.
 
-    The waiting between bursts holds no executor. Both ways to fetch return how many payloads of
-    each kind have landed.
+    A run starts from what earlier ones have left of the quotas, and waiting between bursts holds
+    no executor. Both ways to fetch return how many payloads of each kind have landed.
 
     Attributes:
         one_day: end the run with the day's quota instead of sleeping until the next day.
@@ -69,32 +75,55 @@ class Fetcher:
     one_day: bool = False
     sleep: Callable[[float], None] = time.sleep
 
+    def ledger(self, spark: SparkSession) -> Store:
+        """The store of ``UNSENT_REQUESTS`` and ``WASTED_UNITS``. Readers of payloads skip it."""
+        return Store(spark, f"{self.archive_folder}/_ledger")
+
     def fetch_configs(self, configs: DataFrame, since: date | None = None) -> dict[str, int]:
-        """Fetch the forecasts, then the history, of all usable configs that name a known metric.
+        """Fetch the forecasts, then the history, of all usable configs.
+
+        A request for which no config names a known metric would buy nothing. It is listed in the
+        ``ledger`` instead of being sent.
 
         Args:
             since: ask for no earlier history, as where the store got that from files.
         """
-        usable = usable_configs(configs)
-        landed = read_landed_so_far(configs.sparkSession, FORECAST_PAYLOADS, self.forecast_folder)
+        spark, usable = configs.sparkSession, usable_configs(configs)
+        first_run = utc_midnight(F.lit(usable.agg(F.min("as_of")).first()[0]))
+        landed = self._landed(spark)[1].where(F.col("fetched_at") >= first_run)
         forecasts = unanswered_forecasts(forecast_plan(usable), landed)
         history = usable.withColumn("history_start", F.greatest("history_start", F.lit(since)))
         history = history.where(F.col("history_start") <= F.col("history_end"))
         archives = self._unfinished(distinct_archive_requests(history))
-        requests = union_all([archives, forecasts.withColumn("kind", F.lit("forecast"))])
-        return self._fetch(requests.where(F.col("asked") != 0))
+        is_idle = F.col("asked") == 0
+        requests, found = checkpoint_with(
+            union_all([archives, forecasts.withColumn("kind", F.lit("forecast"))]),
+            n_idle=F.count_if(is_idle),
+        )
+        if found["n_idle"]:
+            logger.warning("%d requests name no known metric and are not sent", found["n_idle"])
+            keys, reason = ["kind", *REQUEST], F.lit("no_known_metric").alias("reason")
+            with self.ledger(spark).transaction() as change:
+                change.append_new(UNSENT_REQUESTS, requests.where(is_idle)[*keys, reason], keys)
+        return self._fetch(requests.where(~is_idle))
 
     def fetch_repairs(self, spark: SparkSession, store_folder: str) -> dict[str, int]:
         """Fetch all metrics for the runs of missing days in a store's repair plan."""
         plan = Store(spark, store_folder).read(REPAIR_PLAN)
         return self._fetch(self._unfinished(plan.withColumn("asked", F.lit(ALL_METRICS_MASK))))
 
+    def _landed(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        archives = read_landed_so_far(spark, ARCHIVE_PAYLOADS, self.archive_folder)
+        return archives, read_landed_so_far(spark, FORECAST_PAYLOADS, self.forecast_folder)
+
     def _unfinished(self, archive_requests: DataFrame) -> DataFrame:
         """What is left of each request, from its first day that has not landed."""
-        spark = archive_requests.sparkSession
-        landed = read_landed_so_far(spark, ARCHIVE_PAYLOADS, self.archive_folder)
+        requests = checkpoint(archive_requests)
+        start, end = requests.agg(F.min("start_date"), F.max("end_date")).first()
+        landed = self._landed(requests.sparkSession)[0]
+        landed = archives_for_days(landed, start, end) if start else landed.limit(0)
         return (
-            landing_progress(archive_requests, landed)
+            landing_progress(requests, landed)
             .where(F.col("state") != "done")
             .withColumns({"kind": F.lit("archive"), "start_date": F.col("resume_from")})
             .groupBy("kind", *REQUEST)
@@ -103,25 +132,58 @@ class Fetcher:
 
     def _fetch(self, requests: DataFrame) -> dict[str, int]:
         queue, n_turns = _queued(requests.select(*_REQUEST_COLUMNS))
-        landed = Counter(archive=0, forecast=0)
-        for renewed_quota, turns in bursts(n_turns, self.provider.quota):
-            if turns.start:
-                if self.one_day and renewed_quota == "daily":
-                    break
-                self.sleep(QUOTA_WAITS[renewed_quota])
-            due = queue.where(F.col("turn").between(turns[0], turns[-1]))
-            landed.update(self._send_until_answered(due))
+        budget, now = self._budget(requests.sparkSession), time.time()
+        landed, n_done = Counter(archive=0, forecast=0), 0
+        while n_done < n_turns:
+            room, tightest = budget.room(now)
+            if room:
+                due = queue.where(F.col("turn").between(n_done, n_done + room - 1))
+                answered, wasted = self._send_until_answered(due)
+                landed.update(answered)
+                n_done, now = n_done + room, max(now, time.time())
+                budget.spend(now, room * ARCHIVE_COST + wasted)
+            elif self.one_day and tightest == "daily":
+                break
+            else:
+                self.sleep(QUOTA_WAITS[tightest])
+                now += QUOTA_WAITS[tightest]
         logger.info("landed %s", dict(landed))
         return dict(landed)
 
-    def _send_until_answered(self, due: DataFrame) -> Counter:
-        landed = Counter()
+    def _budget(self, spark: SparkSession) -> Budget:
+        """The quota less what earlier runs spent in the last day, as of the end of each minute."""
+        since = datetime.now(UTC) - timedelta(days=1)
+        recent = (payloads.where(F.col("fetched_at") > since) for payloads in self._landed(spark))
+        usage = payload_usage(*recent)
+        minutes = usage.where(F.col("period") == "minute")
+        spent = minutes.select(F.unix_seconds("period_start") + 60, "units_spent")
+        if (ledger := self.ledger(spark).snapshot()).exists(WASTED_UNITS):
+            wasted = ledger.read(WASTED_UNITS)
+            spent = spent.union(wasted.where(F.col("second") > since.timestamp()))
+        return Budget(self.provider.quota, list(map(tuple, spent.collect())))
+
+    def _note_waste(self, answers: DataFrame) -> float:
+        """Note and return the units of the tries that failed before a request's last one."""
+        cost = F.when(F.col("kind") == "archive", ARCHIVE_COST).otherwise(FORECAST_COST)
+        waste = answers.where(F.col("n_tries") > 1).agg(
+            (F.unix_seconds(F.max("fetched_at")) + 1).alias("second"),
+            F.sum((F.col("n_tries") - 1) * cost).alias("units"),
+        )
+        if units := waste.first().units:
+            with self.ledger(answers.sparkSession).transaction() as change:
+                change.append(WASTED_UNITS, waste)
+        return units or 0.0
+
+    def _send_until_answered(self, due: DataFrame) -> tuple[Counter, float]:
+        """The payloads landed per kind, and the units wasted on the way."""
+        landed, wasted = Counter(), 0.0
         for attempt in range(1, ATTEMPTS + 1):
             answers = send(due.select(*_REQUEST_COLUMNS), self.provider)
+            wasted += self._note_waste(answers)
             landed.update(self._land(answers.where(F.isnull("wait_seconds"))))
             wait = answers.agg(F.max("wait_seconds")).first()[0]
             if wait is None:
-                return landed
+                return landed, wasted
             if self.one_day and wait == QUOTA_WAITS["daily"]:
                 raise QuotaExceededError("other runs have used up the day's quota")
             due = answers.where(F.isnotnull("wait_seconds"))
@@ -151,10 +213,7 @@ def _queued(requests: DataFrame) -> tuple[DataFrame, int]:
     spark = requests.sparkSession
     numbered = number_rows(requests, ["kind"], REQUEST, "position", "n_of_kind")
     counts = _count_kinds(numbered)
-    forecast_turns = math.ceil(counts["forecast"] / _FORECASTS_PER_TURN)
-    place = F.col("position") - 1
-    turn = F.when(F.col("kind") == "forecast", div(place, _FORECASTS_PER_TURN))
-    turn = turn.otherwise(place + forecast_turns)
+    n_first = forecast_turns(counts["forecast"])
     folder = scratch_folder(spark, "requests")
-    numbered.select(*requests.columns, turn.alias("turn")).write.parquet(folder)
-    return spark.read.parquet(folder), forecast_turns + counts["archive"]
+    numbered.select(*requests.columns, turn_of(n_first).alias("turn")).write.parquet(folder)
+    return spark.read.parquet(folder), n_first + counts["archive"]

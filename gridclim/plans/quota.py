@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass, field
+from decimal import Decimal
+from itertools import starmap
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridclim.frames import union_all
 from gridclim.functions.columns import div
 from gridclim.operators.ordering import number_rows
-from gridclim.sources.provider import ARCHIVE_COST, FORECAST_COST, FREE_QUOTA, REQUEST, Quota
+from gridclim.sources.provider import ARCHIVE_COST, COSTS, FORECAST_COST, FREE_QUOTA, REQUEST, Quota
+
+# Quotas are shared out in turns that cost one archive request; this many forecasts make a turn.
+_FORECASTS_PER_TURN = int(ARCHIVE_COST // FORECAST_COST)
+_UNITS = "decimal(28, 3)"
 
 
 def estimate_costs(usable: DataFrame) -> DataFrame:
@@ -46,20 +54,76 @@ def assign_minutes(requests: DataFrame, quota: Quota = FREE_QUOTA) -> DataFrame:
     )
 
 
-def bursts(n_requests: int, quota: Quota) -> Iterator[tuple[str, range]]:
-    """The numbers of the archive requests that ``assign_minutes`` puts into each minute, in order.
+def payload_usage(
+    archives: DataFrame, forecasts: DataFrame, quota: Quota = FREE_QUOTA
+) -> DataFrame:
+    """What landed payloads spent, and left of the quota, in each UTC minute, hour and day.
 
-    Each range comes behind the name of the longest quota that has to start afresh before it.
+    Every payload was paid for, sound or not. Copies of one count once.
     """
 
-    def pieces(numbers: range, size: int) -> Iterator[range]:
-        return (numbers[start : start + size] for start in range(0, len(numbers), size))
+    def period(name: str, seconds: int, allowed: float) -> Column:
+        start = F.timestamp_seconds(F.col("minute") - F.pmod("minute", F.lit(seconds)))
+        limit = F.lit(Decimal(str(allowed))).cast(_UNITS).alias("allowed")
+        return F.struct(F.lit(name).alias("period"), start.alias("period_start"), limit)
 
-    per_minute, per_hour, per_day = quota.requests_allowed(ARCHIVE_COST)
-    for day in pieces(range(n_requests), per_day):
-        for hour in pieces(day, per_hour):
-            for minute in pieces(hour, per_minute):
-                if minute.start == day.start:
-                    yield "daily", minute
-                else:
-                    yield "hourly" if minute.start == hour.start else "minutely", minute
+    landed = union_all(
+        rows.select("payload_id", "fetched_at", F.lit(kind).alias("kind"))
+        for kind, rows in [("archive", archives), ("forecast", forecasts)]
+    )
+    minute = (F.floor(F.unix_seconds("fetched_at") / 60) * 60).alias("minute")
+    periods = [("minute", 60, quota.minute), ("hour", 3600, quota.hour), ("day", 86400, quota.day)]
+    # In decimals, a quota that is used to the last unit does not count as exceeded.
+    spent = sum(F.col(f"n_{kind}") * F.lit(Decimal(str(cost))) for kind, cost in COSTS.items())
+    return (
+        landed.distinct()
+        .groupBy(minute)
+        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in COSTS))
+        .select(*COSTS, F.inline(F.array(*starmap(period, periods))))
+        .groupBy("period", "period_start", "allowed")
+        .agg(*(F.sum(kind).alias(f"n_{kind}") for kind in COSTS))
+        .withColumn("units_spent", spent.cast("double"))
+        .withColumn("units_left", F.greatest(F.col("allowed") - spent, F.lit(0)).cast("double"))
+        .withColumn("exceeded", spent > F.col("allowed"))
+        .drop("allowed")
+    )
+
+
+def forecast_turns(n_forecasts: int) -> int:
+    return -(-n_forecasts // _FORECASTS_PER_TURN)
+
+
+def turn_of(n_forecast_turns: Column | int) -> Column:
+    """The turn, from 0, of a request with a ``position`` in its ``kind``. Forecasts go first."""
+    place = F.col("position") - 1
+    turn = F.when(F.col("kind") == "forecast", div(place, _FORECASTS_PER_TURN))
+    return turn.otherwise(place + n_forecast_turns)
+
+
+@dataclass
+class Budget:
+    """What may still be sent, given the units ``spent`` at each second of the last day.
+
+    Quotas are taken to count back from now, which also holds where they follow the clock.
+    """
+
+    quota: Quota
+    spent: list[tuple[float, float]] = field(default_factory=list)
+
+    def spend(self, now: float, units: float) -> None:
+        self.spent = [*(old for old in self.spent if now - old[0] < 86400), (now, units)]
+
+    def room(self, now: float) -> tuple[int, str]:
+        """How many turns fit now, and the longest quota that allows no more than these."""
+        self.quota.requests_allowed(ARCHIVE_COST)
+
+        def n_turns(seconds: int, allowed: float) -> int:
+            recent = sum(units for when, units in self.spent if now - when < seconds)
+            return max(int((allowed - recent) // ARCHIVE_COST), 0)
+
+        limits = [
+            (n_turns(86400, self.quota.day), "daily"),
+            (n_turns(3600, self.quota.hour), "hourly"),
+            (n_turns(60, self.quota.minute), "minutely"),
+        ]
+        return min(limits, key=itemgetter(0))

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridclim.jobs.planning import plan_archives, plan_forecasts
+from gridclim.jobs.replay import FETCH_OUTCOMES, replay_fetch
 from gridclim.plans.configs import GRID, check_configs, expand_grids, usable_configs
 from gridclim.plans.progress import answered_locations, landing_progress
-from gridclim.plans.quota import assign_minutes, estimate_costs
+from gridclim.plans.quota import assign_minutes, estimate_costs, payload_usage
 from gridclim.plans.requests import ARCHIVE_PLAN, FORECAST_PLAN, distinct_archive_requests
-from gridclim.queries.data_folder import load, scratch_store
-from gridclim.schema import ARCHIVE_PAYLOADS, FETCH_CONFIGS, FORECAST_PAYLOADS
+from gridclim.queries.data_folder import AS_OF, load, scratch_store
+from gridclim.schema import ARCHIVE_PAYLOADS, FETCH_CONFIGS, FORECAST_PAYLOADS, PROVIDER_ANSWERS
 
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +60,21 @@ def fetch_quota_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_minutes(distinct_archive_requests(_usable(spark, data_dir)))
 
 
+def provider_fetch(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """What becomes of every planned request when the provider's recorded answers are replayed."""
+    store = scratch_store(spark)
+    inputs = load(spark, data_dir, FETCH_CONFIGS), load(spark, data_dir, PROVIDER_ANSWERS)
+    replay_fetch(*inputs, store.root, as_of)
+    return store.read(FETCH_OUTCOMES)
+
+
+def quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The provider units that the landed payloads spent and left per minute, hour and day."""
+    return payload_usage(
+        load(spark, data_dir, ARCHIVE_PAYLOADS), load(spark, data_dir, FORECAST_PAYLOADS)
+    )
+
+
 def coordinate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the locations in the provider's answers lie from the points that were asked for."""
     return answered_locations(

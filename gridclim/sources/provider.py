@@ -25,6 +25,7 @@ from gridclim.sources.forecasts import parse_bodies
 # The provider's price in units for one location-year of archive and for one location's forecast.
 ARCHIVE_COST = 31.3
 FORECAST_COST = 1.2
+COSTS = {"archive": ARCHIVE_COST, "forecast": FORECAST_COST}
 # The seconds to wait for a quota to start afresh, and when the provider does not say which it is.
 QUOTA_WAITS = {"minutely": 61, "hourly": 3601, "daily": 86401}
 UNNAMED_QUOTA_WAIT = 300
@@ -34,7 +35,12 @@ REQUEST = [*LOCATION, "start_date", "end_date"]
 _TIMEOUT_SECONDS = 60
 _ANSWERS_PER_BATCH = 100
 _ANSWER = pa.schema(
-    {"body": pa.string(), "fetched_at": pa.timestamp("us", "UTC"), "wait_seconds": pa.int32()}
+    {
+        "body": pa.string(),
+        "n_tries": pa.int32(),
+        "fetched_at": pa.timestamp("us", "UTC"),
+        "wait_seconds": pa.int32(),
+    }
 )
 
 
@@ -89,14 +95,14 @@ class Provider:
     retry_waits: tuple[float, ...] = (2, 4, 8, 16, 32)
     get: Callable[[str], str] = http_get
 
-    def ask(self, url: str) -> str | None:
-        """The answer to one request, or None if the provider cannot be reached."""
-        for wait in (*self.retry_waits, 0):
+    def ask(self, url: str) -> tuple[str | None, int]:
+        """The answer to one request, None if the provider cannot be reached, and the tries made."""
+        for n_tries, wait in enumerate((*self.retry_waits, 0), start=1):
             try:
-                return self.get(url)
+                return self.get(url), n_tries
             except (OSError, HTTPException):
                 time.sleep(wait)
-        return None
+        return None, n_tries
 
     def request_url(self) -> Column:
         """The address of a row with a ``kind``, the ``REQUEST`` columns and an ``asked`` mask."""
@@ -111,7 +117,7 @@ class Provider:
 
 
 def send(requests: DataFrame, provider: Provider) -> DataFrame:
-    """Send each request, and return it with a ``body`` and ``fetched_at``.
+    """Send each request, and return it with a ``body``, its ``n_tries`` and ``fetched_at``.
 
     A task that runs into a quota stops asking, and its unanswered requests get ``wait_seconds``.
     The answers are checkpointed, so nothing that reads them can cause a request to be sent again.
@@ -123,11 +129,10 @@ def send(requests: DataFrame, provider: Provider) -> DataFrame:
             for offset in range(0, len(batch), _ANSWERS_PER_BATCH):
                 chunk, answers = batch.slice(offset, _ANSWERS_PER_BATCH), []
                 for url in chunk["url"].to_pylist():
-                    body = None if wait else provider.ask(url)
+                    body, n_tries = (None, 0) if wait else provider.ask(url)
                     wait = wait or _wait_demanded_by(body)
-                    answers.append(
-                        {"body": body, "fetched_at": datetime.now(UTC), "wait_seconds": wait}
-                    )
+                    answer = body, n_tries, datetime.now(UTC), wait
+                    answers.append(dict(zip(_ANSWER.names, answer)))
                 asked = chunk.drop_columns("url")
                 columns = asked.columns + pa.RecordBatch.from_pylist(answers, _ANSWER).columns
                 yield pa.record_batch(columns, names=asked.schema.names + _ANSWER.names)

@@ -44,6 +44,8 @@ def _assert_same_column(name: str, actual: pa.Array, expected: pa.Array, toleran
         assert actual.value_lengths().equals(expected.value_lengths()), f"{name} differs in length"
         _assert_same_column(name, actual.flatten(), expected.flatten(), tolerance)
         return
+    if pa.types.is_timestamp(expected.type):
+        expected = expected.cast(pa.timestamp("us", "UTC"))
     assert actual.type == expected.type, f"{name} is {actual.type}, not {expected.type}"
     left, right = (column.to_numpy(zero_copy_only=False) for column in (actual, expected))
     if pa.types.is_floating(actual.type):

@@ -8,17 +8,24 @@ from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
-from gridclim.jobs.fetching import Fetcher, QuotaExceededError
+from gridclim.jobs.fetching import UNSENT_REQUESTS, WASTED_UNITS, Fetcher, QuotaExceededError
 from gridclim.jobs.planning import plan_repairs
 from gridclim.jobs.repair import repair_gaps
 from gridclim.plans.configs import expand_grids, read_configs, usable_configs
-from gridclim.plans.quota import assign_minutes, bursts
+from gridclim.plans.quota import Budget, assign_minutes
 from gridclim.schema import ARCHIVE_PAYLOADS, DAILY_HISTORY, FETCH_CONFIGS, FORECAST_PAYLOADS
 from gridclim.sources import provider as provider_module
 from gridclim.sources.archive import archive_rows, unsound_archives
 from gridclim.sources.forecasts import forecast_rows
 from gridclim.sources.landing import read_landed
-from gridclim.sources.provider import ARCHIVE_COST, FREE_QUOTA, Provider, Quota, http_get
+from gridclim.sources.provider import (
+    ARCHIVE_COST,
+    FREE_QUOTA,
+    QUOTA_WAITS,
+    Provider,
+    Quota,
+    http_get,
+)
 from tests.building import config, daily, day, days, filled_store, frame, values_of
 
 ONE_POINT = (47.0, 47.0, 5.0, 5.0)
@@ -59,6 +66,8 @@ def test_what_lands_decodes_to_the_asked_days_and_is_not_fetched_again(spark, tm
     fetcher = fetcher_for(tmp_path, answering())
     assert fetcher.fetch_configs(configs) == {"archive": 2, "forecast": 1}
     assert fetcher.fetch_configs(configs) == {"archive": 0, "forecast": 0}
+    unsent = values_of(fetcher.ledger(spark).read(UNSENT_REQUESTS), "kind", "reason")
+    assert unsent == [("archive", "no_known_metric")] * 58 + [("forecast", "no_known_metric")] * 29
 
     columns = "date", "precipitation_sum", "cloud_cover_min", "cloud_cover_max"
     past = archive_rows(read_landed(spark, ARCHIVE_PAYLOADS, fetcher.archive_folder))
@@ -85,14 +94,14 @@ def test_history_before_a_given_day_is_not_asked_for(spark, tmp_path):
     assert values_of(rows, "date") == [day("2021-01-04")]
 
 
-def test_bursts_wait_for_the_quotas_and_a_run_may_end_with_the_day(spark, tmp_path):
+def test_bursts_wait_for_the_quotas_and_all_runs_of_a_day_share_them(spark, tmp_path):
     configs = configs_of(spark, config(1, ONE_POINT, history_start_date="2015-06-01"))
     waits = []
     quota = Quota(minute=3.5 * ARCHIVE_COST, hour=4.5 * ARCHIVE_COST, day=5.5 * ARCHIVE_COST)
     fetcher = fetcher_for(tmp_path, answering(), quota, one_day=True, sleep=waits.append)
     assert fetcher.fetch_configs(configs) == {"archive": 4, "forecast": 1}
     assert waits == [61, 3601]
-    assert fetcher.fetch_configs(configs) == {"archive": 3, "forecast": 0}
+    assert [fetcher.fetch_configs(configs)["archive"] for _ in range(2)] == [1, 0]
 
 
 def test_a_refused_request_is_sent_again_after_the_named_quota_has_renewed(spark, tmp_path):
@@ -123,6 +132,7 @@ def test_failed_requests_land_as_unsound_and_the_next_run_repeats_only_those(spa
     fetcher.fetch_configs(configs)
     unsound = unsound_archives(read_landed(spark, ARCHIVE_PAYLOADS, fetcher.archive_folder))
     assert values_of(unsound, "failed_check") == ["data"]
+    assert values_of(fetcher.ledger(spark).read(WASTED_UNITS), "units") == [2 * ARCHIVE_COST]
     landed = fetcher_for(tmp_path, answering()).fetch_configs(configs)
     assert landed == {"archive": 1, "forecast": 0}
 
@@ -143,7 +153,7 @@ def test_server_errors_are_retried_and_refusals_are_returned(monkeypatch):
         raise HTTPError(url, next(codes), "", {}, io.BytesIO(REFUSAL.encode()))
 
     monkeypatch.setattr(provider_module, "urlopen", urlopen)
-    assert Provider("", "", retry_waits=(0, 0), get=http_get).ask("address") == REFUSAL
+    assert Provider("", "", retry_waits=(0, 0), get=http_get).ask("address") == (REFUSAL, 3)
 
 
 @pytest.mark.parametrize("quota", [FREE_QUOTA, Quota(40, 1e6, 2000), Quota(1e6, 100, 1e9)])
@@ -167,7 +177,13 @@ def test_requests_take_the_earliest_minute_with_room(spark, quota):
     assigned = assign_minutes(requests, quota)
     assert values_of(assigned, "(day_no * 24 + hour_no) * 60 + minute_no") == minutes
     sizes = [minutes.count(minute) for minute in sorted(set(minutes))]
-    assert [len(numbers) for _, numbers in bursts(700, quota)] == sizes
+    budget, second, bursts = Budget(quota), 0, []
+    while sum(bursts) < 700:
+        room, tightest = budget.room(second)
+        bursts.append(min(room, 700 - sum(bursts)))
+        budget.spend(second, room * ARCHIVE_COST)
+        second += 0 if room else QUOTA_WAITS[tightest]
+    assert list(filter(None, bursts)) == sizes
 
 
 def test_a_config_file_needs_neither_id_nor_run_day_nor_step(spark, tmp_path):
