@@ -119,9 +119,23 @@ def _score_orders(common: np.ndarray, cap: int, n_rows: int) -> list[float]:
     return scores
 
 
-def fit(moments: np.ndarray, n_obs: int) -> dict:
+def _refined(weights: np.ndarray, regressors: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The weights corrected by their residuals, which wins back the digits that squaring lost."""
+    order = len(weights) // K
+    lags = (steps[order - lag : len(steps) - lag] for lag in range(1, order + 1))
+    rows = np.column_stack([np.ones(len(steps) - order), *lags])
+    for _ in range(2):
+        weights = weights + np.linalg.solve(regressors, rows.T @ (steps[order:] - rows @ weights))
+    return weights
+
+
+def fit(moments: np.ndarray, n_obs: int, steps: np.ndarray | None = None) -> dict:
     """Choose the lag order by BIC on a common sample, then refit it on all rows that it can use.
 
+    Args:
+        steps: the differences themselves, if at hand. Nearly dependent metrics then cost no more
+            precision than they would in a QR factorisation.
+
     Returns:
         The model's values under the names of their columns in the table of models.
     """
@@ -136,6 +150,8 @@ def fit(moments: np.ndarray, n_obs: int) -> dict:
     gram = gram_matrix(moments, cap, order)
     regressors, mixed, targets = gram[:-K, :-K], gram[:-K, -K:], gram[-K:, -K:]
     weights = np.linalg.solve(regressors, mixed)
+    if steps is not None:
+        weights = _refined(weights, regressors, steps)
     return {
         "lag_order": order,
         "bic": scores[order],

@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridclim.functions.metrics import nan_to_null
 from gridclim.jobs.deployment import deploy
-from gridclim.jobs.modelling import HORIZON_WEEKS, publish_forecast, retrain, train
+from gridclim.jobs.modelling import (
+    HORIZON_WEEKS,
+    badly_forecast_locations,
+    forecast_locations,
+    publish_forecast,
+    retrain,
+    train,
+)
 from gridclim.models.baselines import fit_each_metric, fit_pooled, seasonal_baseline
 from gridclim.models.forecasting import intervals, usable
 from gridclim.models.series import lagged_training_set, training_readiness, training_set
@@ -18,6 +26,7 @@ from gridclim.schema import (
     HISTORY_LINES,
     LOCATION,
     METRICS,
+    WEEK_COLUMNS,
     WEEKLY_FORECAST,
     WEEKLY_HISTORY,
 )
@@ -84,6 +93,19 @@ def forecast_weeks(spark: SparkSession, data_dir: str, horizon: int = HORIZON_WE
     return store.read(WEEKLY_FORECAST).drop("idx")
 
 
+def forecast_chosen_locations(
+    spark: SparkSession, data_dir: str, horizon: int = HORIZON_WEEKS
+) -> DataFrame:
+    """The weekly forecast once locations that lacked values are renewed; new rows are ``added``."""
+    store = store_copy(spark, data_dir, WEEKLY_HISTORY, WEEKLY_FORECAST)
+    models, before = scratch_store(spark), store.snapshot()
+    train(spark, store.root, models.root)
+    forecast_locations(badly_forecast_locations(before), store.root, models.root, horizon)
+    last_idx = before.read(WEEKLY_FORECAST).agg(F.zeroifnull(F.max("idx"))).first()[0]
+    added = (F.col("idx") > last_idx).alias("added")
+    return nan_to_null(store.read(WEEKLY_FORECAST)).select(*WEEK_COLUMNS, "source", added, *METRICS)
+
+
 def forecast_from_saved_models(
     spark: SparkSession, data_dir: str, trained_up_to: int = 2015, horizon: int = 4
 ) -> DataFrame:

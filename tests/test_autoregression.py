@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridclim.models.autoregression import K, block_moments, gram_matrix, lag_cap
+from gridclim.models.autoregression import K, block_moments, fit, gram_matrix, lag_cap
 from tests.brute_force import regression_input
 
 
@@ -26,3 +26,14 @@ def test_any_block_size_gives_the_exact_gram_matrix(n_obs, block_rows):
     for order in range(cap + 1):
         explicit = np.hstack(regression_input(steps, order, order))
         np.testing.assert_array_equal(gram_matrix(moments, cap, order), explicit.T @ explicit)
+
+
+def test_a_nearly_collinear_series_loses_no_more_digits_than_least_squares():
+    draw = np.random.default_rng(5)
+    steps = draw.normal(size=(300, K))
+    for now in range(1, 300):
+        steps[now] -= 0.8 * steps[now - 1]
+    steps[:, 0] = 0.3 * steps[:, 1] + 0.7 * steps[:, 2] + 1e-5 * steps[:, 0]
+    model = fit(block_moments(steps, 1, 0, 300), 300, steps)
+    expected = np.linalg.lstsq(*regression_input(steps, 1, 1))[0][1:].T.ravel()
+    np.testing.assert_allclose(model["coefs"], expected, rtol=0, atol=1e-8 * abs(expected).max())
