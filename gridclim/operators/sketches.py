@@ -18,6 +18,8 @@ _REGISTER_BITS = 14
 _RANK_ACCURACY = 400
 # A count is off by at most 3.5 / this many of all rows.
 _TRACKED_POINTS = 10_000
+# The sketches of all input tasks are merged by this many tasks, before one merges theirs.
+_MERGING_TASKS = 256
 
 
 def _point() -> list[Column]:
@@ -65,14 +67,20 @@ def frequent_points(points: DataFrame, share: float = 0.0015) -> DataFrame:
 
     Estimates are within 0.04% of all rows, so only points that close to the share are in doubt.
     """
+    tracked, n_rows = F.lit(_TRACKED_POINTS), F.sum("n_rows").alias("n_rows")
+    sketch = F.call_function("approx_top_k_accumulate", F.concat_ws(" ", *_point()), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     # At most 1 / share points can reach the share; asking for twice that leaves room for error.
-    top = F.call_function(
-        "approx_top_k", F.concat_ws(" ", *_point()), F.lit(int(2 / share)), F.lit(_TRACKED_POINTS)
-    )
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / share)))
     coordinates = F.split("point", " ").cast("array<double>")
     return (
         points.where(is_placed())
-        .agg(F.count("*").alias("n_rows"), top.alias("top"))
+        .select(*LOCATION, (F.spark_partition_id() % _MERGING_TASKS).alias("merger"))
+        .groupBy("merger")
+        .agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
+        # One group, or none if there are no points: Spark cannot combine zero sketches.
+        .groupBy(F.col("merger") >= 0)
+        .agg(n_rows, top.alias("top"))
         .select("n_rows", F.inline("top").alias("point", "approx_rows"))
         .where(F.col("approx_rows") >= F.col("n_rows") * share)
         .select(coordinates[0].alias("latitude"), coordinates[1].alias("longitude"), "approx_rows")
