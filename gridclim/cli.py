@@ -8,14 +8,19 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 from http import HTTPStatus
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from gridclim import queries
-from gridclim.functions.dates import FORECAST_PAST_DAYS, HISTORY_START, last_observed_day
+from gridclim.functions.dates import (
+    FORECAST_DAYS,
+    FORECAST_PAST_DAYS,
+    HISTORY_START,
+    last_observed_day,
+)
 from gridclim.jobs import (
     bootstrap,
     deployment,
@@ -40,7 +45,7 @@ from gridclim.sources.landing import read_landed
 from gridclim.sources.provider import FREE_QUOTA, Provider, Quota
 from gridclim.sources.store import Store
 from gridclim.streaming import errors, gap_watch, ingest, lookups, rollup
-from gridclim.streaming.runner import STATE_SETTINGS, Pace, wait_for
+from gridclim.streaming.runner import Pace, wait_for
 
 _ASPECTS = {
     "locations": catalog.locations,
@@ -73,10 +78,6 @@ def _quota(units: str) -> Quota:
     return Quota(minute, hour, day)
 
 
-def _hours(number: str) -> timedelta:
-    return timedelta(hours=float(number))
-
-
 def _options() -> dict[str, dict]:
     """The ``add_argument`` settings of every option, under the name of the parameter it fills."""
     today = datetime.now(UTC).date()
@@ -100,6 +101,8 @@ def _options() -> dict[str, dict]:
         "start": _day("the first day to check (default: %(default)s)", HISTORY_START),
         "end": _day("the last day to check (default: %(default)s)", last_observed_day(today)),
         "past_days": {"type": int, "default": FORECAST_PAST_DAYS, "help": "kept in the forecast"},
+        "forecast_days": {"type": int, "default": FORECAST_DAYS, "help": "from the run day on"},
+        "locations": {"metavar": "PATH", "help": "Parquet; default: where the forecast has holes"},
         "mode": {"choices": bootstrap.MODES, "default": "csv", "help": "the form of the history"},
         "table": _one_of({table.name: table for table in WEATHER_TABLES}),
         "aspect": _one_of(_ASPECTS),
@@ -122,7 +125,6 @@ def _options() -> dict[str, dict]:
         "one_day": {"action": "store_true", "help": "stop when the day's quota is used up"},
         "interval": {"help": "keep running, and look for new files this often: '5 minutes'"},
         "files_per_batch": {"type": int, "help": "the most files to take into one batch"},
-        "landing_delay": {"type": _hours, "metavar": "HOURS", "help": "how late files may land"},
     }
 
 
@@ -183,6 +185,22 @@ def _serve(
     return as_responses(answers) if as_json else answers
 
 
+def _respond(spark: SparkSession, request_folder: str, store_folder: str, as_of: date) -> DataFrame:
+    """Give each request of a Parquet table its status code and JSON document."""
+    return serving.respond(read_landed(spark, LOOKUP_REQUESTS, request_folder), store_folder, as_of)
+
+
+def _forecast_locations(
+    spark: SparkSession, store_folder: str, model_folder: str, locations: str | None, horizon: int
+) -> dict[str, int]:
+    """Renew the weekly forecast of some locations only, from their saved models."""
+    if locations:
+        chosen = spark.read.parquet(locations)
+    else:
+        chosen = modelling.badly_forecast_locations(Store(spark, store_folder).snapshot())
+    return modelling.forecast_locations(chosen, store_folder, model_folder, horizon)
+
+
 def _query(spark: SparkSession, report: Callable, data_dir: str) -> DataFrame:
     """Run one of the reports on a folder of Parquet tables."""
     return report(spark, data_dir)
@@ -198,6 +216,7 @@ class Command:
 
 _LANDING = "archive_folder forecast_folder"
 _PROVIDER = f"archive_url forecast_url quota one_day {_LANDING}"
+_WINDOW = "past_days forecast_days"
 _PACE = "interval files_per_batch"
 
 COMMANDS = {
@@ -206,13 +225,13 @@ COMMANDS = {
     "fetch-repairs": Command(_fetch_repairs, f"store_folder {_PROVIDER}"),
     "bootstrap": Command(
         bootstrap.bootstrap,
-        "mode history_folder forecast_folder store_folder as_of history_start past_days",
+        f"mode history_folder forecast_folder store_folder as_of history_start {_WINDOW}",
     ),
     "deploy": Command(deployment.deploy, "mode history_folder store_folder model_folder horizon"),
-    "daily": Command(maintenance.run_daily, f"{_LANDING} store_folder as_of past_days"),
+    "daily": Command(maintenance.run_daily, f"{_LANDING} store_folder as_of {_WINDOW}"),
     "weekly": Command(maintenance.run_weekly, "store_folder as_of"),
     "catch-up": Command(
-        maintenance.catch_up, f"{_LANDING} store_folder first_day last_day past_days"
+        maintenance.catch_up, f"{_LANDING} store_folder first_day last_day {_WINDOW}"
     ),
     "repair": Command(repair.repair_gaps, "archive_folder store_folder start end"),
     "append-readings": Command(history.append_readings, "feed_folder store_folder"),
@@ -227,12 +246,16 @@ COMMANDS = {
     "train": Command(modelling.train, "store_folder model_folder last_year"),
     "retrain": Command(modelling.retrain, "store_folder model_folder min_new_weeks output"),
     "forecast": Command(modelling.publish_forecast, "store_folder model_folder horizon"),
+    "forecast-locations": Command(
+        _forecast_locations, "store_folder model_folder locations horizon"
+    ),
+    "respond": Command(_respond, "request_folder store_folder as_of output"),
     "serve": Command(_serve, "endpoint request_folder store_folder as_of as_json output"),
     "lookup": Command(
         serving.look_up, "endpoint store_folder as_of time_spec latitude longitude metrics"
     ),
     "status": Command(tables.table_states, "store_folder"),
-    "freshness": Command(tables.check_freshness, "store_folder as_of"),
+    "freshness": Command(tables.check_freshness, "store_folder as_of forecast_days"),
     "health": Command(_health, "store_folder start end"),
     "describe": Command(_describe, "store_folder table aspect output"),
     "rows": Command(_rows, "store_folder table latitude longitude output"),
@@ -248,9 +271,7 @@ COMMANDS = {
         ingest.start_forecast_refresh, f"forecast_folder store_folder {_PACE}"
     ),
     "stream-dedupe": Command(ingest.start_feed_dedupe, f"feed_folder store_folder {_PACE}"),
-    "stream-weeks": Command(
-        rollup.start_weekly_rollup, f"feed_folder store_folder landing_delay {_PACE}"
-    ),
+    "stream-weeks": Command(rollup.start_weekly_rollup, f"feed_folder store_folder {_PACE}"),
     "stream-gaps": Command(
         gap_watch.start_gap_watch, f"feed_folder store_folder first_day {_PACE}"
     ),
@@ -281,12 +302,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     command, output = COMMANDS[options.pop("command")], options.pop("output", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = spark or session_builder().config(map=STATE_SETTINGS).getOrCreate()
+    spark = spark or session_builder().getOrCreate()
 
     if "interval" in options:
         pace = Pace(options.pop("interval"), options.pop("files_per_batch"))
-        started = command.run(spark, **options, pace=pace)
-        wait_for(*(started if isinstance(started, list) else [started]))
+        wait_for(command.run(spark, **options, pace=pace))
         return 0
     return _deliver(command.run(spark, **options), output)
 
