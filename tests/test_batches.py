@@ -4,7 +4,6 @@ import random
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from gridclim.jobs.history import append_batches
 from gridclim.operators.batches import check_batches, winners_by_group
