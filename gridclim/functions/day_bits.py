@@ -28,7 +28,7 @@ def bit_of(day_no: Column) -> Column:
     return _bit(day_no % DAYS_PER_WORD)
 
 
-def bits_between(first_no: Column, last_no: Column, word: int) -> Column:
+def bits_between(first_no: Column, last_no: Column, word: Column | int) -> Column:
     """The mask of those days from first to last that fall into the word."""
 
     def position(day_no: Column) -> Column:

@@ -54,12 +54,12 @@ def repair_gaps(
     archives = read_landed(spark, ARCHIVE_PAYLOADS, archive_folder)
     with Store(spark, store_folder).transaction() as change:
         stored = StoredDays.of(change.read(DAILY_HISTORY), start, end).checkpointed()
-        before = stored.health()
         landed = archive_rows_between(payloads_for_gaps(archives, stored), start, end)
         cells = first_fetched(stored.lacking(landed))
         cells = checkpoint(cells.select(*CELL_COLUMNS, "payload_id", *METRICS))
-        n_filled, _ = in_parallel(
+        before, n_filled, _ = in_parallel(
             spark,
+            stored.health,
             lambda: change.append(DAILY_HISTORY, cells.drop("payload_id")),
             lambda: change.replace(REPAIR_PLAN, repair_requests(stored.including(cells))),
         )
@@ -79,10 +79,7 @@ def payloads_for_gaps(archives: DataFrame, stored: StoredDays) -> DataFrame:
         epoch_day(F.col("daily.time_start")).alias("first_date"),
         epoch_day(F.try_subtract("daily.time_end", F.lit(1))).alias("last_date"),
     )
-    reaching = axes.join(stored.missing_runs(), LOCATION).where(
-        (F.col("first_date") <= F.col("end_date")) & (F.col("start_date") <= F.col("last_date"))
-    )
-    ids, n_ids = counted_checkpoint(reaching.select("payload_id").distinct())
+    ids, n_ids = counted_checkpoint(stored.reaching_gaps(axes).select("payload_id").distinct())
     if not n_ids:
         return archives.limit(0)
     return archives.join(broadcast_if_few(ids, n_ids), "payload_id", "left_semi")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gridclim.frames import spread
 from gridclim.functions.columns import div
 from gridclim.functions.dates import monday_of_week
-from gridclim.functions.day_bits import bit_of, runs_in, word_of
+from gridclim.functions.day_bits import bit_of, bits_between, runs_in, without, word_of
 from gridclim.runtime import checkpoint
 from gridclim.schema import LOCATION
 
@@ -90,6 +90,23 @@ class StoredDays:
             .select(*rows.columns)
         )
 
+    def reaching_gaps(self, ranges: DataFrame) -> DataFrame:
+        """The ranges, ``first_date`` to ``last_date``, in which a stored location lacks a day.
+
+        A range comes once for each word of days in which that is so.
+        """
+        first_no = F.datediff(F.greatest("first_date", F.lit(self.start)), F.lit(self.start))
+        last_no = F.datediff(F.least("last_date", F.lit(self.end)), F.lit(self.start))
+        covered = bits_between(first_no, last_no, F.col("word"))
+        return (
+            ranges.where(first_no <= last_no)
+            .join(self.masks.select(*LOCATION).distinct(), LOCATION, "left_semi")
+            .withColumn("word", F.explode(F.sequence(word_of(first_no), word_of(last_no))))
+            .join(self.masks, [*LOCATION, "word"], "left")
+            .where(without(covered, F.zeroifnull("days")) != 0)
+            .select(*ranges.columns)
+        )
+
     def missing_runs(self) -> DataFrame:
         """Per location, the ``start_date`` and ``end_date`` of each unbroken run that it lacks."""
 
