@@ -17,9 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from gridclim.frames import union_all
 from gridclim.llm.latent_space import LatentSpace
 from gridclim.llm.tasks import Shared, clean_text, id_and_text, map_text
 from gridclim.llm.words import Words
+from gridclim.operators.salting import look_up
+from gridclim.runtime import checkpoint, counted_checkpoint
 
 # Fewer common words than this prove nothing, so shorter items are never reported.
 MIN_WORDS = 8
@@ -66,13 +69,12 @@ def find_leaks(
     the rarest third of its words stands in: a rewording keeps those, chance does not. A leak tells
     the item, the shares that were found of it and of its answer, and near which word.
 
-    The documents are scanned three times and never shuffled. The benchmark goes to the executors
-    in blocks of about ``block_bytes``. Case and punctuation do not matter. Null and empty texts are
-    clean, repeated documents each get a row, and repeated items count once.
+    The benchmark goes to the executors in blocks of about ``block_bytes``. The documents are
+    scanned twice, and once more per block. Case and punctuation do not matter. Null and empty texts
+    are clean, repeated documents each get a row, and repeated items count once.
     """
-    leaks = _leaks(documents, benchmark, thresholds, block_bytes)
-    found = documents.select("doc_id", leaks.alias("leaks"))
-    return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
+    found = _with_leaks(documents.select("doc_id", "text"), benchmark, thresholds, block_bytes)
+    return found.select("row.doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
 
 
 def decontaminate(
@@ -82,7 +84,8 @@ def decontaminate(
     block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """The documents, with all their columns, in which ``find_leaks`` finds nothing."""
-    return documents.where(F.size(_leaks(documents, benchmark, thresholds, block_bytes)) == 0)
+    found = _with_leaks(documents, benchmark, thresholds, block_bytes)
+    return found.where(F.size("leaks") == 0).select("row.*")
 
 
 class Evidence(NamedTuple):
@@ -186,10 +189,10 @@ class ItemIndex:
         return pa.array(leaks, _LEAKS)
 
 
-def _leaks(
+def _with_leaks(
     documents: DataFrame, benchmark: DataFrame, thresholds: Thresholds, block_bytes: int
-) -> Column:
-    """Fit the latent space, and return the column of the documents' leaks."""
+) -> DataFrame:
+    """Each document as a struct ``row``, with its ``leaks``."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(
         F.col("item_id").cast("long"),
@@ -208,7 +211,18 @@ def _leaks(
         kind = from_arrow_type(_LEAKS).simpleString()
         return map_text("text", lambda texts: shared.value.search(texts, thresholds), kind)
 
-    return F.sort_array(F.concat(*map(leaks_of_block, range(n_blocks))))
+    rows = documents.select(F.struct("*").alias("row"), "text", F.md5("text").alias("digest"))
+    leaks = leaks_of_block(0)
+    if n_blocks > 1:
+        # A task holds one block at a time, so each further block takes a scan of its own.
+        hits = union_all(
+            checkpoint(rows.select("digest", F.explode(leaks_of_block(block)).alias("leak")))
+            for block in range(1, n_blocks)
+        )
+        further = F.collect_set("leak").alias("further"), F.count("*").alias("count")
+        rows = look_up(rows, *counted_checkpoint(hits.groupBy("digest").agg(*further)), "digest")
+        leaks = F.concat(leaks, F.coalesce("further", F.array()))
+    return rows.select("row", F.sort_array(leaks).alias("leaks"))
 
 
 def _hashed(texts: pa.Array) -> list[np.ndarray]:
