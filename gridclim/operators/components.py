@@ -1,8 +1,8 @@
 """Connected components of a graph that fits no single machine.
 
-Each round hooks the neighbours of every node to the smallest of them and then skips a generation,
+Each pass hooks the neighbours of every node to the smallest of them and then skips a generation,
 as in Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). A task also merges
-whatever else its own edges connect, so few rounds are needed and the edges never grow in number.
+whatever else its own edges connect, so few passes are needed and the edges never grow in number.
 """
 
 from __future__ import annotations
@@ -30,16 +30,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     node, parent = F.col("node"), F.col("parent")
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
-    edges = edges.mapInArrow(_contract, _EDGES)
     while True:
-        by_node = edges.repartition("node").sortWithinPartitions("node")
-        forest = checkpoint(by_node.mapInArrow(_contract, _EDGES))
+        # Saved before any shuffle: a repeated task may merge its edges in another, equivalent way.
+        forest = checkpoint(edges.mapInArrow(_contract, _EDGES))
         unsettled, n_unsettled = counted_checkpoint(_unsettled(forest))
         if not n_unsettled:
             members = F.explode(F.array(node, parent)).alias("node")
             return forest.select(members, parent.alias("root")).distinct()
         skipped = F.coalesce("grandparent", parent).alias("parent")
         edges = look_up(forest, unsettled, n_unsettled, "parent").select(node, skipped)
+        edges = edges.repartition("node").sortWithinPartitions("node")
 
 
 def _unsettled(forest: DataFrame) -> DataFrame:
