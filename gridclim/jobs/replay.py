@@ -1,8 +1,8 @@
 """Run a fetch plan against a recording of the provider's answers, and land what it delivers.
 
 This rebuilds landing tables from a recording, and shows what a plan costs in tries and time without
-spending any quota. Requests go out in rounds: first every request, then all second tries, and so
-on. Each try takes a turn of the quota, and a round waits for the longest pause that the one before
+spending any quota. Requests go out in waves: first every request, then all second tries, and so
+on. Each try takes a turn of the quota, and a wave waits for the longest pause that the one before
 it asked for. So the time of every try follows from its number, and no task waits for another.
 """
 
@@ -77,7 +77,7 @@ def replay_fetch(
     tries = checkpoint(_tries(requests.distinct(), recording, retry_waits))
     timed = checkpoint(_with_times(tries, first_day, quota).where(F.isnotnull("outcome")))
     payload_id = F.when(F.col("outcome") == "delivered", F.col("answer_id")).alias("payload_id")
-    outcomes = timed.select(*_KEY, "outcome", F.col("round") + 1, "tried_at", payload_id)
+    outcomes = timed.select(*_KEY, "outcome", F.col("wave") + 1, "tried_at", payload_id)
     deliveries = timed.select(payload_id, F.col("tried_at").alias("fetched_at"))
 
     def land(kind: str, table: Table) -> int:
@@ -98,43 +98,43 @@ def replay_fetch(
 
 
 def _tries(requests: DataFrame, recording: DataFrame, retry_waits: Sequence[float]) -> DataFrame:
-    """Each request once per ``round`` that it takes, with a ``pause`` or a final ``outcome``."""
+    """Each request once per ``wave`` that it takes, with a ``pause`` or a final ``outcome``."""
     status, reason = F.col("status"), F.lower("reason")
-    round_no = F.row_number().over(Window.partitionBy(*_KEY).orderBy("answer_id"))
+    wave_no = F.row_number().over(Window.partitionBy(*_KEY).orderBy("answer_id"))
     named_quota = (F.when(reason.contains(name), wait) for name, wait in QUOTA_WAITS.items())
     pause = (
         F.when(status == 200, None)
-        .when(status.isNull() | status.between(500, 599), F.get(F.lit([*retry_waits, 0]), "round"))
+        .when(status.isNull() | status.between(500, 599), F.get(F.lit([*retry_waits, 0]), "wave"))
         .when(reason.contains("limit"), F.coalesce(*named_quota, F.lit(UNNAMED_QUOTA_WAIT)))
     )
     outcome = (
         F.when(status == 200, "delivered")
         .when(pause.isNull(), "rejected")
-        .when(F.col("round") == len(retry_waits), "failed")
+        .when(F.col("wave") == len(retry_waits), "failed")
     )
-    answer = F.struct("round", "answer_id", pause.alias("pause"), outcome.alias("outcome"))
+    answer = F.struct("wave", "answer_id", pause.alias("pause"), outcome.alias("outcome"))
     # The filter on the row number also runs before the shuffle, which bounds a much-asked request.
     recorded = (
         recording.select("kind", "asked_latitude", "asked_longitude", *REQUEST[2:], *_ANSWER)
         .toDF(*_KEY, *_ANSWER)
         .distinct()
-        .withColumn("round", round_no)
-        .where(F.col("round") <= len(retry_waits) + 1)
-        .withColumn("round", F.col("round") - 1)
+        .withColumn("wave", wave_no)
+        .where(F.col("wave") <= len(retry_waits) + 1)
+        .withColumn("wave", F.col("wave") - 1)
         .groupBy(*_KEY)
         .agg(
             F.sort_array(F.collect_list(answer)).alias("answers"),
-            F.min(F.when(outcome.isNotNull(), F.col("round"))).alias("settled_in"),
+            F.min(F.when(outcome.isNotNull(), F.col("wave"))).alias("settled_in"),
         )
     )
-    last_round = F.coalesce("settled_in", F.array_size("answers"), F.lit(0))
-    given = F.get("answers", "round")
+    last_wave = F.coalesce("settled_in", F.array_size("answers"), F.lit(0))
+    given = F.get("answers", "wave")
     return (
         requests.join(recorded, _KEY, "left")
-        .withColumn("round", F.explode(F.sequence(F.lit(0), last_round)))
+        .withColumn("wave", F.explode(F.sequence(F.lit(0), last_wave)))
         .select(
             *_KEY,
-            "round",
+            "wave",
             given["answer_id"].alias("answer_id"),
             given["pause"].alias("pause"),
             F.when(given.isNull(), "unanswered").otherwise(given["outcome"]).alias("outcome"),
@@ -151,18 +151,18 @@ def _with_times(tries: DataFrame, first_day: date, quota: Quota) -> DataFrame:
         return (hours * 60 + divide(turn % per_day % per_hour, per_minute)) * 60
 
     is_forecast = F.col("kind") == "forecast"
-    rounds = tries.groupBy("round").agg(F.count_if(is_forecast), F.count("*"), F.max("pause"))
+    waves = tries.groupBy("wave").agg(F.count_if(is_forecast), F.count("*"), F.max("pause"))
     first_turns, n_first = [0], []
-    for _, n_forecasts, n_tries, pause in sorted(rounds.collect()):
+    for _, n_forecasts, n_tries, pause in sorted(waves.collect()):
         n_first.append(forecast_turns(n_forecasts))
         end = first_turns[-1] + n_first[-1] + n_tries - n_forecasts
         resumes = second_of(end - 1) + (pause or 0)
         first_turns.append(bisect_left(range(1 << 60), resumes, lo=end, key=second_of))
 
-    def of_round(values: list[int]) -> Column:
-        return F.get(F.lit(values).cast("array<long>"), "round")
+    def of_wave(values: list[int]) -> Column:
+        return F.get(F.lit(values).cast("array<long>"), "wave")
 
-    seconds = second_of(of_round(first_turns) + turn_of(of_round(n_first)), div)
-    numbered = number_rows(tries, ["round", "kind"], REQUEST, "position", "n_of_kind")
+    seconds = second_of(of_wave(first_turns) + turn_of(of_wave(n_first)), div)
+    numbered = number_rows(tries, ["wave", "kind"], REQUEST, "position", "n_of_kind")
     start = epoch_seconds(F.lit(first_day))
     return numbered.withColumn("tried_at", F.timestamp_seconds(start + seconds))

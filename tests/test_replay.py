@@ -20,7 +20,7 @@ PLANNED_SQL = """
 """
 
 
-def test_tries_go_out_in_rounds_within_the_quota_and_after_the_demanded_pause(spark, tmp_path):
+def test_tries_go_out_in_waves_within_the_quota_and_after_the_demanded_pause(spark, tmp_path):
     given = {
         40: [(200, "limit"), (200, None)],
         42: [(503, "Daily limit"), (None, None), (200, None)],
