@@ -67,7 +67,6 @@ def with_hot_key(spark, data_dir, table, row, id_name):
         ("weekly_timeline", "LessThan(year,2020)"),
         ("weekly_forecast_skill", "GreaterThanOrEqual(date,2019-12-29)"),
         ("daily_forecast_skill", "GreaterThanOrEqual(date,"),
-        ("serve_daily_requests", "EqualTo(endpoint,daily)"),
         ("serve_daily_requests", "LessThanOrEqual(date,2021-01-03)"),
         ("date_range_extract", "LessThanOrEqual(date,2020-02-29)"),
     ],
@@ -76,6 +75,14 @@ def test_filters_reach_the_scan(spark, odd_data, plan_of, name, pushed):
     assert pushed in pushed_filters(plan_of(by_name()[name](spark, odd_data)))
 
 
+def test_lookups_scan_only_their_endpoint_and_parse_each_request_once(spark, odd_data, plan_of):
+    tiers = (load(spark, odd_data, table) for table in (DAILY.history, DAILY.forecast))
+    days = Lookups(DAILY, *tiers, day("2021-01-05"))
+    requests = load(spark, odd_data, LOOKUP_REQUESTS)
+    assert pushed_filters(plan_of(days._spans(requests))).count("EqualTo(endpoint,daily)") == 1
+    assert LOOKUP_REQUESTS.name not in plan_of(days.answers(requests))
+
+
 def test_a_daily_run_skips_other_days_payloads_at_the_scan(spark, odd_data, plan_of):
     today = day("2021-01-06")
     archives = archive_rows_between(load(spark, odd_data, ARCHIVE_PAYLOADS), today, today)
