@@ -26,6 +26,7 @@ from gridclim.schema import (
     DAILY_HISTORY,
     FORECAST_PAYLOADS,
     WEEKLY_HISTORY,
+    in_all_bands,
 )
 from gridclim.sources.archive import FETCH_ORDER, archive_rows_between, first_fetched
 from gridclim.sources.forecasts import fetched_between, forecast_rows
@@ -142,5 +143,6 @@ def _append_due_weeks(change: Transaction, first_day: date, last_day: date) -> i
     if monday > sunday:
         return 0
     weeks = iso_weeks(change.read_days(DAILY_HISTORY, monday, sunday)).drop("n_days")
-    years = range(monday.isocalendar().year, sunday.isocalendar().year + 1)
-    return change.append(WEEKLY_HISTORY, unstored_weeks(weeks, change.read(WEEKLY_HISTORY, years)))
+    years = monday.isocalendar().year, sunday.isocalendar().year
+    stored = change.read(WEEKLY_HISTORY, in_all_bands(*years)).where(F.col("year").between(*years))
+    return change.append(WEEKLY_HISTORY, unstored_weeks(weeks, stored))

@@ -29,7 +29,7 @@ from gridclim.schema import (
     in_all_bands,
 )
 from gridclim.sources.landing import read_landed
-from gridclim.sources.store import Snapshot, Store
+from gridclim.sources.store import Snapshot, Store, partition_of_rows
 
 # Values that were once kept in single precision are off by less than this.
 AGREEMENT_TOLERANCE = 0.01
@@ -88,8 +88,9 @@ def _recomputed_weeks(stored: Snapshot, changes: DataFrame) -> DataFrame:
     n_changed = F.count("action").cast("int").alias("n_changed")
     weeks = iso_weeks(union_all([changes, neighbours]), n_changed)
 
-    years = changes.select(*iso_labels("date")).agg(F.collect_set("year")).first()[0]
-    stored_weeks = stored.read(WEEKLY_HISTORY, years).groupBy(*WEEK_KEY).count()
+    labelled = changes.select(*LOCATION, *iso_labels("date"))
+    partitions = labelled.agg(F.collect_set(partition_of_rows(WEEKLY_HISTORY))).first()[0]
+    stored_weeks = stored.read(WEEKLY_HISTORY, partitions).groupBy(*WEEK_KEY).count()
     n_replaced = F.zeroifnull("count").cast("int").alias("n_replaced")
     return weeks.join(stored_weeks, WEEK_KEY, "left").select(
         *WEEK_COLUMNS, "n_changed", "n_days", n_replaced, *METRICS

@@ -76,7 +76,6 @@ def month_no(day: date) -> int:
     return day.year * 100 + day.month
 
 
-BY_YEAR = Partitioning("year", "year")
 BY_YEAR_AND_BAND = by_period_and_band("year", "year", "year")
 BY_MONTH_AND_BAND = by_period_and_band("month", "year(date) * 100 + month(date)", "year(date)")
 # For tables that are replaced location by location.
@@ -139,7 +138,7 @@ DAILY_FORECAST = Table("daily_forecast", DAILY_COLUMNS, BY_LATITUDE, not_null=CE
 WEEKLY_HISTORY = Table(
     "weekly_history",
     {"idx": "bigint", **WEEK_COLUMNS, **METRIC_COLUMNS},
-    BY_YEAR,
+    BY_YEAR_AND_BAND,
     not_null=WEEK_KEY,
 )
 WEEKLY_FORECAST = Table(
