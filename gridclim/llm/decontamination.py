@@ -71,7 +71,8 @@ def find_leaks(
 
     The benchmark goes to the executors in blocks of about ``block_bytes``. The documents are
     scanned twice, and once more per block. Case and punctuation do not matter. Null and empty texts
-    are clean, repeated documents each get a row, and repeated items count once.
+    are clean, repeated documents each get a row, and repeated items count once. Texts of any length
+    are searched whole. Other columns are ignored, and no rows give no rows.
     """
     found = _with_leaks(documents.select("doc_id", "text"), benchmark, thresholds, block_bytes)
     return found.select("row.doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")

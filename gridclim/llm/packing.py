@@ -67,6 +67,7 @@ def pack(
     A null or empty text is just the end id. A document longer than a sequence is cut first, and
     its parts may go to different pools. Rows with a repeated or null id are each packed. Ties in
     length are settled by id, so the result does not depend on the partitioning.
+    Other columns are ignored, and no rows give no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")

@@ -61,7 +61,8 @@ class PiiModel:
         """All (``kind``, ``start``, ``end``) of a whole text, in code points with the end excluded.
 
         The pattern spans come first, and both groups are ordered by kind and then start. The CRF's
-        spans overlap neither each other nor a pattern span. A null or empty text has none.
+        spans overlap neither each other nor a pattern span. A null or empty text has none. As a
+        column, the spans fit any table, and repeated rows get the same.
         """
         return self._derive(text, _in_code_points, _SPANS)
 

@@ -67,7 +67,8 @@ class QualityModel:
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a text is good, from all of its passages and nothing else.
 
-        A null or empty text is one passage without words.
+        A null or empty text is one passage without words, and a long one simply has many. As a
+        column, the score fits any table, and repeated rows score alike.
         """
         network = self.network
 

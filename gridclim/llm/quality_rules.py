@@ -83,6 +83,7 @@ def apply_rules(
 
     Null is a stratum like any other. One with too few labels to prove anything has no cutoffs and
     a null bound. A share that equals its cutoff passes. Repeated rows each get a row.
+    Texts count whole, however long. Other columns are ignored, and no rows give no rows.
     """
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * words)

@@ -48,6 +48,7 @@ def near_duplicate_groups(
     Null and empty texts have fingerprint 0 and are linked like any other. Texts count whole,
     however long. Repeated rows each get a row. A row without an id is linked too, and has a null
     ``component_id`` only if no row of its group has an id.
+    Other columns are ignored, and no rows give no rows.
     """
     signed = checkpoint(
         documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))

@@ -33,6 +33,7 @@ def count_tokens(
 
     A null or empty text has no bytes and no tokens. Texts of any length are counted whole. Rows
     that share an id, or have none, are parts of one document and add up.
+    Other columns are ignored, and no rows give no rows.
     """
     tokenizer = SharedTokenizer.read(documents.sparkSession, tokenizer_path)
     texts = id_and_text(documents)

@@ -92,6 +92,7 @@ class ToxicityModel:
         """The probability that a whole text is toxic, which depends on nothing but the text.
 
         A feature counts once however often the text has it. A null or empty text scores the bias.
+        As a column, the score fits any table, and repeated rows score alike.
         """
         shared = Shared((KeyTable(self.features), self.weights))
         bias = self.bias

@@ -42,6 +42,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     Hosts are compared with A-Z in lower case and are otherwise taken as written, a port included.
     A URL that is null or has no ``://`` has an empty host and path. Repeated pages each get a row.
     A rule without a path fits all paths; one without a host or a known verdict is ignored.
+    So are other columns, and no pages give no rows.
     """
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}")

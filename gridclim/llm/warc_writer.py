@@ -29,7 +29,7 @@ def write_archives(
 
     A null html is an empty payload. A page without a URL gets ``about:blank``, and white space and
     control characters in a URL become ``%20``. Repeated rows are each written. A page without an
-    id revisits a page with one if it can.
+    id revisits a page with one if it can. Other columns are ignored, and no pages give no records.
     """
     payloads = pages.select("page_id", "url", clean_text("html").alias("html")).withColumns(
         {"n_bytes": F.octet_length("html"), "sha1": F.sha1("html")}
