@@ -1,7 +1,8 @@
 """From raw documents to training sequences: filter, deduplicate, decontaminate, redact and pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder, where
-it finds labels and the benchmark. All but the last return the columns that they were given.
+it finds labels and the benchmark. All but the last return the columns that they were given,
+whatever those are called. Texts of any length count whole, and no documents give no rows.
 """
 
 from __future__ import annotations
