@@ -71,7 +71,7 @@ class LatentSpace:
     def fit(cls, texts: DataFrame, rank: int = 128) -> LatentSpace:
         """Decompose all passages of ``texts`` (``doc_id``, ``text``) in two scans."""
         width = rank + _OVERSAMPLING
-        sums = sum_arrays(texts, _add_sketch, (N_TERMS + 1, width + 1), np.int64)
+        sums = sum_arrays(texts, _add_sketch, (N_TERMS + 1, width + 1), np.float32).astype(float)
         frequency, n_passages = sums[:, -1], sums[-1, -1]
         idf = np.log((n_passages + 1) / (frequency + 0.5))[:, None]
         idf[N_TERMS] = 0
@@ -130,7 +130,7 @@ def _add_sketch(total: np.ndarray, batches: Batches) -> None:
         draw = (mix(ids[passages.text], passages.place.view(np.uint64)) >> 1).view(np.int64)
         column, sign = (draw >> 1) % (n_columns - 1), 2 * (draw & 1) - 1
         cells = passages.terms * n_columns + column[:, None]
-        np.add.at(total.reshape(-1), cells.ravel(), sign.repeat(PASSAGE_WORDS))
+        np.add.at(total.reshape(-1), cells.ravel(), sign.astype(total.dtype).repeat(PASSAGE_WORDS))
         frequency = np.bincount(passages.terms.ravel(), minlength=N_TERMS + 1)
         frequency[N_TERMS] = len(passages.terms)
         total[:, -1] += frequency
