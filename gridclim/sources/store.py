@@ -84,6 +84,13 @@ def _has_layout(table: Table, folder: str) -> bool:
     return not table.partitioning or f"/{table.partitioning.column}=" in folder
 
 
+def _is_superseded(table: Table, contents: Contents) -> Column:
+    if all(_has_layout(table, folder) for folder in contents.folders):
+        return _is_in(table, contents.superseded)
+    # The older layout numbered its partitions by year.
+    return F.expr(table.partitioning.year).isin(contents.superseded)
+
+
 def _partition_of_folder(table: Table, folder: str) -> int:
     if not _has_layout(table, folder):
         raise LayoutError(f"{table.name}/{folder} is divided in an older way; repack the store")
@@ -136,7 +143,7 @@ class Snapshot:
         if contents.attached:
             rows = self.spark.read.schema(table.ddl).parquet(contents.attached)
             if contents.superseded:
-                rows = rows.where(~_is_in(table, contents.superseded))
+                rows = rows.where(~_is_superseded(table, contents))
             if partitions is not None:
                 rows = rows.where(_is_in(table, partitions))
             parts.append((rows.withColumn("year", F.year("date")) if with_year else rows, False))

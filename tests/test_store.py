@@ -121,7 +121,10 @@ def test_one_revised_cell_rewrites_one_month_of_one_band(spark, tmp_path):
 
 def test_a_table_in_an_older_layout_is_converted_by_repacking(spark, tmp_path):
     by_year = replace(DAILY_HISTORY, partitioning=Partitioning("year", "year(date)"))
-    store = filled_store(spark, tmp_path, (by_year, TWO_YEARS))
+    store = filled_store(spark, tmp_path)
+    with store.transaction() as change:
+        change.attach(by_year, land(tmp_path, by_year, TWO_YEARS))
+        change.upsert(by_year, frame(spark, by_year, TWO_YEARS[-1:]), CELL)
     january = day("2020-01-01"), day("2020-01-31")
     with pytest.raises(LayoutError):
         store.snapshot().read_days(DAILY_HISTORY, *january)
