@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-import math
-import operator
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridclim.functions.columns import div
 from gridclim.llm.arrays import bounds_of
 
 # Working arrays are some tens of times the size of their text, and fastest while they fit a cache.
 SLICE_BYTES = 1 << 19
 
-# How many partial results one task, or finally the caller, adds up.
-_FAN_IN = 8
+# Partial sums travel in parts of about so many bytes, and so many of them are added at once.
+_PART_BYTES, _FAN_IN = 1 << 18, 64
+_PARTIALS = "part long, task long, total binary"
+_SPLITS_PER_TASK = 8
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -76,21 +77,29 @@ def sum_arrays(
 ) -> np.ndarray:
     """One array of totals over all rows.
 
-    Each task calls ``add_to`` with an array of zeros and its batches. The arrays are added up in a
-    tree, so neither a task nor the caller receives more than a few, however many tasks there are.
+    Each task calls ``add_to`` with an array of zeros and its batches. The arrays are cut into parts
+    and added up in a tree, so a task gets a bounded share of them and the caller just the total.
     """
 
     def partial_sum(batches: Batches) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape, dtype)
+        total, task = np.zeros(shape, dtype), TaskContext.get().partitionId()
         add_to(total, batches)
-        if total.any():
-            yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["total"])
+        parts = np.array_split(total.ravel(), total.nbytes // _PART_BYTES + 1)
+        for number, part in enumerate(parts):
+            yield pa.record_batch({"part": [number], "task": [task], "total": [part.tobytes()]})
+
+    def add_up(group: pa.Table) -> pa.Table:
+        totals = group.sort_by("task")["total"]
+        total = sum(np.frombuffer(one.as_buffer(), dtype) for one in totals).tobytes()
+        return pa.table({"part": group["part"][:1], "task": group["adder"][:1], "total": [total]})
 
     # A task takes several input splits, so that it reads much more than the array that it sends.
     n_splits = max(rows.rdd.getNumPartitions(), 1)
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(max(n_cores, n_splits // _FAN_IN), n_splits)
-    partials = rows.coalesce(n_tasks).mapInArrow(partial_sum, "total binary").rdd
-    depth = max(1, math.ceil(math.log(n_tasks, _FAN_IN)))
-    arrays = partials.map(lambda row: np.frombuffer(row.total, dtype).reshape(shape))
-    return np.zeros(shape, dtype) + arrays.treeAggregate(0, operator.add, operator.add, depth)
+    n_tasks = min(max(n_cores, n_splits // _SPLITS_PER_TASK), n_splits)
+    partials = rows.coalesce(n_tasks).mapInArrow(partial_sum, _PARTIALS)
+    while n_tasks > 1:
+        groups = partials.withColumn("adder", div(F.col("task"), _FAN_IN)).groupBy("part", "adder")
+        partials, n_tasks = groups.applyInArrow(add_up, _PARTIALS), -(-n_tasks // _FAN_IN)
+    summed = b"".join(row.total for row in sorted(partials.collect()))
+    return np.frombuffer(summed, dtype).reshape(shape) if summed else np.zeros(shape, dtype)

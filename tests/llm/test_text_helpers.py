@@ -5,6 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gridclim.llm import tasks
 from gridclim.llm.arrays import KeyTable
 from gridclim.llm.tasks import map_text, sum_arrays, text_slices
 from gridclim.llm.words import Words
@@ -47,7 +48,10 @@ def test_bytes_that_are_not_utf8_are_replaced(spark):
     assert broken.select(map_text("text", lambda texts: texts, "string")).first()[0] == "a�"
 
 
-def test_arrays_are_summed_over_all_tasks(spark):
+def test_arrays_are_summed_over_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "_FAN_IN", 3)
+    monkeypatch.setattr(tasks, "_PART_BYTES", 16)
+
     def add_remainders(total, batches):
         for rows in batches:
             total += np.bincount(rows["id"].to_numpy() % 4, minlength=4)
