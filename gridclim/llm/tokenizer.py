@@ -25,7 +25,7 @@ from gridclim.llm.tasks import Batches, text_slices
 from gridclim.llm.words import SPACE, Words
 
 # Larger than other slices, because the share of distinct words falls as a slice grows.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 # The normaliser and splitter of tokenizers that lower-case and drop white space. They treat every
 # word alike wherever it stands, so each distinct word is split only once.
@@ -84,7 +84,10 @@ class SharedTokenizer:
         parts = None
         for rows in text_slices(batches, _SLICE_BYTES):
             parts = parts or self.load()
-            yield rows, parts.split(rows["text"])
+            found = parts.split(rows["text"])
+            # Arrow would hold on to the split's working memory while Python needs its own.
+            pa.default_memory_pool().release_unused()
+            yield rows, found
 
     def load(self) -> TokenizerParts:
         return TokenizerParts(self.definition.value, self.wordwise)
