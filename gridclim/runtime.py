@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing, without a sort, wherever the measured partitions of one side are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A small write to many months spends its time opening files, so all cores should share it.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Listing a folder per month is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A stream runs the same plans for every batch, and they need more than the default 100 classes.
