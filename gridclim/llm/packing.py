@@ -18,10 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridclim.frames import broadcast_if_few, spread, union_all
 from gridclim.llm.arrays import bounds_of, unroll
 from gridclim.llm.tasks import Batches, id_and_text
 from gridclim.llm.tokenizer import PreTokens, SharedTokenizer
+from gridclim.runtime import checkpoint
 
+_PARTS = "doc_id long, start long, doc_tokens long, ids binary"
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, "
     "sequence_id long, offset long, cost double, ids binary"
@@ -30,6 +33,10 @@ _PIECES = (
 # A task forgets the ids of the pre-tokens that it has seen when they are more than this.
 _REMEMBERED = 600_000
 
+# Rows that share an id are told apart by a number once they would fill this share of a pool.
+_HEAVY_SHARE = 1 / 8
+_COPIES_AT_ONCE = 4096
+
 
 @dataclass(frozen=True)
 class AttentionCost:
@@ -65,16 +72,21 @@ def pack(
     than one sequence of padding. The ids cross one shuffle.
 
     A null or empty text is just the end id. A document longer than a sequence is cut first, and
-    its parts may go to different pools. Rows with a repeated or null id are each packed. Ties in
-    length are settled by id, so the result does not depend on the partitioning.
-    Other columns are ignored, and no rows give no rows.
+    its parts may go to different pools. Rows with a repeated or null id are each packed, and a
+    large group of equal rows is dealt over all pools. Ties in length are settled by id, so the
+    result does not depend on the partitioning. Other columns are ignored, and no rows give no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     tokenizer = SharedTokenizer.read(documents.sparkSession, tokenizer_path)
     id_type = np.promote_types(tokenizer.id_type, np.min_scalar_type(end_id))
     texts = id_and_text(documents)
-    n_pools = (texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // pool_bytes + 1
+    sizes = texts.groupBy("doc_id").agg(
+        F.sum(F.octet_length("text") + 16).alias("size"), F.count("*").alias("n_rows")
+    )
+    is_heavy = (F.col("n_rows") > 1) & (F.col("size") > _HEAVY_SHARE * pool_bytes)
+    n_bytes, n_heavy = sizes.agg(F.zeroifnull(F.sum("size")), F.count_if(is_heavy)).first()
+    n_pools = n_bytes // pool_bytes + 1
 
     def tokenize(batches: Batches) -> Iterator[pa.RecordBatch]:
         remembered: dict[str, bytes] = {}
@@ -85,12 +97,19 @@ def pack(
     def pack_pool(pool: pa.Table) -> pa.Table:
         return _pack_pool(pool, id_type, capacity, cost)
 
-    return (
-        texts.mapInArrow(tokenize, "doc_id long, start long, doc_tokens long, ids binary")
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(n_pools)))
-        .groupBy("pool")
-        .applyInArrow(pack_pool, _PIECES)
-    )
+    if n_heavy:
+        heavy = checkpoint(sizes.where(is_heavy).select(F.col("doc_id").alias("heavy_id")))
+        matches = F.col("doc_id").eqNullSafe(F.col("heavy_id"))
+        ordinary, repeated = (
+            texts.join(broadcast_if_few(heavy, n_heavy), matches, how).mapInArrow(tokenize, _PARTS)
+            for how in ("left_anti", "left_semi")
+        )
+        parts = union_all([ordinary, _numbered_copies(repeated)])
+    else:
+        parts = texts.mapInArrow(tokenize, _PARTS).withColumn("copy", F.lit(None).cast("long"))
+    pool = F.pmod(F.xxhash64("doc_id", "start", "ids", "copy"), F.lit(n_pools))
+    pools = parts.withColumn("pool", pool).drop("copy").groupBy("pool")
+    return pools.applyInArrow(pack_pool, _PIECES)
 
 
 def assemble(pieces: DataFrame) -> DataFrame:
@@ -137,6 +156,18 @@ def balance(
                 heapq.heappush(cheapest, (spent + cost(placed), sequence, room - placed))
 
 
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """The same rows, with equal ones numbered in ``copy``.
+
+    They are counted and written out again, since a window would gather them in one task.
+    """
+    last = F.col("count") - 1
+    firsts = F.sequence(F.lit(0), last, F.lit(_COPIES_AT_ONCE))
+    runs = rows.groupBy(*rows.columns).count().withColumn("first", F.explode(firsts))
+    numbers = F.sequence("first", F.least(F.col("first") + (_COPIES_AT_ONCE - 1), last))
+    return spread(runs).select(*rows.columns, F.explode(numbers).alias("copy"))
+
+
 def _ids_of_texts(
     found: PreTokens, remembered: dict[str, bytes], id_type: np.dtype
 ) -> tuple[np.ndarray, np.ndarray]:

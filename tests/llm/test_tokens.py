@@ -1,7 +1,7 @@
 """Token counts and packed ids against the tokenizer library applied to whole texts."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
 from pathlib import Path
 
@@ -105,6 +105,20 @@ def test_repeated_rows_are_each_packed_and_sequences_can_be_assembled(spark):
     assert values_of(assemble(pieces), "ids", "lengths") == [(two_copies, [3, 3])] * 2
 
 
+def test_large_groups_of_equal_rows_are_dealt_over_all_pools(spark):
+    ids = [7] * 5000 + [None] * 5000 + list(range(10, 1010))
+    documents = documents_of(spark, ["a b c"] * len(ids), ids)
+    pieces, other = (
+        pack(rows, WORDWISE, 64, 2, pool_bytes=20_000).collect()
+        for rows in (documents, documents.repartition(5))
+    )
+    assert Counter(pieces) == Counter(other)
+    assert Counter(piece.doc_id for piece in pieces) == Counter(ids)
+    assert {piece.ids for piece in pieces} == {np.array([*ids_of("a b c"), 2], "<u4").tobytes()}
+    pools = Counter(piece.sequence_id >> 32 for piece in pieces)
+    assert len(pools) == 12 and max(pools.values()) < 1.2 * len(ids) / 12
+
+
 def test_pieces_of_the_sample_corpus(spark, small_data):
     texts, pieces = texts_of(small_data), queries.packed_pieces(spark, small_data).collect()
     used = filled_sequences(pieces, texts, 4096)
