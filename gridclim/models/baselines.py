@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,11 @@ from gridclim.models.forecasting import forecast_monday
 from gridclim.models.series import Series, for_all_series, lagged_training_set
 from gridclim.schema import LOCATION, METRICS
 
+_FACTORS = "values array<double>, n_rows bigint"
+
+# The most tasks that merge the factors of the pooled model, and so the most factors collected.
+_MERGERS = 64
+
 
 def seasonal_baseline(weekly: DataFrame, season: int = 52) -> DataFrame:
     """A forecast without a model: the last season's differences, added up again from the base.
@@ -83,10 +88,13 @@ def fit_pooled(weekly: DataFrame, lag_order: int = 2) -> DataFrame:
     observations = lagged_training_set(weekly, lag_order).select(
         F.concat(F.lit([1.0]), "lags", "target").alias("values")
     )
-    gram = _cross_products(observations, width=len(regressors) + K)
+    factor, n_obs = _triangular_factor(observations, width=len(regressors) + K)
+    inputs, targets = factor[:-K, :-K], factor[:-K, -K:]
+    with np.errstate(invalid="ignore", over="ignore"):
+        gram = inputs.T @ inputs
     try:
-        require_independent(gram[:-K, :-K], gram.diagonal()[:-K])
-        weights = np.linalg.solve(gram[:-K, :-K], gram[:-K, -K:]).T.ravel()
+        require_independent(gram, gram.diagonal())
+        weights = np.linalg.solve(inputs, targets).T.ravel()
     except SingularSeriesError:
         weights = pa.nulls(K * len(regressors), pa.float64())
     coefficients = {
@@ -94,28 +102,36 @@ def fit_pooled(weekly: DataFrame, lag_order: int = 2) -> DataFrame:
         "lag_no": pa.array([lag for lag, _ in regressors] * K, pa.int32()),
         "regressor": [name for _, name in regressors] * K,
         "coefficient": weights,
-        "n_obs": [int(gram[0, 0])] * len(weights),
+        "n_obs": [n_obs] * len(weights),
     }
     return weekly.sparkSession.createDataFrame(pa.table(coefficients))
 
 
-def _cross_products(observations: DataFrame, width: int) -> np.ndarray:
-    """X'X for rows of ``width`` values. Each task sends on one such matrix, whatever it read."""
+def _triangular_factor(observations: DataFrame, width: int) -> tuple[np.ndarray, int]:
+    """The R of a QR factorisation of rows of ``width`` values, and the number of rows.
+
+    Stacked factors have the same R as the rows behind them. So each task sends on one factor,
+    whatever it read, and those are merged in two levels. Nothing is squared on the way, which keeps
+    the digits that nearly dependent regressors need.
+    """
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
+    def reduce(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, int]:
+        factor, n_rows = np.zeros((width, width)), 0
         for batch in batches:
             rows = batch["values"].flatten().to_numpy().reshape(-1, width)
-            with np.errstate(invalid="ignore", over="ignore"):
-                total += rows.T @ rows
-        yield pa.record_batch({"place": np.arange(total.size), "product": total.ravel()})
-
-    sums = (
-        observations.mapInArrow(multiply, "place bigint, product double")
-        .groupBy("place")
-        .agg(F.sum("product").alias("product"))
-        .toArrow()
+            factor = np.linalg.qr(np.vstack([factor, rows]), mode="r")
+            n_rows += int(batch["n_rows"].to_numpy().sum())
+        return factor, n_rows
+
+    def factorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factor, n_rows = reduce(batches)
+        yield pa.record_batch({"values": [factor.ravel()], "n_rows": [n_rows]})
+
+    n_mergers = min(_MERGERS, observations.sparkSession.sparkContext.defaultParallelism)
+    factors = (
+        observations.withColumn("n_rows", F.lit(1))
+        .mapInArrow(factorise, _FACTORS)
+        .repartition(n_mergers)
+        .mapInArrow(factorise, _FACTORS)
     )
-    gram = np.zeros((width, width))
-    gram.flat[sums["place"].to_numpy()] = sums["product"].to_numpy()
-    return gram
+    return reduce(factors.toArrow().to_batches())

@@ -106,9 +106,12 @@ class Series:
             *self.keys, "obs_no", max_lag.alias("max_lag"), F.array(*METRICS).alias("target")
         )
         blocks, block_keys = self.in_blocks(vectors, "obs_no", F.col("max_lag"))
-        deepest = depth or autoregression.lag_cap(self.longest)
-        before = Window.partitionBy(*block_keys).orderBy("obs_no").rowsBetween(-deepest, -1)
-        lags = F.flatten(F.slice(F.reverse("earlier"), 1, F.col("max_lag")))
+        # A frame has one width for all series, so each spaces its rows to fit max_lag into it.
+        # Rounding the spacing down lets no further row in, since the width is at least max_lag².
+        width = (depth or autoregression.MAX_LAG) ** 2
+        place = F.col("obs_no") * F.floor(width / F.col("max_lag"))
+        before = Window.partitionBy(*block_keys).orderBy(place).rangeBetween(-width, -1)
+        lags = F.flatten(F.reverse("earlier"))
         return (
             blocks.withColumn("earlier", F.collect_list("target").over(before))
             .where((F.col("obs_no") > F.col("max_lag")) & ~F.col("borrowed"))

@@ -270,3 +270,32 @@ def test_pooled_coefficients_are_null_for_dependent_regressors(spark):
     rows = [row | {METRICS[0]: row[METRICS[1]]} for row in random_walk(HERE, 100, seed=9)]
     pooled = fit_pooled(weekly_table(spark, rows))
     assert set(values_of(pooled, "coefficient", "n_obs")) == {(None, 97)}
+
+
+def test_pooled_coefficients_stay_precise_for_nearly_dependent_regressors(spark):
+    first, second, third = METRICS[:3]
+    walks = [random_walk(HERE, 150, seed=3), random_walk(THERE, 150, seed=4)]
+    for row in (row for walk in walks for row in walk):
+        row[first] = 0.3 * row[second] + 0.7 * row[third] + 1e-5 * row[first]
+    inputs = (brute_force.regression_input(differences(walk), 2, 2) for walk in walks)
+    expected = np.linalg.lstsq(*map(np.vstack, zip(*inputs)))[0].T.ravel()
+    pooled = fit_pooled(weekly_table(spark, walks[0] + walks[1])).toArrow()["coefficient"]
+    np.testing.assert_allclose(pooled, expected, rtol=0, atol=1e-8 * abs(expected).max())
+
+
+def test_pooled_coefficients_are_null_after_an_infinite_value(spark):
+    rows = random_walk(HERE, 100, seed=9)
+    rows[50] |= {METRICS[3]: INF}
+    pooled = fit_pooled(weekly_table(spark, rows))
+    assert set(values_of(pooled, "coefficient", "n_obs")) == {(None, 97)}
+
+
+def test_each_series_looks_back_as_far_as_its_own_length_allows(spark):
+    walks = {1: random_walk(HERE, 40, seed=1), 7: random_walk(THERE, 1120, seed=2)}
+    lagged = series_module.lagged_training_set(weekly_table(spark, walks[1] + walks[7]))
+    expected = [
+        (max_lag, now + 1, steps[now - max_lag : now][::-1].ravel().tolist())
+        for max_lag, steps in zip(walks, map(differences, walks.values()))
+        for now in range(max_lag, len(steps))
+    ]
+    assert sorted(map(tuple, lagged.select("max_lag", "obs_no", "lags").collect())) == expected
