@@ -24,6 +24,9 @@ from gridclim.llm.words import Words
 # 1 is the bigram; 2 and 3 skip one and two words.
 _GAPS = (1, 2, 3)
 
+# The G statistic that a feature unrelated to the labels reaches once in a thousand times.
+MIN_EVIDENCE = 10.83
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -31,7 +34,7 @@ class Ftrl:
 
     alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 8.0
+    l1: float = 0.5
     l2: float = 0.1
     epochs: int = 5
 
@@ -73,18 +76,24 @@ class ToxicityModel:
         limit: SampleLimit = SampleLimit(),
         settings: Ftrl = Ftrl(),
         max_features: int = 500_000,
+        min_evidence: float = MIN_EVIDENCE,
     ) -> ToxicityModel:
         """Fit a model to a bounded sample of the documents that ``labels`` marks (1 is toxic).
 
         A feature takes part if at least two toxic texts have it, the ``max_features`` most common
         ones at most. That keeps the model small without folding the hashes into few buckets, where
-        a long harmless text would hit toxic weights by chance. Without labels, all scores are 0.5.
+        a long harmless text would hit toxic weights by chance. Its ``evidence`` must also reach
+        ``min_evidence``; otherwise the many ordinary words of a toxic text explain its label
+        before its one rare insult can. Without labels, all scores are 0.5.
         """
         sample = labelled_sample(documents, labels, limit)
         table = KeyTable(_common_features(sample.where(F.col("label") == 1), max_features))
         shared = Shared(table)
         encoded = map_text("text", lambda texts: _present(texts, shared.value), "array<int>")
-        *weights, bias = settings.fit(*collect_examples(sample, encoded), len(table))
+        examples, marks = collect_examples(sample, encoded)
+        telling = evidence(examples, marks, len(table)) >= min_evidence
+        examples = [example[telling[example]] for example in examples]
+        *weights, bias = settings.fit(examples, marks, len(table))
         used = np.flatnonzero(weights)
         return cls(table.keys[used], np.array(weights)[used], float(bias))
 
@@ -106,6 +115,22 @@ class ToxicityModel:
         return map_text(text, probabilities, "double")
 
 
+def evidence(examples: list[np.ndarray], labels: np.ndarray, n_features: int) -> np.ndarray:
+    """Each feature's G statistic: how far having it is from being independent of the label.
+
+    Unlike chi-squared, it stays sound for rare features (Dunning, "Accurate Methods for the
+    Statistics of Surprise and Coincidence", 1993).
+    """
+    having = np.zeros((2, n_features))
+    for example, label in zip(examples, labels):
+        having[label, example] += 1
+    n_texts = np.bincount(labels, minlength=2)[:, None]
+    seen = np.array([having, n_texts - having])
+    expected = seen.sum(axis=1, keepdims=True) * n_texts / max(len(labels), 1)
+    surprise = np.log(np.divide(seen, expected, out=np.ones_like(seen), where=seen > 0))
+    return 2 * (seen * surprise).sum(axis=(0, 1)).clip(min=0)
+
+
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature: the text of each occurrence, and its hash."""
     words = Words.normalised(texts)

@@ -12,7 +12,7 @@ from gridclim.llm import queries
 from gridclim.llm.attention_pooling import GatedAttention
 from gridclim.llm.labels import SampleLimit, is_held_out, labelled_sample
 from gridclim.llm.quality_classifier import QualityModel, encode_passages
-from gridclim.llm.toxicity import Ftrl, ToxicityModel
+from gridclim.llm.toxicity import Ftrl, ToxicityModel, evidence
 from tests.building import values_of
 from tests.llm.building import ODD_TEXTS, documents_of, junk, labels_of, prose, rows_of
 
@@ -67,6 +67,24 @@ def test_toxicity_learns_a_skip_gram_with_few_weights(spark):
     assert ((0 <= odd) & (odd <= 1)).all()
 
 
+def test_evidence_of_a_decisive_an_unrelated_and_an_unseen_feature():
+    examples = list(map(np.array, [[0, 1, 3], [0, 3], [1, 3], [3]]))
+    found = evidence(examples, np.array([1, 1, 0, 0]), 4)
+    np.testing.assert_allclose(found, [8 * math.log(2), 0, 0, 0])
+
+
+def test_toxicity_learns_insults_that_only_five_texts_use(spark):
+    def text(seed):
+        """One of twenty made-up insults in every tenth text."""
+        return prose(150, seed) + ("" if seed % 10 else f" zorblat{seed // 10 % 20}")
+
+    marks = [int(seed % 10 == 0) for seed in range(1000)]
+    training = documents_of(spark, map(text, range(1000)))
+    model = ToxicityModel.train(training, labels_of(spark, marks))
+    unseen = scores_of(spark, model, map(text, range(1000, 1200)))
+    assert list(unseen >= 0.5) == marks[:200]
+
+
 def test_the_attention_gradient_matches_finite_differences():
     draw = np.random.default_rng(0)
     members, sizes, labels = draw.normal(size=(9, 4)), np.array([1, 5, 3]), np.array([1, 0, 1])
