@@ -9,7 +9,7 @@ import logging
 import time
 from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +63,8 @@ class Fetcher:
     """Sends requests in bursts that fit a minute's quota, and lands every answer as it comes.
 
     A run starts from what earlier ones have left of the quotas, and waiting between bursts holds
-    no executor. Both ways to fetch return how many payloads of each kind have landed.
+    no executor. A burst gets only as many retries as the rest of the day's quota could pay for.
+    Both ways to fetch return how many payloads of each kind have landed.
 
     Attributes:
         one_day: end the run with the day's quota instead of sleeping until the next day.
@@ -136,9 +137,10 @@ class Fetcher:
         landed, n_done = Counter(archive=0, forecast=0), 0
         while n_done < n_turns:
             room, tightest = budget.room(now)
-            if room:
+            if room := min(room, n_turns - n_done):
                 due = queue.where(F.col("turn").between(n_done, n_done + room - 1))
-                answered, wasted = self._send_until_answered(due)
+                n_spare = budget.room_today(now) - room
+                answered, wasted = self._send_until_answered(due, room, n_spare)
                 landed.update(answered)
                 n_done, now = n_done + room, max(now, time.time())
                 budget.spend(now, room * ARCHIVE_COST + wasted)
@@ -174,11 +176,15 @@ class Fetcher:
                 change.append(WASTED_UNITS, waste)
         return units or 0.0
 
-    def _send_until_answered(self, due: DataFrame) -> tuple[Counter, float]:
-        """The payloads landed per kind, and the units wasted on the way."""
+    def _send_until_answered(
+        self, due: DataFrame, n_turns: int, n_spare: int
+    ) -> tuple[Counter, float]:
+        """The payloads landed per kind, and the units wasted: at most ``n_spare`` turns' worth."""
         landed, wasted = Counter(), 0.0
         for attempt in range(1, ATTEMPTS + 1):
-            answers = send(due.select(*_REQUEST_COLUMNS), self.provider)
+            n_retries = max(int((n_spare - wasted / ARCHIVE_COST) // n_turns), 0)
+            provider = replace(self.provider, retry_waits=self.provider.retry_waits[:n_retries])
+            answers = send(due.select(*_REQUEST_COLUMNS), provider)
             wasted += self._note_waste(answers)
             landed.update(self._land(answers.where(F.isnull("wait_seconds"))))
             wait = answers.agg(F.max("wait_seconds")).first()[0]

@@ -116,14 +116,17 @@ class Budget:
     def room(self, now: float) -> tuple[int, str]:
         """How many turns fit now, and the longest quota that allows no more than these."""
         self.quota.requests_allowed(ARCHIVE_COST)
-
-        def n_turns(seconds: int, allowed: float) -> int:
-            recent = sum(units for when, units in self.spent if now - when < seconds)
-            return max(int((allowed - recent) // ARCHIVE_COST), 0)
-
         limits = [
-            (n_turns(86400, self.quota.day), "daily"),
-            (n_turns(3600, self.quota.hour), "hourly"),
-            (n_turns(60, self.quota.minute), "minutely"),
+            (self.room_today(now), "daily"),
+            (self._n_turns(now, 3600, self.quota.hour), "hourly"),
+            (self._n_turns(now, 60, self.quota.minute), "minutely"),
         ]
         return min(limits, key=itemgetter(0))
+
+    def room_today(self, now: float) -> int:
+        """How many turns the daily quota alone still allows."""
+        return self._n_turns(now, 86400, self.quota.day)
+
+    def _n_turns(self, now: float, seconds: int, allowed: float) -> int:
+        recent = sum(units for when, units in self.spent if now - when < seconds)
+        return max(int((allowed - recent) // ARCHIVE_COST), 0)

@@ -2,6 +2,7 @@
 
 import io
 import json
+from collections import Counter
 from datetime import date, timedelta
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
@@ -137,6 +138,21 @@ def test_failed_requests_land_as_unsound_and_the_next_run_repeats_only_those(spa
     assert landed == {"archive": 1, "forecast": 0}
 
 
+@pytest.mark.parametrize(("turns_a_day", "tries_each"), [(4.5, 1), (7.5, 2)])
+def test_retries_stay_within_the_daily_quota(spark, tmp_path, turns_a_day, tries_each):
+    tries = tmp_path / "tries"
+
+    def unreachable(url):
+        with tries.open("a") as log:
+            log.write(f"{url}\n")
+        raise ConnectionError
+
+    quota = Quota(day=turns_a_day * ARCHIVE_COST)
+    fetcher = fetcher_for(tmp_path, unreachable, quota, one_day=True)
+    fetcher.fetch_configs(configs_of(spark, config(1, ONE_POINT)))
+    assert list(Counter(tries.read_text().splitlines()).values()) == [tries_each] * 3
+
+
 def test_fetching_the_repair_plan_closes_all_gaps(spark, tmp_path):
     store = filled_store(spark, tmp_path, (DAILY_HISTORY, [daily("2020-12-30")]))
     checked = day("2020-12-01"), day("2021-01-04")
