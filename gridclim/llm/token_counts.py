@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,25 +15,29 @@ from gridclim.llm.arrays import sum_runs
 from gridclim.llm.tables import written
 from gridclim.llm.tasks import Batches, id_and_text
 from gridclim.llm.tokenizer import PreTokens, SharedTokenizer
+from gridclim.operators.salting import ROWS_PER_SALT, Salts
 
 # A broadcast pre-token is at most this long, which bounds the broadcast in bytes as well as rows.
 _BROADCAST_BYTES = 48
 
-_USES = "doc_id long, pre_token string, frequency long, n_bytes long"
+_USES = "row long, doc_id long, pre_token string, frequency long, n_bytes long"
 
 
 def count_tokens(
-    documents: DataFrame, tokenizer_path: str, max_broadcast: int = 500_000
+    documents: DataFrame,
+    tokenizer_path: str,
+    max_broadcast: int = 500_000,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of each document, without added tokens.
+    """``doc_id``, ``n_bytes`` (UTF-8) and ``n_tokens`` of every row, without added tokens.
 
     The pieces of each distinct pre-token of the corpus are counted once, joined to how often each
     document uses it, and summed. The join has two halves. Up to ``max_broadcast`` of the most
-    frequent pre-tokens are joined inside the tasks that read the texts. Only the rare ones are
-    shuffled, so that half is small and has no hot key.
+    frequent pre-tokens are joined inside the tasks that read the texts. Only the others are
+    shuffled, and those with over ``rows_per_salt`` uses, such as a long rule of dashes, are salted.
 
     A null or empty text has no bytes and no tokens. Texts of any length are counted whole. Rows
-    that share an id, or have none, are parts of one document and add up.
+    with a repeated or null id each get a row with their own counts.
     Other columns are ignored, and no rows give no rows.
     """
     tokenizer = SharedTokenizer.read(documents.sparkSession, tokenizer_path)
@@ -43,15 +48,19 @@ def count_tokens(
     uses = written(_document_frequencies(texts, tokenizer, frequent), "pre-token-uses")
 
     settled = uses.where(F.col("pre_token").isNull())
-    rare = uses.join(vocabulary.where(~is_frequent).select("pre_token", "n_pieces"), "pre_token")
+    others = vocabulary.where(~is_frequent).withColumnRenamed("frequency", "count")
+    salts = Salts.for_counts(others, ["pre_token"], rows_per_salt)
+    rare = salts.left_join(uses.where(F.col("pre_token").isNotNull()), others.drop("count"))
     return (
         settled.withColumn("n_pieces", F.lit(1))
         .unionByName(rare)
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(
+            F.max("doc_id").alias("doc_id"),
             F.sum("n_bytes").alias("n_bytes"),
             F.sum(F.col("frequency") * F.col("n_pieces")).alias("n_tokens"),
         )
+        .drop("row")
     )
 
 
@@ -96,22 +105,25 @@ def _document_frequencies(
 ) -> DataFrame:
     """How often each text uses each rare pre-token.
 
-    Each text also gets one row without a pre-token, which holds its bytes and, as ``frequency``,
-    the pieces of all its frequent pre-tokens.
+    Each text also gets one row without a pre-token, which holds its id, its bytes and, as
+    ``frequency``, the pieces of all its frequent pre-tokens. ``row`` numbers the texts; a repeated
+    task may do that differently, so the result must be saved before it is shuffled.
     """
     shared = texts.sparkSession.sparkContext.broadcast(frequent.combine_chunks())
 
     def join_frequent(batches: Batches) -> Iterator[pa.RecordBatch]:
+        first_row = TaskContext.get().partitionId() << 33
         for rows, found in tokenizer.split_slices(batches):
-            yield from _uses_of_slice(rows, found, shared.value)
+            yield from _uses_of_slice(rows, first_row, found, shared.value)
+            first_row += rows.num_rows
 
     return texts.mapInArrow(join_frequent, _USES)
 
 
 def _uses_of_slice(
-    rows: pa.RecordBatch, found: PreTokens, frequent: pa.Table
+    rows: pa.RecordBatch, first_row: int, found: PreTokens, frequent: pa.Table
 ) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "pre_token", "frequency", "n_bytes"]
+    names = ["row", "doc_id", "pre_token", "frequency", "n_bytes"]
     owners = pc.list_parent_indices(found.of_texts).to_numpy()
     occurrences = owners << 32 | found.of_texts.values.to_numpy()
     pairs, frequency = np.unique(occurrences, return_counts=True)
@@ -122,9 +134,9 @@ def _uses_of_slice(
     bounds = np.searchsorted(owner, np.arange(rows.num_rows + 1))
     settled = sum_runs(frequency * np.maximum(n_pieces, 0), bounds)
     n_bytes = pc.binary_length(rows["text"]).cast(pa.int64())
-    no_token = pa.nulls(rows.num_rows, pa.string())
-    yield pa.record_batch([rows["doc_id"], no_token, settled, n_bytes], names)
+    numbers, no_token = first_row + np.arange(rows.num_rows), pa.nulls(rows.num_rows, pa.string())
+    yield pa.record_batch([numbers, rows["doc_id"], no_token, settled, n_bytes], names)
 
     rare = np.flatnonzero(n_pieces < 0)
-    ids, tokens = rows["doc_id"].take(owner[rare]), found.distinct.take(pre_token[rare])
-    yield pa.record_batch([ids, tokens, frequency[rare], pa.nulls(len(rare), pa.int64())], names)
+    tokens, absent = found.distinct.take(pre_token[rare]), pa.nulls(len(rare), pa.int64())
+    yield pa.record_batch([numbers[owner[rare]], absent, tokens, frequency[rare], absent], names)

@@ -54,9 +54,19 @@ def test_counts_are_exact_however_much_is_broadcast(spark, path, max_broadcast):
     assert values_of(counts, "doc_id", "n_bytes", "n_tokens") == expected
 
 
-def test_rows_that_share_an_id_add_up(spark):
-    counts = count_tokens(documents_of(spark, ["a b"] * 3, [7, 7, None]), WORDWISE)
-    assert values_of(counts, "doc_id", "n_bytes", "n_tokens") == [(None, 3, 2), (7, 6, 4)]
+@pytest.mark.parametrize("max_broadcast", [0, 9])
+def test_rows_with_a_repeated_or_null_id_keep_their_own_counts(spark, max_broadcast):
+    documents = documents_of(spark, ["a b", "a b", "a b c", "a", None], [7, 7, 7, None, None])
+    counts = Counter(map(tuple, count_tokens(documents, WORDWISE, max_broadcast).collect()))
+    assert counts == {(7, 3, 2): 2, (7, 5, 3): 1, (None, 1, 1): 1, (None, 0, 0): 1}
+
+
+def test_a_common_pre_token_too_long_to_broadcast_is_salted(spark, capsys):
+    texts = [f"{prose(5, seed)} {'-' * 80}" for seed in range(60)]
+    counts = count_tokens(documents_of(spark, texts), WORDWISE, rows_per_salt=10)
+    assert values_of(counts, "doc_id", "n_tokens") == list(enumerate(map(len, map(ids_of, texts))))
+    counts.explain()
+    assert "n_salts" in capsys.readouterr().out
 
 
 def test_counts_of_the_sample_corpus(spark, small_data):
