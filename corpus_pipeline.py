@@ -36,7 +36,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of near duplicates.
 
-    Null and empty texts form one group. Rows without an id go.
+    Null and empty texts form one group. A row without an id stays only if no row of its group has
+    one, and different texts stay even if they share an id.
     """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 

@@ -50,50 +50,67 @@ def near_duplicate_groups(
     ``component_id`` only if no row of its group has an id.
     Other columns are ignored, and no rows give no rows.
     """
+    rows = _with_leaders(documents, shingle_words, max_distance)
+    return rows.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
+
+
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
+    """Exactly one row of each group, with all its columns: the one with the smallest id.
+
+    A row without an id stays only if no row of its group has one. Ties go to the smaller
+    fingerprint and then to the first text in sort order. Texts of different groups both stay, even
+    if they share an id.
+    """
+    rows = _with_leaders(documents, shingle_words, max_distance)
+    leads = _rank() == F.col("leader")
+    notable = checkpoint(
+        rows.groupBy("doc_id")
+        .agg(F.bool_or(leads).alias("stays"), F.count("*").alias("n_rows"))
+        .where(~F.col("stays") | (F.col("n_rows") > 1) | F.isnull("doc_id"))
+    )
+    kept = without_ids(documents.where(F.col("doc_id").isNotNull()), notable)
+    ambiguous = notable.where("stays").select(F.col("doc_id").alias("ambiguous_id"))
+    n_ambiguous = ambiguous.count()
+    if not n_ambiguous:
+        return kept
+
+    # A repeated or null id does not say which row stays, so those texts are fingerprinted again.
+    matches = F.col("doc_id").eqNullSafe(F.col("ambiguous_id"))
+    firsts = (
+        documents.select("doc_id", "text", F.struct("*").alias("row"))
+        .join(broadcast_if_few(ambiguous, n_ambiguous), matches, "left_semi")
+        .withColumn("fingerprint", fingerprint("text", shingle_words))
+        .groupBy(_rank().alias("leader"))
+        .agg(F.min_by("row", F.struct("text")).alias("row"))
+    )
+    leaders = rows.select("leader").distinct()
+    return kept.union(firsts.join(leaders, "leader", "left_semi").select("row.*"))
+
+
+def _with_leaders(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """``doc_id`` and ``fingerprint`` of every row, and as ``leader`` its group's least rank."""
     signed = checkpoint(
         documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     )
     count = F.count("*").alias("count")
-    distinct = checkpoint(
-        signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), count)
-    )
+    distinct = checkpoint(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), count))
     roots = connected_components(spanning_links(distinct, max_distance))
     shared = checkpoint(
         distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
         .where(F.col("root").isNotNull() | (F.col("count") > 1))
         .withColumn("root", F.coalesce("root", "fingerprint"))
     )
-    smallest = shared.groupBy("root").agg(F.min("first").alias("least"), count)
-    named = look_up(shared, *counted_checkpoint(smallest), "root")["fingerprint", "least", "count"]
-    return look_up(signed, *counted_checkpoint(named), "fingerprint").select(
-        "doc_id", "fingerprint", F.coalesce("least", "doc_id").alias("component_id")
-    )
+    leaders = shared.groupBy("root").agg(F.min(_rank()).alias("leader"), count)
+    named = look_up(shared, *counted_checkpoint(leaders), "root")["fingerprint", "leader", "count"]
+    rows = look_up(signed, *counted_checkpoint(named), "fingerprint")
+    return rows.withColumn("leader", F.coalesce("leader", _rank()))
 
 
-def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2
-) -> DataFrame:
-    """The documents, with all their columns, that have the smallest id of their group.
-
-    Of rows that share such an id, one stays: that with the first text in sort order. Rows without
-    an id cannot stand for a group and go.
-    """
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    stays, n_rows = F.bool_or(F.col("doc_id") == F.col("component_id")), F.count("*")
-    notable = checkpoint(
-        groups.groupBy("doc_id")
-        .agg(stays.alias("stays"), n_rows.alias("n_rows"))
-        .where(~F.col("stays") | (F.col("n_rows") > 1))
-    )
-    kept = without_ids(documents.where(F.col("doc_id").isNotNull()), notable)
-    repeated = notable.where("stays").select("doc_id")
-    n_repeated = repeated.count()
-    if not n_repeated:
-        return kept
-    rows = documents.select("doc_id", F.struct("text").alias("order"), F.struct("*").alias("row"))
-    copies = rows.join(broadcast_if_few(repeated, n_repeated), "doc_id", "left_semi")
-    first = copies.groupBy("doc_id").agg(F.min_by("row", "order").alias("row"))
-    return kept.union(first.select("row.*"))
+def _rank() -> Column:
+    """Orders rows by id, those without one last, and then by fingerprint."""
+    return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "fingerprint")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

@@ -58,10 +58,18 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     texts = [prose(30, 1)] * 3 + [prose(30, 2), None, "", prose(30, 3)]
     documents = documents_of(spark, texts, [5, 4, 4, 6, 8, 7, None])
     kept = drop_near_duplicates(documents)
-    assert (kept.columns, values_of(kept, "doc_id")) == (documents.columns, [4, 6, 7])
+    assert (kept.columns, values_of(kept, "doc_id")) == (documents.columns, [None, 4, 6, 7])
     assert drop_near_duplicates(documents_of(spark, [])).isEmpty()
 
 
+def test_no_group_is_lost_to_a_repeated_or_null_id(spark):
+    a, b, c, d, e = (f"{lead} {prose(30, seed)}" for seed, lead in enumerate("abcde"))
+    rows = [(1, a), (2, a), (2, b), (2, c), (None, c), (None, d), (None, d), (None, e)]
+    ids, texts = zip(*rows)
+    kept = drop_near_duplicates(documents_of(spark, texts, ids))
+    assert values_of(kept, "text", "doc_id") == [(a, 1), (b, 2), (c, 2), (d, None), (e, None)]
+
+
 @pytest.mark.parametrize(("distance", "max_bucket"), [(0, 9), (1, 3), (2, 999), (2, 8), (3, 8)])
 def test_links_connect_what_all_close_pairs_connect(spark, distance, max_bucket):
     draw = random.Random(distance)
