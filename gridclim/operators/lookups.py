@@ -21,6 +21,7 @@ from gridclim.operators.nearest import index_locations, match_each
 from gridclim.operators.range_join import (
     clip_to_stored,
     holds_whole_block,
+    in_crowded_series,
     mean_from_totals,
     rows_in_spans,
     stored_totals,
@@ -133,10 +134,13 @@ class Lookups:
         return F.when(F.col("period") <= self.cutoff, "history").otherwise("forecast").alias("tier")
 
     def _totals(self, batch: _Batch) -> DataFrame:
-        """Salted last, so that a week that is stored many times is repeated as a single row."""
-        repeated, for_blocks = self.endpoint.repeated_periods, batch.rows_for_blocks
+        """Salted last, so that a week that is stored many times is repeated as a single row.
+
+        Locations with few repeats are not summed per period, so their rows are shuffled only once.
+        """
+        repeated = self.endpoint.repeated_periods and in_crowded_series(batch.rows, LOCATION)
         totals = stored_totals(
-            batch.rows, LOCATION, repeated_periods=repeated, for_blocks=for_blocks
+            batch.rows, LOCATION, repeated_periods=repeated, for_blocks=batch.rows_for_blocks
         )
         return batch.salts.repeat(totals)
 

@@ -20,6 +20,9 @@ _BLOCK_BITS = 5
 _BLOCK_SIZE = 1 << _BLOCK_BITS
 # The block number under which a location's block totals are filed. No period falls into it.
 _WHOLE_BLOCKS = -(1 << 30)
+# The most rows that a span may meet in one block before repeated periods must be summed.
+_MOST_ROWS_PER_BLOCK = 4 * _BLOCK_SIZE
+_SERIES_BUCKETS = 1024
 
 _TOTALS = ["n_rows", *(f"{metric}_{part}" for metric in METRICS for part in ("total", "count"))]
 
@@ -64,24 +67,40 @@ def holds_whole_block() -> Column:
     return _start_of_block(F.col("first") + (_BLOCK_SIZE - 1)) < _start_of_block(F.col("last") + 1)
 
 
+def in_crowded_series(rows: DataFrame, keys: list[str]) -> Column:
+    """Count the rows, and give a condition for the series whose repeated periods need summing.
+
+    Series are judged in a fixed number of hash buckets, which bounds what is collected. A bucket is
+    crowded if one of its blocks has very many rows, or if they have more rows than periods in all.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_SERIES_BUCKETS))
+    blocks = rows.groupBy(*keys, _block_of("period")).count()
+    is_crowded = (F.max("count") > _MOST_ROWS_PER_BLOCK) | (F.avg("count") > _BLOCK_SIZE)
+    buckets = blocks.groupBy(bucket.alias("bucket")).agg(is_crowded.alias("is_crowded"))
+    return bucket.isin([row.bucket for row in buckets.where("is_crowded").collect()])
+
+
 def stored_totals(
     rows: DataFrame,
     keys: list[str],
     *,
-    repeated_periods: bool = False,
+    repeated_periods: Column | bool = False,
     for_blocks: DataFrame | None = None,
 ) -> DataFrame:
-    """What ``totals_in_spans`` looks up: one row of totals per period, and one per block.
+    """What ``totals_in_spans`` looks up: totals of single periods, and one row per block.
 
     Args:
-        repeated_periods: a series may have any number of rows for a period, so they are summed.
+        repeated_periods: which series may have many rows for a period. Theirs are summed first, at
+            the cost of a shuffle. It bounds the rows that a span meets, and changes no total.
         for_blocks: the rows of just those series in which some span ``holds_whole_block``.
     """
     periods, sums = _as_totals(rows), summed_totals()
     in_blocks = periods if for_blocks is None else _as_totals(for_blocks)
     blocks = in_blocks.groupBy(*keys, "block").agg(F.min("period").alias("period"), *sums)
-    if repeated_periods:
-        periods = periods.groupBy(*keys, "block", "period").agg(*sums)
+    if repeated_periods is not False:
+        is_repeated = F.lit(repeated_periods)
+        summed = periods.where(is_repeated).groupBy(*keys, "block", "period").agg(*sums)
+        periods = periods.where(~is_repeated).unionByName(summed)
     return periods.unionByName(blocks.withColumn("block", F.lit(_WHOLE_BLOCKS)))
 
 

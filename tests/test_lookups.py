@@ -63,6 +63,21 @@ def test_weeks_compare_by_year_first(spark):
     assert values_of(answers, "request_id", VALUE) == [(0, 1.0), (1, 1.0), (2, 2.0), (3, 2.0)]
 
 
+@pytest.mark.parametrize("n_copies", [1, 2, 500])
+def test_every_stored_row_of_a_week_counts_however_often_it_is_repeated(spark, n_copies):
+    repeated = [weekly(2024, 2, value=value) for value in (4.0, None, math.nan)] * n_copies
+    history = [weekly(2024, 1), weekly(2024, None), weekly(2024, 2, THERE, 7.0), *repeated]
+    asked = [("2024-01",), ("2024-02",), ("2024-02,2024-03",), ("2024-02", THERE), (None,)]
+    answers = answers_to(spark, WEEKLY, history, [], *asked)
+    assert values_of(answers, "request_id", "status", "n_rows", VALUE) == [
+        (0, "row", 1, 1.0),
+        (1, "ambiguous", 3 * n_copies, None),
+        (2, "means", 3 * n_copies, 4.0),
+        (3, "row", 1, 7.0),
+        (4, "bad_request", 0, None),
+    ]
+
+
 def test_answers_as_json_responses(spark):
     history = [weekly(2024, 1), weekly(2024, 2, value=2.0), weekly(2024, 2, value=6.0)]
     history = [row | {"cloud_cover_min": None} for row in history]

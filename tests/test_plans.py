@@ -27,6 +27,7 @@ from gridclim.sources.archive import archive_rows_between
 from gridclim.sources.forecasts import fetched_between, forecast_rows
 from tests.building import daily, day, filled_store, frame, reading, request, values_of, weekly
 from tests.comparing import assert_same_rows, run_sql
+from tests.shuffles import shuffled
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # With these, a few kilobytes under one key stand for the gigabytes that a cluster would see.
@@ -173,6 +174,22 @@ def test_a_hot_week_under_a_hot_point_is_one_stored_row_per_salt(spark, monkeypa
     assert values_of(totals, "salt", "n_rows") == [(salt, 500) for salt in range(7)]
 
 
+@pytest.mark.parametrize(("n_imports", "most_shuffles"), [(1, 1.5), (3, 2.5)])
+def test_weeks_are_summed_ahead_of_the_join_only_where_they_repeat_a_lot(
+    spark, configure, n_imports, most_shuffles
+):
+    configure(NO_AUTOMATIC_BROADCAST)
+    places = [(float(no), 5.0) for no in range(40)]
+    stored = [weekly(2020, week, place) for place in places for week in range(1, 53)]
+    repeats = [weekly(2020, 1, place) for place in places] + [weekly(2020, 9, places[0])] * 2000
+    imported = [row for row in stored for _ in range(n_imports)]
+    history = frame(spark, WEEKLY.history, imported + repeats)
+    weeks = Lookups(WEEKLY, history, frame(spark, WEEKLY.forecast, stored), day("2021-01-05"))
+    asked = [request(no, "weekly", "2020-01:2020-09", place) for no, place in enumerate(places)]
+    answers = weeks.answers(frame(spark, LOOKUP_REQUESTS, asked))
+    assert len(stored) < shuffled(answers) < most_shuffles * len(stored)
+
+
 class TestHotKeysAreSplit:
     """Adaptive execution splits a join only if both its sides come straight out of a shuffle."""
 
