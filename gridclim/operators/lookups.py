@@ -23,6 +23,7 @@ from gridclim.operators.range_join import (
     holds_whole_block,
     in_crowded_series,
     mean_from_totals,
+    only_totals_of,
     rows_in_spans,
     stored_totals,
     summed_totals,
@@ -82,8 +83,11 @@ class Lookups:
         found_at = (
             F.max(F.when(n_rows > 0, F.col(name))).alias(name) for name in ["period", *LOCATION]
         )
-        is_single = (F.col("form") == "single").alias("is_single")
-        totals = found.groupBy("request_id", "asked", is_single).agg(*summed_totals(), *found_at)
+        totals = (
+            only_totals_of(found, F.col("asked"))
+            .groupBy("request_id", "asked", "is_single")
+            .agg(*summed_totals(), *found_at)
+        )
 
         is_ambiguous = F.col("is_single") & (n_rows > 1)
         status = (
@@ -213,7 +217,8 @@ class Lookups:
             span("future", F.greatest(start, F.lit(self.cutoff + 1)), end),
         )
         halves = F.when(start.isNotNull(), halves)
-        spans = runs.select("request_id", "form", "asked", F.inline_outer(halves))
+        is_single = (F.col("form") == "single").alias("is_single")
+        spans = runs.select("request_id", is_single, "asked", F.inline_outer(halves))
         return spans.where(F.isnull("first") | (F.col("first") <= F.col("last")))
 
 

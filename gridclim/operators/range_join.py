@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridclim.frames import broadcast_if_few
 from gridclim.functions.columns import ColumnOrName, all_of
-from gridclim.functions.metrics import nan_to_null
+from gridclim.functions.metrics import mask_has, nan_to_null
 from gridclim.schema import LOCATION, METRICS
 
 _BLOCK_BITS = 5
@@ -32,6 +32,17 @@ def summed_totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in _TOTALS]
 
 
+def only_totals_of(totals: DataFrame, mask: Column) -> DataFrame:
+    """Put zero for the metrics that a row's mask lacks, as zeros compress well in a shuffle."""
+    return totals.withColumns(
+        {
+            name: F.when(mask_has(mask, metric), F.col(name)).otherwise(0)
+            for metric in METRICS
+            for name in (f"{metric}_total", f"{metric}_count")
+        }
+    )
+
+
 def mean_from_totals(metric: str) -> Column:
     return F.try_divide(f"{metric}_total", f"{metric}_count")
 

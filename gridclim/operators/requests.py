@@ -178,18 +178,20 @@ def parsed_requests(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
 
     A request with an unusable point or a malformed time text has null periods.
     """
+    asked = F.when(F.col("metrics") == "all", ALL_METRICS_MASK).otherwise(
+        metric_mask(_listed_names())
+    )
+    # The list of names is not shuffled. Its hash still tells apart rows that are no true copies.
     once = (
         requests.where(F.col("endpoint") == endpoint.name)
-        .select("request_id", "time_spec", *LOCATION, "metrics")
+        .withColumns({"asked": asked, "spelling": F.hash("metrics")})
+        .select("request_id", "time_spec", *LOCATION, "asked", "spelling")
         .distinct()
     )
-    asked = F.when(F.col("metrics") == "all", ALL_METRICS_MASK).otherwise(
-        metric_mask(_listed_names())
-    )
     return (
         _with_periods(once, F.when(is_placed(), endpoint.parse(F.col("time_spec"))))
-        .withColumns({"form": form_of_request(), "asked": asked})
-        .drop("time_spec", "metrics")
+        .withColumn("form", form_of_request())
+        .drop("time_spec", "spelling")
     )
 
 

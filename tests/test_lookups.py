@@ -54,6 +54,31 @@ def test_each_side_of_the_cutoff_is_read_at_its_own_nearest_location(spark):
     assert values_of(answers, "status", "n_rows", VALUE) == [("means", 8, 2.0)]
 
 
+def test_only_true_copies_of_a_request_are_merged_and_nulls_get_a_status(spark):
+    history = frame(spark, DAILY.history, [daily("2024-03-01", value=3.0)])
+    other = METRICS[1]
+    texts = [VALUE, None, "", "snowfall"]
+    requests = [request(no, "daily", "2024-03-01", asked=text) for no, text in enumerate(texts)]
+    requests += [
+        request(4, "daily", None),
+        request(5, "daily", "2024-03-01", (None, 5.0)),
+        request(6, "daily", "2024-03-02", asked=VALUE),
+        request(7, "daily", "2024-03-01:2024-03-02", asked=f"{VALUE},{other}"),
+        request(7, "daily", "2024-03-01:2024-03-02", asked=f"{other},{VALUE}"),
+        request(None, "daily", "2024-03-01", asked=other),
+    ]
+    lookups = Lookups(DAILY, history, frame(spark, DAILY.forecast, []), AS_OF)
+    answers = lookups.answers(frame(spark, LOOKUP_REQUESTS, requests * 3))
+    assert values_of(answers, "request_id", "status", "n_rows", VALUE, other) == [
+        (None, "row", 1, None, 3.0),
+        (0, "row", 1, 3.0, None),
+        *((no, "row", 1, None, None) for no in (1, 2, 3)),
+        *((no, "bad_request", 0, None, None) for no in (4, 5)),
+        (6, "none", 0, None, None),
+        (7, "means", 2, 3.0, 3.0),
+    ]
+
+
 def test_weeks_compare_by_year_first(spark):
     labels = [(2023, 50), (2024, 10), (2024, 11), (2025, 1)]
     history = [weekly(*label, value=1.0) for label in labels]

@@ -10,7 +10,7 @@ from gridclim.jobs.serving import serve
 from gridclim.operators import lookups
 from gridclim.operators.changes import key_violations
 from gridclim.operators.lookups import Lookups
-from gridclim.operators.requests import DAILY, WEEKLY
+from gridclim.operators.requests import DAILY, WEEKLY, parsed_requests
 from gridclim.operators.skill import skill_by_source
 from gridclim.queries import by_name
 from gridclim.queries.data_folder import load
@@ -20,7 +20,9 @@ from gridclim.schema import (
     DAILY_FEED,
     DAILY_HISTORY,
     FORECAST_PAYLOADS,
+    LOCATION,
     LOOKUP_REQUESTS,
+    METRICS,
     WEEKLY_FORECAST,
 )
 from gridclim.sources.archive import archive_rows_between
@@ -84,6 +86,30 @@ def test_lookups_scan_only_their_endpoint_and_parse_each_request_once(spark, odd
     assert LOOKUP_REQUESTS.name not in plan_of(days.answers(requests))
 
 
+def test_lists_of_metric_names_are_not_shuffled(spark, odd_data, plan_of):
+    parsed = parsed_requests(load(spark, odd_data, LOOKUP_REQUESTS), DAILY)
+    [columns] = re.findall(r"\) Exchange\nInput (.*)", plan_of(parsed))
+    assert "request_id" in columns and "metrics" not in columns
+
+
+def test_metrics_that_a_request_does_not_ask_for_stay_out_of_its_totals(spark):
+    varied = {metric: F.rand(no) for no, metric in enumerate(METRICS)}
+    cells = spark.range(50_000, numPartitions=4).selectExpr(
+        "double(id DIV 100) AS latitude", "5D AS longitude", "int(id % 100) AS no", "id"
+    )
+    cells = cells.withColumn("date", F.date_add(F.lit(day("2020-01-01")), "no"))
+    history = DAILY.history.conform(cells.drop("id", "no").withColumns(varied)).checkpoint()
+    days = Lookups(DAILY, history, frame(spark, DAILY.forecast, []), day("2021-01-05"))
+    requests = cells.selectExpr(
+        "id AS request_id", "'daily' AS endpoint", "string(date) AS time_spec", *LOCATION
+    )
+    for_one, for_all = (
+        shuffled(days.answers(requests.withColumn("metrics", F.lit(asked))), "shuffleBytesWritten")
+        for asked in (METRICS[0], "all")
+    )
+    assert for_one < 0.8 * for_all
+
+
 def test_a_daily_run_skips_other_days_payloads_at_the_scan(spark, odd_data, plan_of):
     today = day("2021-01-06")
     archives = archive_rows_between(load(spark, odd_data, ARCHIVE_PAYLOADS), today, today)
