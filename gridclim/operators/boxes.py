Stop shuffling the same days several times in box_summary

Symptom: box_summary shuffled 414 MB to summarise 0.03 GB of input.
Evidence: 1.7 million days became 2.7 million rows, one per location or square that holds them. All were shuffled for a sum per day (166 MB) and again for the join (177 MB).
Fix: Sum per day only where it saves rows. Single locations go straight into the join, and a square whose locations are all needed singly is kept only if enough boxes share it. History is still scanned twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 887 -> 765 s, shuffle 4.98 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 873 -> 407 MB; at 6 GB of input CPU 3073 -> 2294 s, shuffle 30.40 -> 16.65 GB, spill 9.46 -> 0.00 GB, read 2.76 -> 2.76 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 1481 -> 858 MB; with hot keys, at 1 GB of input CPU 857 -> 757 s, shuffle 4.96 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 873 -> 407 MB.

@@ -43,6 +43,7 @@ class Cover:
 
     pieces: DataFrame
     members: DataFrame
+    n_members: int
 
     @classmethod
     def of(cls, boxes: DataFrame, locations: DataFrame) -> Cover:
@@ -77,7 +78,41 @@ class Cover:
         )
         areas = filed.select(*LOCATION, *_AREA).union(locations.select(*LOCATION, *single))
         members = areas.join(pieces.select(*_AREA).distinct(), _AREA, "left_semi")
-        return cls(pieces, broadcast_if_few(*counted_checkpoint(members)))
+        return cls(pieces, *counted_checkpoint(members))
+
+    def without_costly_squares(self, runs: DataFrame) -> Cover:
+        """The same cover with single locations in place of the squares not worth summing by day.
+
+        If all locations of a square are areas of their own anyway, its days are extra rows, which
+        are shuffled twice. In return it saves each of its boxes up to three probes per further
+        location. The square stays only if that is more.
+        """
+        n_days = F.sum(F.col("run_end") - F.col("run_start") + 1).alias("n_days")
+        singles = runs.join(self.members.where(_is_single()), LOCATION, "left_semi")
+        costly = (
+            self.members.where(~_is_single())
+            .join(singles.groupBy(*LOCATION).agg(n_days), LOCATION, "left")
+            .groupBy(*_AREA)
+            .agg(
+                F.count("*").alias("n_locations"),
+                F.count("n_days").alias("n_singles"),
+                F.max("n_days").alias("n_days"),
+            )
+            .join(self.pieces.groupBy(*_AREA).agg(F.count("*").alias("n_boxes")), _AREA)
+            .where("n_singles = n_locations AND 3 * n_boxes * (n_locations - 1) <= 2 * n_days")
+        )
+        split = checkpoint(self.members.join(costly, _AREA, "left_semi"))
+        in_its_place = {
+            name: F.when(F.isnotnull("latitude"), value).otherwise(F.col(name))
+            for name, value in zip(_AREA, [F.lit(_SINGLE), *map(F.col, LOCATION)])
+        }
+        pieces = self.pieces.join(split, _AREA, "left").withColumns(in_its_place).drop(*LOCATION)
+        members = self.members.join(split, _AREA, "left_anti")
+        return Cover(checkpoint(pieces), *counted_checkpoint(members))
+
+    def by_area(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every area that holds its location."""
+        return rows.join(broadcast_if_few(self.members, self.n_members), LOCATION)
 
     def with_runs(self, runs: DataFrame, condition: Column) -> DataFrame:
         """Each box with the ``_stored_runs`` of its locations that meet the condition.
@@ -85,7 +120,7 @@ class Cover:
         Neighbours mostly have the same runs, so these come once per area, with their ``count``.
         """
         shape = runs.drop(*LOCATION).columns
-        counted = runs.join(self.members, LOCATION).groupBy(*_AREA, *shape).count()
+        counted = self.by_area(runs).groupBy(*_AREA, *shape).count()
         return self.pieces.join(counted, _AREA).where(condition)
 
 
@@ -95,11 +130,12 @@ def summarise_boxes(configs: DataFrame, daily: DataFrame) -> DataFrame:
     Configs that share a box and a range are worked out once.
     """
     configs, runs, cover = _prepare(configs, "history", daily)
+    cover = cover.without_costly_squares(runs)
     days = daily.select(*LOCATION, F.unix_date("date").alias("period"), *METRICS)
-    by_area = days.join(cover.members, LOCATION).drop(*LOCATION)
+    by_area = cover.by_area(days).drop(*LOCATION)
     spans = cover.pieces.select(F.struct(*_BOX_AND_RANGE).alias("box"), *_AREA, "first", "last")
     totals = (
-        totals_in_spans(spans, stored_totals(by_area, _AREA, repeated_periods=True), _AREA)
+        totals_in_spans(spans, stored_totals(by_area, _AREA, repeated_periods=~_is_single()), _AREA)
         .groupBy(*(F.col("box")[name].alias(name) for name in _BOX_AND_RANGE))
         .agg(*summed_totals())
     )
@@ -207,6 +243,10 @@ def _square_of(degrees: str, parts: int = 1) -> Column:
     return F.floor(F.col(degrees) * parts / F.pow(4.0, "scale"))
 
 
+def _is_single() -> Column:
+    return F.col("scale") == _SINGLE
+
+
 def _in_box(latitude: str, longitude: str) -> Column:
     return F.expr(f"{latitude} BETWEEN south AND north AND {longitude} BETWEEN west AND east")
 

@@ -105,14 +105,20 @@ def stored_totals(
             the cost of a shuffle. It bounds the rows that a span meets, and changes no total.
         for_blocks: the rows of just those series in which some span ``holds_whole_block``.
     """
-    periods, sums = _as_totals(rows), summed_totals()
-    in_blocks = periods if for_blocks is None else _as_totals(for_blocks)
-    blocks = in_blocks.groupBy(*keys, "block").agg(F.min("period").alias("period"), *sums)
-    if repeated_periods is not False:
-        is_repeated = F.lit(repeated_periods)
-        summed = periods.where(is_repeated).groupBy(*keys, "block", "period").agg(*sums)
-        periods = periods.where(~is_repeated).unionByName(summed)
-    return periods.unionByName(blocks.withColumn("block", F.lit(_WHOLE_BLOCKS)))
+    periods, is_repeated = _as_totals(rows), F.lit(repeated_periods)
+    whole, block, period = F.lit(_WHOLE_BLOCKS), F.col("block"), F.col("period")
+    if for_blocks is None:
+        # One pass over the rows feeds the sums of both blocks and periods.
+        filed_under = F.when(is_repeated, F.array(whole, block)).otherwise(F.array(whole))
+        to_sum = periods.withColumn("block", F.explode(filed_under))
+    else:
+        in_blocks = _as_totals(for_blocks).withColumn("block", whole)
+        to_sum = in_blocks.unionByName(periods.where(is_repeated))
+    start = F.when(block == whole, _start_of_block(period)).otherwise(period)
+    summed = to_sum.groupBy(*keys, "block", start.alias("start")).agg(
+        F.min(period).alias("period"), *summed_totals()
+    )
+    return periods.where(~is_repeated).unionByName(summed.drop("start"))
 
 
 def totals_in_spans(spans: DataFrame, totals: DataFrame, keys: list[str]) -> DataFrame:
